@@ -1,0 +1,25 @@
+"""The dashboard tables from which the analyses start, with only the joins that each one needs."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forgelens.plans.commits import unique_commits
+from forgelens.plans.repos import with_repo
+from forgelens.plans.reviews import reviews
+from forgelens.sources import SourceLike, open_source
+
+# Bots are flagged by hand, so someone without a flag counts as human.
+BY_HUMAN = "bot IS DISTINCT FROM 1"
+
+
+def all_commits(
+    spark: SparkSession, source: SourceLike, *, projects: bool = False, line_counts: bool = False
+) -> DataFrame:
+    """The rows of the commit table over all branches."""
+    source = open_source(spark, source)
+    commits = unique_commits(source, all_branches=True, line_counts=line_counts)
+    return with_repo(commits, source) if projects else commits
+
+
+def all_reviews(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The rows of the review table."""
+    return reviews(open_source(spark, source))

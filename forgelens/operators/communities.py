@@ -1,0 +1,115 @@
+"""Community detection by modularity, after Blondel et al., "Fast unfolding of communities" (2008).
+
+In a *sweep* every node works out, in parallel, which neighbouring community would suit it best.
+If all of them moved at once, neighbours would swap places forever, so only a pseudo-random share
+does, and a sweep that lowers the modularity is undone. When sweeps stop paying, each community
+becomes a single node and the search goes on in that smaller graph.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from forgelens.operators.frames import stack
+from forgelens.operators.graph import both_directions, with_component
+from forgelens.operators.joins import lookup
+from forgelens.workspace import Intermediate, materialize
+
+MIN_GAIN = 0.005
+# The share of the nodes that may move in a sweep steps down each time that a sweep gains little.
+MOVING_SHARES = (0.8, 0.3)
+
+
+def find_communities(edges: DataFrame) -> DataFrame:
+    """``node``, ``component`` (its community's lowest node) and ``size``, for weighted edges.
+
+    Edges are undirected, and the weights of parallel ones add up. A community that has fallen
+    apart is split into its connected pieces at the end, which can only raise the modularity.
+    ``edges`` is read several times.
+    """
+    graph = _prepare(both_directions(edges))
+    membership, gain = _local_moves(graph)
+    moves = membership
+    while gain >= MIN_GAIN:
+        with graph:
+            graph = _prepare(_relabel(graph.rows, moves, "src", "dst"))
+        moves, gain = _local_moves(graph)
+        membership = _relabel(membership, moves, "community")
+    graph.discard()
+
+    membership = materialize(membership)
+    ends = edges.selectExpr("src", "dst", "src AS here", "dst AS there")
+    inside = _relabel(ends, membership, "here", "there").where("here = there")
+    return with_component(membership.select("node"), "node", inside)
+
+
+def _prepare(edges: DataFrame) -> Intermediate:
+    """Merge parallel edges, give every node a loop, and note the ``degree`` of each edge's source.
+
+    The loop makes a node's own community one of those that it compares.
+    """
+    merged = Intermediate(edges.groupBy("src", "dst").agg(F.expr("double(sum(weight)) AS weight")))
+    with merged:
+        nodes = merged.rows.groupBy("src").agg(
+            F.expr("sum(if(src = dst, weight, 0)) AS loop"), F.expr("sum(weight) AS degree")
+        )
+        between = lookup(merged.rows.where("src != dst"), nodes.drop("loop"), "src")
+        loops = nodes.selectExpr("src", "src AS dst", "loop AS weight", "degree")
+        return Intermediate(stack([between, loops]), total=F.sum("weight"))
+
+
+def _local_moves(graph: Intermediate) -> tuple[DataFrame, float]:
+    """Sweep while it pays. Returns ``node`` and ``community``, and the modularity gained."""
+    alone = graph.rows.where("src = dst").selectExpr("src AS node", "src AS community", "degree")
+    best = _sweep(graph, alone)
+    start = best.metrics["modularity"]
+    shares, sweeps = list(MOVING_SHARES), 0
+    while shares and best.metrics["restless"]:
+        sweeps += 1
+        may_move = f"pmod(xxhash64(node, {sweeps}), 1000) < {shares[0] * 1000}"
+        moved = best.rows.withColumn("community", F.expr(f"if({may_move}, wanted, community)"))
+        trial = _sweep(graph, moved)
+        gain = trial.metrics["modularity"] - best.metrics["modularity"]
+        best, loser = (trial, best) if gain > 0 else (best, trial)
+        loser.discard()
+        if gain < MIN_GAIN:
+            shares.pop(0)
+    return best.rows.select("node", "community"), best.metrics["modularity"] - start
+
+
+def _sweep(graph: Intermediate, nodes: DataFrame) -> Intermediate:
+    """Measure the modularity of the nodes' communities and find each node's ``wanted`` one."""
+    total = f"{graph.metrics['total'] or 1.0!r}D"
+    volumes = nodes.groupBy("community").agg(F.expr("sum(degree) AS volume"))
+    ties = (
+        lookup(graph.rows, nodes.selectExpr("node AS dst", "community"), "dst")
+        .groupBy("src", "degree", "community")
+        .agg(
+            F.expr("bool_or(src = dst) AS own"),
+            F.expr("sum(weight) AS inside"),
+            F.expr("sum(if(src = dst, 0, weight)) AS pull"),
+        )
+    )
+    appeal = f"pull - degree * (volume - if(own, degree, 0)) / {total}"
+    choices = (
+        lookup(ties, volumes, "community")
+        .groupBy(F.expr("src AS node"), "degree")
+        .agg(
+            F.expr("max(if(own, community, NULL)) AS community"),
+            F.expr(f"max(struct({appeal} AS appeal, own, community)).community AS wanted"),
+            F.expr(f"sum(if(own, inside - degree * volume / {total}, 0)) / {total} AS part"),
+        )
+    )
+    # Rounding keeps the order in which tasks finish from deciding between equal partitions.
+    return Intermediate(
+        choices,
+        modularity=F.expr("round(coalesce(sum(part), 0), 9)"),
+        restless=F.expr("count_if(wanted != community)"),
+    )
+
+
+def _relabel(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in these columns by their communities."""
+    for column in columns:
+        labels = moves.selectExpr(f"node AS {column}", "community AS _label")
+        rows = lookup(rows, labels, column).drop(column).withColumnRenamed("_label", column)
+    return rows
