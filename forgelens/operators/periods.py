@@ -26,6 +26,11 @@ _LEVELS = 60
 _UNCUT = 0
 
 
+def covers(at: str) -> Column:
+    """Whether the row's period covers the time in the column ``at``."""
+    return F.expr(f"valid_from IS NULL OR (valid_from <= {at} AND {at} < valid_to)")
+
+
 def has_crowded_keys(periods: DataFrame, on: str) -> bool:
     """Whether any key has more than a few rows. Runs one aggregate over the key column."""
     return not _crowded_keys(periods, on).isEmpty()
@@ -47,11 +52,11 @@ def join_periods(
     picks it in an aggregation that it needs anyway. ``crowded`` comes from ``has_crowded_keys``.
     """
     if not crowded:
-        return lookup(points, periods, on, how, _covers(at))
+        return lookup(points, periods, on, how, covers(at))
     cells, visits = _cells_and_visits(points, periods, on, at)
     best_in_cell = first_per(cells.where("_crowded"), [on, "_cell"], preference)
     cells = cells.where("_crowded IS NULL").unionByName(best_in_cell).drop("_crowded")
-    return lookup(visits, cells, [on, "_cell"], how, _covers(at)).drop("_cell", "_crowded")
+    return lookup(visits, cells, [on, "_cell"], how, covers(at)).drop("_cell", "_crowded")
 
 
 def periods_in_use(
@@ -60,17 +65,13 @@ def periods_in_use(
     """The periods that cover at least one point of their key, with repeats."""
     points = points.select(on, at)
     if not crowded:
-        return lookup(points, periods, on, where=_covers(at)).drop(at)
+        return lookup(points, periods, on, where=covers(at)).drop(at)
     cells, visits = _cells_and_visits(points, periods, on, at)
     # A cell of a crowded key lies wholly inside its periods, so one visitor speaks for all.
     witnesses = visits.groupBy(on, "_cell", F.when(F.isnull("_crowded"), F.col(at))).agg(
         F.min(at).alias(at)
     )
-    return lookup(witnesses, cells, [on, "_cell"], where=_covers(at)).select(*periods.columns)
-
-
-def _covers(at: str) -> Column:
-    return F.expr(f"valid_from IS NULL OR (valid_from <= {at} AND {at} < valid_to)")
+    return lookup(witnesses, cells, [on, "_cell"], where=covers(at)).select(*periods.columns)
 
 
 def _crowded_keys(periods: DataFrame, on: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """From accounts to persons, and from persons to their employers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from forgelens.functions.times import Moment, moment
 from forgelens.operators.joins import lookup
-from forgelens.operators.periods import has_crowded_keys
+from forgelens.operators.periods import covers, has_crowded_keys
 from forgelens.sources import Source
 
 # Commit and review accounts share numbers but not owners, so the column decides the family.
@@ -60,6 +62,12 @@ def employments(source: Source) -> DataFrame:
     )
 
 
+def employers_at(source: Source, time: Moment) -> DataFrame:
+    """The lowest ``org_id`` of everyone who is enrolled at a given time."""
+    current = employments(source).withColumn("at", moment(time)).where(covers("at"))
+    return current.groupBy("uuid").agg(F.min("org_id").alias("org_id"))
+
+
 def has_crowded_employments(source: Source) -> bool:
     """Whether anyone has too many enrollments to test each against each of their commits."""
     return has_crowded_keys(source.table("enrollments"), "uuid")

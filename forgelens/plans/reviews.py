@@ -1,6 +1,6 @@
 """Code reviews with their lifecycles, and the events within them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.changes import (
@@ -45,20 +45,24 @@ _CONTEXT_COLUMNS = ("opened", "closed", "branch", "project", "patchsets", "statu
 EVENT_COLUMNS = (*_OWN_COLUMNS, *_CONTEXT_COLUMNS, "dashboard")
 
 
-def lifecycles(changes: DataFrame) -> DataFrame:
-    """What the changes say about each ``issue_id``, from a single pass over them.
+def milestones() -> list[Column]:
+    """Aggregates over changes that tell whether, and when last, they opened and closed a review.
 
-    ``last_opening`` and ``last_closing`` are the latest times of each kind. ``was_opened`` and
-    ``was_closed`` are true even if those changes carry no time. ``patchsets`` may be 0.
+    ``was_opened`` and ``was_closed`` are true even if those changes carry no time.
     """
     opening, closing = is_opening(), is_closing()
-    return changes.groupBy("issue_id").agg(
+    return [
         F.bool_or(opening).alias("was_opened"),
         F.bool_or(closing).alias("was_closed"),
         F.max(F.when(opening, F.col("changed_on"))).alias("last_opening"),
         F.max(F.when(closing, F.col("changed_on"))).alias("last_closing"),
-        F.count_distinct(F.when(has_patchset(), F.col("old_value"))).alias("patchsets"),
-    )
+    ]
+
+
+def lifecycles(changes: DataFrame) -> DataFrame:
+    """The ``milestones`` of each ``issue_id`` and its number of ``patchsets``, in a single pass."""
+    patchsets = F.count_distinct(F.when(has_patchset(), F.col("old_value")))
+    return changes.groupBy("issue_id").agg(*milestones(), patchsets.alias("patchsets"))
 
 
 def retrieval_time(source: Source) -> DataFrame:

@@ -13,15 +13,19 @@ Result = TypeVar("Result")
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 MAX_CONCURRENT_ACTIONS = 8
 
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    SPLIT_SKEWED_JOINS: "true",
-    # No streamed row is ever too late, so state outgrows the heap and has to live on disk.
+# No streamed row is ever too late, so state outgrows the heap and has to live on disk.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    SPLIT_SKEWED_JOINS: "true",
+    **STATE_SETTINGS,
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -46,6 +46,7 @@ class Snapshot:
 
     def __init__(self, folder: VersionedFolder):
         self._folder = folder
+        self.spark = folder.spark
         self.version, manifest = folder.current()
         self.notes: dict = manifest.get("notes", {})
         self._tables = {
@@ -67,7 +68,7 @@ class Snapshot:
         """The newest row of every key in these loads, deletion marks included."""
         frames = [self._read_load(table, load) for load in loads]
         if not frames:
-            return literal_rows(self._folder.spark, [], table.file_schema)
+            return literal_rows(self.spark, [], table.file_schema)
         if not table.key or len(frames) == 1:
             return stack(frames)
         aged = [frame.withColumn("_age", F.lit(-number)) for number, frame in enumerate(frames)]
@@ -77,7 +78,7 @@ class Snapshot:
         return older.drop("_age").unionByName(frames[-1])
 
     def _read_load(self, table: _Table, load: _Load) -> DataFrame:
-        rows = self._folder.spark.read.schema(table.file_schema).parquet(self._folder / load.folder)
+        rows = self.spark.read.schema(table.file_schema).parquet(self._folder / load.folder)
         if load.dropped_partitions:
             rows = rows.where(~F.col(table.partition_by).isin(load.dropped_partitions))
         return rows.selectExpr(*table.columns, _DELETED) if table.partition_by else rows
