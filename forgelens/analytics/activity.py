@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgelens.analytics.inputs import BY_HUMAN, all_commits
+from forgelens.analytics._inputs import BY_HUMAN, all_commits
 from forgelens.functions.times import month_of, seconds_between
 from forgelens.operators.ranking import exact_quantiles
 from forgelens.sources import SourceLike

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgelens.analytics.inputs import BY_HUMAN, all_commits
+from forgelens.analytics._inputs import BY_HUMAN, all_commits
 from forgelens.functions.changes import is_code_review
 from forgelens.functions.text import folded
 from forgelens.functions.times import quarter_of, to_utc

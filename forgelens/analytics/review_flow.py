@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forgelens.analytics.inputs import BY_HUMAN, all_reviews
+from forgelens.analytics._inputs import BY_HUMAN, all_reviews
 from forgelens.functions.changes import is_closing, is_code_review, is_objection, is_upload
 from forgelens.functions.times import days_between, month_of, seconds_between
 from forgelens.operators.joins import lookup

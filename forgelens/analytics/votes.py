@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.analytics.inputs import BY_HUMAN
+from forgelens.analytics._inputs import BY_HUMAN
 from forgelens.functions.changes import (
     VOTE_SCORES,
     has_patchset,

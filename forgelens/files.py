@@ -20,6 +20,9 @@ class Folder:
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 
+    def exists(self, name: str) -> bool:
+        return self._system.exists(self._locate(name))
+
     def sizes(self, pattern: str) -> dict[str, int]:
         """Name and size in bytes of every entry that matches a glob pattern."""
         found = self._system.globStatus(self._locate(pattern)) or []
@@ -48,10 +51,9 @@ class Folder:
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:
-        target = self._locate(new_name)
-        if self._system.exists(target):
+        if self.exists(new_name):
             raise FileExistsError(self / new_name)
-        if not self._system.rename(self._locate(name), target):
+        if not self._system.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"cannot rename {self / name} to {new_name}")
 
 

@@ -1,13 +1,12 @@
 """Sources: named input tables, read lazily and checked against their declared schemas."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from os import PathLike
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelens.files import Folder
 from forgelens.session import concurrently
 from forgelens.sources.schemas import as_declared, check_columns, declared_schema
 
@@ -64,11 +63,12 @@ class ParquetSource(Source):
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
         super().__init__(spark)
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
 
     def read(self, name: str) -> DataFrame:
-        with _missing_on("PATH_NOT_FOUND", self._path(name)):
-            return self.spark.read.parquet(self._path(name))
+        if not self.folder.exists(f"{name}.parquet"):
+            raise MissingTable(self._path(name))
+        return self.spark.read.parquet(self._path(name))
 
     def _read_declared(self, name: str) -> DataFrame:
         # A declared schema alone would quietly read a missing column as nulls.
@@ -76,7 +76,7 @@ class ParquetSource(Source):
         return self.spark.read.schema(declared_schema(name)).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return self.folder / f"{name}.parquet"
 
 
 class CatalogSource(Source):
@@ -87,8 +87,10 @@ class CatalogSource(Source):
         self.database = database
 
     def read(self, name: str) -> DataFrame:
-        with _missing_on("TABLE_OR_VIEW_NOT_FOUND", f"{self.database}.{name}"):
-            return self.spark.table(f"{self.database}.{name}")
+        table = f"{self.database}.{name}"
+        if not self.spark.catalog.tableExists(table):
+            raise MissingTable(table)
+        return self.spark.table(table)
 
 
 class FrameSource(Source):
@@ -117,13 +119,3 @@ class FrameSource(Source):
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
     """The source itself, or for a path the Parquet tables in that folder."""
     return source if isinstance(source, Source) else ParquetSource(spark, source)
-
-
-@contextmanager
-def _missing_on(condition: str, table: str) -> Iterator[None]:
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() == condition:
-            raise MissingTable(table) from error
-        raise

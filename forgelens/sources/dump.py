@@ -15,6 +15,9 @@ from forgelens.sources.schemas import declared_schema
 # How MySQL spells a missing date.
 ZERO_DATE = "0000-00-00 00:00:00"
 
+# Doubled quotes. Left at its default, the second option swallows NUL characters near a quote.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _MALFORMED = "_malformed"
 
 
@@ -34,10 +37,10 @@ def read_dump(spark: SparkSession, folder: str, table: str) -> DataFrame:
         multiLine=True,
         # With the separator fixed, carriage returns inside a field are left as they are.
         lineSep="\n",
-        escape='"',
         # The parser reads empty fields as this marker. Its default would also match empty text.
         nullValue=uuid4().hex,
         columnNameOfCorruptRecord=_MALFORMED,
+        **QUOTING,
     )
     values, misfits = [], []
     for field in schema:

@@ -31,6 +31,19 @@ def row_counts(rows: DataFrame) -> Counter:
     return Counter(tuples(rows.toArrow()))
 
 
+def by_key(rows: DataFrame, key: str, *values: str) -> dict:
+    """The value, or tuple of values, of each key. Fails if a key occurs twice."""
+    pairs = [(k, v[0] if len(v) == 1 else tuple(v)) for k, *v in tuples(rows.select(key, *values).toArrow())]
+    assert len(dict(pairs)) == len(pairs), f"{key} repeats"
+    return dict(pairs)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan as adaptive execution left it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, folder: Path | str, statement: str) -> None:
     """Same column names, types and rows, in any row order. Doubles may differ by rounding."""
     actual, expected = result.toArrow(), run_sql(folder, statement)
