@@ -21,5 +21,5 @@ def all_commits(
 
 
 def all_reviews(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """The rows of the review table."""
-    return reviews(open_source(spark, source))
+    """The rows of the review table, without the submitter's profile."""
+    return reviews(open_source(spark, source), profiles=False)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from forgelens.session import build_session
 from forgelens.sinks.store import save_table
+from forgelens.sinks.versions import VersionedFolder
 
 JOB_PACKAGES = ("jobs", "dashboards", "quality", "analytics", "models")
 PREVIEW_ROWS = 20
@@ -39,6 +40,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in jobs.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
         return
+    if request.command == "unused":
+        for folder in VersionedFolder(build_session(), request.output).unused_folders():
+            print(folder)
+        return
 
     job, options = jobs[request.job], dict(request.set)
     signature = inspect.signature(job)
@@ -62,6 +67,8 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgelens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show all jobs")
+    unused = commands.add_parser("unused", help="show the folders that an output no longer needs")
+    unused.add_argument("output")
     run = commands.add_parser("run", help="run one job and show the start of its result")
     run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("source", help="folder with the input tables as Parquet")

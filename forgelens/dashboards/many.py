@@ -21,7 +21,7 @@ from forgelens.plans.commits import wide_commits
 from forgelens.plans.repos import dashboard_repos
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import PerCommunity
-from forgelens.sinks.store import TableStore, Update, job_store
+from forgelens.sinks.store import TableStore, job_store
 from forgelens.sinks.targets import list_documents, load_documents
 from forgelens.sources import Source, SourceLike, open_source
 from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES

@@ -1,7 +1,10 @@
 """One dashboard: every configured family of tables into every configured sink."""
 
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +13,14 @@ from forgelens.functions.encoding import check_date_format
 from forgelens.functions.times import Moment, parse_moment
 from forgelens.jobs.indexes import publish
 from forgelens.jobs.reports import commit_exports, review_exports
-from forgelens.plans.commits import wide_commits
+from forgelens.plans.commits import numbered_authors, wide_commits
 from forgelens.plans.repos import dashboard_repos
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
-from forgelens.session import concurrently
+from forgelens.session import concurrently, together
 from forgelens.sinks.bulk import DEFAULT_BATCH_SIZE, Sender, check_batch_size
 from forgelens.sinks.exports import Export, ExportFormat, Report
-from forgelens.sinks.store import TableStore, Update
+from forgelens.sinks.store import TableStore
 from forgelens.sinks.targets import list_documents, load_documents
 from forgelens.sources import Source, SourceLike, open_source
 from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
@@ -70,6 +73,10 @@ class Dashboard:
         check_batch_size(self.batch_size)
 
 
+# Takes the rows of a document type and returns them ready to be read again.
+_Keep = Callable[[str, DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class _Family:
     documents: dict[str, DataFrame]
@@ -82,26 +89,18 @@ def run_dashboard(spark: SparkSession, dashboard: Dashboard) -> dict[str, int]:
     All sources are checked before anything is written. The two families are built side by side,
     each table once: exports and batches are made from the files that were just stored.
     """
-    builders = {}
+    builds = []
     if dashboard.commits:
-        builders[_commit_family] = open_source(spark, dashboard.commits).require(*COMMIT_TABLES)
-        builders[_commit_family].optional_table("project_repositories")
+        source = open_source(spark, dashboard.commits).require(*COMMIT_TABLES)
+        source.optional_table("project_repositories")
+        builds.append(partial(_commit_family, source, dashboard))
     if dashboard.reviews:
-        builders[_review_family] = open_source(spark, dashboard.reviews).require(*REVIEW_TABLES)
-
-    def build(update: Update | None) -> list[_Family]:
-        built = concurrently(spark, lambda run: run(builders[run], dashboard, update), builders)
-        return list(built.values())
-
-    counts = {}
-    if dashboard.documents:
-        with TableStore(spark, dashboard.documents).update() as update:
-            if dashboard.delete_old:
-                update.drop_partitions([dashboard.target])
-            families = build(update)
-            counts.update(update.written)
-    else:
-        families = build(None)
+        source = open_source(spark, dashboard.reviews).require(*REVIEW_TABLES)
+        builds.append(partial(_review_family, source, dashboard))
+
+    counts: dict[str, int] = {}
+    with _document_keeper(spark, dashboard, counts) as keep:
+        families = concurrently(spark, lambda build: build(keep), builds).values()
     if dashboard.exports:
         exports = {name: export for family in families for name, export in family.exports.items()}
         layout = ExportFormat(dashboard.date_format)
@@ -143,25 +142,35 @@ def build_dashboard(
     return listed.drop("dashboard", "target")
 
 
-def _commit_family(source: Source, dashboard: Dashboard, update: Update | None) -> _Family:
+@contextmanager
+def _document_keeper(
+    spark: SparkSession, dashboard: Dashboard, counts: dict[str, int]
+) -> Iterator[_Keep]:
+    """Stores all document types in one step, or else holds on to those that are read again."""
+    if not dashboard.documents:
+        yield lambda kind, rows: materialize(rows) if kind in ("commit", "review") else rows
+        return
+    target = F.lit(dashboard.target)
+    with TableStore(spark, dashboard.documents).update() as update:
+        if dashboard.delete_old:
+            update.drop_partitions([dashboard.target])
+        yield lambda kind, rows: load_documents(update, kind, rows.withColumn("target", target))
+    counts.update(update.written)
+
+
+def _commit_family(source: Source, dashboard: Dashboard, keep: _Keep) -> _Family:
     options = {"all_branches": dashboard.all_branches, "since": dashboard.since}
-    commits = wide_commits(source, dashboard=dashboard.name, **options)
-    commits = _store(update, "commit", commits, dashboard) if update else materialize(commits)
-    repos = dashboard_repos(source, dashboard.name)
-    if update:
-        repos = _store(update, "repo", repos, dashboard)
-    exports = commit_exports(source, commits, **options) if dashboard.exports else {}
+    commits, repos, persons = together(
+        source.spark,
+        lambda: keep("commit", wide_commits(source, dashboard=dashboard.name, **options)),
+        lambda: keep("repo", dashboard_repos(source, dashboard.name)),
+        lambda: numbered_authors(source, **options) if dashboard.exports else None,
+    )
+    exports = commit_exports(source, commits, persons) if dashboard.exports else {}
     return _Family({"commit": commits, "repo": repos}, exports)
 
 
-def _review_family(source: Source, dashboard: Dashboard, update: Update | None) -> _Family:
-    built = reviews(source, dashboard.name)
-    built = _store(update, "review", built, dashboard) if update else materialize(built)
-    events = complete_events(source, built, dashboard.name)
-    if update:
-        events = _store(update, "event", events, dashboard)
+def _review_family(source: Source, dashboard: Dashboard, keep: _Keep) -> _Family:
+    built = keep("review", reviews(source, dashboard.name))
+    events = keep("event", complete_events(source, built, dashboard.name))
     return _Family({"review": built, "event": events}, review_exports(built))
-
-
-def _store(update: Update, doc_type: str, rows: DataFrame, dashboard: Dashboard) -> DataFrame:
-    return load_documents(update, doc_type, rows.withColumn("target", F.lit(dashboard.target)))

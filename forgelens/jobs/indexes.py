@@ -6,7 +6,7 @@ dry run that still writes and checks every batch. Both jobs return the documents
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from forgelens.functions.times import Moment
 from forgelens.plans.commits import wide_commits
@@ -26,7 +26,7 @@ def index_name(dashboard: str, family: str) -> str:
 def publish(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
-    index: str,
+    index: str | Column,
     output: str | None = None,
     *,
     sender: Sender | None = None,

@@ -14,15 +14,11 @@ from forgelens.plans.reviews import REVIEW_COLUMNS, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
 from forgelens.sinks.exports import Export, ExportFormat, Report
 from forgelens.sources import Source, SourceLike, open_source
-from forgelens.workspace import Intermediate, output_folder
+from forgelens.workspace import output_folder
 
 
-def commit_exports(
-    source: Source, commit_rows: DataFrame, *, all_branches: bool, since: Moment | None
-) -> dict[str, Export]:
-    """The five exports of a commit dashboard, given its unique commits under the same options."""
-    authors = commits.commit_authors(source, all_branches=all_branches, since=since)
-    persons = commits.number_persons(authors)
+def commit_exports(source: Source, commit_rows: DataFrame, persons: DataFrame) -> dict[str, Export]:
+    """The five exports of a commit dashboard, given its unique commits and numbered authors."""
     return {
         "scm-commits": Export(commits.pack_commits(commit_rows, persons), order=["date", "id"]),
         "scm-messages": Export(
@@ -57,9 +53,8 @@ def export_commit_report(
     layout = ExportFormat(date_format)
     source = open_source(spark, source)
     report = Report(spark, output_folder(spark, output, "commit_report"))
-    options = {"all_branches": all_branches, "since": since}
-    with Intermediate(commits.unique_commits(source, **options)) as base:
-        report.write(commit_exports(source, base.rows, **options), layout)
+    unique, persons = commits.commits_and_authors(source, all_branches=all_branches, since=since)
+    report.write(commit_exports(source, unique, persons), layout)
     return unpack_commit_report(report)
 
 
@@ -100,7 +95,7 @@ def export_readable_review_times(
 ) -> DataFrame:
     """Export when each review opened and closed, and the seconds between, for people to read."""
     layout = ExportFormat(date_format, indent=4)
-    times = reviews(open_source(spark, source)).selectExpr(
+    times = reviews(open_source(spark, source), profiles=False).selectExpr(
         "id", "review", "opened", "closed", "closed - opened AS duration"
     )
     report = Report(spark, output_folder(spark, output, "review_times"))

@@ -7,6 +7,7 @@ stored. Without it they write to a new folder inside the session's shared folder
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgelens.functions.times import Moment
 from forgelens.operators.nulls import with_missing
@@ -16,7 +17,6 @@ from forgelens.plans.scope import DEFAULT_DASHBOARD
 from forgelens.session import concurrently
 from forgelens.sinks.store import job_store, save_table
 from forgelens.sources import SourceLike, open_source
-from forgelens.workspace import Intermediate
 
 log = logging.getLogger(__name__)
 
@@ -84,18 +84,23 @@ def packed_commits(
 
     ``author`` points into ``commit_persons``, ``org`` into ``commit_orgs``, ``repo`` into ``repos``.
     """
-    source = open_source(spark, source)
-    unique = commits.unique_commits(source, all_branches=all_branches, since=since)
-    persons = commit_persons(spark, source, all_branches=all_branches, since=since)
-    with Intermediate(unique) as base, job_store(spark, output, "packed").update() as update:
-        tables = {
-            "packed_commits": commits.pack_commits(base.rows, persons),
-            "messages": commits.commit_messages(base.rows),
-        }
+    unique, persons = commits.commits_and_authors(
+        open_source(spark, source), all_branches=all_branches, since=since
+    )
+    tables = {
+        "packed_commits": commits.pack_commits(unique, persons),
+        "messages": commits.commit_messages(unique),
+    }
+    with job_store(spark, output, "packed_commits").update() as update:
         stored = concurrently(spark, lambda name: update.replace(name, tables[name], "id"), tables)
     return stored["packed_commits"]
 
 
+def commit_messages(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """List the hash and message excerpt of each commit on master, as a commit list shows them."""
+    return commits.commit_messages(commits.unique_commits(open_source(spark, source)))
+
+
 def commit_persons(
     spark: SparkSession,
     source: SourceLike,
@@ -104,10 +109,8 @@ def commit_persons(
     since: Moment | None = None,
 ) -> DataFrame:
     """List the commit authors, numbered from 0 so that packed commits can point at them."""
-    authors = commits.commit_authors(
-        open_source(spark, source), all_branches=all_branches, since=since
-    )
-    return commits.number_persons(authors)
+    source = open_source(spark, source)
+    return commits.numbered_authors(source, all_branches=all_branches, since=since)
 
 
 def commit_orgs(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -146,19 +149,17 @@ def review_event_table(
     """Store ``review_events``: votes and status changes with their actor and their review.
 
     Charts need every column, so an event that lacks one goes to ``rejected_events`` instead.
-    The joins run once for both tables.
+    Both tables come from one pass and one write.
     """
     source = open_source(spark, source)
     events = reviews.all_events(source, reviews.reviews(source, dashboard), dashboard)
-    store = job_store(spark, output, "review_events")
-    with Intermediate(with_missing(events)) as checked, store.update() as update:
-        tables = {
-            "review_events": checked.rows.where("missing = ''").drop("missing"),
-            "rejected_events": checked.rows.where("missing != ''"),
-        }
-        stored = concurrently(spark, lambda name: update.replace(name, tables[name], "id"), tables)
+    columns = {"review_events": events.columns, "rejected_events": [*events.columns, "missing"]}
+    destination = F.expr("if(missing = '', 'review_events', 'rejected_events')")
+    with job_store(spark, output, "review_events").update() as update:
+        update.drop(*columns)
+        update.route(with_missing(events), destination, columns)
     log.info("rows stored: %s", update.written)
-    return stored["review_events"]
+    return update.read("review_events")
 
 
 def review_submitters(spark: SparkSession, source: SourceLike) -> DataFrame:

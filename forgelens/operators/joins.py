@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.operators.frames import column_names
+from forgelens.operators.frames import column_names, stack
 from forgelens.session import SPLIT_SKEWED_JOINS, set_if_unset
 
 
@@ -38,6 +38,15 @@ def lookup(
     return rows.join(entries.drop(*keys), matches, how).drop(*aliases.values())
 
 
+def with_each(owners: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """A left join from unique ``owners`` to their ``details``, of which one may have very many.
+
+    Spark can't split the right side of a left join, so the two halves are made separately.
+    """
+    without_details = owners.join(details.select(on).distinct(), on, "anti")
+    return stack([without_details, lookup(details, owners, on)])
+
+
 def join_null_safe(
     rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ covers everything, even a point without a time.
 
 While every key has only a few periods, an equi-join with a range test is the best plan. A
 *crowded* key, one with many periods, would make that quadratic. Its periods are instead cut
-into the cells of a binary tree over the time axis, and each of its points visits one cell per
+into the cells of a 16-way tree over the time axis, and each of its points visits one cell per
 level. The result is the same either way.
 """
 
@@ -20,9 +20,10 @@ from forgelens.operators.ranking import first_per
 
 FEW_PERIODS = 64
 
-# Microseconds since the year 1 fit 59 bits. Cells are numbered as in a binary heap, so the
-# parent of cell n is n >> 1. Cell 0 holds the periods that are not cut.
-_LEVELS = 60
+# Microseconds since the year 1 fit 59 bits. Cells are numbered as in a heap, so the parent of
+# cell n is n >> 4. Cell 0 holds the periods that are not cut.
+_TIME_BITS = 60
+_SHIFTS = f"sequence(0, {_TIME_BITS - 1}, 4)"
 _UNCUT = 0
 
 
@@ -86,17 +87,17 @@ def _cells_and_visits(
     periods = periods.distinct()
     crowded = _crowded_keys(periods, on)
     uncut = F.array(F.lit(_UNCUT).cast("long"))
-    levels = f"sequence(0, {_LEVELS - 1})"
 
-    # At each level, the cells from `first` up to `last` lie inside the period. Those at either
-    # end whose sibling sticks out are kept; all others are covered by their parents.
+    # At each level, the cells from `first` to `last` lie inside the period. Only those near either
+    # end, whose parent sticks out, are kept; the parents cover all others.
     tiling = F.expr(
-        f"""array_compact(flatten(transform(
-            transform({levels}, level -> struct(
-                shiftright(_from - 1, level) + 1 AS first, shiftright(_to, level) - 1 AS last)),
-            span -> array(
-                if(span.first <= span.last AND span.first % 2 = 1, span.first, NULL),
-                if(span.first <= span.last AND span.last % 2 = 0, span.last, NULL)))))"""
+        f"""flatten(transform(
+            transform({_SHIFTS}, shift -> struct(
+                shiftright(_from - 1, shift) + 1 AS first, shiftright(_to, shift) - 1 AS last)),
+            run -> filter(
+                array_union(sequence(run.first, run.first + 15), sequence(run.last - 15, run.last)),
+                cell -> cell >= run.first AND cell <= run.last
+                    AND ((cell & -16) < run.first OR (cell | 15) > run.last))))"""
     )
     is_cut = F.expr("_crowded AND valid_from IS NOT NULL")
     cells = (
@@ -106,7 +107,7 @@ def _cells_and_visits(
         .drop("_from", "_to")
     )
 
-    path = F.concat(uncut, F.expr(f"transform({levels}, level -> shiftright(_at, level))"))
+    path = F.concat(uncut, F.expr(f"transform({_SHIFTS}, shift -> shiftright(_at, shift))"))
     descends = F.expr("_crowded AND _at IS NOT NULL")
     visits = (
         lookup(points, crowded, on, "left")
@@ -120,4 +121,4 @@ def _cells_and_visits(
 def _leaf(time: str) -> Column:
     """The number of the one-microsecond cell that holds a time."""
     seconds = (F.col(time) - moment("0001-01-01")).cast("decimal(19, 6)")
-    return (seconds * 1_000_000).cast("long") + (1 << _LEVELS)
+    return (seconds * 1_000_000).cast("long") + (1 << _TIME_BITS)

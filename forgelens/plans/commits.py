@@ -9,17 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.text import excerpt
-from forgelens.functions.times import Moment, moment, to_utc, tz_hour
+from forgelens.functions.times import ColumnLike, Moment, moment, to_utc, tz_hour
 from forgelens.operators.frames import literal_rows, stack
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, with_each
 from forgelens.operators.ordered import SortedRows
 from forgelens.operators.periods import join_periods, periods_in_use
 from forgelens.operators.ranking import first_per
 from forgelens.plans import identity
 from forgelens.plans.repos import with_repo
 from forgelens.plans.scope import DEFAULT_DASHBOARD, PerCommunity, Scope, tag_dashboard
+from forgelens.session import together
 from forgelens.sources import Source
-from forgelens.sources.schemas import COMMIT_TABLES
+from forgelens.sources.schemas import ATTRIBUTION_TABLES, COMMIT_TABLES
+from forgelens.workspace import materialize
 
 MAIN_BRANCH = "master"
 UNKNOWN_ORG = {"org_id": 0, "org_name": "Unknown"}
@@ -80,23 +82,27 @@ def with_author(log: DataFrame, source: Source, keep_unaffiliated: bool = False)
     A row appears more than once where enrollments overlap; ``employer_preference`` tells which
     to keep. With ``keep_unaffiliated``, every row also gets a last choice without an employer.
     """
-    authors = identity.account_profiles(source, "author_id", "inner")
-    # A never-enrolled author is left with a period without a start, which always applies.
-    periods = lookup(authors, identity.employments(source), "uuid", "left")
+    authors, employments = identity.profiles(source), identity.employments(source)
+    crowded = identity.has_crowded_employments(source)
+    # Either way, a never-enrolled author is left with a period without a start: it always applies.
+    if crowded:
+        key, log = "uuid", identity.with_person(log, source, "author_id")
+        periods = with_each(authors, employments, "uuid")
+    else:
+        # Copying a person's few periods to each of their accounts spares the log a shuffle.
+        key, authors = "author_id", identity.account_profiles(source, "author_id", "inner")
+        periods = lookup(authors, employments, "uuid", "left")
     periods = periods.withColumn("last_choice", F.lit(False))
     if keep_unaffiliated:
         periods = stack([periods, authors.withColumn("last_choice", F.lit(True))])
-    return join_periods(
-        log,
-        periods.withColumnsRenamed({"uuid": "author_uuid", "name": "author_name"}),
-        on="author_id",
-        at="commit_date",
-        preference=employer_preference(),
-        crowded=identity.has_crowded_employments(source),
+    credited = join_periods(
+        log, periods, key, "commit_date", preference=employer_preference(), crowded=crowded
     )
+    return credited.withColumnsRenamed({"uuid": "author_uuid", "name": "author_name"})
 
 
-def employer_preference() -> list:
+def employer_preference() -> list[ColumnLike]:
+    """The order among a commit's possible employers: the lowest organization wins."""
     return ["last_choice", F.asc_nulls_last("org_id"), F.asc_nulls_last("org_name")]
 
 
@@ -114,7 +120,7 @@ def unique_commits(
     Messages are cut to their excerpt at the scan. Both joins on the commit id come first and
     share one shuffle; one more finds author and employer, and a last one picks among copies.
     """
-    source.require(*(set(COMMIT_TABLES) - {"commits_lines", "repositories"}))
+    source.require(*ATTRIBUTION_TABLES)
     log = commit_log(source, since).select(
         "id",
         "author_id",
@@ -174,9 +180,24 @@ def commit_authors(
     return identity.persons_behind(log, source, "author_id")
 
 
-def number_persons(persons: DataFrame) -> DataFrame:
-    """Add ``id``, counting from 0 in order of ``uuid``. The numbers hold for one export only."""
-    return SortedRows.of(persons, by=[], order=["uuid"]).with_position("id").rows
+def numbered_authors(
+    source: Source, *, all_branches: bool = False, since: Moment | None = None
+) -> DataFrame:
+    """``commit_authors`` with an ``id`` from 0 in order of ``uuid``, valid within one export."""
+    authors = commit_authors(source, all_branches=all_branches, since=since)
+    return SortedRows.of(authors, by=[], order=["uuid"]).with_position("id").rows
+
+
+def commits_and_authors(
+    source: Source, *, all_branches: bool = False, since: Moment | None = None
+) -> list[DataFrame]:
+    """``unique_commits`` and ``numbered_authors``, computed side by side and ready for reuse."""
+    source.require(*ATTRIBUTION_TABLES)
+    return together(
+        source.spark,
+        lambda: materialize(unique_commits(source, all_branches=all_branches, since=since)),
+        lambda: numbered_authors(source, all_branches=all_branches, since=since),
+    )
 
 
 def active_orgs(source: Source) -> DataFrame:

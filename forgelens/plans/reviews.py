@@ -15,10 +15,9 @@ from forgelens.functions.times import days_between
 from forgelens.operators.joins import lookup
 from forgelens.operators.nulls import complete_rows
 from forgelens.operators.ranking import first_per
-from forgelens.plans.identity import account_profiles, with_person
+from forgelens.plans.identity import account_owners, account_profiles, with_person
 from forgelens.plans.scope import DEFAULT_DASHBOARD, PerCommunity, Scope, tag_dashboard
 from forgelens.sources import Source
-from forgelens.sources.schemas import REVIEW_TABLES
 
 REVIEW_COLUMNS = (
     "id",
@@ -70,13 +69,20 @@ def retrieval_time(source: Source) -> DataFrame:
     return source.table("trackers").agg(F.max("retrieved_on").alias("retrieved_on"))
 
 
-def unique_reviews(source: Source, dashboard: Scope = DEFAULT_DASHBOARD) -> DataFrame:
+def unique_reviews(
+    source: Source, dashboard: Scope = DEFAULT_DASHBOARD, *, profiles: bool = True
+) -> DataFrame:
     """One row per dashboard and review number, with everything that doesn't depend on events.
 
     An issue needs a known tracker and a mapped submitter; the lowest such id stands for a number.
+    Without ``profiles``, the submitter's ``name`` and ``bot`` are not looked up.
     """
+    if profiles:
+        submitters = account_profiles(source, "submitted_by", "left")
+    else:
+        submitters = account_owners(source, "submitted_by")
     tracked = lookup(source.table("issues"), _trackers(source, dashboard), "tracker_id")
-    submitted = lookup(tracked, account_profiles(source, "submitted_by", "left"), "submitted_by")
+    submitted = lookup(tracked, submitters, "submitted_by")
     return first_per(submitted, ["issue", "dashboard"], ["id"]).withColumnsRenamed(
         {"issue": "review", "submitted_by": "submitter", "change_id": "githash"}
     )
@@ -96,15 +102,17 @@ def with_lifecycle(submitted: DataFrame, histories: DataFrame, how: str = "left"
         "patchsets": F.expr("nullif(patchsets, 0)"),
     }
     joined = submitted.join(histories.withColumnRenamed("issue_id", "id"), "id", how)
-    return joined.withColumns(derived).selectExpr(*REVIEW_COLUMNS)
+    completed = joined.withColumns(derived)
+    return completed.selectExpr(*(name for name in REVIEW_COLUMNS if name in completed.columns))
 
 
-def reviews(source: Source, dashboard: Scope = DEFAULT_DASHBOARD) -> DataFrame:
+def reviews(
+    source: Source, dashboard: Scope = DEFAULT_DASHBOARD, *, profiles: bool = True
+) -> DataFrame:
     """The review table: submitter, opening and closing times, days open and patchset count."""
-    source.require(*REVIEW_TABLES)
-    return with_lifecycle(
-        unique_reviews(source, dashboard), lifecycles(source.table("review_changes"))
-    )
+    source.require("issues", "review_changes", "trackers", "people_uidentities")
+    submitted = unique_reviews(source, dashboard, profiles=profiles)
+    return with_lifecycle(submitted, lifecycles(source.table("review_changes")))
 
 
 def activity(changes: DataFrame) -> DataFrame:

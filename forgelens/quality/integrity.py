@@ -10,7 +10,6 @@ from forgelens.plans.identity import account_owners, with_person
 from forgelens.session import concurrently
 from forgelens.sinks.store import job_store
 from forgelens.sources import Source, SourceLike, open_source
-from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
 from forgelens.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -117,7 +116,8 @@ def check_source_references(spark: SparkSession, source: SourceLike) -> DataFram
 
     Joins drop such rows without a trace, so a jump in these counts warns of a broken crawl.
     """
-    source = open_source(spark, source).require(*COMMIT_TABLES, *REVIEW_TABLES)
+    involved = {path.split(".")[0] for pair in FOREIGN_KEYS.items() for path in pair}
+    source = open_source(spark, source).require(*involved)
 
     def column(path: str) -> DataFrame:
         table, name = path.split(".")

@@ -10,7 +10,7 @@ from forgelens.plans import commits, identity, reviews
 from forgelens.plans.repos import repos
 from forgelens.sinks.store import save_table
 from forgelens.sources import Source, SourceLike, open_source
-from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
+from forgelens.sources.schemas import ATTRIBUTION_TABLES, REVIEW_TABLES
 from forgelens.workspace import Intermediate, materialize
 
 
@@ -38,7 +38,7 @@ def stage_row_counts(
     spark: SparkSession, source: SourceLike, output: str | None = None
 ) -> DataFrame:
     """Store the size of every stage of a default build, to compare one run with the next."""
-    source = open_source(spark, source).require(*COMMIT_TABLES, *REVIEW_TABLES)
+    source = open_source(spark, source).require(*ATTRIBUTION_TABLES, *REVIEW_TABLES)
     changes = source.table("review_changes")
     with Intermediate(reviews.lifecycles(changes)) as histories:
         submitted = reviews.unique_reviews(source)
@@ -76,7 +76,7 @@ def commit_drop_reasons(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 def _with_failed_rule(source: Source) -> DataFrame:
     """Every log row's ``id`` and ``rev``, with the ``reason`` if a filter rejects it."""
-    log = source.require(*COMMIT_TABLES).table("scmlog")
+    log = source.require(*ATTRIBUTION_TABLES).table("scmlog")
     main = F.col("name") == commits.MAIN_BRANCH
     branches = source.table("branches").select(F.col("id").alias("branch_id"), main.alias("main"))
     touched = (

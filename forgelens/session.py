@@ -1,8 +1,9 @@
 """Spark sessions, and the little that the jobs ask of a session they are handed."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 DEFAULT_SETTINGS = {
@@ -42,10 +44,23 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def set_if_unset(spark: SparkSession, key: str) -> None:
+def set_if_unset(spark: SparkSession, key: str) -> bool:
     """Give a runtime setting its recommended value, unless the session's owner chose one."""
-    if spark.conf.get(key, None) is None:
+    is_unset = spark.conf.get(key, None) is None
+    if is_unset:
         spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return is_unset
+
+
+@contextmanager
+def recommended(spark: SparkSession, keys: Iterable[str]) -> Iterator[None]:
+    """``set_if_unset`` for the length of a block."""
+    changed = [key for key in keys if set_if_unset(spark, key)]
+    try:
+        yield
+    finally:
+        for key in changed:
+            spark.conf.unset(key)
 
 
 def concurrently(
@@ -60,3 +75,8 @@ def concurrently(
             item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
         }
         return {item: future.result() for item, future in running.items()}
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of several different actions, run ``concurrently``."""
+    return list(concurrently(spark, lambda action: action(), actions).values())

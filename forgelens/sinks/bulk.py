@@ -8,7 +8,7 @@ document's id, the index ends up the same.
 import json
 from collections.abc import Callable, Iterator, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.files import Folder
@@ -20,6 +20,9 @@ from forgelens.sinks.versions import VersionedFolder
 
 DEFAULT_BATCH_SIZE = 10_000
 
+# How every action line begins. Inside a document these quotes would be escaped.
+_ACTION_START = '{"index":{'
+
 # Delivers the text of one batch and raises if any of it was refused. It runs on the executors.
 Sender = Callable[[str], None]
 
@@ -29,20 +32,19 @@ def check_batch_size(batch_size: int) -> None:
         raise ValueError(f"the batch size must be a positive integer, got {batch_size!r}")
 
 
-def bulk_documents(rows: DataFrame, doc_type: str, index: str, typed: bool = True) -> DataFrame:
+def bulk_documents(
+    rows: DataFrame, doc_type: str, index: str | Column, typed: bool = True
+) -> DataFrame:
     """Encode each row as its two lines, in the column ``text``, with ISO dates and explicit nulls.
 
-    Servers that allow one type per index need ``typed=False``: the action then has no ``_type``
-    and goes to the index ``<index>-<doc_type>``.
+    ``index`` is a name, or an expression that gives each row's. Servers that allow one type per
+    index need ``typed=False``: the action then has no ``_type`` and goes to ``<index>-<type>``.
     """
     declared = DOCUMENT_TYPES[doc_type]
-    conformed = declared.conform(rows)
-    address = {"_index": index, "_type": doc_type} if typed else {"_index": f"{index}-{doc_type}"}
-    action = F.struct(
-        *(F.lit(value).alias(name) for name, value in address.items()),
-        F.col(declared.key).cast("string").alias("_id"),
-    )
-    document = F.struct(*(json_ready(field, "iso") for field in conformed.schema))
+    conformed = declared.conform(rows.withColumn("_index", F.lit(index)), "_index")
+    address = f"_index, '{doc_type}' AS _type" if typed else f"_index || '-{doc_type}' AS _index"
+    action = F.expr(f"struct({address}, string({declared.key}) AS _id)")
+    document = F.struct(*(json_ready(conformed.schema[name], "iso") for name in declared.fields))
     lines = F.concat_ws(
         "\n",
         F.to_json(F.struct(action.alias("index"))),
@@ -62,7 +64,7 @@ def dry_run_sender() -> Sender:
 
 
 class BulkLoad:
-    """A folder with the batch files and field types of the latest load of one index."""
+    """A folder with the batch files and field types of the latest load."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -71,7 +73,7 @@ class BulkLoad:
     def write(
         self,
         tables: Mapping[str, DataFrame],
-        index: str,
+        index: str | Column,
         batch_size: int = DEFAULT_BATCH_SIZE,
         typed: bool = True,
     ) -> None:
@@ -100,13 +102,6 @@ class BulkLoad:
         location = self.folder.current()[1][doc_type]
         return json.loads(self.folder.read_text(f"{location}/mapping.json"))
 
-    def batches(self) -> dict[str, DataFrame]:
-        """Per document type, a row for each batch with its text in ``value``."""
-        return {
-            doc_type: self.spark.read.text(self.folder / f"{location}/batches", wholetext=True)
-            for doc_type, location in self.folder.current()[1].items()
-        }
-
     def send(self, sender: Sender, connections: int | None = None) -> None:
         """Hand every batch to ``sender``, at least once, from at most ``connections`` tasks."""
 
@@ -114,29 +109,31 @@ class BulkLoad:
             for batch in batches:
                 sender(batch.value)
 
-        batches = stack(frame.select("value") for frame in self.batches().values())
+        folders = list(self._batch_folders().values())
+        batches = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
         (batches.coalesce(connections) if connections else batches).foreachPartition(send_all)
 
     def read(self) -> DataFrame:
-        """The documents as the batches hold them: ``index_name``, ``doc_type``, ``doc_id``, fields."""
-        return stack(_decode(batches, doc_type) for doc_type, batches in self.batches().items())
-
-
-def _decode(batches: DataFrame, doc_type: str) -> DataFrame:
-    strict = {"mode": "FAILFAST"}
-    action_schema = "index struct<_index string, _type string, _id string>"
-    pairs = F.explode(F.regexp_extract_all("value", F.lit("[^\n]*\n[^\n]*\n"), 0))
-    lines = F.split("pair", "\n")
-    return (
-        batches.select(pairs.alias("pair"))
-        .select(
-            F.from_json(lines[0], action_schema, strict)["index"].alias("action"),
-            F.from_json(lines[1], DOCUMENT_TYPES[doc_type].json_schema(), strict).alias("document"),
+        """The documents in the batches: ``index_name``, ``doc_type``, ``doc_id`` and all fields."""
+        return stack(self._decode(*entry) for entry in self._batch_folders().items())
+
+    def _batch_folders(self) -> dict[str, str]:
+        _, manifest = self.folder.current()
+        return {doc_type: self.folder / f"{place}/batches" for doc_type, place in manifest.items()}
+
+    def _decode(self, doc_type: str, folder: str) -> DataFrame:
+        """Cut the files before each action, then parse action and document as one object."""
+        pairs = self.spark.read.text(folder, lineSep=_ACTION_START).where("value != ''")
+        spliced = F.replace("value", F.lit("}}\n{"), F.lit(',"document":{'))
+        fields = DOCUMENT_TYPES[doc_type].json_schema()
+        parsed = F.from_json(
+            F.concat(F.lit("{"), spliced, F.lit("}")),
+            f"_index string, _type string, _id string, document struct<{fields}>",
+            {"mode": "FAILFAST"},
         )
-        .selectExpr(
-            "action._index AS index_name",
-            "action._type AS doc_type",
-            "action._id AS doc_id",
-            "document.*",
+        return pairs.select(parsed.alias("pair")).selectExpr(
+            "pair._index AS index_name",
+            "pair._type AS doc_type",
+            "pair._id AS doc_id",
+            "pair.document.*",
         )
-    )

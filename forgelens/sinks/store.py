@@ -4,11 +4,11 @@ An upsert writes only the rows that it is given, as a new *load*, and reading an
 loads against the keys of newer ones. Refreshing a huge table thus costs what the change costs.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -103,7 +103,7 @@ class Update(Snapshot):
         partition_by: str | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table. Name its ``key`` if it will be upserted later."""
-        self._tables.pop(name, None)
+        self.drop(name)
         return self._add(name, rows, column_names(key), partition_by)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -124,6 +124,26 @@ class Update(Snapshot):
         """
         return self._add(name, rows, column_names(key), partition_by, deleted)
 
+    def route(
+        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
+    ) -> None:
+        """Append each row to the table that ``destination`` names, all in a single write.
+
+        ``columns`` tells which columns each of the tables keeps.
+        """
+        folder, observation = self._folder.new_data_folder("routed"), Observation()
+        counts = (F.count_if(F.col("table") == name).alias(name) for name in columns)
+        routed = rows.withColumn("table", destination).observe(observation, *counts)
+        routed.write.parquet(self._folder / folder, partitionBy="table")
+        for name, count in observation.get.items():
+            table = self._table(name, rows.select(*columns[name]).schema, [], None)
+            self._attach(name, table, _Load(f"{folder}/table={name}", count))
+
+    def drop(self, *names: str) -> None:
+        """Take tables out of the store. Unknown ones are no error."""
+        for name in names:
+            self._tables.pop(name, None)
+
     def drop_partitions(self, values: Iterable[str]) -> None:
         """Empty these partitions in every partitioned table. Unknown ones are no error."""
         values = set(values)
@@ -140,19 +160,28 @@ class Update(Snapshot):
         partition_by: str | None,
         deleted: DataFrame | None = None,
     ) -> DataFrame:
-        layout = (_column_types(rows.schema), key, partition_by)
-        table = self._tables.setdefault(name, _Table(*layout))
-        if (table.columns, table.key, table.partition_by) != layout:
-            raise ValueError(f"the stored table {name} has other columns, keys or partitions")
+        table = self._table(name, rows.schema, key, partition_by)
         if deleted is not None:
             rows = stack([rows, deleted.select(*key, F.lit(True).alias(_DELETED))])
         load = self._write(name, table, rows)
+        self._attach(name, table, load)
+        return self._read_load(table, load).where(F.isnull(_DELETED)).drop(_DELETED)
+
+    def _table(
+        self, name: str, schema: StructType, key: list[str], partition_by: str | None
+    ) -> _Table:
+        layout = ({c.name: c.dataType.simpleString() for c in schema}, key, partition_by)
+        table = self._tables.setdefault(name, _Table(*layout))
+        if (table.columns, table.key, table.partition_by) != layout:
+            raise ValueError(f"the stored table {name} has other columns, keys or partitions")
+        return table
+
+    def _attach(self, name: str, table: _Table, load: _Load) -> None:
         self.written[name] = load.rows
         if load.rows:
             table.loads.append(load)
         if len(table.loads) > MAX_LOADS:
             self._merge_recent_loads(name, table)
-        return self._read_load(table, load).where(F.isnull(_DELETED)).drop(_DELETED)
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> _Load:
         folder = self._folder.new_data_folder(name)
@@ -208,7 +237,3 @@ def save_table(
     """Replace one table of the store at ``output`` and return it as stored."""
     with job_store(rows.sparkSession, output, name).update() as update:
         return update.replace(name, rows, key)
-
-
-def _column_types(schema: StructType) -> dict[str, str]:
-    return {column.name: column.dataType.simpleString() for column in schema}

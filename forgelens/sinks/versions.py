@@ -24,6 +24,15 @@ class VersionedFolder(Folder):
         """Put a manifest in force. Raises ``FileExistsError`` if another job took its number."""
         self.create_text(f"versions/{version:010d}.json", json.dumps(manifest, indent=1))
 
+    def unused_folders(self) -> list[str]:
+        """The data folders of earlier versions and of stopped runs.
+
+        The library never deletes them, since only their owner knows when the last reader is done.
+        Ask while no job is writing here.
+        """
+        in_use = json.dumps(self.current()[1])
+        return [self / f"data/{name}" for name in self.sizes("data/*") if name not in in_use]
+
     @staticmethod
     def new_data_folder(label: str) -> str:
         """A fresh name, relative to this folder, for files that a manifest will point to."""

@@ -43,17 +43,17 @@ TABLES = {
     "trackers": "id long, retrieved_on timestamp_ntz, community string",
 }
 
-# What each family of dashboard tables cannot do without. Project assignments are optional.
-COMMIT_TABLES = (
+# What it takes to credit a commit, and what each family of dashboard tables cannot do without.
+# Project assignments are optional.
+ATTRIBUTION_TABLES = (
     "scmlog",
     "actions",
     "branches",
-    "commits_lines",
-    "repositories",
     "people_uidentities",
     "uidentities",
     "enrollments",
 )
+COMMIT_TABLES = (*ATTRIBUTION_TABLES, "commits_lines", "repositories")
 REVIEW_TABLES = ("issues", "review_changes", "trackers", "people_uidentities", "uidentities")
 
 

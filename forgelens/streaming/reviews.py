@@ -19,6 +19,10 @@ from forgelens.workspace import Intermediate
 VERDICT_DEADLINE_HOURS = 24
 
 _EVENT = ("issue_id", "field", "patchset", "tag", "changed_by", "event_date")
+_FEED_TABLES = {
+    "feed": (*_EVENT, "review", "project", "branch", "uuid", "name", "bot"),
+    "quarantine": ("id", *_EVENT, "reason"),
+}
 
 
 def stream_review_table(
@@ -76,13 +80,9 @@ def stream_review_activity_feed(
     )
 
     def apply(batch: Batch) -> None:
-        placed = lookup(lookup(batch.rows, issues, "issue_id", "left"), actors, "changed_by", "left")
-        with Intermediate(placed.withColumn("reason", reason)) as judged:
-            details = ("review", "project", "branch", "uuid", "name", "bot")
-            accepted = judged.rows.where("reason IS NULL").select(*_EVENT, *details)
-            set_aside = judged.rows.where("reason IS NOT NULL").select("id", *_EVENT, "reason")
-            batch.update.append("feed", accepted)
-            batch.update.append("quarantine", set_aside)
+        placed = lookup(batch.rows, issues, "issue_id", "left")
+        judged = lookup(placed, actors, "changed_by", "left").withColumn("reason", reason)
+        batch.update.route(judged, F.expr("if(reason IS NULL, 'feed', 'quarantine')"), _FEED_TABLES)
 
     events = with_novelty(reviews.activity(changes), _EVENT, F.min("id").alias("id"))
     return keep_current(events.where("is_new"), output, apply, every=every)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelens.operators.frames import stack
-from forgelens.session import STATE_SETTINGS, set_if_unset
+from forgelens.session import STATE_SETTINGS, recommended
 from forgelens.sinks.store import TableStore, Update
 from forgelens.sources.schemas import declared_schema
 from forgelens.workspace import Intermediate
@@ -102,13 +102,12 @@ def keep_current(
                 apply(Batch(arrived.rows, update, span, **arrived.metrics))
                 update.notes["last_batch"] = number
 
-    for setting in STATE_SETTINGS:
-        set_if_unset(spark, setting)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.folder / "checkpoint")
         .trigger(**trigger)
         .foreachBatch(on_batch)
-        .start()
     )
+    with recommended(spark, STATE_SETTINGS):
+        return writer.start()

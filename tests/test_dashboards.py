@@ -1,6 +1,7 @@
 import pytest
 
 from forgelens.dashboards import many
+from forgelens.dashboards.delivery import export_community
 from forgelens.dashboards.single import Dashboard, run_dashboard
 from forgelens.sinks.exports import Report
 from forgelens.sinks.store import TableStore
@@ -120,3 +121,11 @@ def test_separate_sources_may_reuse_ids_but_not_targets(spark, tables, tmp_path)
     assert {("one-scm", "commit", 1), ("two-scm", "commit", 1)} <= set(documents(store))
     with pytest.raises(ValueError, match="share the target one-scm"):
         many.build_dashboards(store, [own("One"), own("ONE")])
+
+
+def test_each_community_exports_its_own_rows_to_its_own_folder(spark, tables, tmp_path):
+    communities = many.find_communities(open_source(spark, tables(**ROWS)))
+    alpha, beta = (Report(spark, export_community(spark, each, tmp_path)) for each in communities)
+    assert by_key(alpha.read("scm-commits"), "id", "repo") == {1: 1}
+    assert by_key(beta.read("scm-commits"), "id", "repo") == {2: 2}
+    assert by_key(alpha.read("scr-reviews"), "id", "dashboard") == {1: "Alpha"}

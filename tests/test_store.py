@@ -55,6 +55,8 @@ def test_replacing_disturbs_neither_readers_nor_other_files(store, pairs, tmp_pa
     assert by_key(store.read("t"), "id", "value") == {2: "c", 3: "d"}
     assert by_key(earlier, "id", "value") == {1: "a", 2: "b"}
     assert (tmp_path / "keep.txt").exists()
+    (unused,) = store.folder.unused_folders()
+    assert all(unused in file for file in earlier.inputFiles())
 
 
 def test_the_slower_of_two_writers_fails(store, pairs):
