@@ -68,8 +68,8 @@ def similar_repositories(
     The search is exact and misses no pair.
     """
     source = open_source(spark, source)
-    log = source.table("scmlog").select("repository_id", "author_id").dropna()
-    teams = with_person(log, source, "author_id", "member").withColumnRenamed("repository_id", "owner")
+    log = source.table("scmlog").selectExpr("repository_id AS owner", "author_id").dropna()
+    teams = with_person(log, source, "author_id", "member")
     return similar_sets(teams, Fraction(str(min_similarity)), min_size=min_authors).selectExpr(
         "owner_a AS repo_a",
         "owner_b AS repo_b",
@@ -110,7 +110,8 @@ def file_hotspots(spark: SparkSession, source: SourceLike, *, count: int = 10) -
     changes = materialize(touched.select(*file, "rev", "author_id"))
 
     per_file = changes.groupBy(*file).agg(F.count_distinct("rev").alias("commits"))
-    hotspots = materialize(top_per(per_file, "repository_id", [F.desc("commits"), "file_id"], count))
+    busiest = top_per(per_file, "repository_id", [F.desc("commits"), "file_id"], count)
+    hotspots = materialize(busiest)
     authorship = (
         with_person(lookup(changes, hotspots.select(*file), file, "semi"), source, "author_id")
         .groupBy(*file, "uuid")

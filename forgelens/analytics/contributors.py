@@ -191,13 +191,12 @@ def author_retention_cohorts(spark: SparkSession, source: SourceLike) -> DataFra
         "uuid", quarter_of("author_date").alias("quarter")
     )
     career = Window.partitionBy("uuid")
+    age = "4 * (year(quarter) - year(cohort)) + quarter(quarter) - quarter(cohort)"
     cohorts = (
         quarters.distinct()
-        .withColumns({"cohort": F.min("quarter").over(career), "final": F.max("quarter").over(career)})
-        .groupBy(
-            "cohort",
-            F.expr("4 * (year(quarter) - year(cohort)) + quarter(quarter) - quarter(cohort) AS age"),
-        )
+        .withColumn("cohort", F.min("quarter").over(career))
+        .withColumn("final", F.max("quarter").over(career))
+        .groupBy("cohort", F.expr(age).alias("age"))
         .agg(
             F.expr("count(*) AS active_authors"),
             F.expr("count_if(quarter = final) AS last_seen_authors"),

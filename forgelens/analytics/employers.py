@@ -58,7 +58,9 @@ def org_shares(commits: DataFrame) -> DataFrame:
             (at_least - F.col("count") + 1).alias("place"),
         )
     )
-    before = totals.selectExpr("add_months(quarter, 3) AS quarter", "org_name", "commits AS earlier")
+    before = totals.selectExpr(
+        "add_months(quarter, 3) AS quarter", "org_name", "commits AS earlier"
+    )
     return (
         lookup(totals, standings, ["quarter", "commits"])
         .join(before, ["quarter", "org_name"], "left")
@@ -97,7 +99,7 @@ def moves_between_orgs(commits: DataFrame) -> DataFrame:
 def enrollment_conflicts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Show curators where employment records need fixing, and how many commits are at stake.
 
-    In a ``gap`` commits drop off the dashboard; in an ``overlap`` they may go to the wrong employer.
+    In a ``gap`` commits drop off the dashboard; in an ``overlap`` their employer is a guess.
     """
     source = open_source(spark, source)
     conflicts = materialize(conflicting_stretches(source.table("enrollments")))
@@ -143,7 +145,7 @@ def conflicting_stretches(enrollments: DataFrame) -> DataFrame:
 
 
 def _sweep(steps: DataFrame, by: list[str], cap: int) -> DataFrame:
-    """The moments ``at`` which a group's running sum of ``step``, counted up to ``cap``, changes."""
+    """The moments at which a group's running sum of ``step``, counted up to ``cap``, changes."""
     net = steps.groupBy(*by, "at").agg(F.sum("step").alias("step"))
     running = SortedRows.of(net, by, ["at"]).with_running_total("step").rows
     capped = running.selectExpr(

@@ -64,7 +64,7 @@ def estimates_by_period(sketches: DataFrame) -> DataFrame:
 
 
 def approx_vote_delay_percentiles(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Estimate by month how soon people and tests vote on a new patchset, typically and at worst."""
+    """Estimate by month how soon people and tests vote on a patchset, usually and at worst."""
     patchset = ["issue_id", "old_value"]
     changes = open_source(spark, source).table("review_changes").where(has_patchset())
     votes = changes.where(is_code_review() | is_verdict())

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.changes import is_code_review
-from forgelens.operators.communities import find_communities
 from forgelens.operators.graph import both_directions, core_numbers, nearest_seed, page_rank
 from forgelens.operators.joins import lookup
+from forgelens.operators.modularity import detect_communities
 from forgelens.plans.identity import with_person
 from forgelens.plans.reviews import issue_submitters
 from forgelens.sources import Source, SourceLike, open_source
@@ -53,7 +53,8 @@ def review_network_cores(spark: SparkSession, source: SourceLike) -> DataFrame:
     Many ``partners`` alone may only mean many passing acquaintances.
     """
     partners = materialize(partnerships(review_links(open_source(spark, source))))
-    return core_numbers(partners).selectExpr("node AS uuid", "degree AS partners", "int(core) AS core")
+    cores = core_numbers(partners)
+    return cores.selectExpr("node AS uuid", "degree AS partners", "int(core) AS core")
 
 
 def distance_to_maintainers(
@@ -78,4 +79,5 @@ def distance_to_maintainers(
 def review_teams(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Uncover the teams that no chart shows: connected groups who mostly review each other."""
     links = materialize(review_links(open_source(spark, source)))
-    return find_communities(links).selectExpr("node AS uuid", "component AS team", "size AS team_size")
+    teams = detect_communities(links)
+    return teams.selectExpr("node AS uuid", "component AS team", "size AS team_size")

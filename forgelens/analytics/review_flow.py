@@ -19,7 +19,7 @@ _ENDED = "status IN ('MERGED', 'ABANDONED')"
 
 
 def monthly_review_outcomes(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Count each project's finished reviews by month, with the time and rework that merging took."""
+    """Count each project's finished reviews by month, and the time and rework that a merge took."""
     return outcomes_by_month(all_reviews(spark, source))
 
 
@@ -60,9 +60,10 @@ def backlog_by_week(reviews: DataFrame) -> DataFrame:
         f"next_day(date(opened - {just_before}), 'Monday') AS first_monday",
         f"date(closed - {just_before}) AS last_day",
     )
+    first_midnight = F.col("first_monday").cast("timestamp_ntz")
     weeks = (
         spans.where("first_monday <= last_day")
-        .withColumn("first_age", days_between("opened", F.col("first_monday").cast("timestamp_ntz")))
+        .withColumn("first_age", days_between("opened", first_midnight))
         .withColumn("later", F.expr("explode(sequence(0, datediff(last_day, first_monday), 7))"))
     )
     return weeks.groupBy("project", F.expr("date_add(first_monday, later) AS week")).agg(
@@ -82,17 +83,19 @@ def review_survival_curve(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def survival_curve(reviews: DataFrame) -> DataFrame:
-    """The Kaplan-Meier curve per project. An unfinished review is at risk for as long as it was seen."""
-    by_day = Window.partitionBy("project").orderBy("days")
-    from_here = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    backward = Window.partitionBy("project").orderBy(F.desc("days"))
+    """The Kaplan-Meier curve per project. An open review is at risk for as long as observed."""
+    project = Window.partitionBy("project")
+    at_risk = F.expr("sum(ended + censored)").over(project.orderBy(F.desc("days")))
+    still_open = F.product(F.expr("1 - ended / at_risk")).over(project.orderBy("days"))
     return (
         reviews.where("project IS NOT NULL AND timeopen >= 0")
         .groupBy("project", F.col("timeopen").alias("days"))
-        .agg(F.count("*").alias("leaving"), F.expr(f"count_if({_ENDED}) AS ended"))
-        .withColumn("at_risk", F.sum("leaving").over(backward))
-        .withColumn("still_open", F.product(F.expr("1 - ended / at_risk")).over(from_here))
-        .selectExpr("project", "days", "at_risk", "ended", "leaving - ended AS censored", "still_open")
+        .agg(
+            F.expr(f"count_if({_ENDED}) AS ended"),
+            F.expr(f"count_if(({_ENDED}) IS NOT TRUE) AS censored"),
+        )
+        .select("project", "days", at_risk.alias("at_risk"), "ended", "censored")
+        .withColumn("still_open", still_open)
     )
 
 
@@ -125,7 +128,9 @@ def review_waiting_split(spark: SparkSession, source: SourceLike) -> DataFrame:
     closing stops the clock. An upload that answers an objection counts as rework.
     """
     signal = (
-        F.when(is_upload(), "upload").when(is_objection(), "objection").when(is_closing(), "closing")
+        F.when(is_upload(), "upload")
+        .when(is_objection(), "objection")
+        .when(is_closing(), "closing")
     )
     changes = open_source(spark, source).table("review_changes")
     signals = changes.select("issue_id", "changed_on", "id", signal.alias("signal")).dropna()

@@ -13,8 +13,8 @@ WITH written AS (
 SELECT uuid, name, is_bot AS bot,
        (SELECT count(DISTINCT rev) FROM written x WHERE x.uuid = u.uuid) AS commits,
        (SELECT count(DISTINCT issue) FROM submitted x WHERE x.uuid = u.uuid) AS reviews_submitted,
-       (SELECT count(DISTINCT issue_id) FROM acted x WHERE x.uuid = u.uuid AND field = 'Code-Review')
-           AS reviews_voted,
+       (SELECT count(DISTINCT issue_id) FROM acted x
+        WHERE x.uuid = u.uuid AND field = 'Code-Review') AS reviews_voted,
        (SELECT min(seen) FROM sightings x WHERE x.uuid = u.uuid) AS first_seen,
        (SELECT max(seen) FROM sightings x WHERE x.uuid = u.uuid) AS last_seen
 FROM uidentities u

@@ -13,8 +13,8 @@ WITH touches AS (
     QUALIFY row_number() OVER (PARTITION BY repository_id, file_id ORDER BY written DESC, uuid) = 1
 )
 SELECT repository_id,
-       CAST(row_number() OVER (PARTITION BY repository_id ORDER BY commits DESC, file_id) AS INTEGER)
-           AS place,
+       CAST(row_number() OVER (PARTITION BY repository_id ORDER BY commits DESC, file_id)
+           AS INTEGER) AS place,
        file_id, commits, authors, uuid AS main_author, coalesce(written, 0) AS main_author_commits
 FROM files LEFT JOIN leaders USING (repository_id, file_id)
 QUALIFY place <= 10

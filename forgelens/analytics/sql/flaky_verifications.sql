@@ -9,7 +9,8 @@ WITH verdicts AS (
            min(changed_on) FILTER (WHERE new_value = '1' AND changed_on > failed_on) AS cleared_on
     FROM verdicts GROUP BY changed_by, issue_id, old_value, failed_on
 )
-SELECT changed_by, month, count(*) AS checks, count(failed_on) AS failed, count(cleared_on) AS flaky,
+SELECT changed_by, month, count(*) AS checks, count(failed_on) AS failed,
+       count(cleared_on) AS flaky,
        CAST(coalesce(sum(date_sub('second', failed_on, cleared_on)), 0) AS BIGINT) AS lost_seconds
 FROM checks
 GROUP BY changed_by, month

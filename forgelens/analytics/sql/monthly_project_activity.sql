@@ -9,6 +9,7 @@ SELECT project_id, month, count(*) AS commits, count(*) FILTER (WHERE bot = 1) A
        count(DISTINCT author_uuid) FILTER (WHERE month = debut) AS new_authors,
        CAST(sum(coalesce(added, 0)) AS BIGINT) AS added,
        CAST(sum(coalesce(removed, 0)) AS BIGINT) AS removed,
-       CAST(sum(count(*)) OVER (PARTITION BY project_id ORDER BY month) AS BIGINT) AS commits_to_date
+       CAST(sum(count(*)) OVER (PARTITION BY project_id ORDER BY month) AS BIGINT)
+           AS commits_to_date
 FROM dated
 GROUP BY project_id, month

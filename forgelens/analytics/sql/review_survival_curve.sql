@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT project, timeopen AS days,
-           CAST(sum(count(*)) OVER (PARTITION BY project ORDER BY timeopen DESC) AS BIGINT) AS at_risk,
+           CAST(sum(count(*)) OVER (PARTITION BY project ORDER BY timeopen DESC) AS BIGINT)
+               AS at_risk,
            count(*) FILTER (WHERE status IN ('MERGED', 'ABANDONED')) AS ended,
            count(*) - ended AS censored
     FROM $review_table WHERE project IS NOT NULL AND timeopen >= 0

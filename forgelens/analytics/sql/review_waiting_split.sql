@@ -1,7 +1,9 @@
 WITH signals AS (
     SELECT id, issue_id, changed_on,
-           CASE WHEN (field = 'Upload' OR (field = 'status' AND new_value = 'UPLOADED')) THEN 'upload'
-                WHEN field IN ('Code-Review', 'Verified') AND new_value IN ('-1', '-2') THEN 'objection'
+           CASE WHEN (field = 'Upload' OR (field = 'status' AND new_value = 'UPLOADED'))
+                    THEN 'upload'
+                WHEN field IN ('Code-Review', 'Verified') AND new_value IN ('-1', '-2')
+                    THEN 'objection'
                 WHEN field = 'status' AND new_value IN ('MERGED', 'ABANDONED') THEN 'closing'
            END AS signal
     FROM review_changes

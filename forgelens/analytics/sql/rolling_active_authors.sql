@@ -3,7 +3,8 @@ WITH active AS (
     FROM $authored_log s JOIN repositories r ON r.id = s.repository_id
     WHERE s.commit_date IS NOT NULL
 ), calendar AS (
-    SELECT community, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+    SELECT community,
+           CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
     FROM active GROUP BY community
 )
 SELECT c.community, c.day,

@@ -7,8 +7,8 @@ WITH authors AS (
     GROUP BY project_id, author_uuid, author_name
 )
 SELECT project_id,
-       CAST(row_number() OVER (
-           PARTITION BY project_id ORDER BY commits DESC, lines DESC, author_uuid) AS INTEGER) AS place,
+       CAST(row_number() OVER (PARTITION BY project_id
+           ORDER BY commits DESC, lines DESC, author_uuid) AS INTEGER) AS place,
        author_uuid, author_name, org_name, commits, lines
 FROM authors
 QUALIFY place <= 10

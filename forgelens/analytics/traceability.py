@@ -53,7 +53,8 @@ def backport_delays(spark: SparkSession, source: SourceLike) -> DataFrame:
     change = ["change_id", "project"]
     merges = merge_times(source.table("review_changes")).withColumnRenamed("issue_id", "id")
     merged = source.table("issues").dropna(subset=change).join(merges, "id")
-    originals = first_per(merged.where("branch = 'master'"), change, ["merged_on", "id"]).selectExpr(
+    earliest = first_per(merged.where("branch = 'master'"), change, ["merged_on", "id"])
+    originals = earliest.selectExpr(
         *change, "id AS original_id", "merged_on AS original_merged_on"
     )
     return lookup(merged.where("startswith(branch, 'stable/')"), originals, change).select(

@@ -63,8 +63,9 @@ def merge_approval_audit(spark: SparkSession, source: SourceLike) -> DataFrame:
         .join(finals, "issue_id", "left")
     )
     votes = changes.where(is_code_review()).dropna(subset="changed_on")
-    on_final = with_person(lookup(votes, merged, ["issue_id", "final_patchset"]), source, "changed_by")
-    standing = first_per(on_final, ["issue_id", "uuid"], [F.desc("changed_on"), F.desc("id")])
+    on_final = lookup(votes, merged, ["issue_id", "final_patchset"])
+    cast = with_person(on_final, source, "changed_by")
+    standing = first_per(cast, ["issue_id", "uuid"], [F.desc("changed_on"), F.desc("id")])
     tallies = standing.groupBy("issue_id").agg(
         F.expr("count_if(new_value = '2' AND uuid IS DISTINCT FROM submitter) AS approvers"),
         F.expr("bool_or(new_value = '2') AS any_approval"),

@@ -4,9 +4,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from importlib import import_module
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -20,16 +21,14 @@ PREVIEW_ROWS = 20
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of a session and a source, by name."""
-    jobs = {}
-    for package in map(import_module, (f"forgelens.{name}" for name in JOB_PACKAGES)):
-        for entry in iter_modules(package.__path__):
-            module = import_module(f"{package.__name__}.{entry.name}")
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                is_public = not (name.startswith("_") or entry.name.startswith("_"))
-                takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-                if is_public and takes_source and function.__module__ == module.__name__:
-                    jobs[name] = function
-    return jobs
+    return {
+        name: function
+        for module in _job_modules()
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+    }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -63,6 +62,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(PREVIEW_ROWS)
 
 
+def _job_modules() -> Iterator[ModuleType]:
+    for package in (import_module(f"forgelens.{name}") for name in JOB_PACKAGES):
+        for entry in iter_modules(package.__path__):
+            if not entry.name.startswith("_"):
+                yield import_module(f"{package.__name__}.{entry.name}")
+
+
 def _parser(jobs: dict) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forgelens", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

@@ -10,6 +10,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,19 +83,11 @@ def build_dashboards(
     build = _Build(store, communities, since, delete_old, on_stored)
     if pending := build.pending("scm", {c.name: c.commits for c in communities}):
         build.load("repo", pending, dashboard_repos, first=True)
-        build.load(
-            "commit",
-            pending,
-            lambda source, scope: wide_commits(
-                source, all_branches=True, since=since, dashboard=scope
-            ),
-            last=True,
-        )
+        commits = partial(wide_commits, all_branches=True, since=since)
+        build.load("commit", pending, commits, last=True)
     if pending := build.pending("scr", {c.name: c.reviews for c in communities}):
         stored = build.load("review", pending, reviews, first=True)
-        build.load(
-            "event", pending, lambda source, scope: complete_events(source, stored, scope), last=True
-        )
+        build.load("event", pending, partial(complete_events, review_rows=stored), last=True)
     build.finish()
 
 
@@ -163,7 +156,11 @@ def build_status(store: TableStore) -> DataFrame:
     totals = (
         list_documents(store)
         .groupBy("dashboard", "target", "doc_type")
-        .agg(F.count("*").alias("documents"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+        .agg(
+            F.count("*").alias("documents"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+        )
     )
     return totals.join(runs, "target", "left").select(*totals.columns, "completed_in_run")
 
@@ -218,26 +215,27 @@ class _Build:
         self,
         doc_type: str,
         pending: _Pending,
-        plan: Callable[[Source, PerCommunity], DataFrame],
+        plan: Callable[..., DataFrame],
         *,
         first: bool = False,
         last: bool = False,
     ) -> DataFrame:
         """Store one document type. A target is incomplete from its first type until its last."""
-        rows = stack(plan(source, scope) for source, scope in pending.scopes.items())
+        rows = stack(plan(source, dashboard=scope) for source, scope in pending.scopes.items())
         addresses = literal_rows(
             self._store.spark, pending.targets.items(), "dashboard string, target string"
         )
+        addressed = rows.join(F.broadcast(addresses), "dashboard")
         with self._store.update() as update:
             completed = update.notes["completed"]
             if first and self._delete_old:
                 update.drop_partitions(pending.targets.values())
-            stored = load_documents(update, doc_type, rows.join(F.broadcast(addresses), "dashboard"))
+            stored = load_documents(update, doc_type, addressed)
             for target in pending.targets.values():
                 completed.pop(target, None)
                 if last:
                     completed[target] = self._run
-        log.info("run %d stored %d documents of type %s", self._run, update.written[doc_type], doc_type)
+        log.info("run %d stored documents: %s", self._run, update.written)
         if self._on_stored:
             self._on_stored(doc_type)
         return stored

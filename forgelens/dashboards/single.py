@@ -107,9 +107,8 @@ def run_dashboard(spark: SparkSession, dashboard: Dashboard) -> dict[str, int]:
         counts.update(Report(spark, dashboard.exports).write(exports, layout))
     if dashboard.sender:
         tables = {name: rows for family in families for name, rows in family.documents.items()}
-        publish(
-            spark, tables, dashboard.target, sender=dashboard.sender, batch_size=dashboard.batch_size
-        )
+        sender, batch_size = dashboard.sender, dashboard.batch_size
+        publish(spark, tables, dashboard.target, sender=sender, batch_size=batch_size)
     log.info("rows written for %s: %s", dashboard.name, counts)
     return counts
 
@@ -124,8 +123,9 @@ def build_dashboard(
 ) -> DataFrame:
     """Run a full dashboard over one source and list the documents that it then holds.
 
-    Exports go to ``<output>/exports`` and documents to ``<output>/documents``. Further
-    ``options`` are those of ``Dashboard``; ``since=None`` takes in the whole history.
+    Exports go to ``<output>/exports`` and documents to ``<output>/documents``, whose notes get the
+    run's ``row_counts``. Further ``options`` are those of ``Dashboard``; ``since=None`` takes in
+    the whole history.
     """
     source = open_source(spark, source)
     output = output_folder(spark, output, "dashboard")
@@ -137,9 +137,11 @@ def build_dashboard(
         since=since,
         **options,
     )
-    run_dashboard(spark, dashboard)
-    listed = list_documents(TableStore(spark, dashboard.documents), [dashboard.target])
-    return listed.drop("dashboard", "target")
+    counts = run_dashboard(spark, dashboard)
+    store = TableStore(spark, dashboard.documents)
+    with store.update() as update:
+        update.notes["row_counts"] = counts
+    return list_documents(store, [dashboard.target]).drop("dashboard", "target")
 
 
 @contextmanager

@@ -23,9 +23,14 @@ def author_label(name: ColumnLike, organization: ColumnLike) -> Column:
     return F.concat(name, F.lit(" ("), organization, F.lit(")"))
 
 
+def lower_case(text: ColumnLike) -> Column:
+    """Lower case by Unicode's own rules. Plain ``lower`` follows the locale of the executor."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def terms(text: ColumnLike) -> Column:
     """The lower-cased words of a whole text in any script, without the very short ones."""
-    words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lambda word: F.lower(word))
+    words = F.transform(F.regexp_extract_all(text, F.lit(_WORD), 0), lower_case)
     return F.filter(words, lambda word: F.length(word) >= MIN_TERM_LENGTH)
 
 
@@ -36,4 +41,4 @@ def change_id_trailer(message: ColumnLike) -> Column:
 
 def folded(text: ColumnLike) -> Column:
     """Text in the form in which names and addresses are compared: trimmed and lower-cased."""
-    return F.lower(F.trim(text))
+    return lower_case(F.trim(text))

@@ -65,7 +65,9 @@ def unpack_commit_report(report: Report) -> DataFrame:
         "id AS author", "uuid AS author_uuid", "name AS author_name"
     )
     orgs = report.read("scm-orgs").groupBy(F.col("org_id").alias("org"))
-    repositories = report.read("scm-repos").selectExpr("repo_id AS repo", "repo_name", "project_name")
+    repositories = report.read("scm-repos").selectExpr(
+        "repo_id AS repo", "repo_name", "project_name"
+    )
 
     rows = report.read("scm-commits").join(messages, "id", "left")
     rows = lookup(rows, persons, "author", "left")

@@ -82,7 +82,7 @@ def packed_commits(
 ) -> DataFrame:
     """Store ``packed_commits``, small enough for a browser, and their text as ``messages``.
 
-    ``author`` points into ``commit_persons``, ``org`` into ``commit_orgs``, ``repo`` into ``repos``.
+    The numbers point into the results of ``commit_persons``, ``commit_orgs`` and ``repo_table``.
     """
     unique, persons = commits.commits_and_authors(
         open_source(spark, source), all_branches=all_branches, since=since

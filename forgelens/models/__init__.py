@@ -1,5 +1,6 @@
 """Jobs that learn from a community's history.
 
-Each stores what it learned at ``output``, predicts from that stored copy, and records how well it
-did on data that it didn't learn from: in the log, and in the store's notes under ``quality``.
+Each stores what it learned at ``output``. Those that predict do so from that stored copy, and
+record how well they did on data they didn't learn from: in the log, and in the store's notes
+under ``quality``.
 """

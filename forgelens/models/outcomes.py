@@ -58,10 +58,11 @@ def predict_review_merge(
     label = F.expr("CASE status WHEN 'MERGED' THEN 1L WHEN 'ABANDONED' THEN 0L END")
     is_new = F.col("first_upload") >= moment(cutoff)
     uploads = uploaded_issues(open_source(spark, source)).withColumn("label", label)
-    with Intermediate(uploads) as issues, job_store(spark, output, "merge_model").update() as update:
+    store = job_store(spark, output, "merge_model")
+    with Intermediate(uploads) as issues, store.update() as update:
         learn_outcome(update, issues.rows.where(~is_new), "label", fit_classifier)
         model, described = apply_outcome(update, issues.rows.where(is_new), "first_upload", "label")
-        scored = described.select("issue_id", "first_upload", "label", model.probability().alias("score"))
+        scored = described.withColumn("score", model.probability()).drop(*_KINDS)
         predictions = update.replace("predictions", scored)
         report_quality(update, "the merge forecast", **ranking_quality(predictions, "label"))
     return predictions
@@ -87,21 +88,16 @@ def predict_time_to_merge(
         .withColumn("actual_hours", F.when(hours >= 0, hours))
         .withColumn("log_hours", F.log1p("actual_hours"))
     )
-    with Intermediate(timed) as issues, job_store(spark, output, "time_model").update() as update:
+    store = job_store(spark, output, "time_model")
+    with Intermediate(timed) as issues, store.update() as update:
         history = issues.rows.where(F.col("merged_on") < moment(cutoff))
         learn_outcome(update, history, "log_hours", fit_regression)
         new = issues.rows.where(F.col("first_upload") >= moment(cutoff))
         model, described = apply_outcome(update, new, "actual_hours")
-        predicted = F.expm1(F.greatest(model.value(), F.lit(0.0))).alias("predicted_hours")
-        predictions = update.replace("predictions", described.select("issue_id", "actual_hours", predicted))
-
-        median = history.agg(F.percentile_approx("log_hours", 0.5)).first()[0]
-        errors = predictions.agg(
-            F.count("actual_hours").alias("merged"),
-            F.expr("avg(abs(log1p(predicted_hours) - log1p(actual_hours))) AS error"),
-            F.avg(F.abs(F.log1p("actual_hours") - F.lit(median))).alias("error_of_median"),
-        )
-        report_quality(update, "the time-to-merge forecast", **errors.first().asDict())
+        predicted = F.expm1(F.greatest(model.value(), F.lit(0.0)))
+        estimated = described.withColumn("predicted_hours", predicted).drop(*_KINDS)
+        predictions = update.replace("predictions", estimated)
+        report_quality(update, "the time-to-merge forecast", **_time_errors(predictions, history))
     return predictions
 
 
@@ -150,6 +146,18 @@ def apply_outcome(stored: Snapshot, issues: DataFrame, *keep: str) -> tuple[Line
     return load_models(stored)["outcome"], described
 
 
+def _time_errors(predictions: DataFrame, history: DataFrame) -> dict[str, float | None]:
+    """The mean error of the predictions, beside that of always guessing the history's median."""
+    median = history.agg(F.percentile_approx("log_hours", 0.5)).first()[0]
+    actual = F.log1p("actual_hours")
+    errors = predictions.agg(
+        F.count(actual).alias("merged"),
+        F.avg(F.abs(actual - F.log1p("predicted_hours"))).alias("error"),
+        F.avg(F.abs(actual - F.lit(median))).alias("error_of_median"),
+    )
+    return errors.first().asDict()
+
+
 def _traits(issues: DataFrame, *keep: str) -> DataFrame:
     """A row per issue and trait. A missing value is a trait of its own."""
     singles = ", ".join(
@@ -163,6 +171,8 @@ def _traits(issues: DataFrame, *keep: str) -> DataFrame:
 
 def _describe(traits: DataFrame, records: DataFrame, effect: str, *keep: str) -> DataFrame:
     """A row per issue, with the summed track record of its traits in a column per kind."""
-    sums = (f"coalesce(sum({effect}) FILTER (WHERE kind = '{kind}'), 0) AS {kind}" for kind in _KINDS)
+    sums = (
+        f"coalesce(sum({effect}) FILTER (WHERE kind = '{kind}'), 0) AS {kind}" for kind in _KINDS
+    )
     known = lookup(traits, records, ["kind", "trait"], "left")
     return known.groupBy("issue_id", *keep).agg(*map(F.expr, sums))

@@ -1,4 +1,4 @@
-"""What people's behaviour says about them: whether they are bots, when they work, if they'll stay."""
+"""What people's behaviour tells: whether they are bots, when they work, and if they'll stay."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.changes import is_code_review, is_upload, is_verdict
-from forgelens.functions.times import SECONDS_PER_DAY, Moment, moment, seconds_between
+from forgelens.functions.times import SECONDS_PER_DAY, Moment, moment
 from forgelens.models.evaluation import ranking_quality, report_quality
 from forgelens.models.linear import LinearModel, fit_classifier, load_models, save_models
 from forgelens.operators.frames import stack
@@ -18,6 +18,7 @@ from forgelens.sources import Source, SourceLike, open_source
 from forgelens.workspace import Intermediate
 
 BOT_FOLDS = 4
+_ANGLE = "hour(at) * pi() / 12"
 # Shares have a little added to their denominator, so that two or three actions prove little.
 BOT_FEATURES = {
     "volume": "log1p(count(*))",
@@ -27,8 +28,7 @@ BOT_FEATURES = {
     "upload_share": "count_if(kind = 'upload') / (count_if(kind != 'commit') + 0.5D)",
     "weekend_share": "count_if(weekday(at) >= 5) / (count(at) + 2)",
     # Near 1 for someone who keeps regular hours, near 0 for activity around the clock.
-    "regularity": """coalesce(
-        hypot(sum(sin(hour(at) * pi() / 12)), sum(cos(hour(at) * pi() / 12))) / (count(at) + 1), 0)""",
+    "regularity": f"zeroifnull(hypot(sum(sin({_ANGLE})), sum(cos({_ANGLE})))) / (count(at) + 1)",
     "message_length": "coalesce(avg(log1p(characters)), 0)",
     "one_liner_share": "count_if(one_liner) / (count(one_liner) + 0.5D)",
     "utc_share": "count_if(in_utc) / (count(in_utc) + 0.5D)",
@@ -66,7 +66,9 @@ def person_activity(source: Source) -> DataFrame:
         r"NOT contains(btrim(message, ' \t\r\n'), '\n') AS one_liner",
         "author_date_tz = 0 AS in_utc",
     )
-    kind = F.when(is_verdict(), "verdict").when(is_code_review(), "vote").when(is_upload(), "upload")
+    kind = F.when(is_verdict(), "verdict").when(is_code_review(), "vote").when(
+        is_upload(), "upload"
+    )
     changes = source.table("review_changes").select(
         "changed_by", kind.otherwise("other").alias("kind"), F.col("changed_on").alias("at")
     )
@@ -91,7 +93,8 @@ def classify_bots(spark: SparkSession, source: SourceLike, output: str | None =
     features = (F.expr(feature).alias(name) for name, feature in BOT_FEATURES.items())
     behaviour = person_activity(source).groupBy("uuid").agg(*features).join(flags, "uuid")
     folds = {f"without_fold_{fold}": fold for fold in range(BOT_FOLDS)}
-    with Intermediate(behaviour) as persons, job_store(spark, output, "bot_model").update() as update:
+    store = job_store(spark, output, "bot_model")
+    with Intermediate(behaviour) as persons, store.update() as update:
 
         def fit(name: str) -> LinearModel:
             others = persons.rows.where(f"label IS NOT NULL AND fold != {folds[name]}")
@@ -120,13 +123,25 @@ def predict_contributor_departure(
     The model rehearses on earlier cut-offs, half a year apart, whose outcomes were all known by
     then. ``departed`` tells what really happened and is used only to measure it.
     """
-    seconds = seconds_between(moment("0001-01-01"), "at") - seconds_between(
-        moment("0001-01-01"), moment(cutoff)
-    )
+    histories = _histories(person_activity(open_source(spark, source)), cutoff)
+    store = job_store(spark, output, "departure_model")
+    with Intermediate(histories) as active, store.update() as update:
+        past, present = active.rows.where("rehearsal > 0"), active.rows.where("rehearsal = 0")
+        model = fit_classifier(past, list(DEPARTURE_FEATURES), "departed")
+        save_models(update, {"departure": model})
+        score = load_models(update)["departure"].probability()
+        scored = present.select("uuid", "last_active", "departed", score.alias("score"))
+        predictions = update.replace("predictions", scored)
+        report_quality(update, "the departure forecast", **ranking_quality(predictions, "departed"))
+    return predictions
+
+
+def _histories(activity: DataFrame, cutoff: Moment) -> DataFrame:
+    """Features and outcome of the persons recently active at each cut-off. The real one is 0."""
+    seconds = (F.col("at") - moment(cutoff)).cast("decimal(19, 6)")
     days = (
-        person_activity(open_source(spark, source))
-        .where("at IS NOT NULL")
-        .groupBy("uuid", F.floor(seconds / SECONDS_PER_DAY).alias("day"))
+        activity.where("at IS NOT NULL")
+        .groupBy("uuid", F.floor(seconds.cast("double") / SECONDS_PER_DAY).alias("day"))
         .agg(F.max("at").alias("at"))
         .withColumn("rehearsal", F.expr(f"explode(sequence(0, {REHEARSALS}))"))
         .withColumn("day", F.expr(f"day + rehearsal * {HALF_YEAR_DAYS}"))
@@ -138,14 +153,7 @@ def predict_contributor_departure(
         F.expr("if(max(day) < 0, 1L, 0L) AS departed"),
         *(F.expr(feature).alias(name) for name, feature in DEPARTURE_FEATURES.items()),
     )
-    store = job_store(spark, output, "departure_model")
-    with Intermediate(histories.where("silence <= 1")) as active, store.update() as update:
-        past, present = active.rows.where("rehearsal > 0"), active.rows.where("rehearsal = 0")
-        save_models(update, {"departure": fit_classifier(past, list(DEPARTURE_FEATURES), "departed")})
-        score = load_models(update)["departure"].probability().alias("score")
-        predictions = update.replace("predictions", present.select("uuid", "last_active", "departed", score))
-        report_quality(update, "the departure forecast", **ranking_quality(predictions, "departed"))
-    return predictions
+    return histories.where("silence <= 1")
 
 
 def cluster_work_rhythms(
@@ -168,14 +176,18 @@ def cluster_work_rhythms(
     store = job_store(spark, output, "work_rhythms")
     with Intermediate(rhythms, authors=F.count("*")) as authors, store.update() as update:
         if authors.metrics["authors"]:
-            clustered = _with_cluster(authors.rows.withColumn("features", array_to_vector("rhythm")))
+            clustered = _with_cluster(
+                authors.rows.withColumn("features", array_to_vector("rhythm"))
+            )
         else:
             clustered = authors.rows.withColumn("cluster", F.lit(0))
         means = ", ".join(f"avg(rhythm[{hour}])" for hour in _HOURS)
         summary = F.count("*").alias("authors"), F.expr(f"array({means}) AS rhythm")
         update.replace("rhythms", clustered.groupBy("cluster").agg(*summary))
         peak_hour = "int(array_position(rhythm, array_max(rhythm)) - 1) AS peak_hour"
-        return update.replace("authors", clustered.selectExpr("uuid", "commits", peak_hour, "cluster"))
+        return update.replace(
+            "authors", clustered.selectExpr("uuid", "commits", peak_hour, "cluster")
+        )
 
 
 def _with_cluster(vectors: DataFrame) -> DataFrame:

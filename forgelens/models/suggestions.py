@@ -48,12 +48,12 @@ def suggest_reviewers(
     issues = issue_submitters(source).select("issue_id", "project", "submitter")
     votes = with_person(changes.where(is_code_review()), source, "changed_by", "answer")
     known_then = F.when(F.col("changed_on") < moment(cutoff), F.col("changed_on"))
-    reviewed = materialize(
-        lookup(votes.groupBy("issue_id", "answer").agg(F.max(known_then).alias("at")), issues, "issue_id")
-        .where("answer IS DISTINCT FROM submitter")
-    )
+    last_votes = votes.groupBy("issue_id", "answer").agg(F.max(known_then).alias("at"))
+    by_other = "answer IS DISTINCT FROM submitter"
+    reviewed = materialize(lookup(last_votes, issues, "issue_id").where(by_other))
     weight = F.pow(F.lit(0.5), days_between("at", moment(cutoff)) / HALF_LIFE_DAYS)
-    uploads = first_uploads(changes, "issue_id").where(F.col("first_upload") >= moment(cutoff))
+    is_new = F.col("first_upload") >= moment(cutoff)
+    uploads = materialize(first_uploads(changes, "issue_id").where(is_new))
 
     with job_store(spark, output, "review_suggestions").update() as update:
         examples = _review_clues(reviewed.where("at IS NOT NULL").withColumn("weight", weight))
@@ -61,21 +61,15 @@ def suggest_reviewers(
         precedents = update.replace("precedents", _best_answers(examples, count + 1))
         candidates = (
             lookup(_review_clues(issues.join(uploads, "issue_id")), precedents, _CLUE)
-            .where("answer IS DISTINCT FROM submitter")
+            .where(by_other)
             .groupBy("issue_id", "answer")
             .agg(F.expr(f"max(support / (evidence + {_DOUBT})) AS score"))
         )
         best = top_per(candidates, "issue_id", [F.desc("score"), "answer"], count)
-        suggestions = update.replace("suggestions", best.selectExpr("issue_id", "place", "answer AS uuid"))
-
-        actual = lookup(reviewed.selectExpr("issue_id", "answer AS uuid"), uploads, "issue_id", "semi")
-        outcomes = (
-            actual.join(suggestions, ["issue_id", "uuid"], "left")
-            .groupBy("issue_id")
-            .agg(F.expr("int(count(place) > 0) AS hit"))
-            .selectExpr("count(*) AS reviews", "avg(hit) AS hit_rate")
-        )
-        report_quality(update, "the review suggestions", **outcomes.first().asDict())
+        best = best.selectExpr("issue_id", "place", "answer AS uuid")
+        suggestions = update.replace("suggestions", best)
+        actual = lookup(reviewed, uploads, "issue_id", "semi").withColumnRenamed("answer", "uuid")
+        report_quality(update, "the review suggestions", **_hit_rate(suggestions, actual))
     return suggestions
 
 
@@ -125,6 +119,16 @@ def _best_answers(examples: DataFrame, count: int) -> DataFrame:
     return best.drop("place").join(evidence, _CLUE)
 
 
+def _hit_rate(suggestions: DataFrame, actual: DataFrame) -> dict[str, float | None]:
+    """Among the new reviews that anyone voted on, the share where a suggested person did."""
+    outcomes = (
+        actual.join(suggestions, ["issue_id", "uuid"], "left")
+        .groupBy("issue_id")
+        .agg(F.expr("int(count(place) > 0) AS hit"))
+    )
+    return outcomes.selectExpr("count(*) AS reviews", "avg(hit) AS hit_rate").first().asDict()
+
+
 def _review_clues(issues: DataFrame) -> DataFrame:
     clues = """stack(4, 'project', project, 'submitter', submitter,
                         'both', submitter || ' ' || project, 'anything', '') AS (kind, clue)"""
@@ -140,7 +144,8 @@ def _personal_clues(source: Source) -> DataFrame:
     )
     habits = with_person(source.table("scmlog"), source, "author_id").selectExpr(
         "uuid",
-        "stack(2, 'repository', string(repository_id), 'zone', string(author_date_tz)) AS (kind, clue)",
+        """stack(2, 'repository', string(repository_id),
+                    'zone', string(author_date_tz)) AS (kind, clue)""",
     )
     from_commits = lookup(habits.distinct(), persons, "uuid", "semi")
     return stack([from_profile, from_commits]).where("clue IS NOT NULL")

@@ -2,15 +2,16 @@
 
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgelens.functions.text import terms
-from forgelens.models.evaluation import report_quality
 from forgelens.operators.frames import literal_rows
 from forgelens.operators.joins import lookup
-from forgelens.sinks.store import Update, job_store
+from forgelens.sinks.store import job_store
 from forgelens.sources import SourceLike, open_source
 from forgelens.workspace import materialize
 
@@ -35,40 +36,33 @@ def commit_message_topics(
     """
     source = open_source(spark, source)
     repositories = source.table("repositories").selectExpr("id AS repo_id", "name AS repo_name")
-    counts = materialize(lookup(word_counts(source.table("scmlog")), repositories, "repo_id", "semi"))
+    words = word_counts(source.table("scmlog"))
+    counts = materialize(lookup(words, repositories, "repo_id", "semi"))
+    vocabulary = choose_vocabulary(counts)
     store = job_store(spark, output, "topic_model")
     with store.update() as update:
-        vocabulary = choose_vocabulary(counts)
-        if not vocabulary:
-            return update.replace("repository_topics", literal_rows(spark, [], _RESULT))
-        numbered = literal_rows(spark, enumerate(vocabulary), "number int, term string")
-        documents = materialize(_vectors(counts, update.replace("vocabulary", numbered), len(vocabulary)))
-
-        update.notes["model"] = store.folder.new_data_folder("lda")
-        learner = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1)
-        learner.fit(documents).save(store.folder / update.notes["model"])
-        model = LocalLDAModel.load(store.folder / update.notes["model"])
-
-        leading = model.describeTopics(TERMS_PER_TOPIC).collect()
-        names = [(row.topic, " ".join(vocabulary[i] for i in row.termIndices)) for row in leading]
-        shares = model.transform(documents).select(
-            "repo_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-        )
-        named = shares.join(F.broadcast(literal_rows(spark, names, "topic int, terms string")), "topic")
-        result = named.join(repositories, "repo_id").select("repo_id", "repo_name", "topic", "terms", "share")
+        result = literal_rows(spark, [], _RESULT)
+        if vocabulary:
+            numbered = literal_rows(spark, enumerate(vocabulary), "number int, term string")
+            numbered = update.replace("vocabulary", numbered)
+            documents = materialize(_vectors(counts, numbered, len(vocabulary)))
+            update.notes["model"] = store.folder.new_data_folder("lda")
+            model = _learn(documents, topics, store.folder / update.notes["model"])
+            shares = _topic_shares(model, documents, vocabulary)
+            result = shares.join(repositories, "repo_id").select(*result.columns)
         return update.replace("repository_topics", result)
 
 
 def word_counts(log: DataFrame) -> DataFrame:
-    """How often each repository's messages use each word, outside trailers such as ``Change-Id``."""
+    """How often each repository's messages use each word, outside of trailer lines."""
     prose = F.regexp_replace("message", _TRAILER_LINE, "")
     counted = (
         log.select(F.col("repository_id").alias("repo_id"), F.explode(terms(prose)).alias("term"))
         .groupBy("repo_id", "term")
         .count()
     )
-    term = F.col("term")
-    return counted.where(~term.rlike(r"\d") & ~term.isin(StopWordsRemover.loadDefaultStopWords("english")))
+    term, stop_words = F.col("term"), StopWordsRemover.loadDefaultStopWords("english")
+    return counted.where(~term.rlike(r"\d") & ~term.isin(stop_words))
 
 
 def choose_vocabulary(counts: DataFrame) -> list[str]:
@@ -80,7 +74,29 @@ def choose_vocabulary(counts: DataFrame) -> list[str]:
 
 
 def _vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
-    entries = F.expr("map_from_entries(collect_list(struct(number, double(count)))) AS uses")
-    dense = F.expr(f"transform(sequence(0, {size - 1}), number -> coalesce(uses[number], 0D))")
+    """A sparse vector per repository. Parsing its JSON form makes it without any UDF."""
+    entries = F.expr("sort_array(collect_list(struct(number, count))) AS uses")
+    sparse = f"struct(0 AS type, {size} AS size, uses.number AS indices, uses.count AS values)"
+    parsed = F.from_json(
+        F.expr(f"to_json(struct({sparse} AS features))"), StructType().add("features", VectorUDT())
+    )
     pooled = counts.join(F.broadcast(vocabulary), "term").groupBy("repo_id").agg(entries)
-    return pooled.select("repo_id", array_to_vector(dense).alias("features"))
+    return pooled.select("repo_id", parsed["features"].alias("features"))
+
+
+def _learn(documents: DataFrame, topics: int, path: str) -> LocalLDAModel:
+    """Fit on all documents in every pass, save the model, and return the saved copy."""
+    learner = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1)
+    learner.fit(documents).save(path)
+    return LocalLDAModel.load(path)
+
+
+def _topic_shares(model: LocalLDAModel, documents: DataFrame, vocabulary: list[str]) -> DataFrame:
+    leading = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
+    names = [" ".join(vocabulary[number] for number in topic.termIndices) for topic in leading]
+    shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+    return (
+        model.transform(documents)
+        .select("repo_id", shares)
+        .withColumn("terms", F.get(F.lit(names), "topic"))
+    )

@@ -34,10 +34,11 @@ def link_by_shared_value(holdings: DataFrame, node: str, value: str) -> DataFram
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
-    """Add ``component``, the lowest node that each is connected to, and the component's ``size``."""
+    """Add ``component``, the lowest node that each is connected to, and its ``size``."""
     members = _star_forest(edges).selectExpr(f"src AS {node}", "dst AS component")
     sizes = members.groupBy("component").agg(F.expr("count(*) + 1 AS size"))
-    labelled = nodes.join(members, node, "left").withColumn("component", F.coalesce("component", node))
+    own_if_lowest = F.coalesce("component", node)
+    labelled = nodes.join(members, node, "left").withColumn("component", own_if_lowest)
     return lookup(labelled, sizes, "component", "left").fillna({"size": 1})
 
 

@@ -19,7 +19,7 @@ MIN_GAIN = 0.005
 MOVING_SHARES = (0.8, 0.3)
 
 
-def find_communities(edges: DataFrame) -> DataFrame:
+def detect_communities(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` (its community's lowest node) and ``size``, for weighted edges.
 
     Edges are undirected, and the weights of parallel ones add up. A community that has fallen

@@ -37,7 +37,8 @@ def similar_sets(
 
     members = materialize(members.select("owner", "member").distinct())
     sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    sized = materialize(lookup(members, sizes.where(f"size >= {max(min_size, min_shared)}"), "owner"))
+    large_enough = sizes.where(f"size >= {max(min_size, min_shared)}")
+    sized = materialize(lookup(members, large_enough, "owner"))
     frequencies = sized.groupBy("member").agg(F.count("*").alias("frequency"))
     shareable = lookup(sized, frequencies.where("frequency > 1"), "member")
     # `remaining` is the most that a set can share with one that it first meets at this member.
@@ -58,8 +59,9 @@ def similar_sets(
         .distinct()
     )
     of_smaller = lookup(sized.selectExpr("owner AS owner_a", "member"), candidates, "owner_a")
+    of_larger = sized.selectExpr("owner AS owner_b", "member")
     verified = (
-        lookup(of_smaller, sized.selectExpr("owner AS owner_b", "member"), ["owner_b", "member"], "semi")
+        lookup(of_smaller, of_larger, ["owner_b", "member"], "semi")
         .groupBy("owner_a", "owner_b", "size_a", "size_b")
         .agg(F.count("*").alias("shared"))
         .where(enough("shared", "size_a + size_b"))

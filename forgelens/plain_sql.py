@@ -27,4 +27,5 @@ def plain_sql(name: str) -> str:
 def expand(statement: str) -> str:
     """Put the named statements into this one, each as a subquery."""
     template = Template(statement)
-    return template.substitute({name: f"(\n{plain_sql(name)})" for name in template.get_identifiers()})
+    subqueries = {name: f"(\n{plain_sql(name)})" for name in template.get_identifiers()}
+    return template.substitute(subqueries)

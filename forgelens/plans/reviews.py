@@ -59,9 +59,16 @@ def milestones() -> list[Column]:
 
 
 def lifecycles(changes: DataFrame) -> DataFrame:
-    """The ``milestones`` of each ``issue_id`` and its number of ``patchsets``, in a single pass."""
-    patchsets = F.count_distinct(F.when(has_patchset(), F.col("old_value")))
-    return changes.groupBy("issue_id").agg(*milestones(), patchsets.alias("patchsets"))
+    """The ``milestones`` of each ``issue_id`` and its number of ``patchsets``, in a single pass.
+
+    Nearly all patchsets are written as small numbers. Those are ticked off in the bits of one
+    integer, so a review leaves a map task as one row, not as one per patchset. Only other texts
+    go through a distinct count.
+    """
+    is_small = f"old_value IN {tuple(map(str, range(1, 64)))}"
+    small = F.expr(f"bit_count(bit_or(if({is_small}, shiftleft(1L, int(old_value)), 0L)))")
+    others = F.count_distinct(F.when(has_patchset() & ~F.expr(is_small), F.col("old_value")))
+    return changes.groupBy("issue_id").agg(*milestones(), (small + others).alias("patchsets"))
 
 
 def retrieval_time(source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """Checks on what the crawlers deliver: wrong clocks, stale statuses and refetched events."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import days_between, month_of, to_utc
@@ -13,7 +13,7 @@ _ODD_OFFSET = "{0} NOT BETWEEN -12 * 3600 AND 14 * 3600 OR {0} % 900 != 0"
 # A date in 1970 is a clock that was never set.
 _UNSET_CLOCK = "year({0}) <= 1970"
 
-LOOKBACK_DAYS = (1, 7, 30, 90, 365)
+LOOKBACK_DAYS = [1, 7, 30, 90, 365]
 
 
 def check_commit_clocks(spark: SparkSession, source: SourceLike) -> DataFrame:
@@ -26,7 +26,8 @@ def check_commit_clocks(spark: SparkSession, source: SourceLike) -> DataFrame:
     def either(test: str, suffix: str = "") -> str:
         return " OR ".join(test.format(name + suffix) for name in ("author_date", "commit_date"))
 
-    written, landed = to_utc("author_date", "author_date_tz"), to_utc("commit_date", "commit_date_tz")
+    written = to_utc("author_date", "author_date_tz")
+    landed = to_utc("commit_date", "commit_date_tz")
     tests = {
         "no_date": F.expr(either("{0} IS NULL")),
         "no_offset": F.expr(either("{0} IS NULL", "_tz")),
@@ -47,13 +48,17 @@ def refresh_lookback_misses(spark: SparkSession, source: SourceLike) -> DataFram
     """
     source = open_source(spark, source)
     log = with_community(source.table("scmlog"), source)
-    waited = log.select("community", days_between("author_date", "commit_date").alias("days")).dropna()
-    choices = (f"struct({n} AS lookback_days, count_if(days >= {n}) AS missed)" for n in LOOKBACK_DAYS)
+    waits = log.groupBy("community", days_between("author_date", "commit_date").alias("days"))
     return (
-        waited.groupBy("community")
-        .agg(F.count("*").alias("log_rows"), F.expr(f"array({', '.join(choices)}) AS choices"))
-        .selectExpr("community", "log_rows", "inline(choices)")
-        .selectExpr("community", "lookback_days", "log_rows", "missed", "missed / log_rows AS share")
+        waits.count()
+        .dropna()
+        .withColumn("lookback_days", F.explode(F.lit(LOOKBACK_DAYS)))
+        .groupBy("community", "lookback_days")
+        .agg(
+            F.expr("sum(count) AS log_rows"),
+            F.expr("sum(if(days >= lookback_days, count, 0)) AS missed"),
+        )
+        .withColumn("share", F.expr("missed / log_rows"))
     )
 
 

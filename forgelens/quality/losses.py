@@ -50,7 +50,9 @@ def stage_row_counts(
             _count(commits.active_orgs(source), orgs="true"),
             _count(repos(source), repos="true"),
             _count(submitted, reviews="true"),
-            _count(histories.rows, opened="was_opened", closed="was_closed", patchsets="patchsets > 0"),
+            _count(
+                histories.rows, opened="was_opened", closed="was_closed", patchsets="patchsets > 0"
+            ),
             _count(submitters, submitters="true"),
             _count(identity.persons_behind(changes, source, "changed_by"), actors="true"),
             _count(with_missing(events), events="true", complete_events="missing = ''"),

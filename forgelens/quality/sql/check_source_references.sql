@@ -18,7 +18,8 @@ counts (reference, total_rows, null_rows, orphan_rows, orphan_keys) AS (
     UNION ALL
     SELECT 'scmlog.repository_id', count(*), count(*) - count(repository_id),
            count(repository_id) FILTER (WHERE repository_id NOT IN (SELECT id FROM repositories)),
-           count(DISTINCT repository_id) FILTER (WHERE repository_id NOT IN (SELECT id FROM repositories))
+           count(DISTINCT repository_id)
+               FILTER (WHERE repository_id NOT IN (SELECT id FROM repositories))
     FROM scmlog
     UNION ALL
     SELECT 'issues.tracker_id', count(*), count(*) - count(tracker_id),

@@ -20,6 +20,7 @@ from forgelens.sinks.versions import VersionedFolder
 
 DEFAULT_BATCH_SIZE = 10_000
 
+_MAPPING = "mapping.json"
 # How every action line begins. Inside a document these quotes would be escaped.
 _ACTION_START = '{"index":{'
 
@@ -93,14 +94,14 @@ class BulkLoad:
                 .text(folder / "batches", compression="none")
             )
             mapping = DOCUMENT_TYPES[doc_type].mapping()
-            folder.create_text("mapping.json", json.dumps({doc_type: mapping} if typed else mapping))
+            folder.create_text(_MAPPING, json.dumps({doc_type: mapping} if typed else mapping))
             return location
 
         self.folder.publish(version + 1, concurrently(self.spark, write_type, tables))
 
     def mapping(self, doc_type: str) -> dict:
         location = self.folder.current()[1][doc_type]
-        return json.loads(self.folder.read_text(f"{location}/mapping.json"))
+        return json.loads(self.folder.read_text(f"{location}/{_MAPPING}"))
 
     def send(self, sender: Sender, connections: int | None = None) -> None:
         """Hand every batch to ``sender``, at least once, from at most ``connections`` tasks."""

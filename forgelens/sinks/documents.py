@@ -28,7 +28,9 @@ class DocumentType:
 
         A value that doesn't fit its type becomes null; its document stays.
         """
-        declared = (f"try_cast({n} AS {SPARK_TYPES[kind]}) AS {n}" for n, kind in self.fields.items())
+        declared = (
+            f"try_cast({n} AS {SPARK_TYPES[kind]}) AS {n}" for n, kind in self.fields.items()
+        )
         return rows.selectExpr(*declared, *(name for name in keep if name not in self.fields))
 
     def mapping(self) -> dict:

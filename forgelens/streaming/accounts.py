@@ -14,7 +14,6 @@ from forgelens.workspace import Intermediate
 SESSION_GAP_HOURS = 2
 
 _GAP = f"INTERVAL {SESSION_GAP_HOURS} HOURS"
-_SESSION = ["changed_by", "started"]
 
 
 def stream_unmapped_accounts(
@@ -66,25 +65,18 @@ def stream_reviewer_sessions(
 
     def apply(batch: Batch) -> None:
         batch.update.append("visits", batch.rows.drop("changed_on").distinct())
-        with Intermediate(_spells_by_session(batch), first_slot=F.min(_slot("session"))) as spells:
-            sessions = spells.rows.groupBy("changed_by", F.col("session").alias("started")).agg(
-                F.max("ended").alias("ended"), F.sum("events").alias("events")
-            )
-            visits = batch.update.read("visits").where(F.col("slot") >= spells.metrics["first_slot"])
-            slots = sessions.withColumn("slot", F.explode(F.sequence(_slot("started"), _slot("ended"))))
-            counted = (
-                lookup(visits, slots, ["changed_by", "slot"])
-                .groupBy(*sessions.columns)
-                .agg(F.count_distinct("issue_id").alias("reviews"))
-            )
+        reach = {"first": F.min(_slot("started")), "last": F.max(_slot("ended"))}
+        with Intermediate(_spells_by_session(batch), **reach) as spells:
+            within_reach = F.col("slot").between(spells.metrics["first"], spells.metrics["last"])
+            sessions = _sessions(spells.rows, batch.update.read("visits").where(within_reach))
             superseded = spells.rows.where("NOT is_new AND started != session")
-            batch.update.upsert("sessions", counted, _SESSION, deleted=superseded)
+            batch.update.upsert("sessions", sessions, ["changed_by", "started"], deleted=superseded)
 
     return keep_current(votes, output, apply, span="slot", every=every)
 
 
 def _spells_by_session(batch: Batch) -> DataFrame:
-    """The batch's slots and the stored sessions that they touch, with the start of each ``session``."""
+    """The batch's slots and the stored sessions they touch, each with its ``session``'s start."""
     slots = (
         batch.rows.groupBy("changed_by", "slot")
         .agg(
@@ -96,18 +88,33 @@ def _spells_by_session(batch: Batch) -> DataFrame:
     )
     within_reach = (_slot("ended") + 1 >= batch.lowest) & (_slot("started") - 1 <= batch.highest)
     accounts = batch.rows.select("changed_by").distinct()
-    stored = lookup(batch.stored("sessions", slots).where(within_reach), accounts, "changed_by", "semi")
-    spells = stack([slots.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
+    nearby = batch.stored("sessions", slots).where(within_reach)
+    stored = lookup(nearby, accounts, "changed_by", "semi").withColumn("is_new", F.lit(False))
 
     timeline = Window.partitionBy("changed_by").orderBy("started", "is_new")
-    reach = F.max(F.expr(f"ended + {_GAP}")).over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        spells.withColumn("reach", reach)
+        stack([slots.withColumn("is_new", F.lit(True)), stored])
+        .withColumn("reach", F.expr(f"max(ended + {_GAP})").over(earlier))
         .withColumn("session", F.expr("max(if(started <= reach, NULL, started))").over(timeline))
         .withColumn("changed", F.max("is_new").over(Window.partitionBy("changed_by", "session")))
         .where("changed")
     )
 
 
+def _sessions(spells: DataFrame, visits: DataFrame) -> DataFrame:
+    """Sum the spells of each session, and count the reviews visited in the slots that it spans."""
+    sessions = spells.groupBy("changed_by", F.col("session").alias("started")).agg(
+        F.max("ended").alias("ended"), F.sum("events").alias("events")
+    )
+    slots = sessions.withColumn("slot", F.explode(F.sequence(_slot("started"), _slot("ended"))))
+    return (
+        lookup(visits, slots, ["changed_by", "slot"])
+        .groupBy(*sessions.columns)
+        .agg(F.count_distinct("issue_id").alias("reviews"))
+    )
+
+
 def _slot(time: str) -> Column:
-    return quotient(seconds_between(moment("0001-01-01"), time), SESSION_GAP_HOURS * SECONDS_PER_HOUR)
+    seconds = seconds_between(moment("0001-01-01"), time)
+    return quotient(seconds, SESSION_GAP_HOURS * SECONDS_PER_HOUR)

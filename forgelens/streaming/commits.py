@@ -1,7 +1,6 @@
 """Jobs on a stream of commit log rows. The other tables come from a source at rest."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelens.functions.times import to_utc
@@ -70,8 +69,9 @@ def stream_daily_commit_counts(
         authors = with_person(batch.rows, source, "author_id").select(*place, "uuid").distinct()
         counted = batch.near(batch.stored("daily_authors", authors))
         new = batch.update.append("daily_authors", authors.join(counted, authors.columns, "anti"))
+        hashes = batch.rows.where("rev IS NOT NULL")
         parts = [
-            batch.rows.where(F.isnotnull("rev")).selectExpr(*place, "1L AS commits", "0L AS authors"),
+            hashes.selectExpr(*place, "1L AS commits", "0L AS authors"),
             new.selectExpr(*place, "0L AS commits", "1L AS authors"),
         ]
         accumulate(batch, "daily_counts", stack(parts), place, commits="sum", authors="sum")

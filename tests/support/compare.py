@@ -33,7 +33,10 @@ def row_counts(rows: DataFrame) -> Counter:
 
 def by_key(rows: DataFrame, key: str, *values: str) -> dict:
     """The value, or tuple of values, of each key. Fails if a key occurs twice."""
-    pairs = [(k, v[0] if len(v) == 1 else tuple(v)) for k, *v in tuples(rows.select(key, *values).toArrow())]
+    pairs = [
+        (k, v[0] if len(v) == 1 else tuple(v))
+        for k, *v in tuples(rows.select(key, *values).toArrow())
+    ]
     assert len(dict(pairs)) == len(pairs), f"{key} repeats"
     return dict(pairs)
 

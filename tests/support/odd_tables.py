@@ -51,7 +51,7 @@ EVENTS = [
     ("Workflow", "1"),
     ("topic", TEXTS[3]),
 ]
-PATCHSETS = ["1", "2", "2", "10", "", "01", "1.0", "1abc", " 2 ", "+2", "9999999999"]
+PATCHSETS = ["1", "2", "2", "10", "", "01", "1.0", "1abc", " 2 ", "+2", "63", "64", "9999999999"]
 COMMUNITIES = ["Alpha", "Beta", "alpha", "a/b=c d", "2015"]
 
 
@@ -82,7 +82,15 @@ def odd_tables(seed: int) -> dict[str, list[dict]]:
     uuids = [f"{number * 2654435761 % 2**32:08x}" for number in range(1, 17)]
     accounts = range(1, 27)
     uris = [f"git/{number}" for number in range(1, 9)]
-    orgs = [(3, "Three"), (0, "Unknown"), (1, "One"), (2, "Two"), (2, "Deux"), (4, None), (None, "X")]
+    orgs = [
+        (3, "Three"),
+        (0, "Unknown"),
+        (1, "One"),
+        (2, "Two"),
+        (2, "Deux"),
+        (4, None),
+        (None, "X"),
+    ]
 
     enrollments = [
         {

@@ -17,7 +17,9 @@ def repos(spark):
     return literal_rows(spark, rows, schema).coalesce(1)
 
 
-def test_full_batches_then_the_rest_and_resending_changes_nothing(spark, repos, tmp_path, tmp_path_factory):
+def test_full_batches_then_the_rest_and_resending_changes_nothing(
+    spark, repos, tmp_path, tmp_path_factory
+):
     load, inbox = BulkLoad(spark, tmp_path), tmp_path_factory.mktemp("inbox")
     load.write({"repo": repos}, "alpha-scm", batch_size=2)
     load.send(file_sender(inbox))
@@ -50,6 +52,8 @@ def test_a_refused_batch_fails_the_job_but_leaves_the_load(spark, tables, tmp_pa
         raise ConnectionError("index is read-only")
 
     with pytest.raises(Py4JJavaError, match="index is read-only"):
-        publish_commit_index(spark, tables(**community(scmlog=[commit(1)])), tmp_path, sender=refuse)
+        publish_commit_index(
+            spark, tables(**community(scmlog=[commit(1)])), tmp_path, sender=refuse
+        )
     fields = BulkLoad(spark, tmp_path).mapping("commit")["commit"]["properties"]
     assert [name for name, field in fields.items() if field["type"] == "text"] == ["message"]

@@ -14,8 +14,10 @@ def test_every_job_is_listed_with_its_purpose(capsys):
 
 
 def test_a_job_runs_with_options_and_stores_its_result(spark, tables, tmp_path):
-    source = tables(**community(scmlog=[commit(1, author_date="2012-01-01"), commit(2, author_id=2)]))
-    main(["run", "commit_persons", str(source), "--output", str(tmp_path), "--set", "since=2015-01-01"])
+    source = tables(
+        **community(scmlog=[commit(1, author_date="2012-01-01"), commit(2, author_id=2)])
+    )
+    main(["run", "commit_persons", str(source), f"--output={tmp_path}", "--set=since=2015-01-01"])
     assert by_key(TableStore(spark, tmp_path).read("commit_persons"), "uuid", "id") == {"p2": 0}
 
 

@@ -30,10 +30,16 @@ def test_branch_choice(spark, tables):
         **community(
             scmlog=[commit(number) for number in range(1, 6)],
             actions=[{"commit_id": number, "branch_id": branch} for number, branch in touched],
-            branches=[{"id": n, "name": name} for n, name in enumerate(["master", "dev", "Master"], 1)],
+            branches=[
+                {"id": n, "name": name} for n, name in enumerate(["master", "dev", "Master"], 1)
+            ],
         )
     )
-    assert by_key(jobs.commit_table(spark, source), "id", "branch_name") == {1: "dev", 2: "dev", 5: "Master"}
+    assert by_key(jobs.commit_table(spark, source), "id", "branch_name") == {
+        1: "dev",
+        2: "dev",
+        5: "Master",
+    }
     assert by_key(jobs.master_commit_table(spark, source), "id", "branch_name") == {1: "master"}
 
 
@@ -75,14 +81,18 @@ def test_since_is_an_inclusive_bound_on_the_author_date(spark, tables):
 def test_persons_over_all_branches_need_no_known_branch(spark, tables):
     log = [commit(1, author_id=3), commit(2, author_id=1), commit(3, author_id=2)]
     actions = [{"commit_id": 1, "branch_id": 99}, {"commit_id": 2, "branch_id": 1}]
-    persons = jobs.commit_persons(spark, tables(**community(scmlog=log, actions=actions)), all_branches=True)
+    persons = jobs.commit_persons(
+        spark, tables(**community(scmlog=log, actions=actions)), all_branches=True
+    )
     assert by_key(persons, "uuid", "id") == {"p1": 0, "p3": 1}
 
 
 def test_missing_and_empty_project_tables_differ(spark, tables):
     missing = jobs.repo_table(spark, tables(**community(project_repositories=None)))
     assert row_counts(missing) == {(1, "core", 0, "Top level"): 1}
-    assert row_counts(jobs.repo_table(spark, tables(**community()))) == {(1, "core", 0, "Unclassified"): 1}
+    assert row_counts(jobs.repo_table(spark, tables(**community()))) == {
+        (1, "core", 0, "Unclassified"): 1
+    }
 
 
 def test_packed_commits_come_with_their_messages(spark, tables, tmp_path):

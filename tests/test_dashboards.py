@@ -58,7 +58,9 @@ def test_a_bad_review_source_stops_the_commits_too(spark, tables, tmp_path):
 
 def test_only_configured_families_and_sinks_run(spark, tables, tmp_path, tmp_path_factory):
     inbox = tmp_path_factory.mktemp("inbox")
-    dashboard = Dashboard("Mine", reviews=tables(**ROWS), exports=tmp_path, sender=file_sender(inbox))
+    dashboard = Dashboard(
+        "Mine", reviews=tables(**ROWS), exports=tmp_path, sender=file_sender(inbox)
+    )
     assert run_dashboard(spark, dashboard) == {"scr-reviews": 1}
     assert by_key(Report(spark, tmp_path).read("scr-reviews"), "id", "dashboard") == {1: "Mine"}
     assert sorted(batch[0]["index"]["_type"] for batch in received(inbox)) == ["event", "review"]
@@ -66,7 +68,9 @@ def test_only_configured_families_and_sinks_run(spark, tables, tmp_path, tmp_pat
 
 def test_older_documents_stay_unless_delete_old_is_set(spark, tables, tmp_path):
     store, first = TableStore(spark, tmp_path), tables(**ROWS)
-    counts = run_dashboard(spark, Dashboard(commits=first, reviews=first, documents=tmp_path, delete_old=True))
+    counts = run_dashboard(
+        spark, Dashboard(commits=first, reviews=first, documents=tmp_path, delete_old=True)
+    )
     assert counts == {"repo": 2, "commit": 1, "review": 1, "event": 1}
     before = documents(store)
 
@@ -106,9 +110,16 @@ def test_a_stopped_build_resumes_and_a_finished_one_reruns(spark, tables, tmp_pa
 def test_named_builds_leave_other_dashboards_alone(spark, tables, tmp_path):
     many.build_all_dashboards(spark, tables(**ROWS), tmp_path)
     without_commits = tables(**{**ROWS, "scmlog": []})
-    report = many.build_named_dashboards(spark, without_commits, tmp_path, names=["Beta", "alpha"], delete_old=True)
-    assert row_counts(report) == {("Beta", "built", 1, 0, 0, 0): 1, ("alpha", "skipped", 0, 0, 0, 0): 1}
-    assert set(ALL_DOCUMENTS) - set(documents(TableStore(spark, tmp_path))) == {("beta-scm", "commit", 2)}
+    report = many.build_named_dashboards(
+        spark, without_commits, tmp_path, names=["Beta", "alpha"], delete_old=True
+    )
+    assert row_counts(report) == {
+        ("Beta", "built", 1, 0, 0, 0): 1,
+        ("alpha", "skipped", 0, 0, 0, 0): 1,
+    }
+    assert set(ALL_DOCUMENTS) - set(documents(TableStore(spark, tmp_path))) == {
+        ("beta-scm", "commit", 2)
+    }
 
 
 def test_separate_sources_may_reuse_ids_but_not_targets(spark, tables, tmp_path):

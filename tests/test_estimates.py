@@ -14,7 +14,8 @@ from tests.support.tables import change, commit, community
 def test_distinct_counts(spark, folder):
     exact = expand("""
         SELECT community, period, count(*), count(DISTINCT rev), count(DISTINCT uuid)
-        FROM (SELECT *, unnest([strftime(commit_date, '%Y-%m'), strftime(commit_date, '%Y'), 'all']) AS period
+        FROM (SELECT *, unnest([strftime(commit_date, '%Y-%m'), strftime(commit_date, '%Y'), 'all'])
+                            AS period
               FROM $authored_log s JOIN repositories r ON r.id = s.repository_id
               WHERE rev IS NOT NULL AND commit_date IS NOT NULL)
         GROUP BY ALL""")
@@ -28,7 +29,10 @@ def test_distinct_counts(spark, folder):
 
 
 def test_stored_sketches_stay_small(spark, tables, tmp_path):
-    log = [commit(n, rev=f"hash{n % 40_000}", commit_date=f"2015-0{1 + n // 30_000}-01") for n in range(60_000)]
+    log = [
+        commit(n, rev=f"hash{n % 40_000}", commit_date=f"2015-0{1 + n // 30_000}-01")
+        for n in range(60_000)
+    ]
     found = estimates.approx_active_authors(spark, tables(**community(scmlog=log)), tmp_path)
     assert abs(by_key(found, "period", "commits")["all"] - 40_000) < 2_000
     sketches = TableStore(spark, tmp_path).read("activity_sketches").collect()
@@ -39,14 +43,18 @@ def test_percentiles(spark, folder):
     exact = """
         WITH uploads AS (
             SELECT issue_id, old_value, min(changed_on) AS uploaded_on FROM review_changes
-            WHERE old_value != '' AND (field = 'Upload' OR (field = 'status' AND new_value = 'UPLOADED'))
+            WHERE old_value != ''
+              AND (field = 'Upload' OR (field = 'status' AND new_value = 'UPLOADED'))
             GROUP BY ALL)
         SELECT field, CAST(date_trunc('month', changed_on) AS DATE),
                list(date_sub('second', uploaded_on, changed_on))
         FROM review_changes JOIN uploads USING (issue_id, old_value)
         WHERE field IN ('Code-Review', 'Verified') AND changed_on >= uploaded_on GROUP BY ALL"""
     truth = {(field, month): sorted(delays) for field, month, delays in sql_rows(folder, exact)}
-    found = {row[:2]: row[2:] for row in row_counts(estimates.approx_vote_delay_percentiles(spark, folder))}
+    found = {
+        row[:2]: row[2:]
+        for row in row_counts(estimates.approx_vote_delay_percentiles(spark, folder))
+    }
     assert found.keys() == truth.keys()
     for group, delays in truth.items():
         votes, *values = found[group]
@@ -57,14 +65,24 @@ def test_percentiles(spark, folder):
 
 
 def test_busy_accounts_stand_out_from_more_than_the_sketch_can_hold(spark, tables):
-    accounts = [*range(100, 60_100), *[1] * 30_000, *(a for a in range(2, 100) for _ in range(2 * a))]
+    accounts = [
+        *range(100, 60_100),
+        *[1] * 30_000,
+        *(a for a in range(2, 100) for _ in range(2 * a)),
+    ]
     random.Random(4).shuffle(accounts)
-    changes = [change(n, 1, "Verified", "1", "2015-01-01", changed_by=a) for n, a in enumerate(accounts)]
-    changes += [change(-1, 1, "Verified", "1", None), change(-2, 1, "x", "", "2014-01-01", changed_by=None)]
+    changes = [
+        change(n, 1, "Verified", "1", "2015-01-01", changed_by=a) for n, a in enumerate(accounts)
+    ]
+    changes += [
+        change(-1, 1, "Verified", "1", None),
+        change(-2, 1, "x", "", "2014-01-01", changed_by=None),
+    ]
     found = estimates.approx_busiest_accounts(spark, tables(review_changes=changes))
     total, truth = len(accounts), Counter(accounts)
     reported = by_key(found, "changed_by", "events", "year_events")
-    assert {account for account, events in truth.items() if events >= 0.001 * total} <= reported.keys()
+    busy = {account for account, events in truth.items() if events >= 0.001 * total}
+    assert busy <= reported.keys()
     for account, (events, year_events) in reported.items():
         assert year_events == total
         assert truth[account] >= 0.0005 * total

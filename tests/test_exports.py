@@ -33,11 +33,17 @@ def texts(report: Report, name: str) -> list[str]:
 def test_a_file_is_what_a_json_library_would_write(spark, report, layout, time, style):
     rows = literal_rows(
         spark,
-        [(1, AWKWARD, at("2015-03-08 02:30"), timedelta(hours=-1), 0.5), (2, "", None, None, float("nan"))],
+        [
+            (1, AWKWARD, at("2015-03-08 02:30"), timedelta(hours=-1), 0.5),
+            (2, "", None, None, float("nan")),
+        ],
         "id long, text string, time timestamp_ntz, span interval day to second, ratio double",
     )
     assert report.write({"t": Export(rows, order=["id"])}, layout) == {"t": 2}
-    document = {"names": rows.columns, "values": [[1, AWKWARD, time, -3600, 0.5], [2, "", None, None, None]]}
+    document = {
+        "names": rows.columns,
+        "values": [[1, AWKWARD, time, -3600, 0.5], [2, "", None, None, None]],
+    }
     assert texts(report, "t") == [json.dumps(document, ensure_ascii=False, **style) + "\n"]
     assert by_key(report.read("t"), "id", "text", "time") == {1: (AWKWARD, time), 2: ("", None)}
 
@@ -45,7 +51,9 @@ def test_a_file_is_what_a_json_library_would_write(spark, report, layout, time,
 @pytest.mark.usefixtures("many_partitions")
 def test_order_holds_across_partitions_and_files(spark, report):
     rows = spark.range(100).selectExpr("id", "-id AS hidden")
-    report.write({"t": Export(rows, order=["hidden"], columns=["id"])}, ExportFormat(rows_per_file=7))
+    report.write(
+        {"t": Export(rows, order=["hidden"], columns=["id"])}, ExportFormat(rows_per_file=7)
+    )
     documents = [json.loads(text)["values"] for text in texts(report, "t")]
     assert report.files("t") == sorted(report.files("t"))
     assert all(1 <= len(values) <= 7 for values in documents)

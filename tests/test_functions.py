@@ -27,7 +27,8 @@ def test_times_in_a_daylight_saving_gap_stay_put(evaluate):
     local = [(at("2015-03-08 03:30"), 3600), (at("2015-03-08 03:30"), None)]
     assert evaluate(utc, "local timestamp_ntz, offset int", local) == ["2015-03-08T02:30:00", None]
     moments = [at("2015-03-08 02:30"), at("2015-10-01"), at("1969-12-31 23:59:59")]
-    assert evaluate(times.epoch_seconds("x"), "x timestamp_ntz", moments) == [1425781800, 1443657600, -1]
+    seconds = evaluate(times.epoch_seconds("x"), "x timestamp_ntz", moments)
+    assert seconds == [1425781800, 1443657600, -1]
 
 
 def test_days_are_elapsed_time_not_midnights(evaluate):
@@ -42,7 +43,8 @@ def test_days_are_elapsed_time_not_midnights(evaluate):
 
 def test_durations_truncate_toward_zero(evaluate):
     durations = [timedelta(seconds=1.9), timedelta(seconds=-1.9), timedelta(days=2)]
-    assert evaluate(times.interval_seconds("x"), "x interval day to second", durations) == [1, -1, 172800]
+    found = evaluate(times.interval_seconds("x"), "x interval day to second", durations)
+    assert found == [1, -1, 172800]
 
 
 def test_moments_must_be_iso_and_zoneless():
@@ -66,7 +68,8 @@ def test_labels_need_a_name(evaluate):
 def test_the_last_whole_trailer_line_counts_however_long_the_message(evaluate):
     first, second = "I" + "a" * 40, "I" + "b" * 40
     messages = [
-        f"Change-Id: {first}\n{'filler ' * 20_000}\nChange-Id: {second} \t\r\nSee Change-Id: {first}",
+        f"Change-Id: {first}\n{'filler ' * 20_000}\n"
+        f"Change-Id: {second} \t\r\nSee Change-Id: {first}",
         f"Title Change-Id: {first}",
         f"Change-Id: {first}0",
     ]
@@ -82,4 +85,5 @@ def test_only_a_numeric_one_opens_a_review(evaluate):
 
 def test_patchset_numbers_are_plain_digits(evaluate):
     texts = ["01", "1\n", " 1", "1234567890", "١"]
-    assert evaluate(changes.patchset_number(), "old_value string", texts) == [1, None, None, None, None]
+    numbers = evaluate(changes.patchset_number(), "old_value string", texts)
+    assert numbers == [1, None, None, None, None]

@@ -11,8 +11,8 @@ from forgelens.analytics import network
 from forgelens.analytics.code import fork_families
 from forgelens.analytics.contributors import duplicate_identity_clusters
 from forgelens.operators import graph
-from forgelens.operators.communities import find_communities
 from forgelens.operators.frames import literal_rows
+from forgelens.operators.modularity import detect_communities
 from forgelens.plain_sql import expand
 from tests.support.compare import by_key, sql_rows
 
@@ -59,8 +59,8 @@ def test_influence(spark, folder):
         outgoing[submitter] += weight
     scores = dict.fromkeys(persons, 1 / len(persons))
     for _ in range(20):
-        spread = sum(score for person, score in scores.items() if not outgoing[person]) / len(persons)
-        received = dict.fromkeys(persons, spread)
+        unspent = sum(score for person, score in scores.items() if not outgoing[person])
+        received = dict.fromkeys(persons, unspent / len(persons))
         for submitter, voter, weight in links:
             received[voter] += scores[submitter] * weight / outgoing[submitter]
         scores = {person: 0.15 / len(persons) + 0.85 * received[person] for person in persons}
@@ -68,7 +68,9 @@ def test_influence(spark, folder):
     result = network.reviewer_influence(spark, folder)
     assert by_key(result, "uuid", "score") == pytest.approx(scores, rel=1e-9)
     incoming = Counter(voter for _, voter, _ in links)
-    assert by_key(result, "uuid", "reviewed_persons") == {person: incoming[person] for person in persons}
+    assert by_key(result, "uuid", "reviewed_persons") == {
+        person: incoming[person] for person in persons
+    }
 
 
 def peel(adjacent: dict) -> dict:
@@ -89,7 +91,8 @@ def test_cores(spark, sample_folder):
 def test_a_long_tail_is_peeled_and_searched_to_its_end(spark):
     edges = [*combinations(range(4), 2), *pairwise(range(3, 14)), (20, 21)]
     both_ways = graph.both_directions(literal_rows(spark, edges, "src long, dst long"))
-    assert by_key(graph.core_numbers(both_ways), "node", "degree", "core") == peel(neighbours(edges))
+    cores = by_key(graph.core_numbers(both_ways), "node", "degree", "core")
+    assert cores == peel(neighbours(edges))
     reached = graph.nearest_seed(both_ways, literal_rows(spark, [(0,)], "node long"))
     assert by_key(reached, "node", "hops") == distances(neighbours(edges), 0)
 
@@ -100,10 +103,14 @@ def test_distances(spark, folder):
     maintainers = sorted(reach, key=lambda person: (-reach[person], person))[:3]
     routes = {maintainer: distances(adjacent, maintainer) for maintainer in maintainers}
     expected = {
-        person: min(((hops[person], m) for m, hops in routes.items() if person in hops), default=(None, None))
+        person: min(
+            ((hops[person], m) for m, hops in routes.items() if person in hops),
+            default=(None, None),
+        )
         for person in adjacent
     }
-    assert by_key(network.distance_to_maintainers(spark, folder), "uuid", "hops", "maintainer") == expected
+    found = by_key(network.distance_to_maintainers(spark, folder), "uuid", "hops", "maintainer")
+    assert found == expected
 
 
 def test_teams_are_connected_and_modular(spark, sample_folder):
@@ -120,16 +127,21 @@ def test_teams_are_connected_and_modular(spark, sample_folder):
 
 def test_planted_communities_are_found(spark):
     cliques = [range(0, 5), range(5, 10), range(10, 15), range(20, 22)]
-    edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)] + [(0, 5, 1), (6, 10, 1)]
-    found = find_communities(literal_rows(spark, edges, "src long, dst long, weight long"))
-    assert by_key(found, "node", "component") == {node: clique[0] for clique in cliques for node in clique}
+    bridges = [(0, 5, 1), (6, 10, 1)]
+    edges = [(a, b, 3) for clique in cliques for a, b in combinations(clique, 2)] + bridges
+    found = detect_communities(literal_rows(spark, edges, "src long, dst long, weight long"))
+    assert by_key(found, "node", "component") == {
+        node: clique[0] for clique in cliques for node in clique
+    }
 
 
 def test_components_of_long_chains(spark):
     nodes = list(range(200))
     random.Random(2).shuffle(nodes)
     chains = [nodes[:150], nodes[150:199], nodes[199:]]
-    edges = literal_rows(spark, [edge for chain in chains for edge in pairwise(chain)], "src long, dst long")
+    edges = literal_rows(
+        spark, [edge for chain in chains for edge in pairwise(chain)], "src long, dst long"
+    )
     found = graph.with_component(spark.range(200), "id", edges)
     expected = {node: (min(chain), len(chain)) for chain in chains for node in chain}
     assert by_key(found, "id", "component", "size") == expected
@@ -143,7 +155,10 @@ def test_fork_families(spark, folder):
         repo: (min(family), len(family), len(set().union(*map(hashes.get, family))))
         for repo, family in groups_by_shared_values(hashes).items()
     }
-    assert by_key(fork_families(spark, folder), "repo_id", "family_id", "family_size", "family_commits") == expected
+    found = by_key(
+        fork_families(spark, folder), "repo_id", "family_id", "family_size", "family_commits"
+    )
+    assert found == expected
 
 
 def test_identity_clusters(spark, folder):
@@ -155,5 +170,8 @@ def test_identity_clusters(spark, folder):
         }
         for uuid, name, email in sql_rows(folder, "SELECT uuid, name, email FROM uidentities")
     }
-    expected = {uuid: (min(group), len(group)) for uuid, group in groups_by_shared_values(signs).items()}
-    assert by_key(duplicate_identity_clusters(spark, folder), "uuid", "cluster", "cluster_size") == expected
+    expected = {
+        uuid: (min(group), len(group)) for uuid, group in groups_by_shared_values(signs).items()
+    }
+    found = by_key(duplicate_identity_clusters(spark, folder), "uuid", "cluster", "cluster_size")
+    assert found == expected

@@ -41,7 +41,9 @@ def test_bot_scores(spark, sample_folder, tmp_path):
     assert reported(spark, tmp_path)["area_under_roc"] == pytest.approx(area, abs=1e-3)
 
     bot = scored.where("label = 1").first()
-    unflagged = source.table("uidentities").withColumn("is_bot", F.expr(f"if(uuid = '{bot.uuid}', 0, is_bot)"))
+    unflagged = source.table("uidentities").withColumn(
+        "is_bot", F.expr(f"if(uuid = '{bot.uuid}', 0, is_bot)")
+    )
     again = people.classify_bots(spark, source.with_tables(uidentities=unflagged))
     assert by_key(again, "uuid", "score")[bot.uuid] == pytest.approx(bot.score)
 
@@ -56,7 +58,9 @@ def test_merge_forecast(spark, sample_folder):
     assert by_key(scored, "issue_id", "label") == labels
     assert area_under_roc(scored, "label") >= 0.65
 
-    undecided = source.table("issues").withColumn("status", F.when(~F.col("id").isin(*labels), F.col("status")))
+    undecided = source.table("issues").withColumn(
+        "status", F.when(~F.col("id").isin(*labels), F.col("status"))
+    )
     blind = outcomes.predict_review_merge(spark, source.with_tables(issues=undecided))
     assert by_key(blind, "issue_id", "score") == pytest.approx(by_key(scored, "issue_id", "score"))
 
@@ -76,7 +80,8 @@ def test_time_to_merge_beats_the_median(spark, sample_folder, tmp_path):
     assert by_key(result.dropna(), "issue_id", "actual_hours") == pytest.approx(actual)
     predicted = by_key(result, "issue_id", "predicted_hours")
     error = fmean(abs(math.log1p(predicted[n]) - math.log1p(hours)) for n, hours in actual.items())
-    assert error <= 0.97 * fmean(abs(math.log1p(median) - math.log1p(hours)) for hours in actual.values())
+    baseline = fmean(abs(math.log1p(median) - math.log1p(hours)) for hours in actual.values())
+    assert error <= 0.97 * baseline
     assert reported(spark, tmp_path)["error"] == pytest.approx(error)
 
 
@@ -111,7 +116,9 @@ def test_suggestions_usually_include_someone_who_then_voted(spark, sample_folder
     voters = expand(f"""
         SELECT issue_id, list(voter) FROM $code_review_votes JOIN {FIRST_UPLOADS} USING (issue_id)
         WHERE first_upload >= '2015-10-01' AND voter IS DISTINCT FROM submitter GROUP BY ALL""")
-    hit_rate = fmean(bool(proposed[number] & set(actual)) for number, actual in sql_rows(sample_folder, voters))
+    hit_rate = fmean(
+        bool(proposed[number] & set(actual)) for number, actual in sql_rows(sample_folder, voters)
+    )
     assert hit_rate >= 0.6
     assert reported(spark, tmp_path)["hit_rate"] == pytest.approx(hit_rate)
 
@@ -126,7 +133,9 @@ def test_suggestions_exclude_the_submitter_and_later_voters(spark, tables):
         change(6, 3, "Upload", "", "2015-11-01"),
     ]
     issues = [issue(1), issue(2, submitted_by=3), issue(3, submitted_by=None, project=None)]
-    found = suggestions.suggest_reviewers(spark, tables(**community(issues=issues, review_changes=changes)))
+    found = suggestions.suggest_reviewers(
+        spark, tables(**community(issues=issues, review_changes=changes))
+    )
     assert sorted(map(tuple, found.collect())) == [(2, 1, "p2"), (3, 1, "p3"), (3, 2, "p2")]
 
 
@@ -154,27 +163,40 @@ def test_nobody_is_affiliated_by_their_own_enrollment(spark, tables):
 def test_work_rhythms(spark, sample_folder, tmp_path):
     hours = expand("""
         SELECT uuid, list(hour(author_date)) FROM $authored_log
-        WHERE author_date IS NOT NULL AND id IN (SELECT min(id) FROM scmlog WHERE rev IS NOT NULL GROUP BY rev)
+        WHERE author_date IS NOT NULL
+          AND id IN (SELECT min(id) FROM scmlog WHERE rev IS NOT NULL GROUP BY rev)
         GROUP BY uuid HAVING count(*) >= 10""")
-    counts = {uuid: np.bincount(found, minlength=24) for uuid, found in sql_rows(sample_folder, hours)}
+    counts = {
+        uuid: np.bincount(found, minlength=24) for uuid, found in sql_rows(sample_folder, hours)
+    }
     result = people.cluster_work_rhythms(spark, sample_folder, tmp_path)
-    assert by_key(result, "uuid", "commits", "peak_hour") == {u: (c.sum(), c.argmax()) for u, c in counts.items()}
+    assert by_key(result, "uuid", "commits", "peak_hour") == {
+        u: (c.sum(), c.argmax()) for u, c in counts.items()
+    }
 
     members = defaultdict(list)
     for uuid, cluster in by_key(result, "uuid", "cluster").items():
         members[cluster].append(counts[uuid] / counts[uuid].sum())
     assert set(members) == {0, 1, 2, 3}
     spreads = [np.var(rhythms, axis=0).sum() * len(rhythms) for rhythms in members.values()]
-    assert sum(spreads) <= 0.75 * np.var(np.vstack(list(members.values())), axis=0).sum() * len(counts)
-    for cluster, mean in by_key(TableStore(spark, tmp_path).read("rhythms"), "cluster", "rhythm").items():
+    as_one = np.var(np.vstack(list(members.values())), axis=0).sum() * len(counts)
+    assert sum(spreads) <= 0.75 * as_one
+    means = by_key(TableStore(spark, tmp_path).read("rhythms"), "cluster", "rhythm")
+    for cluster, mean in means.items():
         assert mean == pytest.approx(np.mean(members[cluster], axis=0))
 
 
 def test_topics_separate_repositories_by_words_deep_in_their_messages(spark, tables):
     themes = ["disk volume snapshot", "socket packet gateway"]
-    repositories = [{"id": number, "name": f"r{number}", "community": "Alpha"} for number in range(12)]
+    repositories = [
+        {"id": number, "name": f"r{number}", "community": "Alpha"} for number in range(12)
+    ]
     log = [
-        commit(n, repository_id=n % 12, message=f"Fix it{' ' * 5000}\n{themes[n % 2]}\nSigned-off-by: someone")
+        commit(
+            n,
+            repository_id=n % 12,
+            message=f"Fix it{' ' * 5000}\n{themes[n % 2]}\nSigned-off-by: someone",
+        )
         for n in range(240)
     ]
     log += [commit(-1, message=None), commit(-2, repository_id=None), commit(-3, message="")]

@@ -41,7 +41,12 @@ def test_sorted_rows_carry_state_across_slices(spark, pairs):
         peers = [row for row in rows if row[1] == group]
         earlier = [row for row in peers if row[0] < number]
         previous = earlier[-1][0] if earlier else None
-        expected[number] = (position, sum(r[2] for r in earlier), sum(r[2] for r in peers), previous)
+        expected[number] = (
+            position,
+            sum(r[2] for r in earlier),
+            sum(r[2] for r in peers),
+            previous,
+        )
     assert by_key(result, "id", "position", "before", "total", "previous.id") == expected
 
 
@@ -68,7 +73,11 @@ def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, configure
     assert "skew=true" in final_plan(result)
 
 
-@given(st.lists(st.tuples(st.integers(0, 2), st.integers(0, 3) | st.integers(-(10**6), 10**6)), min_size=20))
+@given(
+    st.lists(
+        st.tuples(st.integers(0, 2), st.integers(0, 3) | st.integers(-(10**6), 10**6)), min_size=20
+    )
+)
 def test_exact_quantiles(spark, pairs):
     histogram = literal_rows(spark, pairs, "g long, v long").groupBy("g", "v").count()
     wanted = {"median": Fraction(1, 2), "p90": Fraction(9, 10), "top": Fraction(1)}
@@ -87,11 +96,20 @@ def test_both_ways_to_join_periods_agree_with_brute_force(spark, crowded):
         for day in range(150)
         for tick in (-1, 0, 1)
     ]
-    spans = [(1, 500, datetime(1900, 1, 1), times[200]), (1, 501, None, None), (1, 502, times[0], None)]
+    spans = [
+        (1, 500, datetime(1900, 1, 1), times[200]),
+        (1, 501, None, None),
+        (1, 502, times[0], None),
+    ]
     for label in range(200):
         start = chance.randrange(5, 430)
-        spans.append((1 if label % 20 else 2, label, times[start], times[start + chance.randint(-3, 15)]))
-    points = [(n, chance.choice([1, 1, 2, 3]), chance.choice(times) if n > 9 else None) for n in range(200)]
+        spans.append(
+            (1 if label % 20 else 2, label, times[start], times[start + chance.randint(-3, 15)])
+        )
+    points = [
+        (n, chance.choice([1, 1, 2, 3]), chance.choice(times) if n > 9 else None)
+        for n in range(200)
+    ]
     covering = {
         number: [
             label
@@ -101,12 +119,18 @@ def test_both_ways_to_join_periods_agree_with_brute_force(spark, crowded):
         for number, key, time in points
     }
 
-    span_rows = literal_rows(spark, spans, "k long, label long, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    span_rows = literal_rows(
+        spark, spans, "k long, label long, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    )
     point_rows = literal_rows(spark, points, "id long, k long, at timestamp_ntz")
     assert periods.has_crowded_keys(span_rows, "k")
-    joined = periods.join_periods(point_rows, span_rows, "k", "at", preference=["label"], crowded=crowded, how="left")
+    joined = periods.join_periods(
+        point_rows, span_rows, "k", "at", preference=["label"], crowded=crowded, how="left"
+    )
     lowest = joined.groupBy("id").agg(F.min("label").alias("label"))
-    assert by_key(lowest, "id", "label") == {n: min(labels, default=None) for n, labels in covering.items()}
+    assert by_key(lowest, "id", "label") == {
+        n: min(labels, default=None) for n, labels in covering.items()
+    }
     used = periods.periods_in_use(point_rows, span_rows, "k", "at", crowded=crowded)
     assert {row.label for row in used.select("label").collect()} == set().union(*covering.values())
 
@@ -125,7 +149,9 @@ def sets(monkeypatch) -> dict[int, set[int]]:
 
 
 def overlaps(sets: dict[int, set[int]]) -> list[tuple]:
-    return [(a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in combinations(sets, 2)]
+    return [
+        (a, b, len(sets[a]), len(sets[b]), len(sets[a] & sets[b])) for a, b in combinations(sets, 2)
+    ]
 
 
 def member_rows(spark, sets: dict[int, set[int]]):
@@ -134,16 +160,20 @@ def member_rows(spark, sets: dict[int, set[int]]):
 
 
 @pytest.mark.parametrize(
-    ("similarity", "shared", "size"), [(Fraction(1, 2), 5, 1), (Fraction(2, 5), 1, 5), (Fraction(1), 1, 1)]
+    ("similarity", "shared", "size"),
+    [(Fraction(1, 2), 5, 1), (Fraction(2, 5), 1, 5), (Fraction(1), 1, 1)],
 )
 def test_similar_sets_misses_nothing(spark, sets, similarity, shared, size):
     expected = Counter(
         (a, b, size_a, size_b, both)
         for a, b, size_a, size_b, both in overlaps(sets)
-        if both >= shared and min(size_a, size_b) >= size and both >= similarity * (size_a + size_b - both)
+        if both >= shared
+        and min(size_a, size_b) >= size
+        and both >= similarity * (size_a + size_b - both)
     )
     assert expected
-    assert row_counts(overlap.similar_sets(member_rows(spark, sets), similarity, shared, size)) == expected
+    found = row_counts(overlap.similar_sets(member_rows(spark, sets), similarity, shared, size))
+    assert found == expected
 
 
 def test_overlapping_sets(spark, sets):
@@ -151,6 +181,8 @@ def test_overlapping_sets(spark, sets):
 
 
 def test_complete_and_incomplete_rows_split_a_table(spark):
-    rows = literal_rows(spark, [(1, "", 0), (2, None, 0), (3, None, None)], "id long, a string, b long")
+    rows = literal_rows(
+        spark, [(1, "", 0), (2, None, 0), (3, None, None)], "id long, a string, b long"
+    )
     assert by_key(complete_rows(rows), "id", "a") == {1: ""}
     assert by_key(incomplete_rows(rows), "id", "missing") == {2: "a", 3: "a,b"}

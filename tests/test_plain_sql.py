@@ -1,5 +1,7 @@
 """Every job that has a statement in plain SQL returns exactly its rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from forgelens.cli import find_jobs
@@ -9,6 +11,21 @@ from tests.support.compare import assert_matches_sql
 JOBS = find_jobs()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_folder, odd_folder):
+    """The selected comparisons, running a few at a time: on small data most cores would idle."""
+    folders = {"sample": sample_folder, "odd": odd_folder}
+
+    def compare(name: str, data: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folders[data]), folders[data], plain_sql(name))
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in stated_jobs() if name in JOBS])
-def test_job_matches_its_statement(spark, folder, name):
-    assert_matches_sql(JOBS[name](spark, folder), folder, plain_sql(name))
+def test_job_matches_its_statement(request, comparisons, name, data):
+    comparisons[request.node].result()

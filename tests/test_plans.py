@@ -44,7 +44,9 @@ def test_an_analysis_reads_no_messages(spark, source):
     assert "message" not in log_scan
 
 
-@pytest.mark.parametrize("build", [wide_commits, lambda source: complete_events(source, reviews(source))])
+@pytest.mark.parametrize(
+    "build", [wide_commits, lambda source: complete_events(source, reviews(source))]
+)
 def test_core_tables_need_no_broadcast_python_or_cross_join(source, configure, build):
     with_broadcasts = row_counts(build(source))
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})

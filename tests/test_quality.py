@@ -14,7 +14,10 @@ def test_one_mapped_copy_covers_a_hash_and_other_sources_do_not_clash(spark, tab
         project_repositories=[assignment("git/core", "scm"), assignment("git/core", "scr")],
     )
     verdicts = integrity.run_integrity_checks(spark, tables(**rows))
-    assert by_key(verdicts, "check_name", "passed") == {"repo_assignments": True, "identity_coverage": True}
+    assert by_key(verdicts, "check_name", "passed") == {
+        "repo_assignments": True,
+        "identity_coverage": True,
+    }
 
 
 def test_failed_checks_store_their_offenders(spark, tables, tmp_path):
@@ -25,5 +28,6 @@ def test_failed_checks_store_their_offenders(spark, tables, tmp_path):
     integrity.run_integrity_checks(spark, tables(**rows), tmp_path)
     stored = TableStore(spark, tmp_path).snapshot()
     assert by_key(stored.read("identity_coverage_offenders"), "rev", "author_id") == {"hash1": 99}
-    assert by_key(stored.read("repo_assignments_offenders"), "repository_name", "number") == {"git/core": 2}
+    found = by_key(stored.read("repo_assignments_offenders"), "repository_name", "number")
+    assert found == {"git/core": 2}
     assert stored.notes["repo_assignments"] == {"passed": False, "offenders": 1}

@@ -10,7 +10,9 @@ def test_refreshing_commits_replaces_and_adds_but_never_deletes(spark, tables, t
     commit_table(spark, tables(**community(scmlog=old)), tmp_path, dashboard="Old")
     crawl = tables(**community(scmlog=[commit(2), commit(3), commit(4, author_date="2015-01-01")]))
     for _ in range(2):
-        stored = refresh.refresh_commits(spark, crawl, tmp_path, since="2015-10-01", dashboard="New")
+        stored = refresh.refresh_commits(
+            spark, crawl, tmp_path, since="2015-10-01", dashboard="New"
+        )
         assert by_key(stored, "id", "dashboard") == {1: "Old", 2: "New", 3: "New"}
 
 
@@ -50,5 +52,7 @@ def test_reattribution_leaves_a_full_rebuild(spark, tables, tmp_path):
         2: ("insert", None, 0),
         3: ("delete", 0, None),
     }
-    assert row_counts(TableStore(spark, tmp_path).read("commits")) == row_counts(commit_table(spark, corrected))
+    assert row_counts(TableStore(spark, tmp_path).read("commits")) == row_counts(
+        commit_table(spark, corrected)
+    )
     assert refresh.reattribute_commits(spark, corrected, tmp_path).isEmpty()

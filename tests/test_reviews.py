@@ -38,7 +38,9 @@ def test_an_open_review_has_no_end_without_a_retrieval_time(spark, tables):
         review_changes=[change(1, 1, "Upload", "", "2015-01-01")],
         trackers=[{"id": 1, "community": "Alpha"}],
     )
-    assert by_key(jobs.review_table(spark, tables(**rows)), "id", "closed", "timeopen") == {1: (None, None)}
+    assert by_key(jobs.review_table(spark, tables(**rows)), "id", "closed", "timeopen") == {
+        1: (None, None)
+    }
 
 
 def test_events_follow_the_review_number_and_rejects_are_kept(spark, tables, tmp_path):

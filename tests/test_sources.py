@@ -8,7 +8,6 @@ from py4j.protocol import Py4JJavaError
 
 from forgelens.jobs import imports
 from forgelens.jobs import tables as jobs
-from forgelens.operators.frames import literal_rows
 from forgelens.sinks.store import TableStore
 from forgelens.sources import CatalogSource, FrameSource, MissingColumns, open_source
 from forgelens.sources.crawlers import CrawlerSource
@@ -20,7 +19,9 @@ from tests.support.tables import arrow_table, at, commit, community, enrollment
 
 def test_a_missing_column_fails_before_anything_is_written(spark, tables, tmp_path):
     folder = tables(**community())
-    pq.write_table(arrow_table("scmlog", [commit(1)]).drop_columns("rev"), folder / "scmlog.parquet")
+    pq.write_table(
+        arrow_table("scmlog", [commit(1)]).drop_columns("rev"), folder / "scmlog.parquet"
+    )
     with pytest.raises(MissingColumns, match="scmlog lacks the columns: rev"):
         jobs.commit_table(spark, folder, tmp_path)
     assert not list(tmp_path.iterdir())
@@ -36,7 +37,9 @@ def test_an_unreadable_project_table_is_not_taken_for_a_missing_one(spark, table
 
 def test_catalog_tables_are_cast_to_their_declared_types(spark):
     spark.sql("CREATE DATABASE crawl")
-    spark.sql("CREATE TABLE crawl.branches USING parquet AS SELECT 0 AS extra, 'dev' AS NAME, 1 AS id")
+    spark.sql(
+        "CREATE TABLE crawl.branches USING parquet AS SELECT 0 AS extra, 'dev' AS NAME, 1 AS id"
+    )
     source = CatalogSource(spark, "crawl")
     assert source.table("branches").dtypes == [("id", "bigint"), ("name", "string")]
     assert source.optional_table("project_repositories") is None
@@ -62,8 +65,10 @@ def test_normalized_crawler_databases_feed_both_families(spark):
                                     AS t(project_id, data_source, repository_name)""",
         ),
         reviews=database(
-            issues="SELECT 1 id, '9' issue, 'Fix' summary, 7 submitted_by, 'NEW' status, 1 tracker_id",
-            issues_ext_gerrit="SELECT 8 id, 1 issue_id, 'dev' branch, 'u' url, 'I1' change_id, 'core' project",
+            issues="""SELECT 1 id, '9' issue, 'Fix' summary, 7 submitted_by, 'NEW' status,
+                      1 tracker_id""",
+            issues_ext_gerrit="""SELECT 8 id, 1 issue_id, 'dev' branch, 'u' url, 'I1' change_id,
+                                 'core' project""",
             changes=f"""SELECT 1 id, 1 issue_id, 'Upload' field, '1' old_value, '' new_value,
                         7 changed_by, {day} changed_on""",
             trackers=f"SELECT 1 id, {day} + INTERVAL 3 DAYS retrieved_on",
@@ -77,7 +82,9 @@ def test_normalized_crawler_databases_feed_both_families(spark):
                             {day} + INTERVAL 1 DAY `end`""",
         ),
     )
-    commits = by_key(jobs.commit_table(spark, source), "author_name", "org_name", "project_name", "utc_commit")
+    commits = by_key(
+        jobs.commit_table(spark, source), "author_name", "org_name", "project_name", "utc_commit"
+    )
     assert commits == {"Ann": ("Three", "Kernel", at("2015-10-04 23:00"))}
     reviews = by_key(jobs.review_table(spark, source), "uuid", "name", "githash", "timeopen")
     assert reviews == {"bo": (None, "I1", 3)}
@@ -86,7 +93,9 @@ def test_normalized_crawler_databases_feed_both_families(spark):
 @pytest.fixture
 def database(spark, tables) -> JdbcSettings:
     """An in-process database, which opens no port, holding a few tables."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     settings = JdbcSettings(f"jdbc:derby:memory:{uuid4().hex};create=true", "crawl", connections=4)
     folder = tables(
         uidentities=[
@@ -103,7 +112,9 @@ def database(spark, tables) -> JdbcSettings:
     for table in ("uidentities", "enrollments", "actions"):
         rows = open_source(spark, folder).table(table)
         key_type = {"createTableColumnTypes": "UUID VARCHAR(64)"} if "uuid" in rows.columns else {}
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(settings.url, f"crawl.{table}", properties=key_type)
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(
+            settings.url, f"crawl.{table}", properties=key_type
+        )
     return settings
 
 
@@ -136,7 +147,9 @@ def write_dump(folder, *records: str, header: str | None = None) -> str:
     return str(folder)
 
 
-@given(st.lists(st.none() | st.text(',"\\\r\n\t #N\x00\x1bé🧪', max_size=6), min_size=150, max_size=150))
+@given(
+    st.lists(st.none() | st.text(',"\\\r\n\t #N\x00\x1bé🧪', max_size=6), min_size=150, max_size=150)
+)
 @example(["", None, "\\N", '""', " padded ", "a\r\nb\rc", "0000-00-00 00:00:00", "x" * 70_000])
 def test_dumped_messages_survive(spark, tmp_path_factory, messages):
     fields = ("" if text is None else '"' + text.replace('"', '""') + '"' for text in messages)

@@ -32,16 +32,25 @@ def deliver(spark, tmp_path):
 
 def test_only_a_lower_id_that_passes_takes_over_a_hash(deliver, tables):
     first = [commit(5, rev="a"), commit(6, rev="b"), commit(7, rev=None)]
-    late = [commit(1, rev="a"), commit(2, rev="b", author_id=99), commit(8, rev="b"), commit(3, rev=None)]
+    late = [
+        commit(1, rev="a"),
+        commit(2, rev="b", author_id=99),
+        commit(8, rev="b"),
+        commit(3, rev=None),
+    ]
     job = partial(commits.stream_commit_table, source=tables(**community(scmlog=first + late)))
-    assert by_key(deliver(job, scmlog=first).read("commits"), "hash", "id") == {"a": 5, "b": 6, None: 7}
-    assert by_key(deliver(job, scmlog=late).read("commits"), "hash", "id") == {"a": 1, "b": 6, None: 3}
+    store = deliver(job, scmlog=first)
+    assert by_key(store.read("commits"), "hash", "id") == {"a": 5, "b": 6, None: 7}
+    store = deliver(job, scmlog=late)
+    assert by_key(store.read("commits"), "hash", "id") == {"a": 1, "b": 6, None: 3}
 
 
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
 def test_daily_counts_survive_a_crash(deliver, tables, monkeypatch, crash_after_publishing):
     two_accounts = [{"people_id": account, "family": "scm", "uuid": "p1"} for account in (1, 2)]
-    job = partial(commits.stream_daily_commit_counts, source=tables(people_uidentities=two_accounts))
+    job = partial(
+        commits.stream_daily_commit_counts, source=tables(people_uidentities=two_accounts)
+    )
     publish = VersionedFolder.publish
 
     def crash(*arguments) -> None:
@@ -58,22 +67,45 @@ def test_daily_counts_survive_a_crash(deliver, tables, monkeypatch, crash_after_
 
 
 def test_a_closing_may_arrive_before_its_opening(deliver, tables):
-    job = partial(reviews.stream_review_table, source=tables(**community(issues=[issue(1), issue(2)])))
+    job = partial(
+        reviews.stream_review_table, source=tables(**community(issues=[issue(1), issue(2)]))
+    )
     store = deliver(job, review_changes=[change(1, 1, "status", "MERGED", "2015-01-09")])
-    assert by_key(store.read("reviews"), "id", "timeopen", "patchsets") == {1: (None, 1), 2: (None, None)}
-    late = [change(2, 1, "Upload", "", "2015-01-02"), change(3, 1, "Verified", "1", None, old_value="2")]
+    assert by_key(store.read("reviews"), "id", "timeopen", "patchsets") == {
+        1: (None, 1),
+        2: (None, None),
+    }
+    late = [
+        change(2, 1, "Upload", "", "2015-01-02"),
+        change(3, 1, "Verified", "1", None, old_value="2"),
+    ]
     store = deliver(job, review_changes=late)
-    assert by_key(store.read("reviews"), "id", "timeopen", "patchsets") == {1: (7, 2), 2: (None, None)}
+    assert by_key(store.read("reviews"), "id", "timeopen", "patchsets") == {
+        1: (7, 2),
+        2: (None, None),
+    }
 
 
 def test_the_feed_takes_each_event_once_and_quarantines_the_rest(deliver, tables):
-    job = partial(reviews.stream_review_activity_feed, source=tables(**community(issues=[issue(1)])))
+    job = partial(
+        reviews.stream_review_activity_feed, source=tables(**community(issues=[issue(1)]))
+    )
     vote = change(1, 1, "Code-Review", None, "2015-01-01")
     deliver(job, review_changes=[vote, {**vote, "id": 2}, change(3, 1, "Upload", "", "2015-01-01")])
-    unplaced = [{**vote, "id": 5, "changed_on": None}, {**vote, "id": 6, "issue_id": 9}, {**vote, "id": 7, "changed_by": 99}]
+    unplaced = [
+        {**vote, "id": 5, "changed_on": None},
+        {**vote, "id": 6, "issue_id": 9},
+        {**vote, "id": 7, "changed_by": 99},
+    ]
     store = deliver(job, review_changes=[{**vote, "id": 4}, *unplaced])
-    assert row_counts(store.read("feed").select("review", "tag", "name")) == {("1", None, "Person 1"): 1}
-    assert by_key(store.read("quarantine"), "id", "reason") == {5: "no_time", 6: "unknown_issue", 7: "unmapped_actor"}
+    assert row_counts(store.read("feed").select("review", "tag", "name")) == {
+        ("1", None, "Person 1"): 1
+    }
+    assert by_key(store.read("quarantine"), "id", "reason") == {
+        5: "no_time",
+        6: "unknown_issue",
+        7: "unmapped_actor",
+    }
 
 
 def test_a_late_vote_unites_two_sessions(deliver):
@@ -81,10 +113,12 @@ def test_a_late_vote_unites_two_sessions(deliver):
         return change(number, review, "Code-Review", "1", f"2015-03-08 {time}")
 
     def sessions(*votes: dict) -> dict:
-        stored = deliver(accounts.stream_reviewer_sessions, review_changes=list(votes)).read("sessions")
-        return {start.hour: rest for start, rest in by_key(stored, "started", "events", "reviews").items()}
+        store = deliver(accounts.stream_reviewer_sessions, review_changes=list(votes))
+        found = by_key(store.read("sessions"), "started", "events", "reviews")
+        return {start.hour: counts for start, counts in found.items()}
 
-    assert sessions(vote(1, 1, "00:30"), vote(2, 1, "04:30"), vote(3, None, "06:30:01")) == {0: (1, 1), 4: (1, 1), 6: (1, 0)}
+    apart = sessions(vote(1, 1, "00:30"), vote(2, 1, "04:30"), vote(3, None, "06:30:01"))
+    assert apart == {0: (1, 1), 4: (1, 1), 6: (1, 0)}
     assert sessions(vote(4, 2, "02:30")) == {0: (3, 2), 6: (1, 0)}
     assert sessions() == {0: (3, 2), 6: (1, 0)}
 
@@ -103,7 +137,11 @@ def test_unmapped_accounts_are_counted_per_family(deliver, tables):
     source = tables(people_uidentities=[{"people_id": 1, "family": "scr", "uuid": "p1"}])
     job = partial(accounts.stream_unmapped_accounts, source=source)
     deliver(job, scmlog=[commit(1)], review_changes=[change(1, 1, "x", "", None, changed_by=2)])
-    store = deliver(job, scmlog=[commit(2, commit_date="2012-01-01")], review_changes=[change(2, 1, "x", "", None)])
+    store = deliver(
+        job,
+        scmlog=[commit(2, commit_date="2012-01-01")],
+        review_changes=[change(2, 1, "x", "", None)],
+    )
     assert row_counts(store.read("unmapped_accounts")) == {
         ("scm", 1, 2, at("2012-01-01"), at("2015-10-05 12:00")): 1,
         ("scr", 2, 1, None, None): 1,
