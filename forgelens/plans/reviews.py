@@ -144,7 +144,9 @@ def all_events(
         issues = tag_dashboard(issues, dashboard)
     number = ["review", "dashboard"]
     context = lookup(issues, review_rows.select(*number, *_CONTEXT_COLUMNS), number, "left")
-    placed = lookup(activity(source.table("review_changes")), context, "issue_id")
+    # The planner overrates the size of a join's result, and for a modest source it would rather
+    # broadcast the events themselves.
+    placed = lookup(activity(source.table("review_changes")), context.hint("merge"), "issue_id")
     actors = account_profiles(source, "changed_by", "left")
     return lookup(placed, actors, "changed_by").selectExpr(*EVENT_COLUMNS)
 

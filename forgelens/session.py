@@ -27,6 +27,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     SPLIT_SKEWED_JOINS: "true",
+    # Where the smaller side of a join measures small in every partition, don't sort the larger.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A write into a few tables or targets keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # One dashboard run generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     **STATE_SETTINGS,
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -18,6 +18,7 @@ from forgelens.functions.encoding import check_date_format, json_literal, json_r
 from forgelens.session import concurrently
 from forgelens.sinks.versions import VersionedFolder
 
+# A file ends at this many rows, or with the Arrow batch that takes it past this many characters.
 ROWS_PER_FILE = 100_000
 CHARACTERS_PER_FILE = 32 * 2**20
 
@@ -126,20 +127,22 @@ def _documents(ready: DataFrame, layout: ExportFormat) -> DataFrame:
     head, tail = head + "[", layout.line_break(1) + "]" + tail
     max_rows, max_characters = layout.rows_per_file, CHARACTERS_PER_FILE
 
-    def document(lines: list[str]) -> pa.RecordBatch:
-        return pa.record_batch({"text": [head + ",".join(lines) + tail], "rows": [len(lines)]})
+    def document(runs: list[str], rows: int) -> pa.RecordBatch:
+        return pa.record_batch({"text": [head + ",".join(runs) + tail], "rows": [rows]})
 
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lines, characters = [], 0
+        runs, rows = [], 0
         for batch in batches:
-            for line in batch.column(0).to_numpy(zero_copy_only=False):
-                lines.append(line)
-                characters += len(line)
-                if len(lines) == max_rows or characters >= max_characters:
-                    yield document(lines)
-                    lines, characters = [], 0
-        if lines:
-            yield document(lines)
+            lines = batch.column(0).to_numpy(zero_copy_only=False)
+            while len(lines):
+                fitting, lines = lines[: max_rows - rows], lines[max_rows - rows :]
+                runs.append(",".join(fitting))
+                rows += len(fitting)
+                if rows == max_rows or sum(map(len, runs)) >= max_characters:
+                    yield document(runs, rows)
+                    runs, rows = [], 0
+        if runs:
+            yield document(runs, rows)
 
     return ready.select(encoded.alias("line")).mapInArrow(wrap, "text string, rows long")
 
