@@ -1,16 +1,19 @@
 """The network that forms when people review each other's work."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.changes import is_code_review
 from forgelens.operators.graph import both_directions, core_numbers, nearest_seed, page_rank
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, translate
 from forgelens.operators.modularity import detect_communities
+from forgelens.operators.ordered import SortedRows
 from forgelens.plans.identity import with_person
 from forgelens.plans.reviews import issue_submitters
 from forgelens.sources import Source, SourceLike, open_source
-from forgelens.workspace import materialize
+from forgelens.workspace import Intermediate, materialize
 
 
 def review_links(source: Source) -> DataFrame:
@@ -29,21 +32,48 @@ def review_links(source: Source) -> DataFrame:
     )
 
 
-def partnerships(links: DataFrame) -> DataFrame:
-    """Each pair of persons of whom either reviews the other, once in each direction."""
-    return both_directions(links.select("src", "dst")).distinct()
+@dataclass(frozen=True)
+class Network:
+    """``review_links`` between numbered persons, ready to be read many times.
+
+    The algorithms shuffle their nodes in every step, so a 40-character uuid is traded for a number
+    once. Numbers follow the order of the uuids, which keeps "the lowest" the same person.
+    """
+
+    persons: DataFrame
+    links: DataFrame
+
+    @classmethod
+    def of(cls, source: Source) -> "Network":
+        with Intermediate(review_links(source)) as by_uuid:
+            ends = by_uuid.rows.selectExpr("explode(array(src, dst)) AS uuid").distinct()
+            persons = SortedRows.of(ends, by=[], order=["uuid"]).with_position("node").rows
+            persons = materialize(persons.select("uuid", "node"))
+            return cls(persons, materialize(translate(by_uuid.rows, persons, "src", "dst")))
+
+    def partnerships(self) -> DataFrame:
+        """Each pair of persons of whom either reviews the other, once in each direction."""
+        return materialize(both_directions(self.links.select("src", "dst")).distinct())
+
+    def reach(self) -> DataFrame:
+        """The ``count`` of persons whose work each ``node`` reviews, if any."""
+        return self.links.groupBy(F.col("dst").alias("node")).count()
+
+    def per_person(self, nodes: DataFrame, *named: str) -> DataFrame:
+        """Every ``uuid`` with its row of ``nodes``, whose ``named`` columns become uuids too."""
+        described = translate(nodes, self.persons.select("node", "uuid"), *named)
+        return self.persons.join(described, "node", "left")
 
 
 def reviewer_influence(
     spark: SparkSession, source: SourceLike, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
     """Score people by PageRank: standing flows from each submitter to those who review them."""
-    links = materialize(review_links(open_source(spark, source)))
-    reviewed = links.groupBy(F.col("dst").alias("node")).count()
+    network = Network.of(open_source(spark, source))
     return (
-        page_rank(links, iterations, damping)
-        .join(reviewed, "node", "left")
-        .selectExpr("node AS uuid", "score", "coalesce(count, 0) AS reviewed_persons")
+        network.per_person(page_rank(network.links, iterations, damping))
+        .join(network.reach(), "node", "left")
+        .selectExpr("uuid", "score", "coalesce(count, 0) AS reviewed_persons")
     )
 
 
@@ -52,9 +82,9 @@ def review_network_cores(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     Many ``partners`` alone may only mean many passing acquaintances.
     """
-    partners = materialize(partnerships(review_links(open_source(spark, source))))
-    cores = core_numbers(partners)
-    return cores.selectExpr("node AS uuid", "degree AS partners", "int(core) AS core")
+    network = Network.of(open_source(spark, source))
+    cores = network.per_person(core_numbers(network.partnerships()))
+    return cores.selectExpr("uuid", "degree AS partners", "int(core) AS core")
 
 
 def distance_to_maintainers(
@@ -64,20 +94,14 @@ def distance_to_maintainers(
 
     Null marks the members of groups that have no connection to the maintainers at all.
     """
-    links = materialize(review_links(open_source(spark, source)))
-    partners = materialize(partnerships(links))
-    reach = links.groupBy(F.col("dst").alias("node")).count()
-    seeds = reach.orderBy(F.desc("count"), "node").limit(maintainers)
-    return (
-        partners.selectExpr("src AS node")
-        .distinct()
-        .join(nearest_seed(partners, seeds), "node", "left")
-        .selectExpr("node AS uuid", "hops", "seed AS maintainer")
-    )
+    network = Network.of(open_source(spark, source))
+    seeds = network.reach().orderBy(F.desc("count"), "node").limit(maintainers)
+    routes = network.per_person(nearest_seed(network.partnerships(), seeds), "seed")
+    return routes.selectExpr("uuid", "hops", "seed AS maintainer")
 
 
 def review_teams(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Uncover the teams that no chart shows: connected groups who mostly review each other."""
-    links = materialize(review_links(open_source(spark, source)))
-    teams = detect_communities(links)
-    return teams.selectExpr("node AS uuid", "component AS team", "size AS team_size")
+    network = Network.of(open_source(spark, source))
+    teams = network.per_person(detect_communities(network.links), "component")
+    return teams.selectExpr("uuid", "component AS team", "size AS team_size")

@@ -34,6 +34,7 @@ FOLDS = 5
 PRIOR_REVIEWS = 10
 # Most words say nothing. One counts only if its record is this many standard errors off average.
 WORD_EVIDENCE = 3
+MAX_HOURS = 100 * 365 * 24
 
 _SINGLE_TRAITS = {
     "by_submitter": "submitted_by",
@@ -94,7 +95,7 @@ def predict_time_to_merge(
         learn_outcome(update, history, "log_hours", fit_regression)
         new = issues.rows.where(F.col("first_upload") >= moment(cutoff))
         model, described = apply_outcome(update, new, "actual_hours")
-        predicted = F.expm1(F.greatest(model.value(), F.lit(0.0)))
+        predicted = F.greatest(F.lit(0.0), F.least(F.expm1(model.value()), F.lit(MAX_HOURS)))
         estimated = described.withColumn("predicted_hours", predicted).drop(*_KINDS)
         predictions = update.replace("predictions", estimated)
         report_quality(update, "the time-to-merge forecast", **_time_errors(predictions, history))

@@ -7,14 +7,14 @@ folder between steps, which keeps plans short and lets a job outlive its executo
 
 from itertools import count, cycle
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.frames import stack
 from forgelens.operators.joins import lookup
 from forgelens.workspace import Intermediate
 
-CORE_STEPS_PER_WRITE = 3
+MAX_BROADCAST_NODES = 1_000_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -106,28 +106,41 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 def core_numbers(edges: DataFrame) -> DataFrame:
     """``node``, ``degree`` and exact ``core`` number, for distinct edges given in both directions.
 
-    Starting from the degrees, each node repeatedly takes the h-index of its neighbours' values
-    (Montresor et al., "Distributed k-Core Decomposition", 2013). Values only fall, so an
-    unchanged sum means convergence. ``edges`` is read once per step.
+    Starting from the degrees, each node repeatedly takes the h-index of its neighbours' values,
+    until none falls any more (Montresor et al., "Distributed k-Core Decomposition", 2013). Most
+    steps change only a few nodes. Once their neighbours are counted to be few, only the edges of
+    those are looked at again. ``edges`` is read in every step.
     """
+    degrees = edges.groupBy(F.expr("src AS node")).agg(F.count("*").alias("degree"))
+    state = Intermediate(degrees.selectExpr("*", "degree AS core", "true AS fell"), **_unrest())
+    while state.metrics["exposed"]:
+        open_edges = edges
+        if state.metrics["exposed"] <= MAX_BROADCAST_NODES:
+            fallen = state.rows.where("fell").selectExpr("node AS dst")
+            exposed = edges.join(F.broadcast(fallen), "dst", "semi").select("src")
+            open_edges = edges.join(F.broadcast(exposed), "src", "semi")
+        revised = state.rows.join(_h_index(open_edges, state.rows), "node", "left").selectExpr(
+            "node", "degree", "least(core, h_index) AS core", "h_index < core AS fell"
+        )
+        state = state.followed_by(revised, **_unrest())
+    return state.rows.drop("fell")
 
-    def h_index(values: DataFrame) -> DataFrame:
-        # The window sees a histogram: fewer than 2 * sqrt(edges) distinct values can exist.
-        neighbours = values.selectExpr("node AS dst", "core")
-        histogram = lookup(edges, neighbours, "dst").groupBy("src", "core").count()
-        at_least = F.sum("count").over(Window.partitionBy("src").orderBy(F.desc("core")))
-        supported = histogram.select(F.expr("src AS node"), F.least("core", at_least).alias("core"))
-        return supported.groupBy("node").agg(F.expr("max(core) AS core"))
 
-    degrees = edges.groupBy(F.expr("src AS node")).agg(F.count("*").alias("degree"))
-    state = Intermediate(degrees.withColumnRenamed("degree", "core"), total=F.sum("core"))
-    previous_total = None
-    while state.metrics["total"] != previous_total:
-        previous_total, values = state.metrics["total"], state.rows
-        for _ in range(CORE_STEPS_PER_WRITE):
-            values = h_index(values)
-        state = state.followed_by(values, total=F.sum("core"))
-    return degrees.join(state.rows, "node")
+def _unrest() -> dict[str, Column]:
+    """An upper bound on the nodes that have a neighbour whose value just fell."""
+    return {"exposed": F.expr("sum(if(fell, degree, 0))")}
+
+
+def _h_index(edges: DataFrame, values: DataFrame) -> DataFrame:
+    """Per ``node``, the largest h such that h of its neighbours have a ``core`` of at least h.
+
+    The window sees a histogram, and fewer than 2 * sqrt(edges) distinct values can exist.
+    """
+    neighbours = values.selectExpr("node AS dst", "core")
+    histogram = lookup(edges, neighbours, "dst").groupBy("src", "core").count()
+    at_least = "sum(count) OVER (PARTITION BY src ORDER BY core DESC)"
+    supported = histogram.selectExpr("src AS node", f"least(core, {at_least}) AS supported")
+    return supported.groupBy("node").agg(F.expr("max(supported) AS h_index"))
 
 
 def nearest_seed(edges: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -38,6 +38,14 @@ def lookup(
     return rows.join(entries.drop(*keys), matches, how).drop(*aliases.values())
 
 
+def translate(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
+    """Replace the values of these columns: ``dictionary``'s first column by its second."""
+    for column in columns:
+        translated = lookup(rows, dictionary.toDF(column, "_translation"), column)
+        rows = translated.drop(column).withColumnRenamed("_translation", column)
+    return rows
+
+
 def with_each(owners: DataFrame, details: DataFrame, on: str) -> DataFrame:
     """A left join from unique ``owners`` to their ``details``, of which one may have very many.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgelens.operators.frames import stack
 from forgelens.operators.graph import both_directions, with_component
-from forgelens.operators.joins import lookup
+from forgelens.operators.joins import lookup, translate
 from forgelens.workspace import Intermediate, materialize
 
 MIN_GAIN = 0.005
@@ -31,14 +31,14 @@ def detect_communities(edges: DataFrame) -> DataFrame:
     moves = membership
     while gain >= MIN_GAIN:
         with graph:
-            graph = _prepare(_relabel(graph.rows, moves, "src", "dst"))
+            graph = _prepare(translate(graph.rows, moves, "src", "dst"))
         moves, gain = _local_moves(graph)
-        membership = _relabel(membership, moves, "community")
+        membership = translate(membership, moves, "community")
     graph.discard()
 
     membership = materialize(membership)
     ends = edges.selectExpr("src", "dst", "src AS here", "dst AS there")
-    inside = _relabel(ends, membership, "here", "there").where("here = there")
+    inside = translate(ends, membership, "here", "there").where("here = there")
     return with_component(membership.select("node"), "node", inside)
 
 
@@ -105,11 +105,3 @@ def _sweep(graph: Intermediate, nodes: DataFrame) -> Intermediate:
         modularity=F.expr("round(coalesce(sum(part), 0), 9)"),
         restless=F.expr("count_if(wanted != community)"),
     )
-
-
-def _relabel(rows: DataFrame, moves: DataFrame, *columns: str) -> DataFrame:
-    """Replace the nodes in these columns by their communities."""
-    for column in columns:
-        labels = moves.selectExpr(f"node AS {column}", "community AS _label")
-        rows = lookup(rows, labels, column).drop(column).withColumnRenamed("_label", column)
-    return rows

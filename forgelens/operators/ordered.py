@@ -118,4 +118,4 @@ class SortedRows:
     def _with_carry(self, carried: DataFrame) -> DataFrame:
         """Attach the state of the groups that were cut: at most two rows per slice."""
         joined = join_null_safe(self._current, F.broadcast(carried), ["_slice", *self.by], "left")
-        return joined.repartitionById(self._slices, "_slice")
+        return joined.repartitionById(max(self._slices, 2), "_slice")

@@ -23,18 +23,19 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-DEFAULT_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+RUNTIME_SETTINGS = {
     SPLIT_SKEWED_JOINS: "true",
     # Where the smaller side of a join measures small in every partition, don't sort the larger.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A write into a few tables or targets keeps a file open for each instead of sorting its rows.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
+    **STATE_SETTINGS,
+}
+
+STARTUP_SETTINGS = {
     # One dashboard run generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    **STATE_SETTINGS,
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -43,18 +44,24 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings; ``settings`` add to them or override them."""
+    """Start a session with the recommended settings, which ``settings`` extend or override.
+
+    Runtime settings also give way to those of the cluster and of ``spark-submit``.
+    """
     builder = SparkSession.builder.appName("forgelens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key in RUNTIME_SETTINGS:
+        set_if_unset(spark, key)
+    return spark
 
 
 def set_if_unset(spark: SparkSession, key: str) -> bool:
     """Give a runtime setting its recommended value, unless the session's owner chose one."""
     is_unset = spark.conf.get(key, None) is None
     if is_unset:
-        spark.conf.set(key, DEFAULT_SETTINGS[key])
+        spark.conf.set(key, RUNTIME_SETTINGS[key])
     return is_unset
 
 

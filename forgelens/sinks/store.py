@@ -17,15 +17,21 @@ from forgelens.sinks.versions import VersionedFolder
 from forgelens.sources import MissingTable, Source
 from forgelens.workspace import output_folder
 
+# Loads are merged once there are more than so many, or once a read could scan more than so many
+# rows for each that it returns.
 MAX_LOADS = 12
+MAX_READ_OVERHEAD = 3
+
 _DELETED = "_deleted"
 
 
 @dataclass
 class _Load:
+    """The files of one write, and those of its partitions that have not been dropped since."""
+
     folder: str
     rows: int
-    dropped_partitions: list[str] = field(default_factory=list)
+    partitions: list[str] | None = None
 
 
 @dataclass
@@ -40,6 +46,16 @@ class _Table:
         fields = {**self.columns, _DELETED: "boolean"}
         return ", ".join(f"`{name}` {kind}" for name, kind in fields.items())
 
+    def first_load_to_merge(self) -> int | None:
+        """Where a merge should start, if one is due. Large loads wait until outweighed."""
+        sizes = [load.rows for load in self.loads]
+        if self.key and sum(sizes) > MAX_READ_OVERHEAD * max(sizes, default=0):
+            return 0
+        if len(sizes) <= MAX_LOADS:
+            return None
+        outweighed = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
+        return next(outweighed, len(sizes) - 2)
+
 
 class Snapshot:
     """The tables of a store, and the notes that jobs keep with them, as of one version."""
@@ -79,9 +95,10 @@ class Snapshot:
 
     def _read_load(self, table: _Table, load: _Load) -> DataFrame:
         rows = self.spark.read.schema(table.file_schema).parquet(self._folder / load.folder)
-        if load.dropped_partitions:
-            rows = rows.where(~F.col(table.partition_by).isin(load.dropped_partitions))
-        return rows.selectExpr(*table.columns, _DELETED) if table.partition_by else rows
+        if not table.partition_by:
+            return rows
+        in_force = rows.where(F.col(table.partition_by).isin(load.partitions))
+        return in_force.selectExpr(*table.columns, _DELETED)
 
 
 class Update(Snapshot):
@@ -95,16 +112,10 @@ class Update(Snapshot):
         super().__init__(folder)
         self.written: dict[str, int] = {}
 
-    def replace(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: str | Sequence[str] = (),
-        partition_by: str | None = None,
-    ) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, key: str | Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table. Name its ``key`` if it will be upserted later."""
         self.drop(name)
-        return self._add(name, rows, column_names(key), partition_by)
+        return self._add(name, rows, column_names(key), None)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that has no key."""
@@ -121,6 +132,7 @@ class Update(Snapshot):
         """Let each row replace the stored row with its key, or add it.
 
         ``deleted`` lists keys to remove. No key may occur twice in ``rows`` and ``deleted``.
+        ``partition_by`` must be a text column of the key with few values: the manifest lists them.
         """
         return self._add(name, rows, column_names(key), partition_by, deleted)
 
@@ -150,7 +162,8 @@ class Update(Snapshot):
         for table in self._tables.values():
             if table.partition_by:
                 for load in table.loads:
-                    load.dropped_partitions = sorted(values.union(load.dropped_partitions))
+                    load.partitions = sorted(set(load.partitions) - values)
+                table.loads = [load for load in table.loads if load.partitions]
 
     def _add(
         self,
@@ -180,25 +193,20 @@ class Update(Snapshot):
         self.written[name] = load.rows
         if load.rows:
             table.loads.append(load)
-        if len(table.loads) > MAX_LOADS:
-            self._merge_recent_loads(name, table)
+        if (start := table.first_load_to_merge()) is not None:
+            merged = self._latest(table, table.loads[start:])
+            if start == 0:
+                merged = merged.where(F.isnull(_DELETED))
+            table.loads[start:] = [self._write(name, table, merged)]
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> _Load:
-        folder = self._folder.new_data_folder(name)
-        observation = Observation()
-        counted = rows.observe(observation, F.expr("count(1) AS rows"))
-        counted.write.parquet(self._folder / folder, partitionBy=table.partition_by)
-        return _Load(folder, observation.get["rows"])
-
-    def _merge_recent_loads(self, name: str, table: _Table) -> None:
-        """Keep reads cheap. A load is rewritten only once the later ones together outweigh it."""
-        sizes = [load.rows for load in table.loads]
-        outweighed = (i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]))
-        start = min(next(outweighed, len(sizes)), len(sizes) - 2)
-        merged = self._latest(table, table.loads[start:])
-        if start == 0:
-            merged = merged.where(F.isnull(_DELETED))
-        table.loads[start:] = [self._write(name, table, merged)]
+        folder, observation = self._folder.new_data_folder(name), Observation()
+        facts = [F.count("*").alias("rows")]
+        if table.partition_by:
+            facts.append(F.collect_set(table.partition_by).alias("partitions"))
+        observed = rows.observe(observation, *facts)
+        observed.write.parquet(self._folder / folder, partitionBy=table.partition_by)
+        return _Load(folder, **observation.get)
 
     def _publish(self) -> None:
         tables = {name: asdict(self._tables[name]) for name in self.tables}

@@ -83,7 +83,9 @@ def peel(adjacent: dict) -> dict:
     return cores
 
 
-def test_cores(spark, sample_folder):
+def test_cores(spark, sample_folder, monkeypatch):
+    # Low enough that the first steps take in the whole graph, and only the last ones a part.
+    monkeypatch.setattr(graph, "MAX_BROADCAST_NODES", 2_000)
     cores = by_key(network.review_network_cores(spark, sample_folder), "uuid", "partners", "core")
     assert cores == peel(neighbours(sql_rows(sample_folder, LINKS)))
 

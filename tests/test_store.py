@@ -73,3 +73,25 @@ def test_an_upsert_must_fit_the_stored_table(store, pairs):
         assert update.read("t").count() == 0
         with pytest.raises(ValueError, match="other columns"):
             update.upsert("t", pairs({}).drop("value"), key="id")
+
+
+def test_repeated_full_upserts_do_not_pile_up(store, pairs):
+    for run in range(5):
+        with store.update() as update:
+            update.upsert("t", pairs({1: f"run {run}"}), key="id")
+    assert by_key(store.read("t"), "id", "value") == {1: "run 4"}
+    loads = {file.rsplit("/", 1)[0] for file in store.read("t").inputFiles()}
+    assert len(loads) <= store_module.MAX_READ_OVERHEAD
+
+
+def test_dropped_partitions_vanish_and_then_free_their_files(store, pairs):
+    with store.update() as update:
+        update.upsert("t", pairs({1: "a", 2: "b"}), key=["value", "id"], partition_by="value")
+    with store.update() as update:
+        update.drop_partitions(["a", "unknown"])
+    assert by_key(store.read("t"), "id", "value") == {2: "b"}
+    assert store.folder.unused_folders() == []
+    with store.update() as update:
+        update.drop_partitions(["b"])
+    assert store.read("t").isEmpty()
+    assert len(store.folder.unused_folders()) == 1
