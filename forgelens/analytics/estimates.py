@@ -16,10 +16,11 @@ from forgelens.sources import Source, SourceLike, open_source
 DISTINCT_SKETCH_BITS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 2_000
-# A sketch that tracks this many accounts misjudges none by more than 0.022% of all rows.
+# A sketch that tracks this many accounts miscounts none by more than 0.022% of all rows.
 TRACKED_ACCOUNTS = 10_000
 # So reporting from 0.075% finds every account that has 0.1%, and none that has under 0.05%.
 BUSY_SHARE = 0.00075
+MERGE_BRANCHES = 512
 
 
 def approx_active_authors(
@@ -90,16 +91,23 @@ def approx_vote_delay_percentiles(spark: SparkSession, source: SourceLike) -> Da
 def approx_busiest_accounts(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Spot the accounts, usually bots, that make a thousandth or more of a year's review events.
 
-    Each task sends one frequent-items sketch per year instead of a count per account.
+    Each task sends one frequent-items sketch per year instead of a count per account. They merge
+    in two steps, so that no single task has to read the sketches of all others.
     """
     changes = open_source(spark, source).table("review_changes")
-    candidates = int(2 / BUSY_SHARE)
+    merged = f"approx_top_k_combine(sketch, {TRACKED_ACCOUNTS})"
     years = (
         changes.dropna(subset=["changed_by", "changed_on"])
-        .groupBy(F.year("changed_on").alias("year"))
+        .withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy(F.year("changed_on").alias("year"), "branch")
         .agg(
-            F.expr(f"approx_top_k(changed_by, {candidates}, {TRACKED_ACCOUNTS}) AS busiest"),
-            F.count("*").alias("year_events"),
+            F.expr(f"approx_top_k_accumulate(changed_by, {TRACKED_ACCOUNTS}) AS sketch"),
+            F.count("*").alias("events"),
+        )
+        .groupBy("year")
+        .agg(
+            F.expr(f"approx_top_k_estimate({merged}, {int(2 / BUSY_SHARE)}) AS busiest"),
+            F.sum("events").alias("year_events"),
         )
     )
     accounts = years.selectExpr("year", "inline(busiest) AS (changed_by, events)", "year_events")

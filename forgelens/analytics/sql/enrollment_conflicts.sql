@@ -4,7 +4,7 @@ WITH periods AS (
     SELECT uuid, bound AS from_date, lead(bound) OVER (PARTITION BY uuid ORDER BY bound) AS to_date
     FROM (SELECT uuid, start_date AS bound FROM periods UNION SELECT uuid, end_date FROM periods)
     QUALIFY to_date IS NOT NULL
-), judged AS (
+), classified AS (
     SELECT *, CASE (SELECT count(*) FROM (
                         SELECT DISTINCT organization_id FROM periods e
                         WHERE e.uuid = p.uuid AND start_date <= from_date AND from_date < end_date))
@@ -13,7 +13,7 @@ WITH periods AS (
 ), runs AS (
     SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY from_date)
               - row_number() OVER (PARTITION BY uuid, kind ORDER BY from_date) AS run
-    FROM judged
+    FROM classified
 ), stretches AS (
     SELECT uuid, kind, min(from_date) AS from_date, max(to_date) AS to_date
     FROM runs WHERE kind != 'fine' GROUP BY uuid, kind, run

@@ -128,6 +128,9 @@ def build_named_dashboards(
     if skipped := [name for name in outcomes if name not in known]:
         log.warning("no such dashboards: %s", ", ".join(skipped))
     wanted = [known[name] for name in outcomes if name in known]
+    others = {name.lower() for name in known if name not in outcomes}
+    if delete_old and (shared := [c.name for c in wanted if c.name.lower() in others]):
+        raise ValueError(f"emptying the targets of {shared} would empty other dashboards too")
     store = job_store(spark, output, "dashboards")
     build_dashboards(store, wanted, since=since, delete_old=delete_old)
 
@@ -190,7 +193,10 @@ class _Build:
     ):
         self._store, self._delete_old, self._on_stored = store, delete_old, on_stored
         arguments = {
-            "dashboards": sorted(community.name for community in communities),
+            "dashboards": {
+                c.name: [source and source.location for source in (c.commits, c.reviews)]
+                for c in communities
+            },
             "since": since and parse_moment(since).isoformat(),
             "delete_old": delete_old,
         }

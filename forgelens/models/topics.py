@@ -85,7 +85,7 @@ def _vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
 
 
 def _learn(documents: DataFrame, topics: int, path: str) -> LocalLDAModel:
-    """Fit on all documents in every pass, save the model, and return the saved copy."""
+    """Fit with batches as large as the corpus, save the model, and return the saved copy."""
     learner = LDA(k=topics, maxIter=PASSES, subsamplingRate=1.0, learningOffset=1.0, seed=1)
     learner.fit(documents).save(path)
     return LocalLDAModel.load(path)

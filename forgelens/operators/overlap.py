@@ -107,7 +107,7 @@ def overlapping_sets(members: DataFrame) -> DataFrame:
 def _pair_up(rows: DataFrame, on: str, is_left: Column) -> DataFrame:
     """Join rows to the rows with the same key, as columns suffixed ``_a`` and ``_b``.
 
-    Adaptive execution judges skew by input size and would overlook a join that multiplies. So
+    Adaptive execution tells skew by input size and would overlook a join that multiplies. So
     the pairs of a large key are cut into square tiles, and each tile is a join key of its own.
     """
     counted = rows.groupBy(on).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"))

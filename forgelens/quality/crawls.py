@@ -66,7 +66,7 @@ def check_review_status(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List the issues whose status contradicts their own history, and so need crawling again.
 
     ``expected`` follows the last merge, abandonment or restoration, and is ``OPEN`` without one.
-    An issue without any dated event is not judged.
+    An issue without any dated event is passed over.
     """
     source = open_source(spark, source)
     is_turn = "field = 'status' AND new_value IN ('MERGED', 'ABANDONED', 'RESTORED')"

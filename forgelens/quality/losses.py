@@ -65,9 +65,9 @@ def commit_drop_reasons(spark: SparkSession, source: SourceLike) -> DataFrame:
 
     ``kept_id`` is the row that stands for the same hash there; null means the commit is lost.
     """
-    judged = materialize(_with_failed_rule(open_source(spark, source)))
+    checked = materialize(_with_failed_rule(open_source(spark, source)))
     # Inside a struct, a missing hash is a key like any other.
-    keyed = judged.withColumn("commit", F.struct("rev"))
+    keyed = checked.withColumn("commit", F.struct("rev"))
     kept = keyed.where("reason IS NULL").groupBy("commit").agg(F.min("id").alias("kept_id"))
     return (
         lookup(keyed, kept, "commit", "left")

@@ -217,7 +217,7 @@ class TableStore(Source):
     """A folder of stored tables. It is a source too, so imported tables can feed any job."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark)
+        super().__init__(spark, str(path))
         self.folder = VersionedFolder(spark, path)
 
     def snapshot(self) -> Snapshot:

@@ -19,10 +19,12 @@ class Source(ABC):
     """A place that holds input tables.
 
     Each table is opened once, so all plans built from one source object see the same files.
+    ``location`` tells sources apart in the records of a run, and never holds credentials.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
+        self.location = location
         self._opened: dict[str, DataFrame] = {}
 
     @abstractmethod
@@ -62,7 +64,7 @@ class ParquetSource(Source):
     """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str | PathLike):
-        super().__init__(spark)
+        super().__init__(spark, str(folder))
         self.folder = Folder(spark, folder)
 
     def read(self, name: str) -> DataFrame:
@@ -83,7 +85,7 @@ class CatalogSource(Source):
     """The tables of one database in the session's catalog."""
 
     def __init__(self, spark: SparkSession, database: str):
-        super().__init__(spark)
+        super().__init__(spark, f"catalog {database}")
         self.database = database
 
     def read(self, name: str) -> DataFrame:
@@ -99,7 +101,7 @@ class FrameSource(Source):
     def __init__(
         self, spark: SparkSession, tables: Mapping[str, DataFrame], fallback: Source | None = None
     ):
-        super().__init__(spark)
+        super().__init__(spark, f"frames over {fallback.location}" if fallback else "frames")
         self._tables = dict(tables)
         self._fallback = fallback
 

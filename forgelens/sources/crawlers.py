@@ -26,7 +26,8 @@ class CrawlerSource(Source):
         reviews: Source | None = None,
         projects: Source | None = None,
     ):
-        super().__init__(identities.spark)
+        given = filter(None, [identities, commits, reviews, projects])
+        super().__init__(identities.spark, ", ".join(database.location for database in given))
         self.community = community
         self._databases = {
             "identities": identities,

@@ -81,8 +81,8 @@ def stream_review_activity_feed(
 
     def apply(batch: Batch) -> None:
         placed = lookup(batch.rows, issues, "issue_id", "left")
-        judged = lookup(placed, actors, "changed_by", "left").withColumn("reason", reason)
-        batch.update.route(judged, F.expr("if(reason IS NULL, 'feed', 'quarantine')"), _FEED_TABLES)
+        tested = lookup(placed, actors, "changed_by", "left").withColumn("reason", reason)
+        batch.update.route(tested, F.expr("if(reason IS NULL, 'feed', 'quarantine')"), _FEED_TABLES)
 
     events = with_novelty(reviews.activity(changes), _EVENT, F.min("id").alias("id"))
     return keep_current(events.where("is_new"), output, apply, every=every)

@@ -140,3 +140,9 @@ def test_each_community_exports_its_own_rows_to_its_own_folder(spark, tables, tm
     assert by_key(alpha.read("scm-commits"), "id", "repo") == {1: 1}
     assert by_key(beta.read("scm-commits"), "id", "repo") == {2: 2}
     assert by_key(alpha.read("scr-reviews"), "id", "dashboard") == {1: "Alpha"}
+
+
+def test_delete_old_refuses_a_target_that_another_dashboard_shares(spark, tables, tmp_path):
+    source = tables(repositories=[{"id": 1, "community": "One"}, {"id": 2, "community": "ONE"}])
+    with pytest.raises(ValueError, match="other dashboards"):
+        many.build_named_dashboards(spark, source, tmp_path, names=["One"], delete_old=True)

@@ -7,6 +7,7 @@ from collections import Counter
 from forgelens.analytics import estimates
 from forgelens.plain_sql import expand
 from forgelens.sinks.store import TableStore
+from forgelens.sources import open_source
 from tests.support.compare import by_key, row_counts, sql_rows
 from tests.support.tables import change, commit, community
 
@@ -78,7 +79,9 @@ def test_busy_accounts_stand_out_from_more_than_the_sketch_can_hold(spark, table
         change(-1, 1, "Verified", "1", None),
         change(-2, 1, "x", "", "2014-01-01", changed_by=None),
     ]
-    found = estimates.approx_busiest_accounts(spark, tables(review_changes=changes))
+    source = open_source(spark, tables(review_changes=changes))
+    spread = source.with_tables(review_changes=source.table("review_changes").repartition(3))
+    found = estimates.approx_busiest_accounts(spark, spread)
     total, truth = len(accounts), Counter(accounts)
     reported = by_key(found, "changed_by", "events", "year_events")
     busy = {account for account, events in truth.items() if events >= 0.001 * total}
