@@ -13,7 +13,7 @@ from forgelens.functions.encoding import check_date_format
 from forgelens.functions.times import Moment, parse_moment
 from forgelens.jobs.indexes import publish
 from forgelens.jobs.reports import commit_exports, review_exports
-from forgelens.plans.commits import numbered_authors, wide_commits
+from forgelens.plans.commits import active_orgs, numbered_authors, wide_commits
 from forgelens.plans.repos import dashboard_repos
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
@@ -168,8 +168,10 @@ def _commit_family(source: Source, dashboard: Dashboard, keep: _Keep) -> _Family
         lambda: keep("repo", dashboard_repos(source, dashboard.name)),
         lambda: numbered_authors(source, **options) if dashboard.exports else None,
     )
-    exports = commit_exports(source, commits, persons) if dashboard.exports else {}
-    return _Family({"commit": commits, "repo": repos}, exports)
+    documents = {"commit": commits, "repo": repos}
+    if not dashboard.exports:
+        return _Family(documents, {})
+    return _Family(documents, commit_exports(commits, persons, active_orgs(source), repos))
 
 
 def _review_family(source: Source, dashboard: Dashboard, keep: _Keep) -> _Family:

@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from forgelens.functions.times import Moment
 from forgelens.operators.joins import lookup
 from forgelens.plans import commits
-from forgelens.plans.repos import repos
+from forgelens.plans.repos import REPO_COLUMNS, repos
 from forgelens.plans.reviews import REVIEW_COLUMNS, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
 from forgelens.sinks.exports import Export, ExportFormat, Report
-from forgelens.sources import Source, SourceLike, open_source
+from forgelens.sources import SourceLike, open_source
 from forgelens.workspace import output_folder
 
 
-def commit_exports(source: Source, commit_rows: DataFrame, persons: DataFrame) -> dict[str, Export]:
-    """The five exports of a commit dashboard, given its unique commits and numbered authors."""
+def commit_exports(
+    commit_rows: DataFrame, persons: DataFrame, orgs: DataFrame, repo_rows: DataFrame
+) -> dict[str, Export]:
+    """The five exports of a commit dashboard: packed commits, and all that they point into."""
     return {
         "scm-commits": Export(commits.pack_commits(commit_rows, persons), order=["date", "id"]),
         "scm-messages": Export(
@@ -26,8 +28,8 @@ def commit_exports(source: Source, commit_rows: DataFrame, persons: DataFrame) -
             order=["author_date", "id"],
             columns=commits.commit_messages(commit_rows).columns,
         ),
-        "scm-orgs": Export(commits.active_orgs(source), order=["org_id", "org_name"]),
-        "scm-repos": Export(repos(source), order=["repo_id"]),
+        "scm-orgs": Export(orgs, order=["org_id", "org_name"]),
+        "scm-repos": Export(repo_rows, order=["repo_id"], columns=REPO_COLUMNS),
         "scm-persons": Export(persons, order=["id"]),
     }
 
@@ -54,7 +56,9 @@ def export_commit_report(
     source = open_source(spark, source)
     report = Report(spark, output_folder(spark, output, "commit_report"))
     unique, persons = commits.commits_and_authors(source, all_branches=all_branches, since=since)
-    report.write(commit_exports(source, unique, persons), layout)
+    report.write(
+        commit_exports(unique, persons, commits.active_orgs(source), repos(source)), layout
+    )
     return unpack_commit_report(report)
 
 

@@ -31,11 +31,12 @@ def lookup(
     set_if_unset(rows.sparkSession, SPLIT_SKEWED_JOINS)
     keys = column_names(on)
     aliases = {key: f"_entry_{key}" for key in keys}
-    entries = entries.withColumns({aliases[key]: F.expr(f"greatest({key}, {key})") for key in keys})
-    matches = F.expr(" AND ".join(f"{key} = {aliases[key]}" for key in keys))
+    hidden = (f"greatest({key}, {key}) AS {alias}" for key, alias in aliases.items())
+    entries = entries.selectExpr(f"* EXCEPT ({', '.join(keys)})", *hidden)
+    matches = F.expr(" AND ".join(f"{key} = {alias}" for key, alias in aliases.items()))
     if where is not None:
         matches &= where
-    return rows.join(entries.drop(*keys), matches, how).drop(*aliases.values())
+    return rows.join(entries, matches, how).drop(*aliases.values())
 
 
 def translate(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:

@@ -63,16 +63,18 @@ def join_periods(
 def periods_in_use(
     points: DataFrame, periods: DataFrame, on: str, at: str, *, crowded: bool
 ) -> DataFrame:
-    """The periods that cover at least one point of their key, with repeats."""
-    points = points.select(on, at)
+    """The periods that cover at least one point of their key, with repeats.
+
+    Any further columns of the points come along, as groups within which to ask that question.
+    """
     if not crowded:
         return lookup(points, periods, on, where=covers(at)).drop(at)
     cells, visits = _cells_and_visits(points, periods, on, at)
     # A cell of a crowded key lies wholly inside its periods, so one visitor speaks for all.
-    witnesses = visits.groupBy(on, "_cell", F.when(F.isnull("_crowded"), F.col(at))).agg(
-        F.min(at).alias(at)
-    )
-    return lookup(witnesses, cells, [on, "_cell"], where=covers(at)).select(*periods.columns)
+    own_time = F.when(F.isnull("_crowded"), F.col(at)).alias("_time")
+    witnesses = visits.groupBy(*points.drop(at).columns, "_cell", own_time).agg(F.min(at).alias(at))
+    in_use = lookup(witnesses, cells, [on, "_cell"], where=covers(at))
+    return in_use.drop(at, "_time", "_cell", "_crowded")
 
 
 def _crowded_keys(periods: DataFrame, on: str) -> DataFrame:

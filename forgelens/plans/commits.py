@@ -121,7 +121,7 @@ def unique_commits(
     share one shuffle; one more finds author and employer, and a last one picks among copies.
     """
     source.require(*ATTRIBUTION_TABLES)
-    log = commit_log(source, since).select(
+    log = _in_dashboard(commit_log(source, since), source, dashboard).select(
         "id",
         "author_id",
         "author_date",
@@ -132,8 +132,9 @@ def unique_commits(
         F.col("rev").alias("hash"),
         tz_hour("author_date_tz").alias("tz"),
         F.col("repository_id").alias("repo_id"),
+        "dashboard",
     )
-    landed = _in_dashboard(log, source, dashboard).join(commit_branches(source, all_branches), "id")
+    landed = log.join(commit_branches(source, all_branches), "id")
     if line_counts:
         lines = source.table("commits_lines").withColumnRenamed("commit_id", "id")
         landed = landed.join(lines, "id", "left")
@@ -166,9 +167,13 @@ def wide_commits(
 
 
 def commit_authors(
-    source: Source, *, all_branches: bool = False, since: Moment | None = None
+    source: Source,
+    *,
+    all_branches: bool = False,
+    since: Moment | None = None,
+    dashboard: Scope = DEFAULT_DASHBOARD,
 ) -> DataFrame:
-    """The profiles of everyone with a commit, whether or not their enrollments let it through.
+    """Per dashboard, the profile of everyone with a commit, even one outside their enrollments.
 
     Over all branches any action will do, even one on a branch that is not on record.
     """
@@ -176,16 +181,21 @@ def commit_authors(
         touching = source.table("actions").selectExpr("commit_id AS id").distinct()
     else:
         touching = commit_branches(source, all_branches=False)
-    log = commit_log(source, since).join(touching, "id", "semi")
-    return identity.persons_behind(log, source, "author_id")
+    log = _in_dashboard(commit_log(source, since), source, dashboard).join(touching, "id", "semi")
+    return identity.persons_behind(log, source, "author_id", "dashboard")
 
 
 def numbered_authors(
     source: Source, *, all_branches: bool = False, since: Moment | None = None
 ) -> DataFrame:
-    """``commit_authors`` with an ``id`` from 0 in order of ``uuid``, valid within one export."""
-    authors = commit_authors(source, all_branches=all_branches, since=since)
-    return SortedRows.of(authors, by=[], order=["uuid"]).with_position("id").rows
+    """The ``commit_authors`` of a whole source, numbered."""
+    return number_persons(commit_authors(source, all_branches=all_branches, since=since))
+
+
+def number_persons(persons: DataFrame) -> DataFrame:
+    """Profiles with an ``id`` from 0 in order of ``uuid``. It holds within one export only."""
+    profiles = persons.select("uuid", "name", "bot")
+    return SortedRows.of(profiles, by=[], order=["uuid"]).with_position("id").rows
 
 
 def commits_and_authors(
@@ -201,22 +211,33 @@ def commits_and_authors(
 
 
 def active_orgs(source: Source) -> DataFrame:
-    """The placeholder organization, and each real one whose people committed while enrolled.
+    """The organizations that a dashboard over the whole source lists."""
+    return with_unknown_org(committing_orgs(source))
+
+
+def committing_orgs(source: Source, dashboard: Scope = DEFAULT_DASHBOARD) -> DataFrame:
+    """Per dashboard, the organizations whose people committed while enrolled.
 
     Every copy of every commit on any known branch counts, and so does every overlapping
     enrollment. The list therefore suits a dashboard with any branch or date options.
     """
-    log = source.table("scmlog").join(commit_branches(source, all_branches=True), "id", "semi")
+    log = _in_dashboard(commit_log(source), source, dashboard)
+    landed = log.join(commit_branches(source, all_branches=True), "id", "semi")
     authors = identity.account_profiles(source, "author_id", "inner")
     in_use = periods_in_use(
-        lookup(log, authors, "author_id"),
+        lookup(landed, authors, "author_id").select("uuid", "commit_date", "dashboard"),
         identity.employments(source).dropna(subset=list(UNKNOWN_ORG)),
         on="uuid",
         at="commit_date",
         crowded=identity.has_crowded_employments(source),
     )
-    real = in_use.select(*UNKNOWN_ORG).distinct()
-    return stack([literal_rows(source.spark, [UNKNOWN_ORG.values()], real.schema), real])
+    return in_use.select(*UNKNOWN_ORG, "dashboard").distinct()
+
+
+def with_unknown_org(orgs: DataFrame) -> DataFrame:
+    """Put the placeholder, at which unaffiliated commits point, before a list of organizations."""
+    real = orgs.select(*UNKNOWN_ORG)
+    return stack([literal_rows(orgs.sparkSession, [UNKNOWN_ORG.values()], real.schema), real])
 
 
 def pack_commits(commits: DataFrame, persons: DataFrame) -> DataFrame:
@@ -236,4 +257,4 @@ def _in_dashboard(log: DataFrame, source: Source, dashboard: Scope) -> DataFrame
     if not isinstance(dashboard, PerCommunity):
         return tag_dashboard(log, dashboard)
     repositories = tag_dashboard(source.table("repositories"), dashboard)
-    return lookup(log, repositories.selectExpr("id AS repo_id", "dashboard"), "repo_id")
+    return lookup(log, repositories.selectExpr("id AS repository_id", "dashboard"), "repository_id")

@@ -41,10 +41,10 @@ def account_profiles(source: Source, account: str, how: str) -> DataFrame:
     return lookup(account_owners(source, account), profiles(source), "uuid", how)
 
 
-def persons_behind(rows: DataFrame, source: Source, account: str) -> DataFrame:
-    """The profiles of the known persons who own an account that occurs in ``rows``."""
-    owners = with_person(rows.select(account).distinct(), source, account)
-    return profiles(source).join(owners.select("uuid").distinct(), "uuid", "semi")
+def persons_behind(rows: DataFrame, source: Source, account: str, *per: str) -> DataFrame:
+    """The profiles of the known owners of the accounts in ``rows``, once ``per`` these columns."""
+    owners = with_person(rows.select(account, *per).distinct(), source, account)
+    return owners.select("uuid", *per).distinct().join(profiles(source), "uuid")
 
 
 def employments(source: Source) -> DataFrame:

@@ -1,7 +1,7 @@
 import pytest
 
 from forgelens.dashboards import many
-from forgelens.dashboards.delivery import export_community
+from forgelens.dashboards.delivery import community_report, export_all_dashboards
 from forgelens.dashboards.single import Dashboard, run_dashboard
 from forgelens.sinks.exports import Report
 from forgelens.sinks.store import TableStore
@@ -135,8 +135,8 @@ def test_separate_sources_may_reuse_ids_but_not_targets(spark, tables, tmp_path)
 
 
 def test_each_community_exports_its_own_rows_to_its_own_folder(spark, tables, tmp_path):
-    communities = many.find_communities(open_source(spark, tables(**ROWS)))
-    alpha, beta = (Report(spark, export_community(spark, each, tmp_path)) for each in communities)
+    export_all_dashboards(spark, tables(**ROWS), tmp_path)
+    alpha, beta = (community_report(spark, tmp_path, name) for name in ("Alpha", "Beta"))
     assert by_key(alpha.read("scm-commits"), "id", "repo") == {1: 1}
     assert by_key(beta.read("scm-commits"), "id", "repo") == {2: 2}
     assert by_key(alpha.read("scr-reviews"), "id", "dashboard") == {1: "Alpha"}
