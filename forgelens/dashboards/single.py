@@ -18,7 +18,7 @@ from forgelens.plans.repos import dashboard_repos
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
 from forgelens.session import concurrently, together
-from forgelens.sinks.bulk import DEFAULT_BATCH_SIZE, Sender, check_batch_size
+from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.exports import Export, ExportFormat, Report
 from forgelens.sinks.store import TableStore
 from forgelens.sinks.targets import list_documents, load_documents
@@ -40,7 +40,8 @@ class Dashboard:
         reviews: The source of reviews and their events.
         exports: A folder for the JSON exports.
         documents: A store for the documents, which go to the target named ``target``.
-        sender: Also delivers this run's documents to an index named ``target``.
+        batches: A folder for this run's bulk-load batches, bound for an index named ``target``.
+        delivery: The batch size, and the sender that takes the batches there.
         since: Limits commits and their authors, but not repositories, organizations or reviews.
         delete_old: Empty the stored target first, of all types, instead of upserting into it.
     """
@@ -50,12 +51,12 @@ class Dashboard:
     reviews: SourceLike | None = None
     exports: str | None = None
     documents: str | None = None
-    sender: Sender | None = None
+    batches: str | None = None
+    delivery: Delivery | None = None
     target: str = "dashboard"
     all_branches: bool = False
     since: Moment | None = None
     date_format: str = "epoch"
-    batch_size: int = DEFAULT_BATCH_SIZE
     delete_old: bool = False
 
     def __post_init__(self) -> None:
@@ -63,14 +64,13 @@ class Dashboard:
             raise ValueError("a dashboard needs a name and a target")
         if not (self.commits or self.reviews):
             raise ValueError("a dashboard needs a source of commits or of reviews")
-        if not (self.exports or self.documents or self.sender):
-            raise ValueError("a dashboard needs a sink: exports, documents or a sender")
+        if not (self.exports or self.documents or self.batches or self.delivery):
+            raise ValueError("a dashboard needs a sink: exports, documents or batches")
         if self.delete_old and not self.documents:
             raise ValueError("delete_old applies to stored documents, but none are configured")
         if self.since is not None:
             parse_moment(self.since)
         check_date_format(self.date_format)
-        check_batch_size(self.batch_size)
 
 
 # Takes the rows of a document type and returns them ready to be read again.
@@ -105,10 +105,10 @@ def run_dashboard(spark: SparkSession, dashboard: Dashboard) -> dict[str, int]:
         exports = {name: export for family in families for name, export in family.exports.items()}
         layout = ExportFormat(dashboard.date_format)
         counts.update(Report(spark, dashboard.exports).write(exports, layout))
-    if dashboard.sender:
+    if dashboard.batches or dashboard.delivery:
         tables = {name: rows for family in families for name, rows in family.documents.items()}
-        sender, batch_size = dashboard.sender, dashboard.batch_size
-        publish(spark, tables, dashboard.target, sender=sender, batch_size=batch_size)
+        delivery = dashboard.delivery or Delivery()
+        publish(spark, tables, dashboard.target, dashboard.batches, delivery)
     log.info("rows written for %s: %s", dashboard.name, counts)
     return counts
 

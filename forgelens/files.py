@@ -40,14 +40,17 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = f"{name}.{uuid4().hex}.draft"
-        stream = self._system.create(self._locate(draft), False)
+    def write_text(self, name: str, text: str) -> None:
+        stream = self._system.create(self._locate(name))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is never replaced."""
+        draft = f"{name}.{uuid4().hex}.draft"
+        self.write_text(draft, text)
         self.rename(draft, name)
 
     def rename(self, name: str, new_name: str) -> None:

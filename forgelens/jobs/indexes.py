@@ -1,7 +1,7 @@
 """Publish the dashboard tables to a search index.
 
-The transport is the caller's: pass a ``sender`` that posts one batch. Without one the job is a
-dry run that still writes and checks every batch. Both jobs return the documents as published.
+The transport is the caller's: pass a ``Delivery`` whose sender posts one batch. Without one, a job
+is a dry run that still writes and checks every batch. Both return the documents as published.
 """
 
 from collections.abc import Mapping
@@ -13,7 +13,7 @@ from forgelens.plans.commits import wide_commits
 from forgelens.plans.repos import repos
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
-from forgelens.sinks.bulk import DEFAULT_BATCH_SIZE, BulkLoad, Sender, dry_run_sender
+from forgelens.sinks.bulk import BulkLoad, Delivery
 from forgelens.sources import SourceLike, open_source
 from forgelens.workspace import Intermediate, output_folder
 
@@ -27,15 +27,13 @@ def publish(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
     index: str | Column,
-    output: str | None = None,
-    *,
-    sender: Sender | None = None,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    output: str | None,
+    delivery: Delivery,
 ) -> BulkLoad:
     """Write one table per document type as batches for ``index``, then send them."""
     load = BulkLoad(spark, output_folder(spark, output, "bulk_load"))
-    load.write(tables, index, batch_size)
-    load.send(sender or dry_run_sender())
+    load.write(tables, index, delivery)
+    load.send(delivery)
     return load
 
 
@@ -44,8 +42,7 @@ def publish_commit_index(
     source: SourceLike,
     output: str | None = None,
     *,
-    sender: Sender | None = None,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    delivery: Delivery = Delivery(),
     all_branches: bool = True,
     since: Moment | None = None,
     dashboard: str = DEFAULT_DASHBOARD,
@@ -55,7 +52,7 @@ def publish_commit_index(
     commit_rows = wide_commits(source, all_branches=all_branches, since=since, dashboard=dashboard)
     tables = {"commit": commit_rows, "repo": repos(source)}
     index = index_name(dashboard, "scm")
-    return publish(spark, tables, index, output, sender=sender, batch_size=batch_size).read()
+    return publish(spark, tables, index, output, delivery).read()
 
 
 def publish_review_index(
@@ -63,8 +60,7 @@ def publish_review_index(
     source: SourceLike,
     output: str | None = None,
     *,
-    sender: Sender | None = None,
-    batch_size: int = DEFAULT_BATCH_SIZE,
+    delivery: Delivery = Delivery(),
     dashboard: str = DEFAULT_DASHBOARD,
 ) -> DataFrame:
     """Publish reviews and their complete events to the index ``<dashboard>-scr``.
@@ -75,4 +71,4 @@ def publish_review_index(
     index = index_name(dashboard, "scr")
     with Intermediate(reviews(source, dashboard)) as built:
         tables = {"review": built.rows, "event": complete_events(source, built.rows, dashboard)}
-        return publish(spark, tables, index, output, sender=sender, batch_size=batch_size).read()
+        return publish(spark, tables, index, output, delivery).read()

@@ -24,8 +24,10 @@ from forgelens.sources.schemas import ATTRIBUTION_TABLES, COMMIT_TABLES
 from forgelens.workspace import materialize
 
 MAIN_BRANCH = "master"
+# The placeholder that commits without a known employer are credited to.
 UNKNOWN_ORG = {"org_id": 0, "org_name": "Unknown"}
 
+# The columns of the commit table, in order.
 COMMIT_COLUMNS = (
     "id",
     "author_date",

@@ -19,6 +19,7 @@ from forgelens.plans.identity import account_owners, account_profiles, with_pers
 from forgelens.plans.scope import DEFAULT_DASHBOARD, PerCommunity, Scope, tag_dashboard
 from forgelens.sources import Source
 
+# The columns of the review table, in order.
 REVIEW_COLUMNS = (
     "id",
     "review",

@@ -7,6 +7,7 @@ document's id, the index ends up the same.
 
 import json
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -28,18 +29,12 @@ _ACTION_START = '{"index":{'
 Sender = Callable[[str], None]
 
 
-def check_batch_size(batch_size: int) -> None:
-    if not isinstance(batch_size, int) or batch_size < 1:
-        raise ValueError(f"the batch size must be a positive integer, got {batch_size!r}")
-
-
 def bulk_documents(
     rows: DataFrame, doc_type: str, index: str | Column, typed: bool = True
 ) -> DataFrame:
     """Encode each row as its two lines, in the column ``text``, with ISO dates and explicit nulls.
 
-    ``index`` is a name, or an expression that gives each row's. Servers that allow one type per
-    index need ``typed=False``: the action then has no ``_type`` and goes to ``<index>-<type>``.
+    ``index`` is a name, or an expression that gives each row's.
     """
     declared = DOCUMENT_TYPES[doc_type]
     conformed = declared.conform(rows.withColumn("_index", F.lit(index)), "_index")
@@ -64,6 +59,27 @@ def dry_run_sender() -> Sender:
     return send
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """How documents get to an index.
+
+    Attributes:
+        sender: Posts one batch. By default nothing is posted, and batches are only checked.
+        typed: Whether actions name a ``_type``. Turn it off for a server that allows one type per
+            index; each type then goes to the index ``<index>-<type>``.
+        connections: The most tasks that may send at once. A cluster can easily swamp an index.
+    """
+
+    sender: Sender = field(default_factory=dry_run_sender)
+    batch_size: int = DEFAULT_BATCH_SIZE
+    typed: bool = True
+    connections: int | None = None
+
+    def __post_init__(self) -> None:
+        if self.batch_size < 1 or (self.connections is not None and self.connections < 1):
+            raise ValueError("batch_size and connections must be positive")
+
+
 class BulkLoad:
     """A folder with the batch files and field types of the latest load."""
 
@@ -72,14 +88,9 @@ class BulkLoad:
         self.folder = VersionedFolder(spark, path)
 
     def write(
-        self,
-        tables: Mapping[str, DataFrame],
-        index: str | Column,
-        batch_size: int = DEFAULT_BATCH_SIZE,
-        typed: bool = True,
+        self, tables: Mapping[str, DataFrame], index: str | Column, delivery: Delivery
     ) -> None:
         """Write each document type's table as batches, with its ``mapping.json`` beside them."""
-        check_batch_size(batch_size)
         version, _ = self.folder.current()
 
         def write_type(doc_type: str) -> str:
@@ -87,14 +98,15 @@ class BulkLoad:
             folder = Folder(self.spark, self.folder / location)
             # A partitioned write, unlike a plain one, never leaves an empty file.
             (
-                bulk_documents(tables[doc_type], doc_type, index, typed)
+                bulk_documents(tables[doc_type], doc_type, index, delivery.typed)
                 .withColumn("doc_type", F.lit(doc_type))
                 .write.partitionBy("doc_type")
-                .option("maxRecordsPerFile", batch_size)
+                .option("maxRecordsPerFile", delivery.batch_size)
                 .text(folder / "batches", compression="none")
             )
             mapping = DOCUMENT_TYPES[doc_type].mapping()
-            folder.create_text(_MAPPING, json.dumps({doc_type: mapping} if typed else mapping))
+            named = {doc_type: mapping} if delivery.typed else mapping
+            folder.create_text(_MAPPING, json.dumps(named))
             return location
 
         self.folder.publish(version + 1, concurrently(self.spark, write_type, tables))
@@ -103,8 +115,9 @@ class BulkLoad:
         location = self.folder.current()[1][doc_type]
         return json.loads(self.folder.read_text(f"{location}/{_MAPPING}"))
 
-    def send(self, sender: Sender, connections: int | None = None) -> None:
-        """Hand every batch to ``sender``, at least once, from at most ``connections`` tasks."""
+    def send(self, delivery: Delivery) -> None:
+        """Hand every batch to the sender, at least once."""
+        sender, connections = delivery.sender, delivery.connections
 
         def send_all(batches: Iterator[Row]) -> None:
             for batch in batches:

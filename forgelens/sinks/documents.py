@@ -43,6 +43,7 @@ class DocumentType:
         return ", ".join(f"{name} {types[kind]}" for name, kind in self.fields.items())
 
 
+# The fields of each document type, in order, with the types that dashboards expect of them.
 DOCUMENT_TYPES = {
     "repo": DocumentType(
         key="repo_id",

@@ -58,7 +58,7 @@ class ExportFormat:
 
 
 class Report:
-    """A folder of exports. Its newest manifest lists the files that a dashboard should load."""
+    """A folder of exports. A browser can't list it, so ``latest.json`` repeats its manifest."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -72,7 +72,8 @@ class Report:
         written = concurrently(
             self.spark, lambda name: self._write_export(name, exports[name], layout), exports
         )
-        self.folder.publish(version + 1, {**manifest, **written})
+        self.folder.publish(version + 1, manifest | written)
+        self.folder.write_text("latest.json", json.dumps(manifest | written))
         return {name: entry["rows"] for name, entry in written.items()}
 
     def files(self, name: str) -> list[str]:

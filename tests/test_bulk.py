@@ -5,7 +5,7 @@ from py4j.protocol import Py4JJavaError
 
 from forgelens.jobs.indexes import publish_commit_index
 from forgelens.operators.frames import literal_rows
-from forgelens.sinks.bulk import BulkLoad, bulk_documents
+from forgelens.sinks.bulk import BulkLoad, Delivery, bulk_documents
 from tests.support.senders import file_sender, received
 from tests.support.tables import commit, community
 
@@ -21,11 +21,11 @@ def test_full_batches_then_the_rest_and_resending_changes_nothing(
     spark, repos, tmp_path, tmp_path_factory
 ):
     load, inbox = BulkLoad(spark, tmp_path), tmp_path_factory.mktemp("inbox")
-    load.write({"repo": repos}, "alpha-scm", batch_size=2)
-    load.send(file_sender(inbox))
+    load.write({"repo": repos}, "alpha-scm", Delivery(batch_size=2))
+    load.send(Delivery(file_sender(inbox)))
     assert sorted(len(batch) // 2 for batch in received(inbox)) == [1, 2, 2]
 
-    load.send(file_sender(inbox), connections=1)
+    load.send(Delivery(file_sender(inbox), connections=1))
     index = {
         tuple(action["index"].values()): document
         for batch in received(inbox)
@@ -35,10 +35,16 @@ def test_full_batches_then_the_rest_and_resending_changes_nothing(
     assert index == {("alpha-scm", "repo", str(n)): {"repo_id": n, **fields} for n in range(5)}
 
 
+@pytest.mark.parametrize("mistake", [{"batch_size": 0}, {"connections": 0}])
+def test_bad_delivery_options_are_refused(mistake):
+    with pytest.raises(ValueError):
+        Delivery(**mistake)
+
+
 def test_an_empty_table_sends_nothing(spark, repos, tmp_path, tmp_path_factory):
     load, inbox = BulkLoad(spark, tmp_path), tmp_path_factory.mktemp("inbox")
-    load.write({"repo": repos.limit(0)}, "alpha-scm")
-    load.send(file_sender(inbox))
+    load.write({"repo": repos.limit(0)}, "alpha-scm", Delivery())
+    load.send(Delivery(file_sender(inbox)))
     assert received(inbox) == []
 
 
@@ -53,7 +59,7 @@ def test_a_refused_batch_fails_the_job_but_leaves_the_load(spark, tables, tmp_pa
 
     with pytest.raises(Py4JJavaError, match="index is read-only"):
         publish_commit_index(
-            spark, tables(**community(scmlog=[commit(1)])), tmp_path, sender=refuse
+            spark, tables(**community(scmlog=[commit(1)])), tmp_path, delivery=Delivery(refuse)
         )
     fields = BulkLoad(spark, tmp_path).mapping("commit")["commit"]["properties"]
     assert [name for name, field in fields.items() if field["type"] == "text"] == ["message"]

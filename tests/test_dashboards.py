@@ -3,6 +3,7 @@ import pytest
 from forgelens.dashboards import many
 from forgelens.dashboards.delivery import community_report, export_all_dashboards
 from forgelens.dashboards.single import Dashboard, run_dashboard
+from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.exports import Report
 from forgelens.sinks.store import TableStore
 from forgelens.sinks.targets import list_documents
@@ -39,7 +40,6 @@ def documents(store: TableStore) -> dict:
         {"exports": None},
         {"since": "yesterday"},
         {"date_format": "julian"},
-        {"batch_size": 0},
         {"delete_old": True},
         {"name": ""},
     ],
@@ -59,7 +59,7 @@ def test_a_bad_review_source_stops_the_commits_too(spark, tables, tmp_path):
 def test_only_configured_families_and_sinks_run(spark, tables, tmp_path, tmp_path_factory):
     inbox = tmp_path_factory.mktemp("inbox")
     dashboard = Dashboard(
-        "Mine", reviews=tables(**ROWS), exports=tmp_path, sender=file_sender(inbox)
+        "Mine", reviews=tables(**ROWS), exports=tmp_path, delivery=Delivery(file_sender(inbox))
     )
     assert run_dashboard(spark, dashboard) == {"scr-reviews": 1}
     assert by_key(Report(spark, tmp_path).read("scr-reviews"), "id", "dashboard") == {1: "Mine"}

@@ -61,11 +61,13 @@ def test_order_holds_across_partitions_and_files(spark, report):
     assert by_key(report.read("t"), "id", "position") == {n: 99 - n for n in range(100)}
 
 
-def test_a_rerun_replaces_all_files_even_with_an_empty_table(spark, report):
+def test_a_rerun_replaces_all_files_even_with_an_empty_table(spark, report, tmp_path):
     report.write({"t": Export(spark.range(9))}, ExportFormat(rows_per_file=2))
     report.write({"t": Export(spark.range(0))})
     assert texts(report, "t") == ['{"names":["id"],"values":[]}\n']
     assert report.read("t").count() == 0
+    entry = json.loads((tmp_path / "latest.json").read_text())["t"]
+    assert [f"{tmp_path}/{entry['folder']}/{name}" for name in entry["files"]] == report.files("t")
 
 
 def test_an_unknown_date_format_is_refused_before_writing(spark, tables, tmp_path):
