@@ -83,7 +83,10 @@ def commit_punch_card(spark: SparkSession, source: SourceLike) -> DataFrame:
 
 
 def punch_card(commits: DataFrame) -> DataFrame:
-    """All 168 hours of the week for every organization, quiet ones included. Monday is 1."""
+    """All 168 hours of the week for every organization, quiet ones included. Monday is 1.
+
+    An organization's counts, 168 at most, become one map, from which the grid is read off.
+    """
     cards = (
         commits.where(f"author_date IS NOT NULL AND {BY_HUMAN}")
         .groupBy("org_id", F.expr("weekday(author_date) * 24 + hour(author_date) AS cell"))

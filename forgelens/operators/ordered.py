@@ -116,6 +116,9 @@ class SortedRows:
         return Window.partitionBy(*self.by).orderBy("_slice")
 
     def _with_carry(self, carried: DataFrame) -> DataFrame:
-        """Attach the state of the groups that were cut: at most two rows per slice."""
+        """Attach the state of the groups that were cut, at most two rows per slice.
+
+        Each slice then gets a task. Asking for at least two keeps the plan the same at any size.
+        """
         joined = join_null_safe(self._current, F.broadcast(carried), ["_slice", *self.by], "left")
         return joined.repartitionById(max(self._slices, 2), "_slice")

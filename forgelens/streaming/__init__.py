@@ -2,5 +2,6 @@
 
 Crawlers deliver rows weeks or months late, so none of these jobs has a watermark: any row, in any
 order, corrects the result. Each takes a streaming DataFrame, for example from ``read_arrivals``,
-and returns the running query. Starting it again with the same ``output`` resumes it.
+and returns the running query. Each needs an ``output`` of its own; starting it again with the
+same one resumes it.
 """

@@ -31,22 +31,27 @@ def stream_review_table(
     output: str,
     *,
     dashboard: str = DEFAULT_DASHBOARD,
+    reload_source: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``reviews`` equal to the review table of all changes so far.
 
     The first start stores every review without a history. From then on a batch rewrites only the
     reviews that it mentions. Times merge by their maximum and a patchset counts when it is first
-    seen, so neither repeats nor the order of arrival matter.
+    seen, so neither repeats nor the order of arrival matter. After the source has gained issues
+    or persons, restart with ``reload_source``; the changes need not be read again.
     """
     spark = changes.sparkSession
     store = TableStore(spark, output)
-    if "reviews" not in store.snapshot().tables:
+    if reload_source or "submitted" not in store.snapshot().tables:
         with store.update() as update:
             submitted = reviews.unique_reviews(open_source(spark, source), dashboard)
             submitted = update.replace("submitted", submitted.orderBy("id"))
-            no_history = reviews.lifecycles(literal_rows(spark, [], changes.schema))
-            update.replace("reviews", reviews.with_lifecycle(submitted, no_history), key="id")
+            if "lifecycles" in update.tables:
+                so_far = update.read("lifecycles")
+            else:
+                so_far = reviews.lifecycles(literal_rows(spark, [], changes.schema))
+            update.replace("reviews", reviews.with_lifecycle(submitted, so_far), key="id")
 
     def apply(batch: Batch) -> None:
         is_new_patchset = F.when(F.col("is_new") & has_patchset(), 1).otherwise(0).cast("long")
@@ -80,12 +85,12 @@ def stream_review_activity_feed(
     )
 
     def apply(batch: Batch) -> None:
-        placed = lookup(batch.rows, issues, "issue_id", "left")
+        placed = lookup(batch.rows, batch.near(issues), "issue_id", "left")
         tested = lookup(placed, actors, "changed_by", "left").withColumn("reason", reason)
         batch.update.route(tested, F.expr("if(reason IS NULL, 'feed', 'quarantine')"), _FEED_TABLES)
 
     events = with_novelty(reviews.activity(changes), _EVENT, F.min("id").alias("id"))
-    return keep_current(events.where("is_new"), output, apply, every=every)
+    return keep_current(events.where("is_new"), output, apply, span="issue_id", every=every)
 
 
 def stream_verification_latency(

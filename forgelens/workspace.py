@@ -44,8 +44,9 @@ def _intermediate_folder(spark: SparkSession) -> TemporaryFolder:
 class Intermediate:
     """A result computed once into the shared folder.
 
-    ``rows`` reads it back. ``metrics`` holds the aggregates passed by keyword, which are
-    measured during the write, so a loop can test for convergence without a second pass.
+    ``rows`` reads it back, in the session ``spark`` if one is given. ``metrics`` holds the
+    aggregates passed by keyword, which are measured during the write, so a loop can test for
+    convergence without a second pass.
     """
 
     def __init__(self, rows: DataFrame, spark: SparkSession | None = None, /, **metrics: Column):

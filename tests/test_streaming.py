@@ -86,6 +86,14 @@ def test_a_closing_may_arrive_before_its_opening(deliver, tables):
     }
 
 
+def test_reloading_the_source_gives_new_issues_their_earlier_changes(deliver, tables):
+    before = partial(reviews.stream_review_table, source=tables(**community()))
+    deliver(before, review_changes=[change(1, 1, "Upload", "", "2015-12-30")])
+    grown = tables(**community(issues=[issue(1)]))
+    after = partial(reviews.stream_review_table, source=grown, reload_source=True)
+    assert by_key(deliver(after, review_changes=[]).read("reviews"), "id", "timeopen") == {1: 2}
+
+
 def test_the_feed_takes_each_event_once_and_quarantines_the_rest(deliver, tables):
     job = partial(
         reviews.stream_review_activity_feed, source=tables(**community(issues=[issue(1)]))
