@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, for readers that don't share Spark's defaults."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 

@@ -35,14 +35,14 @@ def link_by_shared_value(holdings: DataFrame, node: str, value: str) -> DataFram
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, the lowest node that each is connected to, and its ``size``."""
-    members = _star_forest(edges).selectExpr(f"src AS {node}", "dst AS component")
+    members = star_forest(edges).selectExpr(f"src AS {node}", "dst AS component")
     sizes = members.groupBy("component").agg(F.expr("count(*) + 1 AS size"))
     own_if_lowest = F.coalesce("component", node)
     labelled = nodes.join(members, node, "left").withColumn("component", own_if_lowest)
     return lookup(labelled, sizes, "component", "left").fillna({"size": 1})
 
 
-def _star_forest(edges: DataFrame) -> DataFrame:
+def star_forest(edges: DataFrame) -> DataFrame:
     """An edge from every node to the lowest of its component, other than itself.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in

@@ -28,7 +28,7 @@ def lookup(
     * ``entries`` was just aggregated by the join key, so it has no shuffle of its own to re-read.
       ``greatest(key, key)`` equals the key but hides that partitioning from the planner.
     """
-    set_if_unset(rows.sparkSession, SPLIT_SKEWED_JOINS)
+    set_if_unset(rows.sparkSession, SPLIT_SKEWED_JOINS, "true")
     keys = column_names(on)
     aliases = {key: f"_entry_{key}" for key in keys}
     hidden = (f"greatest({key}, {key}) AS {alias}" for key, alias in aliases.items())

@@ -80,6 +80,20 @@ class SortedRows:
         joined = self._with_carry(carried)
         return replace(self, _current=joined.withColumn("previous", previous).drop("_carried"))
 
+    def with_latest(self, column: str) -> "SortedRows":
+        """Add ``latest``: the group's last value of ``column`` up to this row that isn't null."""
+        earlier = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
+        last_value = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_offset")))
+        carried = (
+            self._stored.groupBy("_slice", *self.by)
+            .agg(last_value.alias("_last"))
+            .select("_slice", *self.by, F.last("_last", True).over(earlier).alias("_carried"))
+            .where("_carried IS NOT NULL")
+        )
+        latest = F.coalesce(F.last(column, True).over(self._within_slice), "_carried")
+        joined = self._with_carry(carried)
+        return replace(self, _current=joined.withColumn("latest", latest).drop("_carried"))
+
     def with_running_total(self, value: ColumnLike) -> "SortedRows":
         """Add ``before`` and ``total``: the sums of ``value`` up to this row and over its group."""
         whole = (Window.unboundedPreceding, Window.unboundedFollowing)

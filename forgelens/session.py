@@ -12,6 +12,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MAX_CONCURRENT_ACTIONS = 8
 
 # No streamed row is ever too late, so state outgrows the heap and has to live on disk.
@@ -52,23 +53,23 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for key in RUNTIME_SETTINGS:
-        set_if_unset(spark, key)
+    for key, value in RUNTIME_SETTINGS.items():
+        set_if_unset(spark, key, value)
     return spark
 
 
-def set_if_unset(spark: SparkSession, key: str) -> bool:
-    """Give a runtime setting its recommended value, unless the session's owner chose one."""
+def set_if_unset(spark: SparkSession, key: str, value: str) -> bool:
+    """Give a runtime setting this value, unless the session's owner chose one."""
     is_unset = spark.conf.get(key, None) is None
     if is_unset:
-        spark.conf.set(key, RUNTIME_SETTINGS[key])
+        spark.conf.set(key, value)
     return is_unset
 
 
 @contextmanager
-def recommended(spark: SparkSession, keys: Iterable[str]) -> Iterator[None]:
+def recommended(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """``set_if_unset`` for the length of a block."""
-    changed = [key for key in keys if set_if_unset(spark, key)]
+    changed = [key for key, value in settings.items() if set_if_unset(spark, key, value)]
     try:
         yield
     finally:

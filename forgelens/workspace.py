@@ -37,7 +37,8 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 @cache
-def _intermediate_folder(spark: SparkSession) -> TemporaryFolder:
+def intermediate_folder(spark: SparkSession) -> TemporaryFolder:
+    """This application's own part of the shared folder."""
     return TemporaryFolder(spark, shared_folder(spark))
 
 
@@ -51,7 +52,7 @@ class Intermediate:
 
     def __init__(self, rows: DataFrame, spark: SparkSession | None = None, /, **metrics: Column):
         spark = spark or rows.sparkSession
-        self._folder = _intermediate_folder(spark)
+        self._folder = intermediate_folder(spark)
         self._name = uuid4().hex
         observation = Observation()
         if metrics:
