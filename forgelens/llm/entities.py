@@ -190,7 +190,6 @@ _CAPITAL = rf"[\p{{Lu}}&&[{''.join(rf'\p{{Is{script.name}}}' for script in SCRIP
 _NAME_WORD = rf"(?:O'|Mc|Mac)?{_CAPITAL}\p{{Ll}}++"
 _AS_WRITTEN = {"entity_of": _verbatim, "render": lambda written, surrogate: surrogate}
 _ANY_CASE = {"entity_of": F.lower, "render": _in_same_case}
-_AS_NAME = {"entity_of": F.initcap, "render": _in_same_case}
 
 # Where several kinds match at one place, the first counts.
 SELF_EVIDENT_KINDS = (
@@ -203,7 +202,7 @@ SELF_EVIDENT_KINDS = (
     Kind("secret", r"(?=[\w-]*[0-9A-Z])\w[\w-]{14,}\w", _secret, _KEY_LEAD, **_AS_WRITTEN),
     Kind(
         "secret",
-        r"""(?:(?<=[="'])|(?=[^\s"']*\d))[^\s"',;&<>]{5,}[^\s"',;&<>.)]""",
+        r"""(?:(?<=[="'])(?=[^\s"',;&<>]*\w)|(?=[^\s"',;&<>]*\d))[^\s"',;&<>]{5,}[^\s"',;&<>.)]""",
         _secret,
         _SECRET_LEAD,
         **_AS_WRITTEN,
@@ -227,8 +226,10 @@ SELF_EVIDENT_KINDS = (
     Kind("phone", r"\(?\d(?:\)?[ .-]?\d){6,11}", _phone, r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"),
     Kind("phone", r"0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{3,4}", _phone),
 )
-GIVEN_NAME = Kind("given_name", f"(?iu:{_GIVEN_NAMES})", None, **_AS_NAME)
-KINDS = (*SELF_EVIDENT_KINDS, GIVEN_NAME, Kind("surname", r"[\p{L}']+", _surname, **_AS_NAME))
+GIVEN_NAME = Kind(
+    "given_name", f"{_GIVEN_NAMES}|{_GIVEN_NAMES.upper()}", None, "", F.upper, _in_same_case
+)
+KINDS = (*SELF_EVIDENT_KINDS, GIVEN_NAME, Kind("surname", r"\S+", _surname, **_ANY_CASE))
 
 
 def names_in(text: Column) -> Column:

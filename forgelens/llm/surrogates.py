@@ -40,9 +40,19 @@ def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
-    """Like ``with_surrogates``, but with exactly the columns of ``documents``."""
-    edits = _edits(documents, key)
-    return with_found(documents, _text_key(), edits, lambda found: {"text": _rewritten(found)})
+    """Like ``with_surrogates``, but with exactly the columns of ``documents``.
+
+    A whole-number column ``n_chars`` follows the change in a text's length.
+    """
+    length_type = dict(documents.dtypes).get("n_chars")
+
+    def results(found: Column) -> dict[str, Column]:
+        if length_type not in ("int", "bigint"):
+            return {"text": _rewritten(found)}
+        length = F.col("n_chars") + F.zeroifnull(found["growth"])
+        return {"text": _rewritten(found), "n_chars": length.cast(length_type)}
+
+    return with_found(documents, _text_key(), _edits(documents, key), results)
 
 
 def assign_surrogates(originals: DataFrame, key: str) -> DataFrame:
@@ -84,7 +94,7 @@ def _propose(draw: entities.Draw, secret: str, kind: entities.Kind) -> Column:
     names, successors = [], []
     for pool in (pool for script in SCRIPTS for pool in (script.female, script.male)):
         ring = sorted(pool.split(), key=partial(_sign, secret))
-        names += ring
+        names += map(str.upper, ring)
         successors += [*ring[1:], ring[0]]
     pairs = ",".join(map(":".join, zip(names, successors, strict=True)))
     return F.str_to_map(F.lit(pairs))[draw.entity]
@@ -121,6 +131,7 @@ def _edits(documents: DataFrame, key: str) -> DataFrame:
         .agg(
             F.expr("sort_array(collect_list(struct(place, replacement))).replacement replacements"),
             F.sort_array(F.collect_set("kind")).alias("kinds"),
+            F.expr("sum(length(replacement) - length(lead || written)) AS growth"),
         )
     )
     return stage(per_text.join(found.select("key", "names"), "key")).rows
