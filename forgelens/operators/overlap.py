@@ -109,6 +109,8 @@ def _pair_up(rows: DataFrame, on: str, is_left: Column) -> DataFrame:
 
     Adaptive execution tells skew by input size and would overlook a join that multiplies. So
     the pairs of a large key are cut into square tiles, and each tile is a join key of its own.
+    The inputs are small beside the pairs, so the number of tasks and the kind of join are fixed
+    here; left alone, Spark would broadcast them or coalesce all tiles into one task.
     """
     counted = rows.groupBy(on).agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS tiles"))
     tiled = lookup(rows, counted.where("tiles > 1"), on, "left").fillna({"tiles": 1})
@@ -120,4 +122,7 @@ def _pair_up(rows: DataFrame, on: str, is_left: Column) -> DataFrame:
     right = tiled.selectExpr(
         on, f"{every_tile} AS row", f"{own_tile} AS col", *(f"{v} AS {v}_b" for v in values)
     )
-    return left.join(right, [on, "row", "col"]).drop("row", "col")
+    tile = [on, "row", "col"]
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), tile).drop("row", "col")

@@ -17,6 +17,7 @@ from forgelens.operators.frames import literal_rows
 from forgelens.operators.joins import lookup
 from forgelens.operators.nulls import complete_rows, incomplete_rows
 from forgelens.operators.ordered import SortedRows
+from forgelens.operators.ranges import MAX_RANGES, Ranges
 from forgelens.operators.ranking import exact_quantiles
 from tests.support.compare import by_key, final_plan, row_counts
 
@@ -186,3 +187,29 @@ def test_complete_and_incomplete_rows_split_a_table(spark):
     )
     assert by_key(complete_rows(rows), "id", "a") == {1: ""}
     assert by_key(incomplete_rows(rows), "id", "missing") == {2: "a", 3: "a,b"}
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_pairs_of_one_hot_member_are_made_in_several_tasks(
+    spark, configure, monkeypatch, broadcast_limit
+):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+            "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        }
+    )
+    monkeypatch.setattr(overlap, "TILE_ROWS", 50)
+    holders = spark.range(300, numPartitions=1).selectExpr("id AS owner", "id div 300 AS member")
+    pairs = overlap._pair_up(holders, "member", F.lit(True))
+    per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 300 * 300 and max(per_task) < sum(per_task) / 3
+
+
+def test_ranges_hold_every_value_and_leave_out_the_widest_gaps(spark):
+    values = [None, -5, *range(10**6, 2 * 10**6, 1000)]
+    rows = literal_rows(spark, [[value] for value in values], "id long")
+    ranges = Ranges.covering(rows, "id")
+    assert len(ranges.bounds) == MAX_RANGES and ranges.bounds[0] == (-5, -5)
+    assert rows.where(ranges.hold("id")).count() == len(values) - 1
+    assert Ranges.covering(rows.limit(0), "id") == Ranges(())
