@@ -15,36 +15,42 @@ from forgelens.sinks.store import job_store
 from forgelens.sources import SourceLike, open_source
 from forgelens.workspace import materialize
 
-VOCABULARY_SIZE = 10_000
-# A word that nearly every repository uses, such as "fix", marks no theme.
-MAX_SPREAD = 0.9
+FEATURES = 1 << 17
 TERMS_PER_TOPIC = 8
 PASSES = 20
 
 _TRAILER_LINE = r"(?md)^[A-Za-z]+(-[A-Za-z]+)+: .*$"
+_VOCABULARY = "number int, feature long, term string, weight double"
 _RESULT = "repo_id long, repo_name string, topic int, terms string, share double"
 
 
 def commit_message_topics(
-    spark: SparkSession, source: SourceLike, output: str | None = None, *, topics: int = 10
+    spark: SparkSession,
+    source: SourceLike,
+    output: str | None = None,
+    *,
+    topics: int = 10,
+    features: int = FEATURES,
 ) -> DataFrame:
     """Learn themes from whole commit messages, and give each repository's ``share`` of each.
 
     ``terms`` holds a theme's leading words. A single message is too short to show a theme, so
-    latent Dirichlet allocation runs on the word counts of whole repositories. Those are summed on
-    the map side and never outgrow the vocabulary, however large a repository is.
+    latent Dirichlet allocation runs on the word counts of whole repositories. Every word is hashed
+    to one of so many ``features``, which bounds the model and each repository's vector without
+    leaving any word or repository out.
     """
     source = open_source(spark, source)
     repositories = source.table("repositories").selectExpr("id AS repo_id", "name AS repo_name")
-    words = word_counts(source.table("scmlog"))
-    counts = materialize(lookup(words, repositories, "repo_id", "semi"))
-    vocabulary = choose_vocabulary(counts)
+    words = lookup(word_counts(source.table("scmlog")), repositories, "repo_id", "semi")
+    counts = materialize(words.withColumn("feature", F.pmod(F.xxhash64("term"), F.lit(features))))
+    described = describe_features(counts).orderBy("feature").collect()
+    vocabulary = [row.term for row in described]
     store = job_store(spark, output, "topic_model")
     with store.update() as update:
         result = literal_rows(spark, [], _RESULT)
         if vocabulary:
-            numbered = literal_rows(spark, enumerate(vocabulary), "number int, term string")
-            numbered = update.replace("vocabulary", numbered)
+            rows = ((number, *row) for number, row in enumerate(described))
+            numbered = update.replace("vocabulary", literal_rows(spark, rows, _VOCABULARY))
             documents = materialize(_vectors(counts, numbered, len(vocabulary)))
             update.notes["model"] = store.folder.new_data_folder("lda")
             model = _learn(documents, topics, store.folder / update.notes["model"])
@@ -65,12 +71,21 @@ def word_counts(log: DataFrame) -> DataFrame:
     return counted.where(~term.rlike(r"\d") & ~term.isin(stop_words))
 
 
-def choose_vocabulary(counts: DataFrame) -> list[str]:
-    """The most used words among those that tell repositories apart."""
-    usage = counts.groupBy("term").agg(F.sum("count").alias("uses"), F.count("*").alias("repos"))
+def describe_features(counts: DataFrame) -> DataFrame:
+    """Each ``feature`` in use, with its commonest ``term`` and a ``weight``.
+
+    A word that nearly every repository uses, such as "fix", marks no theme. Its weight, an inverse
+    document frequency, is small but never zero.
+    """
+    usage = counts.groupBy("feature", "term").agg(
+        F.sum("count").alias("uses"), F.count("*").alias("repos")
+    )
     all_repos = counts.agg(F.count_distinct("repo_id")).scalar()
-    telling = usage.where(F.col("repos") <= F.ceil(all_repos * MAX_SPREAD))
-    return [row.term for row in telling.orderBy(F.desc("uses"), "term").take(VOCABULARY_SIZE)]
+    return (
+        usage.groupBy("feature")
+        .agg(F.expr("min_by(term, struct(-uses, term)) AS term"), F.max("repos").alias("repos"))
+        .select("feature", "term", F.ln((all_repos + 1) / (F.col("repos") + 0.5)).alias("weight"))
+    )
 
 
 def _vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
@@ -80,7 +95,13 @@ def _vectors(counts: DataFrame, vocabulary: DataFrame, size: int) -> DataFrame:
     parsed = F.from_json(
         F.expr(f"to_json(struct({sparse} AS features))"), StructType().add("features", VectorUDT())
     )
-    pooled = counts.join(F.broadcast(vocabulary), "term").groupBy("repo_id").agg(entries)
+    pooled = (
+        counts.join(F.broadcast(vocabulary.drop("term")), "feature")
+        .groupBy("repo_id", "number", "weight")
+        .agg(F.expr("sum(count) * weight AS count"))
+        .groupBy("repo_id")
+        .agg(entries)
+    )
     return pooled.select("repo_id", parsed["features"].alias("features"))
 
 

@@ -207,6 +207,18 @@ def test_topics_separate_repositories_by_words_deep_in_their_messages(spark, tab
     }
 
 
+def test_no_repository_loses_its_topics_to_a_large_vocabulary_or_a_common_word(spark, tables):
+    as_letters = str.maketrans("0123456789", "bcdfghjklm")
+    wordy = " ".join(f"word{number}".translate(as_letters) for number in range(12_000))
+    messages = [f"fix {wordy} {wordy}", "fix rarity", *["fix"] * 10]
+    source = tables(
+        scmlog=[commit(n, repository_id=n, message=text) for n, text in enumerate(messages)],
+        repositories=[{"id": n, "community": "Alpha"} for n in range(12)],
+    )
+    shares = commit_message_topics(spark, source, topics=2).groupBy("repo_id").sum("share")
+    assert dict(shares.collect()) == pytest.approx(dict.fromkeys(range(12), 1))
+
+
 @pytest.mark.parametrize(
     ("job", "column"),
     [
