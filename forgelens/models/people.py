@@ -117,13 +117,14 @@ def predict_contributor_departure(
     output: str | None = None,
     *,
     cutoff: Moment = DEFAULT_DEPARTURE_CUTOFF,
+    rehearsals: int = REHEARSALS,
 ) -> DataFrame:
     """Warn of people who were active in the half year before ``cutoff`` but won't be in the next.
 
-    The model rehearses on earlier cut-offs, half a year apart, whose outcomes were all known by
-    then. ``departed`` tells what really happened and is used only to measure it.
+    The model learns from so many ``rehearsals``: earlier cut-offs, half a year apart, whose
+    outcomes were all known by then. ``departed`` tells what really happened and only measures it.
     """
-    histories = _histories(person_activity(open_source(spark, source)), cutoff)
+    histories = _histories(person_activity(open_source(spark, source)), cutoff, rehearsals)
     store = job_store(spark, output, "departure_model")
     with Intermediate(histories) as active, store.update() as update:
         past, present = active.rows.where("rehearsal > 0"), active.rows.where("rehearsal = 0")
@@ -136,14 +137,14 @@ def predict_contributor_departure(
     return predictions
 
 
-def _histories(activity: DataFrame, cutoff: Moment) -> DataFrame:
+def _histories(activity: DataFrame, cutoff: Moment, rehearsals: int) -> DataFrame:
     """Features and outcome of the persons recently active at each cut-off. The real one is 0."""
     seconds = (F.col("at") - moment(cutoff)).cast("decimal(19, 6)")
     days = (
         activity.where("at IS NOT NULL")
         .groupBy("uuid", F.floor(seconds.cast("double") / SECONDS_PER_DAY).alias("day"))
         .agg(F.max("at").alias("at"))
-        .withColumn("rehearsal", F.expr(f"explode(sequence(0, {REHEARSALS}))"))
+        .withColumn("rehearsal", F.expr(f"explode(sequence(0, {rehearsals:d}))"))
         .withColumn("day", F.expr(f"day + rehearsal * {HALF_YEAR_DAYS}"))
         .where(f"day < {HALF_YEAR_DAYS}")
         .withColumn("ago", F.expr("if(day < 0, -day, NULL)"))
