@@ -7,8 +7,7 @@ part of every key, so the source is scanned once however many there are. Each ha
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,50 +17,153 @@ from pyspark.sql import functions as F
 from forgelens.functions.times import Moment, parse_moment
 from forgelens.jobs.indexes import index_name
 from forgelens.operators.frames import literal_rows, stack
+from forgelens.operators.joins import lookup
 from forgelens.plans.commits import wide_commits
 from forgelens.plans.repos import dashboard_repos
 from forgelens.plans.reviews import complete_events, reviews
-from forgelens.plans.scope import PerCommunity
-from forgelens.sinks.store import TableStore, job_store
+from forgelens.plans.scope import PerCommunity, tag_dashboard
+from forgelens.session import together
+from forgelens.sinks import outbox
+from forgelens.sinks.documents import DOCUMENT_TYPES
+from forgelens.sinks.store import Snapshot, TableStore, Update, job_store
 from forgelens.sinks.targets import list_documents, load_documents
-from forgelens.sources import Source, SourceLike, open_source
+from forgelens.sources import MissingTable, Source, SourceLike, open_source
 from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
 
 log = logging.getLogger(__name__)
 
-MAX_DASHBOARDS = 10_000
-
 
 @dataclass(frozen=True)
 class Community:
     """The settings of one dashboard: a community, and where its commits and reviews are.
 
     It takes from a source the repositories and trackers whose ``community`` is ``name``, with
-    all that belongs to them.
+    all that belongs to them. The name ``None`` stands for every community of the sources. A family
+    whose tables a source lacks is skipped.
     """
 
-    name: str
+    name: str | None
     commits: Source | None = None
     reviews: Source | None = None
 
 
-def find_communities(source: Source) -> list[Community]:
-    """Settings for every community that has a repository or a tracker in the source."""
+@dataclass(frozen=True)
+class Family:
+    """Commits or reviews. ``setting`` is the field of a ``Community`` that gives their source."""
+
+    setting: str
+    suffix: str
+    doc_types: tuple[str, str]
+    owners: str
+    activity: str
+    tables: tuple[str, ...]
+
+    def is_in(self, source: Source | None) -> bool:
+        """Whether a source has this family. One that has only a part of it fails here."""
+        main = (self.owners, self.activity)
+        if source is None or all(source.optional_table(table) is None for table in main):
+            return False
+        source.require(*self.tables)
+        return True
+
+    def of(self, communities: Sequence[Community]) -> "Part | None":
+        """This family of all these dashboards, if any has it.
+
+        Names that differ only in case share their targets. That is safe within one source, whose
+        ids are unique, since every document also names its dashboard. Across sources it is refused.
+        """
+        sharing, claimed = defaultdict(list), {}
+        for community in communities:
+            sharing[getattr(community, self.setting)].append(community.name)
+        scopes = {}
+        for source in filter(self.is_in, sharing):
+            names = sharing[source]
+            scopes[source] = PerCommunity(None if None in names else tuple(names))
+            for target in (index_name(name, self.suffix) for name in names if name is not None):
+                if claimed.setdefault(target, source) is not source:
+                    raise ValueError(f"dashboards from different sources share the target {target}")
+        if len(scopes) > 1 and PerCommunity() in scopes.values():
+            raise ValueError("dashboards from several sources could share targets: name them")
+        return Part(self, scopes) if scopes else None
+
+
+COMMITS = Family("commits", "scm", ("repo", "commit"), "repositories", "scmlog", COMMIT_TABLES)
+REVIEWS = Family("reviews", "scr", ("review", "event"), "trackers", "issues", REVIEW_TABLES)
+
+
+@dataclass(frozen=True)
+class Part:
+    """One family of some dashboards, by source."""
+
+    family: Family
+    scopes: dict[Source, PerCommunity]
+
+    def rows(self, plan: Callable[..., DataFrame]) -> DataFrame:
+        """A plan's rows from all sources, each with its ``dashboard`` and ``target``."""
+        rows = stack(plan(source, dashboard=scope) for source, scope in self.scopes.items())
+        return rows.withColumn("target", F.expr(f"lower(dashboard) || '-{self.family.suffix}'"))
+
+    @property
+    def dashboards(self) -> DataFrame:
+        """``dashboard`` and ``target`` of those that own a repository or tracker."""
+
+        def owners(source: Source, dashboard: PerCommunity) -> DataFrame:
+            return tag_dashboard(source.table(self.family.owners), dashboard).select("dashboard")
+
+        return self.rows(owners).distinct()
+
+    @property
+    def targets(self) -> DataFrame:
+        return self.dashboards.select("target").distinct()
+
+    def stored(self, snapshot: Snapshot, doc_type: str) -> DataFrame:
+        return lookup(snapshot.read(doc_type), self.targets, "target", "semi")
+
+
+@dataclass(frozen=True)
+class Built:
+    """A run's ``targets`` and ``fresh`` documents. ``resumed`` has those of a family it skipped."""
+
+    targets: DataFrame
+    fresh: dict[str, DataFrame]
+    resumed: dict[str, DataFrame]
+
+
+def every_community(source: Source) -> list[Community]:
+    """Settings for all communities of a source, whose names then never leave the executors."""
+    _families_in(source)
+    return [Community(None, source, source)]
+
+
+def find_communities(source: Source, names: Iterable[str] | None = None) -> list[Community]:
+    """Settings for each community with a repository or tracker, for a caller who wants a list.
+
+    With ``names``, only those are fetched that have one of them, in any letter case.
+    """
     owners = stack(
-        source.table(table).selectExpr("community", f"'{table}' AS owns")
-        for table in ("repositories", "trackers")
+        source.table(family.owners).select("community", F.lit(family.setting).alias("setting"))
+        for family in _families_in(source)
     )
-    found = owners.groupBy("community").agg(F.collect_set("owns")).take(MAX_DASHBOARDS + 1)
-    if len(found) > MAX_DASHBOARDS:
-        raise ValueError(f"more than {MAX_DASHBOARDS} communities: name those to build")
-    return [
-        Community(
-            name,
-            commits=source if "repositories" in owned else None,
-            reviews=source if "trackers" in owned else None,
-        )
-        for name, owned in sorted(found)
-    ]
+    if names is not None:
+        owners = owners.where(F.lower("community").isin([F.lower(F.lit(name)) for name in names]))
+    found = owners.groupBy("community").agg(F.collect_set("setting")).collect()
+    return [Community(name, **dict.fromkeys(settings, source)) for name, settings in sorted(found)]
+
+
+def choose(
+    communities: Sequence[Community], names: Iterable[str], delete_old: bool
+) -> tuple[list[Community], list[str]]:
+    """The settings of exactly these names, and the names that have none, which are logged."""
+    known, names = {community.name for community in communities}, dict.fromkeys(names)
+    if None in known:
+        raise ValueError("names choose among named settings, such as those of find_communities")
+    if skipped := [name for name in names if name not in known]:
+        log.warning("no such dashboards: %s", ", ".join(skipped))
+    wanted = [community for community in communities if community.name in names]
+    others = {name.lower() for name in known if name not in names}
+    if delete_old and (shared := [c.name for c in wanted if c.name.lower() in others]):
+        raise ValueError(f"emptying the targets of {shared} would empty other dashboards too")
+    return wanted, skipped
 
 
 def build_dashboards(
@@ -71,24 +173,31 @@ def build_dashboards(
     since: Moment | None = None,
     delete_old: bool = False,
     on_stored: Callable[[str], None] | None = None,
-) -> None:
+) -> Built:
     """Store the documents of all these dashboards, over all branches.
 
-    The store records a target as complete in the same step that stores its last documents. If a
-    run stops, the next one with the same arguments builds only the incomplete targets. Documents
-    are upserted by id, so none is stored twice. ``on_stored`` is told each document type as soon
-    as it is durable.
+    All sources are checked first. The store records a target as complete in the same step that
+    stores its last documents. If a run stops, the next one with the same arguments builds only the
+    incomplete targets. Documents are upserted by id, so none is stored twice. ``on_stored`` is told
+    each document type as soon as it is durable.
     """
-    _check(communities)
+    if len({community.name for community in communities}) < len(communities):
+        raise ValueError("dashboard names must be unique")
+    parts = [part for family in (COMMITS, REVIEWS) if (part := family.of(communities))]
     build = _Build(store, communities, since, delete_old, on_stored)
-    if pending := build.pending("scm", {c.name: c.commits for c in communities}):
-        build.load("repo", pending, dashboard_repos, first=True)
-        commits = partial(wide_commits, all_branches=True, since=since)
-        build.load("commit", pending, commits, last=True)
-    if pending := build.pending("scr", {c.name: c.reviews for c in communities}):
-        stored = build.load("review", pending, reviews, first=True)
-        build.load("event", pending, partial(complete_events, review_rows=stored), last=True)
+    resumed = {}
+    for part in parts:
+        if part.family.suffix in build.done:
+            resumed |= {kind: part.stored(store.snapshot(), kind) for kind in part.family.doc_types}
+        elif part.family is COMMITS:
+            build.load(part, "repo", dashboard_repos)
+            build.load(part, "commit", partial(wide_commits, all_branches=True, since=since))
+        else:
+            build.load(part, "review", reviews)
+            build.load(part, "event", partial(complete_events, review_rows=build.fresh["review"]))
     build.finish()
+    none = literal_rows(store.spark, [], "target string")
+    return Built(stack([none, *(part.targets for part in parts)]), build.fresh, resumed)
 
 
 def build_all_dashboards(
@@ -104,7 +213,7 @@ def build_all_dashboards(
     Each is built from its own rows alone, so a hash or a review number may appear in several.
     """
     store = job_store(spark, output, "dashboards")
-    communities = find_communities(open_source(spark, source))
+    communities = every_community(open_source(spark, source))
     build_dashboards(store, communities, since=since, delete_old=delete_old)
     return list_documents(store)
 
@@ -123,14 +232,9 @@ def build_named_dashboards(
     A name that is no community is ``skipped`` with a warning. The counts are those of the
     documents that each dashboard holds afterwards.
     """
-    known = {c.name: c for c in find_communities(open_source(spark, source))}
-    outcomes = {name: "built" if name in known else "skipped" for name in names}
-    if skipped := [name for name in outcomes if name not in known]:
-        log.warning("no such dashboards: %s", ", ".join(skipped))
-    wanted = [known[name] for name in outcomes if name in known]
-    others = {name.lower() for name in known if name not in outcomes}
-    if delete_old and (shared := [c.name for c in wanted if c.name.lower() in others]):
-        raise ValueError(f"emptying the targets of {shared} would empty other dashboards too")
+    names = list(names)
+    wanted, skipped = choose(find_communities(open_source(spark, source), names), names, delete_old)
+    outcomes = {name: "skipped" if name in skipped else "built" for name in names}
     store = job_store(spark, output, "dashboards")
     build_dashboards(store, wanted, since=since, delete_old=delete_old)
 
@@ -154,8 +258,12 @@ def build_status(store: TableStore) -> DataFrame:
 
     ``completed_in_run`` is null for a target that a stopped run left half-written.
     """
-    completed = store.snapshot().notes.get("completed", {})
-    runs = literal_rows(store.spark, completed.items(), "target string, completed_in_run int")
+    snapshot = store.snapshot()
+    runs = literal_rows(store.spark, [], "target string, completed_in_run int")
+    if "targets" in snapshot.tables:
+        is_open = F.concat_ws(" ", "family", "run").isin(snapshot.notes["incomplete"])
+        completed = F.when(~is_open, F.col("run")).alias("completed_in_run")
+        runs = snapshot.read("targets").select("target", completed)
     totals = (
         list_documents(store)
         .groupBy("dashboard", "target", "doc_type")
@@ -168,19 +276,18 @@ def build_status(store: TableStore) -> DataFrame:
     return totals.join(runs, "target", "left").select(*totals.columns, "completed_in_run")
 
 
-@dataclass(frozen=True)
-class _Pending:
-    """The dashboards of one family that remain to be built."""
-
-    targets: dict[str, str]
-    scopes: dict[Source, PerCommunity]
+def _families_in(source: Source) -> list[Family]:
+    if families := [family for family in (COMMITS, REVIEWS) if family.is_in(source)]:
+        return families
+    raise MissingTable(f"{source.location} has neither commits nor reviews")
 
 
 class _Build:
-    """One run, and its record in the store's notes.
+    """One run, and its record in the store.
 
-    ``runs`` counts the runs so far and ``completed`` maps each complete target to the run that
-    completed it. ``unfinished`` holds the arguments and first run of a build under way.
+    The table ``targets`` has the last run that wrote to each. In the notes, ``runs`` counts the
+    runs, ``incomplete`` lists the families that a run began and didn't finish, and ``unfinished``
+    holds the arguments of a build under way with the families that it has ``done``.
     """
 
     def __init__(
@@ -193,85 +300,50 @@ class _Build:
     ):
         self._store, self._delete_old, self._on_stored = store, delete_old, on_stored
         arguments = {
-            "dashboards": {
-                c.name: [source and source.location for source in (c.commits, c.reviews)]
-                for c in communities
-            },
+            "dashboards": [
+                [c.name, *(source and source.location for source in (c.commits, c.reviews))]
+                for c in sorted(communities, key=lambda community: community.name or "")
+            ],
             "since": since and parse_moment(since).isoformat(),
             "delete_old": delete_old,
         }
-        with self._notes() as notes:
+        with store.update() as update:
+            notes = update.notes
             self._run = notes["runs"] = notes.get("runs", 0) + 1
             if notes.get("unfinished", {}).get("arguments") != arguments:
-                notes["unfinished"] = {"arguments": arguments, "first_run": self._run}
-            first_run = notes["unfinished"]["first_run"]
-            completed = notes.setdefault("completed", {})
-        self._done = {target for target, run in completed.items() if run >= first_run}
-
-    def pending(self, family: str, sources: dict[str, Source | None]) -> _Pending | None:
-        targets, sharing = {}, defaultdict(list)
-        for name, source in sources.items():
-            if source is not None and index_name(name, family) not in self._done:
-                targets[name] = index_name(name, family)
-                sharing[source].append(name)
-        scopes = {source: PerCommunity(tuple(names)) for source, names in sharing.items()}
-        return _Pending(targets, scopes) if targets else None
-
-    def load(
-        self,
-        doc_type: str,
-        pending: _Pending,
-        plan: Callable[..., DataFrame],
-        *,
-        first: bool = False,
-        last: bool = False,
-    ) -> DataFrame:
+                notes["unfinished"] = {"arguments": arguments, "done": []}
+        self.done: list[str] = notes["unfinished"]["done"]
+        self.fresh: dict[str, DataFrame] = {}
+
+    def load(self, part: Part, doc_type: str, plan: Callable[..., DataFrame]) -> None:
         """Store one document type. A target is incomplete from its first type until its last."""
-        rows = stack(plan(source, dashboard=scope) for source, scope in pending.scopes.items())
-        addresses = literal_rows(
-            self._store.spark, pending.targets.items(), "dashboard string, target string"
-        )
-        addressed = rows.join(F.broadcast(addresses), "dashboard")
+        suffix = part.family.suffix
         with self._store.update() as update:
-            completed = update.notes["completed"]
-            if first and self._delete_old:
-                update.drop_partitions(pending.targets.values())
-            stored = load_documents(update, doc_type, addressed)
-            for target in pending.targets.values():
-                completed.pop(target, None)
-                if last:
-                    completed[target] = self._run
-        log.info("run %d stored documents: %s", self._run, update.written)
+            store_documents = partial(self._store_documents, update, part, doc_type, plan)
+            if doc_type == part.family.doc_types[0]:
+                begun = part.targets.withColumns({"family": F.lit(suffix), "run": F.lit(self._run)})
+                note_targets = partial(update.upsert, "targets", begun, "target")
+                together(self._store.spark, store_documents, note_targets)
+                update.notes.setdefault("incomplete", []).append(f"{suffix} {self._run}")
+            else:
+                store_documents()
+                update.notes["incomplete"].remove(f"{suffix} {self._run}")
+                update.notes["unfinished"]["done"].append(suffix)
+        log.info("run %d stored: %s", self._run, update.written)
         if self._on_stored:
             self._on_stored(doc_type)
-        return stored
 
     def finish(self) -> None:
-        with self._notes() as notes:
-            del notes["unfinished"]
-
-    @contextmanager
-    def _notes(self) -> Iterator[dict]:
         with self._store.update() as update:
-            yield update.notes
-
-
-def _check(communities: Sequence[Community]) -> None:
-    """Fail before any write on a bad source, or on dashboards that would overwrite each other.
-
-    Names that differ only in case share their targets. That is safe within one source, whose ids
-    are unique, since every document also names its dashboard.
-    """
-    if len({community.name for community in communities}) < len(communities):
-        raise ValueError("dashboard names must be unique")
-    claimed: dict[str, Source] = {}
-    for community in communities:
-        for family, source, tables in (
-            ("scm", community.commits, COMMIT_TABLES),
-            ("scr", community.reviews, REVIEW_TABLES),
-        ):
-            if source is None:
-                continue
-            target = index_name(community.name, family)
-            if claimed.setdefault(target, source.require(*tables)) is not source:
-                raise ValueError(f"dashboards from different sources share the target {target}")
+            del update.notes["unfinished"]
+
+    def _store_documents(
+        self, update: Update, part: Part, doc_type: str, plan: Callable[..., DataFrame]
+    ) -> None:
+        replaces = self._delete_old and doc_type in update.tables
+        before = part.stored(update, doc_type) if replaces else None
+        fresh = self.fresh[doc_type] = load_documents(update, doc_type, part.rows(plan))
+        if replaces:
+            gone = outbox.remember_departures(update, {doc_type: before}, {doc_type: fresh})
+            keys = gone.withColumnRenamed("doc_id", DOCUMENT_TYPES[doc_type].key)
+            load_documents(update, doc_type, fresh.limit(0), deleted=keys)

@@ -1,35 +1,32 @@
 """One dashboard: every configured family of tables into every configured sink."""
 
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forgelens.functions.encoding import check_date_format
 from forgelens.functions.times import Moment, parse_moment
 from forgelens.jobs.indexes import publish
+from forgelens.jobs.mirror import MirroredTarget
 from forgelens.jobs.reports import commit_exports, review_exports
-from forgelens.plans.commits import active_orgs, numbered_authors, wide_commits
-from forgelens.plans.repos import dashboard_repos
+from forgelens.plans import commits
+from forgelens.plans.repos import dashboard_repos, with_repo
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
 from forgelens.session import concurrently, together
 from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.exports import Export, ExportFormat, Report
 from forgelens.sinks.store import TableStore
-from forgelens.sinks.targets import list_documents, load_documents
+from forgelens.sinks.targets import list_documents, loading
 from forgelens.sources import Source, SourceLike, open_source
 from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
 from forgelens.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 
-RECENT_COMMITS_SINCE = "2015-10-01"
-
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -44,6 +41,7 @@ class Dashboard:
         delivery: The batch size, and the sender that takes the batches there.
         since: Limits commits and their authors, but not repositories, organizations or reviews.
         delete_old: Empty the stored target first, of all types, instead of upserting into it.
+            The index is sent a delete action for each document that doesn't come back.
     """
 
     name: str = DEFAULT_DASHBOARD
@@ -98,45 +96,47 @@ def run_dashboard(spark: SparkSession, dashboard: Dashboard) -> dict[str, int]:
         source = open_source(spark, dashboard.reviews).require(*REVIEW_TABLES)
         builds.append(partial(_review_family, source, dashboard))
 
-    counts: dict[str, int] = {}
-    with _document_keeper(spark, dashboard, counts) as keep:
-        families = concurrently(spark, lambda build: build(keep), builds).values()
+    def build_all(keep: _Keep) -> list[_Family]:
+        return list(concurrently(spark, lambda build: build(keep), builds).values())
+
+    store = TableStore(spark, dashboard.documents) if dashboard.documents else None
+    if store:
+        with loading(store, dashboard.target, dashboard.delete_old) as run:
+            families = build_all(run.add)
+        counts = {doc_type: run.update.written[doc_type] for doc_type in run.documents}
+    else:
+        families, counts = build_all(_hold_if_reread), {}
     if dashboard.exports:
         exports = {name: export for family in families for name, export in family.exports.items()}
         layout = ExportFormat(dashboard.date_format)
         counts.update(Report(spark, dashboard.exports).write(exports, layout))
     if dashboard.batches or dashboard.delivery:
         tables = {name: rows for family in families for name, rows in family.documents.items()}
-        delivery = dashboard.delivery or Delivery()
-        publish(spark, tables, dashboard.target, dashboard.batches, delivery)
+        destination = (dashboard.target, dashboard.batches, dashboard.delivery or Delivery())
+        if store:
+            load = MirroredTarget(store, *destination).publish(tables)
+        else:
+            load = publish(spark, tables, *destination)
+        counts = load.written | counts
     log.info("rows written for %s: %s", dashboard.name, counts)
     return counts
 
 
 def build_dashboard(
-    spark: SparkSession,
-    source: SourceLike,
-    output: str | None = None,
-    *,
-    since: Moment | None = RECENT_COMMITS_SINCE,
-    **options: object,
+    spark: SparkSession, source: SourceLike, output: str | None = None, **options: object
 ) -> DataFrame:
     """Run a full dashboard over one source and list the documents that it then holds.
 
     Exports go to ``<output>/exports`` and documents to ``<output>/documents``, whose notes get the
-    run's ``row_counts``. Further ``options`` are those of ``Dashboard``; ``since=None`` takes in
-    the whole history.
+    run's ``row_counts``. Further ``options`` are those of ``Dashboard`` and override these, so
+    that ``reviews=None`` leaves a family out.
     """
     source = open_source(spark, source)
     output = output_folder(spark, output, "dashboard")
-    dashboard = Dashboard(
-        commits=source,
-        reviews=source,
-        exports=f"{output}/exports",
-        documents=f"{output}/documents",
-        since=since,
-        **options,
-    )
+    sinks = {"exports": f"{output}/exports", "documents": f"{output}/documents"}
+    dashboard = Dashboard(**{"commits": source, "reviews": source, **sinks, **options})
+    if not dashboard.documents:
+        raise ValueError("without stored documents there is nothing to list: use run_dashboard")
     counts = run_dashboard(spark, dashboard)
     store = TableStore(spark, dashboard.documents)
     with store.update() as update:
@@ -144,34 +144,29 @@ def build_dashboard(
     return list_documents(store, [dashboard.target]).drop("dashboard", "target")
 
 
-@contextmanager
-def _document_keeper(
-    spark: SparkSession, dashboard: Dashboard, counts: dict[str, int]
-) -> Iterator[_Keep]:
-    """Stores all document types in one step, or else holds on to those that are read again."""
-    if not dashboard.documents:
-        yield lambda kind, rows: materialize(rows) if kind in ("commit", "review") else rows
-        return
-    target = F.lit(dashboard.target)
-    with TableStore(spark, dashboard.documents).update() as update:
-        if dashboard.delete_old:
-            update.drop_partitions([dashboard.target])
-        yield lambda kind, rows: load_documents(update, kind, rows.withColumn("target", target))
-    counts.update(update.written)
+def _hold_if_reread(doc_type: str, rows: DataFrame) -> DataFrame:
+    return materialize(rows) if doc_type in ("commit", "review") else rows
 
 
 def _commit_family(source: Source, dashboard: Dashboard, keep: _Keep) -> _Family:
-    options = {"all_branches": dashboard.all_branches, "since": dashboard.since}
-    commits, repos, persons = together(
+    options = {
+        "all_branches": dashboard.all_branches,
+        "since": dashboard.since,
+        "dashboard": dashboard.name,
+    }
+    if dashboard.exports:
+        star = commits.commit_star(source, line_counts=True, **options)
+        wide = with_repo(star.commits, source).select(*commits.COMMIT_COLUMNS)
+    else:
+        star, wide = None, commits.wide_commits(source, **options)
+    kept, repos, persons = together(
         source.spark,
-        lambda: keep("commit", wide_commits(source, dashboard=dashboard.name, **options)),
+        lambda: keep("commit", wide),
         lambda: keep("repo", dashboard_repos(source, dashboard.name)),
-        lambda: numbered_authors(source, **options) if dashboard.exports else None,
+        lambda: star and commits.number_persons(star.authors),
     )
-    documents = {"commit": commits, "repo": repos}
-    if not dashboard.exports:
-        return _Family(documents, {})
-    return _Family(documents, commit_exports(commits, persons, active_orgs(source), repos))
+    exports = star and commit_exports(kept, persons, commits.with_unknown_org(star.orgs), repos)
+    return _Family({"commit": kept, "repo": repos}, exports or {})
 
 
 def _review_family(source: Source, dashboard: Dashboard, keep: _Keep) -> _Family:

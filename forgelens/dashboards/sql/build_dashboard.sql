@@ -1,4 +1,3 @@
-WITH scmlog AS (SELECT * FROM scmlog WHERE author_date >= TIMESTAMP '2015-10-01')
 SELECT 'commit' AS doc_type, id, hash AS label, author_uuid AS uuid, utc_commit AS doc_date
 FROM $master_commit_table
 UNION ALL SELECT 'repo', repo_id, repo_name, NULL, NULL FROM $repo_table

@@ -1,5 +1,6 @@
 """Small control files on any file system that Spark can reach: local, HDFS or an object store."""
 
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,6 +59,22 @@ class Folder:
         self.write_text(draft, text)
         self.rename(draft, name)
 
+    def replace_text(self, name: str, text: str) -> None:
+        """Create or replace a file by renaming a draft over it, so it is never seen in part."""
+        draft = f"{name}.{uuid4().hex}.draft"
+        # Hadoop's local file system would first delete the old file; the system's own call doesn't.
+        if self._system.getScheme() == "file":
+            folder = Path(self._hadoop_path(self.path).toUri().getPath())
+            (folder / draft).write_text(text, encoding="utf-8")
+            (folder / draft).replace(folder / name)
+            return
+        self.write_text(draft, text)
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._system.getConf())
+        context.rename(self._locate(draft), self._locate(name), options)
+
     def rename(self, name: str, new_name: str) -> None:
         if self.exists(new_name):
             raise FileExistsError(self / new_name)
@@ -66,10 +83,7 @@ class Folder:
 
 
 class TemporaryFolder(Folder):
-    """A new, uniquely named folder that goes away with the application.
-
-    It is the only kind of folder from which the library ever removes anything.
-    """
+    """A new, uniquely named folder that goes away with the application."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, f"{parent}/intermediate-{uuid4().hex}")

@@ -2,19 +2,35 @@
 
 ``stored`` is the ``output`` of an earlier ``commit_table`` or ``review_table`` run. Each job
 publishes its changes in one step, so stopping it leaves the old table, and rerunning it is safe.
+
+Commits are rebuilt with the options that the table was built with. The dashboard's name may change,
+but other branches or another rule for unaffiliated commits would damage the table and are refused.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import Moment
-from forgelens.plans.commits import wide_commits
+from forgelens.operators.frames import literal_rows
+from forgelens.operators.ranges import Ranges
+from forgelens.plans.commits import commit_log, restricted, wide_commits
 from forgelens.plans.reviews import reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
-from forgelens.sinks.store import TableStore
+from forgelens.sinks import outbox
+from forgelens.sinks.bulk import Delivery
+from forgelens.sinks.store import TableStore, Update
 from forgelens.sources import SourceLike, open_source
+from forgelens.sources.schemas import COMMIT_TABLES
 from forgelens.workspace import materialize
 
+# How a commit table is built if it has no record of its own.
+_DEFAULT_OPTIONS = {
+    "all_branches": True,
+    "since": None,
+    "keep_unaffiliated": False,
+    "dashboard": DEFAULT_DASHBOARD,
+}
+
 
 def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     """The keys whose rows differ, with both rows as the structs ``old`` and ``new``.
@@ -32,8 +48,9 @@ def refresh_commits(
     stored: str,
     *,
     since: Moment,
-    all_branches: bool = True,
-    dashboard: str = DEFAULT_DASHBOARD,
+    all_branches: bool | None = None,
+    keep_unaffiliated: bool | None = None,
+    dashboard: str | None = None,
 ) -> DataFrame:
     """Recompute the commits written since a date, upsert them by id, and return the whole table.
 
@@ -41,11 +58,12 @@ def refresh_commits(
     ``reattribute_commits`` doesn't. A commit written before ``since`` that landed later is
     missed, and a hash appears twice if the date bound makes another copy stand for it.
     """
-    recent = wide_commits(
-        open_source(spark, source), all_branches=all_branches, since=since, dashboard=dashboard
-    )
+    source = open_source(spark, source).require(*COMMIT_TABLES)
     with TableStore(spark, stored).update() as update:
-        update.upsert("commits", recent, key="id")
+        options = _commit_options(update, all_branches, keep_unaffiliated, dashboard)
+        log = commit_log(source, since)
+        recent = restricted(source, log, Ranges.covering(log, "id"))
+        update.upsert("commits", wide_commits(recent, **options), key="id")
         return update.read("commits")
 
 
@@ -75,18 +93,23 @@ def reattribute_commits(
     source: SourceLike,
     stored: str,
     *,
-    all_branches: bool = True,
-    dashboard: str = DEFAULT_DASHBOARD,
+    all_branches: bool | None = None,
+    keep_unaffiliated: bool | None = None,
+    dashboard: str | None = None,
+    index: str | None = None,
+    batches: str | None = None,
+    delivery: Delivery = Delivery(),
 ) -> DataFrame:
     """Make the stored commits equal a full rebuild after enrollments were corrected.
 
     Only the differing rows are written. Returns the commits that changed employer (``update``),
-    that now pass the enrollment test (``insert``) or that no longer do (``delete``).
+    that now pass the enrollment test (``insert``) or that no longer do (``delete``). If an
+    ``index`` holds the table too, it is sent the changed documents and the removals.
     """
-    rebuilt = wide_commits(
-        open_source(spark, source), all_branches=all_branches, dashboard=dashboard
-    )
-    with TableStore(spark, stored).update() as update:
+    store = TableStore(spark, stored)
+    with store.update() as update:
+        options = _commit_options(update, all_branches, keep_unaffiliated, dashboard)
+        rebuilt = wide_commits(open_source(spark, source), **options)
         changes = materialize(differences(update.read("commits"), rebuilt, "id"))
         update.upsert(
             "commits",
@@ -94,6 +117,13 @@ def reattribute_commits(
             key="id",
             deleted=changes.where("new IS NULL"),
         )
+        if index:
+            addressed = changes.withColumn("target", F.lit(index))
+            outbox.remember(update, outbox.addresses({"commit": addressed}))
+    if index:
+        documents = {"commit": store.read("commits").withColumn("target", F.lit(index))}
+        targets = literal_rows(spark, [[index]], "target string")
+        outbox.deliver(store, targets, {}, documents, batches, delivery)
     moved = changes.where("NOT (old.org_id <=> new.org_id AND old.org_name <=> new.org_name)")
     return moved.selectExpr(
         "id",
@@ -106,3 +136,19 @@ def reattribute_commits(
         "new.org_id AS new_org_id",
         "new.org_name AS new_org_name",
     )
+
+
+def _commit_options(
+    update: Update, all_branches: bool | None, keep_unaffiliated: bool | None, dashboard: str | None
+) -> dict:
+    """The recorded options of the stored commits, checked against those given, and kept."""
+    recorded = update.notes.get("commit_options", {})
+    options = _DEFAULT_OPTIONS | recorded
+    for name, value in (("all_branches", all_branches), ("keep_unaffiliated", keep_unaffiliated)):
+        if value is not None:
+            if recorded.get(name, value) != value:
+                raise ValueError(f"the stored commits were built with {name}={recorded[name]}")
+            options[name] = value
+    options["dashboard"] = dashboard or options["dashboard"]
+    update.notes["commit_options"] = options
+    return options

@@ -3,6 +3,8 @@
 Each job returns what it reads back from its files, so that a run shows what a dashboard will get.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,31 +14,36 @@ from forgelens.plans import commits
 from forgelens.plans.repos import REPO_COLUMNS, repos
 from forgelens.plans.reviews import REVIEW_COLUMNS, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
+from forgelens.session import together
 from forgelens.sinks.exports import Export, ExportFormat, Report
 from forgelens.sources import SourceLike, open_source
-from forgelens.workspace import output_folder
+from forgelens.workspace import materialize, output_folder
 
 
 def commit_exports(
     commit_rows: DataFrame, persons: DataFrame, orgs: DataFrame, repo_rows: DataFrame
 ) -> dict[str, Export]:
     """The five exports of a commit dashboard: packed commits, and all that they point into."""
+
+    def whole(rows: DataFrame, *order: str) -> Export:
+        return Export(rows, order, rows.drop("dashboard").columns)
+
     return {
-        "scm-commits": Export(commits.pack_commits(commit_rows, persons), order=["date", "id"]),
+        "scm-commits": whole(commits.pack_commits(commit_rows, persons), "date", "id"),
         "scm-messages": Export(
             commit_rows,
             order=["author_date", "id"],
             columns=commits.commit_messages(commit_rows).columns,
         ),
-        "scm-orgs": Export(orgs, order=["org_id", "org_name"]),
+        "scm-orgs": whole(orgs, "org_id", "org_name"),
         "scm-repos": Export(repo_rows, order=["repo_id"], columns=REPO_COLUMNS),
-        "scm-persons": Export(persons, order=["id"]),
+        "scm-persons": whole(persons, "id"),
     }
 
 
-def review_exports(review_rows: DataFrame) -> dict[str, Export]:
+def review_exports(review_rows: DataFrame, order: Sequence[str] = ()) -> dict[str, Export]:
     """The one export of a review dashboard. Events are too many for a browser."""
-    return {"scr-reviews": Export(review_rows, columns=REVIEW_COLUMNS)}
+    return {"scr-reviews": Export(review_rows, order, REVIEW_COLUMNS)}
 
 
 def export_commit_report(
@@ -55,10 +62,12 @@ def export_commit_report(
     layout = ExportFormat(date_format)
     source = open_source(spark, source)
     report = Report(spark, output_folder(spark, output, "commit_report"))
-    unique, persons = commits.commits_and_authors(source, all_branches=all_branches, since=since)
-    report.write(
-        commit_exports(unique, persons, commits.active_orgs(source), repos(source)), layout
+    star = commits.commit_star(source, all_branches=all_branches, since=since)
+    unique, persons = together(
+        spark, lambda: materialize(star.commits), lambda: commits.number_persons(star.authors)
     )
+    orgs = commits.with_unknown_org(star.orgs)
+    report.write(commit_exports(unique, persons, orgs, repos(source)), layout)
     return unpack_commit_report(report)
 
 

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import Moment
+from forgelens.functions.times import Moment, parse_moment
 from forgelens.operators.nulls import with_missing
 from forgelens.plans import commits, identity, reviews
 from forgelens.plans.repos import repos
@@ -34,16 +34,19 @@ def commit_table(
     """Store ``commits``: each hash once, with author, employer, repository, project and size.
 
     This is the table behind every commit chart. ``since`` is a lower bound on the local author
-    date. All filters apply before a copy is chosen to stand for its hash.
+    date. All filters apply before a copy is chosen to stand for its hash. The options are kept in
+    the store's notes as ``commit_options``, so that later refreshes build alike.
     """
-    rows = commits.wide_commits(
-        open_source(spark, source),
-        all_branches=all_branches,
-        since=since,
-        keep_unaffiliated=keep_unaffiliated,
-        dashboard=dashboard,
-    )
-    return save_table(rows, output, "commits", key="id")
+    options = {
+        "all_branches": all_branches,
+        "since": since and parse_moment(since).isoformat(),
+        "keep_unaffiliated": keep_unaffiliated,
+        "dashboard": dashboard,
+    }
+    rows = commits.wide_commits(open_source(spark, source), **options)
+    with job_store(spark, output, "commits").update() as update:
+        update.notes["commit_options"] = options
+        return update.replace("commits", rows, key="id")
 
 
 def master_commit_table(

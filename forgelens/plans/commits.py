@@ -5,6 +5,8 @@ a wanted branch, and it landed during one of the author's enrollments (or the au
 one). Of the rows that pass, the lowest id stands for its hash.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from forgelens.operators.frames import literal_rows, stack
 from forgelens.operators.joins import lookup, with_each
 from forgelens.operators.ordered import SortedRows
 from forgelens.operators.periods import join_periods, periods_in_use
+from forgelens.operators.ranges import Ranges
 from forgelens.operators.ranking import first_per
 from forgelens.plans import identity
 from forgelens.plans.repos import with_repo
@@ -59,6 +62,21 @@ def commit_log(source: Source, since: Moment | None = None) -> DataFrame:
     return log if since is None else log.where(F.col("author_date") >= moment(since))
 
 
+def restricted(source: Source, log: DataFrame, ids: Ranges) -> Source:
+    """The source as if ``log``, whose ids lie in these ranges, were its whole commit log.
+
+    The scans of actions and line counts skip the files of other commits, and only the actions of
+    these very commits are aggregated. A small part of the log thus costs a small part of the work.
+    """
+    wanted = log.selectExpr("id AS commit_id")
+    actions = source.table("actions").where(ids.hold("commit_id"))
+    return source.with_tables(
+        scmlog=log,
+        actions=lookup(actions, wanted, "commit_id", "semi"),
+        commits_lines=source.table("commits_lines").where(ids.hold("commit_id")),
+    )
+
+
 def first_copies(log: DataFrame) -> DataFrame:
     """The lowest-id row of every hash, whatever its branch or author. Rows without a hash drop."""
     return first_per(log.where("rev IS NOT NULL"), "rev", ["id"])
@@ -123,7 +141,13 @@ def unique_commits(
     share one shuffle; one more finds author and employer, and a last one picks among copies.
     """
     source.require(*ATTRIBUTION_TABLES)
-    log = _in_dashboard(commit_log(source, since), source, dashboard).select(
+    log = _described(commit_log(source, since), source, dashboard)
+    landed = log.join(commit_branches(source, all_branches), "id")
+    return _one_per_hash(landed, source, keep_unaffiliated, line_counts)
+
+
+def _described(log: DataFrame, source: Source, dashboard: Scope) -> DataFrame:
+    return _in_dashboard(log, source, dashboard).select(
         "id",
         "author_id",
         "author_date",
@@ -136,7 +160,11 @@ def unique_commits(
         F.col("repository_id").alias("repo_id"),
         "dashboard",
     )
-    landed = log.join(commit_branches(source, all_branches), "id")
+
+
+def _one_per_hash(
+    landed: DataFrame, source: Source, keep_unaffiliated: bool, line_counts: bool
+) -> DataFrame:
     if line_counts:
         lines = source.table("commits_lines").withColumnRenamed("commit_id", "id")
         landed = landed.join(lines, "id", "left")
@@ -194,12 +222,59 @@ def numbered_authors(
     return number_persons(commit_authors(source, all_branches=all_branches, since=since))
 
 
-def number_persons(persons: DataFrame) -> DataFrame:
+def number_persons(persons: DataFrame, per_dashboard: bool = False) -> DataFrame:
     """Profiles with an ``id`` from 0 in order of ``uuid``. It holds within one export only."""
+    if per_dashboard:
+        counted = SortedRows.of(persons, ["dashboard"], ["uuid"]).with_running_total(F.lit(1))
+        return counted.rows.selectExpr("uuid", "name", "bot", "before AS id", "dashboard")
     profiles = persons.select("uuid", "name", "bot")
     return SortedRows.of(profiles, by=[], order=["uuid"]).with_position("id").rows
 
 
+class CommitStar(NamedTuple):
+    """The results of ``unique_commits``, ``commit_authors`` and ``committing_orgs``."""
+
+    commits: DataFrame
+    authors: DataFrame
+    orgs: DataFrame
+
+
+def commit_star(
+    source: Source,
+    *,
+    all_branches: bool = False,
+    since: Moment | None = None,
+    dashboard: Scope = DEFAULT_DASHBOARD,
+    line_counts: bool = False,
+) -> CommitStar:
+    """Commits, authors and organizations from one scan of the log and one of the actions.
+
+    The three take different views of branches and dates, so the log is stored with a flag for each.
+    """
+    source.require(*ATTRIBUTION_TABLES)
+    branches = source.table("branches").selectExpr("id AS branch_id", "name", "true AS on_record")
+    touched = source.table("actions").selectExpr("commit_id AS id", "branch_id")
+    is_wanted = F.col("on_record") if all_branches else F.col("name") == MAIN_BRANCH
+    flags = (
+        lookup(touched, branches, "branch_id", "left")
+        .groupBy("id")
+        .agg(
+            F.bool_or("on_record").alias("on_record"),
+            F.bool_or(is_wanted).alias("wanted"),
+            (F.min("name") if all_branches else F.lit(MAIN_BRANCH)).alias("branch_name"),
+        )
+    )
+    log = materialize(_described(commit_log(source), source, dashboard).join(flags, "id"))
+    recent = log if since is None else log.where(F.col("author_date") >= moment(since))
+    landed = recent.where("wanted").drop("on_record", "wanted")
+    authored = recent if all_branches else landed
+    return CommitStar(
+        _one_per_hash(landed, source, False, line_counts),
+        identity.persons_behind(authored, source, "author_id", "dashboard"),
+        _employers_behind(log.where("on_record"), source),
+    )
+
+
 def commits_and_authors(
     source: Source, *, all_branches: bool = False, since: Moment | None = None
 ) -> list[DataFrame]:
@@ -225,6 +300,10 @@ def committing_orgs(source: Source, dashboard: Scope = DEFAULT_DASHBOARD) -> Dat
     """
     log = _in_dashboard(commit_log(source), source, dashboard)
     landed = log.join(commit_branches(source, all_branches=True), "id", "semi")
+    return _employers_behind(landed, source)
+
+
+def _employers_behind(landed: DataFrame, source: Source) -> DataFrame:
     authors = identity.account_profiles(source, "author_id", "inner")
     in_use = periods_in_use(
         lookup(landed, authors, "author_id").select("uuid", "commit_date", "dashboard"),
@@ -236,17 +315,24 @@ def committing_orgs(source: Source, dashboard: Scope = DEFAULT_DASHBOARD) -> Dat
     return in_use.select(*UNKNOWN_ORG, "dashboard").distinct()
 
 
-def with_unknown_org(orgs: DataFrame) -> DataFrame:
-    """Put the placeholder, at which unaffiliated commits point, before a list of organizations."""
+def with_unknown_org(orgs: DataFrame, dashboards: DataFrame | None = None) -> DataFrame:
+    """Add the placeholder at which unaffiliated commits point: once, or for each ``dashboard``."""
+    if dashboards is not None:
+        values = {name: F.lit(value) for name, value in UNKNOWN_ORG.items()}
+        return stack([orgs, dashboards.select("dashboard").withColumns(values)])
     real = orgs.select(*UNKNOWN_ORG)
     return stack([literal_rows(orgs.sparkSession, [UNKNOWN_ORG.values()], real.schema), real])
 
 
 def pack_commits(commits: DataFrame, persons: DataFrame) -> DataFrame:
-    """Commits as numbers only, pointing into the lists of persons, organizations and repos."""
-    numbers = persons.selectExpr("uuid AS author_uuid", "id AS author")
-    return lookup(commits, numbers, "author_uuid", "left").selectExpr(
-        "id", "author_date AS date", "author", "org_id AS org", "repo_id AS repo", "tz"
+    """Commits as numbers only, pointing into the lists of persons, organizations and repos.
+
+    If persons are numbered per ``dashboard``, that column stays.
+    """
+    scope = ["dashboard"] if "dashboard" in persons.columns else []
+    numbers = persons.selectExpr("uuid AS author_uuid", "id AS author", *scope)
+    return lookup(commits, numbers, ["author_uuid", *scope], "left").selectExpr(
+        "id", "author_date AS date", "author", "org_id AS org", "repo_id AS repo", "tz", *scope
     )
 
 

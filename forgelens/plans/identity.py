@@ -1,5 +1,7 @@
 """From accounts to persons, and from persons to their employers."""
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from forgelens.sources import Source
 # Commit and review accounts share numbers but not owners, so the column decides the family.
 ACCOUNT_FAMILIES = {"author_id": "scm", "submitted_by": "scr", "changed_by": "scr"}
 
+# A source opens each table once, so what was found out about one holds for all its plans.
+_is_crowded: WeakKeyDictionary[DataFrame, bool] = WeakKeyDictionary()
+
 
 def account_owners(source: Source, account: str, person: str = "uuid") -> DataFrame:
     """The mapped values of an account column, each with its owner in the column ``person``."""
@@ -70,4 +75,7 @@ def employers_at(source: Source, time: Moment) -> DataFrame:
 
 def has_crowded_employments(source: Source) -> bool:
     """Whether anyone has too many enrollments to test each against each of their commits."""
-    return has_crowded_keys(source.table("enrollments"), "uuid")
+    enrollments = source.table("enrollments")
+    if enrollments not in _is_crowded:
+        _is_crowded[enrollments] = has_crowded_keys(enrollments, "uuid")
+    return _is_crowded[enrollments]

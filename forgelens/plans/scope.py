@@ -10,9 +10,9 @@ DEFAULT_DASHBOARD = "Dashboard"
 
 @dataclass(frozen=True)
 class PerCommunity:
-    """One dashboard for each of these communities, all built in the same pass over a source."""
+    """One dashboard for each of these communities, or for every one, in one pass over a source."""
 
-    names: tuple[str, ...]
+    names: tuple[str, ...] | None = None
 
 
 # A plain name makes the whole source one dashboard.
@@ -22,6 +22,7 @@ Scope = str | PerCommunity
 def tag_dashboard(rows: DataFrame, dashboard: Scope) -> DataFrame:
     """Add the column ``dashboard``. Per community, that needs rows that have a ``community``."""
     if isinstance(dashboard, PerCommunity):
-        community = F.col("community")
-        return rows.where(community.isin(*dashboard.names)).withColumn("dashboard", community)
+        if dashboard.names is not None:
+            rows = rows.where(F.col("community").isin(*dashboard.names))
+        return rows.withColumn("dashboard", F.col("community"))
     return rows.withColumn("dashboard", F.lit(dashboard))

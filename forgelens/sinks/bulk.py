@@ -2,19 +2,19 @@
 
 Batches are written to files first and sent from there. Whatever is sent again, after a failed
 request or a lost executor, is thus the very same text, and since every action carries its
-document's id, the index ends up the same.
+document's id, the index ends up the same. A removal is a delete action without a document.
 """
 
 import json
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.files import Folder
 from forgelens.functions.encoding import json_ready
-from forgelens.operators.frames import stack
+from forgelens.operators.frames import literal_rows, stack
 from forgelens.session import concurrently
 from forgelens.sinks.documents import DOCUMENT_TYPES
 from forgelens.sinks.versions import VersionedFolder
@@ -22,8 +22,12 @@ from forgelens.sinks.versions import VersionedFolder
 DEFAULT_BATCH_SIZE = 10_000
 
 _MAPPING = "mapping.json"
-# How every action line begins. Inside a document these quotes would be escaped.
+_REMOVALS = "removals"
+# How action lines begin. Inside a document these quotes would be escaped.
 _ACTION_START = '{"index":{'
+_DELETE_START = '{"delete":{'
+_ADDRESS = "_index string, _type string, _id string"
+_LISTED_ADDRESS = "index_name string, doc_type string, doc_id string"
 
 # Delivers the text of one batch and raises if any of it was refused. It runs on the executors.
 Sender = Callable[[str], None]
@@ -38,8 +42,7 @@ def bulk_documents(
     """
     declared = DOCUMENT_TYPES[doc_type]
     conformed = declared.conform(rows.withColumn("_index", F.lit(index)), "_index")
-    address = f"_index, '{doc_type}' AS _type" if typed else f"_index || '-{doc_type}' AS _index"
-    action = F.expr(f"struct({address}, string({declared.key}) AS _id)")
+    action = _address(F.col("_index"), F.lit(doc_type), F.col(declared.key), typed)
     document = F.struct(*(json_ready(conformed.schema[name], "iso") for name in declared.fields))
     lines = F.concat_ws(
         "\n",
@@ -49,12 +52,26 @@ def bulk_documents(
     return conformed.select(lines.alias("text"))
 
 
+def bulk_removals(removed: DataFrame, index: str | Column, typed: bool = True) -> DataFrame:
+    """Encode each ``doc_type`` and ``doc_id`` as a delete action, in the column ``text``."""
+    action = _address(F.lit(index), F.col("doc_type"), F.col("doc_id"), typed)
+    return removed.select(F.to_json(F.struct(action.alias("delete"))).alias("text"))
+
+
+def _address(index: Column, doc_type: Column, key: Column, typed: bool) -> Column:
+    if typed:
+        place = [index.alias("_index"), doc_type.alias("_type")]
+    else:
+        place = [F.concat(index, F.lit("-"), doc_type).alias("_index")]
+    return F.struct(*place, key.cast("string").alias("_id"))
+
+
 def dry_run_sender() -> Sender:
     """A sender that delivers nothing, but refuses a batch that a server would find malformed."""
 
     def send(batch: str) -> None:
-        if not batch.endswith("\n") or batch.count("\n") % 2:
-            raise ValueError("a batch must consist of pairs of whole lines")
+        if not batch.endswith("\n") or (batch.count("\n") - batch.count(_DELETE_START)) % 2:
+            raise ValueError("a batch must consist of whole lines, in pairs but for removals")
 
     return send
 
@@ -81,35 +98,50 @@ class Delivery:
 
 
 class BulkLoad:
-    """A folder with the batch files and field types of the latest load."""
+    """A folder with the batch files and field types of the latest load.
+
+    After a ``write``, ``written`` counts the actions per document type, and the ``removals``.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.folder = VersionedFolder(spark, path)
+        self.folder = VersionedFolder(spark, path, retention=1)
+        self.written: dict[str, int] = {}
 
     def write(
-        self, tables: Mapping[str, DataFrame], index: str | Column, delivery: Delivery
+        self,
+        tables: Mapping[str, DataFrame],
+        index: str | Column,
+        delivery: Delivery,
+        removed: DataFrame | None = None,
     ) -> None:
         """Write each document type's table as batches, with its ``mapping.json`` beside them."""
         version, _ = self.folder.current()
+        texts = {name: bulk_documents(tables[name], name, index, delivery.typed) for name in tables}
+        if removed is not None:
+            texts[_REMOVALS] = bulk_removals(removed, index, delivery.typed)
+        self.written = {}
 
-        def write_type(doc_type: str) -> str:
-            location = self.folder.new_data_folder(doc_type)
+        def write_part(name: str) -> str:
+            location, observation = self.folder.new_data_folder(name), Observation()
             folder = Folder(self.spark, self.folder / location)
             # A partitioned write, unlike a plain one, never leaves an empty file.
             (
-                bulk_documents(tables[doc_type], doc_type, index, delivery.typed)
-                .withColumn("doc_type", F.lit(doc_type))
+                texts[name]
+                .observe(observation, F.count("*").alias("actions"))
+                .withColumn("doc_type", F.lit(name))
                 .write.partitionBy("doc_type")
                 .option("maxRecordsPerFile", delivery.batch_size)
                 .text(folder / "batches", compression="none")
             )
-            mapping = DOCUMENT_TYPES[doc_type].mapping()
-            named = {doc_type: mapping} if delivery.typed else mapping
-            folder.create_text(_MAPPING, json.dumps(named))
+            self.written[name] = observation.get["actions"]
+            if name in tables:
+                fields = DOCUMENT_TYPES[name].mapping()
+                named = {name: fields} if delivery.typed else fields
+                folder.create_text(_MAPPING, json.dumps(named))
             return location
 
-        self.folder.publish(version + 1, concurrently(self.spark, write_type, tables))
+        self.folder.publish(version + 1, concurrently(self.spark, write_part, texts))
 
     def mapping(self, doc_type: str) -> dict:
         location = self.folder.current()[1][doc_type]
@@ -123,13 +155,23 @@ class BulkLoad:
             for batch in batches:
                 sender(batch.value)
 
-        folders = list(self._batch_folders().values())
-        batches = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-        (batches.coalesce(connections) if connections else batches).foreachPartition(send_all)
+        if folders := list(self._batch_folders().values()):
+            batches = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
+            (batches.coalesce(connections) if connections else batches).foreachPartition(send_all)
 
     def read(self) -> DataFrame:
         """The documents in the batches: ``index_name``, ``doc_type``, ``doc_id`` and all fields."""
-        return stack(self._decode(*entry) for entry in self._batch_folders().items())
+        parts = [part for part in self._batch_folders().items() if part[0] != _REMOVALS]
+        if not parts:
+            return literal_rows(self.spark, [], _LISTED_ADDRESS)
+        return stack(self._decode(*part) for part in parts)
+
+    def removals(self) -> DataFrame:
+        """``index_name``, ``doc_type`` and ``doc_id`` of the delete actions in the batches."""
+        if (folder := self._batch_folders().get(_REMOVALS)) is None:
+            return literal_rows(self.spark, [], _LISTED_ADDRESS)
+        actions = self.spark.read.json(folder, f"delete struct<{_ADDRESS}>", mode="FAILFAST")
+        return actions.select("delete.*").toDF("index_name", "doc_type", "doc_id")
 
     def _batch_folders(self) -> dict[str, str]:
         _, manifest = self.folder.current()
@@ -142,7 +184,7 @@ class BulkLoad:
         fields = DOCUMENT_TYPES[doc_type].json_schema()
         parsed = F.from_json(
             F.concat(F.lit("{"), spliced, F.lit("}")),
-            f"_index string, _type string, _id string, document struct<{fields}>",
+            f"{_ADDRESS}, document struct<{fields}>",
             {"mode": "FAILFAST"},
         )
         return pairs.select(parsed.alias("pair")).selectExpr(

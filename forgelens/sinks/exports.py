@@ -1,20 +1,26 @@
 """JSON exports for dashboards that run in a browser.
 
 An export is a folder of files, each a complete document ``{"names": [...], "values": [[...]]}``
-of bounded size. A file is named after the position of its first row, so the names sort in row
-order. A report is a set of exports that is published, and replaced, as a whole.
+of bounded size. The tasks that sort the rows write the files, whose names then sort in row order.
+An *index*, which Spark writes too, lists each file with its row count and first position. A report
+is a set of exports that is published, and replaced, as a whole.
 """
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.files import Folder
 from forgelens.functions.encoding import check_date_format, json_literal, json_ready
+from forgelens.operators.frames import stack
 from forgelens.session import concurrently
 from forgelens.sinks.versions import VersionedFolder
 
@@ -22,6 +28,10 @@ from forgelens.sinks.versions import VersionedFolder
 ROWS_PER_FILE = 100_000
 CHARACTERS_PER_FILE = 32 * 2**20
 
+# What an export that isn't split by dashboard is filed under.
+_UNDIVIDED = "all"
+_INDEX = "dashboard string, file string, first_position long, rows long"
+
 
 @dataclass(frozen=True)
 class Export:
@@ -30,6 +40,11 @@ class Export:
     rows: DataFrame
     order: Sequence[str] = ()
     columns: Sequence[str] = ()
+    dashboards: DataFrame | None = None
+
+    def for_each(self, dashboards: DataFrame) -> "Export":
+        """Split by the column ``dashboard``. Each of these gets a folder, even without rows."""
+        return replace(self, dashboards=dashboards.select("dashboard"))
 
 
 @dataclass(frozen=True)
@@ -58,124 +73,181 @@ class ExportFormat:
 
 
 class Report:
-    """A folder of exports. A browser can't list it, so ``latest.json`` repeats its manifest."""
+    """A folder of exports; with ``dashboard``, reading shows only that dashboard's part.
+
+    A browser can't list folders. It reads ``latest.json``, which names each export's ``index``, a
+    file of JSON lines with the relative URL of every ``file``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, dashboard: str | None = None):
         self.spark = spark
-        self.folder = VersionedFolder(spark, path)
+        self.folder = VersionedFolder(spark, path, retention=0)
+        self._is_shown = F.lit(True) if dashboard is None else F.col("dashboard") == dashboard
 
     def write(
         self, exports: Mapping[str, Export], layout: ExportFormat = ExportFormat()
     ) -> dict[str, int]:
-        """Replace the exports of these names, all at once, and return their row counts."""
+        """Replace the exports of these names, all at once, and return their row counts.
+
+        Of an export that is split by dashboard, the other dashboards' parts stay.
+        """
         version, manifest = self.folder.current()
-        written = concurrently(
-            self.spark, lambda name: self._write_export(name, exports[name], layout), exports
-        )
-        self.folder.publish(version + 1, manifest | written)
-        self.folder.write_text("latest.json", json.dumps(manifest | written))
-        return {name: entry["rows"] for name, entry in written.items()}
+
+        def write(name: str) -> dict:
+            return self._write_export(name, exports[name], layout, manifest.get(name))
+
+        written = concurrently(self.spark, write, exports)
+        self.folder.publish(version + 1, manifest | written, copy_as="latest.json")
+        return {name: entry["rows_written"] for name, entry in written.items()}
+
+    def index(self, name: str) -> DataFrame:
+        """Each ``file`` of an export, with its ``dashboard``, ``first_position`` and ``rows``."""
+        return self._index(self.folder.current()[1][name]).where(self._is_shown)
 
     def files(self, name: str) -> list[str]:
         """The paths of an export's files, in row order."""
-        entry = self.folder.current()[1][name]
-        return [self.folder / f"{entry['folder']}/{file}" for file in entry["files"]]
+        listed = self.index(name).orderBy("dashboard", "first_position").collect()
+        return [self.folder / unquote(entry.file) for entry in listed]
 
     def read(self, name: str) -> DataFrame:
-        """An export's rows with their values as written, and their ``position`` across files."""
+        """An export's rows with their values as written, and their ``position`` across files.
+
+        If it is split, every row also has its ``dashboard``, within which the position counts.
+        """
         entry = self.folder.current()[1][name]
-        documents = self.spark.read.text(self.folder / f"{entry['folder']}/*.json", wholetext=True)
-        cells = documents.selectExpr(
-            "CAST(substring_index(_metadata.file_name, '.', 1) AS long) AS first_position",
+        files = stack(map(self._files_in, entry["folders"])).where(self._is_shown)
+        cells = files.join(self._index(entry).drop("dashboard"), "file").selectExpr(
+            "dashboard",
+            "first_position",
             """posexplode(from_json(
                 value, 'values array<array<string>>', map('mode', 'FAILFAST')).values)""",
         )
-        typed = (
+        columns = [
             f"CAST(col[{index}] AS {kind}) AS `{column}`"
             for index, (column, kind) in enumerate(entry["columns"].items())
-        )
-        return cells.selectExpr(*typed, "first_position + pos AS position")
-
-    def _write_export(self, name: str, export: Export, layout: ExportFormat) -> dict:
-        rows = export.rows.orderBy(*export.order) if export.order else export.rows
+        ]
+        if entry["is_split"] and "dashboard" not in entry["columns"]:
+            columns.append("dashboard")
+        return cells.selectExpr(*columns, "first_position + pos AS position")
+
+    def _write_export(
+        self, name: str, export: Export, layout: ExportFormat, earlier: dict | None
+    ) -> dict:
+        is_split = export.dashboards is not None
+        order = ["dashboard", *export.order] if is_split else export.order
+        rows = export.rows.orderBy(*order) if order else export.rows
         fields = [rows.schema[column] for column in export.columns or rows.columns]
-        ready = rows.select(*(json_ready(field, layout.date_format) for field in fields))
-
+        ready = rows.select(
+            (F.col("dashboard") if is_split else F.lit(_UNDIVIDED)).alias("_owner"),
+            *(json_ready(field, layout.date_format) for field in fields),
+        )
+        columns = dict(ready.dtypes[1:])
+        others_stay = is_split and earlier is not None and earlier["is_split"]
+        if others_stay and earlier["columns"] != columns:
+            raise ValueError(f"{name} already holds dashboards with other columns or date formats")
+
+        documents, blank = _documents(ready, layout), layout.empty_document(columns)
+        if is_split:
+            without_rows = export.dashboards.subtract(export.rows.select("dashboard").distinct())
+            documents = stack([documents, without_rows.withColumn("text", F.lit(blank))])
         location = self.folder.new_data_folder(name)
         folder = Folder(self.spark, self.folder / location)
-        sizes = _write_documents(_documents(ready, layout), folder)
-        files = _name_by_position(folder, sizes)
-        if not files:
-            files = [_file_name(0)]
-            folder.create_text(files[0], layout.empty_document(ready.columns) + "\n")
+        count = _write_documents(documents, folder)
+        if not count and not is_split:
+            folder.create_text(f"dashboard={_UNDIVIDED}/part-00000.c000.txt", blank + "\n")
+
+        index = _positions(self._files_in(location))
+        if others_stay:
+            others = self._index(earlier).join(export.dashboards, "dashboard", "anti")
+            index = stack([index, others])
+        entry = {"columns": columns, "is_split": is_split, "rows_written": count}
+        return entry | self._write_index(index, location)
+
+    def _write_index(self, index: DataFrame, location: str) -> dict:
+        """Write the one file that a browser needs. It has a line per file, not per row."""
+        observation, name = Observation(), f"{location}-index"
+        in_order = index.repartition(1).sortWithinPartitions("dashboard", "first_position")
+        runs = F.collect_set(F.substring_index("file", "/", 3)).alias("folders")
+        in_order.observe(observation, runs).write.json(self.folder / name, compression="none")
         return {
-            "folder": location,
-            "columns": dict(ready.dtypes),
-            "rows": sum(sizes),
-            "files": files,
+            "index": f"{name}/{self.folder.last(f'{name}/part-*')}",
+            "folders": sorted({location, *observation.get["folders"]}),
         }
 
+    def _index(self, entry: dict) -> DataFrame:
+        return self.spark.read.json(self.folder / entry["index"], _INDEX)
+
+    def _files_in(self, location: str) -> DataFrame:
+        reader = self.spark.read.schema("value string, dashboard string")
+        return reader.text(self.folder / location, wholetext=True).selectExpr(
+            "coalesce(dashboard, '') AS dashboard",
+            "substring_index(_metadata.file_path, '/', -5) AS file",
+            "value",
+        )
+
 
 def _documents(ready: DataFrame, layout: ExportFormat) -> DataFrame:
-    """Encode the rows in Spark, then wrap each run of adjacent rows into a document.
+    """Encode the rows in Spark, then wrap each run of one ``_owner``'s rows into a document.
 
     The wrapping happens where the rows already are, so an export costs no shuffle beyond its sort.
     """
-    values = F.concat_ws("," + layout.line_break(3), *map(json_literal, ready.schema))
+    values = F.concat_ws("," + layout.line_break(3), *map(json_literal, ready.schema[1:]))
     row_start = layout.line_break(2) + "[" + layout.line_break(3)
     encoded = F.concat(F.lit(row_start), values, F.lit(layout.line_break(2) + "]"))
-    head, _, tail = layout.empty_document(ready.columns).rpartition("[]")
+    head, _, tail = layout.empty_document(ready.columns[1:]).rpartition("[]")
     head, tail = head + "[", layout.line_break(1) + "]" + tail
     max_rows, max_characters = layout.rows_per_file, CHARACTERS_PER_FILE
 
-    def document(runs: list[str], rows: int) -> pa.RecordBatch:
-        return pa.record_batch({"text": [head + ",".join(runs) + tail], "rows": [rows]})
+    def document(owner: str, runs: list[str], rows: int) -> pa.RecordBatch:
+        text = head + ",".join(runs) + tail
+        return pa.record_batch({"dashboard": [owner], "text": [text], "rows": [rows]})
 
-    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, rows = [], 0
+    def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequence[str]]]:
         for batch in batches:
-            lines = batch.column(0).to_numpy(zero_copy_only=False)
-            while len(lines):
-                fitting, lines = lines[: max_rows - rows], lines[max_rows - rows :]
-                runs.append(",".join(fitting))
-                rows += len(fitting)
-                if rows == max_rows or sum(map(len, runs)) >= max_characters:
-                    yield document(runs, rows)
-                    runs, rows = [], 0
-        if runs:
-            yield document(runs, rows)
-
-    return ready.select(encoded.alias("line")).mapInArrow(wrap, "text string, rows long")
-
-
-def _write_documents(documents: DataFrame, folder: Folder) -> list[int]:
-    """Write a file per document and return the documents' row counts, in order."""
+            lines, owners = batch["line"].to_numpy(False), pc.run_end_encode(batch["_owner"])
+            ends = owners.run_ends.to_pylist()
+            for owner, start, end in zip(owners.values.to_pylist(), [0, *ends], ends):
+                yield owner, lines[start:end]
+
+    def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for owner, stretches in groupby(by_owner(batches), itemgetter(0)):
+            runs, rows = [], 0
+            for _, lines in stretches:
+                while len(lines):
+                    fitting, lines = lines[: max_rows - rows], lines[max_rows - rows :]
+                    runs.append(",".join(fitting))
+                    rows += len(fitting)
+                    if rows == max_rows or sum(map(len, runs)) >= max_characters:
+                        yield document(owner, runs, rows)
+                        runs, rows = [], 0
+            if runs:
+                yield document(owner, runs, rows)
+
+    lines = ready.select("_owner", encoded.alias("line"))
+    return lines.mapInArrow(wrap, "dashboard string, text string, rows long")
+
+
+def _write_documents(documents: DataFrame, folder: Folder) -> int:
+    """Write a file per document, each task's in their order, and count the rows in all."""
     observation = Observation()
     (
         documents.withColumn("place", F.monotonically_increasing_id())
-        .observe(observation, F.expr("collect_list(struct(place, rows)) AS documents"))
-        .select("text")
-        .write.option("maxRecordsPerFile", 1)
-        .text(folder / "_parts", compression="none")
+        .observe(observation, F.sum("rows").alias("rows"))
+        .sortWithinPartitions("dashboard", "place")
+        .select("dashboard", "text")
+        .write.partitionBy("dashboard")
+        .option("maxRecordsPerFile", 1)
+        .text(folder.path, compression="none")
     )
-    return [rows for _, rows in sorted(observation.get["documents"])]
-
-
-def _name_by_position(folder: Folder, sizes: Sequence[int]) -> list[str]:
-    """Give the part files, ``part-<task>-<job>-c<counter>.txt``, their final names."""
+    return observation.get["rows"] or 0
 
-    def write_order(part: str) -> tuple[int, int]:
-        pieces = part.removesuffix(".txt").split("-")
-        return int(pieces[1]), int(pieces[-1][1:])
 
-    filled = [part for part, length in folder.sizes("_parts/part-*").items() if length]
-    names, position = [], 0
-    for part, rows in zip(sorted(filled, key=write_order), sizes, strict=True):
-        names.append(_file_name(position))
-        folder.rename(f"_parts/{part}", names[-1])
-        position += rows
-    return names
-
-
-def _file_name(first_position: int) -> str:
-    return f"{first_position:015d}.json"
+def _positions(files: DataFrame) -> DataFrame:
+    """The index of files that are named ``part-<task>-<job>.c<counter>.txt``."""
+    numbers = (r"/part-(\d+)[^/]*$", r"c(\d+)\.txt$")
+    as_written = Window.partitionBy("dashboard").orderBy(
+        *(F.regexp_extract("file", number, 1).cast("long") for number in numbers)
+    )
+    rows = F.json_array_length(F.get_json_object("value", "$.values")).cast("long")
+    before = (F.sum("rows").over(as_written) - F.col("rows")).alias("first_position")
+    return files.withColumn("rows", rows).select("dashboard", "file", before, "rows")

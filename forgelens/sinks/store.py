@@ -27,11 +27,11 @@ _DELETED = "_deleted"
 
 @dataclass
 class _Load:
-    """The files of one write, and those of its partitions that have not been dropped since."""
+    """The files of one write, and the partitions that have been dropped from it since."""
 
     folder: str
     rows: int
-    partitions: list[str] | None = None
+    dropped: list[str] = field(default_factory=list)
 
 
 @dataclass
@@ -74,15 +74,24 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, where: Column | None = None) -> DataFrame:
+        """A table, or the part of it ``where`` a condition holds.
+
+        The condition is pushed into the scan of every load. So it must not pass a row and fail what
+        superseded it; one on key columns never does.
+        """
         if name not in self._tables:
             raise MissingTable(f"{name} in {self._folder.path}")
         table = self._tables[name]
-        return self._latest(table, table.loads).where(F.isnull(_DELETED)).drop(_DELETED)
+        return self._latest(table, table.loads, where).where(F.isnull(_DELETED)).drop(_DELETED)
 
-    def _latest(self, table: _Table, loads: Sequence[_Load]) -> DataFrame:
+    def _latest(
+        self, table: _Table, loads: Sequence[_Load], where: Column | None = None
+    ) -> DataFrame:
         """The newest row of every key in these loads, deletion marks included."""
         frames = [self._read_load(table, load) for load in loads]
+        if where is not None:
+            frames = [frame.where(where) for frame in frames]
         if not frames:
             return literal_rows(self.spark, [], table.file_schema)
         if not table.key or len(frames) == 1:
@@ -97,8 +106,9 @@ class Snapshot:
         rows = self.spark.read.schema(table.file_schema).parquet(self._folder / load.folder)
         if not table.partition_by:
             return rows
-        in_force = rows.where(F.col(table.partition_by).isin(load.partitions))
-        return in_force.selectExpr(*table.columns, _DELETED)
+        if load.dropped:
+            rows = rows.where(~F.col(table.partition_by).isin(load.dropped))
+        return rows.selectExpr(*table.columns, _DELETED)
 
 
 class Update(Snapshot):
@@ -106,10 +116,12 @@ class Update(Snapshot):
 
     The writing methods return the rows just written, read from their files, for later steps to
     reuse. ``written`` counts them per table. Different tables may be written from several threads.
+    ``clusters`` names, per table, a column to sort its files by, so that filters on it skip most.
     """
 
-    def __init__(self, folder: VersionedFolder):
+    def __init__(self, folder: VersionedFolder, clusters: Mapping[str, str]):
         super().__init__(folder)
+        self._clusters = clusters
         self.written: dict[str, int] = {}
 
     def replace(self, name: str, rows: DataFrame, key: str | Sequence[str] = ()) -> DataFrame:
@@ -132,7 +144,7 @@ class Update(Snapshot):
         """Let each row replace the stored row with its key, or add it.
 
         ``deleted`` lists keys to remove. No key may occur twice in ``rows`` and ``deleted``.
-        ``partition_by`` must be a text column of the key with few values: the manifest lists them.
+        ``partition_by`` must be a text column of the key.
         """
         return self._add(name, rows, column_names(key), partition_by, deleted)
 
@@ -162,8 +174,8 @@ class Update(Snapshot):
         for table in self._tables.values():
             if table.partition_by:
                 for load in table.loads:
-                    load.partitions = sorted(set(load.partitions) - values)
-                table.loads = [load for load in table.loads if load.partitions]
+                    load.dropped = sorted(values.union(load.dropped))
+                table.loads = [x for x in table.loads if not self._read_load(table, x).isEmpty()]
 
     def _add(
         self,
@@ -197,14 +209,15 @@ class Update(Snapshot):
             merged = self._latest(table, table.loads[start:])
             if start == 0:
                 merged = merged.where(F.isnull(_DELETED))
+            if name in self._clusters:
+                merged = merged.repartitionByRange(self._clusters[name], *table.key)
             table.loads[start:] = [self._write(name, table, merged)]
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> _Load:
         folder, observation = self._folder.new_data_folder(name), Observation()
-        facts = [F.count("*").alias("rows")]
-        if table.partition_by:
-            facts.append(F.collect_set(table.partition_by).alias("partitions"))
-        observed = rows.observe(observation, *facts)
+        observed = rows.observe(observation, F.count("*").alias("rows"))
+        if name in self._clusters:
+            observed = observed.sortWithinPartitions(self._clusters[name])
         observed.write.parquet(self._folder / folder, partitionBy=table.partition_by)
         return _Load(folder, **observation.get)
 
@@ -227,9 +240,9 @@ class TableStore(Source):
         return self.snapshot().read(name)
 
     @contextmanager
-    def update(self) -> Iterator[Update]:
+    def update(self, clusters: Mapping[str, str] | None = None) -> Iterator[Update]:
         """Collect changes and publish them on leaving the block, unless it raises."""
-        update = Update(self.folder)
+        update = Update(self.folder, clusters or {})
         yield update
         update._publish()
 

@@ -4,13 +4,16 @@ A store has one table per document type, partitioned by *target*, the name of th
 replaces documents by id and keeps the others.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.frames import literal_rows, stack
 from forgelens.sinks.documents import DOCUMENT_TYPES, SPARK_TYPES
+from forgelens.sinks.outbox import remember_departures
 from forgelens.sinks.store import TableStore, Update
 
 # What stands for each type in a mixed listing: a label, the person concerned and a time.
@@ -22,11 +25,42 @@ _HEADLINES = {
 }
 
 
-def load_documents(update: Update, doc_type: str, rows: DataFrame) -> DataFrame:
-    """Upsert rows that name their ``dashboard`` and ``target``, and return them as stored."""
+def load_documents(
+    update: Update, doc_type: str, rows: DataFrame, deleted: DataFrame | None = None
+) -> DataFrame:
+    """Upsert rows that name their ``target`` and maybe ``dashboard``; return them as stored."""
     declared = DOCUMENT_TYPES[doc_type]
+    if "dashboard" not in rows.columns:
+        rows = rows.withColumn("dashboard", F.lit(None).cast("string"))
     documents = declared.conform(rows, "dashboard", "target")
-    return update.upsert(doc_type, documents, key=["target", declared.key], partition_by="target")
+    return update.upsert(doc_type, documents, ["target", declared.key], "target", deleted)
+
+
+@dataclass(frozen=True)
+class TargetLoad:
+    """A run that is filling one target, and the ``documents`` that it has stored."""
+
+    update: Update
+    target: str
+    documents: dict[str, DataFrame] = field(default_factory=dict)
+
+    def add(self, doc_type: str, rows: DataFrame) -> DataFrame:
+        addressed = rows.withColumn("target", F.lit(self.target))
+        self.documents[doc_type] = load_documents(self.update, doc_type, addressed)
+        return self.documents[doc_type]
+
+
+@contextmanager
+def loading(store: TableStore, target: str, delete_old: bool) -> Iterator[TargetLoad]:
+    """Change a target in one step. What ``delete_old`` removes is noted for the next delivery."""
+    with store.update() as update:
+        before = stored_documents(store, [target]) if delete_old and update.tables else None
+        if before:
+            update.drop_partitions([target])
+        yield (run := TargetLoad(update, target))
+        if before:
+            emptied = {doc_type: rows.limit(0) for doc_type, rows in before.items()}
+            remember_departures(update, before, emptied | run.documents)
 
 
 def stored_documents(

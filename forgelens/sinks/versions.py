@@ -2,17 +2,34 @@
 
 A job writes its files to new folders under ``data/`` and then adds one small manifest under
 ``versions/`` that names them. Readers follow the highest manifest. So they never see half a run,
-a job that stops leaves the previous contents in force, and a rerun replaces them without
-touching a file that someone may be reading. One job writes to a folder at a time.
+and a job that stops leaves the previous contents in force. One job writes to a folder at a time.
+
+An application frees the data folders that it made itself, once they are superseded and the retained
+versions have passed. What another application left is never removed, only listed.
 """
 
 import json
+from collections import defaultdict
 from uuid import uuid4
 
+from pyspark.sql import SparkSession
+
 from forgelens.files import Folder
 
+RETENTION_SETTING = "spark.forgelens.retainedVersions"
+DEFAULT_RETENTION = 16
+
+# Per output, the data folders that this process made, each with the last version that needed it.
+_own_folders: dict[str, dict[str, int | None]] = defaultdict(dict)
+
 
 class VersionedFolder(Folder):
+    """``retention`` superseded versions stay readable, or more if the session asks for it."""
+
+    def __init__(self, spark: SparkSession, path: str, retention: int = DEFAULT_RETENTION):
+        super().__init__(spark, path)
+        self._retention = retention
+
     def current(self) -> tuple[int, dict]:
         """The number and manifest of the version in force; 0 and nothing for a new folder."""
         name = self.last("versions/*.json")
@@ -20,20 +37,37 @@ class VersionedFolder(Folder):
             return 0, {}
         return int(name.removesuffix(".json")), json.loads(self.read_text(f"versions/{name}"))
 
-    def publish(self, version: int, manifest: dict) -> None:
-        """Put a manifest in force. Raises ``FileExistsError`` if another job took its number."""
-        self.create_text(f"versions/{version:010d}.json", json.dumps(manifest, indent=1))
+    def publish(self, version: int, manifest: dict, copy_as: str | None = None) -> None:
+        """Put a manifest in force. Raises ``FileExistsError`` if another job took its number.
+
+        ``copy_as`` names a file that always holds the latest one, for readers that can't list.
+        """
+        text = json.dumps(manifest, indent=1)
+        self.create_text(f"versions/{version:010d}.json", text)
+        if copy_as:
+            self.replace_text(copy_as, text)
+        self._free_own_folders(version, text)
 
     def unused_folders(self) -> list[str]:
-        """The data folders of earlier versions and of stopped runs.
+        """The data folders of earlier versions and of stopped runs, for their owner to remove.
 
-        The library never deletes them, since only their owner knows when the last reader is done.
         Ask while no job is writing here.
         """
         in_use = json.dumps(self.current()[1])
         return [self / f"data/{name}" for name in self.sizes("data/*") if name not in in_use]
 
-    @staticmethod
-    def new_data_folder(label: str) -> str:
+    def new_data_folder(self, label: str) -> str:
         """A fresh name, relative to this folder, for files that a manifest will point to."""
-        return f"data/{uuid4().hex}/{label}"
+        name = uuid4().hex
+        _own_folders[self.path][name] = None
+        return f"data/{name}/{label}"
+
+    def _free_own_folders(self, version: int, manifest: str) -> None:
+        retention = max(self._retention, int(self.spark.conf.get(RETENTION_SETTING, "0")))
+        own = _own_folders[self.path]
+        for name, last_needed in list(own.items()):
+            if last_needed is None or name in manifest:
+                own[name] = version
+            elif version - last_needed > retention:
+                self._system.delete(self._locate(f"data/{name}"), True)
+                del own[name]

@@ -8,13 +8,11 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from forgelens.sources.schemas import TABLES
-
 
 def run_sql(folder: Path | str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for table in Path(folder).glob("*.parquet"):
+            database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return database.sql(statement).to_arrow_table()
 
 

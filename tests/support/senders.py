@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from time import time_ns
 from uuid import uuid4
 
 from forgelens.sinks.bulk import Sender
@@ -9,12 +10,24 @@ from forgelens.sinks.bulk import Sender
 
 def file_sender(folder: Path) -> Sender:
     def send(batch: str) -> None:
-        (folder / uuid4().hex).write_bytes(batch.encode())
+        (folder / f"{time_ns()}-{uuid4().hex}").write_bytes(batch.encode())
 
     return send
 
 
 def received(folder: Path) -> list[list[dict]]:
-    batches = [path.read_bytes().decode() for path in folder.iterdir()]
+    batches = [path.read_bytes().decode() for path in sorted(folder.iterdir())]
     assert all(batch.endswith("\n") for batch in batches)
     return [[json.loads(line) for line in batch.split("\n")[:-1]] for batch in batches]
+
+
+def replay(folder: Path) -> dict[tuple, dict]:
+    """The documents, by index, type and id, that a server would hold after all the batches."""
+    held = {}
+    for lines in map(iter, received(folder)):
+        for action in lines:
+            if "delete" in action:
+                held.pop(tuple(action["delete"].values()), None)
+            else:
+                held[tuple(action["index"].values())] = next(lines)
+    return held

@@ -1,15 +1,15 @@
 import pytest
 
-from forgelens.dashboards import many
+from forgelens.dashboards import delivery, many
 from forgelens.dashboards.delivery import community_report, export_all_dashboards
-from forgelens.dashboards.single import Dashboard, run_dashboard
+from forgelens.dashboards.single import Dashboard, build_dashboard, run_dashboard
 from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.exports import Report
 from forgelens.sinks.store import TableStore
 from forgelens.sinks.targets import list_documents
 from forgelens.sources import MissingTable, open_source
 from tests.support.compare import by_key, row_counts
-from tests.support.senders import file_sender, received
+from tests.support.senders import file_sender, received, replay
 from tests.support.tables import change, commit, community, issue
 
 # Two communities that hold the same hash. Only Alpha has reviews.
@@ -61,7 +61,7 @@ def test_only_configured_families_and_sinks_run(spark, tables, tmp_path, tmp_pat
     dashboard = Dashboard(
         "Mine", reviews=tables(**ROWS), exports=tmp_path, delivery=Delivery(file_sender(inbox))
     )
-    assert run_dashboard(spark, dashboard) == {"scr-reviews": 1}
+    assert run_dashboard(spark, dashboard) == {"scr-reviews": 1, "review": 1, "event": 1}
     assert by_key(Report(spark, tmp_path).read("scr-reviews"), "id", "dashboard") == {1: "Mine"}
     assert sorted(batch[0]["index"]["_type"] for batch in received(inbox)) == ["event", "review"]
 
@@ -146,3 +146,54 @@ def test_delete_old_refuses_a_target_that_another_dashboard_shares(spark, tables
     source = tables(repositories=[{"id": 1, "community": "One"}, {"id": 2, "community": "ONE"}])
     with pytest.raises(ValueError, match="other dashboards"):
         many.build_named_dashboards(spark, source, tmp_path, names=["One"], delete_old=True)
+
+
+def test_a_dashboard_covers_all_history_by_default_and_may_leave_out_a_family(spark, tables):
+    source = tables(**community(scmlog=[commit(1, author_date="2001-01-01")], issues=[issue(1)]))
+    built = build_dashboard(spark, source, reviews=None)
+    assert by_key(built, "doc_type", "id") == {"commit": 1, "repo": 1}
+
+
+@pytest.mark.parametrize(
+    ("absent", "family"),
+    [("issues review_changes trackers", "scm"), ("scmlog actions branches repositories", "scr")],
+)
+def test_a_family_whose_tables_are_absent_is_skipped(spark, tables, absent, family):
+    source = tables(**ROWS | dict.fromkeys(absent.split()))
+    expected = {document[:2] for document in ALL_DOCUMENTS if document[0].endswith(family)}
+    assert {row[:2] for row in delivery.publish_all_dashboards(spark, source).collect()} == expected
+    assert {row.export[:3] for row in export_all_dashboards(spark, source).collect()} == {family}
+    (named,) = many.build_named_dashboards(spark, source, names=["Alpha"]).collect()
+    assert (named.commits, named.reviews) == (family == "scm", family == "scr")
+
+
+def test_ten_thousand_communities_are_no_obstacle(spark, tables):
+    owners = [{"id": number, "community": f"C{number}"} for number in range(10_001)]
+    source = open_source(spark, tables(**community(scmlog=[commit(1)], repositories=owners)))
+    report = many.build_named_dashboards(spark, source, names=["C1"])
+    assert row_counts(report) == {("C1", "built", 1, 1, 0, 0): 1}
+    assert many.COMMITS.of(many.every_community(source)).targets.count() == 10_001
+
+
+def test_a_delivery_touches_only_the_named_dashboards(spark, tables, tmp_path, tmp_path_factory):
+    def deliver(log: list[dict], **options: object) -> dict:
+        source = tables(**community(scmlog=log, repositories=ROWS["repositories"], trackers=[]))
+        sending = Delivery(file_sender(inbox))
+        sent = delivery.deliver_named_dashboards(
+            spark, source, tmp_path, delivery=sending, **options
+        )
+        return by_key(sent.where("doc_type = 'commit'"), "index_name", "documents")
+
+    inbox = tmp_path_factory.mktemp("inbox")
+    old, new = commit(2, repository_id=2, author_date="2012-01-01"), commit(3, repository_id=2)
+    assert deliver([commit(1), old], names=["Alpha", "Beta"]) == {"alpha-scm": 1, "beta-scm": 1}
+    assert deliver([old, new], names=["Beta", "Nowhere"], since="2015-01-01") == {"beta-scm": 1}
+    deliver([], names=["Beta"], delete_old=True)
+
+    store = TableStore(spark, tmp_path / "documents")
+    stored = {(target, doc_type, str(key)) for target, doc_type, key in documents(store)}
+    assert set(replay(inbox)) == stored
+    assert {address for address in stored if "commit" in address} == {("alpha-scm", "commit", "1")}
+    alpha, beta = (community_report(spark, tmp_path / "exports", n) for n in ("Alpha", "Beta"))
+    assert by_key(alpha.read("scm-commits"), "id", "position") == {1: 0}
+    assert beta.read("scm-commits").isEmpty() and len(beta.files("scm-commits")) == 1

@@ -8,7 +8,7 @@ from forgelens.jobs.reports import export_commit_report
 from forgelens.operators.frames import literal_rows
 from forgelens.sinks.exports import Export, ExportFormat, Report
 from tests.support.compare import by_key
-from tests.support.tables import at, community
+from tests.support.tables import at, commit, community
 
 # Deliberately awkward text, made up for these tests.
 AWKWARD = 'a"é\\\r\n\x00 🧪 ]},'
@@ -67,7 +67,29 @@ def test_a_rerun_replaces_all_files_even_with_an_empty_table(spark, report, tmp_
     assert texts(report, "t") == ['{"names":["id"],"values":[]}\n']
     assert report.read("t").count() == 0
     entry = json.loads((tmp_path / "latest.json").read_text())["t"]
-    assert [f"{tmp_path}/{entry['folder']}/{name}" for name in entry["files"]] == report.files("t")
+    listed = map(json.loads, (tmp_path / entry["index"]).read_text().splitlines())
+    assert [f"{tmp_path}/{line['file']}" for line in listed] == report.files("t")
+
+
+def test_a_rerun_frees_only_the_folders_that_this_application_made(spark, report, tmp_path):
+    foreign = tmp_path / "data" / "from-another-application"
+    foreign.mkdir(parents=True)
+    for rows in (3, 4):
+        report.write({"t": Export(spark.range(rows))})
+    assert report.folder.unused_folders() == [str(foreign)]
+    assert report.read("t").count() == 4
+
+
+def test_messages_follow_author_dates_and_repositories_their_ids(spark, report, tables, tmp_path):
+    days = {4: "2015-01-01", 3: "2015-01-01", 1: "2015-02-01", 2: None}
+    rows = community(
+        scmlog=[commit(number, author_date=day) for number, day in days.items()],
+        repositories=[{"id": number, "community": "Alpha"} for number in (10, 1, 9)],
+    )
+    export_commit_report(spark, tables(**rows), tmp_path)
+    for name, order in {"scm-messages": [2, 3, 4, 1], "scm-repos": [1, 9, 10]}.items():
+        documents = map(json.loads, texts(report, name))
+        assert [row[0] for document in documents for row in document["values"]] == order
 
 
 def test_an_unknown_date_format_is_refused_before_writing(spark, tables, tmp_path):

@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 
 from forgelens.analytics.activity import commit_punch_card
-from forgelens.plans.commits import wide_commits
+from forgelens.operators.ranges import Ranges
+from forgelens.plans.commits import commit_log, restricted, wide_commits
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import PerCommunity
 from forgelens.sources import open_source
@@ -34,6 +35,14 @@ def test_the_commit_plan_scans_once_filters_early_and_picks_before_shuffling(sou
     assert re.search(r"WindowGroupLimit \[hash.*Partial", plan)
 
 
+def test_a_refresh_bounds_the_scans_of_actions_and_line_counts(source):
+    recent = commit_log(source, "2015-10-01")
+    plan = final_plan(wide_commits(restricted(source, recent, Ranges.covering(recent, "id"))))
+    for table in ("actions", "commits_lines"):
+        (scan,) = scans(plan, table)
+        assert "GreaterThanOrEqual(commit_id" in scan.partition("PushedFilters")[2]
+
+
 def test_many_dashboards_share_their_scans(source):
     plan = final_plan(reviews(source, PerCommunity(("One", "Two", "Three"))))
     assert len(scans(plan, "review_changes")) == len(scans(plan, "issues")) == 1

@@ -1,3 +1,5 @@
+import pytest
+
 from forgelens.jobs import refresh
 from forgelens.jobs.tables import commit_table, review_table
 from forgelens.sinks.store import TableStore
@@ -56,3 +58,20 @@ def test_reattribution_leaves_a_full_rebuild(spark, tables, tmp_path):
         commit_table(spark, corrected)
     )
     assert refresh.reattribute_commits(spark, corrected, tmp_path).isEmpty()
+
+
+def test_refreshes_build_with_the_options_of_the_stored_table(spark, tables, tmp_path):
+    # Commit 1 is outside its author's enrollment, 2 is off master, and 3 is too old.
+    rows = community(
+        scmlog=[commit(1), commit(2), commit(3, author_date="2001-01-01")],
+        actions=[{"commit_id": n, "branch_id": 1 + (n == 2)} for n in (1, 2, 3)],
+        enrollments=[enrollment("p1", 1, "2000-01-01", "2001-01-01")],
+    )
+    source, options = tables(**rows), {"all_branches": False, "keep_unaffiliated": True}
+    commit_table(spark, source, tmp_path, since="2010-01-01", dashboard="Mine", **options)
+
+    assert refresh.reattribute_commits(spark, source, tmp_path).isEmpty()
+    stored = refresh.refresh_commits(spark, source, tmp_path, since="2000-01-01")
+    assert by_key(stored, "id", "dashboard") == {1: "Mine"}
+    with pytest.raises(ValueError, match="all_branches=False"):
+        refresh.refresh_commits(spark, source, tmp_path, since="2015-01-01", all_branches=True)
