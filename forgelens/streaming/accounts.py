@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from forgelens.functions.times import SECONDS_PER_HOUR, moment, quotient, seconds_between
 from forgelens.operators.frames import stack
 from forgelens.operators.joins import lookup
+from forgelens.operators.ranges import Ranges
 from forgelens.sources import SourceLike, open_source
 from forgelens.streaming.runner import Batch, keep_current
 from forgelens.workspace import Intermediate
@@ -67,12 +68,20 @@ def stream_reviewer_sessions(
         batch.update.append("visits", batch.rows.drop("changed_on").distinct())
         reach = {"first": F.min(_slot("started")), "last": F.max(_slot("ended"))}
         with Intermediate(_spells_by_session(batch), **reach) as spells:
-            within_reach = F.col("slot").between(spells.metrics["first"], spells.metrics["last"])
-            sessions = _sessions(spells.rows, batch.update.read("visits").where(within_reach))
+            slots = _session_slots(spells.rows)
+            extent = spells.metrics["first"], spells.metrics["last"]
+            spanned = Ranges.covering(slots, "slot", extent)
+            visits = batch.update.read("visits", spanned.hold("slot"))
+            sessions = (
+                lookup(visits, slots, ["changed_by", "slot"])
+                .groupBy(*slots.drop("slot").columns)
+                .agg(F.count_distinct("issue_id").alias("reviews"))
+            )
             superseded = spells.rows.where("NOT is_new AND started != session")
             batch.update.upsert("sessions", sessions, ["changed_by", "started"], deleted=superseded)
 
-    return keep_current(votes, output, apply, span="slot", every=every)
+    in_time = {"visits": "slot", "sessions": "started"}
+    return keep_current(votes, output, apply, span="slot", clusters=in_time, every=every)
 
 
 def _spells_by_session(batch: Batch) -> DataFrame:
@@ -86,9 +95,14 @@ def _spells_by_session(batch: Batch) -> DataFrame:
         )
         .drop("slot")
     )
-    within_reach = (_slot("ended") + 1 >= batch.lowest) & (_slot("started") - 1 <= batch.highest)
+
+    def within_reach(first: int, last: int) -> Column:
+        # A session only ever grows, and the mark of a deleted one has no end.
+        lasts = (F.col("ended") >= _slot_start(first - 1)) | F.isnull("ended")
+        return lasts & (F.col("started") < _slot_start(last + 2))
+
     accounts = batch.rows.select("changed_by").distinct()
-    nearby = batch.stored("sessions", slots).where(within_reach)
+    nearby = batch.stored("sessions", slots, batch.ranges.any(within_reach))
     stored = lookup(nearby, accounts, "changed_by", "semi").withColumn("is_new", F.lit(False))
 
     timeline = Window.partitionBy("changed_by").orderBy("started", "is_new")
@@ -102,17 +116,16 @@ def _spells_by_session(batch: Batch) -> DataFrame:
     )
 
 
-def _sessions(spells: DataFrame, visits: DataFrame) -> DataFrame:
-    """Sum the spells of each session, and count the reviews visited in the slots that it spans."""
+def _session_slots(spells: DataFrame) -> DataFrame:
+    """Each session, summed from its spells, once for every ``slot`` that it spans."""
     sessions = spells.groupBy("changed_by", F.col("session").alias("started")).agg(
         F.max("ended").alias("ended"), F.sum("events").alias("events")
     )
-    slots = sessions.withColumn("slot", F.explode(F.sequence(_slot("started"), _slot("ended"))))
-    return (
-        lookup(visits, slots, ["changed_by", "slot"])
-        .groupBy(*sessions.columns)
-        .agg(F.count_distinct("issue_id").alias("reviews"))
-    )
+    return sessions.withColumn("slot", F.explode(F.sequence(_slot("started"), _slot("ended"))))
+
+
+def _slot_start(slot: int) -> Column:
+    return moment("0001-01-01") + F.expr(f"INTERVAL {slot * SESSION_GAP_HOURS} HOURS")
 
 
 def _slot(time: str) -> Column:

@@ -1,12 +1,14 @@
 """Jobs on a stream of commit log rows. The other tables come from a source at rest."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelens.functions.times import to_utc
 from forgelens.operators.frames import stack
 from forgelens.operators.joins import join_null_safe
-from forgelens.plans.commits import wide_commits
+from forgelens.operators.ranges import Ranges
+from forgelens.plans.commits import COMMIT_COLUMNS, restricted, wide_commits
 from forgelens.plans.identity import with_person
 from forgelens.plans.scope import DEFAULT_DASHBOARD
 from forgelens.sources import SourceLike, open_source
@@ -27,26 +29,38 @@ def stream_commit_table(
     """Keep ``commits`` equal to the commit table of all log rows so far.
 
     Each batch goes through the very plan of the batch job. A copy of a stored hash then takes its
-    place only with a lower id, which makes the order of arrival irrelevant.
+    place only with a lower id, which makes the order of arrival irrelevant. Spark's state knows the
+    lowest id of every hash, so only later copies consult the stored table, and only near that id.
     """
     source = open_source(log.sparkSession, source).require(*COMMIT_TABLES)
+    tallies = log.groupBy("rev").agg(F.min("id").alias("lowest"), F.count("*").alias("copies"))
 
     def apply(batch: Batch) -> None:
-        arrived = source.with_tables(
-            scmlog=batch.rows,
-            actions=batch.near(source.table("actions"), "commit_id"),
-            commits_lines=batch.near(source.table("commits_lines"), "commit_id"),
-        )
-        built = wide_commits(arrived, all_branches=all_branches, dashboard=dashboard)
-        with Intermediate(built) as candidates:
-            # The stored table is the probe side, so a small batch never makes it shuffle.
-            challengers = candidates.rows.selectExpr("hash", "id AS challenger")
-            stored = batch.stored("commits", candidates.rows.select("hash", "id"))
-            beaten = join_null_safe(stored, challengers, "hash", "inner").where("id <= challenger")
-            winners = candidates.rows.join(beaten.selectExpr("challenger AS id"), "id", "anti")
-            batch.update.upsert("commits", winners, key="hash")
+        def unbeaten(rows: DataFrame, rivals: Ranges) -> DataFrame:
+            # A superseded row that this lets through does no harm: its successor is lower still.
+            stored = batch.stored("commits", rows.select("hash", "id"), rivals.hold("id"))
+            challengers = rows.where("id > lowest").selectExpr("hash", "id AS challenger")
+            beaten = join_null_safe(stored, challengers, "hash", "inner").where("id < challenger")
+            return rows.join(beaten.selectExpr("challenger AS id"), "id", "anti")
 
-    return keep_current(log, output, apply, span="id", every=every)
+        arrived = batch.rows.where("copies IS NULL").select(*log.columns)
+        options = {"all_branches": all_branches, "dashboard": dashboard}
+        built = wide_commits(restricted(source, arrived, batch.ranges), **options)
+        repeated = batch.rows.where("copies > 1").selectExpr("rev AS hash", "lowest", "copies")
+        rival = F.expr("if(id > lowest, lowest, NULL)")
+        tallied = join_null_safe(built, repeated, "hash", "left").withColumn("rival", rival)
+        with Intermediate(tallied, low=F.min("rival"), high=F.max("rival")) as candidates:
+            extent = candidates.metrics["low"], candidates.metrics["high"]
+            winners = unbeaten(candidates.rows, Ranges.covering(candidates.rows, "rival", extent))
+            # Where the lowest copy failed the filters, one in between may still stand for the hash.
+            if "commits" in batch.update.tables:
+                doubtful = winners.where("id > lowest AND copies > 2")
+                if None not in (between := doubtful.agg(F.min("lowest"), F.max("id")).first()[:]):
+                    winners = unbeaten(winners, Ranges((between,)))
+            batch.update.upsert("commits", winners.select(*COMMIT_COLUMNS), key="hash")
+
+    stream, by_id = stack([log, tallies]), {"commits": "id"}
+    return keep_current(stream, output, apply, span="id", clusters=by_id, every=every)
 
 
 def stream_daily_commit_counts(
@@ -67,7 +81,7 @@ def stream_daily_commit_counts(
 
     def apply(batch: Batch) -> None:
         authors = with_person(batch.rows, source, "author_id").select(*place, "uuid").distinct()
-        counted = batch.near(batch.stored("daily_authors", authors))
+        counted = batch.stored("daily_authors", authors)
         new = batch.update.append("daily_authors", authors.join(counted, authors.columns, "anti"))
         hashes = batch.rows.where("rev IS NOT NULL")
         parts = [
@@ -77,4 +91,5 @@ def stream_daily_commit_counts(
         accumulate(batch, "daily_counts", stack(parts), place, commits="sum", authors="sum")
 
     first_sightings = with_novelty(sightings, sightings.columns).where("is_new")
-    return keep_current(first_sightings, output, apply, span="day", every=every)
+    by_day = dict.fromkeys(["daily_authors", "daily_counts"], "day")
+    return keep_current(first_sightings, output, apply, span="day", clusters=by_day, every=every)

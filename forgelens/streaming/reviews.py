@@ -23,6 +23,13 @@ _FEED_TABLES = {
     "feed": (*_EVENT, "review", "project", "branch", "uuid", "name", "bot"),
     "quarantine": ("id", *_EVENT, "reason"),
 }
+_BY_ISSUE = {
+    "span": "issue_id",
+    "clusters": {
+        "reviews": "id",
+        **dict.fromkeys(["lifecycles", "verdicts", "latencies"], "issue_id"),
+    },
+}
 
 
 def stream_review_table(
@@ -63,7 +70,7 @@ def stream_review_table(
 
     placed = changes.where("issue_id IS NOT NULL")
     per_patchset = with_novelty(placed, ["issue_id", "old_value"], *reviews.milestones())
-    return keep_current(per_patchset, output, apply, span="issue_id", every=every)
+    return keep_current(per_patchset, output, apply, every=every, **_BY_ISSUE)
 
 
 def stream_review_activity_feed(
@@ -71,8 +78,8 @@ def stream_review_activity_feed(
 ) -> StreamingQuery:
     """Append each event to ``feed`` once, with its review and actor, however often it is fetched.
 
-    An event without a time, a known issue or a mapped actor goes to ``quarantine`` instead, with
-    the ``reason`` and the ``id`` under which it first arrived.
+    Every row without a time, a known issue or a mapped actor goes to ``quarantine`` instead, under
+    its own ``id`` and with the ``reason``. Copies are merged only in the feed.
     """
     source = open_source(changes.sparkSession, source)
     issues = source.table("issues").selectExpr(
@@ -87,10 +94,13 @@ def stream_review_activity_feed(
     def apply(batch: Batch) -> None:
         placed = lookup(batch.rows, batch.near(issues), "issue_id", "left")
         tested = lookup(placed, actors, "changed_by", "left").withColumn("reason", reason)
-        batch.update.route(tested, F.expr("if(reason IS NULL, 'feed', 'quarantine')"), _FEED_TABLES)
+        wanted = tested.where("if(is_new, reason IS NULL, reason IS NOT NULL)")
+        batch.update.route(wanted, F.expr("if(is_new, 'feed', 'quarantine')"), _FEED_TABLES)
 
-    events = with_novelty(reviews.activity(changes), _EVENT, F.min("id").alias("id"))
-    return keep_current(events.where("is_new"), output, apply, span="issue_id", every=every)
+    # A batch holds its rows as they came, and besides them each event that is new.
+    rows = reviews.activity(changes)
+    stream = stack([rows, with_novelty(rows, _EVENT).where("is_new")])
+    return keep_current(stream, output, apply, every=every, **_BY_ISSUE)
 
 
 def stream_verification_latency(
@@ -129,4 +139,4 @@ def stream_verification_latency(
             latencies = uploaded.rows.join(verified, patchset, "left").withColumns(outcome)
             batch.update.upsert("latencies", latencies, patchset)
 
-    return keep_current(signals, output, apply, span="issue_id", every=every)
+    return keep_current(signals, output, apply, every=every, **_BY_ISSUE)

@@ -1,13 +1,15 @@
 """Reading arrivals as a stream, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forgelens.operators.frames import stack
+from forgelens.operators.ranges import Ranges
 from forgelens.session import STATE_SETTINGS, recommended
 from forgelens.sinks.store import TableStore, Update
 from forgelens.sources.schemas import declared_schema
@@ -26,23 +28,29 @@ class Batch:
     lowest: object = None
     highest: object = None
 
+    @cached_property
+    def ranges(self) -> Ranges:
+        """The stretches of the column ``span`` that the batch touches."""
+        return Ranges.covering(self.rows, self.span, (self.lowest, self.highest))
+
     def near(self, table: DataFrame, column: str | None = None) -> DataFrame:
-        """The rows within the batch's range of the column ``span``.
+        """The rows within those stretches. A late row adds its own, not everything since."""
+        return table.where(self.ranges.hold(column or self.span))
 
-        Ids and days grow with time, so this filter lets a scan skip the older files.
-        """
-        return table.where(F.col(column or self.span).between(self.lowest, self.highest))
+    def stored(self, name: str, like: DataFrame, where: Column | None = None) -> DataFrame:
+        """The columns of ``like`` from a stored table; no rows before its first batch.
 
-    def stored(self, name: str, like: DataFrame) -> DataFrame:
-        """The columns of ``like`` from a stored table; no rows before its first batch."""
+        Only the part is read that is near the batch, or else ``where`` a condition holds.
+        """
         if name not in self.update.tables:
             return like.limit(0)
-        return self.update.read(name).select(*like.columns)
+        part = self.ranges.hold(self.span) if where is None else where
+        return self.update.read(name, part).select(*like.columns)
 
     def touched(self, name: str, like: DataFrame, key: Sequence[str]) -> DataFrame:
         """The ``stored`` rows whose key occurs in the batch."""
         keys = self.rows.select(*key).distinct()
-        return self.near(self.stored(name, like)).join(keys, list(key), "semi")
+        return self.stored(name, like).join(keys, list(key), "semi")
 
 
 def read_arrivals(
@@ -82,6 +90,7 @@ def keep_current(
     apply: Callable[[Batch], object],
     *,
     span: str | None = None,
+    clusters: Mapping[str, str] | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Start applying each batch's new or changed rows to the store at ``output``.
@@ -89,6 +98,8 @@ def keep_current(
     The query runs ``every`` so often, such as ``"5 minutes"``, or else stops once it has caught
     up. A batch's changes and its number are published in one step, so a batch that Spark replays
     after a crash is recognized. The checkpoint lies inside the store, so the two stay together.
+    ``span`` is the id or day by which a batch finds what it touches, and ``clusters`` has the
+    column that corresponds to it in each stored table.
     """
     spark = stream.sparkSession
     store = TableStore(spark, output)
@@ -97,7 +108,7 @@ def keep_current(
     def on_batch(rows: DataFrame, number: int) -> None:
         # Writing the batch advances Spark's own state exactly once, even for a replay, and hands
         # the rows to the caller's session, where adaptive execution is on.
-        with Intermediate(rows, spark, **bounds) as arrived, store.update() as update:
+        with Intermediate(rows, spark, **bounds) as arrived, store.update(clusters) as update:
             if number > update.notes.get("last_batch", -1):
                 apply(Batch(arrived.rows, update, span, **arrived.metrics))
                 update.notes["last_batch"] = number

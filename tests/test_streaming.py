@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from forgelens.sinks.store import TableStore
 from forgelens.sinks.versions import VersionedFolder
 from forgelens.streaming import accounts, commits, reviews
-from forgelens.streaming.runner import read_arrivals
+from forgelens.streaming.runner import keep_current, read_arrivals
 from tests.support.compare import by_key, row_counts
 from tests.support.tables import arrow_table, at, change, commit, community, issue
 
@@ -45,6 +45,28 @@ def test_only_a_lower_id_that_passes_takes_over_a_hash(deliver, tables):
     assert by_key(store.read("commits"), "hash", "id") == {"a": 1, "b": 6, None: 3}
 
 
+def test_a_middle_copy_keeps_its_hash_when_the_lowest_fails_the_filters(deliver, tables):
+    log = [commit(1, rev="a", author_id=99), commit(5, rev="a"), commit(9, rev="a")]
+    job = partial(commits.stream_commit_table, source=tables(**community(scmlog=log)))
+    deliver(job, scmlog=log[:2])
+    assert by_key(deliver(job, scmlog=log[2:]).read("commits"), "hash", "id") == {"a": 5}
+
+
+def test_one_very_late_row_does_not_make_a_batch_read_all_history(spark, deliver, tmp_path):
+    with TableStore(spark, tmp_path / "store").update() as update:
+        update.replace("history", spark.range(10_000, numPartitions=10))
+    scanned = []
+
+    def apply(batch) -> None:
+        near = batch.stored("history", batch.rows.select("id"))
+        assert {row.id for row in near.collect()} == {3, 9_998, 9_999}
+        scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.metrics().apply("numOutputRows").value())
+
+    deliver(partial(keep_current, apply=apply, span="id"), scmlog=[*map(commit, (3, 9_998, 9_999))])
+    assert scanned == [2_000]
+
+
 @pytest.mark.parametrize("crash_after_publishing", [False, True])
 def test_daily_counts_survive_a_crash(deliver, tables, monkeypatch, crash_after_publishing):
     two_accounts = [{"people_id": account, "family": "scm", "uuid": "p1"} for account in (1, 2)]
@@ -105,7 +127,8 @@ def test_the_feed_takes_each_event_once_and_quarantines_the_rest(deliver, tables
         {**vote, "id": 6, "issue_id": 9},
         {**vote, "id": 7, "changed_by": 99},
     ]
-    store = deliver(job, review_changes=[{**vote, "id": 4}, *unplaced])
+    deliver(job, review_changes=[{**vote, "id": 4}, *unplaced, {**unplaced[0], "id": 8}])
+    store = deliver(job, review_changes=[{**unplaced[1], "id": 9}])
     assert row_counts(store.read("feed").select("review", "tag", "name")) == {
         ("1", None, "Person 1"): 1
     }
@@ -113,6 +136,8 @@ def test_the_feed_takes_each_event_once_and_quarantines_the_rest(deliver, tables
         5: "no_time",
         6: "unknown_issue",
         7: "unmapped_actor",
+        8: "no_time",
+        9: "unknown_issue",
     }
 
 
