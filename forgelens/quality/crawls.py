@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from forgelens.functions.times import days_between, month_of, to_utc
 from forgelens.operators.joins import lookup
-from forgelens.plans.repos import with_community
+from forgelens.plans.commits import unique_commits
+from forgelens.plans.reviews import complete_events, reviews
+from forgelens.plans.scope import PerCommunity
 from forgelens.sources import SourceLike, open_source
 
 # No civil time zone lies outside these offsets, or off a quarter of an hour.
@@ -44,21 +46,22 @@ def refresh_lookback_misses(spark: SparkSession, source: SourceLike) -> DataFram
     """Show how far back each community's ``refresh_commits`` has to look.
 
     A refresh selects by author date, so it misses a commit that took longer to land than it looks
-    back. For several choices of ``lookback_days``, ``missed`` counts the log rows that did.
+    back. For several choices of ``lookback_days``, ``missed`` counts those that did, among the
+    dated ``commits`` of the community's own commit table over all branches.
     """
-    source = open_source(spark, source)
-    log = with_community(source.table("scmlog"), source)
-    waits = log.groupBy("community", days_between("author_date", "commit_date").alias("days"))
+    own = unique_commits(open_source(spark, source), all_branches=True, dashboard=PerCommunity())
+    days = days_between("author_date", "commit_date").alias("days")
+    waits = own.groupBy(F.col("dashboard").alias("community"), days)
     return (
         waits.count()
         .dropna()
         .withColumn("lookback_days", F.explode(F.lit(LOOKBACK_DAYS)))
         .groupBy("community", "lookback_days")
         .agg(
-            F.expr("sum(count) AS log_rows"),
+            F.expr("sum(count) AS commits"),
             F.expr("sum(if(days >= lookback_days, count, 0)) AS missed"),
         )
-        .withColumn("share", F.expr("missed / log_rows"))
+        .withColumn("share", F.expr("missed / commits"))
     )
 
 
@@ -89,12 +92,14 @@ def check_review_status(spark: SparkSession, source: SourceLike) -> DataFrame:
 def refetched_review_events(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Count per tracker and month the events that were fetched again under a new id.
 
-    The event table keeps such ``copies``, so this is by how much its charts run high.
+    The event table keeps such ``copies``, so this is by how much its charts run high. Only its own
+    rows count: no uploads, unmapped actors or rejected events. Issues without a tracker count too.
     """
     source = open_source(spark, source)
-    changes = source.table("review_changes").where("changed_on IS NOT NULL")
+    charted = complete_events(source, reviews(source, profiles=False))
+    changes = source.table("review_changes").join(charted, "id", "semi")
     events = changes.groupBy(*changes.drop("id").columns).count()
-    trackers = source.table("issues").selectExpr("id AS issue_id", "tracker_id").dropna()
+    trackers = source.table("issues").selectExpr("id AS issue_id", "tracker_id")
     return (
         lookup(events, trackers, "issue_id")
         .groupBy("tracker_id", month_of("changed_on").alias("month"))

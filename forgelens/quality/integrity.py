@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.operators.frames import stack
+from forgelens.operators.frames import literal_rows, stack
 from forgelens.plans.identity import account_owners, with_person
 from forgelens.session import concurrently
 from forgelens.sinks.store import job_store
 from forgelens.sources import Source, SourceLike, open_source
+from forgelens.sources.schemas import declared_schema
 from forgelens.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -37,9 +38,11 @@ def hash_coverage(source: Source) -> DataFrame:
 
 def assignment_counts(source: Source) -> DataFrame:
     """Per repository, the ``number`` of rows that assign its commits to a project."""
+    assignments = source.optional_table("project_repositories")
+    if assignments is None:
+        assignments = literal_rows(source.spark, [], declared_schema("project_repositories"))
     return (
-        source.table("project_repositories")
-        .where("data_source = 'scm' AND repository_name IS NOT NULL")
+        assignments.where("data_source = 'scm' AND repository_name IS NOT NULL")
         .groupBy("data_source", "repository_name")
         .agg(F.min("project_id").alias("project_id"), F.count("*").alias("number"))
         .select("project_id", "data_source", "repository_name", "number")
@@ -86,10 +89,10 @@ def run_integrity_checks(
 ) -> DataFrame:
     """Run the assignment check and the coverage check, and give a verdict on each.
 
-    The verdicts are stored as ``verdicts`` and the rows at fault as ``<check>_offenders``.
+    The verdicts are stored as ``verdicts`` and the rows at fault as ``<check>_offenders``. A source
+    without the optional project table has no assignments, and so passes that check.
     """
-    source = open_source(spark, source)
-    source.require("scmlog", "people_uidentities", "project_repositories")
+    source = open_source(spark, source).require("scmlog", "people_uidentities")
     checks = {
         "repo_assignments": (assignment_counts(source), "number > 1"),
         "identity_coverage": (hash_coverage(source), "NOT mapped"),

@@ -1,7 +1,7 @@
-from forgelens.quality import integrity
+from forgelens.quality import crawls, integrity
 from forgelens.sinks.store import TableStore
 from tests.support.compare import by_key
-from tests.support.tables import commit, community
+from tests.support.tables import change, commit, community, issue
 
 
 def assignment(uri: str, data_source: str) -> dict:
@@ -31,3 +31,38 @@ def test_failed_checks_store_their_offenders(spark, tables, tmp_path):
     found = by_key(stored.read("repo_assignments_offenders"), "repository_name", "number")
     assert found == {"git/core": 2}
     assert stored.notes["repo_assignments"] == {"passed": False, "offenders": 1}
+
+
+def test_coverage_is_checked_without_a_project_table(spark, tables):
+    rows = community(scmlog=[commit(1, author_id=99)], project_repositories=None)
+    verdicts = integrity.run_integrity_checks(spark, tables(**rows))
+    assert by_key(verdicts, "check_name", "examined", "passed") == {
+        "repo_assignments": (0, True),
+        "identity_coverage": (1, False),
+    }
+
+
+def test_only_copies_that_reach_the_event_table_count_as_refetched(spark, tables):
+    fetched = [
+        change(0, 1, "Code-Review", "2", "2015-01-02"),
+        change(0, 1, "Upload", "", "2015-01-01"),
+        change(0, 1, "Code-Review", "1", "2015-01-02", changed_by=99),
+        change(0, 1, "Code-Review", None, "2015-01-02"),
+    ]
+    twice = [{**row, "id": number} for number, row in enumerate(fetched * 2)]
+    source = tables(**community(issues=[issue(1)], review_changes=twice))
+    found = crawls.refetched_review_events(spark, source)
+    assert by_key(found, "tracker_id", "events", "copies") == {1: (1, 1)}
+
+
+def test_only_commits_of_the_commit_table_can_be_missed_by_a_refresh(spark, tables):
+    slow = {"author_date": "2015-09-25"}
+    log = [
+        commit(1),
+        commit(2, **slow),
+        commit(3, rev="hash2", **slow),
+        commit(4, author_id=99, **slow),
+    ]
+    found = crawls.refresh_lookback_misses(spark, tables(**community(scmlog=log)))
+    expected = {days: (2, int(days <= 7)) for days in crawls.LOOKBACK_DAYS}
+    assert by_key(found, "lookback_days", "commits", "missed") == expected
