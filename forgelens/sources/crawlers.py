@@ -8,10 +8,34 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forgelens.operators.frames import stack
 from forgelens.operators.joins import lookup
 from forgelens.sources.base import MissingTable, Source
+from forgelens.sources.schemas import TABLES, as_declared
+
+# The tables as the crawlers declare them. Commits and reviews each have a `people_uidentities`.
+CRAWLER_TABLES = {
+    "scmlog": TABLES["scmlog"].replace("commit_date", "date"),
+    "actions": TABLES["actions"],
+    "branches": TABLES["branches"],
+    "commits_lines": TABLES["commits_lines"],
+    "repositories": "id long, name string, uri string, type string",
+    "people_uidentities": "people_id long, uuid string",
+    "issues": """
+        id long, issue string, summary string, submitted_by long, status string, tracker_id long""",
+    "issues_ext_gerrit": """
+        issue_id long, branch string, url string, change_id string, project string""",
+    "changes": TABLES["review_changes"],
+    "trackers": "id long, retrieved_on timestamp_ntz",
+    "uidentities": "uuid string",
+    "profiles": TABLES["uidentities"],
+    "organizations": "id long, name string",
+    "enrollments": "uuid string, organization_id long, `start` timestamp_ntz, `end` timestamp_ntz",
+    "projects": "project_id long, id string",
+    "project_repositories": "project_id long, data_source string, repository_name string",
+}
 
 
 class CrawlerSource(Source):
@@ -54,7 +78,10 @@ class CrawlerSource(Source):
         database = self._databases[role]
         if database is None:
             raise MissingTable(f"{table}: {self.community} has no {role} database")
-        return database.read(table)
+        rows = database.read(table)
+        if table == "profiles" and "email" not in map(str.lower, rows.columns):
+            rows = rows.withColumn("email", F.lit(None))
+        return as_declared(table, rows, StructType.fromDDL(CRAWLER_TABLES[table]))
 
     def _owned(self, role: str, table: str) -> DataFrame:
         return self._from(role, table).withColumn("community", F.lit(self.community))
@@ -83,11 +110,8 @@ class CrawlerSource(Source):
         )
 
     def _persons(self) -> DataFrame:
-        known = self._from("identities", "uidentities").select("uuid")
-        profiles = self._from("identities", "profiles")
-        if "email" not in map(str.lower, profiles.columns):
-            profiles = profiles.withColumn("email", F.lit(None))
-        return known.join(profiles, "uuid", "left")
+        known = self._from("identities", "uidentities")
+        return known.join(self._from("identities", "profiles"), "uuid", "left")
 
     def _enrollments(self) -> DataFrame:
         organizations = self._from("identities", "organizations").selectExpr(
@@ -99,9 +123,7 @@ class CrawlerSource(Source):
         return lookup(enrollments, organizations, "organization_id", "left")
 
     def _issues(self) -> DataFrame:
-        issues = self._from("reviews", "issues").select(
-            "id", "issue", "summary", "submitted_by", "status", "tracker_id"
-        )
+        issues = self._from("reviews", "issues")
         attributes = self._from("reviews", "issues_ext_gerrit").selectExpr(
             "issue_id AS id", "branch", "url", "change_id", "project"
         )

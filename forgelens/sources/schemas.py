@@ -66,20 +66,23 @@ def declared_schema(table: str) -> StructType:
     return StructType.fromDDL(TABLES[table])
 
 
-def check_columns(table: str, found: Iterable[str]) -> None:
+def check_columns(table: str, found: Iterable[str], schema: StructType | None = None) -> None:
     """Fail unless every declared column of the table was found, in any letter case."""
     present = {name.lower() for name in found}
-    missing = [name for name in declared_schema(table).names if name not in present]
+    missing = [name for name in (schema or declared_schema(table)).names if name not in present]
     if missing:
         raise MissingColumns(f"table {table} lacks the columns: {', '.join(missing)}")
 
 
-def as_declared(table: str, rows: DataFrame) -> DataFrame:
-    """Check the rows' columns, drop the extra ones and cast the rest to their declared types."""
-    check_columns(table, rows.columns)
+def as_declared(table: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+    """Check the rows' columns, drop the extra ones and cast the rest to their declared types.
+
+    ``schema`` declares a table that isn't one of the twelve.
+    """
+    check_columns(table, rows.columns, schema)
     return rows.selectExpr(
         *(
-            f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in declared_schema(table)
+            f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
+            for field in schema or declared_schema(table)
         )
     )
