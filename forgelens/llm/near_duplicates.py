@@ -9,8 +9,9 @@ Near copies come in large groups, so the members of a list are never simply pair
 
 1. Equal sets are merged first, and only the rarest values of each sketch are listed.
 2. Each member is tried against the most typical member of its lists. That connects most groups.
-3. Only pairs across the components found so far remain. Short lists yield theirs directly. Members
-   of long lists are listed again with all their values, where exact bounds rule most pairs out.
+3. Only pairs across the components found so far remain. Short lists yield theirs directly, and
+   members of long lists are listed again with all their values. Exact bounds from sizes, positions
+   and parity bitmaps (Sandes et al., 2020) keep near misses from becoming pairs.
 """
 
 import math
@@ -35,7 +36,9 @@ from forgelens.operators.ranking import first_per
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _BLOCK_BYTES = 4 << 20
-_SKETCH = "size long, digest binary, sketch array<long>"
+_PARITY_WORDS = 16
+_STRIP_MEMBERS = 256
+_SKETCH = "size long, digest binary, sketch array<long>, parity array<long>"
 
 
 @dataclass(frozen=True)
@@ -121,7 +124,7 @@ def _connect(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame
     top, bottom = rule.ratio.as_integer_ratio()
     postings = stage(_rarest_values(nodes, rule.least_estimate)).rows
     listed = nodes.join(postings.select("node").distinct(), "node").select(
-        F.struct("doc_id", "version").alias("key"), "node", "sketch"
+        F.struct("doc_id", "version").alias("key"), "node", "sketch", "parity"
     )
     keyed = texts.select(F.struct("doc_id", "version").alias("key"), "text")
     listed = stage(first_per(lookup(keyed, listed, "key").drop("key"), "node", ["node"])).rows
@@ -136,14 +139,16 @@ def _connect(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame
     # `reach` is the size of the largest set that a posting can link its own with.
     is_short = F.col("members") <= rule.short_list
     short = unsettled.rows.where(is_short).withColumn("reach", F.expr(f"size * {bottom} div {top}"))
-    pairs = [_pairs_across(short)]
+    remaining = [short]
     if unsettled.metrics["longest"] > rule.short_list:
         crowded = listed.join(unsettled.rows.where(~is_short), "node", "semi")
         whole = stage(_sketched(crowded.select("node", "text"), rule.shingle_words, None)).rows
         reach = F.expr(f"remaining * {top + bottom} div {top} - size")
         exact = _labelled(_rarest_values(whole, rule.ratio), forest).withColumn("reach", reach)
-        pairs.append(_pairs_across(stage(exact).rows))
-    more = stage(_links(stack(pairs), listed, rule), links=F.count("*"))
+        remaining.append(exact)
+    described = stack(remaining).join(listed.select("node", "parity"), "node")
+    pairs = _pairs_across(stage(described).rows, rule.ratio)
+    more = stage(_links(pairs, listed, rule), links=F.count("*"))
     return star_forest(stack([forest, more.rows])) if more.metrics["links"] else forest
 
 
@@ -184,21 +189,38 @@ def _in_mixed_lists(postings: DataFrame) -> DataFrame:
     return lookup(postings, lists.where("is_mixed").drop("is_mixed"), "value")
 
 
-def _pairs_across(postings: DataFrame) -> DataFrame:
-    """The pairs of one list that lie in different components and within each other's ``reach``.
+def _pairs_across(postings: DataFrame, ratio: Fraction) -> DataFrame:
+    """The pairs of one list that lie in different components and that no bound keeps apart.
 
-    A posting is first held against the list's few classes of equal size and reach, and meets the
-    members only of those that could link with it.
+    A posting is first held against the list's few classes of equal size and ``reach``, and meets
+    the members only of those that could link with it. A large class is cut into strips, which go
+    to different tasks. Each bit in which two parities differ proves an unshared shingle.
     """
-    others = postings.selectExpr(
-        "value", "size AS dst_size", "reach AS dst_reach", "node AS dst", "component AS theirs"
-    )
+
+    def side(name: str) -> DataFrame:
+        own = (f"{column} AS {name}_{column}" for column in ("size", "reach", "component"))
+        words = (f"zeroifnull(parity[{n}]) AS {name}{n}" for n in range(_PARITY_WORDS))
+        return postings.selectExpr("value", f"node AS {name}", *own, *words)
+
     alike = ["value", "dst_size", "dst_reach"]
-    classes = others.groupBy(*alike).agg(F.max("theirs").alias("highest"))
-    could_link = F.expr("size <= dst_reach AND dst_size <= reach AND component < highest")
-    matched = lookup(postings, classes, "value", where=could_link)
-    pairs = lookup(others, matched, alike, where=F.expr("component < theirs"))
-    return pairs.selectExpr("node AS src", "dst")
+    strips = F.expr(f"ceil(count(*) / {_STRIP_MEMBERS}) AS strips")
+    classes = side("dst").groupBy(*alike).agg(F.max("dst_component").alias("highest"), strips)
+    could_link = "src_size <= dst_reach AND dst_size <= src_reach AND src_component < highest"
+    seekers = lookup(side("src"), classes, "value", where=F.expr(could_link))
+    seekers = seekers.withColumn("strip", F.expr("explode(sequence(0, strips - 1))"))
+    members = lookup(side("dst"), classes, alike)
+    members = members.withColumn("strip", F.expr("pmod(xxhash64(dst), strips)"))
+
+    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    seekers, members = (rows.repartition(tasks, *alike, "strip") for rows in (seekers, members))
+    unshared = " + ".join(f"bit_count(src{n} ^ dst{n})" for n in range(_PARITY_WORDS))
+    top, bottom = ((1 - ratio) / (1 + ratio)).as_integer_ratio()
+    return (
+        seekers.join(members.hint("merge"), [*alike, "strip"])
+        .where("src_component < dst_component")
+        .where(f"({unshared}) * {bottom} <= (src_size + dst_size) * {top}")
+        .select("src", "dst")
+    )
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
@@ -251,14 +273,22 @@ def _sketch_blocks(
         sets = list(_hashed_sets(arrays.Texts.of(block["text"]), width))
         lowest = [values[:retained] for values in sets]
         bounds = arrays.bounds_of([len(values) for values in lowest])
+        parities = np.concatenate([_parity(values) for values in sets])
         yield (
             block.drop_columns("text")
             .append_column("size", pa.array(map(len, sets), pa.int64()))
             .append_column("digest", pa.array(map(xxh3_128_digest, sets), pa.binary()))
             .append_column("sketch", arrays.lists(bounds, np.concatenate(lowest)))
+            .append_column("parity", arrays.lists(np.arange(len(bounds)) * _PARITY_WORDS, parities))
         )
 
 
+def _parity(values: np.ndarray) -> np.ndarray:
+    """A bitmap in which each value flips one bit."""
+    bits = 64 * _PARITY_WORDS
+    return np.packbits(np.bincount(values & bits - 1, minlength=bits) & 1).view(np.int64)
+
+
 def _hashed_sets(texts: arrays.Texts, width: int) -> Iterator[np.ndarray]:
     """The distinct 64-bit hashes of each text's shingles, ascending."""
     words, bounds = texts.words(_WHITE_SPACE)

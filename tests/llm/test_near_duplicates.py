@@ -2,6 +2,7 @@ from fractions import Fraction
 
 import pytest
 
+from forgelens.llm import near_duplicates
 from forgelens.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
@@ -21,6 +22,21 @@ def test_crowds_around_the_threshold_match_brute_force(spark, threshold, short_l
     assert row_counts(found) == brute_force.near_duplicate_groups(rows, Fraction(str(threshold)))
 
 
+def test_a_crowd_of_near_misses_is_not_paired_up(spark, monkeypatch):
+    verify, tried = near_duplicates._links, []
+
+    def counting(pairs, *arguments):
+        tried.append(pairs.distinct().count())
+        return verify(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    monkeypatch.setattr(near_duplicates, "_STRIP_MEMBERS", 20)
+    rows = [(seed, edited(prose(1, 300), seed, 4)) for seed in range(400)]
+    found = near_duplicate_groups(documents(spark, rows))
+    assert row_counts(found) == brute_force.near_duplicate_groups(rows)
+    assert sum(tried) < 10 * len(rows)
+
+
 def test_a_pair_exactly_at_the_threshold_links(spark):
     texts = [prose(1, 104), prose(1, 89), prose(2, 104), prose(2, 88), "a b", "A\tb", "a b c"]
     components = by_key(near_duplicate_groups(documents(spark, texts)), "doc_id", "component_id")
