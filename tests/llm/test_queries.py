@@ -14,9 +14,10 @@ import pytest
 import corpus_pipeline
 from forgelens.llm import queries
 from forgelens.llm.bin_completion import best_fit, lower_bound
+from forgelens.plain_sql import plain_sql
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, edited, odd_rows, prose
-from tests.support.compare import by_key, row_counts, tuples
+from tests.support.compare import assert_matches_sql, by_key, row_counts, tuples
 
 
 @pytest.fixture(scope="module")
@@ -35,12 +36,16 @@ def test_benchmark_contamination(spark, sample_folder):
         (doc_id, words, hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), hit > 0)
         for doc_id, words, hit, ids in brute_force.contamination(rows, items, 10)
     )
-    assert row_counts(queries.benchmark_contamination(spark, sample_folder)) == expected
+    found = queries.benchmark_contamination(spark, sample_folder)
+    assert row_counts(found) == expected
+    assert_matches_sql(found, sample_folder, plain_sql("benchmark_contamination"))
 
 
 def test_near_duplicate_components(spark, sample_folder):
     expected = brute_force.near_duplicate_groups(read(sample_folder, "documents", "doc_id", "text"))
-    assert row_counts(queries.near_duplicate_components(spark, sample_folder)) == expected
+    found = queries.near_duplicate_components(spark, sample_folder)
+    assert row_counts(found) == expected
+    assert_matches_sql(found, sample_folder, plain_sql("near_duplicate_components"))
 
 
 def test_repeated_passage_removal(spark, sample_folder):
