@@ -159,12 +159,13 @@ class BulkLoad:
             batches = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
             (batches.coalesce(connections) if connections else batches).foreachPartition(send_all)
 
-    def read(self) -> DataFrame:
-        """The documents in the batches: ``index_name``, ``doc_type``, ``doc_id`` and all fields."""
-        parts = [part for part in self._batch_folders().items() if part[0] != _REMOVALS]
-        if not parts:
+    def read(self, *doc_types: str) -> DataFrame:
+        """``index_name``, ``doc_type``, ``doc_id`` and the fields, for these types or for all."""
+        folders = self._batch_folders()
+        wanted = doc_types or [name for name in folders if name != _REMOVALS]
+        if not wanted:
             return literal_rows(self.spark, [], _LISTED_ADDRESS)
-        return stack(self._decode(*part) for part in parts)
+        return stack(self._decode(doc_type, folders[doc_type]) for doc_type in wanted)
 
     def removals(self) -> DataFrame:
         """``index_name``, ``doc_type`` and ``doc_id`` of the delete actions in the batches."""

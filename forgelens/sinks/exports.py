@@ -171,7 +171,7 @@ class Report:
         in_order.observe(observation, runs).write.json(self.folder / name, compression="none")
         return {
             "index": f"{name}/{self.folder.last(f'{name}/part-*')}",
-            "folders": sorted({location, *observation.get["folders"]}),
+            "folders": sorted({location, *map(unquote, observation.get["folders"])}),
         }
 
     def _index(self, entry: dict) -> DataFrame:
