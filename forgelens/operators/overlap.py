@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from forgelens.operators.joins import lookup
 from forgelens.operators.ordered import SortedRows
-from forgelens.workspace import materialize
+from forgelens.workspace import materialize, self_contained
 
 TILE_ROWS = 2_000
 
 
+@self_contained
 def similar_sets(
     members: DataFrame, min_similarity: Fraction, min_shared: int = 1, min_size: int = 1
 ) -> DataFrame:

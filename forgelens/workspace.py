@@ -5,16 +5,22 @@ of any executor, end the lineage of iterative jobs, and give the planner true si
 """
 
 import tempfile
-from functools import cache
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forgelens.files import TemporaryFolder
+from forgelens.session import FREE_SHUFFLES, recommended
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The intermediate tables of the `self_contained` step that is running in this thread, if any.
+_made_in_step: ContextVar[list["Intermediate"]] = ContextVar("made_in_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine of the cluster can reach.
@@ -54,6 +60,7 @@ class Intermediate:
         spark = spark or rows.sparkSession
         self._folder = intermediate_folder(spark)
         self._name = uuid4().hex
+        _made_in_step.get([]).append(self)
         observation = Observation()
         if metrics:
             rows = rows.observe(observation, *(m.alias(name) for name, m in metrics.items()))
@@ -80,3 +87,24 @@ class Intermediate:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, for a plan that reads them several times."""
     return Intermediate(rows).rows
+
+
+def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function store its result, and then free the intermediate tables that led to it."""
+
+    @wraps(step)
+    def run(*arguments: Any, **options: Any) -> DataFrame:
+        made: list[Intermediate] = []
+        try:
+            outer = _made_in_step.set(made)
+            try:
+                rows = step(*arguments, **options)
+            finally:
+                _made_in_step.reset(outer)
+            with recommended(rows.sparkSession, {FREE_SHUFFLES: "true"}):
+                return materialize(rows)
+        finally:
+            for table in made:
+                table.discard()
+
+    return run

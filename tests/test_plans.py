@@ -11,7 +11,7 @@ from forgelens.plans.commits import commit_log, restricted, wide_commits
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import PerCommunity
 from forgelens.sources import open_source
-from forgelens.workspace import materialize, shared_folder
+from forgelens.workspace import intermediate_folder, materialize, self_contained, shared_folder
 from tests.support.compare import final_plan, row_counts
 
 
@@ -73,3 +73,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_self_contained_step_leaves_only_its_result(spark):
+    @self_contained
+    def halve(rows, times: int):
+        half = materialize(rows).where(f"id % {2**times} < {2 ** (times - 1)}")
+        return halve(half, times - 1) if times > 1 else half
+
+    before = intermediate_folder(spark).sizes("*").keys()
+    assert halve(spark.range(8), 2).count() == 2
+    assert len(intermediate_folder(spark).sizes("*").keys() - before) == 1
