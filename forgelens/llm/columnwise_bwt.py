@@ -7,8 +7,8 @@ into a new one, and reads off on the way where the next suffixes belong. Of the
 chunk is in memory at a time.
 """
 
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -61,46 +61,65 @@ def sort_suffixes(
     data = np.append(texts.data, np.uint8(_STRING_START))
     ranks, starts, size = np.empty(0, np.int64), np.empty(0, np.int64), 0
 
-    with _round_files(folder) as files:
+    with _RoundFiles(folder) as files:
         for length in range(lengths.max(initial=-1) + 1):
             is_new = edits.strings >= 0
             strings, positions = edits.strings[is_new], edits.positions[is_new]
             suffixes = texts.bounds[strings + 1] - length
             symbols = np.where(lengths[strings] > length, data[suffixes - 1], _STRING_START)
             if length >= depth:
-                old_above = positions - np.arange(len(positions))
-                places = np.searchsorted(ranks, old_above)
-                ranks += np.cumsum(np.bincount(places, minlength=len(ranks) + 1)[:-1])
-                ranks = np.insert(ranks, places, positions)
-                starts = np.insert(starts, places, suffixes)
+                ranks, starts = _with_inserted(ranks, starts, positions, suffixes)
             size += len(strings)
-            mapping = _NextRound()
+            following = _NextRound()
             with files.advance() as (read, write):
-                for first in range(0, size, chunk_entries):
-                    count = min(chunk_entries, size - first)
-                    new = slice(*np.searchsorted(positions, [first, first + count]))
-                    edited = slice(*np.searchsorted(edits.positions, [first, first + count]))
-                    is_old = np.ones(count, bool)
-                    is_old[positions[new] - first] = False
-                    entries = np.empty(count, _ENTRY)
-                    entries[is_old] = read(count - (new.stop - new.start))
-                    entries[positions[new] - first] = symbols[new]
-                    prefixes = entries.view(np.uint8)[1::2]
-                    prefixes[edits.positions[edited] - first] = edits.prefixes[edited]
+                for chunk in _chunks(size, chunk_entries):
+                    new, at = _within(chunk, positions)
+                    entries = _merged(read(len(chunk) - len(at)), at, symbols[new])
+                    edited, edited_at = _within(chunk, edits.positions)
+                    entries.view(np.uint8)[1::2][edited_at] = edits.prefixes[edited]
                     write(entries)
-                    mapping.scan(entries, positions[new] - first, strings[new])
-            edits = mapping.edits(len(lengths), depth)
+                    following.scan(entries, at, strings[new])
+            edits = following.edits(len(lengths), depth)
 
         repeats = np.empty(len(ranks), bool)
         with files.advance() as (read, _):
-            for first in range(0, size, chunk_entries):
-                inside = slice(*np.searchsorted(ranks, [first, first + chunk_entries]))
-                repeats[inside] = read(chunk_entries)[ranks[inside] - first] >> 8 >= depth
+            for chunk in _chunks(size, chunk_entries):
+                inside, at = _within(chunk, ranks)
+                repeats[inside] = read(len(chunk))[at] >> 8 >= depth
 
     strings = np.repeat(everyone.astype(np.int32), lengths)[starts]
     return SortedSuffixes(strings, starts - texts.bounds[strings], repeats)
 
 
+def _chunks(size: int, chunk_entries: int) -> Iterator[range]:
+    return (range(size)[first : first + chunk_entries] for first in range(0, size, chunk_entries))
+
+
+def _within(chunk: range, positions: np.ndarray) -> tuple[slice, np.ndarray]:
+    """Which of these ascending positions lie in the chunk, and where in it."""
+    inside = slice(*np.searchsorted(positions, [chunk.start, chunk.stop]))
+    return inside, positions[inside] - chunk.start
+
+
+def _merged(old: np.ndarray, at: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """``new`` at these places, and ``old`` in order around them."""
+    merged, is_old = np.empty(len(old) + len(at), old.dtype), np.ones(len(old) + len(at), bool)
+    is_old[at] = False
+    merged[is_old], merged[at] = old, new
+    return merged
+
+
+def _with_inserted(
+    ranks: np.ndarray, starts: np.ndarray, new_ranks: np.ndarray, new_starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Add a round's suffixes to those that are reported, each pushing down all that follow it."""
+    earlier = np.arange(len(new_ranks))
+    places = np.searchsorted(ranks, new_ranks - earlier)
+    pushed = ranks + np.cumsum(np.bincount(places, minlength=len(ranks) + 1)[:-1])
+    at = places + earlier
+    return _merged(pushed, at, new_ranks), _merged(starts, at, new_starts)
+
+
 class _NextRound:
     """Works out the next round's edits from this round's entries, chunk by chunk.
 
@@ -159,29 +178,28 @@ def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> n
 
 
 class _RoundFiles:
-    def __init__(self, system: FileSystem, folder: str):
-        self._system, self._folder, self._round = system, folder, 0
+    """One file per round, in a folder of their own that lasts for a ``with`` block."""
+
+    def __init__(self, parent: str):
+        self._system, path = FileSystem.from_uri(parent.replace("s3a://", "s3://", 1))
+        self._folder, self._round = f"{path}/{uuid4().hex}", 0
+
+    def __enter__(self) -> "_RoundFiles":
+        self._system.create_dir(self._folder)
+        self._system.open_output_stream(f"{self._folder}/0").close()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._system.delete_dir(self._folder)
 
     @contextmanager
-    def advance(self) -> Iterator[tuple]:
+    def advance(self) -> Iterator[tuple[Callable[[int], np.ndarray], Callable]]:
         """A reader of the last round's entries and a writer of the next's; the last then goes."""
         last, following = (f"{self._folder}/{n}" for n in (self._round, self._round + 1))
-        with ExitStack() as streams:
-            if not self._round:
-                self._system.open_output_stream(last).close()
-            old = streams.enter_context(self._system.open_input_stream(last))
-            new = streams.enter_context(self._system.open_output_stream(following))
+        with (
+            self._system.open_input_stream(last) as old,
+            self._system.open_output_stream(following) as new,
+        ):
             yield lambda count: np.frombuffer(old.read(count * _ENTRY.itemsize), _ENTRY), new.write
         self._system.delete_file(last)
         self._round += 1
-
-
-@contextmanager
-def _round_files(parent: str) -> Iterator[_RoundFiles]:
-    system, path = FileSystem.from_uri(parent.replace("s3a://", "s3://", 1))
-    folder = f"{path}/{uuid4().hex}"
-    system.create_dir(folder)
-    try:
-        yield _RoundFiles(system, folder)
-    finally:
-        system.delete_dir(folder)
