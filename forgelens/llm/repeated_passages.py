@@ -5,8 +5,9 @@ suffix array, but no task could sort the suffixes of a whole corpus. So the arra
 content, in such a way that equal windows always meet:
 
 1. A window's *anchor* is the lowest hash among its shorter substrings. Consecutive windows with
-   one anchor make a *piece*. Anchors alone are shuffled to find those that several documents have.
-2. The pieces with such anchors are cut out and dealt, by anchor, into collections of bounded size.
+   one anchor make a *piece*. Anchors alone are shuffled to find those that different texts have.
+2. The pieces with such anchors are cut out of each text's first document and dealt, by anchor, into
+   collections of bounded size. Equal pieces, like equal texts, enter only once.
 3. Each collection's suffixes are sorted column by column (``columnwise_bwt``). Common prefixes
    then show the groups of equal windows, and those outside a group's first document are removed.
 """
@@ -16,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
@@ -33,9 +34,10 @@ CROWDED_ANCHOR_PIECES = 4_096
 
 _CACHE_BYTES = 1 << 15
 _CUT_BYTES = 4 << 20
-_SIGHTING = np.dtype([("anchor", "<u8"), ("doc_id", "<i8"), ("start", "<i4"), ("weight", "u1")])
+# A text's `version` is its hash, which also tells apart rows that share an id.
+_HOLDER = ["doc_id", "version"]
 # A row is a piece that is yet to be judged or, if it has no content, a span to remove.
-_SPAN = "doc_id long, version int, start int, end int, anchor long, content binary"
+_SPAN = "doc_id long, version long, start int, end int, anchor long, content binary"
 
 
 def remove_repeated_passages(
@@ -55,11 +57,18 @@ def remove_repeated_passages(
     """
     if not 8 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be from 8 to {MAX_DEPTH}")
-    identity = [F.col("doc_id").cast("long"), F.hash(whole_text()).alias("version")]
-    texts = documents.select(*identity, whole_text().alias("text")).where("doc_id IS NOT NULL")
-
-    with stage(_shared_starts(texts, min_bytes)) as starts:
-        marked = lookup(texts, starts.rows, "doc_id")
+    doc_id, text = F.col("doc_id").cast("long"), whole_text().alias("text")
+    digest, version = F.unhex(F.sha2(whole_text(), 256)), F.xxhash64(whole_text()).alias("version")
+    texts = documents.where(doc_id.isNotNull()).select(doc_id, version, text)
+    firsts = stage(
+        texts.groupBy(digest.alias("key"), "version", F.octet_length("text").alias("size"))
+        .agg(F.min("doc_id").alias("doc_id"))
+        .where(F.col("size") >= min_bytes),
+        size=F.zeroifnull(F.sum("size")),
+    )
+    starts = _shared_starts(texts, min_bytes, firsts.metrics["size"] // TEXT_BYTES_PER_TASK + 1)
+    with stage(starts.join(firsts.rows.select(*_HOLDER), "version")) as marks:
+        marked = lookup(texts, marks.rows, _HOLDER)
         cut = stage(marked.mapInArrow(partial(_cut_pieces, min_bytes), _SPAN))
     with cut:
         spans = _spread_crowds(cut.rows, min_bytes, crowded_anchor_pieces)
@@ -67,44 +76,47 @@ def remove_repeated_passages(
         judged = _judge_collections(pieces, min_bytes, pieces_per_collection)
         removals = stage(
             stack([spans.where("anchor IS NULL"), judged])
-            .groupBy("doc_id", "version")
+            .groupBy(*_HOLDER)
             .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-            .select(F.struct("doc_id", "version").alias("key"), "spans")
+            .join(firsts.rows, _HOLDER, "right")
         )
 
     @F.arrow_udf("removed array<struct<start: int, end: int>>, kept binary")
     def excise(contents: pa.Array, spans: pa.Array) -> pa.Array:
         return _excise(arrays.Texts.of(contents), spans)
 
-    listed = with_found(
-        documents, F.struct(*identity), removals.rows, lambda found: {"removed": found["spans"]}
-    )
+    def spans_of(first: Column) -> dict[str, Column]:
+        everything = F.array(F.struct(F.lit(0).alias("start"), first["size"].alias("end")))
+        own = F.when(doc_id == first["doc_id"], first["spans"])
+        return {"removed": own.when(doc_id > first["doc_id"], everything)}
+
     return with_derived(
-        listed,
+        with_found(documents, digest, removals.rows, spans_of),
         excise(whole_text(), "removed"),
         lambda result: {"removed": result["removed"], "kept": result["kept"]},
     )
 
 
-def _shared_starts(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Per ``doc_id``, the ``starts`` of its pieces whose anchor another document has too."""
-    total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = total // TEXT_BYTES_PER_TASK + 1
-    sight = partial(_sight_anchors, min_bytes, buckets)
+def _shared_starts(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
+    """Per ``version``, the ``starts`` of that text's pieces whose anchor another text has too."""
 
     def shared(bucket: pa.Table) -> pa.Table:
-        sightings = arrays.Texts.of(bucket["sightings"]).data.view(_SIGHTING)
-        sightings = sightings[np.argsort(sightings["anchor"].copy())]
-        groups = np.cumsum(arrays.changes(sightings["anchor"])) - 1
-        sightings = sightings[np.bincount(groups, sightings["weight"])[groups] > 1]
-        return pa.table({name: sightings[name].copy() for name in ("doc_id", "start")})
+        sightings = arrays.Texts.of(bucket["sightings"]).data.view(np.int64).reshape(-1, 3)
+        anchors, versions, tagged_starts = sightings.T
+        is_shared = _is_contested(anchors, versions)[0] | (tagged_starts & 1 == 1)
+        versions, starts = versions[is_shared], (tagged_starts[is_shared] >> 1).astype(np.int32)
+        opens = np.flatnonzero(arrays.changes(versions))
+        listed = arrays.lists(np.append(opens, len(starts)), starts)
+        return pa.table({"version": versions[opens], "starts": listed})
 
     return (
-        texts.mapInArrow(sight, "bucket int, sightings binary")
+        texts.drop("doc_id")
+        .mapInArrow(partial(_sight_anchors, min_bytes, buckets), "bucket int, sightings binary")
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
-        .applyInArrow(shared, "doc_id long, start int")
-        .groupBy("doc_id")
+        .applyInArrow(shared, "version long, starts array<int>")
+        .selectExpr("version", "explode(starts) AS start")
+        .groupBy("version")
         .agg(F.collect_set("start").alias("starts"))
     )
 
@@ -112,34 +124,43 @@ def _shared_starts(texts: DataFrame, min_bytes: int) -> DataFrame:
 def _sight_anchors(
     min_bytes: int, buckets: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each block's anchors into one row per bucket. Weights over 1 in all mean "shared".
+    """Pack the anchor, version and start of each block's pieces into one row per bucket.
 
-    An anchor that several documents of the block have is known to be shared. Only its first
-    sighting goes to its bucket and the others go anywhere, so boilerplate floods no task.
+    An anchor that several texts of the block have is tagged as shared, in the start's lowest bit.
+    One such sighting goes to its bucket and the others go anywhere, so boilerplate floods none.
     """
     for block in arrays.text_blocks(batches, TEXT_BYTES_PER_TASK):
-        anchors, rows, starts, _ = _pieces(arrays.Texts.of(block["text"]), min_bytes)
-        order = np.argsort(anchors)
-        is_first = arrays.changes(anchors[order])
-        groups = np.cumsum(is_first) - 1
-        is_shared = (np.bincount(groups, arrays.changes(rows[order]) & ~is_first) > 0)[groups]
-
-        sightings = np.empty(len(anchors), _SIGHTING)
-        sightings["anchor"], sightings["start"] = anchors, starts
-        sightings["doc_id"] = block["doc_id"].to_numpy()[rows]
-        sightings["weight"][order] = np.where(is_shared, 2, is_first)
-        settled = order[is_shared & ~is_first]
+        texts = block["text"].dictionary_encode()
+        versions = np.empty(len(texts.dictionary), np.int64)
+        versions[texts.indices.to_numpy()] = block["version"].to_numpy()
+        anchors, rows, starts, _ = _pieces(arrays.Texts.of(texts.dictionary), min_bytes)
+        is_shared, is_first = _is_contested(anchors, rows)
+        tagged_starts = starts.astype(np.int64) << 1 | is_shared
+        sightings = np.column_stack([anchors.view(np.int64), versions[rows], tagged_starts])
+
+        settled = np.flatnonzero(is_shared & ~is_first)
         anchors[settled] += settled.astype(np.uint64)
         targets = (anchors % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
         counts = np.bincount(targets)
         used = np.flatnonzero(counts).astype(np.int32)
-        packed = arrays.Texts(
-            sightings[np.argsort(targets, kind="stable")].view(np.uint8),
-            arrays.bounds_of(counts[used] * _SIGHTING.itemsize),
-        )
+        sightings = sightings.take(np.argsort(targets, kind="stable"), axis=0)
+        packed = arrays.Texts(sightings.ravel().view(np.uint8), arrays.bounds_of(counts[used] * 24))
         yield pa.record_batch({"bucket": used, "sightings": packed.to_arrow()})
 
 
+def _is_contested(anchors: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per piece, whether its anchor has several holders, and whether it stands for that anchor."""
+    order = np.argsort(np.ascontiguousarray(anchors))
+    opens = arrays.changes(anchors[order])
+    groups, repeats = np.cumsum(opens) - 1, np.flatnonzero(~opens)
+    several, is_contested = np.zeros((2, len(order)), bool)
+    several[groups[repeats[holders[order[repeats]] != holders[order[repeats - 1]]]]] = True
+    is_contested[order[several[groups]]] = True
+    is_first = np.ones(len(order), bool)
+    is_first[order[repeats]] = False
+    return is_contested, is_first
+
+
 def _pieces(texts: arrays.Texts, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Anchor, text number, start and end of the pieces, which hold each window exactly once."""
     anchor_bytes = 8 * max(1, min_bytes // 16)
@@ -165,9 +186,11 @@ def _anchor_runs(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[n
     found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
     for first in range(0, len(data) - min_bytes + 1, _CACHE_BYTES):
         eights = arrays.byte_grams(data[first : first + _CACHE_BYTES + min_bytes - 1], 8)[7:]
-        lowest, width = np.uint64(0), anchor_bytes
-        for skip in range(0, anchor_bytes, 8):
-            lowest = arrays.mix(lowest + eights[skip : len(eights) - anchor_bytes + 8 + skip])
+        eights, width = arrays.mix(eights), anchor_bytes
+        lowest = eights[anchor_bytes - 8 :].copy()
+        for skip in range(0, anchor_bytes - 8, 8):
+            lowest *= arrays.GOLDEN
+            lowest += eights[skip : skip + len(lowest)]
         while step := min(width - anchor_bytes + 1, min_bytes - width):
             lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
         at = np.flatnonzero(arrays.changes(lowest))
@@ -253,6 +276,9 @@ def _judge_collections(pieces: DataFrame, min_bytes: int, collection_size: int)
 
     def judge(collection: pa.Table) -> pa.Table:
         firsts, copies = _settle_copies(pa.concat_batches(collection.to_batches()))
+        # A piece whose anchor is now left to one document has no window in common with another.
+        holders = firsts["doc_id"].to_numpy()
+        firsts = firsts.filter(_is_contested(firsts["anchor"].to_numpy(), holders)[0])
         suffixes = sort_suffixes(arrays.Texts.of(firsts["content"]), min_bytes, folder)
         ids = firsts["doc_id"].to_numpy()[suffixes.strings]
         first_ids = np.minimum.reduceat(ids, np.flatnonzero(~suffixes.repeats))
