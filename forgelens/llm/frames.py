@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.operators.joins import lookup
@@ -10,6 +10,8 @@ from forgelens.session import FREE_SHUFFLES, recommended
 from forgelens.sources import SourceLike, open_source
 from forgelens.workspace import Intermediate
 
+MAX_TASKS = 1 << 16
+
 Derive = Callable[[Column], dict[str, Column]]
 
 
@@ -33,6 +35,11 @@ def stage(rows: DataFrame, **metrics: Column) -> Intermediate:
         return Intermediate(rows, **metrics)
 
 
+def numbered_groups(rows: DataFrame, number: str, count: int) -> GroupedData:
+    """Group by a column that runs up to ``count``. Each task gets a group, or an even share."""
+    return rows.repartitionById(min(count, MAX_TASKS), number).groupBy(number)
+
+
 def with_derived(rows: DataFrame, value: Column, derive: Derive) -> DataFrame:
     """Compute ``value`` once per row and add the columns that ``derive`` makes of it."""
     name = _spare_name(rows, "value")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
 from forgelens.llm.bin_completion import complete_bins
-from forgelens.llm.frames import stage, whole_text, with_found
+from forgelens.llm.frames import numbered_groups, stage, whole_text, with_found
 from forgelens.llm.tokens import load_encoder
 
 SEQUENCE_LENGTH = 2048
@@ -79,11 +79,9 @@ def pack(
 
     lots = max(1, -(-count // pieces_per_search))
     lot = F.pmod(F.xxhash64("sequence_id"), F.lit(lots)).cast("int")
-    places = (
-        numbered.rows.select(F.col("sequence_id").alias("key"), "length", lot.alias("lot"))
-        .repartitionById(lots, "lot")
-        .groupBy("lot")
-        .applyInArrow(place, "key long, sequence_id long, offset long")
+    lengths = numbered.rows.select(F.col("sequence_id").alias("key"), "length", lot.alias("lot"))
+    places = numbered_groups(lengths, "lot", lots).applyInArrow(
+        place, "key long, sequence_id long, offset long"
     )
     return with_found(
         numbered.rows,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
 from forgelens.llm.columnwise_bwt import MAX_DEPTH, sort_suffixes
-from forgelens.llm.frames import stage, whole_text, with_derived, with_found
+from forgelens.llm.frames import numbered_groups, stage, whole_text, with_derived, with_found
 from forgelens.operators.frames import stack
 from forgelens.operators.joins import lookup
 from forgelens.workspace import intermediate_folder
@@ -109,11 +109,10 @@ def _shared_starts(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
         listed = arrays.lists(np.append(opens, len(starts)), starts)
         return pa.table({"version": versions[opens], "starts": listed})
 
+    sight = partial(_sight_anchors, min_bytes, buckets)
+    packed = texts.drop("doc_id").mapInArrow(sight, "bucket int, sightings binary")
     return (
-        texts.drop("doc_id")
-        .mapInArrow(partial(_sight_anchors, min_bytes, buckets), "bucket int, sightings binary")
-        .repartitionById(buckets, "bucket")
-        .groupBy("bucket")
+        numbered_groups(packed, "bucket", buckets)
         .applyInArrow(shared, "version long, starts array<int>")
         .selectExpr("version", "explode(starts) AS start")
         .groupBy("version")
@@ -289,12 +288,8 @@ def _judge_collections(pieces: DataFrame, min_bytes: int, collection_size: int)
         return pa.Table.from_batches([copies, repeated])
 
     collections = pieces.count() // collection_size + 1
-    return (
-        pieces.withColumn("collection", F.pmod("anchor", F.lit(collections)).cast("int"))
-        .repartitionById(collections, "collection")
-        .groupBy("collection")
-        .applyInArrow(judge, _SPAN)
-    )
+    dealt = pieces.withColumn("collection", F.pmod("anchor", F.lit(collections)).cast("int"))
+    return numbered_groups(dealt, "collection", collections).applyInArrow(judge, _SPAN)
 
 
 def _excise(texts: arrays.Texts, spans: pa.Array) -> pa.Array:
