@@ -166,7 +166,7 @@ class Report:
     def _write_index(self, index: DataFrame, location: str) -> dict:
         """Write the one file that a browser needs. It has a line per file, not per row."""
         observation, name = Observation(), f"{location}-index"
-        in_order = index.repartition(1).sortWithinPartitions("dashboard", "first_position")
+        in_order = index.coalesce(1).sortWithinPartitions("dashboard", "first_position")
         runs = F.collect_set(F.substring_index("file", "/", 3)).alias("folders")
         in_order.observe(observation, runs).write.json(self.folder / name, compression="none")
         return {
