@@ -10,8 +10,6 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-
 
 @dataclass(frozen=True)
 class Texts:
@@ -48,10 +46,9 @@ class Texts:
 
     def words(self, separators: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All words in order, with A-Z lower-cased, and the bounds of each text among them."""
-        is_word_byte = np.ones(256, bool)
-        is_word_byte[list(separators)] = False
-        lowered = _LOWER_CASE[self.data]
-        inside = is_word_byte[lowered]
+        content = self.data.tobytes().lower()
+        marks = content.translate(bytes(byte not in separators for byte in range(256)))
+        lowered, inside = np.frombuffer(content, np.uint8), np.frombuffer(marks, bool)
         continues = np.concatenate([[False], inside[:-1] & inside[1:], [False]])
         continues[self.bounds] = False
         starts = np.flatnonzero(inside & ~continues[: len(inside)])

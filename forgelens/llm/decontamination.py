@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgelens.llm.frames import stage
 from forgelens.llm.phrase_index import PhraseIndex
+from forgelens.workspace import self_contained
 
 WINDOW_WORDS = 10
 
@@ -42,6 +42,10 @@ def drop_contaminated(
 
     Rows that share a ``doc_id``, or have none, go together if any of them is contaminated.
     """
-    matches = PhraseIndex.build(documents).search(benchmark, window, slop)
-    quoting = stage(matches.select("doc_id").distinct()).rows
+    quoting = _quoting_ids(documents, benchmark, window, slop)
     return documents.join(quoting, documents["doc_id"].eqNullSafe(quoting["doc_id"]), "anti")
+
+
+@self_contained
+def _quoting_ids(documents: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
+    return PhraseIndex.build(documents).search(benchmark, window, slop).select("doc_id").distinct()

@@ -33,9 +33,10 @@ from forgelens.operators.frames import stack
 from forgelens.operators.graph import star_forest
 from forgelens.operators.joins import lookup
 from forgelens.operators.ranking import first_per
+from forgelens.workspace import self_contained
 
 _WHITE_SPACE = b" \t\n\v\f\r"
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20
 _PARITY_WORDS = 16
 _STRIP_MEMBERS = 256
 _SKETCH = "size long, digest binary, sketch array<long>, parity array<long>"
@@ -95,12 +96,13 @@ def drop_near_duplicates(documents: DataFrame, rule: Resemblance = Resemblance()
     """
     key = F.struct(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("version"))
     copies = _grouped(documents, rule).where("NOT doc_id <=> component_id")
-    copies = stage(copies.select(F.struct("doc_id", "version").alias("key")).distinct()).rows
+    copies = copies.select(F.struct("doc_id", "version").alias("key")).distinct()
     rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
     single = first_per(rows, "key", [F.to_json(F.col("row").dropFields("text"))])
     return single.join(copies, "key", "anti").select("row.*")
 
 
+@self_contained
 def _grouped(documents: DataFrame, rule: Resemblance) -> DataFrame:
     """A ``version``, the hash of the text, tells apart rows that share an id."""
     texts = documents.select(

@@ -16,6 +16,7 @@ from forgelens.llm.frames import stage, with_found
 from forgelens.llm.names import SCRIPTS
 from forgelens.operators.frames import stack
 from forgelens.operators.joins import lookup
+from forgelens.workspace import self_contained
 
 MAX_ATTEMPTS = 64
 
@@ -108,6 +109,7 @@ def _text_key() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
+@self_contained
 def _edits(documents: DataFrame, key: str) -> DataFrame:
     """For each distinct text with mentions: its ``names``, and the ``replacements`` in order."""
     # A generator has its argument evaluated just once per text, whatever the optimizer merges.
@@ -134,7 +136,7 @@ def _edits(documents: DataFrame, key: str) -> DataFrame:
             F.expr("sum(length(replacement) - length(lead || written)) AS growth"),
         )
     )
-    return stage(per_text.join(found.select("key", "names"), "key")).rows
+    return per_text.join(found.select("key", "names"), "key")
 
 
 def _rewritten(edit: Column) -> Column:
