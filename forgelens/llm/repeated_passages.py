@@ -104,17 +104,14 @@ def _shared_starts(texts: DataFrame, min_bytes: int, buckets: int) -> DataFrame:
         sightings = arrays.Texts.of(bucket["sightings"]).data.view(np.int64).reshape(-1, 3)
         anchors, versions, tagged_starts = sightings.T
         is_shared = _is_contested(anchors, versions)[0] | (tagged_starts & 1 == 1)
-        versions, starts = versions[is_shared], (tagged_starts[is_shared] >> 1).astype(np.int32)
-        opens = np.flatnonzero(arrays.changes(versions))
-        listed = arrays.lists(np.append(opens, len(starts)), starts)
-        return pa.table({"version": versions[opens], "starts": listed})
+        starts = (tagged_starts[is_shared] >> 1).astype(np.int32)
+        return pa.table({"version": versions[is_shared], "start": starts})
 
     sight = partial(_sight_anchors, min_bytes, buckets)
     packed = texts.drop("doc_id").mapInArrow(sight, "bucket int, sightings binary")
     return (
         numbered_groups(packed, "bucket", buckets)
-        .applyInArrow(shared, "version long, starts array<int>")
-        .selectExpr("version", "explode(starts) AS start")
+        .applyInArrow(shared, "version long, start int")
         .groupBy("version")
         .agg(F.collect_set("start").alias("starts"))
     )
