@@ -5,7 +5,7 @@ their surroundings alone and return to step after an edit. Each chunk gives one
 signature. Texts that share long stretches then have signatures a small edit distance apart.
 
 A fingerprint reads ``<block size>:<signature>:<signature at twice the block size>``. The block size
-is the mean chunk length, and grows with the text.
+is the mean distance between triggers, and grows with the text.
 """
 
 from itertools import groupby, islice, pairwise
@@ -72,17 +72,27 @@ def fingerprint(content: bytes | memoryview) -> str:
     block_size = MIN_BLOCK_SIZE
     while block_size * TARGET_CHUNKS < len(content):
         block_size *= 2
-    rolling = arrays.mix(arrays.byte_grams(np.frombuffer(content, np.uint8), CONTEXT_BYTES))
+    rolling = rolling_hashes(content)
     fine, coarse = (_signature(content, rolling, size) for size in (block_size, 2 * block_size))
     return f"{block_size}:{fine}:{coarse}"
 
 
+def rolling_hashes(content: bytes | memoryview) -> np.ndarray:
+    """At each place, the hash of the ``CONTEXT_BYTES`` that end there."""
+    return arrays.mix(arrays.byte_grams(np.frombuffer(content, np.uint8), CONTEXT_BYTES))
+
+
 def _signature(content: bytes | memoryview, rolling: np.ndarray, block_size: int) -> str:
     """One letter per chunk, with long runs of a letter shortened.
 
-    Only periodic text triggers ``MAX_CHUNKS`` times. Its last chunk then covers all the rest.
+    A table or a frequent word can trigger all the time. Chunks therefore have a least length, which
+    keeps them to ``MAX_CHUNKS`` and leaves every other part of the text its own letters.
     """
-    triggers = np.flatnonzero(rolling[:-1] < np.uint64(2**64 // block_size)) + 1
-    cuts = [0, *triggers[: MAX_CHUNKS - 1].tolist(), len(content)] if len(content) else []
-    letters = (_LETTERS[xxh3_64_intdigest(content[a:b]) % len(_LETTERS)] for a, b in pairwise(cuts))
+    shortest = block_size * TARGET_CHUNKS / MAX_CHUNKS
+    starts = [0] if len(content) else []
+    for trigger in (np.flatnonzero(rolling[:-1] < np.uint64(2**64 // block_size)) + 1).tolist():
+        if trigger - starts[-1] >= shortest:
+            starts.append(trigger)
+    chunks = (content[start:end] for start, end in pairwise([*starts, len(content)]))
+    letters = (_LETTERS[xxh3_64_intdigest(chunk) % len(_LETTERS)] for chunk in chunks)
     return "".join(letter for _, run in groupby(letters) for letter in islice(run, MAX_RUN))

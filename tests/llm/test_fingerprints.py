@@ -1,6 +1,13 @@
 from pyspark.sql import functions as F
 
-from forgelens.llm.fingerprints import MAX_CHUNKS, fingerprint, likeness, with_fingerprint
+from forgelens.llm.fingerprints import (
+    CONTEXT_BYTES,
+    MAX_CHUNKS,
+    fingerprint,
+    likeness,
+    rolling_hashes,
+    with_fingerprint,
+)
 from forgelens.operators.frames import literal_rows
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
 
@@ -40,6 +47,17 @@ def test_periodic_text_has_a_short_fingerprint():
         assert len(fingerprint(prose(period, 3).encode() * 2000)) < 2 * MAX_CHUNKS + 10
 
 
+def test_a_table_that_triggers_in_every_row_does_not_hide_what_follows(spark):
+    sample = prose(0, 20_000)
+    end = rolling_hashes(sample.encode()).argmin() + 1
+    table = "".join(f"{sample[end - CONTEXT_BYTES : end]}{row}\n" for row in range(MAX_CHUNKS))
+    text = table + prose(1, 5_000)
+    unrelated, revised = compare_texts(
+        spark, [(text, table + prose(2, 5_000)), (text, table + edited(prose(1, 5_000), 1, 2))]
+    )
+    assert unrelated < 0.5 and revised > 0.9
+
+
 def test_odd_rows_are_fingerprinted_by_their_text_alone(spark):
     corpus = with_clashing_columns(documents(spark, odd_rows())).withColumn("fingerprint", F.lit(1))
     rows = with_fingerprint(corpus).collect()
