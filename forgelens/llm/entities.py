@@ -14,7 +14,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from forgelens.llm.frames import let
-from forgelens.llm.names import SCRIPTS, TITLES, Script
+from forgelens.llm.names import (
+    ENGLISH_STREETS,
+    FRENCH_STREETS,
+    GERMAN_STREETS,
+    SCRIPTS,
+    SPANISH_STREETS,
+    STREET_PARTICLES,
+    TITLES,
+    Script,
+)
 
 # After so many collisions in a row, a surrogate may take a roomier format than its original.
 ATTEMPTS_PER_FORMAT = 3
@@ -165,6 +174,25 @@ def _surname(draw: Draw) -> Column:
     return F.initcap(F.coalesce(*map(in_script, SCRIPTS)))
 
 
+def _street_address(draw: Draw) -> Column:
+    """Another house number and street name. Such parts as ``Road`` and ``rue de la`` stay."""
+    syllables = next(script for script in SCRIPTS if script.name == "Latin").syllables.split()
+    generic = f"{ENGLISH_STREETS} {FRENCH_STREETS} {SPANISH_STREETS} {STREET_PARTICLES}".split()
+    length = 2 + draw.widening
+
+    def redraw(word: Column, place: Column) -> Column:
+        number = F.concat(draw.one_of(digits[1:], -1), draw.like(F.substr(word, F.lit(2))))
+        stem = [draw.one_of(syllables, place * length + n) for n in range(length)]
+        ending = F.regexp_extract(word, f"(?:{_any_of(GERMAN_STREETS)})?,?$", 0)
+        return (
+            F.when(word.rlike(r"^\d"), number)
+            .when(word.isin(generic), word)
+            .otherwise(F.initcap(F.concat(*stem, ending)))
+        )
+
+    return F.array_join(F.transform(F.split(draw.entity, " "), redraw), " ")
+
+
 def _any_of(words: str) -> str:
     return "|".join(map(re.escape, words.split()))
 
@@ -188,6 +216,15 @@ class Kind:
 _GIVEN_NAMES = _any_of(" ".join(f"{script.female} {script.male}" for script in SCRIPTS))
 _CAPITAL = rf"[\p{{Lu}}&&[{''.join(rf'\p{{Is{script.name}}}' for script in SCRIPTS)}]]"
 _NAME_WORD = rf"(?:O'|Mc|Mac)?{_CAPITAL}\p{{Ll}}++"
+_HOUSE_NUMBER = r"[1-9]\d{0,4}[A-Za-z]?"
+_STREET_WORD = r"[\p{Lu}&&\p{IsLatin}]\p{Ll}++"
+_STREET_NAME = rf"(?: (?:{_any_of(STREET_PARTICLES)})){{0,2}}(?: {_STREET_WORD}){{1,3}}"
+_STREET_ADDRESS = (
+    rf"{_HOUSE_NUMBER}{_STREET_NAME} (?:{_any_of(ENGLISH_STREETS)})"
+    rf"|{_HOUSE_NUMBER},? (?:{_any_of(FRENCH_STREETS)}){_STREET_NAME}"
+    rf"|{_STREET_WORD}(?<={_any_of(GERMAN_STREETS)}) {_HOUSE_NUMBER}"
+    rf"|(?:{_any_of(SPANISH_STREETS)}){_STREET_NAME},? {_HOUSE_NUMBER}"
+)
 _AS_WRITTEN = {"entity_of": _verbatim, "render": lambda written, surrogate: surrogate}
 _ANY_CASE = {"entity_of": F.lower, "render": _in_same_case}
 
@@ -225,6 +262,7 @@ SELF_EVIDENT_KINDS = (
     Kind("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}", _phone, r"\+?1[ .-]|\+1|"),
     Kind("phone", r"\(?\d(?:\)?[ .-]?\d){6,11}", _phone, r"\+(?:\d{1,3}[ .-]|[17]|\d\d)"),
     Kind("phone", r"0\d(?:[ .]\d\d){4}|0\d{2,4}[ /-]\d{3,4} ?\d{3,4}", _phone),
+    Kind("street_address", _STREET_ADDRESS, _street_address, **_AS_WRITTEN),
 )
 GIVEN_NAME = Kind(
     "given_name", f"{_GIVEN_NAMES}|{_GIVEN_NAMES.upper()}", None, "", F.upper, _in_same_case

@@ -1,4 +1,4 @@
-"""What the detection and replacement of personal names know about each script."""
+"""What the detection and replacement of names know about each script, and about streets."""
 
 from dataclasses import dataclass
 
@@ -57,3 +57,10 @@ SCRIPTS = (
 
 # Forms of address that announce a name.
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra господин госпожа"
+
+# The words that mark a street in each language, and those that may lead on to its name.
+ENGLISH_STREETS = "Avenue Ave Boulevard Blvd Crescent Lane Road Rd Street St Terrace"
+FRENCH_STREETS = "allée avenue boulevard chemin impasse quai rue"
+GERMAN_STREETS = "allee gasse strasse straße"
+SPANISH_STREETS = "Avenida Calle Paseo Plaza"
+STREET_PARTICLES = "de del des du la las los"
