@@ -29,6 +29,8 @@ from forgelens.llm.names import (
 ATTEMPTS_PER_FORMAT = 3
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
+# No mention opens with a plain lower-case word, so one test spares most places trying every kind.
+_NO_PLAIN_WORD = r"(?<![a-z])(?!\p{Ll}*+[.,]?\s[^=:])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LEAD = (
     r"(?:[A-Za-z]++_){0,4}(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
@@ -287,8 +289,9 @@ def names_in(text: Column) -> Column:
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these names, which then also count alone."""
     evident = "|".join(kind.pattern for kind in SELF_EVIDENT_KINDS)
+    opening = F.lit(f"{_NO_PLAIN_WORD}{_START}(?:{evident}")
     spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
-    return F.concat(F.concat_ws("|", F.lit(f"{_START}(?:{evident}"), spellings), F.lit(f"){_END}"))
+    return F.concat(F.concat_ws("|", opening, spellings), F.lit(f"){_END}"))
 
 
 def parse(mention: Column) -> Column:
