@@ -46,15 +46,22 @@ class Texts:
 
     def words(self, separators: bytes) -> tuple[pa.DictionaryArray, np.ndarray]:
         """All words in order, with A-Z lower-cased, and the bounds of each text among them."""
-        content = self.data.tobytes().lower()
-        marks = content.translate(bytes(byte not in separators for byte in range(256)))
-        lowered, inside = np.frombuffer(content, np.uint8), np.frombuffer(marks, bool)
+        inside, starts, ends = self._word_spans(separators)
+        lowered = np.frombuffer(self.data.tobytes().lower(), np.uint8)
+        words = Texts(lowered[inside], bounds_of(ends - starts)).to_arrow()
+        return words.dictionary_encode(), np.searchsorted(starts, self.bounds)
+
+    def word_counts(self, separators: bytes) -> np.ndarray:
+        return np.diff(np.searchsorted(self._word_spans(separators)[1], self.bounds))
+
+    def _word_spans(self, separators: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Which bytes belong to words, and where the words start and end."""
+        marks = self.data.tobytes().translate(bytes(byte not in separators for byte in range(256)))
+        inside = np.frombuffer(marks, bool)
         continues = np.concatenate([[False], inside[:-1] & inside[1:], [False]])
         continues[self.bounds] = False
         starts = np.flatnonzero(inside & ~continues[: len(inside)])
-        ends = np.flatnonzero(inside & ~continues[1 : len(inside) + 1]) + 1
-        words = Texts(lowered[inside], bounds_of(ends - starts)).to_arrow()
-        return words.dictionary_encode(), np.searchsorted(starts, self.bounds)
+        return inside, starts, np.flatnonzero(inside & ~continues[1 : len(inside) + 1]) + 1
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -80,6 +87,28 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    starts = np.flatnonzero(changes(values))
+    return starts, np.diff(starts, append=len(values))
+
+
+def lexical_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order by the first row of ``keys``, then the next. All lie in 0 to 2 ** 31.
+
+    Sorting keys with their places packed in is several times faster than ``lexsort``.
+    """
+    places = order = np.arange(keys.shape[1])
+    place_bits, key_bits = len(places).bit_length(), int(keys.max(initial=1)).bit_length()
+    at_once = (63 - place_bits) // key_bits
+    for end in range(len(keys), 0, -at_once):
+        packed = np.zeros(len(places), np.int64)
+        for row in keys[max(0, end - at_once) : end]:
+            packed = packed << key_bits | row
+        order = order[np.sort(packed[order] << place_bits | places) & (1 << place_bits) - 1]
+    return order
+
+
 def merge_spans(
     group: np.ndarray, starts: np.ndarray, ends: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

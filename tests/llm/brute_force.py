@@ -1,10 +1,13 @@
 """What the exact operators must return, computed in the plainest way."""
 
+import math
 import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
 Rows = list[tuple[int | None, str | None]]
 
 
@@ -77,3 +80,83 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
             for (bins, load), size in steps
         )
     return best[(1 << len(sizes)) - 1][0]
+
+
+def ranking(rows: Rows, items: Rows, k: int) -> Counter:
+    """Item, rank, document and score of each item's best ``k`` by integer BM25."""
+    bags = [(n, Counter(words(text))) for n, text in rows if n is not None and words(text)]
+    total = sum(bag.total() for _, bag in bags)
+    holders = Counter(term for _, bag in bags for term in bag)
+    asked: dict[int | None, set] = {}
+    for item_id, text in items:
+        asked.setdefault(item_id, set()).update(words(text))
+
+    def score(terms: set, bag: Counter) -> int:
+        norm = 50 + 50 * bag.total() * len(bags) // total
+        return sum(
+            math.floor(1000 * math.log((2 * len(bags) + 2) / (2 * holders[term] + 1)))
+            * (10**9 * bag[term] // (1000 * bag[term] + 20 * norm))
+            for term in terms & bag.keys()
+        )
+
+    results = Counter()
+    for item_id, terms in asked.items():
+        best = sorted((-score(terms, bag), doc_id) for doc_id, bag in bags)[:k]
+        results.update((item_id, rank, n, -loss) for rank, (loss, n) in enumerate(best, 1) if loss)
+    return results
+
+
+def embedding_groups(rows: list[tuple], threshold: float = 0.9) -> list[tuple]:
+    """Id, number of links, lowest connected id and whether that is its own, for each row."""
+
+    def cosine(a: list | None, b: list | None) -> float:
+        if not a or not b or len(a) != len(b) or None in a + b:
+            return math.nan
+        with np.errstate(invalid="ignore"):
+            return np.dot(a, b) / (np.linalg.norm(a) * np.linalg.norm(b))
+
+    links, groups = Counter(), [{number} for number in range(len(rows))]
+    for a, b in combinations(range(len(rows)), 2):
+        if cosine(rows[a][1], rows[b][1]) >= threshold:
+            links.update([a, b])
+            groups[a] |= groups[b]
+            for member in groups[b]:
+                groups[member] = groups[a]
+    lowest = [min({rows[n][0] for n in group} - {None}, default=None) for group in groups]
+    return [(own, links[n], lowest[n], own == lowest[n]) for n, (own, _) in enumerate(rows)]
+
+
+def ngram_counts(rows: list[tuple], longest: int) -> Counter:
+    """For rows of language and text, the count of each language followed by 0 or more words."""
+    counts = Counter()
+    for language, text in rows:
+        for piece in re.split(rb"[.,;:!?\x0A-\x0D]", (text or "").encode().lower()):
+            own = [word.decode() for word in re.findall(rb"[^ \t]+", piece)]
+            for start in range(len(own)):
+                for end in range(start, min(start + longest, len(own)) + 1):
+                    counts["und" if language is None else language, *own[start:end]] += 1
+    return counts
+
+
+def collocations(rows: list[tuple], longest: int, least: int, percent: int, top: int) -> Counter:
+    """Language, rank, phrase, the counts of it, its two parts and all words, and its score."""
+    f = ngram_counts(rows, longest)
+    candidates = {path for path, count in f.items() if len(path) > 2 and count >= least}
+    absorbed = {
+        inner
+        for path in candidates
+        for start, end in combinations(range(1, len(path) + 1), 2)
+        if (inner := path[:1] + path[start:end]) != path and 100 * f[path] >= percent * f[inner]
+    }
+    ranked: dict[str, list] = {}
+    for path in candidates - absorbed:
+        parts = [(f[path[:k]], f[path[:1] + path[k:]]) for k in range(2, len(path))]
+        scores = [1000 * f[path] * f[path[:1]] // (left * right) for left, right in parts]
+        weakest = parts[scores.index(min(scores))]
+        entry = (" ".join(path[1:]), f[path], *weakest, f[path[:1]], min(scores))
+        ranked.setdefault(path[0], []).append(entry)
+    return Counter(
+        (language, rank, *entry)
+        for language, entries in ranked.items()
+        for rank, entry in enumerate(sorted(entries, key=lambda e: (-e[5], -e[1], e[0]))[:top], 1)
+    )

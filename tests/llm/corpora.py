@@ -10,7 +10,8 @@ from forgelens.operators.frames import literal_rows
 # Names that the operators use for working columns or for results.
 CLASHING_NAMES = (
     "key found value row version size node start end score kept removed kinds names slot shard "
-    "offset lot rule terms toxic _place _entry_key"
+    "offset lot rule terms toxic _place _entry_key blocked action host site votes rank query wave "
+    "vector crowd cell path count range phrase"
 ).split()
 
 
