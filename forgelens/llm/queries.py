@@ -1,4 +1,7 @@
-"""The operators applied to a source of ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+"""The operators applied to the tables of a source.
+
+These are ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
+"""
 
 import logging
 import os
@@ -8,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import decontamination, packing, toxicity
+from forgelens.llm.collocations import mine_collocations
+from forgelens.llm.embedding_duplicates import embedding_groups
 from forgelens.llm.frames import read_table, whole_text
 from forgelens.llm.language import LanguageModel, identify_languages
 from forgelens.llm.lexicon import Lexicon
 from forgelens.llm.near_duplicates import near_duplicate_groups
 from forgelens.llm.phrase_index import PhraseIndex
+from forgelens.llm.ranked_search import RankedIndex
 from forgelens.llm.repeated_passages import remove_repeated_passages
 from forgelens.llm.sharding import ShardTable, write_shards
 from forgelens.llm.surrogates import with_surrogates
@@ -22,6 +28,7 @@ from forgelens.workspace import output_folder
 SURROGATE_KEY_SETTING = "spark.forgelens.surrogates.secret"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHARDS = 64
+RESULTS_PER_ITEM = 50
 
 log = logging.getLogger(__name__)
 
@@ -97,6 +104,31 @@ def page_languages(spark: SparkSession, source: SourceLike) -> DataFrame:
     return identify_languages(read_table(spark, source, "pages"), model)
 
 
+def benchmark_search_results(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """The fifty documents that match each benchmark item best, by BM25."""
+    index = RankedIndex.build(read_table(spark, source, "documents"))
+    return index.search(read_table(spark, source, "benchmark"), RESULTS_PER_ITEM)
+
+
+def embedding_components(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Every embedding's number of links and its group, at a cosine of 0.9."""
+    return embedding_groups(read_table(spark, source, "embeddings"))
+
+
+def top_collocations(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases, among those that occur a hundred times."""
+    return mine_collocations(read_table(spark, source, "documents")).selectExpr(
+        "lang",
+        "bigint(rank) AS rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "n_words AS n",
+        "score",
+    )
+
+
 def is_held_out() -> Column:
     """A fixed third of all documents, whose labels serve only to measure a model."""
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

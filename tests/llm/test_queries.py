@@ -56,6 +56,13 @@ def test_repeated_passage_removal(spark, sample_folder):
     assert row_counts(queries.repeated_passage_removal(spark, sample_folder)) == expected
 
 
+@pytest.mark.parametrize(
+    "name", ["benchmark_search_results", "embedding_components", "top_collocations"]
+)
+def test_query_matches_its_statement(spark, sample_folder, name):
+    assert_matches_sql(getattr(queries, name)(spark, sample_folder), sample_folder, plain_sql(name))
+
+
 def test_packed_pieces_come_close_to_the_lower_bound(spark, sample_folder):
     pieces = queries.packed_pieces(spark, sample_folder).collect()
     lengths, sequences = [p.length for p in pieces], len({p.sequence_id for p in pieces})
