@@ -7,7 +7,8 @@ content, in such a way that equal windows always meet:
 1. A window's *anchor* is the lowest hash among its shorter substrings. Consecutive windows with
    one anchor make a *piece*. Anchors alone are shuffled to find those that different texts have.
 2. The pieces with such anchors are cut out of each text's first document and dealt, by anchor, into
-   collections of bounded size. Equal pieces, like equal texts, enter only once.
+   collections of bounded size. Equal pieces, like equal texts, enter only once. The pieces of a
+   much-used anchor are first regrouped by where they depart from one of them, as in quicksort.
 3. Each collection's suffixes are sorted column by column (``columnwise_bwt``). Common prefixes
    then show the groups of equal windows, and those outside a group's first document are removed.
 """
@@ -53,7 +54,8 @@ def remove_repeated_passages(
     on the input, never cross documents, and may repeat freely within their first document.
 
     Null texts count as empty. Rows with one id take nothing from each other, and a row without an
-    id neither loses nor takes anything. The last two arguments change only how work is divided.
+    id neither loses nor takes anything. An empty table gives no rows, and a very long text costs in
+    proportion to its length. The last two arguments change only how work is divided.
     """
     if not 8 <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be from 8 to {MAX_DEPTH}")
@@ -71,7 +73,7 @@ def remove_repeated_passages(
         marked = lookup(texts, marks.rows, _HOLDER)
         cut = stage(marked.mapInArrow(partial(_cut_pieces, min_bytes), _SPAN))
     with cut:
-        spans = _spread_crowds(cut.rows, min_bytes, crowded_anchor_pieces)
+        spans = _disperse_crowds(cut.rows, min_bytes, crowded_anchor_pieces)
         pieces = spans.where("anchor IS NOT NULL")
         judged = _judge_collections(pieces, min_bytes, pieces_per_collection)
         removals = stage(
@@ -159,7 +161,7 @@ def _is_contested(anchors: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray,
 
 def _pieces(texts: arrays.Texts, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Anchor, text number, start and end of the pieces, which hold each window exactly once."""
-    anchor_bytes = 8 * max(1, min_bytes // 16)
+    anchor_bytes = _anchor_bytes(min_bytes)
     most_windows = min_bytes - anchor_bytes + 1
     changes_at, anchors = _anchor_runs(texts.data, min_bytes, anchor_bytes)
     starts = np.sort(np.concatenate([changes_at, texts.bounds[:-1]]), kind="stable")
@@ -181,14 +183,8 @@ def _anchor_runs(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[n
     """The windows at which the anchor changes, and the new anchors."""
     found = [(np.empty(0, np.int64), np.empty(0, np.uint64))]
     for first in range(0, len(data) - min_bytes + 1, _CACHE_BYTES):
-        eights = arrays.byte_grams(data[first : first + _CACHE_BYTES + min_bytes - 1], 8)[7:]
-        eights, width = arrays.mix(eights), anchor_bytes
-        lowest = eights[anchor_bytes - 8 :].copy()
-        for skip in range(0, anchor_bytes - 8, 8):
-            lowest *= arrays.GOLDEN
-            lowest += eights[skip : skip + len(lowest)]
-        while step := min(width - anchor_bytes + 1, min_bytes - width):
-            lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+        hashes = _substring_hashes(data[first : first + _CACHE_BYTES + min_bytes - 1], anchor_bytes)
+        lowest = _sliding_minima(hashes, min_bytes - anchor_bytes + 1)
         at = np.flatnonzero(arrays.changes(lowest))
         found.append((first + at, lowest[at]))
     places, anchors = map(np.concatenate, zip(*found, strict=True))
@@ -196,6 +192,27 @@ def _anchor_runs(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> tuple[n
     return places[is_change], anchors[is_change]
 
 
+def _anchor_bytes(min_bytes: int) -> int:
+    return 8 * max(1, min_bytes // 16)
+
+
+def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the ``width`` bytes, a multiple of 8, from each place on."""
+    eights = arrays.mix(arrays.byte_grams(data, 8)[7:])
+    hashes = eights[width - 8 :].copy()
+    for skip in range(0, width - 8, 8):
+        hashes *= arrays.GOLDEN
+        hashes += eights[skip : skip + len(hashes)]
+    return hashes
+
+
+def _sliding_minima(values: np.ndarray, count: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, count - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _cut_pieces(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in arrays.text_blocks(batches, _CUT_BYTES):
         texts, marks = arrays.Texts.of(block["text"]), block["starts"]
@@ -245,25 +262,84 @@ def _settle_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBat
     return pieces.filter(~is_copy).select(copies.schema.names).cast(copies.schema), copies
 
 
-def _spread_crowds(spans: DataFrame, min_bytes: int, limit: int) -> DataFrame:
-    """Split the pieces of much-used anchors into single windows, each anchored by its own hash."""
-    pieces = spans.where("anchor IS NOT NULL")
-    crowded = stage(pieces.groupBy("anchor").count().where(f"count > {limit:d}"), n=F.count("*"))
-    if not crowded.metrics["n"]:
-        return spans
-    windows = (
-        lookup(pieces, crowded.rows, "anchor", "semi")
-        .withColumn("skip", F.expr(f"explode(sequence(0, end - start - {min_bytes:d}))"))
-        .withColumn("content", F.expr(f"substring(content, skip + 1, {min_bytes:d})"))
-        .withColumn("start", F.col("start") + F.col("skip"))
-        .withColumns({"end": F.col("start") + min_bytes, "anchor": F.xxhash64("content")})
-        .drop("skip")
-    )
-    combined = windows.mapInArrow(
-        lambda batches: (part for batch in batches for part in _settle_copies(batch)), _SPAN
+def _disperse_crowds(spans: DataFrame, min_bytes: int, limit: int) -> DataFrame:
+    """Regroup pieces, round by round, until no anchor has more than ``limit`` different ones."""
+    done = []
+    while True:
+        pieces = spans.where("anchor IS NOT NULL")
+        busy = stage(pieces.groupBy("anchor").count().where(f"count > {limit:d}"), n=F.count("*"))
+        if not busy.metrics["n"]:
+            return stack([*done, spans])
+        is_crowded = F.col("kinds") > limit
+        combined = _combine_pieces(lookup(pieces, busy.rows, "anchor", "semi"))
+        combined = stage(combined, crowded=F.count_if(is_crowded))
+        done += [
+            spans.where("anchor IS NULL"),
+            lookup(pieces, busy.rows, "anchor", "anti"),
+            combined.rows.where(~is_crowded).select(*spans.columns),
+        ]
+        if not combined.metrics["crowded"]:
+            return stack(done)
+        regroup = partial(_part_from_pivots, min_bytes)
+        spans = stage(combined.rows.where(is_crowded).mapInArrow(regroup, _SPAN)).rows
+
+
+def _combine_pieces(pieces: DataFrame) -> DataFrame:
+    """``_settle_copies`` for a whole table, by aggregates that combine on the map side.
+
+    A piece that goes on is told how many ``kinds`` its anchor has, and a random one as ``pivot``.
+    """
+    kinds = pieces.groupBy("anchor", "content").agg(F.min("doc_id").alias("first_id"))
+    anchors = kinds.groupBy("anchor").agg(
+        F.count("*").alias("kinds"),
+        F.min_by("content", F.xxhash64("anchor", "content")).alias("pivot"),
     )
-    others = lookup(pieces, crowded.rows, "anchor", "anti")
-    return stack([spans.where("anchor IS NULL"), others, stage(combined).rows])
+    told = lookup(pieces, lookup(kinds, anchors, "anchor"), ["anchor", "content"])
+    goes_on = F.col("doc_id") == F.col("first_id")
+    own = {name: F.when(goes_on, F.col(name)) for name in ("anchor", "content", "kinds", "pivot")}
+    return told.withColumns(own).fillna({"kinds": 0}).drop("first_id")
+
+
+def _part_from_pivots(
+    min_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Anchor each window anew, at a place where it passes between its pivot's text and other text.
+
+    That depends on the window alone, so equal windows still meet. All windows across the end of
+    a shared line depart at the same place and stay one piece. Those that never depart are anchored
+    by their whole content, and combine at once.
+    """
+    width = _anchor_bytes(min_bytes)
+    last, nowhere = min_bytes - width, np.iinfo(np.uint64).max
+
+    def inside(texts: arrays.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+        counts = texts.lengths - size + 1
+        return arrays.owners(counts), arrays.ranges(texts.bounds[:-1], counts)
+
+    for batch in batches:
+        texts, old = arrays.Texts.of(batch["content"]), batch["anchor"].to_numpy().view(np.uint64)
+        hashes = _substring_hashes(texts.data, width)
+        hashes += np.repeat(arrays.mix(old), texts.lengths)[: len(hashes)]
+        crowds, examples = np.unique(old, return_index=True)
+        pivots = arrays.Texts.of(batch["pivot"].take(examples))
+        rows, places = inside(pivots, width)
+        known = _substring_hashes(pivots.data, width)[places] + arrays.mix(crowds)[rows]
+        departs = np.diff(np.isin(hashes, known))
+        departures = np.where(departs, arrays.mix(hashes[:-1]) + hashes[1:], nowhere)
+
+        rows, windows = inside(texts, min_bytes)
+        anchors = hashes[windows + last]
+        for skip in range(0, last, width):
+            anchors = arrays.mix(anchors) + hashes[windows + skip]
+        if last:
+            lowest = _sliding_minima(departures, last)[windows]
+            anchors = np.where(lowest == nowhere, anchors, lowest)
+        firsts = np.flatnonzero(arrays.changes(anchors) | arrays.changes(rows))
+        lengths = np.diff(firsts, append=len(windows)) + min_bytes - 1
+        rows, windows, anchors = rows[firsts], windows[firsts], anchors[firsts].view(np.int64)
+        starts = batch["start"].to_numpy()[rows] + windows - texts.bounds[rows]
+        contents = texts.excerpts(windows, lengths).to_arrow()
+        yield from _settle_copies(_spans(batch, rows, starts, starts + lengths, anchors, contents))
 
 
 def _judge_collections(pieces: DataFrame, min_bytes: int, collection_size: int) -> DataFrame:

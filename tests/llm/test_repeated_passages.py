@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from forgelens.llm import repeated_passages
 from forgelens.llm.arrays import Texts
 from forgelens.llm.columnwise_bwt import sort_suffixes
 from forgelens.llm.repeated_passages import remove_repeated_passages
@@ -53,6 +54,28 @@ def test_overlapping_copies_and_boilerplate_match_brute_force(spark, width, coll
     assert removal(documents(spark, rows), width, collection, crowd) == expected
 
 
+def test_a_line_in_every_document_neither_multiplies_pieces_nor_fills_a_collection(
+    spark, monkeypatch
+):
+    disperse, sizes = repeated_passages._disperse_crowds, []
+
+    def measuring(spans, *arguments):
+        dispersed = disperse(spans, *arguments)
+        for rows in (spans, dispersed):
+            anchors = rows.where("anchor IS NOT NULL").groupBy("anchor").count()
+            sizes.append((rows.count(), anchors.selectExpr("max(count)").first()[0]))
+        return dispersed
+
+    monkeypatch.setattr(repeated_passages, "_disperse_crowds", measuring)
+    line = prose(0, 14)
+    rows = [(n, f"{prose(n, 6)}\n{line}\n{prose(n + 10**6, 6)}") for n in range(1, 12_001)]
+    found = removal(documents(spark, rows), 50, 20_000, 2_000)
+    assert found == Counter(brute_force.repeated_passages(rows, 50))
+    (rows_before, largest_before), (rows_after, largest_after) = sizes
+    assert largest_after <= 2_000 < largest_before
+    assert rows_after < 2 * rows_before
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (20, "x" + prose(2, 20_000))]
     corpus = with_clashing_columns(documents(spark, rows))
