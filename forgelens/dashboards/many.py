@@ -1,7 +1,7 @@
 """The dashboards of many communities as one job.
 
-Dashboards that share a source are not built one after another. The dashboard is a column, and
-part of every key, so the source is scanned once however many there are. Each has two targets,
+Dashboards are not built one after another. The dashboard is a column, and part of every key, so a
+source is scanned once however many share it, and separate sources are pooled. Each has two targets,
 ``<name>-scm`` for repositories and commits and ``<name>-scr`` for reviews and events.
 """
 
@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgelens.functions.text import TextRules
 from forgelens.functions.times import Moment, parse_moment
 from forgelens.jobs.indexes import index_name
 from forgelens.operators.frames import literal_rows, stack
@@ -28,6 +29,7 @@ from forgelens.sinks.documents import DOCUMENT_TYPES
 from forgelens.sinks.store import Snapshot, TableStore, Update, job_store
 from forgelens.sinks.targets import list_documents, load_documents
 from forgelens.sources import MissingTable, Source, SourceLike, open_source
+from forgelens.sources.pool import PooledSource, with_local_keys
 from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
 
 log = logging.getLogger(__name__)
@@ -66,7 +68,9 @@ class Family:
         source.require(*self.tables)
         return True
 
-    def of(self, communities: Sequence[Community]) -> "Part | None":
+    def of(
+        self, communities: Sequence[Community], text_rules: TextRules | str | None = None
+    ) -> "Part | None":
         """This family of all these dashboards, if any has it.
 
         Names that differ only in case share their targets. That is safe within one source, whose
@@ -75,16 +79,19 @@ class Family:
         sharing, claimed = defaultdict(list), {}
         for community in communities:
             sharing[getattr(community, self.setting)].append(community.name)
-        scopes = {}
-        for source in filter(self.is_in, sharing):
-            names = sharing[source]
-            scopes[source] = PerCommunity(None if None in names else tuple(names))
+        members = {source: names for source, names in sharing.items() if self.is_in(source)}
+        for source, names in members.items():
             for target in (index_name(name, self.suffix) for name in names if name is not None):
                 if claimed.setdefault(target, source) is not source:
                     raise ValueError(f"dashboards from different sources share the target {target}")
-        if len(scopes) > 1 and PerCommunity() in scopes.values():
+        names = tuple(name for own in members.values() for name in own)
+        if not members:
+            return None
+        if len(members) > 1 and None in names:
             raise ValueError("dashboards from several sources could share targets: name them")
-        return Part(self, scopes) if scopes else None
+        source = PooledSource(members) if len(members) > 1 else next(iter(members))
+        scope = PerCommunity(None if None in names else names)
+        return Part(self, source.comparing(text_rules), scope)
 
 
 COMMITS = Family("commits", "scm", ("repo", "commit"), "repositories", "scmlog", COMMIT_TABLES)
@@ -93,14 +100,15 @@ REVIEWS = Family("reviews", "scr", ("review", "event"), "trackers", "issues", RE
 
 @dataclass(frozen=True)
 class Part:
-    """One family of some dashboards, by source."""
+    """One family of some dashboards."""
 
     family: Family
-    scopes: dict[Source, PerCommunity]
+    source: Source
+    scope: PerCommunity
 
     def rows(self, plan: Callable[..., DataFrame]) -> DataFrame:
-        """A plan's rows from all sources, each with its ``dashboard`` and ``target``."""
-        rows = stack(plan(source, dashboard=scope) for source, scope in self.scopes.items())
+        """A plan's rows, each with its ``dashboard`` and ``target``."""
+        rows = with_local_keys(plan(self.source, dashboard=self.scope))
         return rows.withColumn("target", F.expr(f"lower(dashboard) || '-{self.family.suffix}'"))
 
     @property
@@ -172,6 +180,7 @@ def build_dashboards(
     *,
     since: Moment | None = None,
     delete_old: bool = False,
+    text_rules: TextRules | str | None = None,
     on_stored: Callable[[str], None] | None = None,
 ) -> Built:
     """Store the documents of all these dashboards, over all branches.
@@ -183,8 +192,8 @@ def build_dashboards(
     """
     if len({community.name for community in communities}) < len(communities):
         raise ValueError("dashboard names must be unique")
-    parts = [part for family in (COMMITS, REVIEWS) if (part := family.of(communities))]
-    build = _Build(store, communities, since, delete_old, on_stored)
+    parts = [part for family in (COMMITS, REVIEWS) if (part := family.of(communities, text_rules))]
+    build = _Build(store, communities, parts, since, delete_old, on_stored)
     resumed = {}
     for part in parts:
         if part.family.suffix in build.done:
@@ -294,6 +303,7 @@ class _Build:
         self,
         store: TableStore,
         communities: Sequence[Community],
+        parts: Sequence[Part],
         since: Moment | None,
         delete_old: bool,
         on_stored: Callable[[str], None] | None,
@@ -306,6 +316,7 @@ class _Build:
             ],
             "since": since and parse_moment(since).isoformat(),
             "delete_old": delete_old,
+            "text_rules": [part.source.text_rules for part in parts],
         }
         with store.update() as update:
             notes = update.notes

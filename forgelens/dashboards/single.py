@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.functions.encoding import check_date_format
+from forgelens.functions.text import TextRules
 from forgelens.functions.times import Moment, parse_moment
 from forgelens.jobs.indexes import publish
 from forgelens.jobs.mirror import MirroredTarget
@@ -42,6 +43,8 @@ class Dashboard:
         since: Limits commits and their authors, but not repositories, organizations or reviews.
         delete_old: Empty the stored target first, of all types, instead of upserting into it.
             The index is sent a delete action for each document that doesn't come back.
+        text_rules: ``loose`` ignores case and trailing spaces in branch names, repository types and
+            URIs, hashes, review numbers and changes. By default the sources' own rules apply.
     """
 
     name: str = DEFAULT_DASHBOARD
@@ -56,6 +59,7 @@ class Dashboard:
     since: Moment | None = None
     date_format: str = "epoch"
     delete_old: bool = False
+    text_rules: TextRules | str | None = None
 
     def __post_init__(self) -> None:
         if not (self.name and self.target):
@@ -68,6 +72,8 @@ class Dashboard:
             raise ValueError("delete_old applies to stored documents, but none are configured")
         if self.since is not None:
             parse_moment(self.since)
+        if self.text_rules is not None:
+            TextRules(self.text_rules)
         check_date_format(self.date_format)
 
 
@@ -91,10 +97,10 @@ def run_dashboard(spark: SparkSession, dashboard: Dashboard) -> dict[str, int]:
     if dashboard.commits:
         source = open_source(spark, dashboard.commits).require(*COMMIT_TABLES)
         source.optional_table("project_repositories")
-        builds.append(partial(_commit_family, source, dashboard))
+        builds.append(partial(_commit_family, source.comparing(dashboard.text_rules), dashboard))
     if dashboard.reviews:
         source = open_source(spark, dashboard.reviews).require(*REVIEW_TABLES)
-        builds.append(partial(_review_family, source, dashboard))
+        builds.append(partial(_review_family, source.comparing(dashboard.text_rules), dashboard))
 
     def build_all(keep: _Keep) -> list[_Family]:
         return list(concurrently(spark, lambda build: build(keep), builds).values())

@@ -23,6 +23,16 @@ class Folder:
         """The path with its scheme and authority, for readers that don't share Spark's defaults."""
         return self._system.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
 
+    @property
+    def qualified(self) -> str:
+        """The path made absolute, with its scheme and authority."""
+        return self._system.makeQualified(self._hadoop_path(self.path)).toString()
+
+    @property
+    def scanned_as(self) -> str:
+        """The path as a scan spells it in the column ``_metadata.file_path``."""
+        return self._hadoop_path(self.qualified).toUri().toString()
+
     def _locate(self, name: str):
         return self._hadoop_path(self / name)
 

@@ -1,34 +1,36 @@
-"""What a row of ``review_changes`` means. All text compares exactly."""
+"""What a row of ``review_changes`` means. Text compares exactly, unless other rules are given."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forgelens.functions.text import TextRules
+
 VOTE_SCORES = ("-2", "-1", "1", "2")
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def is_upload() -> Column:
+def is_upload(rules: TextRules = TextRules.EXACT) -> Column:
     """A new patchset, in either of the two ways that trackers log it."""
-    return F.expr("field = 'Upload' OR (field = 'status' AND new_value = 'UPLOADED')")
+    return rules.is_any("field", "Upload") | _sets_status(rules, "UPLOADED")
 
 
-def is_opening() -> Column:
+def is_opening(rules: TextRules = TextRules.EXACT) -> Column:
     """An upload that opens a review: any ``Upload`` row, or the status change of patchset 1.
 
     The patchset is text, so ``01`` and ``1.0`` count as 1 while ``1abc`` and ``1d`` don't.
     """
     patchset = F.col("old_value")
     is_first = patchset.rlike(_DECIMAL_NUMBER) & (patchset.try_cast("double") == 1)
-    return is_upload() & (F.expr("field = 'Upload'") | is_first)
+    return is_upload(rules) & (rules.is_any("field", "Upload") | is_first)
 
 
 def is_merge() -> Column:
     return F.expr("field = 'status' AND new_value = 'MERGED'")
 
 
-def is_closing() -> Column:
-    return F.expr("field = 'status' AND new_value IN ('MERGED', 'ABANDONED')")
+def is_closing(rules: TextRules = TextRules.EXACT) -> Column:
+    return _sets_status(rules, "MERGED", "ABANDONED")
 
 
 def is_code_review() -> Column:
@@ -50,17 +52,21 @@ def is_objection() -> Column:
     return F.expr("field IN ('Code-Review', 'Verified') AND new_value IN ('-1', '-2')")
 
 
-def is_activity() -> Column:
+def is_activity(rules: TextRules = TextRules.EXACT) -> Column:
     """A change that dashboards show as an event: anything with a field other than ``Upload``."""
-    return F.expr("field != 'Upload'")
+    return ~rules.is_any("field", "Upload")
 
 
-def has_patchset() -> Column:
+def has_patchset(rules: TextRules = TextRules.EXACT) -> Column:
     """A change that concerns one patchset, not the review as a whole."""
-    return F.expr("old_value != ''")
+    return ~rules.is_any("old_value", "")
 
 
 def patchset_number() -> Column:
     """The patchset as an integer if it is plainly one, else null."""
     patchset = F.col("old_value")
     return F.when(patchset.rlike(r"\A[0-9]{1,9}\z"), patchset.try_cast("int"))
+
+
+def _sets_status(rules: TextRules, *statuses: str) -> Column:
+    return rules.is_any("field", "status") & rules.is_any("new_value", *statuses)

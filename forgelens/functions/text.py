@@ -1,9 +1,11 @@
 """Expressions over commit messages, review titles and names."""
 
+from enum import StrEnum
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import ColumnLike
+from forgelens.functions.times import ColumnLike, as_column
 
 EXCERPT_LENGTH = 30
 MIN_TERM_LENGTH = 3
@@ -13,6 +15,24 @@ _WORD = r"[\p{L}\p{Nd}]+"
 _CHANGE_ID_LINE = r"(?md)^Change-Id: (I[0-9a-f]{40})[\r \t]*$"
 
 
+class TextRules(StrEnum):
+    """When two texts count as equal. Either way, values keep their spelling.
+
+    The loose rules are those that a crawler's database usually applies: letter case and trailing
+    spaces are ignored, while accents matter.
+    """
+
+    EXACT = "exact"
+    LOOSE = "loose"
+
+    def key(self, text: ColumnLike) -> Column:
+        """What to join or group by in place of the text."""
+        return lower_case(F.rtrim(text)) if self is TextRules.LOOSE else as_column(text)
+
+    def is_any(self, text: ColumnLike, *values: str) -> Column:
+        return self.key(text).isin(*(self.key(F.lit(value)) for value in values))
+
+
 def excerpt(message: ColumnLike) -> Column:
     """The opening of a message as a dashboard lists it. Only leading spaces are skipped."""
     return F.substring(F.ltrim(message), 1, EXCERPT_LENGTH)

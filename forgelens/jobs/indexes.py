@@ -1,12 +1,14 @@
 """Publish the dashboard tables to a search index.
 
 The transport is the caller's: pass a ``Delivery`` whose sender posts one batch. Without one, a job
-is a dry run that still writes and checks every batch. Both return the documents as published.
+is a dry run that still writes and checks every batch. The publishing jobs fail with the first batch
+that does, and return the documents as published. An upload keeps receipts instead, and is resumed.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgelens.functions.times import Moment
 from forgelens.plans.commits import wide_commits
@@ -14,6 +16,7 @@ from forgelens.plans.repos import repos
 from forgelens.plans.reviews import complete_events, reviews
 from forgelens.plans.scope import DEFAULT_DASHBOARD
 from forgelens.sinks.bulk import BulkLoad, Delivery
+from forgelens.sinks.receipts import Upload
 from forgelens.sources import SourceLike, open_source
 from forgelens.workspace import Intermediate, output_folder
 
@@ -72,3 +75,45 @@ def publish_review_index(
     with Intermediate(reviews(source, dashboard)) as built:
         tables = {"review": built.rows, "event": complete_events(source, built.rows, dashboard)}
         return publish(spark, tables, index, output, delivery).read()
+
+
+def upload_indexes(
+    spark: SparkSession,
+    source: SourceLike,
+    output: str,
+    *,
+    delivery: Delivery,
+    all_branches: bool = True,
+    since: Moment | None = None,
+    dashboard: str = DEFAULT_DASHBOARD,
+) -> DataFrame:
+    """Send all documents of a dashboard's two indexes once, and keep a receipt for each.
+
+    The sender must return the index's response. A batch that fails stops no other, and returns to
+    the next run, ``resume_upload``. ``Upload(spark, output)`` tells whether one is needed, and has
+    the quarantine of refused documents. Returns each document's outcome so far.
+    """
+    source, upload = open_source(spark, source), Upload(spark, output)
+    commit_rows = wide_commits(source, all_branches=all_branches, since=since, dashboard=dashboard)
+    with Intermediate(reviews(source, dashboard)) as built:
+        families = {
+            "scm": {"commit": commit_rows, "repo": repos(source)},
+            "scr": {"review": built.rows, "event": complete_events(source, built.rows, dashboard)},
+        }
+        tables = {
+            doc_type: rows.withColumn("target", F.lit(index_name(dashboard, family)))
+            for family, own in families.items()
+            for doc_type, rows in own.items()
+        }
+        upload.begin(tables, F.col("target"), delivery)
+    return resume_upload(spark, output, delivery=delivery)
+
+
+def resume_upload(spark: SparkSession, output: str, *, delivery: Delivery) -> DataFrame:
+    """Send what the index has neither accepted nor refused, and return each document's outcome.
+
+    It needs only what earlier runs stored at ``output``, and sends nothing if all is settled.
+    """
+    upload = Upload(spark, output)
+    upload.run(delivery)
+    return upload.outcomes()

@@ -10,7 +10,7 @@ but other branches or another rule for unaffiliated commits would damage the tab
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import Moment
+from forgelens.functions.times import Moment, parse_moment
 from forgelens.operators.frames import literal_rows
 from forgelens.operators.ranges import Ranges
 from forgelens.plans.commits import commit_log, restricted, wide_commits
@@ -55,12 +55,16 @@ def refresh_commits(
     """Recompute the commits written since a date, upsert them by id, and return the whole table.
 
     This is the cheap nightly run: it never reads the stored rows. It has two blind spots, which
-    ``reattribute_commits`` doesn't. A commit written before ``since`` that landed later is
-    missed, and a hash appears twice if the date bound makes another copy stand for it.
+    ``sync_commits`` doesn't. A commit written before ``since`` that landed later is missed, and a
+    hash appears twice if the date bound makes another copy stand for it.
+
+    A date before the one that the table was built from extends the table back to it, for good.
     """
     source = open_source(spark, source).require(*COMMIT_TABLES)
     with TableStore(spark, stored).update() as update:
-        options = _commit_options(update, all_branches, keep_unaffiliated, dashboard)
+        options = commit_options(update, all_branches, keep_unaffiliated, dashboard)
+        if options["since"] is not None:
+            options["since"] = min(map(parse_moment, (options["since"], since))).isoformat()
         log = commit_log(source, since)
         recent = restricted(source, log, Ranges.covering(log, "id"))
         update.upsert("commits", wide_commits(recent, **options), key="id")
@@ -108,7 +112,7 @@ def reattribute_commits(
     """
     store = TableStore(spark, stored)
     with store.update() as update:
-        options = _commit_options(update, all_branches, keep_unaffiliated, dashboard)
+        options = commit_options(update, all_branches, keep_unaffiliated, dashboard)
         rebuilt = wide_commits(open_source(spark, source), **options)
         changes = materialize(differences(update.read("commits"), rebuilt, "id"))
         update.upsert(
@@ -138,7 +142,7 @@ def reattribute_commits(
     )
 
 
-def _commit_options(
+def commit_options(
     update: Update, all_branches: bool | None, keep_unaffiliated: bool | None, dashboard: str | None
 ) -> dict:
     """The recorded options of the stored commits, checked against those given, and kept."""

@@ -3,7 +3,7 @@
 Each job returns what it reads back from its files, so that a run shows what a dashboard will get.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,17 +54,19 @@ def export_commit_report(
     all_branches: bool = False,
     since: Moment | None = None,
     date_format: str = "epoch",
+    number: Callable[[DataFrame], DataFrame] = commits.number_persons,
 ) -> DataFrame:
     """Export commits, messages, persons, organizations and repositories for a browser.
 
     Returns the exported commits with every pointer followed, the way a dashboard joins the files.
+    ``number`` gives the persons their ids, which by default hold within this export only.
     """
     layout = ExportFormat(date_format)
     source = open_source(spark, source)
     report = Report(spark, output_folder(spark, output, "commit_report"))
     star = commits.commit_star(source, all_branches=all_branches, since=since)
     unique, persons = together(
-        spark, lambda: materialize(star.commits), lambda: commits.number_persons(star.authors)
+        spark, lambda: materialize(star.commits), lambda: number(star.authors)
     )
     orgs = commits.with_unknown_org(star.orgs)
     report.write(commit_exports(unique, persons, orgs, repos(source)), layout)

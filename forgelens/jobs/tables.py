@@ -15,7 +15,7 @@ from forgelens.plans import commits, identity, reviews
 from forgelens.plans.repos import repos
 from forgelens.plans.scope import DEFAULT_DASHBOARD
 from forgelens.session import concurrently
-from forgelens.sinks.store import job_store, save_table
+from forgelens.sinks.store import Update, job_store, save_table
 from forgelens.sources import SourceLike, open_source
 
 log = logging.getLogger(__name__)
@@ -156,15 +156,20 @@ def review_event_table(
     """
     source = open_source(spark, source)
     events = reviews.all_events(source, reviews.reviews(source, dashboard), dashboard)
-    columns = {"review_events": events.columns, "rejected_events": [*events.columns, "missing"]}
-    destination = F.expr("if(missing = '', 'review_events', 'rejected_events')")
     with job_store(spark, output, "review_events").update() as update:
-        update.drop(*columns)
-        update.route(with_missing(events), destination, columns)
+        store_events(update, events)
     log.info("rows stored: %s", update.written)
     return update.read("review_events")
 
 
+def store_events(update: Update, events: DataFrame) -> None:
+    """Replace ``review_events`` by the complete rows, and ``rejected_events`` by the others."""
+    columns = {"review_events": events.columns, "rejected_events": [*events.columns, "missing"]}
+    destination = F.expr("if(missing = '', 'review_events', 'rejected_events')")
+    update.drop(*columns)
+    update.route(with_missing(events), destination, columns, key="id")
+
+
 def review_submitters(spark: SparkSession, source: SourceLike) -> DataFrame:
     """List the known persons who have submitted a review, under any of their accounts."""
     source = open_source(spark, source)

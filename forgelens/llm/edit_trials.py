@@ -1,18 +1,27 @@
-"""Gives the fingerprints something to compare: each document with its last quarter replaced."""
+"""How well fingerprints hold up in a corpus: each text against its edit and its neighbour."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.llm.fingerprints import likeness, with_fingerprint
-from forgelens.llm.frames import read_table, whole_text
+from forgelens.llm.frames import whole_text
 
 DOCUMENTS_PER_RANGE = 2_000
 MAX_RANGES = 1 << 16
 
 
-def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's fingerprint, and its likeness to that of its edited text and of the next."""
-    documents = read_table(spark, sf_dir, "documents").select("doc_id", whole_text().alias("text"))
+def edit_trials(documents: DataFrame) -> DataFrame:
+    """Fingerprint each ``text``, and its ``edited`` form with a last quarter from the next one.
+
+    Returns ``doc_id``, ``n_chars``, ``edited``, both fingerprints, and the likeness of the first to
+    the second (``near_edited``) and to the next document's (``near_next``). The gap between those
+    two shows where to set a threshold.
+
+    The next document is that with the next higher id, and after the last the first. Rows with one
+    id follow each other by fingerprint, and rows without an id are left out. A null text is empty,
+    an empty table gives no rows, and a very long text costs in proportion to its length.
+    """
+    documents = documents.where("doc_id IS NOT NULL").select("doc_id", whole_text().alias("text"))
     spliced = F.expr("left(text, n_chars - n_chars div 4) || left(next.text, n_chars div 4)")
     edited = (
         _with_next(with_fingerprint(documents))
@@ -22,7 +31,7 @@ def edited_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     return with_fingerprint(edited, "edited", "edited_fingerprint").select(
         "doc_id",
         F.col("n_chars").cast("long"),
-        F.sha2("edited", 256).alias("edited_sha256"),
+        "edited",
         "fingerprint",
         "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
@@ -50,7 +59,7 @@ def _with_next(documents: DataFrame) -> DataFrame:
     strides = F.lit([1 << bit for bit in reversed(range(len(openers).bit_length()))])
     own = F.aggregate(strides, F.lit(0), advance)
     guests = F.when(listed[F.col("range")] == F.col("doc_id"), F.lit([0, 1])).otherwise(F.lit([0]))
-    in_order = Window.partitionBy("range").orderBy("guest", "doc_id", "fingerprint")
+    in_order = Window.partitionBy("range").orderBy("guest", "doc_id", "fingerprint", "text")
     itself = F.struct("text", "fingerprint")
     return (
         documents.withColumn("range", own)

@@ -8,6 +8,7 @@ separators, is the *entity*, which is what differently written mentions have in
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
@@ -18,6 +19,7 @@ from forgelens.llm.names import (
     ENGLISH_STREETS,
     FRENCH_STREETS,
     GERMAN_STREETS,
+    NAME_PARTICLES,
     SCRIPTS,
     SPANISH_STREETS,
     STREET_PARTICLES,
@@ -30,7 +32,8 @@ ATTEMPTS_PER_FORMAT = 3
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 # No mention opens with a plain lower-case word, so one test spares most places trying every kind.
-_NO_PLAIN_WORD = r"(?<![a-z])(?!\p{Ll}*+[.,]?\s[^=:])"
+# It runs only where a word starts, and thus once per word.
+_OPENING = rf"(?<![a-z]){_START}(?!\p{{Ll}}*+[.,]?\s[^=:])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _SECRET_LEAD = (
     r"(?:[A-Za-z]++_){0,4}(?i:password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key)"
@@ -119,20 +122,27 @@ def _social_security_number(draw: Draw) -> Column:
     return F.format_string("%03d%02d%04d", *parts)
 
 
-def _card(draw: Draw) -> Column:
-    """The same network and length, with a right Luhn check digit."""
+def _check_digit(body: Column) -> Column:
+    """The digit that completes a card number, by Luhn's rule."""
 
     def weigh(digit: Column, place: Column) -> Column:
         doubled = F.translate(digit, digits, "0246813579")
         return F.when(place % 2 == 0, doubled).otherwise(digit).cast("int")
 
-    def checked(body: Column) -> Column:
-        weights = F.transform(F.split(F.reverse(body), ""), weigh)
-        total = F.aggregate(weights, F.lit(0), lambda so_far, weight: so_far + weight)
-        return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
+    weights = F.transform(F.split(F.reverse(body), ""), weigh)
+    total = F.aggregate(weights, F.lit(0), lambda so_far, weight: so_far + weight)
+    return F.pmod(-total, F.lit(10)).cast("string")
+
+
+def _is_card(number: Column) -> Column:
+    return number.endswith(_check_digit(F.left(number, F.length(number) - 1)))
 
+
+def _card(draw: Draw) -> Column:
+    """The same network and length, with a right check digit."""
     account = F.substring(draw.entity, 3, F.length(draw.entity) - 3)
-    return let(F.concat(F.left(draw.entity, F.lit(2)), draw.like(account, {".": digits})), checked)
+    drawn = F.concat(F.left(draw.entity, F.lit(2)), draw.like(account, {".": digits}))
+    return let(drawn, lambda body: F.concat(body, _check_digit(body)))
 
 
 def _bank_account(draw: Draw) -> Column:
@@ -166,11 +176,16 @@ def _ipv6(draw: Draw) -> Column:
     return draw.like(draw.entity, {"[^:]": digits + "abcdef"})
 
 
-def _surname(draw: Draw) -> Column:
+def _name(gender: str | None, draw: Draw) -> Column:
+    """A given name of this gender, or without one a surname."""
+
     def in_script(script: Script) -> Column:
         stem = [draw.one_of(script.syllables.split(), n) for n in range(2 + 2 * draw.widening)]
-        gendered = F.regexp_substr(draw.entity, F.lit(f"(?:{_any_of(script.gendered_endings)})$"))
-        ending = F.coalesce(gendered, draw.one_of(script.endings.split(), -1))
+        endings = {"female": script.female_endings, "male": script.male_endings}
+        ending = draw.one_of(endings.get(gender, script.endings).split(), -1)
+        if gender is None:
+            gendered = F.lit(f"(?:{_any_of(script.gendered_endings)})$")
+            ending = F.coalesce(F.regexp_substr(draw.entity, gendered), ending)
         return F.when(draw.entity.rlike(rf"^\p{{Is{script.name}}}"), F.concat(*stem, ending))
 
     return F.initcap(F.coalesce(*map(in_script, SCRIPTS)))
@@ -209,6 +224,7 @@ class Kind:
     lead: str = ""
     entity_of: Callable[[Column], Column] = _without_separators
     render: Callable[[Column, Column], Column] = _with_same_separators
+    is_genuine: Callable[[Column], Column] = F.isnotnull
 
     @property
     def pattern(self) -> str:
@@ -217,7 +233,10 @@ class Kind:
 
 _GIVEN_NAMES = _any_of(" ".join(f"{script.female} {script.male}" for script in SCRIPTS))
 _CAPITAL = rf"[\p{{Lu}}&&[{''.join(rf'\p{{Is{script.name}}}' for script in SCRIPTS)}]]"
+_TITLE = rf"(?:{_any_of(' '.join(TITLES.values()))})\.? "
 _NAME_WORD = rf"(?:O'|Mc|Mac)?{_CAPITAL}\p{{Ll}}++"
+_LED_NAME = rf"(?:\p{{Lu}}\. ?|(?:{_any_of(NAME_PARTICLES)}) ){{0,4}}{_NAME_WORD}{_END}"
+_FURTHER_NAME = f"[ -](?!{_TITLE}){_LED_NAME}"
 _HOUSE_NUMBER = r"[1-9]\d{0,4}[A-Za-z]?"
 _STREET_WORD = r"[\p{Lu}&&\p{IsLatin}]\p{Ll}++"
 _STREET_NAME = rf"(?: (?:{_any_of(STREET_PARTICLES)})){{0,2}}(?: {_STREET_WORD}){{1,3}}"
@@ -251,6 +270,7 @@ SELF_EVIDENT_KINDS = (
         "card",
         r"(?<!\d[.,])(?:\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5})",
         _card,
+        is_genuine=_is_card,
     ),
     Kind("social_security_number", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)", _ipv4, **_AS_WRITTEN),
@@ -269,39 +289,65 @@ SELF_EVIDENT_KINDS = (
 GIVEN_NAME = Kind(
     "given_name", f"{_GIVEN_NAMES}|{_GIVEN_NAMES.upper()}", None, "", F.upper, _in_same_case
 )
-KINDS = (*SELF_EVIDENT_KINDS, GIVEN_NAME, Kind("surname", r"\S+", _surname, **_ANY_CASE))
+SURNAME = Kind("surname", r"\S+", partial(_name, None), **_ANY_CASE)
+# A name that is not listed passes for a surname, until the corpus or a table shows its gender.
+GENDERED_NAMES = {
+    gender: Kind(f"{gender}_name", SURNAME.body, partial(_name, gender), **_ANY_CASE)
+    for gender in ("female", "male")
+}
+KINDS = (*SELF_EVIDENT_KINDS, GIVEN_NAME, SURNAME)
 
 
 def names_in(text: Column) -> Column:
-    """The words that a text shows to be names: those after a title or a known given name.
+    """The words that a text shows to be names: capitalised runs after a title or a given name.
 
-    A given name counts only with a further name after it, as many are also ordinary words.
+    A listed given name counts only with a further name after it, as many are also ordinary words.
     """
-    full_name = (
-        rf"(?=[\p{{Lu}}г]){_START}(?:(?:{_any_of(TITLES)})\.? |(?=(?:{_GIVEN_NAMES}) \p{{Lu}}))++"
-        rf"({_NAME_WORD}(?:(?<={_GIVEN_NAMES}) (?:\p{{Lu}}\. )?{_NAME_WORD}){{0,3}}"
-        rf"(?:-{_NAME_WORD})?){_END}"
-    )
-    found = F.array_join(F.regexp_extract_all(text, F.lit(full_name), 1), " ")
-    return F.array_distinct(F.regexp_extract_all(found, F.lit(_NAME_WORD), 0))
+    opening = rf"(?=[\p{{Lu}}г]){_START}(?:{_TITLE}|(?=(?:{_GIVEN_NAMES}){_FURTHER_NAME}))++"
+    run = f"{opening}({_LED_NAME}(?:{_FURTHER_NAME})*+)"
+    return name_words(F.regexp_extract_all(text, F.lit(run), 1))
+
+
+def name_words(runs: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.array_join(runs, " "), F.lit(_NAME_WORD), 0))
+
+
+def possible_names(text: Column) -> Column:
+    """From each capitalised word on that another one follows, up to four of them."""
+    run = rf"(?=\p{{Lu}}){_START}(?=({_NAME_WORD}(?:{_FURTHER_NAME}){{1,3}}))"
+    return F.regexp_extract_all(text, F.lit(run), 1)
+
+
+def first_name(name: Column) -> Column:
+    """The entity of a name's first word."""
+    return F.lower(F.regexp_extract(name, r"\p{L}+", 0))
+
+
+def titled_names(text: Column, gender: str) -> Column:
+    """The given names that follow a title of this gender."""
+    titled = rf"{_START}(?:{_any_of(TITLES[gender])})\.? (?:{_TITLE})*+"
+    return F.regexp_extract_all(text, F.lit(rf"{titled}({_NAME_WORD})(?= ){_FURTHER_NAME}"), 1)
 
 
 def mention_pattern(names: Column) -> Column:
     """The pattern of all mentions in a text with these names, which then also count alone."""
     evident = "|".join(kind.pattern for kind in SELF_EVIDENT_KINDS)
-    opening = F.lit(f"{_NO_PLAIN_WORD}{_START}(?:{evident}")
+    opening = F.lit(f"{_OPENING}(?:{evident}")
     spellings = F.concat(names, F.transform(names, lambda name: F.upper(name)))
     return F.concat(F.concat_ws("|", opening, spellings), F.lit(f"){_END}"))
 
 
 def parse(mention: Column) -> Column:
-    """A mention's ``kind``, ``lead``, the rest as ``written``, and ``entity``."""
+    """A mention's ``kind``, ``lead``, the rest as ``written``, and ``entity``.
+
+    What only looks like its kind, such as a long number with a wrong check digit, has none.
+    """
 
     def read_as(kind: Kind) -> Column:
         whole = f"^({kind.lead})({kind.body})$"
         written = F.regexp_extract(mention, whole, 2)
         parts = F.struct(
-            F.lit(kind.name).alias("kind"),
+            F.when(kind.is_genuine(kind.entity_of(written)), kind.name).alias("kind"),
             F.regexp_extract(mention, whole, 1).alias("lead"),
             written.alias("written"),
             kind.entity_of(written).alias("entity"),
@@ -313,5 +359,5 @@ def parse(mention: Column) -> Column:
 
 def by_kind(expression: Callable[[Kind], Column]) -> Column:
     """For each row, the expression of the kind that its column ``kind`` names."""
-    named = {kind.name: kind for kind in KINDS}
+    named = {kind.name: kind for kind in (*KINDS, *GENDERED_NAMES.values())}
     return F.coalesce(*(F.when(F.col("kind") == name, expression(k)) for name, k in named.items()))

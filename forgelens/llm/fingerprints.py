@@ -8,6 +8,7 @@ A fingerprint reads ``<block size>:<signature>:<signature at twice the block siz
 is the mean distance between triggers, and grows with the text.
 """
 
+from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
 from string import ascii_letters, digits
 
@@ -24,20 +25,38 @@ CONTEXT_BYTES = 7
 MIN_BLOCK_SIZE = 3
 TARGET_CHUNKS = 64
 MAX_CHUNKS = 4 * TARGET_CHUNKS
-MAX_RUN = 3
 
 _LETTERS = ascii_letters + digits + "+/"
 
 
-def with_fingerprint(rows: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+@dataclass(frozen=True)
+class Damping:
+    """What keeps a table or a word that triggers all the time from flooding a signature.
+
+    Chunks are made long enough for a whole text to have at most ``max_chunks``, and a run of one
+    letter is written ``max_run`` times at most. ``None`` turns either off.
+    """
+
+    max_chunks: int | None = MAX_CHUNKS
+    max_run: int | None = 3
+
+
+def with_fingerprint(
+    rows: DataFrame, text: str = "text", name: str = "fingerprint", damping: Damping = Damping()
+) -> DataFrame:
     """Add the fingerprint of each row's whole text, without a shuffle.
 
-    It depends on the text alone, so equal texts have equal fingerprints. Null counts as empty.
+    It depends on the text alone, so equal texts have equal fingerprints. Null counts as empty, an
+    empty table stays empty, and a very long text costs in proportion to its length.
+
+    A text that only repeats one short line has few contexts. If none of them triggers, it is a
+    single chunk, and resembles nothing but itself.
     """
 
     @F.arrow_udf("string")
     def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([fingerprint(memoryview(t.as_buffer())) for t in texts], pa.string())
+        contents = (memoryview(one.as_buffer()) for one in texts)
+        return pa.array([fingerprint(content, damping) for content in contents], pa.string())
 
     return rows.withColumn(name, fingerprints(whole_text(text)))
 
@@ -68,12 +87,12 @@ def likeness(first: Column, second: Column) -> Column:
     )
 
 
-def fingerprint(content: bytes | memoryview) -> str:
+def fingerprint(content: bytes | memoryview, damping: Damping = Damping()) -> str:
     block_size = MIN_BLOCK_SIZE
     while block_size * TARGET_CHUNKS < len(content):
         block_size *= 2
     rolling = rolling_hashes(content)
-    fine, coarse = (_signature(content, rolling, size) for size in (block_size, 2 * block_size))
+    fine, coarse = (_signature(content, rolling, n * block_size, damping) for n in (1, 2))
     return f"{block_size}:{fine}:{coarse}"
 
 
@@ -82,17 +101,15 @@ def rolling_hashes(content: bytes | memoryview) -> np.ndarray:
     return arrays.mix(arrays.byte_grams(np.frombuffer(content, np.uint8), CONTEXT_BYTES))
 
 
-def _signature(content: bytes | memoryview, rolling: np.ndarray, block_size: int) -> str:
-    """One letter per chunk, with long runs of a letter shortened.
-
-    A table or a frequent word can trigger all the time. Chunks therefore have a least length, which
-    keeps them to ``MAX_CHUNKS`` and leaves every other part of the text its own letters.
-    """
-    shortest = block_size * TARGET_CHUNKS / MAX_CHUNKS
+def _signature(
+    content: bytes | memoryview, rolling: np.ndarray, block_size: int, damping: Damping
+) -> str:
+    """One letter per chunk."""
+    shortest = block_size * TARGET_CHUNKS / damping.max_chunks if damping.max_chunks else 0
     starts = [0] if len(content) else []
     for trigger in (np.flatnonzero(rolling[:-1] < np.uint64(2**64 // block_size)) + 1).tolist():
         if trigger - starts[-1] >= shortest:
             starts.append(trigger)
     chunks = (content[start:end] for start, end in pairwise([*starts, len(content)]))
     letters = (_LETTERS[xxh3_64_intdigest(chunk) % len(_LETTERS)] for chunk in chunks)
-    return "".join(letter for _, run in groupby(letters) for letter in islice(run, MAX_RUN))
+    return "".join(one for _, run in groupby(letters) for one in islice(run, damping.max_run))

@@ -53,8 +53,11 @@ COUNTRY_CODES = {
 _BLOCK_BYTES = 1 << 19
 _SMOOTHING = 0.01
 _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
+# An unclosed script swallows the rest of a page, as in a browser. An unclosed menu doesn't.
 _NOT_CONTENT = (
-    r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)"
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(script|style)(?:\s[^<>]*+)?(?<!/)>.*?(?:</\1\s*>|\z)"
+    r"|<(nav|footer|aside)(?:\s[^<>]*+)?(?<!/)>(?:[^<]++|<(?!/?\2[\s>]))*+</\2\s*>"
     r"|<[a-z/!][^<>]*+>|&#?\w+;"
 )
 _DECLARATIONS = (
@@ -71,15 +74,16 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
     @classmethod
-    def fit(cls, documents: DataFrame) -> "LanguageModel":
+    def fit(cls, documents: DataFrame, max_languages: int = MAX_LANGUAGES) -> "LanguageModel":
         """Count the n-grams of every ``text`` by its ``lang``. Rows that lack either are ignored.
 
-        The model's size depends only on the number of languages, at most ``MAX_LANGUAGES``.
+        The model is broadcast, and takes 256 kB per language. More than ``max_languages`` of them
+        are taken for a column that holds something else, and refused.
         """
         texts = documents.where("lang IS NOT NULL").select("lang", whole_text().alias("text"))
-        named = texts.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
-        if len(named) > MAX_LANGUAGES:
-            raise ValueError(f"lang has over {MAX_LANGUAGES} values; is it a language code?")
+        named = texts.select("lang").distinct().limit(max_languages + 1).collect()
+        if len(named) > max_languages:
+            raise ValueError(f"lang has over {max_languages} values, the max_languages")
         languages = sorted(row.lang for row in named)
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +111,8 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
     Also returns ``host``, the ``declared`` language and ``text_language``, the verdict of the text
     alone. Evidence that is null, empty or unknown to the model is left out, so a page without any
     gets the crawl's commonest language. Ties go to the language that sorts first, and a model
-    without languages gives nulls. Repeated rows count as separate pages.
+    without languages gives nulls. Repeated rows count as separate pages. An empty table gives no
+    rows, and a very long page costs in proportion to its length.
     """
     names = model.languages
     declared = [F.nullif(F.regexp_extract("html", form, 1), F.lit("")) for form in _DECLARATIONS]
@@ -141,7 +146,7 @@ def identify_languages(pages: DataFrame, model: LanguageModel) -> DataFrame:
 
     def likeliest(shares: str) -> Column:
         place = F.array_position(shares, F.array_max(shares)).cast("int")
-        return F.element_at(F.lit(list(names)), place)
+        return F.when(F.isnotnull(shares), F.element_at(F.lit(list(names)), place))
 
     return (
         lookup(evidence, _hierarchy(evidence, len(names)), "site")

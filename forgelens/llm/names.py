@@ -8,7 +8,8 @@ class Script:
     """Common given names, and the makings of surnames. All lists are separated by spaces.
 
     A surrogate surname is a run of ``syllables``. It keeps the original's ending if that is one of
-    the ``gendered_endings``, and otherwise takes one of the ``endings``.
+    the ``gendered_endings``, and otherwise takes one of the ``endings``. An unlisted given name of
+    known gender takes one of the ``female_endings`` or ``male_endings``.
     """
 
     name: str
@@ -17,6 +18,8 @@ class Script:
     syllables: str
     endings: str
     gendered_endings: str
+    female_endings: str
+    male_endings: str
 
 
 SCRIPTS = (
@@ -36,6 +39,8 @@ SCRIPTS = (
         syllables="bal ber cor dal fen gar hol jan kel lan mor nor pel ras sel tor val wes",
         endings="by den ford ley man ner son ton",
         gendered_endings="ová ova ov ska ski dóttir",
+        female_endings="a ella ia ina",
+        male_endings="an ick o us",
     ),
     Script(
         "Cyrillic",
@@ -44,6 +49,8 @@ SCRIPTS = (
         syllables="бар вол гор дем зар кор лан мир нов пол род сав тар фед",
         endings="енко ич ук ых",
         gendered_endings="ова ева ёва ина ская ов ев ёв ин ский",
+        female_endings="ана ия ета",
+        male_endings="ан ий ис",
     ),
     Script(
         "Greek",
@@ -52,11 +59,19 @@ SCRIPTS = (
         syllables="βαλ γαρ δημ ζαφ καρ λαμ μαν νικ παπ σαρ τασ χαρ",
         endings="έλη ίδη όγλου",
         gendered_endings="όπουλος οπούλου ίδης ίδου άκης άκη ος ου ης η ας α",
+        female_endings="ία ίνα ούλα",
+        male_endings="άς ής ός",
     ),
 )
 
-# Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sra господин госпожа"
+# Forms of address that announce a name, by the gender that they show.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra госпожа",
+    "male": "Mr Herr Monsieur Señor господин",
+    None: "Dr Prof",
+}
+# The small words inside a name.
+NAME_PARTICLES = "da de del den der di van von"
 
 # The words that mark a street in each language, and those that may lead on to its name.
 ENGLISH_STREETS = "Avenue Ave Boulevard Blvd Crescent Lane Road Rd Street St Terrace"

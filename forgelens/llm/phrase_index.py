@@ -10,6 +10,7 @@ Texts are lower-cased in A-Z. Words are the runs of ASCII letters, digits and no
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,15 +71,15 @@ class PhraseIndex:
 
         Occurrences of one item that overlap or touch come as one row, for the words from ``start``
         up to ``end``, counted from 0. ``exact`` tells phrase matches from proximity matches.
-        Items are broadcast ``block_chars`` at a time, and the index is read once per block.
+        Items are broadcast ``block_chars`` at a time, and the index is read once per block. Equal
+        windows are searched once, so repetitive items cost no more than short ones.
         """
         if window < 1 or slop < 0:
             raise ValueError("window must be positive and slop must not be negative")
         spark = items.sparkSession
         found = [literal_rows(spark, [], _MATCH)]
         for block in _item_blocks(items, block_chars):
-            words, bounds = arrays.Texts.of(block["text"]).words(_SEPARATORS)
-            shared = spark.sparkContext.broadcast((block["item_id"], words, bounds))
+            shared = spark.sparkContext.broadcast(tuple(_Windows.of(block, window)))
             search = partial(_search_segments, shared, window, slop)
             found.append(stage(self.segments.mapInArrow(search, _MATCH)).rows)
             shared.destroy()
@@ -114,15 +115,39 @@ def _item_blocks(items: DataFrame, limit: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(block, schema)
 
 
+class _Windows(NamedTuple):
+    """The distinct windows of some items, each by its first place among ``words`` and its width.
+
+    Window w occurs in the items ``holders[holder_bounds[w] : holder_bounds[w + 1]]``.
+    """
+
+    item_ids: pa.Array
+    words: pa.DictionaryArray
+    firsts: np.ndarray
+    widths: np.ndarray
+    holders: np.ndarray
+    holder_bounds: np.ndarray
+
+    @classmethod
+    def of(cls, items: pa.RecordBatch, window: int) -> "_Windows":
+        words, bounds = arrays.Texts.of(items["text"]).words(_SEPARATORS)
+        lengths = np.diff(bounds)
+        counts = np.where(lengths > 0, np.maximum(lengths - window + 1, 1), 0)
+        item_of, firsts = arrays.owners(counts), arrays.ranges(bounds[:-1], counts)
+        widths, terms = np.minimum(lengths, window)[item_of], words.indices.to_numpy() + 1
+        spelled = [terms.take(firsts + n, mode="clip") * (n < widths) for n in range(window)]
+        order = arrays.lexical_order(np.stack(spelled))
+        is_new = np.any([arrays.changes(column[order]) for column in spelled], axis=0)
+        holdings = np.flatnonzero(is_new | arrays.changes(item_of[order]))
+        holder_bounds = np.append(np.flatnonzero(is_new[holdings]), len(holdings))
+        kept, holders = order[is_new], item_of[order[holdings]]
+        return cls(items["item_id"], words, firsts[kept], widths[kept], holders, holder_bounds)
+
+
 def _search_segments(
-    items: Broadcast, window: int, slop: int, batches: Iterable[pa.RecordBatch]
+    block: Broadcast, window: int, slop: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    item_ids, words, bounds = items.value
-    lengths = np.diff(bounds)
-    counts = np.where(lengths > 0, np.maximum(lengths - window + 1, 1), 0)
-    item_of, firsts = arrays.owners(counts), arrays.ranges(bounds[:-1], counts)
-    widths = np.minimum(lengths, window)[item_of]
-
+    item_ids, words, firsts, widths, holders, holder_bounds = block.value
     for segment in (row for batch in batches for row in batch.to_struct_array()):
         postings = _Postings(segment)
         known = pc.index_in(words.dictionary, segment["terms"].values).fill_null(-1)
@@ -135,11 +160,15 @@ def _search_segments(
         candidates = postings.frequencies[phrases].min(axis=1)
         for some in arrays.portions(candidates, CANDIDATES_AT_ONCE):
             which, rows, starts, ends = postings.find(phrases[some], offsets[some], slop)
-            windows = possible[some][which]
-            labels = np.column_stack([rows, item_of[windows], ends - starts == widths[windows]])
-            labels, groups = np.unique(labels, axis=0, return_inverse=True)
-            groups, starts, ends = arrays.merge_spans(groups, starts, ends)
-            rows, item, exact = labels[groups].T
+            found = possible[some][which]
+            labels = np.stack([rows, found, ends - starts == widths[found]])
+            labels, starts, ends = _merged(labels, starts, ends)
+
+            first, end = holder_bounds[labels[1]], holder_bounds[labels[1] + 1]
+            spans = arrays.owners(end - first)
+            labels = labels[:, spans]
+            labels[1] = holders[arrays.ranges(first, end - first)]
+            (rows, item, exact), starts, ends = _merged(labels, starts[spans], ends[spans])
             yield pa.record_batch(
                 {
                     "segment": pa.repeat(segment["segment"], len(rows)),
@@ -153,6 +182,14 @@ def _search_segments(
             )
 
 
+def _merged(labels: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Unite the spans that overlap or touch and have equal columns of ``labels``."""
+    order = arrays.lexical_order(labels)
+    is_new = np.any([arrays.changes(label[order]) for label in labels], axis=0)
+    groups, starts, ends = arrays.merge_spans(np.cumsum(is_new) - 1, starts[order], ends[order])
+    return labels.take(order[is_new][groups], axis=1), starts, ends
+
+
 class _Postings:
     """One segment's lists, as a single ascending array of ``term << 32 | position``."""
 

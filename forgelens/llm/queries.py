@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import decontamination, packing, toxicity
 from forgelens.llm.collocations import mine_collocations
+from forgelens.llm.edit_trials import edit_trials
 from forgelens.llm.embedding_duplicates import embedding_groups
 from forgelens.llm.frames import read_table, whole_text
 from forgelens.llm.language import LanguageModel, identify_languages
-from forgelens.llm.lexicon import Lexicon
+from forgelens.llm.lexicon import INSULTS, Lexicon
 from forgelens.llm.near_duplicates import near_duplicate_groups
 from forgelens.llm.phrase_index import PhraseIndex
 from forgelens.llm.ranked_search import RankedIndex
@@ -54,10 +55,18 @@ def packed_pieces(
     return packing.pack(pieces.drop("token_ids"))
 
 
+def edited_fingerprints(spark: SparkSession, source: SourceLike) -> DataFrame:
+    """Each document's fingerprint, and its likeness to that of its edited text and of the next."""
+    trials = edit_trials(read_table(spark, source, "documents"))
+    digested = trials.withColumn("edited", F.sha2("edited", 256))
+    return digested.withColumnRenamed("edited", "edited_sha256")
+
+
 def toxicity_scores(spark: SparkSession, source: SourceLike) -> DataFrame:
-    """Every document's score under a lexicon learned from the labels that aren't held out."""
+    """Every document's score under weights learned only from the labels that aren't held out."""
     documents = read_table(spark, source, "documents")
-    return toxicity.with_toxicity(documents, learned_lexicon(spark, source)).select(
+    lexicon = learned_lexicon(spark, source, start=Lexicon({}, INSULTS.exceptions))
+    return toxicity.with_toxicity(documents, lexicon).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
@@ -134,9 +143,9 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
 
 
-def learned_lexicon(spark: SparkSession, source: SourceLike) -> Lexicon:
+def learned_lexicon(spark: SparkSession, source: SourceLike, start: Lexicon = INSULTS) -> Lexicon:
     labels = read_table(spark, source, "labels").where(~is_held_out())
-    return toxicity.learn_lexicon(read_table(spark, source, "documents"), labels)
+    return toxicity.learn_lexicon(read_table(spark, source, "documents"), labels, start)
 
 
 def checked_pieces(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -21,26 +21,35 @@ from forgelens.workspace import self_contained
 MAX_ATTEMPTS = 64
 
 
-def with_surrogates(documents: DataFrame, key: str) -> DataFrame:
+def with_surrogates(
+    documents: DataFrame, key: str, known_names: DataFrame | None = None
+) -> DataFrame:
     """Replace the personal data in ``text``; add ``n_replaced`` and the sorted ``kinds`` found.
 
     The result depends only on the set of texts and on ``key``, without which nobody can test a
     guess at an original. Spark's plans and event logs hold a value that is as good as the key.
     A text without mentions, null and empty ones included, stays as it is. Equal texts change alike,
-    whatever their other columns say.
+    whatever their other columns say. An empty table stays empty, and a very long text or word costs
+    in proportion to its length.
+
+    Names are found by titles and a short list of given names. ``known_names``, a table of any size,
+    adds to that list the first word of each ``name``, with a ``gender`` if it has that column:
+    ``female`` or ``male``. It costs one more scan and join.
     """
 
     def results(found: Column) -> dict[str, Column]:
         return {
             "text": _rewritten(found),
-            "n_replaced": F.zeroifnull(F.array_size(found["replacements"])).cast("long"),
+            "n_replaced": F.zeroifnull(found["n_replaced"]),
             "kinds": F.coalesce(found["kinds"], F.array()),
         }
 
-    return with_found(documents, _text_key(), _edits(documents, key), results)
+    return with_found(documents, _text_key(), _edits(documents, key, known_names), results)
 
 
-def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(
+    documents: DataFrame, key: str, known_names: DataFrame | None = None
+) -> DataFrame:
     """Like ``with_surrogates``, but with exactly the columns of ``documents``.
 
     A whole-number column ``n_chars`` follows the change in a text's length.
@@ -53,7 +62,7 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
         length = F.col("n_chars") + F.zeroifnull(found["growth"])
         return {"text": _rewritten(found), "n_chars": length.cast(length_type)}
 
-    return with_found(documents, _text_key(), _edits(documents, key), results)
+    return with_found(documents, _text_key(), _edits(documents, key, known_names), results)
 
 
 def assign_surrogates(originals: DataFrame, key: str) -> DataFrame:
@@ -110,35 +119,85 @@ def _text_key() -> Column:
 
 
 @self_contained
-def _edits(documents: DataFrame, key: str) -> DataFrame:
+def _edits(documents: DataFrame, key: str, known_names: DataFrame | None) -> DataFrame:
     """For each distinct text with mentions: its ``names``, and the ``replacements`` in order."""
-    # A generator has its argument evaluated just once per text, whatever the optimizer merges.
-    names = F.explode(F.array(entities.names_in(F.col("text"))))
-    named = documents.select("text", names.alias("names"))
     matches = F.regexp_extract_all("text", entities.mention_pattern(F.col("names")), 0)
+    has_names = F.array_size("names") > 0
+    titled = (
+        F.when(has_names, entities.titled_names(F.col("text"), gender)).alias(gender)
+        for gender in entities.GENDERED_NAMES
+    )
     found = stage(
-        named.select("text", "names", F.explode(F.array(matches)).alias("mentions"))
+        _with_names(documents, known_names)
+        .select("text", "names", F.explode(F.array(matches)).alias("mentions"))
         .where(F.array_size("mentions") > 0)
-        .select(_text_key().alias("key"), "names", "mentions")
+        .select(_text_key().alias("key"), "names", "mentions", *titled)
         .distinct()
     ).rows
     singly = found.select("key", F.posexplode("mentions").alias("place", "mention"))
-    parsed = stage(singly.withColumn("mention", entities.parse(F.col("mention")))).rows
-    mentions = parsed.select("key", "place", "mention.*")
+    parsed = singly.withColumn("mention", F.explode(F.array(entities.parse(F.col("mention")))))
+    gendered = lookup(
+        parsed.select("key", "place", "mention.*"),
+        _gendered_kinds(found, known_names),
+        ["kind", "entity"],
+        "left",
+    )
+    mentions = stage(gendered.withColumn("kind", F.coalesce("gendered", "kind"))).rows
+    surrogates = assign_surrogates(mentions.where("kind IS NOT NULL"), key)
     rendered = entities.by_kind(lambda kind: kind.render(F.col("written"), F.col("surrogate")))
     per_text = (
-        lookup(mentions, assign_surrogates(mentions, key), ["kind", "entity"])
-        .withColumn("replacement", F.concat("lead", rendered))
+        lookup(mentions, surrogates, ["kind", "entity"], "left")
+        .withColumn("replacement", F.concat("lead", F.coalesce(rendered, "written")))
         .groupBy("key")
         .agg(
             F.expr("sort_array(collect_list(struct(place, replacement))).replacement replacements"),
             F.sort_array(F.collect_set("kind")).alias("kinds"),
+            F.count("kind").alias("n_replaced"),
             F.expr("sum(length(replacement) - length(lead || written)) AS growth"),
         )
     )
     return per_text.join(found.select("key", "names"), "key")
 
 
+def _with_names(documents: DataFrame, known_names: DataFrame | None) -> DataFrame:
+    """Each ``text`` with the words that are ``names`` in it."""
+    # A generator has its argument evaluated just once per text, whatever the optimizer merges.
+    evident = F.explode(F.array(entities.names_in(F.col("text"))))
+    named = documents.select("text", evident.alias("names"))
+    if known_names is None:
+        return named
+    runs = documents.select(_text_key().alias("key"), entities.possible_names(F.col("text")))
+    runs = runs.toDF("key", "runs").select("key", F.explode_outer("runs").alias("run"))
+    given = known_names.select(entities.first_name(F.col("name")).alias("given")).distinct()
+    confirmed = (
+        lookup(runs.withColumn("given", entities.first_name(F.col("run"))), given, "given", "semi")
+        .groupBy("key")
+        .agg(F.sort_array(entities.name_words(F.collect_set("run"))).alias("names"))
+    )
+
+    def together(found: Column) -> dict[str, Column]:
+        return {"names": F.array_union("names", F.coalesce(found["names"], F.array()))}
+
+    return with_found(named, _text_key(), confirmed, together)
+
+
+def _gendered_kinds(found: DataFrame, known_names: DataFrame | None) -> DataFrame:
+    """The ``gendered`` kind of each supposed surname that titles or the table mostly give one."""
+    votes = [
+        found.select(F.explode(gender).alias("name"), F.lit(gender).alias("gender"))
+        for gender in entities.GENDERED_NAMES
+    ]
+    if known_names is not None and "gender" in known_names.columns:
+        votes.append(known_names.select("name", "gender"))
+    return (
+        stack(votes)
+        .where(F.col("gender").isin(*entities.GENDERED_NAMES))
+        .groupBy(entities.first_name(F.col("name")).alias("entity"))
+        .agg(F.concat(F.mode("gender", deterministic=True), F.lit("_name")).alias("gendered"))
+        .withColumn("kind", F.lit(entities.SURNAME.name))
+    )
+
+
 def _rewritten(edit: Column) -> Column:
     """The stretches between a text's mentions, interleaved with their replacements."""
     between = F.split("text", entities.mention_pattern(edit["names"]))

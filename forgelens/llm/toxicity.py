@@ -18,7 +18,6 @@ from forgelens.llm.lexicon import INSULTS, Lexicon, fold
 THRESHOLD = 0.7
 SHORT_TEXT_WORDS = 100
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 1_000
 STEM_LENGTHS = (4, 5, 6)
 
 _MIN_TOXIC_USES = 2
@@ -31,7 +30,8 @@ _VERDICT = pa.struct({"score": pa.float64(), "terms": pa.list_(pa.string())})
 def with_toxicity(documents: DataFrame, lexicon: Lexicon = INSULTS) -> DataFrame:
     """Add ``score``, from 0 to 1, and the matched ``terms``, without a shuffle.
 
-    Both depend on the whole ``text`` and on nothing else. Null and empty texts score 0.
+    Both depend on the whole ``text`` and on nothing else. Null and empty texts score 0, an empty
+    table stays empty, and a very long text costs in proportion to its length.
     """
     return with_derived(
         documents,
@@ -52,13 +52,12 @@ def learn_lexicon(
     labels: DataFrame,
     start: Lexicon = INSULTS,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
     """Extend ``start`` by the words and stems that explain ``labels`` (``doc_id``, ``toxic``).
 
     The fit uses at most ``max_examples`` labelled documents, chosen by a hash of their ids, and
-    weighs at most ``max_terms`` candidates. Null labels are ignored, and of conflicting ones toxic
-    wins. Without toxic examples the result is ``start``.
+    weighs every term that mostly toxic ones use. Null labels are ignored, and of conflicting ones
+    toxic wins. Without toxic examples the result is ``start``.
     """
     chosen = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -80,7 +79,7 @@ def learn_lexicon(
         .select("doc_id", "toxic", folded("text").alias("text"))
     )
     with stage(examples) as stored:
-        terms = _candidates(stored.rows, max_terms)
+        terms = _candidates(stored.rows)
         weights = _fit(stored.rows, terms, start.exceptions) if terms else []
     learned = {
         term: max(round(float(weight), 3), start.weights.get(term, 0))
@@ -112,30 +111,21 @@ def _judge(lexicon: Lexicon):
     return judge
 
 
-def _candidates(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that mostly toxic examples use, most suspect first.
-
-    Each toxic example spreads one unit of blame over its terms. The rare words of one long text
-    therefore stay far down the list, even if that text has many copies.
-    """
+def _candidates(examples: DataFrame) -> list[str]:
+    """The words and stems that mostly toxic examples use."""
     stems = (
         f"transform(filter(words, w -> length(w) >= {length}), w -> left(w, {length}) || '*')"
         for length in STEM_LENGTHS
     )
-    ranked = (
+    supported = (
         examples.selectExpr("toxic", "array_distinct(split(text, ' ')) AS words")
         .selectExpr("toxic", f"array_distinct(concat(words, {', '.join(stems)})) AS terms")
-        .selectExpr("toxic", "1 / size(terms) AS blame", "explode_outer(terms) AS term")
+        .selectExpr("toxic", "explode_outer(terms) AS term")
         .groupBy("term")
-        .agg(
-            F.count("*").alias("uses"),
-            F.count_if("toxic").alias("toxic_uses"),
-            F.expr("sum(cast(blame AS decimal(10, 9))) FILTER (WHERE toxic) AS blame"),
-        )
+        .agg(F.count("*").alias("uses"), F.count_if("toxic").alias("toxic_uses"))
         .where(f"term != '' AND toxic_uses >= {_MIN_TOXIC_USES} AND 2 * toxic_uses > uses")
-        .orderBy(F.desc("blame"), "term")
     )
-    return [row.term for row in ranked.limit(max_terms).collect()]
+    return sorted(supported.select("term").toArrow()["term"].to_pylist())
 
 
 def _fit(examples: DataFrame, terms: list[str], exceptions: tuple[str, ...]) -> np.ndarray:

@@ -187,7 +187,7 @@ def union(transducers: Sequence[Transducer], least: int = 1) -> Phrases:
 
 
 def compose(acceptor: Transducer, counts: Transducer) -> Phrases:
-    """The phrases of both with their weights multiplied. Only reachable pairs of states are made."""
+    """The phrases of both with their weights multiplied, by walking pairs of states."""
     words = acceptor.words.dictionary_encode()
     labels = words.indices.to_numpy() + 1
     matching = pc.index_in(counts.words, words.dictionary).fill_null(-1).to_numpy() + 1

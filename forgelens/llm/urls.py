@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from forgelens.llm.frames import let
+
 # An optional scheme and user, then the host, an optional port, and the path.
 _ADDRESS = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
@@ -21,10 +23,22 @@ def host(url: Column) -> Column:
 
 
 def path_segments(url: Column) -> Column:
-    """The path's segments, percent-decoded where that is possible, without empty ones and ``.``."""
+    """The path's segments, percent-decoded where that is possible, without empty ones and ``.``.
+
+    As in a browser, ``..`` takes back the segment before it, if there is one.
+    """
+
+    def step(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    def resolved(segments: Column) -> Column:
+        walked = F.aggregate(segments, F.array().cast("array<string>"), step)
+        return F.when(F.array_contains(segments, ".."), walked).otherwise(segments)
+
     path = F.regexp_extract(url, _ADDRESS, 2)
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+    return let(F.array_remove(F.array_remove(F.split(decoded, "/"), ""), "."), resolved)
 
 
 def suffix(host_name: Column) -> Column:

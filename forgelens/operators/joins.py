@@ -39,6 +39,15 @@ def lookup(
     return rows.join(entries, matches, how).drop(*aliases.values())
 
 
+def referring(rows: DataFrame, **values: DataFrame) -> DataFrame:
+    """The rows in which any of these columns holds a value of its one-column table, in one scan."""
+    marked = rows
+    for column, listed in values.items():
+        marks = listed.toDF(column).distinct().withColumn(f"_has_{column}", F.lit(True))
+        marked = lookup(marked, marks, column, "left")
+    return marked.where(" OR ".join(f"_has_{column}" for column in values)).select(*rows.columns)
+
+
 def translate(rows: DataFrame, dictionary: DataFrame, *columns: str) -> DataFrame:
     """Replace the values of these columns: ``dictionary``'s first column by its second."""
     for column in columns:

@@ -17,7 +17,7 @@ BAND_BITS = 16
 
 def top_per(
     rows: DataFrame,
-    by: str | Sequence[str],
+    by: str | Sequence[ColumnLike],
     order: Sequence[ColumnLike],
     count: int,
     place: str = "place",
@@ -32,7 +32,9 @@ def top_per(
     return rows.withColumn(place, F.row_number().over(window)).where(f"{place} <= {count:d}")
 
 
-def first_per(rows: DataFrame, by: str | Sequence[str], order: Sequence[ColumnLike]) -> DataFrame:
+def first_per(
+    rows: DataFrame, by: str | Sequence[ColumnLike], order: Sequence[ColumnLike]
+) -> DataFrame:
     """One whole row per group, the first in ``order``. Null is a key like any other."""
     return top_per(rows, by, order, 1, "_place").drop("_place")
 

@@ -7,10 +7,10 @@ one). Of the rows that pass, the lowest id stands for its hash.
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.text import excerpt
+from forgelens.functions.text import TextRules, excerpt
 from forgelens.functions.times import ColumnLike, Moment, moment, to_utc, tz_hour
 from forgelens.operators.frames import literal_rows, stack
 from forgelens.operators.joins import lookup, with_each
@@ -87,13 +87,19 @@ def commit_branches(source: Source, all_branches: bool) -> DataFrame:
 
     The actions collapse to a row per commit here, before they meet the commit log.
     """
-    branches = source.table("branches").selectExpr("id AS branch_id", "name")
-    touched = source.table("actions").selectExpr("commit_id AS id", "branch_id")
-    if all_branches:
-        named = lookup(touched, branches, "branch_id")
-        return named.groupBy("id").agg(F.min("name").alias("branch_name"))
-    on_main = lookup(touched, branches.where(F.col("name") == MAIN_BRANCH), "branch_id", "semi")
-    return on_main.select("id").distinct().withColumn("branch_name", F.lit(MAIN_BRANCH))
+    landings = source.landings().where(_is_wanted(source, all_branches))
+    return landings.groupBy("id").agg(_lowest_branch(source, all_branches))
+
+
+def _is_wanted(source: Source, all_branches: bool) -> Column:
+    return F.col("on_record") if all_branches else source.text_rules.is_any("name", MAIN_BRANCH)
+
+
+def _lowest_branch(source: Source, all_branches: bool) -> Column:
+    """An aggregate over landings. Where only one name can occur, it takes no sort to find it."""
+    if all_branches or source.text_rules is TextRules.LOOSE:
+        return F.min(F.when(_is_wanted(source, all_branches), F.col("name"))).alias("branch_name")
+    return F.lit(MAIN_BRANCH).alias("branch_name")
 
 
 def with_author(log: DataFrame, source: Source, keep_unaffiliated: bool = False) -> DataFrame:
@@ -169,8 +175,9 @@ def _one_per_hash(
         lines = source.table("commits_lines").withColumnRenamed("commit_id", "id")
         landed = landed.join(lines, "id", "left")
     candidates = with_author(landed, source, keep_unaffiliated)
+    copies = [source.text_rules.key("hash"), "dashboard"]
     return (
-        first_per(candidates, ["hash", "dashboard"], ["id", *employer_preference()])
+        first_per(candidates, copies, ["id", *employer_preference()])
         .drop("author_id", "last_choice", "valid_from", "valid_to")
         .fillna(UNKNOWN_ORG)
     )
@@ -252,16 +259,13 @@ def commit_star(
     The three take different views of branches and dates, so the log is stored with a flag for each.
     """
     source.require(*ATTRIBUTION_TABLES)
-    branches = source.table("branches").selectExpr("id AS branch_id", "name", "true AS on_record")
-    touched = source.table("actions").selectExpr("commit_id AS id", "branch_id")
-    is_wanted = F.col("on_record") if all_branches else F.col("name") == MAIN_BRANCH
     flags = (
-        lookup(touched, branches, "branch_id", "left")
+        source.landings()
         .groupBy("id")
         .agg(
             F.bool_or("on_record").alias("on_record"),
-            F.bool_or(is_wanted).alias("wanted"),
-            (F.min("name") if all_branches else F.lit(MAIN_BRANCH)).alias("branch_name"),
+            F.bool_or(_is_wanted(source, all_branches)).alias("wanted"),
+            _lowest_branch(source, all_branches),
         )
     )
     log = materialize(_described(commit_log(source), source, dashboard).join(flags, "id"))

@@ -40,16 +40,21 @@ def with_community(log: DataFrame, source: Source) -> DataFrame:
 
 
 def _with_project(source: Source) -> DataFrame:
-    repositories = source.table("repositories").selectExpr(
-        "id AS repo_id",
-        "name AS repo_name",
-        "if(type = 'git', uri, NULL) AS repository_name",
-        "community",
+    rules = source.text_rules
+    repositories = (
+        source.table("repositories")
+        .withColumnsRenamed({"id": "repo_id", "name": "repo_name"})
+        .withColumn("address", F.when(rules.is_any("type", "git"), rules.key("uri")))
     )
     assignments = source.optional_table("project_repositories")
     if assignments is None:
         no_project = ["CAST(NULL AS long) AS project_id", "CAST(NULL AS string) AS project_name"]
         return repositories.selectExpr("*", *no_project).fillna(TOP_LEVEL)
     lowest = [F.asc_nulls_last("project_id"), F.asc_nulls_last("project_name")]
-    chosen = first_per(assignments, "repository_name", lowest)
-    return lookup(repositories, chosen, "repository_name", "left").fillna(UNCLASSIFIED)
+    addressed = assignments.withColumn("address", rules.key("repository_name"))
+    assigned = lookup(repositories, first_per(addressed, "address", lowest), "address", "left")
+    # In a pool of sources, only some may have project tables.
+    if "has_projects" in repositories.columns:
+        name = F.when(F.col("has_projects"), F.col("project_name"))
+        assigned = assigned.withColumn("project_name", name.otherwise(TOP_LEVEL["project_name"]))
+    return assigned.fillna(UNCLASSIFIED)

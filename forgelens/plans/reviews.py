@@ -11,6 +11,7 @@ from forgelens.functions.changes import (
     is_opening,
     is_upload,
 )
+from forgelens.functions.text import TextRules
 from forgelens.functions.times import days_between
 from forgelens.operators.joins import lookup
 from forgelens.operators.nulls import complete_rows
@@ -41,16 +42,16 @@ REVIEW_COLUMNS = (
 )
 # The columns that an event has of its own, and those that it takes from its review.
 _OWN_COLUMNS = ("id", "review", "uuid", "field", "patchset", "tag", "event_date", "name", "bot")
-_CONTEXT_COLUMNS = ("opened", "closed", "branch", "project", "patchsets", "status", "timeopen")
-EVENT_COLUMNS = (*_OWN_COLUMNS, *_CONTEXT_COLUMNS, "dashboard")
+CONTEXT_COLUMNS = ("opened", "closed", "branch", "project", "patchsets", "status", "timeopen")
+EVENT_COLUMNS = (*_OWN_COLUMNS, *CONTEXT_COLUMNS, "dashboard")
 
 
-def milestones() -> list[Column]:
+def milestones(rules: TextRules = TextRules.EXACT) -> list[Column]:
     """Aggregates over changes that tell whether, and when last, they opened and closed a review.
 
     ``was_opened`` and ``was_closed`` are true even if those changes carry no time.
     """
-    opening, closing = is_opening(), is_closing()
+    opening, closing = is_opening(rules), is_closing(rules)
     return [
         F.bool_or(opening).alias("was_opened"),
         F.bool_or(closing).alias("was_closed"),
@@ -59,7 +60,7 @@ def milestones() -> list[Column]:
     ]
 
 
-def lifecycles(changes: DataFrame) -> DataFrame:
+def lifecycles(changes: DataFrame, rules: TextRules = TextRules.EXACT) -> DataFrame:
     """The ``milestones`` of each ``issue_id`` and its number of ``patchsets``, in a single pass.
 
     Nearly all patchsets are written as small numbers. Those are ticked off in the bits of one
@@ -69,7 +70,8 @@ def lifecycles(changes: DataFrame) -> DataFrame:
     is_small = f"old_value IN {tuple(map(str, range(1, 64)))}"
     small = F.expr(f"bit_count(bit_or(if({is_small}, shiftleft(1L, int(old_value)), 0L)))")
     others = F.count_distinct(F.when(has_patchset() & ~F.expr(is_small), F.col("old_value")))
-    return changes.groupBy("issue_id").agg(*milestones(), (small + others).alias("patchsets"))
+    keyed = changes.withColumn("old_value", rules.key("old_value"))
+    return keyed.groupBy("issue_id").agg(*milestones(rules), (small + others).alias("patchsets"))
 
 
 def retrieval_time(source: Source) -> DataFrame:
@@ -91,7 +93,8 @@ def unique_reviews(
         submitters = account_owners(source, "submitted_by")
     tracked = lookup(source.table("issues"), _trackers(source, dashboard), "tracker_id")
     submitted = lookup(tracked, submitters, "submitted_by")
-    return first_per(submitted, ["issue", "dashboard"], ["id"]).withColumnsRenamed(
+    number = source.text_rules.key("issue")
+    return first_per(submitted, [number, "dashboard"], ["id"]).withColumnsRenamed(
         {"issue": "review", "submitted_by": "submitter", "change_id": "githash"}
     )
 
@@ -120,12 +123,12 @@ def reviews(
     """The review table: submitter, opening and closing times, days open and patchset count."""
     source.require("issues", "review_changes", "trackers", "people_uidentities")
     submitted = unique_reviews(source, dashboard, profiles=profiles)
-    return with_lifecycle(submitted, lifecycles(source.table("review_changes")))
+    return with_lifecycle(submitted, lifecycles(source.table("review_changes"), source.text_rules))
 
 
-def activity(changes: DataFrame) -> DataFrame:
+def activity(changes: DataFrame, rules: TextRules = TextRules.EXACT) -> DataFrame:
     """The changes that count as events, under the column names that dashboards use."""
-    return changes.where(is_activity()).withColumnsRenamed(
+    return changes.where(is_activity(rules)).withColumnsRenamed(
         {"old_value": "patchset", "new_value": "tag", "changed_on": "event_date"}
     )
 
@@ -144,10 +147,11 @@ def all_events(
     else:
         issues = tag_dashboard(issues, dashboard)
     number = ["review", "dashboard"]
-    context = lookup(issues, review_rows.select(*number, *_CONTEXT_COLUMNS), number, "left")
+    context = lookup(issues, review_rows.select(*number, *CONTEXT_COLUMNS), number, "left")
+    events = activity(source.table("review_changes"), source.text_rules)
     # The planner overrates the size of a join's result, and for a modest source it would rather
     # broadcast the events themselves.
-    placed = lookup(activity(source.table("review_changes")), context.hint("merge"), "issue_id")
+    placed = lookup(events, context.hint("merge"), "issue_id")
     actors = account_profiles(source, "changed_by", "left")
     return lookup(placed, actors, "changed_by").selectExpr(*EVENT_COLUMNS)
 

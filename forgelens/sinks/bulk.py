@@ -29,8 +29,9 @@ _DELETE_START = '{"delete":{'
 _ADDRESS = "_index string, _type string, _id string"
 _LISTED_ADDRESS = "index_name string, doc_type string, doc_id string"
 
-# Delivers the text of one batch and raises if any of it was refused. It runs on the executors.
-Sender = Callable[[str], None]
+# Delivers the text of one batch, on an executor. For `BulkLoad.send` it raises if any of it was
+# refused, and for an `Upload` it returns the text of the response.
+Sender = Callable[[str], str | None]
 
 
 def bulk_documents(
@@ -66,6 +67,12 @@ def _address(index: Column, doc_type: Column, key: Column, typed: bool) -> Colum
     return F.struct(*place, key.cast("string").alias("_id"))
 
 
+def write_batches(actions: DataFrame, folder: str, batch_size: int) -> None:
+    """Write each ``text`` to a file of its ``doc_type``. A partitioned write leaves none empty."""
+    writer = actions.write.partitionBy("doc_type").option("maxRecordsPerFile", batch_size)
+    writer.text(folder, compression="none")
+
+
 def dry_run_sender() -> Sender:
     """A sender that delivers nothing, but refuses a batch that a server would find malformed."""
 
@@ -125,15 +132,9 @@ class BulkLoad:
         def write_part(name: str) -> str:
             location, observation = self.folder.new_data_folder(name), Observation()
             folder = Folder(self.spark, self.folder / location)
-            # A partitioned write, unlike a plain one, never leaves an empty file.
-            (
-                texts[name]
-                .observe(observation, F.count("*").alias("actions"))
-                .withColumn("doc_type", F.lit(name))
-                .write.partitionBy("doc_type")
-                .option("maxRecordsPerFile", delivery.batch_size)
-                .text(folder / "batches", compression="none")
-            )
+            counted = texts[name].observe(observation, F.count("*").alias("actions"))
+            typed = counted.withColumn("doc_type", F.lit(name))
+            write_batches(typed, folder / "batches", delivery.batch_size)
             self.written[name] = observation.get["actions"]
             if name in tables:
                 fields = DOCUMENT_TYPES[name].mapping()
@@ -155,13 +156,13 @@ class BulkLoad:
             for batch in batches:
                 sender(batch.value)
 
-        if folders := list(self._batch_folders().values()):
+        if folders := list(self.batch_folders().values()):
             batches = self.spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
             (batches.coalesce(connections) if connections else batches).foreachPartition(send_all)
 
     def read(self, *doc_types: str) -> DataFrame:
         """``index_name``, ``doc_type``, ``doc_id`` and the fields, for these types or for all."""
-        folders = self._batch_folders()
+        folders = self.batch_folders()
         wanted = doc_types or [name for name in folders if name != _REMOVALS]
         if not wanted:
             return literal_rows(self.spark, [], _LISTED_ADDRESS)
@@ -169,12 +170,12 @@ class BulkLoad:
 
     def removals(self) -> DataFrame:
         """``index_name``, ``doc_type`` and ``doc_id`` of the delete actions in the batches."""
-        if (folder := self._batch_folders().get(_REMOVALS)) is None:
+        if (folder := self.batch_folders().get(_REMOVALS)) is None:
             return literal_rows(self.spark, [], _LISTED_ADDRESS)
         actions = self.spark.read.json(folder, f"delete struct<{_ADDRESS}>", mode="FAILFAST")
         return actions.select("delete.*").toDF("index_name", "doc_type", "doc_id")
 
-    def _batch_folders(self) -> dict[str, str]:
+    def batch_folders(self) -> dict[str, str]:
         _, manifest = self.folder.current()
         return {doc_type: self.folder / f"{place}/batches" for doc_type, place in manifest.items()}
 

@@ -74,6 +74,10 @@ class Snapshot:
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
+    def stamp(self, name: str) -> list[dict] | None:
+        """A value for the notes that changes whenever the table does; ``None`` without one."""
+        return asdict(self._tables[name])["loads"] if name in self._tables else None
+
     def read(self, name: str, where: Column | None = None) -> DataFrame:
         """A table, or the part of it ``where`` a condition holds.
 
@@ -149,18 +153,22 @@ class Update(Snapshot):
         return self._add(name, rows, column_names(key), partition_by, deleted)
 
     def route(
-        self, rows: DataFrame, destination: Column, columns: Mapping[str, Sequence[str]]
+        self,
+        rows: DataFrame,
+        destination: Column,
+        columns: Mapping[str, Sequence[str]],
+        key: str | Sequence[str] = (),
     ) -> None:
         """Append each row to the table that ``destination`` names, all in a single write.
 
-        ``columns`` tells which columns each of the tables keeps.
+        ``columns`` tells which columns each of the tables keeps. With a ``key``, rows are upserted.
         """
         folder, observation = self._folder.new_data_folder("routed"), Observation()
         counts = (F.count_if(F.col("table") == name).alias(name) for name in columns)
         routed = rows.withColumn("table", destination).observe(observation, *counts)
         routed.write.parquet(self._folder / folder, partitionBy="table")
         for name, count in observation.get.items():
-            table = self._table(name, rows.select(*columns[name]).schema, [], None)
+            table = self._table(name, rows.select(*columns[name]).schema, column_names(key), None)
             self._attach(name, table, _Load(f"{folder}/table={name}", count))
 
     def drop(self, *names: str) -> None:

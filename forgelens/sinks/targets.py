@@ -23,6 +23,21 @@ _HEADLINES = {
     "review": ("review", "uuid", "closed"),
     "event": ("review", "uuid", "event_date"),
 }
+# The further columns of a detailed listing, and the field behind each for the types that have one.
+_DETAILS = {
+    "name": {"commit": "author_name", "review": "name", "event": "name"},
+    "project": {
+        "repo": "project_name",
+        "commit": "project_name",
+        "review": "project",
+        "event": "project",
+    },
+    "branch": {"commit": "branch_name", "review": "branch", "event": "branch"},
+    "repo_name": {"repo": "repo_name", "commit": "repo_name"},
+    "org_name": {"commit": "org_name"},
+    "added": {"commit": "added"},
+    "patchsets": {"review": "patchsets", "event": "patchsets"},
+}
 
 
 def load_documents(
@@ -80,8 +95,11 @@ def stored_documents(
     return {doc_type: read(doc_type) for doc_type in DOCUMENT_TYPES}
 
 
-def list_documents(store: TableStore, targets: Iterable[str] | None = None) -> DataFrame:
+def list_documents(
+    store: TableStore, targets: Iterable[str] | None = None, detailed: bool = False
+) -> DataFrame:
     """A short row per stored document, the same for all types."""
+    details = _DETAILS if detailed else {}
 
     def headline(doc_type: str, documents: DataFrame) -> DataFrame:
         label, person, time = _HEADLINES[doc_type]
@@ -93,6 +111,7 @@ def list_documents(store: TableStore, targets: Iterable[str] | None = None) -> D
             f"{label} AS label",
             f"{person} AS uuid",
             f"{time} AS doc_date",
+            *(f"{fields.get(doc_type, 'NULL')} AS {name}" for name, fields in details.items()),
         )
 
     return stack(headline(*entry) for entry in stored_documents(store, targets).items())

@@ -2,11 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from copy import copy
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.files import Folder
+from forgelens.functions.text import TextRules
+from forgelens.operators.joins import lookup
 from forgelens.session import concurrently
 from forgelens.sources.schemas import as_declared, check_columns, declared_schema
 
@@ -20,11 +23,13 @@ class Source(ABC):
 
     Each table is opened once, so all plans built from one source object see the same files.
     ``location`` tells sources apart in the records of a run, and never holds credentials.
+    The plans of the dashboard tables compare its texts by its ``text_rules``.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self.text_rules = TextRules.EXACT
         self._opened: dict[str, DataFrame] = {}
 
     @abstractmethod
@@ -53,6 +58,24 @@ class Source(ABC):
         """This source with some of its tables replaced, for example by one batch of a stream."""
         return FrameSource(self.spark, tables, self)
 
+    def comparing(self, rules: TextRules | str | None) -> "Source":
+        """This source with other ``text_rules``, if any are given."""
+        if rules is None:
+            return self
+        changed = copy(self)
+        changed.text_rules = TextRules(rules)
+        return changed
+
+    def landings(self) -> DataFrame:
+        """Commit ``id`` and branch ``name`` of the actions; ``on_record`` if the branch is."""
+        branches = self.table("branches").selectExpr("id AS branch_id", "name", "true AS on_record")
+        touched = self.table("actions").selectExpr("commit_id AS id", "branch_id")
+        return lookup(touched, branches, "branch_id", "left").drop("branch_id")
+
+    def parquet_path(self, name: str) -> str | None:
+        """Where a table lies, if it is nothing but Parquet files that others' can be read with."""
+        return None
+
     def _read_declared(self, name: str) -> DataFrame:
         return as_declared(name, self.read(name))
 
@@ -61,16 +84,23 @@ SourceLike = Source | str | PathLike
 
 
 class ParquetSource(Source):
-    """A folder with one Parquet file or directory per table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or directory per table, named ``<table><suffix>``."""
 
-    def __init__(self, spark: SparkSession, folder: str | PathLike):
-        super().__init__(spark, str(folder))
-        self.folder = Folder(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str | PathLike, suffix: str = ".parquet"):
+        super().__init__(spark, f"{folder}/*{suffix}".removesuffix("/*.parquet"))
+        self.folder, self._suffix = Folder(spark, folder), suffix
+        self._stored: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        if not self.folder.exists(f"{name}.parquet"):
-            raise MissingTable(self._path(name))
-        return self.spark.read.parquet(self._path(name))
+        if name not in self._stored:
+            if not self.folder.exists(name + self._suffix):
+                raise MissingTable(self._path(name))
+            self._stored[name] = self.spark.read.parquet(self._path(name))
+        return self._stored[name]
+
+    def parquet_path(self, name: str) -> str | None:
+        is_partitioned = self.folder.last(f"{name}{self._suffix}/*=*")
+        return None if is_partitioned else f"{self.folder.qualified}/{name}{self._suffix}"
 
     def _read_declared(self, name: str) -> DataFrame:
         # A declared schema alone would quietly read a missing column as nulls.
@@ -78,7 +108,7 @@ class ParquetSource(Source):
         return self.spark.read.schema(declared_schema(name)).parquet(self._path(name))
 
     def _path(self, name: str) -> str:
-        return self.folder / f"{name}.parquet"
+        return self.folder / (name + self._suffix)
 
 
 class CatalogSource(Source):
@@ -104,6 +134,8 @@ class FrameSource(Source):
         super().__init__(spark, f"frames over {fallback.location}" if fallback else "frames")
         self._tables = dict(tables)
         self._fallback = fallback
+        if fallback:
+            self.text_rules = fallback.text_rules
 
     def read(self, name: str) -> DataFrame:
         if name in self._tables:

@@ -4,9 +4,10 @@ There are up to four of them: commits, reviews, identities and projects. Each ma
 that a source can read, so one dashboard can draw on several servers, catalogs or folders.
 """
 
-from collections.abc import Callable
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,27 +39,28 @@ CRAWLER_TABLES = {
 }
 
 
-class CrawlerSource(Source):
-    """One community's databases. Project tables are sought among the commits unless given."""
+def as_crawled(table: str, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``as_declared`` for one of the crawlers' tables. Older ones record no addresses."""
+    if table == "profiles" and "email" not in map(str.lower, rows.columns):
+        rows = rows.withColumn("email", F.lit(None))
+    return as_declared(table, rows, StructType.fromDDL(CRAWLER_TABLES[table]), keep)
 
-    def __init__(
-        self,
-        community: str,
-        *,
-        identities: Source,
-        commits: Source | None = None,
-        reviews: Source | None = None,
-        projects: Source | None = None,
-    ):
-        given = filter(None, [identities, commits, reviews, projects])
-        super().__init__(identities.spark, ", ".join(database.location for database in given))
-        self.community = community
-        self._databases = {
-            "identities": identities,
-            "commits": commits,
-            "reviews": reviews,
-            "projects": projects or commits,
-        }
+
+class CrawlerLayout(Source):
+    """How the input tables follow from those of the four kinds of database, or *roles*."""
+
+    @property
+    @abstractmethod
+    def _community(self) -> Column:
+        """Whose a repository or tracker is."""
+
+    @abstractmethod
+    def _has(self, role: str) -> bool:
+        """Whether there is such a database."""
+
+    @abstractmethod
+    def _from(self, role: str, table: str) -> DataFrame:
+        """One of the crawlers' tables, with its declared columns."""
 
     def read(self, name: str) -> DataFrame:
         assemblers: dict[str, Callable[[], DataFrame]] = {
@@ -74,17 +76,8 @@ class CrawlerSource(Source):
         }
         return assemblers[name]() if name in assemblers else self._from("commits", name)
 
-    def _from(self, role: str, table: str) -> DataFrame:
-        database = self._databases[role]
-        if database is None:
-            raise MissingTable(f"{table}: {self.community} has no {role} database")
-        rows = database.read(table)
-        if table == "profiles" and "email" not in map(str.lower, rows.columns):
-            rows = rows.withColumn("email", F.lit(None))
-        return as_declared(table, rows, StructType.fromDDL(CRAWLER_TABLES[table]))
-
     def _owned(self, role: str, table: str) -> DataFrame:
-        return self._from(role, table).withColumn("community", F.lit(self.community))
+        return self._from(role, table).withColumn("community", self._community)
 
     def _commit_log(self) -> DataFrame:
         names = {"date": "commit_date", "date_tz": "commit_date_tz"}
@@ -106,12 +99,12 @@ class CrawlerSource(Source):
                 "people_id", F.lit(family).alias("family"), "uuid"
             )
             for role, family in {"commits": "scm", "reviews": "scr"}.items()
-            if self._databases[role] is not None
+            if self._has(role)
         )
 
     def _persons(self) -> DataFrame:
         known = self._from("identities", "uidentities")
-        return known.join(self._from("identities", "profiles"), "uuid", "left")
+        return known.select("uuid").join(self._from("identities", "profiles"), "uuid", "left")
 
     def _enrollments(self) -> DataFrame:
         organizations = self._from("identities", "organizations").selectExpr(
@@ -128,3 +121,38 @@ class CrawlerSource(Source):
             "issue_id AS id", "branch", "url", "change_id", "project"
         )
         return issues.join(attributes, "id", "left")
+
+
+class CrawlerSource(CrawlerLayout):
+    """One community's databases. Project tables are sought among the commits unless given."""
+
+    def __init__(
+        self,
+        community: str,
+        *,
+        identities: Source,
+        commits: Source | None = None,
+        reviews: Source | None = None,
+        projects: Source | None = None,
+    ):
+        given = filter(None, [identities, commits, reviews, projects])
+        super().__init__(identities.spark, ", ".join(database.location for database in given))
+        self.community = community
+        self.databases = {
+            "identities": identities,
+            "commits": commits,
+            "reviews": reviews,
+            "projects": projects or commits,
+        }
+
+    @property
+    def _community(self) -> Column:
+        return F.lit(self.community)
+
+    def _has(self, role: str) -> bool:
+        return self.databases[role] is not None
+
+    def _from(self, role: str, table: str) -> DataFrame:
+        if not self._has(role):
+            raise MissingTable(f"{table}: {self.community} has no {role} database")
+        return as_crawled(table, self.databases[role].read(table))

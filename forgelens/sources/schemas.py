@@ -4,7 +4,7 @@ An ``id`` column is unique in its table, as are ``commits_lines.commit_id``, ``u
 and the pair of ``family`` and ``people_id``. Any other value may be null, repeated or dangling.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame
@@ -74,15 +74,18 @@ def check_columns(table: str, found: Iterable[str], schema: StructType | None =
         raise MissingColumns(f"table {table} lacks the columns: {', '.join(missing)}")
 
 
-def as_declared(table: str, rows: DataFrame, schema: StructType | None = None) -> DataFrame:
+def as_declared(
+    table: str, rows: DataFrame, schema: StructType | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Check the rows' columns, drop the extra ones and cast the rest to their declared types.
 
-    ``schema`` declares a table that isn't one of the twelve.
+    ``schema`` declares a table that isn't one of the twelve, and ``keep`` names extras that stay.
     """
     check_columns(table, rows.columns, schema)
     return rows.selectExpr(
         *(
             f"CAST(`{field.name}` AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in schema or declared_schema(table)
-        )
+        ),
+        *keep,
     )

@@ -5,7 +5,8 @@ of any executor, end the lineage of iterative jobs, and give the planner true si
 """
 
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
 from typing import Any
@@ -18,7 +19,7 @@ from forgelens.session import FREE_SHUFFLES, recommended
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# The intermediate tables of the `self_contained` step that is running in this thread, if any.
+# The intermediate tables of the `scratch_tables` block that this thread is in, if any.
 _made_in_step: ContextVar[list["Intermediate"]] = ContextVar("made_in_step")
 
 
@@ -89,22 +90,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     return Intermediate(rows).rows
 
 
+@contextmanager
+def scratch_tables() -> Iterator[list[Intermediate]]:
+    """On leaving the block, free the intermediate tables that this thread made in it."""
+    made: list[Intermediate] = []
+    outer = _made_in_step.set(made)
+    try:
+        yield made
+    finally:
+        _made_in_step.reset(outer)
+        for table in made:
+            table.discard()
+
+
 def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function store its result, and then free the intermediate tables that led to it."""
 
     @wraps(step)
     def run(*arguments: Any, **options: Any) -> DataFrame:
-        made: list[Intermediate] = []
-        try:
-            outer = _made_in_step.set(made)
-            try:
-                rows = step(*arguments, **options)
-            finally:
-                _made_in_step.reset(outer)
+        with scratch_tables() as made:
+            rows = step(*arguments, **options)
             with recommended(rows.sparkSession, {FREE_SHUFFLES: "true"}):
-                return materialize(rows)
-        finally:
-            for table in made:
-                table.discard()
+                result = Intermediate(rows)
+            made.remove(result)
+        _made_in_step.get([]).append(result)
+        return result.rows
 
     return run

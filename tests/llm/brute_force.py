@@ -5,8 +5,10 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from string import ascii_letters, digits
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
 Rows = list[tuple[int | None, str | None]]
 
@@ -82,6 +84,46 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     return best[(1 << len(sizes)) - 1][0]
 
 
+def fingerprint(text: str) -> str:
+    """Byte by byte, with a context of seven bytes scrambled as in SplitMix64."""
+    content, size = text.encode(), 3
+    while 64 * size < len(content):
+        size *= 2
+
+    def triggers(end: int, block: int) -> bool:
+        context = int.from_bytes(content[max(end - 7, 0) : end].rjust(7, b"\0"), "little")
+        mixed = context * 0x9E3779B97F4A7C15 % 2**64
+        mixed = (mixed ^ mixed >> 32) * 0xBF58476D1CE4E5B9 % 2**64
+        return mixed ^ mixed >> 29 < 2**64 // block
+
+    def signature(block: int) -> str:
+        letters, start = "", 0
+        for end in range(1, len(content) + 1):
+            if end == len(content) or (4 * (end - start) >= block and triggers(end, block)):
+                letters += f"{ascii_letters}{digits}+/"[xxh3_64_intdigest(content[start:end]) % 64]
+                start = end
+        return re.sub(r"(.)\1{3,}", r"\1\1\1", letters)
+
+    return f"{size}:{signature(size)}:{signature(2 * size)}"
+
+
+def likeness(first: str, second: str) -> float:
+    def by_block(value: str) -> dict[int, str]:
+        size, fine, coarse = value.split(":")
+        return {int(size): fine, 2 * int(size): coarse}
+
+    def agreement(left: str, right: str) -> float:
+        costs = list(range(len(right) + 1))
+        for letter in left:
+            above, costs = costs, [costs[0] + 1]
+            for n, other in enumerate(right):
+                costs.append(min(costs[n] + 1, above[n + 1] + 1, above[n] + (letter != other)))
+        return 1 - costs[-1] / max(len(left), len(right), 1)
+
+    own, others = by_block(first), by_block(second)
+    return max((agreement(own[size], others[size]) for size in own.keys() & others), default=0)
+
+
 def ranking(rows: Rows, items: Rows, k: int) -> Counter:
     """Item, rank, document and score of each item's best ``k`` by integer BM25."""
     bags = [(n, Counter(words(text))) for n, text in rows if n is not None and words(text)]

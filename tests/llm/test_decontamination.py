@@ -1,7 +1,9 @@
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from forgelens.llm import phrase_index
 from forgelens.llm.decontamination import contamination, drop_contaminated
 from forgelens.llm.phrase_index import PhraseIndex
 from tests.llm import brute_force
@@ -49,6 +51,15 @@ def test_phrase_and_proximity_matches_stay_within_a_document(spark, block_chars)
     }
 
 
+def test_a_long_repetitive_item_is_one_window(spark):
+    quoted = [("long", "0 " * 2_000), ("short", "0 " * 10), ("other", "0 " * 12 + "1")]
+    block = pa.record_batch(dict(zip(("item_id", "text"), map(list, zip(*quoted)))))
+    assert len(phrase_index._Windows.of(block, 10).firsts) == 2
+    index = PhraseIndex.build(documents(spark, ["0 " * 100_000 + "2"], 1))
+    found = report(index, items(spark, [text for _, text in quoted]), 10)
+    assert found == Counter([(0, 100_001, 100_000, ("0", "1", "2"))])
+
+
 def test_dropping_keeps_clean_rows_with_all_their_columns(spark):
     corpus = with_clashing_columns(documents(spark, odd_rows()))
     kept = drop_contaminated(corpus, items(spark, [prose(1, 10)]))

@@ -1,15 +1,22 @@
+import pytest
 from pyspark.sql import functions as F
 
+from forgelens.llm import edit_trials
 from forgelens.llm.fingerprints import (
     CONTEXT_BYTES,
     MAX_CHUNKS,
+    Damping,
     fingerprint,
     likeness,
     rolling_hashes,
     with_fingerprint,
 )
 from forgelens.operators.frames import literal_rows
+from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
+from tests.support.compare import by_key
+
+FREE = Damping(max_chunks=None, max_run=None)
 
 
 def compare(spark, pairs):
@@ -47,6 +54,34 @@ def test_periodic_text_has_a_short_fingerprint():
         assert len(fingerprint(prose(period, 3).encode() * 2000)) < 2 * MAX_CHUNKS + 10
 
 
+def test_a_repeated_line_is_one_chunk_or_a_run_that_damping_shortens():
+    lines = [f"{prose(seed, 3)}\n".encode() * 100 for seed in range(100)]
+    damped, whole = ([fingerprint(t, d).split(":")[1] for t in lines] for d in (Damping(), FREE))
+    assert min(map(len, whole)) == 1
+    assert any(len(short) < 6 and len(long) > 99 for short, long in zip(damped, whole))
+
+
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_each_text_is_tried_against_its_edit_and_the_next(spark, monkeypatch, count):
+    monkeypatch.setattr(edit_trials, "DOCUMENTS_PER_RANGE", 7)
+    texts = {n * 37 % 101 - 50: f"é😀{prose(n % 3, n * 2)}" if n != 1 else None for n in range(count)}
+    ids, expected = sorted(texts), {}
+    for doc_id, following in zip(ids, ids[1:] + ids[:1]):
+        own, other = texts[doc_id] or "", texts[following] or ""
+        spliced = own[: len(own) - len(own) // 4] + other[: len(own) // 4]
+        first, second, third = map(brute_force.fingerprint, (own, spliced, other))
+        near = (pytest.approx(brute_force.likeness(first, rival)) for rival in (second, third))
+        expected[doc_id] = (len(own), spliced, first, second, *near)
+    corpus = with_clashing_columns(documents(spark, [*texts.items(), (None, "no id")]))
+    found = edit_trials.edit_trials(corpus)
+    assert by_key(found, *found.columns) == expected
+
+
+def test_rows_with_one_id_follow_each_other(spark):
+    found = edit_trials.edit_trials(documents(spark, [(1, "aaaa"), (1, "aaaa"), (2, "bbbb")]))
+    assert sorted(row.edited for row in found.collect()) == ["aaaa", "aaab", "bbba"]
+
+
 def test_a_table_that_triggers_in_every_row_does_not_hide_what_follows(spark):
     sample = prose(0, 20_000)
     end = rolling_hashes(sample.encode()).argmin() + 1
@@ -62,5 +97,5 @@ def test_odd_rows_are_fingerprinted_by_their_text_alone(spark):
     corpus = with_clashing_columns(documents(spark, odd_rows())).withColumn("fingerprint", F.lit(1))
     rows = with_fingerprint(corpus).collect()
     assert len(rows) == len(odd_rows()) and list(rows[0].asDict()) == corpus.columns
-    assert all(row.fingerprint == fingerprint((row.text or "").encode()) for row in rows)
+    assert all(row.fingerprint == brute_force.fingerprint(row.text or "") for row in rows)
     assert with_fingerprint(documents(spark, [])).isEmpty()

@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from forgelens.llm.language import LanguageModel, identify_languages
@@ -19,11 +21,11 @@ def model(spark):
     return fit(spark, [("en", ENGLISH), ("de", GERMAN), ("fr", FRENCH), (None, "x"), ("xx", None)])
 
 
-def identify(spark, model, pages):
+def identify(spark, model, pages, shown=("language", "probability")):
     numbered = [(number, *page) for number, page in enumerate(pages)]
     rows = literal_rows(spark, numbered, "page_id long, url string, html string").coalesce(2)
     found = identify_languages(with_clashing_columns(rows), model)
-    verdicts = by_key(found, "page_id", "language", "probability")
+    verdicts = by_key(found, "page_id", *shown)
     return [verdicts[number] for number in sorted(verdicts)]
 
 
@@ -50,6 +52,27 @@ def test_a_declaration_that_the_crawl_belies_is_not_trusted(spark, model):
     assert identify(spark, model, [(None, "<html lang=en>"), *crawl])[0][0] == "de"
 
 
+def test_odd_markup_hides_no_text_and_a_page_without_text_has_no_text_language(spark, model):
+    openings = ["<nav-bar>", "<nav/>", "<aside class=a>" * 20_000, "<script src='a'/>", "<styled>"]
+    pages = [(None, opening + GERMAN) for opening in openings] + [(None, None), (None, "<p>1914")]
+    assert identify(spark, model, pages, ["text_language"]) == ["de"] * 5 + [None] * 2
+
+
+def test_fusion_beats_text_alone_on_short_pages_with_some_wrong_declarations(spark, model):
+    generator, truths, pages = random.Random(1), [], []
+    unseen = {"en": "rain then home late", "de": "Regen dann Heim spät", "fr": "pluie puis chez tard"}
+    for number in range(600):
+        truths.append(truth := model.languages[number % 30 % 3])
+        declared = truth if generator.random() < 0.7 else generator.choice(model.languages)
+        known = {"en": ENGLISH, "de": GERMAN, "fr": FRENCH}[truth]
+        words = (known if number < 300 else unseen[truth]).split()
+        text = " ".join(generator.sample(words, 2))
+        pages.append((f"http://site{number % 30}.example", f"<html lang={declared}>{text}"))
+    verdicts = identify(spark, model, pages, ["text_language", "language"])
+    alone, fused = (sum(map(str.__eq__, found, truths)) / 600 for found in zip(*verdicts))
+    assert fused > alone + 0.05
+
+
 def test_ties_and_empty_tables(spark, model):
     assert model.languages == ("de", "en", "fr")
     assert identify(spark, model, [(None, None)]) == [("de", pytest.approx(1 / 3))]

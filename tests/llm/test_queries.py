@@ -2,6 +2,7 @@
 
 import os
 import re
+import struct
 from collections import Counter
 from hashlib import sha256
 from pathlib import Path
@@ -10,11 +11,14 @@ from zlib import crc32
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from forgelens.llm import queries
 from forgelens.llm.bin_completion import best_fit, lower_bound
 from forgelens.plain_sql import plain_sql
+from forgelens.sources import open_source
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, edited, odd_rows, prose
 from tests.support.compare import assert_matches_sql, by_key, row_counts, tuples
@@ -67,6 +71,12 @@ def test_packed_pieces_come_close_to_the_lower_bound(spark, sample_folder):
     pieces = queries.packed_pieces(spark, sample_folder).collect()
     lengths, sequences = [p.length for p in pieces], len({p.sequence_id for p in pieces})
     assert sequences <= min(len(best_fit(lengths, 2048)), lower_bound(lengths, 2048) + 1)
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    rows = read(sample_folder, "documents", "doc_id", "text")
+    ids = {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in rows}
+    for piece in pieces:
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert piece.ids_crc32 == crc32(struct.pack(f"<{len(own)}I", *own))
 
 
 def test_toxicity_on_held_out_labels(spark, sample_folder):
@@ -78,6 +88,14 @@ def test_toxicity_on_held_out_labels(spark, sample_folder):
     assert outcomes[0, 1] <= 0.02 * outcomes[0, 0]
 
 
+def test_held_out_labels_change_no_score(spark, small_folder):
+    source = open_source(spark, small_folder)
+    flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    misled = source.with_tables(labels=source.read("labels").withColumn("toxic", flipped))
+    first, second = (row_counts(queries.toxicity_scores(spark, s)) for s in (source, misled))
+    assert first == second
+
+
 def test_page_languages_agree_with_the_language_in_the_path(spark, sample_folder):
     found = by_key(queries.page_languages(spark, sample_folder), "page_id", "language")
     pages = read(sample_folder, "pages", "page_id", "url")

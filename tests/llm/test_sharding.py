@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from xxhash import xxh64
 
 from forgelens.llm.sharding import ShardTable, preferences, write_shards
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
@@ -37,6 +38,12 @@ def test_impossible_tables_are_refused(shards, slots):
         ShardTable.fill(shards, slots)
 
 
+def test_a_row_goes_to_the_slot_that_the_hash_of_its_key_names(spark):
+    placed = ShardTable.fill(NAMES, 101).place(spark.range(-50, 50), "id")
+    for key, slot in placed.select("id", "slot").collect():
+        assert slot == int.from_bytes(xxh64(str(key), seed=42).digest(), signed=True) % 101
+
+
 def test_rows_spread_evenly_without_a_shuffle(spark):
     placed = ShardTable.fill(NAMES[:10]).place(spark.range(50_000), "id")
     assert "Exchange hashpartitioning" not in final_plan(placed)

@@ -1,5 +1,7 @@
 import math
 import random
+import re
+from itertools import product
 
 import pytest
 
@@ -64,6 +66,26 @@ def test_a_learned_lexicon_finds_unseen_forms_and_ignores_bad_company(spark):
     assert kept == {n for n, _ in rows if n % 5}
 
 
+def test_two_thousand_toxic_terms_are_all_learned(spark):
+    terms = list(map("".join, product("bcdfghjkmnpqr", repeat=3)))[:2_000]
+    labels = spark.range(4_000).selectExpr("id AS doc_id", "1 AS toxic")
+    assert learn_lexicon(documents(spark, terms * 2), labels, Lexicon({})).weights.keys() == {*terms}
+
+
+def test_scores_match_a_search_for_one_term_at_a_time(spark):
+    def score(text: str) -> float:
+        load = 0.0
+        for term, weight in LEXICON.weights.items():
+            pattern = rf"\b{term.replace('*', r'\w*')}\b"
+            load += weight * len(re.findall(pattern, text.replace("pond scum", "pond")))
+        return 1 - math.exp(-load / math.sqrt(1 + len(text.split()) / 100))
+
+    generator, words = random.Random(1), "idiot idiots losers pond scum go away class a a a".split()
+    texts = [" ".join(generator.choices(words, k=length % 12)) for length in range(200)]
+    scores = by_key(with_toxicity(documents(spark, texts), LEXICON), "doc_id", "score")
+    assert scores == pytest.approx(dict(enumerate(map(score, texts))))
+
+
 def test_without_toxic_examples_nothing_is_learned(spark):
     for rows, labels in [(odd_rows(), [(0, 1), (5, 0)]), (odd_rows(), []), ([], [(1, 1)])]:
         marks = literal_rows(spark, labels, "doc_id long, toxic int")

@@ -48,6 +48,8 @@ def test_the_narrowest_entry_in_force_decides(spark):
         ("https://bad.example/ok/page", 2): blocked,
         ("https://m.bad.example//%6Fk/page", 3): (False, "bad.example/ok"),
         ("https://bad.example/okay/100%", 3): blocked,
+        ("https://bad.example/ok/../secret", 3): blocked,
+        ("https://bad.example/../x/y/%2E%2e/../ok", 3): (False, "bad.example/ok"),
         ("https://bad.example/" + "deep/" * 20_000, 3): blocked,
         ("https://notbad.example/bad.example", 3): unlisted,
         ("https://bad.example", None): unlisted,

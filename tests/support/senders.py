@@ -1,6 +1,7 @@
 """A stand-in for a search index: batches land as files in a folder."""
 
 import json
+from collections.abc import Callable
 from pathlib import Path
 from time import time_ns
 from uuid import uuid4
@@ -15,6 +16,24 @@ def file_sender(folder: Path) -> Sender:
     return send
 
 
+def answering_sender(folder: Path, status_of: Callable[[str], int | None]) -> Sender:
+    """Also responds with a status for each id. Without one for any, the connection breaks."""
+    record = file_sender(folder)
+
+    def send(batch: str) -> str:
+        record(batch)
+        items = [line for line in map(json.loads, batch.split("\n")[:-1]) if len(line) == 1]
+        for address in (address for item in items for address in item.values()):
+            address["status"] = status_of(address["_id"])
+            if address["status"] is None:
+                raise ConnectionError("no response")
+            if address["status"] == 400:
+                address["error"] = {"type": "bad_field", "reason": f"see {address['_id']}"}
+        return json.dumps({"items": items})
+
+    return send
+
+
 def received(folder: Path) -> list[list[dict]]:
     batches = [path.read_bytes().decode() for path in sorted(folder.iterdir())]
     assert all(batch.endswith("\n") for batch in batches)

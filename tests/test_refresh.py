@@ -71,7 +71,14 @@ def test_refreshes_build_with_the_options_of_the_stored_table(spark, tables, tmp
     commit_table(spark, source, tmp_path, since="2010-01-01", dashboard="Mine", **options)
 
     assert refresh.reattribute_commits(spark, source, tmp_path).isEmpty()
-    stored = refresh.refresh_commits(spark, source, tmp_path, since="2000-01-01")
+    stored = refresh.refresh_commits(spark, source, tmp_path, since="2012-01-01")
     assert by_key(stored, "id", "dashboard") == {1: "Mine"}
     with pytest.raises(ValueError, match="all_branches=False"):
         refresh.refresh_commits(spark, source, tmp_path, since="2015-01-01", all_branches=True)
+
+
+def test_a_refresh_from_an_earlier_date_extends_the_table_for_good(spark, tables, tmp_path):
+    source = tables(**community(scmlog=[commit(1), commit(2, author_date="2001-01-01")]))
+    commit_table(spark, source, tmp_path, since="2010-01-01")
+    assert refresh.refresh_commits(spark, source, tmp_path, since="2000-01-01").count() == 2
+    assert refresh.reattribute_commits(spark, source, tmp_path).isEmpty()

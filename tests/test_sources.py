@@ -126,6 +126,16 @@ def test_database_reads_are_split_and_lose_nothing(spark, database):
     assert source.optional_table("project_repositories") is None
 
 
+def test_an_outlying_and_a_very_frequent_id_leave_database_reads_even(spark, database):
+    key = "CASE WHEN id = 0 THEN 1e15 WHEN id % 3 = 0 THEN 7 ELSE id END"
+    rows = spark.range(1_200).selectExpr(f"bigint({key}) AS COMMIT_ID", "id AS FILE_ID")
+    rows.write.jdbc(database.url, "crawl.skewed")
+    read = JdbcSource(spark, database).read("skewed")
+    sizes = row_counts(read.selectExpr("spark_partition_id()"))
+    assert len(sizes) == database.connections and max(sizes.values()) <= 2 * 1_200 / len(sizes)
+    assert row_counts(read) == row_counts(rows)
+
+
 def test_a_database_that_cannot_be_reached_is_an_error(spark, database):
     unreachable = JdbcSource(spark, JdbcSettings("jdbc:derby:memory:nowhere", database.schema))
     with pytest.raises(Py4JJavaError):
