@@ -3,6 +3,7 @@
 The transport is the caller's: pass a ``Delivery`` whose sender posts one batch. Without one, a job
 is a dry run that still writes and checks every batch. The publishing jobs fail with the first batch
 that does, and return the documents as published. An upload keeps receipts instead, and is resumed.
+So is any publication whose delivery asks for ``receipts``.
 """
 
 from collections.abc import Mapping
@@ -34,10 +35,14 @@ def publish(
     delivery: Delivery,
 ) -> BulkLoad:
     """Write one table per document type as batches for ``index``, then send them."""
-    load = BulkLoad(spark, output_folder(spark, output, "bulk_load"))
-    load.write(tables, index, delivery)
-    load.send(delivery)
-    return load
+    upload = Upload(spark, output_folder(spark, output, "bulk_load"))
+    if delivery.receipts:
+        upload.begin(tables, index, delivery)
+        upload.run(delivery)
+    else:
+        upload.load.write(tables, index, delivery)
+        upload.load.send(delivery)
+    return upload.load
 
 
 def publish_commit_index(

@@ -29,8 +29,8 @@ _DELETE_START = '{"delete":{'
 _ADDRESS = "_index string, _type string, _id string"
 _LISTED_ADDRESS = "index_name string, doc_type string, doc_id string"
 
-# Delivers the text of one batch, on an executor. For `BulkLoad.send` it raises if any of it was
-# refused, and for an `Upload` it returns the text of the response.
+# Delivers the text of one batch, on an executor. If receipts are kept, it returns the text of the
+# response. Otherwise it raises if any of the batch was refused.
 Sender = Callable[[str], str | None]
 
 
@@ -92,12 +92,15 @@ class Delivery:
         typed: Whether actions name a ``_type``. Turn it off for a server that allows one type per
             index; each type then goes to the index ``<index>-<type>``.
         connections: The most tasks that may send at once. A cluster can easily swamp an index.
+        receipts: Whether to keep the index's answer for every document. A batch that fails then
+            stops no other, and only the unsettled documents are sent again.
     """
 
     sender: Sender = field(default_factory=dry_run_sender)
     batch_size: int = DEFAULT_BATCH_SIZE
     typed: bool = True
     connections: int | None = None
+    receipts: bool = False
 
     def __post_init__(self) -> None:
         if self.batch_size < 1 or (self.connections is not None and self.connections < 1):
@@ -175,6 +178,15 @@ class BulkLoad:
         actions = self.spark.read.json(folder, f"delete struct<{_ADDRESS}>", mode="FAILFAST")
         return actions.select("delete.*").toDF("index_name", "doc_type", "doc_id")
 
+    def actions(self) -> DataFrame:
+        """The address and ``action``, ``index`` or ``delete``, of everything in the batches."""
+        if not (folders := list(self.batch_folders().values())):
+            return literal_rows(self.spark, [], f"{_LISTED_ADDRESS}, action string")
+        lines, line = self.spark.read.text(folders, recursiveFileLookup=True), F.col("value")
+        listed = lines.where(line.startswith(_ACTION_START) | line.startswith(_DELETE_START))
+        parsed = listed.select(F.explode(F.from_json(line, f"map<string, struct<{_ADDRESS}>>")))
+        return parsed.select("value.*", "key").toDF("index_name", "doc_type", "doc_id", "action")
+
     def batch_folders(self) -> dict[str, str]:
         _, manifest = self.folder.current()
         return {doc_type: self.folder / f"{place}/batches" for doc_type, place in manifest.items()}

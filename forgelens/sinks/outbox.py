@@ -3,25 +3,34 @@
 A job notes the addresses of such documents in the store's table ``outbox``, in the same step that
 changes them. A delivery sends each as it then stands, or a delete action if it is gone, and strikes
 it off only afterwards. So what a failed delivery owed is sent by the next one.
+
+A delivery with ``receipts`` hands its debts over to an ``Upload`` instead, which no answer stops.
+What that leaves unsettled returns to the outbox, and what the index refuses goes to the store's
+table ``refused``, until a later version of it is accepted.
 """
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators.frames import stack
 from forgelens.operators.joins import lookup
 from forgelens.sinks.bulk import BulkLoad, Delivery
 from forgelens.sinks.documents import DOCUMENT_TYPES
-from forgelens.sinks.store import TableStore, Update
-from forgelens.workspace import output_folder
+from forgelens.sinks.receipts import Upload
+from forgelens.sinks.store import Snapshot, TableStore, Update
+from forgelens.workspace import Intermediate, output_folder, scratch_tables
 
-OUTBOX = "outbox"
+OUTBOX, REFUSED = "outbox", "refused"
 ADDRESS = ["target", "doc_type", "doc_id"]
 
+_ADDRESS_SCHEMA = "target string, doc_type string, doc_id long"
+
 # The rows of each document type, every one with its ``target``.
 Documents = Mapping[str, DataFrame]
+# Some targets: a table with the column ``target``, or a condition on such a column.
+Targets = DataFrame | Column
 
 
 def addresses(documents: Documents) -> DataFrame:
@@ -41,34 +50,104 @@ def remember_departures(update: Update, before: Documents, after: Documents) ->
     return remember(update, addresses(before).join(addresses(after), ADDRESS, "anti"))
 
 
+def backlog(snapshot: Snapshot) -> DataFrame:
+    """The addresses that the next delivery owes."""
+    return snapshot.read_or_empty(OUTBOX, _ADDRESS_SCHEMA)
+
+
+def refused(snapshot: Snapshot) -> DataFrame:
+    """The addresses whose latest action was refused, with ``reason``, ``detail`` and ``text``."""
+    schema = f"{_ADDRESS_SCHEMA}, reason string, detail string, text string"
+    return snapshot.read_or_empty(REFUSED, schema)
+
+
 def deliver(
     store: TableStore,
-    targets: DataFrame,
+    targets: Targets,
     fresh: Documents,
     stored: Documents,
     output: str | None,
     delivery: Delivery,
 ) -> BulkLoad:
-    """Send a run's ``fresh`` documents, and all that the outbox owes to ``targets.target``.
+    """Send a run's ``fresh`` documents, and all that the outbox owes to the ``targets``.
 
-    Each address gets one action at most, so the batches may arrive in any order, or twice.
+    Each address gets one action at most, so the batches may arrive in any order, or twice. An
+    upload that was stopped is finished first, so nothing older arrives after something newer.
     """
-    documents, removed, owed = dict(fresh), None, None
-    if OUTBOX in (snapshot := store.snapshot()).tables:
-        owed = lookup(snapshot.read(OUTBOX), targets, "target", "semi")
-    if is_owing := owed is not None and not owed.isEmpty():
-        removed = owed.join(addresses(stored), ADDRESS, "anti")
-        unsent = owed.join(addresses(fresh), ADDRESS, "anti") if fresh else owed
-        for kind, rows in stored.items():
-            key = ["target", DOCUMENT_TYPES[kind].key]
-            wanted = unsent.where(F.col("doc_type") == kind).select("target", "doc_id").toDF(*key)
-            changed = rows.join(wanted, key, "semi")
-            documents[kind] = stack([fresh[kind], changed]) if kind in fresh else changed
-
-    load = BulkLoad(store.spark, output_folder(store.spark, output, "bulk_load"))
-    load.write(documents, F.col("target"), delivery, removed)
-    load.send(delivery)
-    if is_owing:
+    _finish_upload(store, delivery)
+    upload = Upload(store.spark, output_folder(store.spark, output, "bulk_load"))
+    with scratch_tables():
+        documents, removed = _due(store.snapshot(), targets, fresh, stored)
+        if keeps_receipts := delivery.receipts and bool(documents):
+            upload.begin(documents, F.col("target"), delivery, removed, superseding=True)
+        else:
+            upload.load.write(documents, F.col("target"), delivery, removed)
+            upload.load.send(delivery)
+    if keeps_receipts or removed is not None:
         with store.update() as update:
-            update.replace(OUTBOX, lookup(update.read(OUTBOX), targets, "target", "anti"), ADDRESS)
-    return load
+            if removed is not None:
+                update.replace(OUTBOX, _among(backlog(update), targets, "anti"), ADDRESS)
+            if keeps_receipts:
+                update.notes["upload"] = upload.load.folder.path
+        _finish_upload(store, delivery)
+    return upload.load
+
+
+def _among(owed: DataFrame, targets: Targets, how: str) -> DataFrame:
+    if isinstance(targets, Column):
+        return owed.where(targets if how == "semi" else ~targets)
+    return lookup(owed, targets, "target", how)
+
+
+def _due(
+    snapshot: Snapshot, targets: Targets, fresh: Documents, stored: Documents
+) -> tuple[Documents, DataFrame | None]:
+    """The documents to send and, if anything is owed, the addresses to delete.
+
+    The stored documents are only probed for the owed ones. If these are few, none is shuffled.
+    """
+    if OUTBOX not in snapshot.tables:
+        return fresh, None
+    counts = {kind: F.count_if(F.col("doc_type") == kind) for kind in DOCUMENT_TYPES}
+    owed = Intermediate(_among(backlog(snapshot), targets, "semi"), **counts)
+    if not any(owed.metrics.values()):
+        return fresh, None
+    unsent = owed.rows.join(addresses(fresh), ADDRESS, "anti") if fresh else owed.rows
+
+    def still_stored(kind: str) -> DataFrame:
+        if not owed.metrics[kind]:
+            return stored[kind].limit(0)
+        key = ["target", DOCUMENT_TYPES[kind].key]
+        wanted = unsent.where(F.col("doc_type") == kind).select("target", "doc_id").toDF(*key)
+        return stored[kind].join(wanted, key, "semi")
+
+    changed = {kind: still_stored(kind) for kind in stored}
+    both = {kind: stack([fresh[kind], changed[kind]]) for kind in fresh if kind in changed}
+    return {**fresh, **changed, **both}, unsent.join(addresses(changed), ADDRESS, "anti")
+
+
+def _finish_upload(store: TableStore, delivery: Delivery) -> None:
+    """Send the rest of the upload that the store has handed its debts to, and note the answers."""
+    if (folder := store.snapshot().notes.get("upload")) is None:
+        return
+    upload = Upload(store.spark, folder)
+    progress = upload.finish_run(delivery)
+    with store.update() as update:
+        del update.notes["upload"]
+        if progress.unsettled:
+            remember(update, _addressed(upload.unsettled()))
+        if progress.refused or REFUSED in update.tables:
+            accepted = _addressed(upload.receipts().where("answer = 'accepted'"))
+            mended = accepted.join(refused(update), ADDRESS, "semi")
+            refusals = _addressed(upload.quarantine(), "reason", "detail", "text")
+            update.upsert(REFUSED, refusals, ADDRESS, deleted=mended)
+
+
+def _addressed(receipts: DataFrame, *keep: str) -> DataFrame:
+    """An action without a type has it at the end of its index's name."""
+    return receipts.selectExpr(
+        "nvl2(doc_type, index_name, regexp_replace(index_name, '-[a-z]+$', '')) AS target",
+        "coalesce(doc_type, substring_index(index_name, '-', -1)) AS doc_type",
+        "bigint(doc_id) AS doc_id",
+        *keep,
+    )

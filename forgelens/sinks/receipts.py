@@ -56,11 +56,11 @@ class Progress:
 
 
 class Upload:
-    """A folder with the ``batches`` of the latest upload and its ``receipts``."""
+    """The folder of a ``BulkLoad``, with the ``receipts`` for its latest batches."""
 
     def __init__(self, spark: SparkSession, path: str, batches_per_step: int = BATCHES_PER_STEP):
         self.spark = spark
-        self.load = BulkLoad(spark, f"{path}/batches")
+        self.load = BulkLoad(spark, path)
         self._ledger = TableStore(spark, f"{path}/receipts")
         self._batches_per_step = batches_per_step
 
@@ -70,9 +70,13 @@ class Upload:
         index: str | Column,
         delivery: Delivery,
         removed: DataFrame | None = None,
+        superseding: bool = False,
     ) -> None:
-        """Write the batches of a new upload, like ``BulkLoad.write``. The last must be complete."""
-        if not self.progress().is_complete:
+        """Write the batches of a new upload, like ``BulkLoad.write``.
+
+        The last one must be complete, unless this one is ``superseding`` what it left unsettled.
+        """
+        if not (superseding or self.progress().is_complete):
             raise ValueError(f"the upload in {self.load.folder.path} has unsettled documents")
         self.load.write(tables, index, delivery, removed)
         with self._ledger.update() as update:
@@ -88,8 +92,12 @@ class Upload:
             raise ValueError(f"no upload was begun in {self.load.folder.path}")
         if notes["step"] == notes["steps"] and (unsettled := self.progress().unsettled):
             with self._ledger.update() as update:
-                self._open_run(update, [self._rebatch(update, delivery)], unsettled, delivery)
-            notes = update.notes
+                self._open_run(update, [self._rebatch(delivery)], unsettled, delivery)
+        return self.finish_run(delivery)
+
+    def finish_run(self, delivery: Delivery) -> Progress:
+        """Send the batches that the latest run hasn't got to, if there are any."""
+        notes = self._ledger.snapshot().notes
         for _ in range(notes["step"], notes["steps"]):
             self._step(delivery)
         progress = self.progress()
@@ -111,6 +119,11 @@ class Upload:
         """The receipts of the refused documents, with the ``text`` that was sent."""
         return self._ledger.read("quarantine")
 
+    def unsettled(self) -> DataFrame:
+        """The receipts, with the ``text``, of the documents that the latest run sent in vain."""
+        snapshot = self._ledger.snapshot()
+        return snapshot.read("unsettled", F.col("run") == snapshot.notes["run"])
+
     def outcomes(self) -> DataFrame:
         """Per document, its ``first_answer``, the latest as ``outcome``, and its ``attempts``."""
         return (
@@ -128,11 +141,10 @@ class Upload:
         steps = max(math.ceil(size / delivery.batch_size / self._batches_per_step), 1)
         update.notes.update(run=update.notes["run"] + 1, folders=folders, step=0, steps=steps)
 
-    def _rebatch(self, update: Update, delivery: Delivery) -> str:
+    def _rebatch(self, delivery: Delivery) -> str:
         folder = self._ledger.folder / self._ledger.folder.new_data_folder("batches")
-        left = update.read("unsettled", F.col("run") == update.notes["run"])
         kind = F.regexp_extract("batch", "=(.*)/", 1).alias("doc_type")
-        write_batches(left.select(kind, "text"), folder, delivery.batch_size)
+        write_batches(self.unsettled().select(kind, "text"), folder, delivery.batch_size)
         return folder
 
     def _step(self, delivery: Delivery) -> None:

@@ -89,6 +89,10 @@ class Snapshot:
         table = self._tables[name]
         return self._latest(table, table.loads, where).where(F.isnull(_DELETED)).drop(_DELETED)
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """A table that is only written once it has something to hold."""
+        return self.read(name) if name in self._tables else literal_rows(self.spark, [], schema)
+
     def _latest(
         self, table: _Table, loads: Sequence[_Load], where: Column | None = None
     ) -> DataFrame:

@@ -1,19 +1,25 @@
 import pytest
 
+from forgelens.jobs.mirror import MirroredTarget
 from forgelens.operators.frames import literal_rows
+from forgelens.sinks import outbox
 from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.receipts import Progress, Upload
-from tests.support.compare import by_key
+from forgelens.sinks.store import TableStore
+from tests.support.compare import by_key, row_counts
 from tests.support.senders import answering_sender, received, replay
 
 # Made up to look like the start of another action.
 TRICKY_NAME = 'é \r\n{"index":{"_id":"9"}}'
 
 
-def repos(spark, count: int) -> dict:
-    rows = [(number, TRICKY_NAME, None, None) for number in range(count)]
+def named(spark, names: dict):
     schema = "repo_id long, repo_name string, project_id long, project_name string"
-    return {"repo": literal_rows(spark, rows, schema).coalesce(1)}
+    return literal_rows(spark, [(*entry, None, None) for entry in names.items()], schema)
+
+
+def repos(spark, count: int) -> dict:
+    return {"repo": named(spark, dict.fromkeys(range(count), TRICKY_NAME)).coalesce(1)}
 
 
 def ids_in(inbox) -> list[int]:
@@ -81,3 +87,38 @@ def test_an_empty_upload_is_complete(spark, tmp_path):
     upload.begin(repos(spark, 0), "main", Delivery())
     assert upload.run(Delivery()).is_complete
     assert upload.outcomes().isEmpty()
+
+
+@pytest.mark.parametrize("typed", [True, False])
+def test_a_store_keeps_owing_what_is_unsettled_and_lists_what_was_refused(
+    spark, tmp_path, tmp_path_factory, typed
+):
+    def target(statuses: dict) -> MirroredTarget:
+        inboxes.append(inbox := tmp_path_factory.mktemp("inbox"))
+        sender = answering_sender(inbox, lambda doc_id: statuses.get(int(doc_id), 200))
+        return MirroredTarget(store, "a-b", delivery=Delivery(sender, 1, typed, receipts=True))
+
+    store, inboxes = TableStore(spark, tmp_path), []
+    names = {1: "fine", 2: "busy", 3: "lost", 4: "bad", 5: "bad"}
+    target({2: 429, 3: None, 4: 400, 5: 400}).load({"repo": named(spark, names)})
+    assert set(row_counts(outbox.backlog(store.snapshot()))) == {("a-b", "repo", n) for n in (2, 3)}
+
+    target({}).correct("repo", named(spark, {1: "fine", 2: "busy", 4: "mended", 5: "bad"}))
+    assert ids_in(inboxes[1]) == [2, 3, 4]
+    assert sorted(document["repo_id"] for document in replay(inboxes[1]).values()) == [2, 4]
+    assert by_key(outbox.refused(store.snapshot()), "doc_id", "reason") == {5: "bad_field"}
+    assert target({}).publish({}).written == {}
+
+
+def test_a_stopped_upload_is_finished_before_anything_newer_is_sent(
+    spark, tmp_path, tmp_path_factory, monkeypatch
+):
+    inbox = tmp_path_factory.mktemp("inbox")
+    delivery = Delivery(answering_sender(inbox, lambda _: 200), receipts=True)
+    target = MirroredTarget(TableStore(spark, tmp_path), "main", delivery=delivery)
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(Upload, "_step", lambda *_: 1 / 0)
+        target.load({"repo": named(spark, {1: "same", 2: "old"})})
+    target.correct("repo", named(spark, {1: "same", 2: "new"}))
+    assert ids_in(inbox) == [1, 2, 2]
+    assert sorted(document["repo_name"] for document in replay(inbox).values()) == ["new", "same"]
