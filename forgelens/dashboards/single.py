@@ -12,6 +12,7 @@ from forgelens.functions.text import TextRules
 from forgelens.functions.times import Moment, parse_moment
 from forgelens.jobs.indexes import publish
 from forgelens.jobs.mirror import MirroredTarget
+from forgelens.jobs.person_ids import numbering
 from forgelens.jobs.reports import commit_exports, review_exports
 from forgelens.plans import commits
 from forgelens.plans.repos import dashboard_repos, with_repo
@@ -45,6 +46,7 @@ class Dashboard:
             The index is sent a delete action for each document that doesn't come back.
         text_rules: ``loose`` ignores case and trailing spaces in branch names, repository types and
             URIs, hashes, review numbers and changes. By default the sources' own rules apply.
+        person_ids: A folder for a dictionary by which exported persons keep their ids for good.
     """
 
     name: str = DEFAULT_DASHBOARD
@@ -60,6 +62,7 @@ class Dashboard:
     date_format: str = "epoch"
     delete_old: bool = False
     text_rules: TextRules | str | None = None
+    person_ids: str | None = None
 
     def __post_init__(self) -> None:
         if not (self.name and self.target):
@@ -169,7 +172,7 @@ def _commit_family(source: Source, dashboard: Dashboard, keep: _Keep) -> _Family
         source.spark,
         lambda: keep("commit", wide),
         lambda: keep("repo", dashboard_repos(source, dashboard.name)),
-        lambda: star and commits.number_persons(star.authors),
+        lambda: star and numbering(source.spark, dashboard.person_ids)(star.authors),
     )
     exports = star and commit_exports(kept, persons, commits.with_unknown_org(star.orgs), repos)
     return _Family({"commit": kept, "repo": repos}, exports or {})

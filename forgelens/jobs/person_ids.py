@@ -4,12 +4,14 @@ A plain export numbers its persons afresh, so one newcomer invalidates all packe
 browser or an archive still holds. Here the numbers come from a stored dictionary that only grows.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.jobs.reports import export_commit_report
-from forgelens.operators.frames import literal_rows
 from forgelens.operators.joins import lookup
 from forgelens.operators.ordered import SortedRows
+from forgelens.plans.commits import number_persons
 from forgelens.sinks.exports import Report
 from forgelens.sinks.store import Snapshot, TableStore
 from forgelens.sources import SourceLike, open_source
@@ -37,11 +39,12 @@ class PersonIds:
     def exports(self, run: int) -> str:
         return f"{self.path}/exports/run-{run:d}"
 
-    def number(self, persons: DataFrame) -> DataFrame:
+    def number(self, persons: DataFrame, per_dashboard: bool = False) -> DataFrame:
         """Profiles with their ``id``. Newcomers get the next ones, without gaps, by ``uuid``.
 
         The new entries are published before this returns, so no export can show an id that a stop
-        would take back. Only they are sorted and written, however large the dictionary is.
+        would take back. Only they are sorted and written, however large the dictionary is. Someone
+        who is listed ``per_dashboard`` has the same id in each.
         """
         with self._store.update() as update:
             size, run = update.notes.get("size", 0), update.notes.get("runs", 0) + 1
@@ -50,7 +53,8 @@ class PersonIds:
             entries = placed.selectExpr("uuid", f"{size:d} + place AS id", f"{run:d} AS first_run")
             update.append("ids", entries)
             update.notes["size"] = size + update.written["ids"]
-        return persons.join(update.read("ids"), "uuid").select("uuid", "name", "bot", "id")
+        columns = ["uuid", "name", "bot", "id", *(["dashboard"] if per_dashboard else [])]
+        return lookup(persons, update.read("ids"), "uuid").select(*columns)
 
     def record_merges(self, merges: DataFrame) -> None:
         """Note the ``successor`` of each replaced ``uuid``, which is not itself among them.
@@ -87,6 +91,11 @@ class PersonIds:
         return rows.fillna(0)
 
 
+def numbering(spark: SparkSession, path: str | None) -> Callable[..., DataFrame]:
+    """How an export numbers its persons: by the dictionary in this folder, or else afresh."""
+    return PersonIds(spark, path).number if path else number_persons
+
+
 def export_with_stable_ids(
     spark: SparkSession,
     source: SourceLike,
@@ -113,6 +122,4 @@ def export_with_stable_ids(
 
 
 def _read(snapshot: Snapshot, table: str) -> DataFrame:
-    if table in snapshot.tables:
-        return snapshot.read(table)
-    return literal_rows(snapshot.spark, [], _SCHEMAS[table])
+    return snapshot.read_or_empty(table, _SCHEMAS[table])

@@ -1,5 +1,6 @@
 import pytest
 
+from forgelens.dashboards.single import Dashboard, run_dashboard
 from forgelens.jobs.identities import merge_identities
 from forgelens.jobs.person_ids import PersonIds, export_with_stable_ids
 from forgelens.operators.frames import literal_rows
@@ -32,8 +33,18 @@ def test_newcomers_merges_and_a_stop_renumber_nobody(spark, tables, tmp_path, mo
 
 def test_an_id_follows_a_chain_of_merges(spark, tmp_path):
     ids = PersonIds(spark, tmp_path)
-    persons = literal_rows(spark, [(u, None, 0) for u in "dcba"], "uuid string, name string, bot long")
+    profiles = [(uuid, None, 0) for uuid in "dcba"]
+    persons = literal_rows(spark, profiles, "uuid string, name string, bot long")
     for merges in ([("c", "b")], [("b", "a"), ("d", "stranger")]):
         ids.number(persons)
         ids.record_merges(literal_rows(spark, merges, "uuid string, successor string"))
     assert by_key(ids.entries(), "id", "current_id") == {0: 0, 1: 0, 2: 0, 3: 3}
+
+
+def test_a_dashboard_takes_its_ids_from_a_dictionary(spark, tables, tmp_path):
+    veteran = literal_rows(spark, [("p4", None, 0)], "uuid string, name string, bot long")
+    PersonIds(spark, ids := tmp_path / "ids").number(veteran)
+    source = tables(**community(scmlog=[commit(1), commit(4, author_id=4)]))
+    run_dashboard(spark, Dashboard(commits=source, exports=tmp_path / "www", person_ids=ids))
+    exported = Report(spark, tmp_path / "www").read("scm-commits")
+    assert by_key(exported, "id", "author") == {4: 0, 1: 1}
