@@ -7,7 +7,7 @@ source is scanned once however many share it, and separate sources are pooled. E
 
 import logging
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,14 +22,15 @@ from forgelens.operators.joins import lookup
 from forgelens.plans.commits import wide_commits
 from forgelens.plans.repos import dashboard_repos
 from forgelens.plans.reviews import complete_events, reviews
-from forgelens.plans.scope import PerCommunity, tag_dashboard
+from forgelens.plans.scope import PerCommunity, tag_dashboard, with_target
 from forgelens.session import together
 from forgelens.sinks import outbox
 from forgelens.sinks.documents import DOCUMENT_TYPES
 from forgelens.sinks.store import Snapshot, TableStore, Update, job_store
 from forgelens.sinks.targets import list_documents, load_documents
 from forgelens.sources import MissingTable, Source, SourceLike, open_source
-from forgelens.sources.pool import PooledSource, with_local_keys
+from forgelens.sources.keys import with_local_keys
+from forgelens.sources.pool import PooledSource
 from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
 
 log = logging.getLogger(__name__)
@@ -69,9 +70,12 @@ class Family:
         return True
 
     def of(
-        self, communities: Sequence[Community], text_rules: TextRules | str | None = None
+        self,
+        communities: Sequence[Community],
+        text_rules: TextRules | str | None = None,
+        origins: Mapping[str, int] | None = None,
     ) -> "Part | None":
-        """This family of all these dashboards, if any has it.
+        """This family of all these dashboards, if any has it. ``origins`` is for a pool.
 
         Names that differ only in case share their targets. That is safe within one source, whose
         ids are unique, since every document also names its dashboard. Across sources it is refused.
@@ -89,7 +93,7 @@ class Family:
             return None
         if len(members) > 1 and None in names:
             raise ValueError("dashboards from several sources could share targets: name them")
-        source = PooledSource(members) if len(members) > 1 else next(iter(members))
+        source = PooledSource(members, origins) if len(members) > 1 else next(iter(members))
         scope = PerCommunity(None if None in names else names)
         return Part(self, source.comparing(text_rules), scope)
 
@@ -109,7 +113,7 @@ class Part:
     def rows(self, plan: Callable[..., DataFrame]) -> DataFrame:
         """A plan's rows, each with its ``dashboard`` and ``target``."""
         rows = with_local_keys(plan(self.source, dashboard=self.scope))
-        return rows.withColumn("target", F.expr(f"lower(dashboard) || '-{self.family.suffix}'"))
+        return with_target(rows, self.family.suffix)
 
     @property
     def dashboards(self) -> DataFrame:
@@ -158,6 +162,11 @@ def find_communities(source: Source, names: Iterable[str] | None = None) -> list
     return [Community(name, **dict.fromkeys(settings, source)) for name, settings in sorted(found)]
 
 
+def check_names(communities: Sequence[Community]) -> None:
+    if len({community.name for community in communities}) < len(communities):
+        raise ValueError("dashboard names must be unique")
+
+
 def choose(
     communities: Sequence[Community], names: Iterable[str], delete_old: bool
 ) -> tuple[list[Community], list[str]]:
@@ -190,8 +199,7 @@ def build_dashboards(
     incomplete targets. Documents are upserted by id, so none is stored twice. ``on_stored`` is told
     each document type as soon as it is durable.
     """
-    if len({community.name for community in communities}) < len(communities):
-        raise ValueError("dashboard names must be unique")
+    check_names(communities)
     parts = [part for family in (COMMITS, REVIEWS) if (part := family.of(communities, text_rules))]
     build = _Build(store, communities, parts, since, delete_old, on_stored)
     resumed = {}

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.jobs.refresh import differences
+from forgelens.operators.comparison import differences
 from forgelens.operators.frames import literal_rows
 from forgelens.session import concurrently
 from forgelens.sinks import outbox

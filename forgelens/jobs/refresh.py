@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import Moment, parse_moment
+from forgelens.operators.comparison import differences
 from forgelens.operators.frames import literal_rows
 from forgelens.operators.ranges import Ranges
 from forgelens.plans.commits import commit_log, restricted, wide_commits
@@ -32,16 +33,6 @@ _DEFAULT_OPTIONS = {
 }
 
 
-def differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The keys whose rows differ, with both rows as the structs ``old`` and ``new``.
-
-    A struct is null on the side that lacks the key. Inside a row, null equals null.
-    """
-    before = old.select(key, F.struct(*new.columns).alias("old"))
-    after = new.select(key, F.struct(*new.columns).alias("new"))
-    return before.join(after, key, "full").where("old IS DISTINCT FROM new")
-
-
 def refresh_commits(
     spark: SparkSession,
     source: SourceLike,

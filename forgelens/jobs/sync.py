@@ -1,59 +1,28 @@
 """Keep stored tables equal to a full rebuild, at the cost of a scan and of what really changed.
 
-Nobody has to say what changed, or since when. Beside its tables, a sync stores digests of the
-source (``sinks.digests``), from which the next one learns the added, edited and deleted rows of any
-age. It follows these through the joins of the plan, runs that very plan on the rows that they
-reach, and writes the differences.
+Nobody has to say what changed, or since when (``incremental``). The first sync builds everything.
+One that stops leaves the old tables, and a rerun finishes it.
 
-Tables and digests are published in one step, so a sync that stops leaves the old ones, and a rerun
-finishes it. The first sync builds everything, and so does one that finds the tables changed by
-another job. The source must not change while a sync is running.
+With a ``delivery``, the dashboard's search index follows too: the first time it is sent every
+document, and from then on the changed ones and the removals. A later sync without a delivery leaves
+its changes for the next one that has one.
 """
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.functions.times import ColumnLike, moment
-from forgelens.jobs.refresh import commit_options, differences
-from forgelens.jobs.tables import store_events
+from forgelens.incremental.commits import SyncedCommits
+from forgelens.incremental.family import SyncReport, deliver_changes
+from forgelens.incremental.reviews import SyncedReviews, stored_events
+from forgelens.jobs.refresh import commit_options
+from forgelens.operators.comparison import outcomes
 from forgelens.operators.frames import stack
-from forgelens.operators.joins import lookup, referring
-from forgelens.operators.nulls import with_missing
-from forgelens.operators.ranges import Ranges
-from forgelens.plans import identity, reviews
-from forgelens.plans.commits import restricted, wide_commits
-from forgelens.plans.repos import repos
-from forgelens.plans.scope import DEFAULT_DASHBOARD
-from forgelens.session import together
-from forgelens.sinks.digests import Changes, DigestTree, digest, row_hash, watch
-from forgelens.sinks.store import Snapshot, TableStore, Update
-from forgelens.sources import Source, SourceLike, open_source
+from forgelens.plans.reviews import retrieval_time
+from forgelens.plans.scope import DEFAULT_DASHBOARD, PerCommunity
+from forgelens.sinks.bulk import Delivery
+from forgelens.sinks.store import TableStore
+from forgelens.sources import SourceLike, open_source
 from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
-from forgelens.workspace import Intermediate, materialize, scratch_tables
-
-log = logging.getLogger(__name__)
-
-_COMMIT_TREE = DigestTree("commit_digests", large=("log", "files"))
-_REVIEW_TREE = DigestTree("review_digests", large=("changes",))
-
-
-@dataclass(frozen=True)
-class SyncReport:
-    """What a sync found and did.
-
-    Attributes:
-        changed: The numbers of changed keys in the source, by kind. ``None`` after a full build.
-        recomputed: How many hashes, review numbers or events these could have affected.
-        written: The rows inserted, updated or deleted, by table.
-    """
-
-    changed: dict[str, int] | None
-    recomputed: dict[str, int] = field(default_factory=dict)
-    written: dict[str, int] = field(default_factory=dict)
 
 
 def last_sync(store: TableStore, table: str) -> SyncReport:
@@ -69,236 +38,79 @@ def sync_commits(
     all_branches: bool | None = None,
     keep_unaffiliated: bool | None = None,
     dashboard: str | None = None,
+    delivery: Delivery | None = None,
+    batches: str | None = None,
 ) -> DataFrame:
     """Make the stored ``commits`` equal a rebuild from a new crawl, redoing only affected hashes.
 
-    A hash is affected by its copies in the log, their files, line counts and branches, and their
-    authors, employers and repositories. All its copies compete again, so if the chosen one has
-    gone, the next takes over. Returns every commit stored before or after, with its ``outcome``:
-    ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
+    Late, edited and deleted commits of any age are found, and so are corrections of persons,
+    employers, projects and branches. Returns every commit stored before or after, with its
+    ``outcome``: ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
     """
     source, store = open_source(spark, source).require(*COMMIT_TABLES), TableStore(spark, stored)
-    with store.update(_COMMIT_TREE.clusters | {"commits": "id"}) as update:
+    with store.update(SyncedCommits.clusters) as update:
         options = commit_options(update, all_branches, keep_unaffiliated, dashboard)
         before = update.read("commits") if "commits" in update.tables else None
-        _sync(
-            update,
-            ["commits"],
-            options | {"text_rules": source.text_rules},
-            _COMMIT_TREE,
-            _commit_subjects(source),
-            build=lambda: update.replace("commits", wide_commits(source, **options), key="id"),
-            repair=lambda changes: _repair_commits(update, source, options, changes),
-        )
-    return _outcomes(before, update.read("commits")).select("row.*", "outcome")
+        family = SyncedCommits(source, **options)
+        family.sync(update, indexed=delivery is not None)
+    if delivery:
+        deliver_changes(store, [family], batches, delivery)
+    return outcomes(before, update.read("commits"), "id").select("row.*", "outcome")
 
 
 def sync_review_events(
-    spark: SparkSession, source: SourceLike, stored: str, *, dashboard: str = DEFAULT_DASHBOARD
+    spark: SparkSession,
+    source: SourceLike,
+    stored: str,
+    *,
+    dashboard: str = DEFAULT_DASHBOARD,
+    delivery: Delivery | None = None,
+    batches: str | None = None,
 ) -> DataFrame:
     """Make the stored ``reviews``, ``review_events`` and ``rejected_events`` equal a rebuild.
 
-    An old event follows its actor and its review, which also ages with the retrieval time, and may
-    thus become complete or cease to be. The events of a review are redone only if the part of it
-    that they show has changed. Returns every event stored before or after, with its ``outcome`` and
-    its ``old_place`` and ``new_place``: ``events``, ``rejects`` or null.
+    An old event follows its actor, its review and the retrieval time, and may thus become complete
+    or cease to be. Returns every event stored before or after, with its ``outcome`` and its
+    ``old_place`` and ``new_place``: ``events``, ``rejects`` or null.
     """
     source, store = open_source(spark, source).require(*REVIEW_TABLES), TableStore(spark, stored)
-    retrieved_on = reviews.retrieval_time(source).selectExpr("string(retrieved_on)").first()[0]
-
-    with store.update(_REVIEW_TREE.clusters) as update:
-
-        def build() -> None:
-            built = update.replace("reviews", reviews.reviews(source, dashboard), key="id")
-            store_events(update, reviews.all_events(source, built, dashboard))
-
-        def repair(changes: Changes) -> dict[str, int]:
-            numbers, shown = _repair_reviews(update, source, dashboard, changes)
-            events = _repair_events(update, source, dashboard, changes, shown)
-            return {"reviews": numbers, "events": events}
-
-        before = _stored_events(update) if "review_events" in update.tables else None
-        _sync(
-            update,
-            ["review_events", "rejected_events", "reviews"],
-            {"dashboard": dashboard, "text_rules": source.text_rules},
-            _REVIEW_TREE,
-            _review_subjects(source),
-            build,
-            repair,
-        )
+    retrieved_on = retrieval_time(source).selectExpr("string(retrieved_on)").first()[0]
+    with store.update(SyncedReviews.clusters) as update:
+        before = stored_events(update) if "review_events" in update.tables else None
+        family = SyncedReviews(source, dashboard)
+        family.sync(update, indexed=delivery is not None)
         update.notes["retrieved_on"] = retrieved_on and retrieved_on.replace(" ", "T")
+    if delivery:
+        deliver_changes(store, [family], batches, delivery)
 
     def place(side: str) -> Column:
         missing = F.col(f"{side}.missing")
         return F.when(missing == "", "events").when(missing != "", "rejects").alias(f"{side}_place")
 
-    compared = _outcomes(before, _stored_events(update))
+    compared = outcomes(before, stored_events(update), "id")
     return compared.select("row.*", place("old"), place("new"), "outcome").drop("missing")
 
 
-def _sync(
-    update: Update,
-    tables: Sequence[str],
-    options: dict,
-    tree: DigestTree,
-    subjects: Mapping[str, DataFrame],
-    build: Callable[[], object],
-    repair: Callable[[Changes], dict[str, int]],
-) -> None:
-    """Repair the tables if the stored digests still stand for them, and else build them."""
-
-    def basis() -> dict:
-        return {"options": options, "files": {table: update.stamp(table) for table in tables}}
-
-    records, changed, recomputed = update.notes.setdefault("syncs", {}), None, {}
-    with scratch_tables():
-        if records.get(tables[0], {}).get("basis") == basis():
-            changes = tree.advance(update, subjects)
-            if any((changed := changes.counts).values()):
-                recomputed = repair(changes)
-        else:
-            together(update.spark, build, lambda: tree.plant(update, subjects))
-    report = SyncReport(changed, recomputed, {name: update.written.get(name, 0) for name in tables})
-    records[tables[0]] = {"basis": basis(), "report": asdict(report)}
-    log.info("synced %s: %s", tables[0], report)
-
-
-def _commit_subjects(source: Source) -> dict[str, DataFrame]:
-    """Persons and projects are watched as commits see them, under the account or repository."""
-    periods = identity.employments(source)
-    careers = periods.groupBy("uuid").agg(digest(row_hash(periods)).alias("career"))
-    authors = identity.account_profiles(source, "author_id", "inner")
-    files = source.table("actions").select("commit_id", "branch_id"), source.table("commits_lines")
-    return {
-        "log": watch(source.table("scmlog"), "id", link="rev"),
-        "files": stack(watch(rows, "commit_id") for rows in files),
-        "authors": watch(lookup(authors, careers, "uuid", "left"), "author_id"),
-        "repositories": watch(repos(source), "repo_id"),
-        "branches": watch(source.table("branches"), "id"),
-    }
+def crawl_changes(spark: SparkSession, source: SourceLike, stored: str) -> DataFrame:
+    """List what a new crawl has added, edited or deleted since the last sync, and change nothing.
 
+    A sync passes deletions on, so this is how to tell a broken crawl beforehand. Each ``change``
+    has a ``key``, the id in the source of what its ``subject`` is about:
 
-def _repair_commits(
-    update: Update, source: Source, options: dict, changes: Changes
-) -> dict[str, int]:
-    history = source.table("scmlog")
-    rebranched = referring(source.table("actions"), branch_id=changes.keys("branches"))
-    reached = referring(
-        history,
-        id=changes.keys("files").union(rebranched.select("commit_id")),
-        author_id=changes.keys("authors"),
-        repository_id=changes.keys("repositories"),
-    )
-    hashes = _Groups(source, reached.select("rev").union(changes.links("log")))
-    copies = materialize(hashes.members(history, "rev"))
-    ids = Ranges.covering(copies.select("id").union(changes.keys("log")), "id")
-    earlier = hashes.members(update.read("commits", ids.hold("id")), "hash")
-    _apply(update, "commits", earlier, wide_commits(restricted(source, copies, ids), **options))
-    return {"hashes": hashes.count}
-
-
-def _review_subjects(source: Source) -> dict[str, DataFrame]:
-    retrieval = reviews.retrieval_time(source).withColumn("id", F.lit(0).cast("long"))
-    return {
-        "changes": watch(source.table("review_changes"), "id", link="issue_id"),
-        "issues": watch(source.table("issues"), "id", link="issue"),
-        "accounts": watch(identity.account_profiles(source, "changed_by", "left"), "changed_by"),
-        "trackers": watch(source.table("trackers").select("id"), "id"),
-        "retrieval": watch(retrieval, "id"),
-    }
-
-
-def _repair_reviews(
-    update: Update, source: Source, dashboard: str, changes: Changes
-) -> tuple[int, DataFrame]:
-    """Returns how many review numbers were redone, and those whose events now show other values."""
-    issues, earlier = source.table("issues"), update.read("reviews")
-    reached = referring(
-        issues,
-        id=changes.links("changes").selectExpr("bigint(link)"),
-        submitted_by=changes.keys("accounts"),
-        tracker_id=changes.keys("trackers"),
-    )
-    reached = reached.select("issue").union(changes.links("issues"))
-    if changes.counts["retrieval"]:
-        until = update.notes["retrieved_on"]
-        was_open = F.col("closed").eqNullSafe(until and moment(until))
-        reached = reached.union(earlier.where(was_open).select("review"))
-    numbers = _Groups(source, reached)
-    copies = materialize(numbers.members(issues, "issue"))
-    histories = referring(source.table("review_changes"), issue_id=copies.select("id"))
-    redone = reviews.reviews(source.with_tables(issues=copies, review_changes=histories), dashboard)
-    delta = _apply(update, "reviews", numbers.members(earlier, "review"), redone)
-
-    def context(side: str) -> Column:
-        return F.struct(*(f"{side}.{name}" for name in ("review", *reviews.CONTEXT_COLUMNS)))
-
-    shown = delta.where(context("old") != context("new"))
-    return numbers.count, shown.selectExpr("explode(array(old.review, new.review))")
-
-
-def _repair_events(
-    update: Update, source: Source, dashboard: str, changes: Changes, numbers: DataFrame
-) -> int:
-    issues = source.table("issues")
-    shifted = referring(issues, issue=numbers).select("id").union(changes.moved_keys("issues"))
-    reached = referring(
-        source.table("review_changes"),
-        id=changes.keys("changes"),
-        issue_id=materialize(shifted),
-        changed_by=changes.keys("accounts"),
-    )
-    reached = Intermediate(reached, events=F.count("*"))
-    affected = source.with_tables(
-        review_changes=reached.rows, issues=referring(issues, id=reached.rows.select("issue_id"))
-    )
-    redone = with_missing(reviews.all_events(affected, update.read("reviews"), dashboard))
-    ids = reached.rows.select("id").union(changes.keys("changes"))
-    delta = materialize(differences(referring(_stored_events(update), id=ids), redone, "id"))
-    for table, test in {"review_events": "= ''", "rejected_events": "!= ''"}.items():
-        arriving = delta.where(f"new.missing {test}").select("new.*")
-        leaving = delta.where(f"old.missing {test} AND (new.missing {test}) IS NOT TRUE")
-        update.upsert(table, arriving.select(*update.read(table).columns), "id", deleted=leaving)
-    return reached.metrics["events"]
-
-
-class _Groups:
-    """Some hashes or review numbers, told apart by the source's rules. Null is one of its own."""
-
-    def __init__(self, source: Source, texts: DataFrame):
-        self._rules = source.text_rules
-        stored = Intermediate(texts.select(self._group(texts[0])).distinct(), groups=F.count("*"))
-        self._groups, self.count = stored.rows, stored.metrics["groups"]
-
-    def members(self, rows: DataFrame, text: str) -> DataFrame:
-        grouped = rows.select("*", self._group(text))
-        return lookup(grouped, self._groups, "_group", "semi").drop("_group")
-
-    def _group(self, text: ColumnLike) -> Column:
-        return F.coalesce(F.concat(F.lit("="), self._rules.key(text)), F.lit("")).alias("_group")
-
-
-def _apply(update: Update, table: str, earlier: DataFrame, redone: DataFrame) -> DataFrame:
-    """Put ``redone`` in the place of the ``earlier`` rows, and return their ``differences``."""
-    delta = materialize(differences(earlier, redone, "id"))
-    present = delta.where("new IS NOT NULL").select("new.*")
-    update.upsert(table, present, key="id", deleted=delta.where("new IS NULL"))
-    return delta
-
-
-def _stored_events(snapshot: Snapshot) -> DataFrame:
-    complete = snapshot.read("review_events").withColumn("missing", F.lit(""))
-    return stack([complete, snapshot.read("rejected_events")])
-
-
-def _outcomes(before: DataFrame | None, after: DataFrame) -> DataFrame:
-    """Per id, the structs ``old`` and ``new``, the later one as ``row``, and the ``outcome``."""
-    old = (before or after.limit(0)).select("id", F.struct(*after.columns).alias("old"))
-    return old.join(after.select("id", F.struct("*").alias("new")), "id", "full").selectExpr(
-        "old",
-        "new",
-        "coalesce(new, old) AS row",
-        """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
-                WHEN old <=> new THEN 'unchanged' ELSE 'updated' END AS outcome""",
-    )
+    * a commit, for its row in the ``log`` and for its ``files``, branches and line counts;
+    * an account, for its owner's profile or employers: ``authors`` and review ``accounts``;
+    * a repository with its project, for ``repositories``, and a branch, for ``branches``;
+    * a review event, for ``changes``;
+    * an issue, for its number or tracker in ``numbers``, and for all else in ``issues``;
+    * a tracker, for ``trackers`` and for the ``retrieval`` time that applies to it.
+    """
+    source, snapshot, found = open_source(spark, source), TableStore(spark, stored).snapshot(), []
+    for kind in (SyncedCommits, SyncedReviews):
+        basis = kind.record(snapshot).get("basis")
+        if basis and not basis["pooled"]:
+            rules, scope = basis["text_rules"], basis["dashboard"] or PerCommunity()
+            subjects = kind(source.comparing(rules), scope).subjects()
+            found.append(kind.tree.compare(snapshot, subjects).listed())
+    if not found:
+        raise ValueError(f"nothing in {stored} was synced from a single source")
+    return stack(found)

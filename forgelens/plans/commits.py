@@ -23,6 +23,7 @@ from forgelens.plans.repos import with_repo
 from forgelens.plans.scope import DEFAULT_DASHBOARD, PerCommunity, Scope, tag_dashboard
 from forgelens.session import together
 from forgelens.sources import Source
+from forgelens.sources.keys import local_name
 from forgelens.sources.schemas import ATTRIBUTION_TABLES, COMMIT_TABLES
 from forgelens.workspace import materialize
 
@@ -69,11 +70,11 @@ def restricted(source: Source, log: DataFrame, ids: Ranges) -> Source:
     these very commits are aggregated. A small part of the log thus costs a small part of the work.
     """
     wanted = log.selectExpr("id AS commit_id")
-    actions = source.table("actions").where(ids.hold("commit_id"))
+    is_near = ids.hold(local_name(wanted, "commit_id"))
     return source.with_tables(
         scmlog=log,
-        actions=lookup(actions, wanted, "commit_id", "semi"),
-        commits_lines=source.table("commits_lines").where(ids.hold("commit_id")),
+        actions=lookup(source.table("actions").where(is_near), wanted, "commit_id", "semi"),
+        commits_lines=source.table("commits_lines").where(is_near),
     )
 
 
@@ -257,6 +258,7 @@ def commit_star(
     """Commits, authors and organizations from one scan of the log and one of the actions.
 
     The three take different views of branches and dates, so the log is stored with a flag for each.
+    Rows before ``since`` count only for their employers, and are stored without their texts.
     """
     source.require(*ATTRIBUTION_TABLES)
     flags = (
@@ -268,8 +270,11 @@ def commit_star(
             _lowest_branch(source, all_branches),
         )
     )
-    log = materialize(_described(commit_log(source), source, dashboard).join(flags, "id"))
-    recent = log if since is None else log.where(F.col("author_date") >= moment(since))
+    is_recent = F.lit(True) if since is None else F.col("author_date") >= moment(since)
+    texts = {name: F.when(is_recent, F.col(name)) for name in ("message", "hash")}
+    described = _described(commit_log(source), source, dashboard).withColumns(texts)
+    log = materialize(described.join(flags, "id"))
+    recent = log.where(is_recent)
     landed = recent.where("wanted").drop("on_record", "wanted")
     authored = recent if all_branches else landed
     return CommitStar(

@@ -13,6 +13,7 @@ from forgelens.functions.changes import (
 )
 from forgelens.functions.text import TextRules
 from forgelens.functions.times import days_between
+from forgelens.operators.frames import stack
 from forgelens.operators.joins import lookup
 from forgelens.operators.nulls import complete_rows
 from forgelens.operators.ranking import first_per
@@ -79,6 +80,15 @@ def retrieval_time(source: Source) -> DataFrame:
     return source.table("trackers").agg(F.max("retrieved_on").alias("retrieved_on"))
 
 
+def dashboard_trackers(source: Source, dashboard: Scope) -> DataFrame:
+    """The trackers of each dashboard, all with the latest retrieval time among them."""
+    trackers = _tagged_trackers(source, dashboard)
+    if not isinstance(dashboard, PerCommunity):
+        return trackers.withColumn("retrieved_on", retrieval_time(source).scalar())
+    latest = trackers.groupBy("dashboard").agg(F.max("retrieved_on").alias("retrieved_on"))
+    return lookup(trackers.drop("retrieved_on"), latest, "dashboard")
+
+
 def unique_reviews(
     source: Source, dashboard: Scope = DEFAULT_DASHBOARD, *, profiles: bool = True
 ) -> DataFrame:
@@ -91,7 +101,7 @@ def unique_reviews(
         submitters = account_profiles(source, "submitted_by", "left")
     else:
         submitters = account_owners(source, "submitted_by")
-    tracked = lookup(source.table("issues"), _trackers(source, dashboard), "tracker_id")
+    tracked = lookup(source.table("issues"), dashboard_trackers(source, dashboard), "tracker_id")
     submitted = lookup(tracked, submitters, "submitted_by")
     number = source.text_rules.key("issue")
     return first_per(submitted, [number, "dashboard"], ["id"]).withColumnsRenamed(
@@ -123,7 +133,8 @@ def reviews(
     """The review table: submitter, opening and closing times, days open and patchset count."""
     source.require("issues", "review_changes", "trackers", "people_uidentities")
     submitted = unique_reviews(source, dashboard, profiles=profiles)
-    return with_lifecycle(submitted, lifecycles(source.table("review_changes"), source.text_rules))
+    histories = stack(lifecycles(part, source.text_rules) for part in source.histories())
+    return with_lifecycle(submitted, histories)
 
 
 def activity(changes: DataFrame, rules: TextRules = TextRules.EXACT) -> DataFrame:
@@ -148,10 +159,10 @@ def all_events(
         issues = tag_dashboard(issues, dashboard)
     number = ["review", "dashboard"]
     context = lookup(issues, review_rows.select(*number, *CONTEXT_COLUMNS), number, "left")
-    events = activity(source.table("review_changes"), source.text_rules)
+    parts = (activity(part, source.text_rules) for part in source.histories())
     # The planner overrates the size of a join's result, and for a modest source it would rather
     # broadcast the events themselves.
-    placed = lookup(events, context.hint("merge"), "issue_id")
+    placed = stack(lookup(events, context.hint("merge"), "issue_id") for events in parts)
     actors = account_profiles(source, "changed_by", "left")
     return lookup(placed, actors, "changed_by").selectExpr(*EVENT_COLUMNS)
 
@@ -184,12 +195,3 @@ def issue_submitters(source: Source) -> DataFrame:
 def _tagged_trackers(source: Source, dashboard: Scope) -> DataFrame:
     tagged = tag_dashboard(source.table("trackers"), dashboard)
     return tagged.selectExpr("id AS tracker_id", "dashboard", "retrieved_on")
-
-
-def _trackers(source: Source, dashboard: Scope) -> DataFrame:
-    """The trackers of each dashboard, all with the latest retrieval time among them."""
-    trackers = _tagged_trackers(source, dashboard)
-    if not isinstance(dashboard, PerCommunity):
-        return trackers.withColumn("retrieved_on", retrieval_time(source).scalar())
-    latest = trackers.groupBy("dashboard").agg(F.max("retrieved_on").alias("retrieved_on"))
-    return lookup(trackers.drop("retrieved_on"), latest, "dashboard")

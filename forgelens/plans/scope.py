@@ -26,3 +26,8 @@ def tag_dashboard(rows: DataFrame, dashboard: Scope) -> DataFrame:
             rows = rows.where(F.col("community").isin(*dashboard.names))
         return rows.withColumn("dashboard", F.col("community"))
     return rows.withColumn("dashboard", F.lit(dashboard))
+
+
+def with_target(rows: DataFrame, suffix: str) -> DataFrame:
+    """Add ``target``, the name of the index for one family of each row's ``dashboard``."""
+    return rows.withColumn("target", F.concat(F.lower("dashboard"), F.lit(f"-{suffix}")))

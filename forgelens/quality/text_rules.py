@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forgelens.dashboards.single import Dashboard, run_dashboard
 from forgelens.functions.text import TextRules
-from forgelens.jobs.refresh import differences
+from forgelens.operators.comparison import differences
 from forgelens.operators.frames import stack
 from forgelens.session import concurrently
 from forgelens.sinks.documents import DOCUMENT_TYPES

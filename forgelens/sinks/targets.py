@@ -4,16 +4,16 @@ A store has one table per document type, partitioned by *target*, the name of th
 replaces documents by id and keeps the others.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.operators.frames import literal_rows, stack
 from forgelens.sinks.documents import DOCUMENT_TYPES, SPARK_TYPES
-from forgelens.sinks.outbox import remember_departures
+from forgelens.sinks.outbox import Documents, remember_departures
 from forgelens.sinks.store import TableStore, Update
 
 # What stands for each type in a mixed listing: a label, the person concerned and a time.
@@ -88,22 +88,31 @@ def stored_documents(
     def read(doc_type: str) -> DataFrame:
         if doc_type in snapshot.tables:
             return snapshot.read(doc_type).where(wanted)
-        fields = {**DOCUMENT_TYPES[doc_type].fields, "dashboard": "keyword", "target": "keyword"}
-        schema = ", ".join(f"{name} {SPARK_TYPES[kind]}" for name, kind in fields.items())
-        return literal_rows(store.spark, [], schema)
+        return no_documents(store.spark, doc_type)
 
     return {doc_type: read(doc_type) for doc_type in DOCUMENT_TYPES}
 
 
+def no_documents(spark: SparkSession, doc_type: str) -> DataFrame:
+    fields = {**DOCUMENT_TYPES[doc_type].fields, "dashboard": "keyword", "target": "keyword"}
+    schema = ", ".join(f"{name} {SPARK_TYPES[kind]}" for name, kind in fields.items())
+    return literal_rows(spark, [], schema)
+
+
 def list_documents(
     store: TableStore, targets: Iterable[str] | None = None, detailed: bool = False
 ) -> DataFrame:
     """A short row per stored document, the same for all types."""
+    return headlines(stored_documents(store, targets), detailed)
+
+
+def headlines(documents: Documents, detailed: bool, keep: Sequence[str] = ()) -> DataFrame:
+    """The listing of any documents, followed by their columns in ``keep``."""
     details = _DETAILS if detailed else {}
 
-    def headline(doc_type: str, documents: DataFrame) -> DataFrame:
+    def headline(doc_type: str, rows: DataFrame) -> DataFrame:
         label, person, time = _HEADLINES[doc_type]
-        return documents.selectExpr(
+        return rows.selectExpr(
             "dashboard",
             "target",
             f"'{doc_type}' AS doc_type",
@@ -112,9 +121,10 @@ def list_documents(
             f"{person} AS uuid",
             f"{time} AS doc_date",
             *(f"{fields.get(doc_type, 'NULL')} AS {name}" for name, fields in details.items()),
+            *keep,
         )
 
-    return stack(headline(*entry) for entry in stored_documents(store, targets).items())
+    return stack(headline(*entry) for entry in documents.items())
 
 
 def target_contents(store: TableStore, target: str) -> DataFrame:

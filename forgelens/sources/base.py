@@ -72,12 +72,19 @@ class Source(ABC):
         touched = self.table("actions").selectExpr("commit_id AS id", "branch_id")
         return lookup(touched, branches, "branch_id", "left").drop("branch_id")
 
+    def histories(self) -> list[DataFrame]:
+        """The review changes, in parts that have no issue in common and are best joined apart."""
+        return [self.table("review_changes")]
+
     def parquet_path(self, name: str) -> str | None:
         """Where a table lies, if it is nothing but Parquet files that others' can be read with."""
         return None
 
     def _read_declared(self, name: str) -> DataFrame:
-        return as_declared(name, self.read(name))
+        return self._conform(name, self.read(name))
+
+    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
+        return as_declared(name, rows)
 
 
 SourceLike = Source | str | PathLike
@@ -144,11 +151,18 @@ class FrameSource(Source):
             raise MissingTable(name)
         return self._fallback.read(name)
 
+    def parquet_path(self, name: str) -> str | None:
+        is_inherited = self._fallback is not None and name not in self._tables
+        return self._fallback.parquet_path(name) if is_inherited else None
+
     def _read_declared(self, name: str) -> DataFrame:
         if name not in self._tables and self._fallback is not None:
             return self._fallback.table(name)
         return super()._read_declared(name)
 
+    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
+        return (self._fallback or super())._conform(name, rows)
+
 
 def open_source(spark: SparkSession, source: SourceLike) -> Source:
     """The source itself, or for a path the Parquet tables in that folder."""

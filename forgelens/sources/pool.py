@@ -17,6 +17,7 @@ from forgelens.files import Folder
 from forgelens.operators.frames import stack
 from forgelens.sources.base import MissingTable, Source
 from forgelens.sources.crawlers import CrawlerLayout, CrawlerSource, as_crawled
+from forgelens.sources.keys import pooled_key, with_local_keys
 from forgelens.sources.schemas import as_declared, declared_schema
 
 # Per input table, the columns that mean something only within one source.
@@ -31,7 +32,7 @@ _KEYS = {
     "uidentities": ("uuid",),
     "enrollments": ("uuid",),
     "issues": ("id", "submitted_by", "tracker_id"),
-    "review_changes": ("issue_id", "changed_by"),
+    "review_changes": ("id", "issue_id", "changed_by"),
     "trackers": ("id",),
 }
 # The same for the crawlers' tables, from which those are assembled.
@@ -46,19 +47,31 @@ _CRAWLER_KEYS = _KEYS | {
 }
 # These stay text, behind their origin, because they are compared by the rules for text.
 _ADDRESSES = ("uri", "repository_name")
+# These only ever meet an id, which is never null. They do without a test for null, so that filters
+# on them reach the scans.
+_UNGUARDED = ("id", "commit_id", "issue_id")
 
 
 class PooledSource(Source):
-    """The named communities of each of several sources. Each name must come from one of them."""
+    """The named communities of each of several sources. Each name must come from one of them.
 
-    def __init__(self, members: Mapping[Source, Sequence[str]]):
+    Members are numbered as they come. If keys are to be stored, ``origins`` gives each name a
+    lasting number instead, and a member takes the lowest of its own.
+    """
+
+    def __init__(
+        self, members: Mapping[Source, Sequence[str]], origins: Mapping[str, int] | None = None
+    ):
         first, *_ = members
         super().__init__(first.spark, "; ".join(member.location for member in members))
         if any(member.text_rules != first.text_rules for member in members):
             raise ValueError("sources that are read as one must compare text by the same rules")
         self.text_rules = first.text_rules
-        self._members = dict(enumerate(members))
-        self._wanted = [f"{n}:{name}" for n, names in enumerate(members.values()) for name in names]
+        self._members = {
+            min(origins[name] for name in members[member]) if origins else place: member
+            for place, member in enumerate(members)
+        }
+        self._wanted = [f"{n}:{name}" for n, one in self._members.items() for name in members[one]]
 
     def read(self, name: str) -> DataFrame:
         holders = self._holders(name)
@@ -79,24 +92,14 @@ class PooledSource(Source):
             return rows.select(*columns, has_projects.alias("has_projects"))
         return rows.select(*columns)
 
-    def _read_declared(self, name: str) -> DataFrame:
-        return self.read(name)
+    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _holders(self, name: str) -> dict[int, Source]:
         members = self._members.items()
         return {n: member for n, member in members if member.optional_table(name) is not None}
 
 
-def with_local_keys(rows: DataFrame, but: Sequence[str] = ()) -> DataFrame:
-    """Turn the keys of a pool back into those of its members. Other rows stay as they are."""
-    pooled = (
-        field.name
-        for field in rows.schema
-        if isinstance(field.dataType, StructType) and field.dataType.names == ["origin", "local"]
-    )
-    return rows.withColumns({name: rows[name]["local"] for name in pooled if name not in but})
-
-
 class _PooledCrawlers(CrawlerLayout):
     """Assembles each input table once, from the pooled tables of all these members' databases."""
 
@@ -163,7 +166,7 @@ def _with_origins(rows: DataFrame, keys: Iterable[str]) -> DataFrame:
     def pooled(key: str) -> Column:
         if key in _ADDRESSES:
             return _prefixed(key)
-        return F.when(F.isnotnull(key), F.struct("origin", F.col(key).alias("local")))
+        return pooled_key(key) if key in _UNGUARDED else F.when(F.isnotnull(key), pooled_key(key))
 
     return rows.withColumns({key: pooled(key) for key in keys})
 

@@ -1,33 +1,18 @@
-import random
-
 import pytest
 
+from forgelens.incremental.commits import SyncedCommits
+from forgelens.incremental.digests import DigestTree, watch
 from forgelens.jobs import refresh, sync
 from forgelens.operators.frames import literal_rows
 from forgelens.plain_sql import plain_sql
-from forgelens.sinks.digests import DigestTree, watch
+from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.store import TableStore
 from tests.support.compare import assert_matches_sql, by_key, row_counts
-from tests.support.odd_tables import odd_tables
+from tests.support.odd_tables import odd_tables, recrawled
+from tests.support.senders import file_sender, received, replay
 from tests.support.tables import change, commit, community, issue
 
 
-def recrawled(crawl: dict[str, list[dict]], seed: int) -> dict[str, list[dict]]:
-    """The same tables, in each of which a few rows are missing and a few have another's value."""
-    chance, keys = random.Random(seed), {"id", "people_id", "family", "community"}
-    unique = {"commits_lines": {"commit_id"}, "uidentities": {"uuid"}}
-
-    def edited(name: str, rows: list[dict]) -> list[dict]:
-        few = len(rows) // 150 + 1
-        rows = [dict(row) for row in chance.sample(rows, len(rows) - few)]
-        for row in rows[:few]:
-            for column in sorted(row.keys() - keys - unique.get(name, set())):
-                row[column] = chance.choice([row, chance.choice(rows)]).get(column)
-        return rows
-
-    return {name: edited(name, rows) for name, rows in crawl.items()}
-
-
 def test_a_tree_finds_exactly_the_changed_keys_and_rewrites_only_their_nodes(spark, tmp_path):
     def subjects(rows: list[tuple]) -> dict:
         return {"rows": watch(literal_rows(spark, rows, "id long, a string, b string"), "id")}
@@ -37,7 +22,8 @@ def test_a_tree_finds_exactly_the_changed_keys_and_rewrites_only_their_nodes(spa
     with store.update(tree.clusters) as update:
         tree.plant(update, subjects([*steady, (1, "x", None), (-(2**63), "", ""), (None, "", "")]))
         edits = [(1, None, "x"), (2, "y", "y"), (2, "y", "y"), (2**63 - 1, None, None)]
-        changes = tree.advance(update, subjects([*edits, *reversed(steady)]))
+        changes = tree.compare(update, subjects([*edits, *reversed(steady)]))
+        tree.record(update, changes)
     assert set(row_counts(changes.keys("rows"))) == {(1,), (2,), (-(2**63),), (2**63 - 1,)}
     assert update.written == {"test_boughs": 3, "test_twigs": 3, "test_leaves": 4}
 
@@ -53,10 +39,13 @@ def test_late_edited_and_deleted_commits_redo_their_hashes_and_survive_a_stop(
     assert sync.last_sync(store, "commits").changed is None
 
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr(sync, "_repair_commits", lambda *_: 1 / 0)
+        stopped.setattr(SyncedCommits, "repair", lambda *_: 1 / 0)
         sync.sync_commits(spark, second, tmp_path)
     assert row_counts(store.read("commits")) == row_counts(built.drop("outcome"))
 
+    found = sync.crawl_changes(spark, second, tmp_path).where("subject = 'log'")
+    assert by_key(found, "key", "change") == {1: "deleted", 3: "edited", 4: "added"}
+
     synced = sync.sync_commits(spark, second, tmp_path).where("outcome != 'unchanged'")
     outcomes = {1: "deleted", 2: "inserted", 3: "updated", 4: "inserted", 5: "deleted"}
     assert by_key(synced, "id", "outcome") == outcomes
@@ -67,6 +56,18 @@ def test_late_edited_and_deleted_commits_redo_their_hashes_and_survive_a_stop(
     assert not any(sync.last_sync(store, "commits").changed.values())
 
 
+def test_an_index_gets_everything_once_and_then_only_what_differs(spark, tables, tmp_path_factory):
+    stored, inbox = (tmp_path_factory.mktemp(name) for name in ("stored", "inbox"))
+    delivery = Delivery(file_sender(inbox), batch_size=1)
+    sync.sync_commits(spark, first := tables(**community(scmlog=[commit(1), commit(2)])), stored)
+    sync.sync_commits(spark, first, stored, delivery=delivery)
+    second = tables(**community(scmlog=[commit(1), commit(3)]))
+    sync.sync_commits(spark, second, stored, delivery=delivery)
+    assert len(received(inbox)) == 3 + 2
+    held = {("repo", "1"), ("commit", "1"), ("commit", "3")}
+    assert set(replay(inbox)) == {("dashboard-scm", *address) for address in held}
+
+
 def test_digests_are_distrusted_once_another_job_has_written(spark, tables, tmp_path):
     source = tables(**community(scmlog=[commit(1)]))
     sync.sync_commits(spark, source, tmp_path)
@@ -114,8 +115,9 @@ def test_events_follow_their_review_and_actor_and_others_are_left_alone(spark, t
     ],
 )
 def test_random_edits_of_all_tables_leave_a_full_rebuild(spark, tables, tmp_path, job, statements):
+    store = TableStore(spark, tmp_path)
     for seed in range(3):
         folder = tables(**recrawled(odd_tables(seed=1), seed))
         job(spark, folder, tmp_path)
         for table, statement in statements.items():
-            assert_matches_sql(TableStore(spark, tmp_path).read(table), folder, plain_sql(statement))
+            assert_matches_sql(store.read(table), folder, plain_sql(statement))

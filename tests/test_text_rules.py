@@ -10,7 +10,7 @@ from tests.support.tables import at, change, commit, community, issue
 def test_loose_rules_ignore_only_case_and_trailing_spaces(spark):
     texts = ["Été", "ÉTÉ  ", "ete", " été", "été\t", "été ", None]
     rows = literal_rows(spark, [[text] for text in texts], "text string")
-    matches = rows.select("text", *(rules.is_any("text", "Été").alias(rules) for rules in TextRules))
+    matches = rows.select("text", *(one.is_any("text", "Été").alias(one) for one in TextRules))
     assert by_key(matches.where("loose"), "text", "exact") == {"Été": True, "ÉTÉ  ": False}
 
 
