@@ -1,18 +1,35 @@
-"""A copy of a commit source in which the joins on the commit id need no shuffle.
+"""A copy of a source in which the joins on the commit id and on the issue id need no shuffle.
 
-The log, the line counts and the *landings* are catalog tables, bucketed and sorted by commit id.
-Landings are the actions reduced to a row per commit and branch name, so that a bulk import of a
-million files fills no bucket. The shuffles are paid once, at import, instead of by every build.
+The log, the line counts and the *landings* are catalog tables, bucketed and sorted by commit id,
+and the review changes likewise by issue id. The shuffles are paid once, at import, instead of by
+every build.
+
+Adaptive execution can't split a bucket, so no single key may fill one. Landings are the actions
+reduced to a row per commit and branch name, however many files a bulk import touches. The changes
+of an issue that has very many are kept outside the buckets, and joined in the ordinary way.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forgelens.operators.frames import stack
 from forgelens.session import concurrently
 from forgelens.sinks.versions import VersionedFolder
 from forgelens.sources.base import MissingTable, Source
 from forgelens.sources.schemas import COMMIT_TABLES
 
-_BUCKETED_BY = {"scmlog": "id", "landings": "id", "commits_lines": "commit_id"}
+# A history is long if it would take more than this share of an even bucket. The number of buckets
+# thus bounds the number of long ones.
+LONG_HISTORY_SHARE = 0.25
+
+_BUCKETED_BY = {
+    "scmlog": "id",
+    "landings": "id",
+    "commits_lines": "commit_id",
+    "histories": "issue_id",
+}
 
 
 class BucketedSource(Source):
@@ -29,16 +46,17 @@ class BucketedSource(Source):
 
     @classmethod
     def copy_of(
-        cls, source: Source, path: str, buckets: int, database: str = "default"
+        cls,
+        source: Source,
+        path: str,
+        buckets: int,
+        database: str = "default",
+        names: Sequence[str] = COMMIT_TABLES,
     ) -> "BucketedSource":
-        """Import a source's commit tables in one step. A build runs a task per bucket."""
+        """Import a source's tables of these names in one step. A build runs a task per bucket."""
         if buckets < 1:
             raise ValueError("buckets must be positive")
-        source.require(*COMMIT_TABLES)
-        tables = {name: source.table(name) for name in COMMIT_TABLES}
-        if (assignments := source.optional_table("project_repositories")) is not None:
-            tables["project_repositories"] = assignments
-        tables["landings"] = source.landings().distinct()
+        tables = _laid_out(source.require(*names), names, buckets)
         folder = VersionedFolder(source.spark, path, retention=1)
         version, _ = folder.current()
 
@@ -57,6 +75,8 @@ class BucketedSource(Source):
         return cls(source.spark, path, database)
 
     def read(self, name: str) -> DataFrame:
+        if name == "review_changes":
+            return stack(self.histories())
         if (table := self._manifest.get("tables", {}).get(name)) is None:
             raise MissingTable(f"{name} in {self._folder.path}")
         if (key := _BUCKETED_BY.get(name)) is None:
@@ -73,6 +93,31 @@ class BucketedSource(Source):
     def landings(self) -> DataFrame:
         return self.read("landings")
 
+    def histories(self) -> list[DataFrame]:
+        has_long_ones = "long_histories" in self._manifest.get("tables", {})
+        return [self.read("histories"), *([self.read("long_histories")] if has_long_ones else [])]
+
+
+def _laid_out(source: Source, names: Sequence[str], buckets: int) -> dict[str, DataFrame]:
+    """The tables to store for these input tables."""
+    tables = {name: source.table(name) for name in names}
+    if "repositories" in names and (projects := source.optional_table("project_repositories")):
+        tables["project_repositories"] = projects
+    if "actions" in names:
+        tables["landings"] = source.landings().distinct()
+    if "review_changes" in names:
+        tables |= _by_length(tables.pop("review_changes"), buckets)
+    return tables
+
+
+def _by_length(changes: DataFrame, buckets: int) -> dict[str, DataFrame]:
+    limit, issue = changes.count() / buckets * LONG_HISTORY_SHARE, F.col("issue_id")
+    sizes = changes.groupBy(issue).count().where(F.col("count") > limit)
+    if not (crowded := {row.issue_id for row in sizes.collect()}):
+        return {"histories": changes}
+    is_long = F.when(issue.isNull(), None in crowded).otherwise(issue.isin(crowded - {None}))
+    return {"histories": changes.where(~is_long), "long_histories": changes.where(is_long)}
+
 
 def _catalog_name(database: str, place: str) -> str:
     _, unique, table = place.split("/")

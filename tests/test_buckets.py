@@ -3,12 +3,15 @@ import re
 import pytest
 
 from forgelens.plans.commits import wide_commits
+from forgelens.plans.reviews import all_events, reviews
 from forgelens.sources import open_source
-from forgelens.sources.bucketed import BucketedSource
+from forgelens.sources.bucketed import LONG_HISTORY_SHARE, BucketedSource
+from forgelens.sources.schemas import REVIEW_TABLES
 from tests.support.compare import by_key, final_plan, row_counts
 from tests.support.tables import commit, community
 
 BY_COMMIT = r"Exchange hashpartitioning\((?:id|commit_id|branch_id)#"
+BY_ISSUE = r"Exchange hashpartitioning\(issue_id#"
 
 
 @pytest.fixture(scope="module")
@@ -38,3 +41,23 @@ def test_a_bulk_import_is_one_row_and_any_catalog_can_open_a_copy(spark, tables,
     reopened = BucketedSource(spark, tmp_path / "it's here", "elsewhere")
     assert row_counts(reopened.landings()) == {(1, "master", True): 1}
     assert by_key(wide_commits(reopened), "id", "project_name") == {1: "Top level"}
+
+
+def test_changes_meet_their_reviews_without_a_shuffle(spark, sample_folder, tmp_path, configure):
+    plain = open_source(spark, sample_folder)
+    bucketed = BucketedSource.copy_of(plain, tmp_path, buckets=3, names=REVIEW_TABLES)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    expected, found = (all_events(source, reviews(source)) for source in (plain, bucketed))
+    assert re.search(BY_ISSUE, final_plan(expected))
+    assert not re.search(BY_ISSUE, final_plan(found))
+    assert row_counts(found) == row_counts(expected)
+
+
+def test_a_review_with_a_third_of_all_changes_fills_no_bucket(spark, odd_folder, tmp_path):
+    plain = open_source(spark, odd_folder)
+    bucketed = BucketedSource.copy_of(plain, tmp_path, buckets=8, names=REVIEW_TABLES)
+    inside, outside = (row_counts(part.select("issue_id")) for part in bucketed.histories())
+    even_bucket = (inside + outside).total() / 8
+    assert max(inside.values()) <= LONG_HISTORY_SHARE * even_bucket < min(outside.values())
+    assert {(1,), (None,)} <= outside.keys()
+    assert row_counts(bucketed.table("review_changes")) == row_counts(plain.table("review_changes"))
