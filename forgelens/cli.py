@@ -6,16 +6,23 @@ import json
 import logging
 from collections.abc import Callable, Iterator, Sequence
 from importlib import import_module
-from pkgutil import iter_modules
+from pathlib import Path
+from pkgutil import iter_modules, resolve_name
 from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from forgelens.dashboards import databases
 from forgelens.session import build_session
 from forgelens.sinks.store import save_table
 from forgelens.sinks.versions import VersionedFolder
 
 JOB_PACKAGES = ("jobs", "dashboards", "quality", "analytics", "models")
+DASHBOARD_JOBS = {
+    "build": databases.build_from_databases,
+    "deliver": databases.deliver_from_databases,
+    "sync": databases.sync_from_databases,
+}
 PREVIEW_ROWS = 20
 
 
@@ -35,17 +42,27 @@ def main(arguments: Sequence[str] | None = None) -> None:
     jobs = find_jobs()
     parser = _parser(jobs)
     request = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("forgelens").setLevel(logging.INFO)
     if request.command == "list":
         for name, job in jobs.items():
             print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
-        return
-    if request.command == "unused":
+    elif request.command == "unused":
         for folder in VersionedFolder(build_session(), request.output).unused_folders():
             print(folder)
-        return
-
-    job, options = jobs[request.job], dict(request.set)
-    signature = inspect.signature(job)
+    elif request.command == "dashboards":
+        spark = build_session(request.master)
+        dashboards = databases.from_records(spark, json.loads(request.settings.read_text()))
+        job = DASHBOARD_JOBS[request.action]
+        job(spark, dashboards, request.output, **_options(request)).show(PREVIEW_ROWS)
+    else:
+        _run(jobs[request.job], request, parser).show(PREVIEW_ROWS)
+
+
+def _run(
+    job: Callable[..., DataFrame], request: argparse.Namespace, parser: argparse.ArgumentParser
+) -> DataFrame:
+    options, signature = _options(request), inspect.signature(job)
     writes_itself = "output" in signature.parameters
     if writes_itself:
         options["output"] = request.output
@@ -53,13 +70,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         signature.bind(None, request.source, **options)
     except TypeError as error:
         parser.error(f"{request.job}: {error}")
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("forgelens").setLevel(logging.INFO)
     result = job(build_session(request.master), request.source, **options)
     if request.output and not writes_itself:
-        result = save_table(result, request.output, request.job)
-    result.show(PREVIEW_ROWS)
+        return save_table(result, request.output, request.job)
+    return result
+
+
+def _options(request: argparse.Namespace) -> dict:
+    options = dict(request.set)
+    if request.delivery:
+        options["delivery"] = resolve_name(request.delivery)
+    return options
 
 
 def _job_modules() -> Iterator[ModuleType]:
@@ -78,16 +99,23 @@ def _parser(jobs: dict) -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job and show the start of its result")
     run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("source", help="folder with the input tables as Parquet")
-    run.add_argument("--output", help="folder to store the result in")
-    run.add_argument("--master", help="Spark master, unless spark-submit names one")
-    run.add_argument(
-        "--set",
-        action="append",
-        default=[],
-        type=_option,
-        metavar="NAME=VALUE",
-        help="an option of the job, such as since=2015-10-01 or all_branches=false",
-    )
+    many = commands.add_parser("dashboards", help="run dashboards that have their own databases")
+    many.add_argument("action", choices=DASHBOARD_JOBS)
+    many.add_argument("settings", type=Path, help="JSON file that lists each one's databases")
+    for command in (run, many):
+        command.add_argument("--output", required=command is many, help="folder for the results")
+        command.add_argument("--master", help="Spark master, unless spark-submit names one")
+        command.add_argument(
+            "--delivery", metavar="MODULE:NAME", help="your Delivery, for a job that feeds an index"
+        )
+        command.add_argument(
+            "--set",
+            action="append",
+            default=[],
+            type=_option,
+            metavar="NAME=VALUE",
+            help="an option of the job, such as since=2015-10-01 or all_branches=false",
+        )
     return parser
 
 

@@ -4,7 +4,8 @@ All of them are built by one plan, with one scan per table (``sources.pool``). I
 databases, and several dashboards may share a database, such as that of identities.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -12,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.dashboards.delivery import run_and_count
 from forgelens.dashboards.many import Community, build_dashboards
+from forgelens.dashboards.nightly import sync_and_list
 from forgelens.session import concurrently
 from forgelens.sinks.store import job_store
 from forgelens.sinks.targets import list_documents
-from forgelens.sources import SourceLike, open_source
-from forgelens.sources.crawlers import CrawlerSource
+from forgelens.sources import Source, SourceLike, open_source
+from forgelens.sources.crawlers import CrawlerSource, as_crawled
+from forgelens.sources.jdbc import JdbcSettings, JdbcSource
 from forgelens.sources.schemas import COMMIT_TABLES, REVIEW_TABLES
+from forgelens.sources.snapshot import SnapshotSource
 from forgelens.workspace import output_folder
 
 
@@ -34,17 +38,38 @@ class Databases:
     reviews: SourceLike | None = None
     projects: SourceLike | None = None
 
+    @property
+    def places(self) -> dict[str, SourceLike]:
+        return {role: place for role, place in vars(self).items() if role != "name" and place}
+
+
+def from_records(spark: SparkSession, records: Sequence[Mapping]) -> list[Databases]:
+    """Settings as JSON holds them. A place is a path, or else the fields of ``JdbcSettings``."""
+    connected = cache(lambda fields: JdbcSource(spark, JdbcSettings(**json.loads(fields))))
+
+    def value_of(given: str | Mapping | None) -> SourceLike | None:
+        return connected(json.dumps(given, sort_keys=True)) if isinstance(given, Mapping) else given
+
+    return [Databases(**{key: value_of(record[key]) for key in record}) for record in records]
+
 
 def open_databases(spark: SparkSession, dashboards: Sequence[Databases]) -> list[Community]:
     """Settings for ``build_dashboards`` or ``run_dashboards``.
 
-    A missing table or column in any database that was named fails here, before anything is written.
+    A missing table or column in any database that was named fails here, before any output changes.
+    The tables of a server are copied now, once each, and then share the scans of all the others.
     """
-    opened = cache(lambda place: open_source(spark, place))
+
+    def opened(place: SourceLike) -> Source:
+        is_live = isinstance(place, JdbcSource)
+        return SnapshotSource(place, as_crawled) if is_live else open_source(spark, place)
+
+    places = {place for settings in dashboards for place in settings.places.values()}
+    sources = {place: opened(place) for place in places}
 
     def checked(settings: Databases) -> Community:
-        places = {role: place for role, place in vars(settings).items() if role != "name" and place}
-        source = CrawlerSource(settings.name, **{role: opened(p) for role, p in places.items()})
+        roles = {role: sources[place] for role, place in settings.places.items()}
+        source = CrawlerSource(settings.name, **roles)
         return Community(
             settings.name,
             commits=source.require(*COMMIT_TABLES) if settings.commits else None,
@@ -83,3 +108,17 @@ def deliver_from_databases(
     communities = open_databases(spark, dashboards)
     output = output_folder(spark, output, "dashboards")
     return run_and_count(spark, communities, output, {"exports": f"{output}/exports", **options})
+
+
+def sync_from_databases(
+    spark: SparkSession,
+    dashboards: Sequence[Databases],
+    output: str | None = None,
+    **options: object,
+) -> DataFrame:
+    """Bring these dashboards up to date with their databases, redoing only what has changed.
+
+    Lists every document stored before or after, with its main fields and its ``outcome``. Further
+    ``options`` are those of ``sync_dashboards``.
+    """
+    return sync_and_list(spark, open_databases(spark, dashboards), output, options, detailed=True)

@@ -1,15 +1,19 @@
 """Dashboards from separate sources, whose ids all clash."""
 
+import json
 import re
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from forgelens import cli
 from forgelens.dashboards import many
 from forgelens.dashboards.databases import Databases, deliver_from_databases, open_databases
 from forgelens.dashboards.delivery import community_report
+from forgelens.dashboards.nightly import synced_documents
 from forgelens.plans.commits import wide_commits
 from forgelens.plans.reviews import reviews
 from forgelens.plans.scope import PerCommunity
@@ -57,10 +61,11 @@ def commits(folder: Path, name: str, projects: bool = True) -> Path:
 
 
 def review_database(folder: Path, name: str) -> Path:
+    attributes = {"issue_id": 1, "branch": "", "url": "", "change_id": "", "project": name}
     return database(
         folder / name / "reviews",
         issues=arrow_table("issues", [issue(1)]),
-        issues_ext_gerrit={"issue_id": 1, "branch": "", "url": "", "change_id": "", "project": name},
+        issues_ext_gerrit=attributes,
         changes=arrow_table("review_changes", [change(1, 1, "status", "UPLOADED", "2015-01-01")]),
         trackers={"id": 1, "retrieved_on": at(f"2015-01-0{len(name)}")},
         people_uidentities={"people_id": 1, "uuid": "p"},
@@ -69,11 +74,11 @@ def review_database(folder: Path, name: str) -> Path:
 
 def test_each_dashboard_gets_only_its_own_rows_in_every_sink(spark, tmp_path):
     root, output = tmp_path / "odd name, 100% é", tmp_path / "output"
-    shared = identities(root, "Shared")
+    shared, own = identities(root, "Shared"), identities(root, "Abc")
     dashboards = [
         Databases("A", shared, commits(root, "A"), review_database(root, "A")),
         Databases("Ab", shared, commits(root, "Ab", projects=False)),
-        Databases("Abc", identities(root, "Abc"), commits(root, "Abc"), review_database(root, "Abc")),
+        Databases("Abc", own, commits(root, "Abc"), review_database(root, "Abc")),
     ]
     sent = deliver_from_databases(spark, dashboards, output)
     assert sorted(row.documents for row in sent.collect()) == [1] * 10
@@ -100,7 +105,8 @@ def test_nineteen_sources_take_as_many_scans_and_joins_as_one(spark, tmp_path):
 
     def steps(count: int) -> list[str]:
         rows = many.COMMITS.of(communities[:count]).rows(wide_commits)
-        return sorted(re.findall(r"FileScan|Join \[", rows._jdf.queryExecution().sparkPlan().toString()))
+        plan = rows._jdf.queryExecution().sparkPlan().toString()
+        return sorted(re.findall(r"FileScan|Join \[", plan))
 
     assert steps(19) == steps(1) != []
 
@@ -119,6 +125,29 @@ def test_a_pool_of_odd_tables_gives_what_each_gives_alone(spark, tables):
 def test_a_missing_column_in_one_database_stops_all_before_any_write(spark, tmp_path):
     broken = identities(tmp_path, "B")
     pq.write_table(pa.table({"id": [1]}), broken / "organizations.parquet")
+    settings = Databases("B", broken, commits(tmp_path, "B"))
     with pytest.raises(MissingColumns, match="organizations lacks the columns: name"):
-        deliver_from_databases(spark, [Databases("B", broken, commits(tmp_path, "B"))], tmp_path / "out")
+        deliver_from_databases(spark, [settings], tmp_path / "out")
     assert not (tmp_path / "out").exists()
+
+
+def test_a_settings_file_may_mix_folders_with_a_live_database(spark, tmp_path):
+    # An in-process database, which opens no port.
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    live = {"url": f"jdbc:derby:memory:{uuid4().hex};create=true", "schema": "git"}
+    for file in commits(tmp_path, "Live", projects=False).iterdir():
+        rows = spark.read.parquet(str(file))
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(live["url"], f"git.{file.stem}")
+    shared = str(identities(tmp_path, "Shared"))
+    records = [
+        {"name": "Live", "identities": shared, "commits": live | {"connections": 1}},
+        {"name": "Files", "identities": shared, "commits": str(commits(tmp_path, "Files"))},
+    ]
+    (settings := tmp_path / "dashboards.json").write_text(json.dumps(records))
+    cli.main(["dashboards", "sync", str(settings), f"--output={tmp_path}/out"])
+    stored = synced_documents(TableStore(spark, tmp_path / "out" / "synced"))["commit"]
+    assert by_key(stored, "target", "branch_name", "project_name") == {
+        "live-scm": ("Live branch", "Top level"),
+        "files-scm": ("Files branch", "Files"),
+    }
