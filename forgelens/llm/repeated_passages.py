@@ -7,10 +7,14 @@ content, in such a way that equal windows always meet:
 1. A window's *anchor* is the lowest hash among its shorter substrings. Consecutive windows with
    one anchor make a *piece*. Anchors alone are shuffled to find those that different texts have.
 2. The pieces with such anchors are cut out of each text's first document and dealt, by anchor, into
-   collections of bounded size. Equal pieces, like equal texts, enter only once. The pieces of a
-   much-used anchor are first regrouped by where they depart from one of them, as in quicksort.
-3. Each collection's suffixes are sorted column by column (``columnwise_bwt``). Common prefixes
-   then show the groups of equal windows, and those outside a group's first document are removed.
+   collections of bounded size.
+3. The suffixes of each collection's distinct pieces are sorted column by column
+   (``columnwise_bwt``). Common prefixes then show the groups of equal windows, and thus the first
+   document of every window. Each holder of a piece loses the windows that an earlier document has.
+
+Boilerplate would flood a collection. So the copies of a piece that is very frequent are combined on
+the way, and the pieces of a much-used anchor are regrouped by where they depart from one of them,
+as in quicksort.
 """
 
 from collections.abc import Iterable, Iterator
@@ -35,6 +39,8 @@ CROWDED_ANCHOR_PIECES = 4_096
 
 _CACHE_BYTES = 1 << 15
 _CUT_BYTES = 4 << 20
+# A piece is very frequent if one batch holds more copies of it.
+_FLOOD_COPIES = 16
 # A text's `version` is its hash, which also tells apart rows that share an id.
 _HOLDER = ["doc_id", "version"]
 # A row is a piece that is yet to be judged or, if it has no content, a span to remove.
@@ -224,7 +230,7 @@ def _cut_pieces(min_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         anchors, rows, starts, ends = anchors[chosen], rows[chosen], starts[chosen], ends[chosen]
         contents = texts.excerpts(texts.bounds[rows] + starts, ends - starts)
         pieces = _spans(block, rows, starts, ends, anchors.view(np.int64), contents.to_arrow())
-        yield from _settle_copies(pieces)
+        yield from _combine_copies(pieces, _FLOOD_COPIES)
 
 
 def _spans(
@@ -248,13 +254,20 @@ def _spans(
     )
 
 
-def _settle_copies(pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """Combine equal pieces: those of their first document go on, and the others are removed."""
+def _classes(pieces: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The pieces as members of classes with equal content, and each class's first document."""
+    classes = pieces["content"].dictionary_encode()
+    first_ids = np.full(len(classes.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(first_ids, classes.indices.to_numpy(), pieces["doc_id"].to_numpy())
+    return classes, first_ids
+
+
+def _combine_copies(pieces: pa.RecordBatch, limit: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """Of more than ``limit`` equal pieces, the first document's go on, and others are removed."""
     ids, versions, starts, ends = (column.to_numpy() for column in pieces.columns[:4])
-    kinds = pieces["content"].dictionary_encode().indices.to_numpy()
-    first_ids = np.full(len(pieces), np.iinfo(np.int64).max)
-    np.minimum.at(first_ids, kinds, ids)
-    is_copy = ids > first_ids[kinds]
+    classes, first_ids = _classes(pieces)
+    kinds = classes.indices.to_numpy()
+    is_copy = (ids > first_ids[kinds]) & (np.bincount(kinds) > limit)[kinds]
     opens_document = arrays.changes(ids) | arrays.changes(versions)
     rows = np.flatnonzero(opens_document)[np.cumsum(opens_document) - 1]
     removed = arrays.merge_spans(rows[is_copy], starts[is_copy], ends[is_copy])
@@ -285,7 +298,7 @@ def _disperse_crowds(spans: DataFrame, min_bytes: int, limit: int) -> DataFrame:
 
 
 def _combine_pieces(pieces: DataFrame) -> DataFrame:
-    """``_settle_copies`` for a whole table, by aggregates that combine on the map side.
+    """``_combine_copies`` for a whole table, by aggregates that combine on the map side.
 
     A piece that goes on is told how many ``kinds`` its anchor has, and a random one as ``pivot``.
     """
@@ -339,7 +352,8 @@ def _part_from_pivots(
         rows, windows, anchors = rows[firsts], windows[firsts], anchors[firsts].view(np.int64)
         starts = batch["start"].to_numpy()[rows] + windows - texts.bounds[rows]
         contents = texts.excerpts(windows, lengths).to_arrow()
-        yield from _settle_copies(_spans(batch, rows, starts, starts + lengths, anchors, contents))
+        parted = _spans(batch, rows, starts, starts + lengths, anchors, contents)
+        yield from _combine_copies(parted, 1)
 
 
 def _judge_collections(pieces: DataFrame, min_bytes: int, collection_size: int) -> DataFrame:
@@ -347,24 +361,36 @@ def _judge_collections(pieces: DataFrame, min_bytes: int, collection_size: int)
     folder = intermediate_folder(pieces.sparkSession).uri
 
     def judge(collection: pa.Table) -> pa.Table:
-        firsts, copies = _settle_copies(pa.concat_batches(collection.to_batches()))
-        # A piece whose anchor is now left to one document has no window in common with another.
-        holders = firsts["doc_id"].to_numpy()
-        firsts = firsts.filter(_is_contested(firsts["anchor"].to_numpy(), holders)[0])
-        suffixes = sort_suffixes(arrays.Texts.of(firsts["content"]), min_bytes, folder)
-        ids = firsts["doc_id"].to_numpy()[suffixes.strings]
-        first_ids = np.minimum.reduceat(ids, np.flatnonzero(~suffixes.repeats))
-        is_later = ids > first_ids[np.cumsum(~suffixes.repeats) - 1]
-        rows = suffixes.strings[is_later]
-        starts = firsts["start"].to_numpy()[rows] + suffixes.offsets[is_later]
-        repeated = _spans(firsts, *arrays.merge_spans(rows, starts, starts + min_bytes))
-        return pa.Table.from_batches([copies, repeated])
+        members = pa.concat_batches(collection.to_batches())
+        classes, first_ids = _classes(members)
+        distinct, kinds = arrays.Texts.of(classes.dictionary), classes.indices.to_numpy()
+        counts = distinct.lengths - min_bytes + 1
+        origins = _first_documents(distinct, first_ids, min_bytes, folder)
+
+        rows, offsets = arrays.owners(counts[kinds]), arrays.ranges(0, counts[kinds])
+        windows = arrays.bounds_of(counts)[kinds][rows] + offsets
+        is_later = members["doc_id"].to_numpy()[rows] > origins[windows]
+        rows = rows[is_later]
+        starts = members["start"].to_numpy()[rows] + offsets[is_later]
+        return pa.table(_spans(members, *arrays.merge_spans(rows, starts, starts + min_bytes)))
 
     collections = pieces.count() // collection_size + 1
     dealt = pieces.withColumn("collection", F.pmod("anchor", F.lit(collections)).cast("int"))
     return numbered_groups(dealt, "collection", collections).applyInArrow(judge, _SPAN)
 
 
+def _first_documents(
+    pieces: arrays.Texts, first_ids: np.ndarray, min_bytes: int, folder: str
+) -> np.ndarray:
+    """For each window of each piece in turn, the lowest id among the pieces that have it."""
+    suffixes = sort_suffixes(pieces, min_bytes, folder)
+    opens, bounds = ~suffixes.repeats, arrays.bounds_of(pieces.lengths - min_bytes + 1)
+    lowest = np.minimum.reduceat(first_ids[suffixes.strings], np.flatnonzero(opens))
+    origins = np.full(bounds[-1], np.iinfo(np.int64).max)
+    origins[bounds[suffixes.strings] + suffixes.offsets] = lowest[np.cumsum(opens) - 1]
+    return origins
+
+
 def _excise(texts: arrays.Texts, spans: pa.Array) -> pa.Array:
     starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
     rows = arrays.owners(spans.value_lengths().fill_null(0).to_numpy())

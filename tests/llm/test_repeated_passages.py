@@ -76,6 +76,15 @@ def test_a_line_in_every_document_neither_multiplies_pieces_nor_fills_a_collecti
     assert rows_after < 2 * rows_before
 
 
+def test_without_the_suffix_array_no_passage_is_found(spark, monkeypatch):
+    def sort_nothing(texts, *arguments):
+        return sort_suffixes(Texts(texts.data[:0], texts.bounds[:1]), *arguments)
+
+    corpus = documents(spark, [f"{prose(seed, 20)} {prose(0, 60)}" for seed in range(1, 6)], 1)
+    monkeypatch.setattr(repeated_passages, "sort_suffixes", sort_nothing)
+    assert not any(runs for _, runs, _ in removal(corpus))
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (20, "x" + prose(2, 20_000))]
     corpus = with_clashing_columns(documents(spark, rows))
