@@ -10,8 +10,8 @@ Near copies come in large groups, so the members of a list are never simply pair
 1. Equal sets are merged first, and only the rarest values of each sketch are listed.
 2. Each member is tried against the most typical member of its lists. That connects most groups.
 3. Only pairs across the components found so far remain. Short lists yield theirs directly, and
-   members of long lists are listed again with all their values. Exact bounds from sizes, positions
-   and parity bitmaps (Sandes et al., 2020) keep near misses from becoming pairs.
+   members of long lists are listed again with all their values. Those that no exact bound from
+   sizes and positions rules out are compared block by block (``crowded_sets``).
 """
 
 import math
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from forgelens.llm import arrays
+from forgelens.llm.crowded_sets import connecting_links
 from forgelens.llm.frames import stage, whole_text
 from forgelens.operators.frames import stack
 from forgelens.operators.graph import star_forest
@@ -37,9 +38,7 @@ from forgelens.workspace import self_contained
 
 _WHITE_SPACE = b" \t\n\v\f\r"
 _BLOCK_BYTES = 1 << 20
-_PARITY_WORDS = 16
-_STRIP_MEMBERS = 256
-_SKETCH = "size long, digest binary, sketch array<long>, parity array<long>"
+_SKETCH = "size long, digest binary, sketch array<long>"
 
 
 @dataclass(frozen=True)
@@ -82,7 +81,8 @@ def near_duplicate_groups(documents: DataFrame, rule: Resemblance = Resemblance(
     null counts as the highest id.
 
     Words are separated by ASCII white space and lower-cased in A-Z. A text shorter than a shingle
-    is one shingle. Null, empty and blank texts have none, and link with nothing.
+    is one shingle. Null, empty and blank texts have none, and link with nothing. An empty table
+    gives no rows, and a very long text costs in proportion to its length.
     """
     return _grouped(documents, rule).selectExpr(
         "doc_id", "size AS n_shingles", "component_id", "doc_id <=> component_id AS kept"
@@ -123,10 +123,9 @@ def _grouped(documents: DataFrame, rule: Resemblance) -> DataFrame:
 
 def _connect(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
     """Edges from each linked ``node``, a distinct set, to the lowest node of its component."""
-    top, bottom = rule.ratio.as_integer_ratio()
     postings = stage(_rarest_values(nodes, rule.least_estimate)).rows
     listed = nodes.join(postings.select("node").distinct(), "node").select(
-        F.struct("doc_id", "version").alias("key"), "node", "sketch", "parity"
+        F.struct("doc_id", "version").alias("key"), "node", "sketch"
     )
     keyed = texts.select(F.struct("doc_id", "version").alias("key"), "text")
     listed = stage(first_per(lookup(keyed, listed, "key").drop("key"), "node", ["node"])).rows
@@ -138,22 +137,30 @@ def _connect(nodes: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame
     if not unsettled.metrics["longest"]:
         return forest
 
-    # `reach` is the size of the largest set that a posting can link its own with.
     is_short = F.col("members") <= rule.short_list
-    short = unsettled.rows.where(is_short).withColumn("reach", F.expr(f"size * {bottom} div {top}"))
-    remaining = [short]
+    crowded = unsettled.rows.where(~is_short).selectExpr("node", "true AS crowded").distinct()
+    pairs = _pairs_across(unsettled.rows.where(is_short).join(crowded, "node", "left"), rule.ratio)
     if unsettled.metrics["longest"] > rule.short_list:
-        crowded = listed.join(unsettled.rows.where(~is_short), "node", "semi")
-        whole = stage(_sketched(crowded.select("node", "text"), rule.shingle_words, None)).rows
-        reach = F.expr(f"remaining * {top + bottom} div {top} - size")
-        exact = _labelled(_rarest_values(whole, rule.ratio), forest).withColumn("reach", reach)
-        remaining.append(exact)
-    described = stack(remaining).join(listed.select("node", "parity"), "node")
-    pairs = _pairs_across(stage(described).rows, rule.ratio)
+        pairs = pairs.union(_within_crowds(listed.join(crowded, "node", "semi"), forest, rule))
     more = stage(_links(pairs, listed, rule), links=F.count("*"))
     return star_forest(stack([forest, more.rows])) if more.metrics["links"] else forest
 
 
+def _within_crowds(nodes: DataFrame, forest: DataFrame, rule: Resemblance) -> DataFrame:
+    """Pairs that complete the components of these nodes, going by all of their values.
+
+    A posting's ``reach`` is the size of the largest set that it can link its own with.
+    """
+    top, bottom = rule.ratio.as_integer_ratio()
+    whole = stage(_sketched(nodes.select("node", "text"), rule.shingle_words, None)).rows
+    reach = F.expr(f"remaining * {top + bottom} div {top} - size")
+    exact = stage(_rarest_values(whole, rule.ratio).withColumn("reach", reach)).rows
+    lists = exact.groupBy("value").agg(F.expr("min(size) smallest"), F.expr("max(reach) farthest"))
+    hopeful = lookup(exact, lists, "value", where=F.expr("smallest <= reach AND size <= farthest"))
+    still_open = stage(_in_mixed_lists(_labelled(hopeful, forest))).rows
+    return connecting_links(whole, still_open, rule.ratio)
+
+
 def _rarest_values(sets: DataFrame, share: Fraction) -> DataFrame:
     """Postings of the values at which sketches that have ``share`` in common must first meet.
 
@@ -192,37 +199,14 @@ def _in_mixed_lists(postings: DataFrame) -> DataFrame:
 
 
 def _pairs_across(postings: DataFrame, ratio: Fraction) -> DataFrame:
-    """The pairs of one list that lie in different components and that no bound keeps apart.
-
-    A posting is first held against the list's few classes of equal size and ``reach``, and meets
-    the members only of those that could link with it. A large class is cut into strips, which go
-    to different tasks. Each bit in which two parities differ proves an unshared shingle.
-    """
-
-    def side(name: str) -> DataFrame:
-        own = (f"{column} AS {name}_{column}" for column in ("size", "reach", "component"))
-        words = (f"zeroifnull(parity[{n}]) AS {name}{n}" for n in range(_PARITY_WORDS))
-        return postings.selectExpr("value", f"node AS {name}", *own, *words)
-
-    alike = ["value", "dst_size", "dst_reach"]
-    strips = F.expr(f"ceil(count(*) / {_STRIP_MEMBERS}) AS strips")
-    classes = side("dst").groupBy(*alike).agg(F.max("dst_component").alias("highest"), strips)
-    could_link = "src_size <= dst_reach AND dst_size <= src_reach AND src_component < highest"
-    seekers = lookup(side("src"), classes, "value", where=F.expr(could_link))
-    seekers = seekers.withColumn("strip", F.expr("explode(sequence(0, strips - 1))"))
-    members = lookup(side("dst"), classes, alike)
-    members = members.withColumn("strip", F.expr("pmod(xxhash64(dst), strips)"))
-
-    tasks = int(postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    seekers, members = (rows.repartition(tasks, *alike, "strip") for rows in (seekers, members))
-    unshared = " + ".join(f"bit_count(src{n} ^ dst{n})" for n in range(_PARITY_WORDS))
-    top, bottom = ((1 - ratio) / (1 + ratio)).as_integer_ratio()
-    return (
-        seekers.join(members.hint("merge"), [*alike, "strip"])
-        .where("src_component < dst_component")
-        .where(f"({unshared}) * {bottom} <= (src_size + dst_size) * {top}")
-        .select("src", "dst")
-    )
+    """The pairs of a short list that lie in different components, unless both are ``crowded``."""
+    members = postings.select("value", F.struct("node", "size", "component", "crowded"))
+    top, bottom = ratio.as_integer_ratio()
+    is_open = f"""
+        a.component < b.component AND (a.crowded AND b.crowded) IS NULL
+        AND least(a.size, b.size) * {bottom} >= greatest(a.size, b.size) * {top}"""
+    pairs = lookup(members.toDF("value", "a"), members.toDF("value", "b"), "value")
+    return pairs.where(is_open).selectExpr("a.node AS src", "b.node AS dst")
 
 
 def _links(pairs: DataFrame, nodes: DataFrame, rule: Resemblance) -> DataFrame:
@@ -275,22 +259,14 @@ def _sketch_blocks(
         sets = list(_hashed_sets(arrays.Texts.of(block["text"]), width))
         lowest = [values[:retained] for values in sets]
         bounds = arrays.bounds_of([len(values) for values in lowest])
-        parities = np.concatenate([_parity(values) for values in sets])
         yield (
             block.drop_columns("text")
             .append_column("size", pa.array(map(len, sets), pa.int64()))
             .append_column("digest", pa.array(map(xxh3_128_digest, sets), pa.binary()))
             .append_column("sketch", arrays.lists(bounds, np.concatenate(lowest)))
-            .append_column("parity", arrays.lists(np.arange(len(bounds)) * _PARITY_WORDS, parities))
         )
 
 
-def _parity(values: np.ndarray) -> np.ndarray:
-    """A bitmap in which each value flips one bit."""
-    bits = 64 * _PARITY_WORDS
-    return np.packbits(np.bincount(values & bits - 1, minlength=bits) & 1).view(np.int64)
-
-
 def _hashed_sets(texts: arrays.Texts, width: int) -> Iterator[np.ndarray]:
     """The distinct 64-bit hashes of each text's shingles, ascending."""
     words, bounds = texts.words(_WHITE_SPACE)

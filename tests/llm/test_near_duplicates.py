@@ -2,7 +2,7 @@ from fractions import Fraction
 
 import pytest
 
-from forgelens.llm import near_duplicates
+from forgelens.llm import crowded_sets, near_duplicates
 from forgelens.llm.near_duplicates import Resemblance, drop_near_duplicates, near_duplicate_groups
 from tests.llm import brute_force
 from tests.llm.corpora import documents, edited, odd_rows, prose, with_clashing_columns
@@ -10,7 +10,8 @@ from tests.support.compare import by_key, row_counts
 
 
 @pytest.mark.parametrize(("threshold", "short_list"), [(0.85, 16), (0.8, 2)])
-def test_crowds_around_the_threshold_match_brute_force(spark, threshold, short_list):
+def test_crowds_around_the_threshold_match_brute_force(spark, monkeypatch, threshold, short_list):
+    monkeypatch.setattr(crowded_sets, "BLOCK_MEMBERS", 16)
     base, boilerplate = prose(1, 150), prose(2, 200)
     texts = [edited(base, seed, seed % 6) for seed in range(150)]
     texts += [edited(edited(base, 999, 4), seed, seed % 3) for seed in range(40)]
@@ -22,7 +23,8 @@ def test_crowds_around_the_threshold_match_brute_force(spark, threshold, short_l
     assert row_counts(found) == brute_force.near_duplicate_groups(rows, Fraction(str(threshold)))
 
 
-def test_a_crowd_of_near_misses_is_not_paired_up(spark, monkeypatch):
+@pytest.mark.parametrize(("count", "words", "edits"), [(400, 300, 4), (200, 6_000, 60)])
+def test_a_crowd_of_near_misses_is_not_paired_up(spark, monkeypatch, count, words, edits):
     verify, tried = near_duplicates._links, []
 
     def counting(pairs, *arguments):
@@ -30,8 +32,12 @@ def test_a_crowd_of_near_misses_is_not_paired_up(spark, monkeypatch):
         return verify(pairs, *arguments)
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
-    monkeypatch.setattr(near_duplicates, "_STRIP_MEMBERS", 20)
-    rows = [(seed, edited(prose(1, 300), seed, 4)) for seed in range(400)]
+    monkeypatch.setattr(crowded_sets, "BLOCK_MEMBERS", 64)
+    base = prose(1, words)
+    texts = [edited(base, seed, edits) for seed in range(count)]
+    # Each of these links with one member of the crowd, which is seldom the most typical.
+    texts += [edited(texts[seed], count + seed, edits + edits // 2) for seed in range(10)]
+    rows = list(enumerate(texts))
     found = near_duplicate_groups(documents(spark, rows))
     assert row_counts(found) == brute_force.near_duplicate_groups(rows)
     assert sum(tried) < 10 * len(rows)
