@@ -1,10 +1,13 @@
 """Sorting the suffixes of a collection of strings column by column, through sequential files.
 
 This is the construction of Bauer, Cox and Rosone (2013), with the common prefixes of Cox, Garofalo,
-Rosone and Sciortino (2016). Round j inserts one symbol of every string, that is, its suffix of
-length j. A round streams the last round's file of Burrows-Wheeler symbols and common-prefix lengths
-into a new one, and reads off on the way where the next suffixes belong. Of the transform, only one
-chunk is in memory at a time.
+Rosone and Sciortino (2016). Each round inserts one column, from the last to the first: one symbol,
+and thus one more suffix, of every string that reaches so far. Short strings join late, which keeps
+the files small for longer.
+
+A round streams the last round's file of Burrows-Wheeler symbols and common-prefix lengths into a
+new one, and reads off on the way where the next suffixes belong. Of the transform, only one chunk
+is in memory at a time.
 """
 
 from collections.abc import Callable, Iterator
@@ -53,22 +56,23 @@ def sort_suffixes(
 ) -> SortedSuffixes:
     """The suffix array of UTF-8 ``texts``, restricted to suffixes of at least ``depth`` bytes.
 
-    The files go to a new subfolder of ``folder``, which is removed afterwards.
+    Equal suffixes come in the order of their strings, the longest first. The files go to a new
+    subfolder of ``folder``, which is removed afterwards.
     """
-    lengths = texts.lengths
-    everyone = np.arange(len(lengths))
-    edits = _Edits(everyone, np.zeros(len(lengths), np.uint8), everyone)
-    data = np.append(texts.data, np.uint8(_STRING_START))
+    lengths, longest, following = texts.lengths, texts.lengths.max(initial=-1), _NextRound()
     ranks, starts, size = np.empty(0, np.int64), np.empty(0, np.int64), 0
 
     with _RoundFiles(folder) as files:
-        for length in range(lengths.max(initial=-1) + 1):
+        for column in reversed(range(longest + 1)):
+            joining = np.flatnonzero(lengths == column)
+            edits = following.edits(np.count_nonzero(lengths > column), joining, depth)
             is_new = edits.strings >= 0
             strings, positions = edits.strings[is_new], edits.positions[is_new]
-            suffixes = texts.bounds[strings + 1] - length
-            symbols = np.where(lengths[strings] > length, data[suffixes - 1], _STRING_START)
-            if length >= depth:
-                ranks, starts = _with_inserted(ranks, starts, positions, suffixes)
+            suffixes = texts.bounds[strings] + column
+            symbols = texts.data[suffixes - 1] if column else np.full(len(strings), _STRING_START)
+            if column + depth <= longest:
+                is_long = lengths[strings] >= column + depth
+                ranks, starts = _with_inserted(ranks, starts, positions, suffixes, is_long)
             size += len(strings)
             following = _NextRound()
             with files.advance() as (read, write):
@@ -78,8 +82,8 @@ def sort_suffixes(
                     edited, edited_at = _within(chunk, edits.positions)
                     entries.view(np.uint8)[1::2][edited_at] = edits.prefixes[edited]
                     write(entries)
-                    following.scan(entries, at, strings[new])
-            edits = following.edits(len(lengths), depth)
+                    if column:
+                        following.scan(entries, at, strings[new])
 
         repeats = np.empty(len(ranks), bool)
         with files.advance() as (read, _):
@@ -87,7 +91,7 @@ def sort_suffixes(
                 inside, at = _within(chunk, ranks)
                 repeats[inside] = read(len(chunk))[at] >> 8 >= depth
 
-    strings = np.repeat(everyone.astype(np.int32), lengths)[starts]
+    strings = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)[starts]
     return SortedSuffixes(strings, starts - texts.bounds[strings], repeats)
 
 
@@ -110,14 +114,17 @@ def _merged(old: np.ndarray, at: np.ndarray, new: np.ndarray) -> np.ndarray:
 
 
 def _with_inserted(
-    ranks: np.ndarray, starts: np.ndarray, new_ranks: np.ndarray, new_starts: np.ndarray
+    ranks: np.ndarray,
+    starts: np.ndarray,
+    new_ranks: np.ndarray,
+    new_starts: np.ndarray,
+    is_reported: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Add a round's suffixes to those that are reported, each pushing down all that follow it."""
-    earlier = np.arange(len(new_ranks))
-    places = np.searchsorted(ranks, new_ranks - earlier)
+    """Add some of a round's suffixes to the reported ones. All push down those that follow them."""
+    places = np.searchsorted(ranks, new_ranks - np.arange(len(new_ranks)))
     pushed = ranks + np.cumsum(np.bincount(places, minlength=len(ranks) + 1)[:-1])
-    at = places + earlier
-    return _merged(pushed, at, new_ranks), _merged(starts, at, new_starts)
+    at = places[is_reported] + np.arange(np.count_nonzero(is_reported))
+    return _merged(pushed, at, new_ranks[is_reported]), _merged(starts, at, new_starts[is_reported])
 
 
 class _NextRound:
@@ -132,7 +139,7 @@ class _NextRound:
     def __init__(self) -> None:
         self._seen = np.zeros(_STRING_START, np.int64)
         self._least_since = np.full(_STRING_START, -1, np.int16)
-        self._found: list[tuple[np.ndarray, ...]] = []
+        self._found = [tuple(np.empty(0, kind) for kind in ("u1", "i8", "i2", "i4"))]
 
     def scan(self, entries: np.ndarray, inserted_at: np.ndarray, strings: np.ndarray) -> None:
         symbols = entries.astype(np.uint8)
@@ -163,11 +170,17 @@ class _NextRound:
         ends = np.full(len(present), len(entries))
         self._least_since[present] = _range_minima(prefixes, after_last, ends)
 
-    def edits(self, empty_suffixes: int, depth: int) -> _Edits:
+    def edits(self, joined: int, joining: np.ndarray, depth: int) -> _Edits:
+        """The ``joining`` strings' empty suffixes follow those of all that have ``joined``."""
         symbols, ranks, least, strings = map(np.concatenate, zip(*self._found, strict=True))
+        empty_suffixes = joined + len(joining)
         positions = (empty_suffixes + arrays.bounds_of(self._seen))[symbols] + ranks
         order = np.argsort(symbols, kind="stable")
-        return _Edits(positions[order], np.minimum(least + 1, depth)[order], strings[order])
+        return _Edits(
+            np.concatenate([np.arange(joined, empty_suffixes), positions[order]]),
+            np.concatenate([np.zeros(len(joining), np.int16), np.minimum(least + 1, depth)[order]]),
+            np.concatenate([joining, strings[order]]),
+        )
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

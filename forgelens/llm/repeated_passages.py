@@ -19,9 +19,11 @@ as in quicksort.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ _CACHE_BYTES = 1 << 15
 _CUT_BYTES = 4 << 20
 # A piece is very frequent if one batch holds more copies of it.
 _FLOOD_COPIES = 16
+# Opens the number that stands for an anchor. UTF-8 never holds this byte.
+_NUMBER_MARK = 0xFE
 # A text's `version` is its hash, which also tells apart rows that share an id.
 _HOLDER = ["doc_id", "version"]
 # A row is a piece that is yet to be judged or, if it has no content, a span to remove.
@@ -202,6 +206,12 @@ def _anchor_bytes(min_bytes: int) -> int:
     return 8 * max(1, min_bytes // 16)
 
 
+def _substrings(pieces: arrays.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every substring of this size, its piece and its place in the data."""
+    counts = pieces.lengths - size + 1
+    return arrays.owners(counts), arrays.ranges(pieces.bounds[:-1], counts)
+
+
 def _substring_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """The hash of the ``width`` bytes, a multiple of 8, from each place on."""
     eights = arrays.mix(arrays.byte_grams(data, 8)[7:])
@@ -324,23 +334,18 @@ def _part_from_pivots(
     """
     width = _anchor_bytes(min_bytes)
     last, nowhere = min_bytes - width, np.iinfo(np.uint64).max
-
-    def inside(texts: arrays.Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
-        counts = texts.lengths - size + 1
-        return arrays.owners(counts), arrays.ranges(texts.bounds[:-1], counts)
-
     for batch in batches:
         texts, old = arrays.Texts.of(batch["content"]), batch["anchor"].to_numpy().view(np.uint64)
         hashes = _substring_hashes(texts.data, width)
         hashes += np.repeat(arrays.mix(old), texts.lengths)[: len(hashes)]
         crowds, examples = np.unique(old, return_index=True)
         pivots = arrays.Texts.of(batch["pivot"].take(examples))
-        rows, places = inside(pivots, width)
+        rows, places = _substrings(pivots, width)
         known = _substring_hashes(pivots.data, width)[places] + arrays.mix(crowds)[rows]
         departs = np.diff(np.isin(hashes, known))
         departures = np.where(departs, arrays.mix(hashes[:-1]) + hashes[1:], nowhere)
 
-        rows, windows = inside(texts, min_bytes)
+        rows, windows = _substrings(texts, min_bytes)
         anchors = hashes[windows + last]
         for skip in range(0, last, width):
             anchors = arrays.mix(anchors) + hashes[windows + skip]
@@ -379,18 +384,52 @@ def _judge_collections(pieces: DataFrame, min_bytes: int, collection_size: int)
     return numbered_groups(dealt, "collection", collections).applyInArrow(judge, _SPAN)
 
 
+def _still_contested(pieces: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """The pieces that have an anchor of most of a window in common with another document's."""
+    anchor_bytes = 8 * max(1, min_bytes // 8 - 1)
+    anchors, rows, _, _ = _pieces(arrays.Texts.of(pieces["content"]), min_bytes, anchor_bytes)
+    contested = rows[_is_contested(anchors, pieces["doc_id"].to_numpy()[rows])[0]]
+    return pieces.take(contested[arrays.changes(contested)])
+
+
 def _first_documents(
     pieces: arrays.Texts, first_ids: np.ndarray, min_bytes: int, folder: str
 ) -> np.ndarray:
     """For each window of each piece in turn, the lowest id among the pieces that have it."""
-    suffixes = sort_suffixes(pieces, min_bytes, folder)
-    opens, bounds = ~suffixes.repeats, arrays.bounds_of(pieces.lengths - min_bytes + 1)
-    lowest = np.minimum.reduceat(first_ids[suffixes.strings], np.flatnonzero(opens))
+    strings, rows, depth = _abbreviated(pieces, min_bytes)
+    suffixes = sort_suffixes(strings, depth, folder)
+    opens, bounds = ~suffixes.repeats, arrays.bounds_of(strings.lengths - depth + 1)
+    lowest = np.minimum.reduceat(first_ids[rows][suffixes.strings], np.flatnonzero(opens))
     origins = np.full(bounds[-1], np.iinfo(np.int64).max)
     origins[bounds[suffixes.strings] + suffixes.offsets] = lowest[np.cumsum(opens) - 1]
     return origins
 
 
+def _abbreviated(pieces: arrays.Texts, min_bytes: int) -> tuple[arrays.Texts, np.ndarray, int]:
+    """The same windows in order, with a short number in the place of each one's anchor.
+
+    The sort costs the square of a string's length. Where a window is abbreviated depends on it
+    alone, and different anchors get different numbers, so exactly the equal ones stay equal.
+    Returns the strings, the piece that each comes from, and the new length of a window.
+    """
+    width, place_bits = _anchor_bytes(min_bytes), np.uint64(0xFFFFFFFF)
+    hashes = _substring_hashes(pieces.data, width) & ~place_bits
+    hashes |= np.arange(len(hashes), dtype=np.uint64)
+    rows, windows = _substrings(pieces, min_bytes)
+    places = (_sliding_minima(hashes, min_bytes - width + 1)[windows] & place_bits).view(np.int64)
+    firsts, counts = arrays.runs(places)
+    starts, places = windows[firsts], places[firsts]
+    cuts = [starts, places, places + width, starts + counts + min_bytes - 1]
+    before, anchors, after = (pieces.excerpts(a, b - a).to_arrow() for a, b in pairwise(cuts))
+
+    numbers = anchors.dictionary_encode().indices.to_numpy()
+    digits = numbers[:, None] >> np.arange(0, int(numbers.max()).bit_length(), 7) & 0x7F
+    spelled = np.insert(digits, 0, _NUMBER_MARK, axis=1).astype(np.uint8)
+    marked = arrays.Texts(spelled.ravel(), np.arange(len(spelled) + 1) * spelled.shape[1])
+    strings = pc.binary_join_element_wise(before, after, marked.to_arrow())
+    return arrays.Texts.of(strings), rows[firsts], min_bytes - width + spelled.shape[1]
+
+
 def _excise(texts: arrays.Texts, spans: pa.Array) -> pa.Array:
     starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
     rows = arrays.owners(spans.value_lengths().fill_null(0).to_numpy())

@@ -24,12 +24,12 @@ def test_suffixes_and_common_prefixes_match_a_plain_sort(tmp_path, texts, depth,
     strings = [text.encode() for text in texts]
     found = sort_suffixes(Texts.of(pa.array(strings, pa.binary())), depth, str(tmp_path), chunk)
     expected = sorted(
-        (string[offset:], number, offset)
+        (string[offset:], -len(string), number, offset)
         for number, string in enumerate(strings)
         for offset in range(len(string) - depth + 1)
     )
-    heads = [suffix[:depth] for suffix, _, _ in expected]
-    assert list(zip(found.strings, found.offsets)) == [entry[1:] for entry in expected]
+    heads = [suffix[:depth] for suffix, *_ in expected]
+    assert list(zip(found.strings, found.offsets)) == [entry[2:] for entry in expected]
     assert found.repeats.tolist() == [a == b for a, b in zip([None, *heads], heads)]
     assert not list(tmp_path.iterdir())
 
