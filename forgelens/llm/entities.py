@@ -134,8 +134,13 @@ def _check_digit(body: Column) -> Column:
     return F.pmod(-total, F.lit(10)).cast("string")
 
 
-def _is_card(number: Column) -> Column:
-    return number.endswith(_check_digit(F.left(number, F.length(number) - 1)))
+def _is_card(written: Column) -> Column:
+    """Groups of digits may be anything, and need a right check digit.
+
+    So many digits in one run identify some account, even if it is mistyped or no card's.
+    """
+    number = _without_separators(written)
+    return (number == written) | number.endswith(_check_digit(F.left(number, F.length(number) - 1)))
 
 
 def _card(draw: Draw) -> Column:
@@ -340,14 +345,14 @@ def mention_pattern(names: Column) -> Column:
 def parse(mention: Column) -> Column:
     """A mention's ``kind``, ``lead``, the rest as ``written``, and ``entity``.
 
-    What only looks like its kind, such as a long number with a wrong check digit, has none.
+    What only looks like its kind, such as groups of digits with a wrong check digit, has none.
     """
 
     def read_as(kind: Kind) -> Column:
         whole = f"^({kind.lead})({kind.body})$"
         written = F.regexp_extract(mention, whole, 2)
         parts = F.struct(
-            F.when(kind.is_genuine(kind.entity_of(written)), kind.name).alias("kind"),
+            F.when(kind.is_genuine(written), kind.name).alias("kind"),
             F.regexp_extract(mention, whole, 1).alias("lead"),
             written.alias("written"),
             kind.entity_of(written).alias("entity"),

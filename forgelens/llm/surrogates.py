@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.llm import entities
-from forgelens.llm.frames import stage, with_found
+from forgelens.llm.frames import Derive, stage, with_found
 from forgelens.llm.names import SCRIPTS
 from forgelens.operators.frames import stack
 from forgelens.operators.joins import lookup
@@ -44,7 +44,7 @@ def with_surrogates(
             "kinds": F.coalesce(found["kinds"], F.array()),
         }
 
-    return with_found(documents, _text_key(), _edits(documents, key, known_names), results)
+    return _with_edits(documents, key, known_names, results)
 
 
 def replace_personal_data(
@@ -62,7 +62,7 @@ def replace_personal_data(
         length = F.col("n_chars") + F.zeroifnull(found["growth"])
         return {"text": _rewritten(found), "n_chars": length.cast(length_type)}
 
-    return with_found(documents, _text_key(), _edits(documents, key, known_names), results)
+    return _with_edits(documents, key, known_names, results)
 
 
 def assign_surrogates(originals: DataFrame, key: str) -> DataFrame:
@@ -118,22 +118,38 @@ def _text_key() -> Column:
     return F.unhex(F.sha2("text", 256))
 
 
-@self_contained
-def _edits(documents: DataFrame, key: str, known_names: DataFrame | None) -> DataFrame:
-    """For each distinct text with mentions: its ``names``, and the ``replacements`` in order."""
+def _with_edits(
+    documents: DataFrame, key: str, known_names: DataFrame | None, results: Derive
+) -> DataFrame:
+    """Search every text once. The rows without a mention, which are most, bypass all shuffles."""
     matches = F.regexp_extract_all("text", entities.mention_pattern(F.col("names")), 0)
+    searched = stage(
+        _with_names(documents, known_names)
+        .withColumn("mentions", F.explode(F.array(matches)))
+        .selectExpr(
+            "if(array_size(mentions) > 0, NULL, row) AS plain",
+            "if(array_size(mentions) > 0, row, NULL) AS marked",
+            "names",
+            "mentions",
+        )
+    ).rows
+    plain, marked = (searched.where(F.isnotnull(side)) for side in ("plain", "marked"))
+    edits = _edits(marked.select("marked.text", "names", "mentions"), key, known_names)
+    edited = with_found(marked.select("marked.*"), _text_key(), edits, results)
+    no_edit = F.lit(None).cast(edits.schema)
+    return plain.select("plain.*").withColumns(results(no_edit)).union(edited)
+
+
+@self_contained
+def _edits(marked: DataFrame, key: str, known_names: DataFrame | None) -> DataFrame:
+    """For each distinct ``text``: its ``names``, and the ``replacements`` for its ``mentions``."""
     has_names = F.array_size("names") > 0
     titled = (
         F.when(has_names, entities.titled_names(F.col("text"), gender)).alias(gender)
         for gender in entities.GENDERED_NAMES
     )
-    found = stage(
-        _with_names(documents, known_names)
-        .select("text", "names", F.explode(F.array(matches)).alias("mentions"))
-        .where(F.array_size("mentions") > 0)
-        .select(_text_key().alias("key"), "names", "mentions", *titled)
-        .distinct()
-    ).rows
+    described = marked.select(_text_key().alias("key"), "names", "mentions", *titled)
+    found = stage(described.distinct()).rows
     singly = found.select("key", F.posexplode("mentions").alias("place", "mention"))
     parsed = singly.withColumn("mention", F.explode(F.array(entities.parse(F.col("mention")))))
     gendered = lookup(
@@ -160,10 +176,10 @@ def _edits(documents: DataFrame, key: str, known_names: DataFrame | None) -> Dat
 
 
 def _with_names(documents: DataFrame, known_names: DataFrame | None) -> DataFrame:
-    """Each ``text`` with the words that are ``names`` in it."""
+    """Each ``row`` with its ``text`` and the words that are ``names`` in it."""
     # A generator has its argument evaluated just once per text, whatever the optimizer merges.
     evident = F.explode(F.array(entities.names_in(F.col("text"))))
-    named = documents.select("text", evident.alias("names"))
+    named = documents.select(F.struct("*").alias("row"), "text").withColumn("names", evident)
     if known_names is None:
         return named
     runs = documents.select(_text_key().alias("key"), entities.possible_names(F.col("text")))
