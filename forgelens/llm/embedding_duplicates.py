@@ -181,7 +181,7 @@ def _route(
 
 def _within_leaves(tiled: DataFrame, forest: Forest, tree: int) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("node")
+        tile = tile.sort_by([("crowd", "ascending"), ("node", "ascending")])
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         values = _matrix(tile["vector"], forest.centres.shape[1])
         norms, units = _norms(values), _units(values)
@@ -207,21 +207,25 @@ def _within_leaves(tiled: DataFrame, forest: Forest, tree: int) -> DataFrame:
 def _likely_pairs(
     tile: pa.Table, units: np.ndarray, projections: np.ndarray, forest: Forest
 ) -> Iterator[np.ndarray]:
-    """Columns of two rows and their leaf, for all that single precision can't rule out."""
+    """Columns of two rows and their leaf, for all that single precision can't rule out.
+
+    The rows are in order of their crowds, and one is compared only with those beyond its own.
+    """
     crowds, strips, partners = (tile[name].to_numpy() for name in ("crowd", "strip", "partner"))
-    crowds = np.where(crowds < 0, ~np.arange(len(tile)), crowds)
+    crowds = np.where(crowds < 0, np.arange(-len(tile), 0), crowds)
     coarse = units.astype(np.float32)
     least = forest.rule.threshold - (units.shape[1] + 4) * np.finfo(np.float32).eps
     rows, leaves = forest.descend(projections, tile["cell"][0].as_py(), forest.depth)
     order = np.lexsort((rows, leaves))
     for start, size in zip(*arrays.runs(leaves[order]), strict=True):
         members, step = rows[order[start : start + size]], _COSINES_AT_ONCE // size + 1
-        for first in range(0, size - 1, step):
-            some, later = members[first : first + step], members[first + 1 :]
+        beyond = np.searchsorted(crowds[members], crowds[members], "right")
+        for first in range(0, np.searchsorted(beyond, size), step):
+            some, later = members[first : first + step], members[beyond[first] :]
             close = coarse[some] @ coarse[later].T >= least
             a, b = np.divmod(np.flatnonzero(close), len(later))
             a, b = some[a], later[b]
-            is_open = (a < b) & (crowds[a] != crowds[b]) & (partners[a] == strips[b])
+            is_open = (crowds[a] < crowds[b]) & (partners[a] == strips[b])
             yield np.stack([a, b, np.full(len(a), leaves[order[start]])])[:, is_open]
 
 

@@ -22,6 +22,8 @@ MAX_TREES = 64
 _DIRECTIONS_PER_LEVEL = 4
 _LEAST_CROWD = 4
 _COSINE_BINS = 40
+# Getting a vector into one more leaf costs about as much as so many comparisons.
+_ARRIVAL_COST = 32
 _SAMPLE_ROWS_AT_ONCE = 256
 
 
@@ -33,9 +35,10 @@ class Closeness:
         threshold: The least cosine of a linked pair.
         recall: The chance of finding a pair right at the threshold. For closer ones it is higher.
         spill: The share of vectors that goes both ways at a split.
-        leaf_size: How many unrelated vectors one is to meet per tree, on average.
+        leaf_size: How many other vectors one is to meet per tree, on average.
         strip_values: A task compares two strips at most, each of about so many components.
         sample_size: About so many vectors, and never twice as many, are read to size the trees.
+        depth: Fixes the trees' depth, which otherwise follows from that sample and ``leaf_size``.
     """
 
     threshold: float = 0.9
@@ -44,6 +47,7 @@ class Closeness:
     leaf_size: int = 256
     strip_values: int = 1 << 20
     sample_size: int = 4_096
+    depth: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -51,6 +55,8 @@ class Closeness:
             raise ValueError("threshold, recall and spill must lie between 0 and 1")
         if min(self.leaf_size, self.strip_values, self.sample_size) < 1:
             raise ValueError("sizes must be positive")
+        if not 0 <= (self.depth or 0) <= MAX_DEPTH:
+            raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
 
     @property
     def margin(self) -> float:
@@ -63,9 +69,14 @@ class Closeness:
         The mean of their projections and half their difference are independent and normal. The two
         part if the latter exceeds the former by the margin.
         """
-        mean, margin = NormalDist(sigma=math.sqrt((1 + cosine) / 2)), self.margin
-        means = (mean.inv_cdf(0.5 + step / 2000) for step in range(1000))
-        return 1 - fmean(math.erfc((m + margin) / math.sqrt(1 - cosine)) for m in means)
+        margin, scale = self.margin, math.sqrt(1 - cosine)
+        return fmean(math.erf((margin + mean) / scale) for mean in _mean_heights(cosine))
+
+    def shared_sides(self, cosine: float) -> float:
+        """How many sides of a split two such vectors share on average: both, if both spill."""
+        margin, scale = self.margin, math.sqrt(1 - cosine)
+        both = fmean(math.erf(max(margin - mean, 0) / scale) for mean in _mean_heights(cosine))
+        return self.stay_together(cosine) + both
 
     def trees_for(self, depths: np.ndarray) -> np.ndarray:
         """How many trees of each depth it takes to reach the recall."""
@@ -90,18 +101,25 @@ class Forest:
 
     @classmethod
     def fit(cls, sample: np.ndarray, count: int, rule: Closeness) -> "Forest":
-        """Size a forest for ``count`` unit vectors from the angles within a sample of them."""
-        cosines = sample[:_SAMPLE_ROWS_AT_ONCE] @ sample.T
-        pairs, edges = np.histogram(cosines, _COSINE_BINS, (-1, rule.threshold))
-        staying = np.array([rule.stay_together(c) for c in (edges[:-1] + edges[1:]) / 2])
+        """Size a forest for ``count`` unit vectors from the angles within a sample of them.
+
+        Trees grow until their leaves are small. Dense clusters can keep that from ever happening,
+        so they also stop where more levels would cost more in spill and trees than they save.
+        """
+        centres = _crowd_centres(sample, rule.threshold)
+        cosines, shares = _angles(sample, centres, rule.threshold)
         depths = np.arange(MAX_DEPTH + 1)
         trees = rule.trees_for(depths)
-        met = staying ** depths[:, None] @ pairs * (count / max(cosines.size, 1))
-        deepest = int(depths[trees <= MAX_TREES].max())
-        depth = min(int(np.sum(met > rule.leaf_size)), deepest)
+        met, compared = (
+            np.array([per_split(cosine) for cosine in cosines]) ** depths[:, None] @ shares * count
+            for per_split in (rule.stay_together, rule.shared_sides)
+        )
+        costs = trees * (compared + _ARRIVAL_COST * (1 + rule.spill) ** depths)
+        cheapest = int(np.argmin(costs[trees <= MAX_TREES]))
+        fitting = min(int(np.sum(met > rule.leaf_size)), cheapest)
+        depth = fitting if rule.depth is None else rule.depth
         strip_size = max(rule.strip_values // sample.shape[1], 1)
         cell_depth = min(int(np.sum(met > strip_size / 2)), depth)
-        centres = _crowd_centres(sample, rule.threshold)
         return cls(rule, int(trees[depth]), depth, cell_depth, strip_size, centres)
 
     def crowds(self, units: np.ndarray) -> np.ndarray:
@@ -146,6 +164,22 @@ class Forest:
         return nodes * together
 
 
+def _mean_heights(cosine: float) -> list[float]:
+    """Quantiles of how far the mean of two projections lies from a hyperplane."""
+    mean = NormalDist(sigma=math.sqrt((1 + cosine) / 2))
+    return [mean.inv_cdf(0.5 + step / 2000) for step in range(1000)]
+
+
+def _angles(sample: np.ndarray, centres: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+    """Some cosines, and the share of all pairs that has each. Those inside a crowd don't count."""
+    inside = (sample @ centres.T >= _crowd_cosine(threshold)).astype(np.float32)
+    is_open = inside[:_SAMPLE_ROWS_AT_ONCE] @ inside.T == 0
+    np.fill_diagonal(is_open, False)
+    cosines = np.clip(sample[:_SAMPLE_ROWS_AT_ONCE] @ sample.T, -1, 1)
+    pairs, edges = np.histogram(cosines[is_open], _COSINE_BINS, (-1, 1))
+    return (edges[:-1] + edges[1:]) / 2, pairs / max(is_open.size, 1)
+
+
 def _direction(nodes: np.ndarray, level: int) -> np.ndarray:
     """A node draws one of its level's few directions, so one product serves a whole tree."""
     drawn = arrays.mix(nodes.astype(np.uint64)) % np.uint64(_DIRECTIONS_PER_LEVEL)

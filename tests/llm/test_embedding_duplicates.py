@@ -52,13 +52,20 @@ def test_pairs_meet_as_often_as_predicted_and_only_in_leaves_that_both_reach():
     assert len(arrivals) / 8_000 == pytest.approx((1 + rule.spill) ** forest.depth, rel=0.1)
 
 
+def test_trees_grow_with_the_data_but_not_into_a_cluster_that_they_cannot_split():
+    rule, dense = Closeness(spill=0.3), turned(units(1, 1, 64).repeat(500, 0), 0.94, 2)
+    assert Forest.fit(dense, 10**6, rule).depth == 0
+    depths = [Forest.fit(units(3, 500, 64), count, rule).depth for count in (10**3, 10**6, 10**9)]
+    assert 0 < depths[0] < depths[1] < depths[2]
+
+
 @pytest.mark.parametrize("sample_size", [1_000, 3])
 def test_crowds_chains_and_copies_in_small_tiles_count_each_link_once(spark, sample_size):
     centre = units(1, 1, 8)
     parts = [turned(centre.repeat(n, 0), c, n) for n, c in [(90, 0.995), (60, 0.95), (50, 0.85)]]
     parts += [turned(turned(centre, 0.9, 5).repeat(40, 0), 0.99, 6), units(7, 100, 8), parts[1][:9]]
     rows = [(n * 7 % 349, vector) for n, vector in enumerate(np.vstack(parts).tolist())]
-    rule = Closeness(0.9, 1 - 1e-6, 0.3, leaf_size=30, strip_values=400, sample_size=sample_size)
+    rule = Closeness(0.9, 1 - 1e-6, 0.3, strip_values=400, sample_size=sample_size, depth=4)
     found = embedding_groups(table(spark, rows), rule)
     assert row_counts(found) == Counter(brute_force.embedding_groups(rows))
 
