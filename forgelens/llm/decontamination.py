@@ -19,8 +19,8 @@ def contamination(
 
     Every indexed row gets a result of its own, also if its id is null or repeats. Null and empty
     texts have no words, and an empty benchmark hits nothing. Rows with one ``item_id`` count as one
-    item; an item without an id hits words but isn't listed. An empty corpus gives no rows, and a very
-    long text costs in proportion to its length.
+    item; an item without an id hits words but isn't listed. An empty corpus gives no rows, and a
+    very long text costs in proportion to its length.
     """
     document = ["segment", "row"]
     earlier = Window.partitionBy(*document).orderBy("start", "end")

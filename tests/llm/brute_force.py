@@ -39,7 +39,8 @@ def contamination(rows: Rows, items: Rows, width: int) -> list[tuple]:
 
 
 def near_duplicate_groups(rows: Rows, threshold: Fraction = Fraction(85, 100)) -> Counter:
-    sets = [set(windows(words(text, rb"[^\x20\x09-\x0D]+"), 5)) for _, text in rows]
+    shingles = (windows(words(text, rb"[^\x20\x09-\x0D]+"), 5) for _, text in rows)
+    sets = [set(map(b" ".join, own)) for own in shingles]
     groups = [{number} for number in range(len(rows))]
     for (a, left), (b, right) in combinations(enumerate(sets), 2):
         shared = len(left & right)
@@ -84,17 +85,22 @@ def fewest_bins(sizes: list[int], capacity: int) -> int:
     return best[(1 << len(sizes)) - 1][0]
 
 
+def scrambled(value: int) -> int:
+    """With the multipliers of SplitMix64."""
+    mixed = value * 0x9E3779B97F4A7C15 % 2**64
+    mixed = (mixed ^ mixed >> 32) * 0xBF58476D1CE4E5B9 % 2**64
+    return mixed ^ mixed >> 29
+
+
 def fingerprint(text: str) -> str:
-    """Byte by byte, with a context of seven bytes scrambled as in SplitMix64."""
+    """Byte by byte, with a context of seven bytes."""
     content, size = text.encode(), 3
     while 64 * size < len(content):
         size *= 2
 
     def triggers(end: int, block: int) -> bool:
         context = int.from_bytes(content[max(end - 7, 0) : end].rjust(7, b"\0"), "little")
-        mixed = context * 0x9E3779B97F4A7C15 % 2**64
-        mixed = (mixed ^ mixed >> 32) * 0xBF58476D1CE4E5B9 % 2**64
-        return mixed ^ mixed >> 29 < 2**64 // block
+        return scrambled(context) < 2**64 // block
 
     def signature(block: int) -> str:
         letters, start = "", 0
@@ -202,3 +208,37 @@ def collocations(rows: list[tuple], longest: int, least: int, percent: int, top:
         for language, entries in ranked.items()
         for rank, entry in enumerate(sorted(entries, key=lambda e: (-e[5], -e[1], e[0]))[:top], 1)
     )
+
+
+def language_posteriors(training: dict[str, str], pages: list[tuple]) -> list[np.ndarray]:
+    """For pages of host, declared language and text, the probability of each language in order.
+
+    Hosts have three labels, and the last is no country's.
+    """
+    names = sorted(training)
+
+    def grams(text: str) -> list[int]:
+        letters = b"   " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode()) + b" "
+        found = (gram for gram in windows(letters, 4) if gram[2:] != b"  ")
+        return [scrambled(int.from_bytes(gram, "little")) >> 48 for gram in found]
+
+    def likelihood(text: str, seen: Counter) -> float:
+        chances = (0.99 * seen[gram] / seen.total() + 0.01 / 2**16 for gram in grams(text))
+        return math.prod(chance**0.25 for chance in chances)
+
+    def shares(values: np.ndarray) -> np.ndarray:
+        return values / values.sum(axis=0)
+
+    models = [Counter(grams(training[name])) for name in names]
+    texts = np.array([[likelihood(text, seen) for seen in models] for *_, text in pages])
+    votes = np.array([shares(own) * bool(grams(text)) for own, (*_, text) in zip(texts, pages)])
+    declaring = np.array([votes[[page[1] == name for page in pages]].sum(axis=0) for name in names])
+    trust = dict(zip(names, shares(declaring + 5 * (0.8 * np.eye(len(names)) + 0.2 / len(names)))))
+    posteriors = []
+    for number, (host, declared, _) in enumerate(pages):
+        prior = shares(np.ones(len(names)))
+        for skipped in (3, 2, 1, 0):
+            kin = [page[0].split(".")[skipped:] == host.split(".")[skipped:] for page in pages]
+            prior = shares(votes[kin].sum(axis=0) - votes[number] + 5 * prior)
+        posteriors.append(shares(prior * trust.get(declared, 1) * texts[number]))
+    return posteriors

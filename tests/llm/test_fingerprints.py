@@ -64,7 +64,8 @@ def test_a_repeated_line_is_one_chunk_or_a_run_that_damping_shortens():
 @pytest.mark.parametrize("count", [0, 1, 40])
 def test_each_text_is_tried_against_its_edit_and_the_next(spark, monkeypatch, count):
     monkeypatch.setattr(edit_trials, "DOCUMENTS_PER_RANGE", 7)
-    texts = {n * 37 % 101 - 50: f"é😀{prose(n % 3, n * 2)}" if n != 1 else None for n in range(count)}
+    contents = [None if n == 1 else f"é😀{prose(n % 3, n * 2)}" for n in range(count)]
+    texts = {n * 37 % 101 - 50: content for n, content in enumerate(contents)}
     ids, expected = sorted(texts), {}
     for doc_id, following in zip(ids, ids[1:] + ids[:1]):
         own, other = texts[doc_id] or "", texts[following] or ""

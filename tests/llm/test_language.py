@@ -4,6 +4,7 @@ import pytest
 
 from forgelens.llm.language import LanguageModel, identify_languages
 from forgelens.operators.frames import literal_rows
+from tests.llm import brute_force
 from tests.llm.corpora import with_clashing_columns
 from tests.support.compare import by_key
 
@@ -60,7 +61,7 @@ def test_odd_markup_hides_no_text_and_a_page_without_text_has_no_text_language(s
 
 def test_fusion_beats_text_alone_on_short_pages_with_some_wrong_declarations(spark, model):
     generator, truths, pages = random.Random(1), [], []
-    unseen = {"en": "rain then home late", "de": "Regen dann Heim spät", "fr": "pluie puis chez tard"}
+    unseen = dict(en="rain then home late", de="Regen dann Heim spät", fr="pluie puis chez tard")
     for number in range(600):
         truths.append(truth := model.languages[number % 30 % 3])
         declared = truth if generator.random() < 0.7 else generator.choice(model.languages)
@@ -73,6 +74,19 @@ def test_fusion_beats_text_alone_on_short_pages_with_some_wrong_declarations(spa
     assert fused > alone + 0.05
 
 
+def test_probabilities_match_bayes_rule_page_by_page(spark, model):
+    generator, words = random.Random(1), f"{ENGLISH} {GERMAN} {FRENCH} 1914".split()
+    hosts = [f"{a}.{b}.{c}" for a in ("www", "m") for b in ("one", "two") for c in ("com", "org")]
+    claims = [None, "zz", "en", "en", "de", "fr"]
+    texts = (" ".join(generator.sample(words, number % 4)) for number in range(120))
+    pages = [(generator.choice(hosts), generator.choice(claims), text) for text in texts]
+    marked_up = [(host, f"<html lang='{claim or ''}'>{text}") for host, claim, text in pages]
+    expected = brute_force.language_posteriors({"en": ENGLISH, "de": GERMAN, "fr": FRENCH}, pages)
+    assert identify(spark, model, marked_up) == [
+        (model.languages[own.argmax()], pytest.approx(own.max(), rel=1e-4)) for own in expected
+    ]
+
+
 def test_ties_and_empty_tables(spark, model):
     assert model.languages == ("de", "en", "fr")
     assert identify(spark, model, [(None, None)]) == [("de", pytest.approx(1 / 3))]

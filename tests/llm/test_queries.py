@@ -4,6 +4,7 @@ import os
 import re
 import struct
 from collections import Counter
+from fractions import Fraction
 from hashlib import sha256
 from pathlib import Path
 from zlib import crc32
@@ -23,6 +24,9 @@ from tests.llm import brute_force
 from tests.llm.corpora import CLASHING_NAMES, edited, odd_rows, prose
 from tests.support.compare import assert_matches_sql, by_key, row_counts, tuples
 
+# The kinds of personal data and secrets that the samples hold.
+PRIVATE = r"\S+@\S+\w|\(\d+\) \d+-\d+|\d+(?:\.\d+){3}|AKIA\w+|[0-9a-f]{16,}"
+
 
 @pytest.fixture(scope="module")
 def small_folder() -> Path:
@@ -104,9 +108,8 @@ def test_page_languages_agree_with_the_language_in_the_path(spark, sample_folder
 
 def test_no_personal_data_is_left_and_other_texts_are_untouched(spark, sample_folder):
     found = by_key(queries.surrogate_texts(spark, sample_folder, "test key"), "doc_id", "text")
-    private = r"\S+@\S+\w|\(\d+\) \d+-\d+|\d+(?:\.\d+){3}|AKIA\w+|[0-9a-f]{16,}"
     for doc_id, text in read(sample_folder, "documents", "doc_id", "text"):
-        values = re.findall(private, text)
+        values = re.findall(PRIVATE, text)
         assert not any(value in found[doc_id] for value in values)
         assert values or found[doc_id] == text
 
@@ -152,5 +155,24 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert losses == [{20}, {5, 7, 9, 22, None}, {23}, set(), set()]
 
 
+def test_the_pipeline_packs_exactly_the_documents_that_pass_every_filter(spark, small_folder):
+    folder, items = str(small_folder), read(small_folder, "benchmark", "item_id", "text")
+    corpus = spark.read.parquet(f"{folder}/documents.parquet")
+    civil = by_key(corpus_pipeline.remove_toxic(spark, corpus, folder), "doc_id", "text")
+    groups = brute_force.near_duplicate_groups(list(civil.items()), Fraction(4, 5))
+    unique = [(doc_id, civil[doc_id]) for doc_id, _, _, kept in groups if kept]
+    clean = {n for n, _, hit, _ in brute_force.contamination(unique, items, 10) if not hit}
+
+    ids: dict[int, list[int]] = {}
+    for piece in corpus_pipeline.run(spark, folder).orderBy("piece").collect():
+        ids.setdefault(piece.doc_id, []).extend(struct.unpack(f"<{piece.length}I", piece.token_ids))
+    assert ids.keys() == clean and len(clean) < len(unique) < len(civil) < corpus.count()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{queries.TOKENIZER_FILE}")
+    for doc_id in clean:
+        text, values = tokenizer.decode(ids[doc_id][:-1]), re.findall(PRIVATE, civil[doc_id])
+        assert not any(value in text for value in values)
+        assert values or text == civil[doc_id]
+
+
 def test_the_pipeline_on_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).isEmpty()

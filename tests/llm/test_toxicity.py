@@ -69,7 +69,8 @@ def test_a_learned_lexicon_finds_unseen_forms_and_ignores_bad_company(spark):
 def test_two_thousand_toxic_terms_are_all_learned(spark):
     terms = list(map("".join, product("bcdfghjkmnpqr", repeat=3)))[:2_000]
     labels = spark.range(4_000).selectExpr("id AS doc_id", "1 AS toxic")
-    assert learn_lexicon(documents(spark, terms * 2), labels, Lexicon({})).weights.keys() == {*terms}
+    lexicon = learn_lexicon(documents(spark, terms * 2), labels, Lexicon({}))
+    assert lexicon.weights.keys() == set(terms)
 
 
 def test_scores_match_a_search_for_one_term_at_a_time(spark):
