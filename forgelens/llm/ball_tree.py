@@ -5,6 +5,9 @@ radius R of a node's centre c scores more against a query q than ``q.c + |q| R``
 counts only the coordinates that occur in the node. Nodes are opened best bound first, and dropped
 for each query whose k-th best score is already higher.
 
+Among thousands of dimensions, most of R lies in directions that a short query doesn't have. So a
+node also has a radius r along each coordinate, and the bound is ``q.c + min(|q| R, q.r)``.
+
 Coordinates are integers and a centre is the mean rounded down, so ``q.c`` and all scores are exact.
 Only ``|q|`` and R are floating-point numbers, and both are rounded up by more than their error.
 """
@@ -123,7 +126,8 @@ class BallTree:
         used, rows = np.unique(queries.columns, return_inverse=True)
         lists = self.postings.take(used)
         keys = arrays.owners(lists.lengths) << 32 | lists.columns
-        totals, waiting, scored = arrays.bounds_of(lists.values), [], 0
+        totals, peaks = arrays.bounds_of(lists.values), _Peaks(lists)
+        waiting, scored = [], 0
 
         def enqueue(node: int, places: range, probes: np.ndarray) -> None:
             query, weight, first, end = probes = probes[:, probes[2] < probes[3]]
@@ -131,7 +135,10 @@ class BallTree:
                 starts, sizes = arrays.runs(query)
                 centre = (totals[end] - totals[first]) // len(places)
                 norms = np.sqrt(np.add.reduceat(np.square(weight, dtype=float), starts))
-                reach = np.ceil(norms * self.radii[node] * (1 + _SLACK)).astype(np.int64)
+                reach = np.minimum(
+                    np.ceil(norms * self.radii[node] * (1 + _SLACK)).astype(np.int64),
+                    np.add.reduceat(weight * (peaks.between(first, end) - centre), starts),
+                )
                 bounds = np.repeat(np.add.reduceat(weight * centre, starts) + reach, sizes)
                 heappush(waiting, (-bounds.max(), node, places, probes, bounds))
 
@@ -158,6 +165,21 @@ class BallTree:
         return scored
 
 
+class _Peaks:
+    """The highest value in any stretch of a row, from those of two stretches of length 2 ** n."""
+
+    def __init__(self, rows: SparseRows):
+        levels = int(rows.lengths.max(initial=1)).bit_length()
+        self._table = np.tile(rows.values, (levels, 1))
+        for level in range(levels - 1):
+            shorter, step = self._table[level], 1 << level
+            np.maximum(shorter[:-step], shorter[step:], out=self._table[level + 1, :-step])
+
+    def between(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        levels = np.frexp(end - first)[1] - 1
+        return np.maximum(self._table[levels, first], self._table[levels, end - (1 << levels)])
+
+
 def _by_side(rows: SparseRows, norms: np.ndarray, overlaps: np.ndarray) -> np.ndarray:
     """An order whose two halves point different ways, by a few rounds of balanced 2-means."""
     order = np.argsort(overlaps / norms)

@@ -33,6 +33,7 @@ SEGMENT_BYTES = 4 << 20
 LEAF_SIZE = 48
 QUERY_BLOCK_ENTRIES = 1 << 21
 
+_TALLY_BYTES = 1 << 19
 _PROBES_AT_ONCE = 1 << 15
 _TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
@@ -85,14 +86,10 @@ class RankedIndex:
         """
         if leaf_size < 2:
             raise ValueError("leaf_size must be at least 2")
-
-        @F.arrow_udf("long")
-        def term_count(texts: pa.Array) -> pa.Array:
-            return pa.array(arrays.Texts.of(texts).word_counts(_SEPARATORS))
-
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         texts = texts.where(F.col("doc_id").isNotNull() & F.col("text").rlike(_TERM))
-        corpus = tuple(texts.agg(F.count("*"), F.sum(term_count("text"))).first())
+        tallies = texts.select("text").mapInArrow(_tally, "documents long, terms long")
+        corpus = tuple(tallies.groupBy().sum().first())
         plant = partial(_plant_trees, weighting, corpus, segment_bytes, leaf_size)
         # A whole file belongs to one wave, so the other waves skip it by its statistics.
         part = F.spark_partition_id() + 1
@@ -157,6 +154,12 @@ class RankedIndex:
         return best
 
 
+def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in arrays.text_blocks(batches, _TALLY_BYTES):
+        terms = arrays.Texts.of(block["text"]).word_counts(_SEPARATORS).sum()
+        yield pa.record_batch({"documents": [len(block)], "terms": [terms]})
+
+
 def _plant_trees(
     weighting: Bm25,
     corpus: tuple[int, int],

@@ -53,6 +53,13 @@ def test_subtrees_far_from_a_query_are_pruned_although_they_share_its_terms():
     assert search_tree(vectors, topics + 1, k=10, leaf_size=16) < 0.25 * 16 * 2_048
 
 
+def test_short_queries_prune_among_long_vectors_that_have_no_topics():
+    generator = np.random.default_rng(0)
+    vectors = generator.integers(1, 100, (2_048, 1_000)) * (generator.random((2_048, 1_000)) < 0.05)
+    queries = np.eye(20, 1_000, dtype=np.int64) + np.eye(20, 1_000, 500, np.int64)
+    assert search_tree(vectors, queries, k=5, leaf_size=16) < 20 * 2_048 / 3
+
+
 @pytest.mark.parametrize(("partitions", "block_entries"), [(17, 10**6), (2, 150)])
 def test_many_segments_waves_and_ties_match_brute_force(spark, partitions, block_entries):
     rows = [(n * 37 % 401, prose(n % 150, 1 + n % 150, vocabulary=60)) for n in range(400)]
