@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from forgelens.llm.frames import stage
 from forgelens.llm.ngram_counts import Division, NgramCounts
 from forgelens.operators.joins import lookup
+from forgelens.operators.ordered import SortedRows
 from forgelens.operators.ranking import top_per
 from forgelens.session import recommended
 from forgelens.workspace import self_contained
@@ -47,12 +48,15 @@ def mine_collocations(
     """
     counts = NgramCounts.build(documents, rule.longest, rule.least, division)
     phrases = scored_phrases(counts, rule.absorbing_percent)
-    # A language's phrases first compete in heats, so that no task sees all of them.
+    # Phrases first compete in heats, and the finalists are ranked in slices, so that no task sees
+    # all of a language.
     order = [F.desc("score"), F.desc("count"), "phrase"]
     in_heats = phrases.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS)))
-    finalists = top_per(in_heats, ["lang", "heat"], order, rule.top).drop("heat", "place")
     with recommended(documents.sparkSession, {_PARTIAL_LIMIT_SETTING: str(rule.top)}):
-        return stage(top_per(finalists, "lang", order, rule.top, "rank")).rows
+        finalists = stage(top_per(in_heats, ["lang", "heat"], order, rule.top)).rows
+    ranked = SortedRows.of(finalists, ["lang"], order).with_running_total(F.lit(1)).rows
+    best = ranked.where(F.col("before") < rule.top)
+    return best.select(*phrases.columns, (F.col("before") + 1).alias("rank"))
 
 
 def scored_phrases(counts: NgramCounts, absorbing_percent: int) -> DataFrame:

@@ -12,10 +12,11 @@ Texts are lower-cased in A-Z and cut into pieces at punctuation and line ends. W
 by spaces and tabs, and no n-gram leaves its piece.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -105,11 +106,18 @@ class PrefixRanges:
             .agg(F.sort_array(F.collect_list("path")).alias("cuts"))
         )
 
+    @cached_property
+    def top_cuts(self) -> list[list[str]]:
+        """The cuts between the root's children, which are fewer than ``fan_out``."""
+        root = self.children(self.strides[0]).first()
+        return root.cuts if root else []
+
     def locate(self, paths: DataFrame) -> DataFrame:
         """Add the ``range`` of each ``path``."""
         passed = "zeroifnull(array_size(filter(cuts, cut -> cut <= path)))"
-        located = paths.withColumn("range", F.lit(0))
-        for stride in self.strides:
+        top = F.from_json(F.lit(json.dumps(self.top_cuts)), "array<array<string>>")
+        located = paths.withColumn("cuts", top).selectExpr("path", f"{passed} AS range")
+        for stride in self.strides[1:]:
             located = lookup(located, self.children(stride), "range", "left")
             located = located.selectExpr("path", f"range * {self.fan_out:d} + {passed} AS range")
         return located
@@ -140,8 +148,7 @@ class NgramCounts:
         lang = F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)))
         texts = documents.select(lang.alias("lang"), whole_text().alias("text"))
         ranges = PrefixRanges.sample(texts, longest, division)
-        top = ranges.children(ranges.strides[0]).first()
-        count = partial(_count_shards, longest, division.shard_bytes, top.cuts if top else [])
+        count = partial(_count_shards, longest, division.shard_bytes, ranges.top_cuts)
         # Whatever a rerun task makes of its input, each path then goes the same way as before.
         parts = texts.mapInArrow(count, _PART).withColumn("lane", F.spark_partition_id())
         for stride in ranges.strides[1:]:

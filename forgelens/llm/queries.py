@@ -128,7 +128,7 @@ def top_collocations(spark: SparkSession, source: SourceLike) -> DataFrame:
     """Each language's 2,000 most cohesive phrases, among those that occur a hundred times."""
     return mine_collocations(read_table(spark, source, "documents")).selectExpr(
         "lang",
-        "bigint(rank) AS rank",
+        "rank",
         "phrase",
         "count AS a",
         "left_count AS l",

@@ -106,27 +106,23 @@ class Transducer:
         there. Each step handles all the states that are ready for it.
         """
         sources, labels, weights = _added_arcs(phrases)
+        firsts, fan_outs = arrays.runs(sources)
+        states, state_of = sources[firsts], arrays.owners(fan_outs)
+        unregistered = np.bincount(state_of[states[1:]], minlength=len(states))
         reached = np.zeros(len(sources) + 1, np.int64)
-        reached[sources] = -1
-        sizes, arcs = [np.zeros(1, np.int64)], [np.empty((0, 3), np.int64)]
-        waiting = np.arange(len(sources))
-        while len(waiting):
-            firsts, fan_outs = arrays.runs(sources[waiting])
-            is_ready = np.minimum.reduceat(reached[waiting], firsts) >= 0
-            states, is_own = sources[waiting[firsts[is_ready]]], np.repeat(is_ready, fan_outs)
-            own, waiting = waiting[is_own], waiting[~is_own]
-            table = np.column_stack([labels[own], weights[own], reached[own]])
-            width = table.strides[0]
-            described = arrays.bounds_of(fan_outs[is_ready] * width)
-            register = arrays.Texts(table.view(np.uint8).ravel(), described).to_arrow()
-            register = register.dictionary_encode()
-            reached[states] = register.indices.to_numpy() + sum(map(len, sizes))
-            entered = arrays.Texts.of(register.dictionary)
-            sizes.append(entered.lengths // width)
-            arcs.append(entered.data.view(np.int64).reshape(-1, 3))
-        labels, weights, targets = np.concatenate(arcs).T
-        bounds = arrays.bounds_of(np.concatenate(sizes))
-        return cls(bounds, phrases.vocabulary.take(labels - 1), weights, targets)
+        entered = [np.empty(0, np.int64)]
+        while len(ready := np.flatnonzero(unregistered == 0)):
+            own = arrays.ranges(firsts[ready], fan_outs[ready])
+            described = np.column_stack([labels[own], weights[own], reached[own]])
+            numbers = _numbered_by_content(described, fan_outs[ready])
+            reached[states[ready]] = numbers + sum(map(len, entered)) + 1
+            entered.append(ready[arrays.changes(np.maximum.accumulate(numbers))])
+            unregistered[ready] = -1
+            np.subtract.at(unregistered, state_of[states[ready]], 1)
+        kept = np.concatenate(entered)
+        arcs = arrays.ranges(firsts[kept], fan_outs[kept])
+        bounds = np.append(0, arrays.bounds_of(fan_outs[kept]))
+        return cls(bounds, phrases.vocabulary.take(labels[arcs] - 1), weights[arcs], reached[arcs])
 
     def leaving(self, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All arcs out of these states, and for each the place of its state in the list."""
@@ -221,6 +217,13 @@ def _added_arcs(phrases: Phrases) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*levels, strict=True)))
 
 
+def _numbered_by_content(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Number these runs of rows in order of first appearance. Equal runs get one number."""
+    buffers = [None, pa.py_buffer(arrays.bounds_of(lengths * rows.strides[0])), pa.py_buffer(rows)]
+    contents = pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers)
+    return contents.dictionary_encode().indices.to_numpy()
+
+
 class _Paths:
     """Collects the paths of a breadth-first walk."""
 
