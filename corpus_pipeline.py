@@ -14,6 +14,7 @@ from forgelens.llm.near_duplicates import Resemblance, drop_near_duplicates
 from forgelens.llm.packing import pack
 from forgelens.llm.surrogates import replace_personal_data
 from forgelens.llm.toxicity import drop_toxic
+from forgelens.workspace import scratch_tables
 
 NEAR_DUPLICATES = Resemblance(threshold=0.8, shingle_words=5)
 
@@ -56,7 +57,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each reads the Parquet that the last one wrote."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, function in STAGES:
-        written = stage(function(spark, docs, sf_dir))
+        with scratch_tables() as disposable:
+            written = stage(function(spark, docs, sf_dir))
+            disposable.remove(written)
         if previous:
             previous.discard()
         docs, previous = written.rows, written
