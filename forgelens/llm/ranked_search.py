@@ -12,6 +12,7 @@ Texts are lower-cased in A-Z. Terms are the runs of ASCII letters, digits and no
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
@@ -28,6 +29,7 @@ from forgelens.llm.frames import lower_ascii, stage, whole_text
 from forgelens.operators.frames import literal_rows, stack
 from forgelens.operators.joins import lookup
 from forgelens.operators.ranking import top_per
+from forgelens.session import recommended
 
 SEGMENT_BYTES = 4 << 20
 LEAF_SIZE = 48
@@ -89,12 +91,13 @@ class RankedIndex:
         texts = documents.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
         texts = texts.where(F.col("doc_id").isNotNull() & F.col("text").rlike(_TERM))
         tallies = texts.select("text").mapInArrow(_tally, "documents long, terms long")
-        corpus = tuple(tallies.groupBy().sum().first())
-        plant = partial(_plant_trees, weighting, corpus, segment_bytes, leaf_size)
         # A whole file belongs to one wave, so the other waves skip it by its statistics.
         part = F.spark_partition_id() + 1
         wave = F.floor(F.bit_count(part.bitwiseAND(-part) - 1) / 3)
-        return cls(stage(texts.mapInArrow(plant, _SEGMENT).withColumn("wave", wave)).rows)
+        with _small_batches(documents.sparkSession, segment_bytes):
+            corpus = tuple(tallies.groupBy().sum().first())
+            plant = partial(_plant_trees, weighting, corpus, segment_bytes, leaf_size)
+            return cls(stage(texts.mapInArrow(plant, _SEGMENT).withColumn("wave", wave)).rows)
 
     def search(
         self, items: DataFrame, k: int, block_entries: int = QUERY_BLOCK_ENTRIES
@@ -149,11 +152,19 @@ class RankedIndex:
             segments = self.segments.where(F.col("wave") == wave)
             hits = segments.mapInArrow(partial(_search_trees, shared, k), _HIT)
             contenders = stack([best.drop("rank"), hits])
-            best = stage(top_per(contenders, "query", [F.desc("score"), "doc_id"], k, "rank")).rows
+            leading = top_per(contenders, "query", [F.desc("score"), "doc_id"], k, "rank")
+            with _small_batches(spark, SEGMENT_BYTES):
+                best = stage(leading).rows
             shared.destroy()
         return best
 
 
+def _small_batches(spark: SparkSession, segment_bytes: int) -> AbstractContextManager:
+    """Hand tasks about one segment at a time. A batch may exceed its limit by its last row."""
+    limit = max(segment_bytes * 7 // 8, 1)
+    return recommended(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(limit)})
+
+
 def _tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in arrays.text_blocks(batches, _TALLY_BYTES):
         terms = arrays.Texts.of(block["text"]).word_counts(_SEPARATORS).sum()
