@@ -6,6 +6,9 @@ One that stops leaves the old tables, and a rerun finishes it.
 With a ``delivery``, the dashboard's search index follows too: the first time it is sent every
 document, and from then on the changed ones and the removals. A later sync without a delivery leaves
 its changes for the next one that has one.
+
+With ``max_loss``, a crawl that would shrink a table by more than that share is refused
+(``incremental.guard``), and nothing changes.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +43,7 @@ def sync_commits(
     dashboard: str | None = None,
     delivery: Delivery | None = None,
     batches: str | None = None,
+    max_loss: float | None = None,
 ) -> DataFrame:
     """Make the stored ``commits`` equal a rebuild from a new crawl, redoing only affected hashes.
 
@@ -52,7 +56,7 @@ def sync_commits(
         options = commit_options(update, all_branches, keep_unaffiliated, dashboard)
         before = update.read("commits") if "commits" in update.tables else None
         family = SyncedCommits(source, **options)
-        family.sync(update, indexed=delivery is not None)
+        family.sync(update, indexed=delivery is not None, max_loss=max_loss)
     if delivery:
         deliver_changes(store, [family], batches, delivery)
     return outcomes(before, update.read("commits"), "id").select("row.*", "outcome")
@@ -66,6 +70,7 @@ def sync_review_events(
     dashboard: str = DEFAULT_DASHBOARD,
     delivery: Delivery | None = None,
     batches: str | None = None,
+    max_loss: float | None = None,
 ) -> DataFrame:
     """Make the stored ``reviews``, ``review_events`` and ``rejected_events`` equal a rebuild.
 
@@ -78,7 +83,7 @@ def sync_review_events(
     with store.update(SyncedReviews.clusters) as update:
         before = stored_events(update) if "review_events" in update.tables else None
         family = SyncedReviews(source, dashboard)
-        family.sync(update, indexed=delivery is not None)
+        family.sync(update, indexed=delivery is not None, max_loss=max_loss)
         update.notes["retrieved_on"] = retrieved_on and retrieved_on.replace(" ", "T")
     if delivery:
         deliver_changes(store, [family], batches, delivery)
