@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forgelens.files import Folder
 from forgelens.functions.encoding import check_date_format, json_literal, json_ready
-from forgelens.operators.frames import stack
+from forgelens.operators.frames import literal_rows, stack
 from forgelens.session import concurrently
 from forgelens.sinks.versions import VersionedFolder
 
@@ -30,17 +30,24 @@ CHARACTERS_PER_FILE = 32 * 2**20
 
 # What an export that isn't split by dashboard is filed under.
 _UNDIVIDED = "all"
-_INDEX = "dashboard string, file string, first_position long, rows long"
+_INDEX = "dashboard string, file string, first_position long, rows long, digest string"
 
 
 @dataclass(frozen=True)
 class Export:
-    """A table to export: all of its columns or the chosen ``columns``, sorted by ``order``."""
+    """A table to export: all of its columns or the chosen ``columns``, sorted by ``order``.
+
+    Attributes:
+        dashboards: Those that a split export is written for. If they come with a ``digest``, the
+            index notes it.
+        kept: The other dashboards whose earlier parts stay, in this same format. By default all.
+    """
 
     rows: DataFrame
     order: Sequence[str] = ()
     columns: Sequence[str] = ()
     dashboards: DataFrame | None = None
+    kept: DataFrame | None = None
 
     def for_each(self, dashboards: DataFrame) -> "Export":
         """Split by the column ``dashboard``. Each of these gets a folder, even without rows."""
@@ -104,6 +111,12 @@ class Report:
         """Each ``file`` of an export, with its ``dashboard``, ``first_position`` and ``rows``."""
         return self._index(self.folder.current()[1][name]).where(self._is_shown)
 
+    def digests(self, name: str) -> DataFrame:
+        """Each ``dashboard`` that has a part of this export, with its ``digest`` or null."""
+        if not self.folder.current()[1].get(name, {}).get("is_split"):
+            return literal_rows(self.spark, [], "dashboard string, digest string")
+        return self.index(name).select("dashboard", "digest").distinct()
+
     def files(self, name: str) -> list[str]:
         """The paths of an export's files, in row order."""
         listed = self.index(name).orderBy("dashboard", "first_position").collect()
@@ -115,7 +128,7 @@ class Report:
         If it is split, every row also has its ``dashboard``, within which the position counts.
         """
         entry = self.folder.current()[1][name]
-        files = stack(map(self._files_in, entry["folders"])).where(self._is_shown)
+        files = self._files_in(entry["folders"]).where(self._is_shown)
         cells = files.join(self._index(entry).drop("dashboard"), "file").selectExpr(
             "dashboard",
             "first_position",
@@ -143,12 +156,13 @@ class Report:
         )
         columns = dict(ready.dtypes[1:])
         others_stay = is_split and earlier is not None and earlier["is_split"]
-        if others_stay and earlier["columns"] != columns:
+        if others_stay and export.kept is None and earlier["columns"] != columns:
             raise ValueError(f"{name} already holds dashboards with other columns or date formats")
 
         documents, blank = _documents(ready, layout), layout.empty_document(columns)
         if is_split:
-            without_rows = export.dashboards.subtract(export.rows.select("dashboard").distinct())
+            with_rows = export.rows.select("dashboard").distinct()
+            without_rows = export.dashboards.select("dashboard").subtract(with_rows)
             documents = stack([documents, without_rows.withColumn("text", F.lit(blank))])
         location = self.folder.new_data_folder(name)
         folder = Folder(self.spark, self.folder / location)
@@ -156,9 +170,14 @@ class Report:
         if not count and not is_split:
             folder.create_text(f"dashboard={_UNDIVIDED}/part-00000.c000.txt", blank + "\n")
 
-        index = _positions(self._files_in(location))
+        has_files = count or not is_split or not export.dashboards.isEmpty()
+        index = _positions(self._files_in([location] if has_files else []))
+        if is_split and "digest" in export.dashboards.columns:
+            index = index.join(export.dashboards, "dashboard")
         if others_stay:
             others = self._index(earlier).join(export.dashboards, "dashboard", "anti")
+            if export.kept is not None:
+                others = others.join(export.kept, "dashboard", "semi")
             index = stack([index, others])
         entry = {"columns": columns, "is_split": is_split, "rows_written": count}
         return entry | self._write_index(index, location)
@@ -171,18 +190,23 @@ class Report:
         in_order.observe(observation, runs).write.json(self.folder / name, compression="none")
         return {
             "index": f"{name}/{self.folder.last(f'{name}/part-*')}",
-            "folders": sorted({location, *map(unquote, observation.get["folders"])}),
+            "folders": sorted(map(unquote, observation.get["folders"])),
         }
 
     def _index(self, entry: dict) -> DataFrame:
         return self.spark.read.json(self.folder / entry["index"], _INDEX)
 
-    def _files_in(self, location: str) -> DataFrame:
+    def _files_in(self, locations: Sequence[str]) -> DataFrame:
+        if not locations:
+            return literal_rows(self.spark, [], "dashboard string, file string, value string")
         reader = self.spark.read.schema("value string, dashboard string")
-        return reader.text(self.folder / location, wholetext=True).selectExpr(
-            "coalesce(dashboard, '') AS dashboard",
-            "substring_index(_metadata.file_path, '/', -5) AS file",
-            "value",
+        return stack(
+            reader.text(self.folder / location, wholetext=True).selectExpr(
+                "coalesce(dashboard, '') AS dashboard",
+                "substring_index(_metadata.file_path, '/', -5) AS file",
+                "value",
+            )
+            for location in locations
         )
 
 
