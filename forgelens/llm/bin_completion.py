@@ -9,12 +9,12 @@ Sets of sizes and of sums are the bits of Python integers.
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 Bin = tuple[int, ...]
 
 
-def complete_bins(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
+def complete_bins(sizes: Sequence[int], capacity: int, max_steps: float) -> list[Bin]:
     """Put all ``sizes``, each from 1 to ``capacity``, into as few bins as the search can find.
 
     A search that ends within ``max_steps`` has proved its result optimal. One that doesn't returns
@@ -68,20 +68,24 @@ def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
     return [tuple(contents) for contents in bins]
 
 
-def lower_bound(sizes: Sequence[int], capacity: int) -> int:
-    """The wasted-space bound: room beside large items that smaller ones can't fill even if cut."""
+def lower_bound(sizes: Sequence[int] | Mapping[int, int], capacity: int) -> int:
+    """The wasted-space bound: room beside large items that smaller ones can't fill even if cut.
+
+    The sizes come one by one, or each with its count.
+    """
     counts = Counter(sizes)
     waste = unplaced = 0
     for room in range(1, (capacity + 1) // 2):
         unplaced += room * (counts[room] - counts[capacity - room])
         waste, unplaced = waste + max(0, -unplaced), max(0, unplaced)
-    return -(-(sum(sizes) + waste) // capacity)
+    total = sum(size * count for size, count in counts.items())
+    return -(-(total + waste) // capacity)
 
 
 class _Stock:
     """The items not yet in a bin, and the steps that the search may still take."""
 
-    def __init__(self, sizes: Sequence[int], capacity: int, steps: int):
+    def __init__(self, sizes: Sequence[int], capacity: int, steps: float):
         self.present = 0
         self._mirrored = 0
         self._counts = [0] * (capacity + 1)

@@ -2,9 +2,11 @@
 
 ``cut_pieces`` tokenizes, ``pack`` gives every piece its place, and ``assemble`` joins the ids of
 each sequence. The search sees only lengths, so token ids are moved once at most.
+``packing_quality`` tells how far from the optimum a result can be.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from os import PathLike
 from pathlib import Path
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
-from forgelens.llm.bin_completion import complete_bins
+from forgelens.llm.bin_completion import complete_bins, lower_bound
 from forgelens.llm.frames import numbered_groups, stage, whole_text, with_found
 from forgelens.llm.tokens import load_encoder
 
@@ -29,6 +31,23 @@ _BLOCK_BYTES = 2 << 20
 _PIECE = "doc_id long, piece int, start long, length long, token_ids binary"
 
 
+@dataclass(frozen=True)
+class PackingQuality:
+    """A packing's ``sequences`` and their unused places, the ``padding``.
+
+    No packing of the same pieces, in whatever lots, has fewer sequences than ``lower_bound``.
+    """
+
+    sequences: int
+    lower_bound: int
+    padding: int
+
+    @property
+    def gap(self) -> int:
+        """The most sequences that more steps or larger lots could save. 0 proves an optimum."""
+        return self.sequences - self.lower_bound
+
+
 def cut_pieces(
     documents: DataFrame,
     tokenizer_file: str | PathLike,
@@ -52,14 +71,15 @@ def pack(
     pieces: DataFrame,
     capacity: int = SEQUENCE_LENGTH,
     pieces_per_search: int = PIECES_PER_SEARCH,
-    steps_per_piece: int = STEPS_PER_PIECE,
+    steps_per_piece: float = STEPS_PER_PIECE,
 ) -> DataFrame:
     """Add ``sequence_id`` and a gapless ``offset`` to every row, going by its ``length``.
 
     Pieces are dealt evenly, whatever their ids or lengths, into lots of about
     ``pieces_per_search``, and each lot is packed by bin completion. Rounding up per lot costs
     about one sequence in several thousand. ``steps_per_piece`` bounds the search, not the result:
-    every piece is placed, at least as well as best-fit decreasing would place it.
+    every piece is placed, at least as well as best-fit decreasing would place it. With ``math.inf``
+    every lot is packed optimally, which can take exponential time.
 
     Pieces of equal length are interchangeable, and which goes where follows the input's layout.
     A length that is null or outside 1 to ``capacity`` is an error. No pieces give no sequences.
@@ -91,6 +111,19 @@ def pack(
     )
 
 
+def packing_quality(packed: DataFrame, capacity: int = SEQUENCE_LENGTH) -> PackingQuality:
+    """Judge a result of ``pack`` by its histogram of lengths, which has at most ``capacity`` rows.
+
+    Without pieces, all figures are 0.
+    """
+    starts = F.count_if(F.col("offset") == 0)
+    histogram = packed.groupBy("length").agg(F.count("*"), starts).collect()
+    counts = {length: count for length, count, _ in histogram}
+    sequences = sum(begun for _, _, begun in histogram)
+    tokens = sum(length * count for length, count in counts.items())
+    return PackingQuality(sequences, lower_bound(counts, capacity), sequences * capacity - tokens)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """One row per sequence: ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
@@ -131,7 +164,7 @@ def _cut(
         )
 
 
-def _place(lot: pa.Table, capacity: int, max_steps: int) -> pa.Table:
+def _place(lot: pa.Table, capacity: int, max_steps: float) -> pa.Table:
     """Pack one lot. A sequence takes the key of its first piece as its id."""
     lot = lot.sort_by([("length", "ascending"), ("key", "ascending")])
     bins = complete_bins(lot["length"].to_pylist(), capacity, max_steps)

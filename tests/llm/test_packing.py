@@ -1,3 +1,4 @@
+import math
 import os
 import random
 from collections import Counter
@@ -10,8 +11,9 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from forgelens.llm.bin_completion import best_fit, complete_bins, lower_bound
-from forgelens.llm.packing import assemble, cut_pieces, pack
+from forgelens.llm.packing import PackingQuality, assemble, cut_pieces, pack, packing_quality
 from forgelens.llm.tokens import load_encoder
+from forgelens.operators.frames import literal_rows
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_rows, with_clashing_columns
 
@@ -88,7 +90,18 @@ def test_documents_can_be_read_back_from_their_sequences(spark, vocabulary):
 
 
 def test_no_documents_give_no_sequences(spark, vocabulary):
-    assert assemble(pack(cut_pieces(documents(spark, []), vocabulary))).isEmpty()
+    packed = pack(cut_pieces(documents(spark, []), vocabulary))
+    assert assemble(packed).isEmpty()
+    assert packing_quality(packed) == PackingQuality(0, 0, 0)
+
+
+def test_a_search_that_stops_early_shows_a_gap_which_an_unlimited_one_closes(spark):
+    pieces = literal_rows(spark, zip([4, 4, 3, 3, 3, 3] * 6), "length long")
+    stopped, finished = (
+        packing_quality(pack(pieces, 10, steps_per_piece=steps), 10) for steps in (0, math.inf)
+    )
+    assert (stopped, stopped.gap) == (PackingQuality(14, 12, padding=20), 2)
+    assert (finished, finished.gap) == (PackingQuality(12, 12, padding=0), 0)
 
 
 def test_a_piece_that_cannot_fit_is_refused(spark):
