@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +77,51 @@ def drop_embedding_duplicates(
     return embeddings.join(kept, embeddings["vec_id"].eqNullSafe(kept["vec_id"]), "semi")
 
 
+def audit_links(
+    embeddings: DataFrame,
+    groups: DataFrame,
+    rule: Closeness = Closeness(),
+    vector: str = "embedding",
+    every: int = 50,
+) -> DataFrame:
+    """Measure the recall of ``embedding_groups`` on the data at hand, by brute force.
+
+    The rows whose id is divisible by ``every`` are compared with all rows, in broadcast blocks of
+    about one strip. Returns for each of those ids the ``n_links`` that ``groups`` reports and the
+    ``n_exact`` that there are, both summed over its repeats. No link is false, so the ratio of the
+    two totals is the recall. Rows without an id are compared with, but not audited.
+    """
+    is_audited = F.col("vec_id") % every == 0
+    rows = embeddings.select(F.col("vec_id").cast("long"), F.col(vector).alias("vector"))
+    rows = rows.where(_HAS_DIRECTION)
+    probes = stage(rows.where(is_audited).withColumn("probe", F.monotonically_increasing_id())).rows
+    # Every probe will find itself, which is no link.
+    tallies = [groups.where(is_audited), probes.selectExpr("vec_id", "-1L AS n_exact")]
+    for length, count in probes.groupBy(F.size("vector")).count().collect():
+        has_length, blocks = F.size("vector") == length, -(-count * length // rule.strip_values)
+        for number in range(blocks):
+            block = probes.where(has_length & (F.pmod(F.xxhash64("probe"), blocks) == number))
+            shared = rows.sparkSession.sparkContext.broadcast(block.toArrow())
+            count_close = partial(_count_close, shared, length, rule.threshold)
+            close = rows.where(has_length).mapInArrow(count_close, "vec_id long, n_exact long")
+            tallies.append(stage(close.where("n_exact > 0")).rows)
+            shared.destroy()
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in ("n_links", "n_exact"))
+    return stack(tallies).groupBy("vec_id").agg(*totals)
+
+
+def _count_close(
+    block: Broadcast, length: int, threshold: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    probes = _units(_matrix(block.value["vector"], length))
+    counts, step = np.zeros(len(probes), np.int64), _COSINES_AT_ONCE // (len(probes) + 1) + 1
+    for batch in batches:
+        units = _units(_matrix(batch["vector"], length))
+        for first in range(0, len(units), step):
+            counts += np.sum(probes @ units[first : first + step].T >= threshold, axis=1)
+    yield from pa.table({"vec_id": block.value["vec_id"], "n_exact": counts}).to_batches()
+
+
 def _groups(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """``n_links`` and the group's ``lowest`` id for the ``key`` of each vector with any link."""
     totals = linked.groupBy("node").agg(F.sum("links").alias("links"))
