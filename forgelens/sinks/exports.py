@@ -2,14 +2,15 @@
 
 An export is a folder of files, each a complete document ``{"names": [...], "values": [[...]]}``
 of bounded size. The tasks that sort the rows write the files, whose names then sort in row order.
-An *index*, which Spark writes too, lists each file with its row count and first position. A report
-is a set of exports that is published, and replaced, as a whole.
+Each task also leaves a *tally* of its files' row counts. From these Spark writes an *index* that
+lists each file with its row count and first position, so no file is read again. A report is a set
+of exports that is published, and replaced, as a whole.
 """
 
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import unquote
 
@@ -30,6 +31,8 @@ CHARACTERS_PER_FILE = 32 * 2**20
 
 # What an export that isn't split by dashboard is filed under.
 _UNDIVIDED = "all"
+# The two kinds of text that a write holds, each in a subfolder.
+_DOCUMENTS, _TALLIES = "documents", "tallies"
 _INDEX = "dashboard string, file string, first_position long, rows long, digest string"
 
 
@@ -159,19 +162,23 @@ class Report:
         if others_stay and export.kept is None and earlier["columns"] != columns:
             raise ValueError(f"{name} already holds dashboards with other columns or date formats")
 
-        documents, blank = _documents(ready, layout), layout.empty_document(columns)
+        documents = _documents(ready, layout)
+        blanks = {_DOCUMENTS: layout.empty_document(columns), _TALLIES: "0"}
         if is_split:
             with_rows = export.rows.select("dashboard").distinct()
             without_rows = export.dashboards.select("dashboard").subtract(with_rows)
-            documents = stack([documents, without_rows.withColumn("text", F.lit(blank))])
+            both = F.explode(F.create_map(*map(F.lit, chain(*blanks.items()))))
+            documents = stack([documents, without_rows.select("*", both.alias("kind", "text"))])
         location = self.folder.new_data_folder(name)
         folder = Folder(self.spark, self.folder / location)
         count = _write_documents(documents, folder)
         if not count and not is_split:
-            folder.create_text(f"dashboard={_UNDIVIDED}/part-00000.c000.txt", blank + "\n")
+            for kind, text in blanks.items():
+                file = f"kind={kind}/dashboard={_UNDIVIDED}/part-00000.c000.txt"
+                folder.create_text(file, text + "\n")
 
         has_files = count or not is_split or not export.dashboards.isEmpty()
-        index = _positions(self._files_in([location] if has_files else []))
+        index = _positions(self._files_in([f"{location}/kind={_TALLIES}"] if has_files else []))
         if is_split and "digest" in export.dashboards.columns:
             index = index.join(export.dashboards, "dashboard")
         if others_stay:
@@ -186,7 +193,7 @@ class Report:
         """Write the one file that a browser needs. It has a line per file, not per row."""
         observation, name = Observation(), f"{location}-index"
         in_order = index.coalesce(1).sortWithinPartitions("dashboard", "first_position")
-        runs = F.collect_set(F.substring_index("file", "/", 3)).alias("folders")
+        runs = F.collect_set(F.substring_index("file", "/dashboard=", 1)).alias("folders")
         in_order.observe(observation, runs).write.json(self.folder / name, compression="none")
         return {
             "index": f"{name}/{self.folder.last(f'{name}/part-*')}",
@@ -203,7 +210,7 @@ class Report:
         return stack(
             reader.text(self.folder / location, wholetext=True).selectExpr(
                 "coalesce(dashboard, '') AS dashboard",
-                "substring_index(_metadata.file_path, '/', -5) AS file",
+                "regexp_extract(_metadata.file_path, '.*/(data/[0-9a-f]{32}/.*)') AS file",
                 "value",
             )
             for location in locations
@@ -222,9 +229,9 @@ def _documents(ready: DataFrame, layout: ExportFormat) -> DataFrame:
     head, tail = head + "[", layout.line_break(1) + "]" + tail
     max_rows, max_characters = layout.rows_per_file, CHARACTERS_PER_FILE
 
-    def document(owner: str, runs: list[str], rows: int) -> pa.RecordBatch:
-        text = head + ",".join(runs) + tail
-        return pa.record_batch({"dashboard": [owner], "text": [text], "rows": [rows]})
+    def record(kind: str, owner: str, text: str, rows: int = 0) -> pa.RecordBatch:
+        fields = {"kind": kind, "dashboard": owner, "text": text, "rows": rows}
+        return pa.RecordBatch.from_pylist([fields])
 
     def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequence[str]]]:
         for batch in batches:
@@ -233,45 +240,56 @@ def _documents(ready: DataFrame, layout: ExportFormat) -> DataFrame:
             for owner, start, end in zip(owners.values.to_pylist(), [0, *ends], ends):
                 yield owner, lines[start:end]
 
+    def by_file(stretches: Iterator[Sequence[str]]) -> Iterator[tuple[list[str], int]]:
+        runs, rows = [], 0
+        for lines in stretches:
+            while len(lines):
+                fitting, lines = lines[: max_rows - rows], lines[max_rows - rows :]
+                runs.append(",".join(fitting))
+                rows += len(fitting)
+                if rows == max_rows or sum(map(len, runs)) >= max_characters:
+                    yield runs, rows
+                    runs, rows = [], 0
+        if runs:
+            yield runs, rows
+
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owner, stretches in groupby(by_owner(batches), itemgetter(0)):
-            runs, rows = [], 0
-            for _, lines in stretches:
-                while len(lines):
-                    fitting, lines = lines[: max_rows - rows], lines[max_rows - rows :]
-                    runs.append(",".join(fitting))
-                    rows += len(fitting)
-                    if rows == max_rows or sum(map(len, runs)) >= max_characters:
-                        yield document(owner, runs, rows)
-                        runs, rows = [], 0
-            if runs:
-                yield document(owner, runs, rows)
+            tally = []
+            for runs, rows in by_file(lines for _, lines in stretches):
+                tally.append(str(rows))
+                yield record(_DOCUMENTS, owner, head + ",".join(runs) + tail, rows)
+            yield record(_TALLIES, owner, " ".join(tally))
 
     lines = ready.select("_owner", encoded.alias("line"))
-    return lines.mapInArrow(wrap, "dashboard string, text string, rows long")
+    return lines.mapInArrow(wrap, "kind string, dashboard string, text string, rows long")
 
 
 def _write_documents(documents: DataFrame, folder: Folder) -> int:
-    """Write a file per document, each task's in their order, and count the rows in all."""
+    """Write a file per document or tally, each task's in their order, and count the rows in all."""
     observation = Observation()
     (
         documents.withColumn("place", F.monotonically_increasing_id())
         .observe(observation, F.sum("rows").alias("rows"))
-        .sortWithinPartitions("dashboard", "place")
-        .select("dashboard", "text")
-        .write.partitionBy("dashboard")
+        .sortWithinPartitions("kind", "dashboard", "place")
+        .select("kind", "dashboard", "text")
+        .write.partitionBy("kind", "dashboard")
         .option("maxRecordsPerFile", 1)
         .text(folder.path, compression="none")
     )
     return observation.get["rows"] or 0
 
 
-def _positions(files: DataFrame) -> DataFrame:
-    """The index of files that are named ``part-<task>-<job>.c<counter>.txt``."""
-    numbers = (r"/part-(\d+)[^/]*$", r"c(\d+)\.txt$")
-    as_written = Window.partitionBy("dashboard").orderBy(
-        *(F.regexp_extract("file", number, 1).cast("long") for number in numbers)
-    )
-    rows = F.json_array_length(F.get_json_object("value", "$.values")).cast("long")
-    before = (F.sum("rows").over(as_written) - F.col("rows")).alias("first_position")
-    return files.withColumn("rows", rows).select("dashboard", "file", before, "rows")
+def _positions(tallies: DataFrame) -> DataFrame:
+    """The index of the files that these tallies count.
+
+    Spark names a file ``part-<task>-<job>.c<counter>.txt`` and counts from 0 in every folder, so a
+    tally has the same name as the first of its files.
+    """
+    counts = tallies.selectExpr("*", "posexplode(CAST(split(value, ' ') AS array<long>))")
+    stem = F.regexp_replace("file", rf"{_TALLIES}(/[^/]*/[^/]*)\.c000\.txt$", f"{_DOCUMENTS}$1")
+    task = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).cast("long")
+    as_written = Window.partitionBy("dashboard").orderBy(task, "pos")
+    positioned = counts.withColumn("first_position", F.sum("col").over(as_written) - F.col("col"))
+    file = F.format_string("%s.c%03d.txt", stem, "pos").alias("file")
+    return positioned.select("dashboard", file, "first_position", F.col("col").alias("rows"))

@@ -61,6 +61,16 @@ def test_order_holds_across_partitions_and_files(spark, report):
     assert by_key(report.read("t"), "id", "position") == {n: 99 - n for n in range(100)}
 
 
+def test_the_index_names_every_file_of_many_dashboards_and_of_a_long_run(spark, report, tmp_path):
+    rows = spark.range(1_040).selectExpr("id", "concat('tallies ', greatest(id - 1010, 0) div 3)")
+    rows = rows.toDF("id", "dashboard")
+    export = Export(rows, ["id"], ["id"]).for_each(rows.select("dashboard").distinct())
+    report.write({"t": export}, ExportFormat(rows_per_file=1))
+    assert set(report.files("t")) == set(map(str, tmp_path.glob("**/kind=documents/*/part-*")))
+    in_order = [json.loads(text)["values"] for text in texts(report, "t")]
+    assert in_order == [[[number]] for number in range(1_040)]
+
+
 def test_a_rerun_replaces_all_files_even_with_an_empty_table(spark, report, tmp_path):
     report.write({"t": Export(spark.range(9))}, ExportFormat(rows_per_file=2))
     report.write({"t": Export(spark.range(0))})
