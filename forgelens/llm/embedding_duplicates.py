@@ -47,6 +47,7 @@ def embedding_groups(
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     Neither do vectors of different lengths link with each other: each length gets its own forest.
+    Rare lengths, whose vectors fit one leaf, share a job, so ragged input costs none per length.
     """
     # Two 64-bit hashes tell vectors apart, so that only their first shuffle carries all copies.
     key = F.expr(f"if({_HAS_DIRECTION}, struct(xxhash64(vector), xxhash64(1, vector)), NULL)")
@@ -59,8 +60,15 @@ def embedding_groups(
         .withColumns({"node": F.monotonically_increasing_id(), "length": F.size("vector")})
     ).rows
     linked = [literal_rows(embeddings.sparkSession, [], _LINKED)]
-    for length, count in nodes.groupBy("length").count().where("count > 1").collect():
-        linked += _links(nodes.where(F.col("length") == length), length, count, rule)
+    lengths = nodes.groupBy("length").count().where("count > 1")
+    is_rare = F.expr(f"count <= {rule.leaf_size:d} AND count * length <= {rule.strip_values:d}")
+    # All rare lengths together come back as one null.
+    for (common,) in lengths.select(F.when(~is_rare, F.struct("*"))).distinct().collect():
+        if common:
+            linked += _links(nodes.where(F.col("length") == common.length), *common, rule)
+        else:
+            rare = lookup(nodes, stage(lengths.where(is_rare)).rows, "length", "semi")
+            linked.append(stage(_within_roots(rare, rule)).rows)
     return lookup(rows, _groups(nodes, stack(linked)), "key", "left").selectExpr(
         "vec_id",
         "zeroifnull(n_links) AS n_links",
@@ -227,29 +235,45 @@ def _route(
 
 def _within_leaves(tiled: DataFrame, forest: Forest, tree: int) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by([("crowd", "ascending"), ("node", "ascending")])
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        values = _matrix(tile["vector"], forest.centres.shape[1])
-        norms, units = _norms(values), _units(values)
-        projections = forest.project(units, tree)
-        links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        likely = _likely_pairs(tile, units, projections, forest)
-        for found in _batched(likely, _VALUES_AT_ONCE // values.shape[1] + 1):
-            pairs = found[:2, forest.meeting_leaves(projections, found[:2]) == found[2]]
-            for earlier in range(tree):
-                rows, local = np.unique(pairs, return_inverse=True)
-                met = forest.meeting_leaves(forest.project(units[rows], earlier), local)
-                pairs = pairs[:, met == 0]
-            cosines = np.einsum("ij,ij->i", *values[pairs]) / np.multiply(*norms[pairs])
-            pairs = pairs[:, cosines >= forest.rule.threshold]
-            np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
-            roots = _united(roots, pairs)
-        has = links > 0
-        return pa.table({"node": nodes[has], "links": links[has], "root": nodes[roots[has]]})
+        return _link_tile(tile, forest, tree)
 
     return tiled.groupBy("cell", "tile").applyInArrow(link, _LINKED)
 
 
+def _within_roots(nodes: DataFrame, rule: Closeness) -> DataFrame:
+    """What is linked among vectors so few to a length that each length's tree is just its root."""
+
+    def link(tile: pa.Table) -> pa.Table:
+        centres = np.empty((0, tile["length"][0].as_py()))
+        root = Forest(rule, trees=1, depth=0, cell_depth=0, strip_size=len(tile), centres=centres)
+        return _link_tile(tile, root, 0)
+
+    placed = nodes.selectExpr("* EXCEPT (key)", "-1L crowd", "1L cell", "0L strip", "0L partner")
+    return placed.groupBy("length").applyInArrow(link, _LINKED)
+
+
+def _link_tile(tile: pa.Table, forest: Forest, tree: int) -> pa.Table:
+    tile = tile.sort_by([("crowd", "ascending"), ("node", "ascending")])
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    values = _matrix(tile["vector"], forest.centres.shape[1])
+    norms, units = _norms(values), _units(values)
+    projections = forest.project(units, tree)
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    likely = _likely_pairs(tile, units, projections, forest)
+    for found in _batched(likely, _VALUES_AT_ONCE // values.shape[1] + 1):
+        pairs = found[:2, forest.meeting_leaves(projections, found[:2]) == found[2]]
+        for earlier in range(tree):
+            rows, local = np.unique(pairs, return_inverse=True)
+            met = forest.meeting_leaves(forest.project(units[rows], earlier), local)
+            pairs = pairs[:, met == 0]
+        cosines = np.einsum("ij,ij->i", *values[pairs]) / np.multiply(*norms[pairs])
+        pairs = pairs[:, cosines >= forest.rule.threshold]
+        np.add.at(links, pairs.ravel(), copies[pairs[::-1].ravel()])
+        roots = _united(roots, pairs)
+    has = links > 0
+    return pa.table({"node": nodes[has], "links": links[has], "root": nodes[roots[has]]})
+
+
 def _likely_pairs(
     tile: pa.Table, units: np.ndarray, projections: np.ndarray, forest: Forest
 ) -> Iterator[np.ndarray]:

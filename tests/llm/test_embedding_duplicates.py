@@ -90,6 +90,25 @@ def test_a_third_of_all_rows_in_one_crowd_is_neither_paired_up_nor_put_in_one_ta
     assert all(largest < 500 and growth < 2 for largest, growth in sizes)
 
 
+def test_vectors_cut_off_at_many_lengths_need_no_forest_each(spark, monkeypatch):
+    links, forests = embedding_duplicates._links, []
+
+    def counting(nodes, length, *others):
+        forests.append(length)
+        return links(nodes, length, *others)
+
+    monkeypatch.setattr(embedding_duplicates, "_links", counting)
+    vectors = []
+    for length in range(2, 201):
+        base = units(length, 20 if length == 200 else 2, length)
+        near, far = turned(base, 0.91, 0), turned(base, 0.89, 1)
+        vectors += np.vstack([base, base[:1], near, far]).tolist()
+    rows = list(enumerate(vectors))
+    found = embedding_groups(table(spark, rows), Closeness(recall=1 - 1e-6, leaf_size=40))
+    assert row_counts(found) == Counter(brute_force.embedding_groups(rows))
+    assert forests == [200]
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, []), (3, [0.0, 0.0]), (4, [0.0, 0.0]), (5, [1.0, None]), (6, [1.0])]
     rows += [(7, [math.nan, 1.0]), (8, [math.nan, 1.0]), (9, [math.inf, 1.0]), (10, [2.0])]
