@@ -1,5 +1,6 @@
 """Finding the phrases whose words stand together more often than chance would have it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -46,13 +47,30 @@ def mine_collocations(
     even if it repeats. A null text is empty, and a null language is ``und``. A language without
     candidates, like an empty table, has no rows. Cost is in proportion to the length of the texts.
     """
-    counts = NgramCounts.build(documents, rule.longest, rule.least, division)
+    return _ranked(NgramCounts.build(documents, rule.longest, rule.least, division), rule)
+
+
+@self_contained
+def mine_counted(
+    corpora: Sequence[NgramCounts], rule: Mining = Mining(), division: Division = Division()
+) -> DataFrame:
+    """What ``mine_collocations`` finds in several corpora together, from their complete counts.
+
+    Count each crawl once, with a ``least`` of 1, and save it. Any choice of crawls can then be
+    mined, under any thresholds, without their texts.
+    """
+    if any(one.longest != rule.longest for one in corpora):
+        raise ValueError(f"the counts must be of phrases of up to {rule.longest} words")
+    return _ranked(NgramCounts.unite(corpora, rule.least, division), rule)
+
+
+def _ranked(counts: NgramCounts, rule: Mining) -> DataFrame:
     phrases = scored_phrases(counts, rule.absorbing_percent)
     # Phrases first compete in heats, and the finalists are ranked in slices, so that no task sees
     # all of a language.
     order = [F.desc("score"), F.desc("count"), "phrase"]
     in_heats = phrases.withColumn("heat", F.pmod(F.xxhash64("phrase"), F.lit(_HEATS)))
-    with recommended(documents.sparkSession, {_PARTIAL_LIMIT_SETTING: str(rule.top)}):
+    with recommended(phrases.sparkSession, {_PARTIAL_LIMIT_SETTING: str(rule.top)}):
         finalists = stage(top_per(in_heats, ["lang", "heat"], order, rule.top)).rows
     ranked = SortedRows.of(finalists, ["lang"], order).with_running_total(F.lit(1)).rows
     best = ranked.where(F.col("before") < rule.top)

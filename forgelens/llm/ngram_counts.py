@@ -7,6 +7,7 @@ spread over many ranges.
 Each shard of text sorts its n-grams and builds a transducer per range. The transducers of a range
 are united with their weights summed, and the rare paths are dropped. With more ranges than one
 shard could fill usefully, this takes several rounds, each cutting the last one's ranges finer.
+The saved counts of several corpora are united in the same way, with their transducers as shards.
 
 Texts are lower-cased in A-Z and cut into pieces at punctuation and line ends. Words are separated
 by spaces and tabs, and no n-gram leaves its piece.
@@ -14,19 +15,19 @@ by spaces and tabs, and no n-gram leaves its piece.
 
 import json
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
 from forgelens.llm.frames import lower_ascii, numbered_groups, stage, whole_text
 from forgelens.llm.transducers import Phrases, Transducer, compose, union
-from forgelens.operators.frames import stack
+from forgelens.operators.frames import literal_rows, stack
 from forgelens.operators.joins import lookup
 from forgelens.operators.ordered import SortedRows
 
@@ -39,6 +40,11 @@ _SAMPLES_PER_RANGE = 32
 _SAMPLE_BYTES = 256
 _PART = "range int, transducer binary"
 _COUNTED = "path array<string>, count long"
+_SAVED = {
+    "transducers": _PART,
+    "cuts": "number int, path array<string>",
+    "settings": "longest int, least long, ranges int, fan_out int, strides array<int>",
+}
 
 
 @dataclass(frozen=True)
@@ -91,9 +97,20 @@ class PrefixRanges:
             placed = SortedRows.of(paths.rows, [], ["path"]).with_position("place").rows
         chosen = placed.where(f"place > 0 AND place % {_SAMPLES_PER_RANGE} = 0")
         cuts = chosen.selectExpr(f"int(place div {_SAMPLES_PER_RANGE}) AS number", "path")
-        cuts = stage(cuts, ranges=F.count("*") + 1)
+        return cls._between(cuts, division.fan_out)
+
+    @classmethod
+    def refining(cls, coarser: Sequence["PrefixRanges"], division: Division) -> "PrefixRanges":
+        """Cut wherever any of these is cut, so that a new range lies within one range of each."""
+        paths = stack(ranges.cuts.select("path") for ranges in coarser).distinct()
+        placed = SortedRows.of(paths, [], ["path"]).with_position("place").rows
+        return cls._between(placed.selectExpr("int(place + 1) AS number", "path"), division.fan_out)
+
+    @classmethod
+    def _between(cls, numbered: DataFrame, widest: int) -> "PrefixRanges":
+        cuts = stage(numbered, ranges=F.count("*") + 1)
         count = cuts.metrics["ranges"]
-        levels = max(1, math.ceil(math.log(count, division.fan_out)))
+        levels = max(1, math.ceil(math.log(count, widest)))
         fan_out = next(n for n in range(1, count + 1) if n**levels >= count)
         return cls(cuts.rows, count, fan_out, tuple(fan_out**n for n in reversed(range(levels))))
 
@@ -127,11 +144,14 @@ class PrefixRanges:
 class NgramCounts:
     """A table with the ``transducer`` of each ``range``.
 
-    The path of a language alone counts all of its words.
+    They hold the n-grams of up to ``longest`` words that occur at least ``least`` times. The path
+    of a language alone counts all of its words.
     """
 
     transducers: DataFrame
     ranges: PrefixRanges
+    longest: int
+    least: int
 
     @classmethod
     def build(
@@ -149,16 +169,39 @@ class NgramCounts:
         texts = documents.select(lang.alias("lang"), whole_text().alias("text"))
         ranges = PrefixRanges.sample(texts, longest, division)
         count = partial(_count_shards, longest, division.shard_bytes, ranges.top_cuts)
-        # Whatever a rerun task makes of its input, each path then goes the same way as before.
-        parts = texts.mapInArrow(count, _PART).withColumn("lane", F.spark_partition_id())
-        for stride in ranges.strides[1:]:
-            parts = _refined(parts, ranges, stride)
+        return cls(_united(texts.mapInArrow(count, _PART), ranges, least), ranges, longest, least)
 
-        def unite(part: pa.Table) -> pa.Table:
-            return _cut(union(_transducers(part), least), [], part["range"][0].as_py())
+    @classmethod
+    def unite(
+        cls, corpora: Sequence["NgramCounts"], least: int, division: Division = Division()
+    ) -> "NgramCounts":
+        """What ``build`` would count in all these corpora together, without reading their texts.
 
-        united = numbered_groups(parts, "range", ranges.count).applyInArrow(unite, _PART)
-        return cls(stage(united).rows, ranges)
+        An n-gram may be rare in each and frequent in all, so they must be complete: built with a
+        ``least`` of 1, and with the same ``longest``. Any of them may be empty.
+        """
+        if len({one.longest for one in corpora}) != 1 or any(one.least > 1 for one in corpora):
+            raise ValueError("only complete counts, with least=1 and one longest, can be united")
+        ranges = PrefixRanges.refining([one.ranges for one in corpora], division)
+        stored = stack(one.transducers for one in corpora)
+        parts = stored.mapInArrow(partial(_cut_stored, ranges.top_cuts), _PART)
+        return cls(_united(parts, ranges, least), ranges, corpora[0].longest, least)
+
+    def save(self, path: str) -> None:
+        """Write to a new folder. The settings come last, so an unfinished one can't be loaded."""
+        ranges, spark = self.ranges, self.transducers.sparkSession
+        values = self.longest, self.least, ranges.count, ranges.fan_out, ranges.strides
+        settings = literal_rows(spark, [values], _SAVED["settings"])
+        for name, rows in zip(_SAVED, (self.transducers, ranges.cuts, settings), strict=True):
+            rows.write.parquet(f"{path}/{name}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "NgramCounts":
+        transducers, cuts, settings = (
+            spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in _SAVED.items()
+        )
+        longest, least, count, fan_out, strides = settings.first()
+        return cls(transducers, PrefixRanges(cuts, count, fan_out, tuple(strides)), longest, least)
 
     @property
     def paths(self) -> DataFrame:
@@ -208,6 +251,26 @@ def _count_shards(
             yield from _cut(windows.beginnings(), cuts, 0).to_batches()
 
 
+def _cut_stored(
+    cuts: list[list[str]], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for stored in (one for batch in batches for one in batch["transducer"]):
+        yield from _cut(union([Transducer.from_bytes(stored.as_py())]), cuts, 0).to_batches()
+
+
+def _united(parts: DataFrame, ranges: PrefixRanges, least: int) -> DataFrame:
+    """One transducer per range, from any number of them that were cut at the ``top_cuts``."""
+    # Whatever a rerun task makes of its input, each path then goes the same way as before.
+    parts = parts.withColumn("lane", F.spark_partition_id())
+    for stride in ranges.strides[1:]:
+        parts = _refined(parts, ranges, stride)
+
+    def unite(part: pa.Table) -> pa.Table:
+        return _cut(union(_transducers(part), least), [], part["range"][0].as_py())
+
+    return stage(numbered_groups(parts, "range", ranges.count).applyInArrow(unite, _PART)).rows
+
+
 def _refined(parts: DataFrame, ranges: PrefixRanges, stride: int) -> DataFrame:
     """Unite the parts of each coarse range, a lane at a time, and cut the unions finer."""
     lanes, fan_out = stride * ranges.fan_out, ranges.fan_out

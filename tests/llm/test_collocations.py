@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from forgelens.llm.collocations import Mining, mine_collocations, scored_phrases
+from forgelens.llm.collocations import Mining, mine_collocations, mine_counted, scored_phrases
 from forgelens.llm.ngram_counts import Division, NgramCounts
 from forgelens.llm.transducers import Phrases, Transducer, compose, union
 from forgelens.operators.frames import literal_rows
@@ -34,9 +34,9 @@ def corpus(spark, rows):
     return with_clashing_columns(texts.repartition(3))
 
 
-def mined(rows, *arguments):
+def mined(rows, *arguments, miner=mine_collocations):
     columns = "lang rank phrase count left_count right_count n_words score".split()
-    return row_counts(mine_collocations(rows, *arguments).select(*columns))
+    return row_counts(miner(rows, *arguments).select(*columns))
 
 
 @settings(max_examples=200)
@@ -88,6 +88,29 @@ def test_a_small_vocabulary_with_many_ties_matches_brute_force(spark, rule):
     assert found == brute_force.collocations(rows, *vars(rule).values())
 
 
+def test_saved_counts_of_unlike_crawls_unite_to_those_of_all_texts(spark, tmp_path):
+    rare_in_each = [("en", "only together")] * 2
+    first = [("en", prose(n, n, 7)) for n in range(40)] + rare_in_each
+    second = [("de" if n % 4 else "en", prose(n, n, 9)) for n in range(40)] + rare_in_each
+    division = Division(1_000, 500, fan_out=6)
+    crawls = [NgramCounts.build(corpus(spark, one), 5, 1, division) for one in (first, second, [])]
+    crawls[0].save(tmp_path / "counts")
+    crawls[0] = NgramCounts.load(spark, tmp_path / "counts")
+
+    united = NgramCounts.unite(crawls, 1, division)
+    assert len(united.ranges.strides) == 2
+    assert tally(united.paths.toArrow()) == brute_force.ngram_counts(first + second, 5)
+    found = mined(crawls, Mining(least=3), division, miner=mine_counted)
+    assert found == brute_force.collocations(first + second, 5, 3, 100, 2_000)
+    assert any(phrase == "only together" for _, _, phrase, *_ in found)
+
+
+@pytest.mark.parametrize("kinds", [[], [(5, 1), (5, 2)], [(5, 1), (4, 1)]])
+def test_pruned_or_unlike_counts_are_not_united(kinds):
+    with pytest.raises(ValueError, match="complete"):
+        NgramCounts.unite([NgramCounts(None, None, *kind) for kind in kinds], least=3)
+
+
 def test_odd_rows(spark):
     rows = [(language, text) for _, text in odd_rows() for language in (None, "und", "", "é n")]
     rows += [("en", "a a a a"), ("EN", "É b\x0bé b\x85é b\rÉ b"), ("x", "y" * 300_000 + " z")] * 2
