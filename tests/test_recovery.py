@@ -105,7 +105,7 @@ def test_the_backlog_of_a_sync_is_delivered_too(spark, tables, tmp_path, answeri
 
 
 def test_a_folder_without_dashboards_is_an_error(spark, tmp_path):
-    with pytest.raises(ValueError, match="built or synced"):
+    with pytest.raises(ValueError, match="delivered or synced"):
         deliver_backlog(spark, tmp_path, delivery=Delivery())
 
 
