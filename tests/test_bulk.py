@@ -63,3 +63,14 @@ def test_a_refused_batch_fails_the_job_but_leaves_the_load(spark, tables, tmp_pa
         )
     fields = BulkLoad(spark, tmp_path).mapping("commit")["commit"]["properties"]
     assert [name for name, field in fields.items() if field["type"] == "text"] == ["message"]
+
+
+def test_batch_files_take_a_fraction_of_the_text_that_is_sent(spark, tmp_path, tmp_path_factory):
+    load, inbox = BulkLoad(spark, tmp_path), tmp_path_factory.mktemp("inbox")
+    fields = ("id repo_id", "concat('repo ', id) repo_name", "1 project_id", "'p' project_name")
+    load.write({"repo": spark.range(0, 2_000, 1, 1).selectExpr(*fields)}, "alpha-scm", Delivery())
+    load.send(Delivery(file_sender(inbox)))
+    (stored,), (sent,) = tmp_path.glob("**/part-*"), inbox.iterdir()
+    assert stored.stat().st_size * 5 < sent.stat().st_size
+    assert [document["repo_id"] for document in received(inbox)[0][1::2]] == list(range(2_000))
+    assert load.read().count() == load.actions().count() == 2_000
