@@ -122,3 +122,14 @@ def test_a_stopped_upload_is_finished_before_anything_newer_is_sent(
     target.correct("repo", named(spark, {1: "same", 2: "new"}))
     assert ids_in(inbox) == [1, 2, 2]
     assert sorted(document["repo_name"] for document in replay(inbox).values()) == ["new", "same"]
+
+
+def test_an_upload_that_is_sent_twice_stores_less_than_its_text(spark, tmp_path, tmp_path_factory):
+    upload = Upload(spark, tmp_path)
+    upload.begin(repos(spark, 3_000), "main", Delivery())
+    for status in (429, 201):
+        inbox = tmp_path_factory.mktemp("inbox")
+        progress = upload.run(Delivery(answering_sender(inbox, lambda _, status=status: status)))
+    assert progress == Progress(2, accepted=3_000, refused=0, unsettled=0)
+    stored = sum(file.stat().st_size for file in tmp_path.glob("**/part-*"))
+    assert stored * 2 < sum(file.stat().st_size for file in inbox.iterdir())
