@@ -221,45 +221,53 @@ def _documents(ready: DataFrame, layout: ExportFormat) -> DataFrame:
     """Encode the rows in Spark, then wrap each run of one ``_owner``'s rows into a document.
 
     The wrapping happens where the rows already are, so an export costs no shuffle beyond its sort.
+    A document grows in one buffer of UTF-8, which Spark is handed as it is. As a Python string, it
+    would be copied at every step, and a single emoji would make each copy four times as large.
     """
     values = F.concat_ws("," + layout.line_break(3), *map(json_literal, ready.schema[1:]))
     row_start = layout.line_break(2) + "[" + layout.line_break(3)
     encoded = F.concat(F.lit(row_start), values, F.lit(layout.line_break(2) + "]"))
     head, _, tail = layout.empty_document(ready.columns[1:]).rpartition("[]")
-    head, tail = head + "[", layout.line_break(1) + "]" + tail
+    head, tail = (head + "[").encode(), (layout.line_break(1) + "]" + tail).encode()
     max_rows, max_characters = layout.rows_per_file, CHARACTERS_PER_FILE
 
-    def record(kind: str, owner: str, text: str, rows: int = 0) -> pa.RecordBatch:
-        fields = {"kind": kind, "dashboard": owner, "text": text, "rows": rows}
-        return pa.RecordBatch.from_pylist([fields])
+    def record(kind: str, owner: str, text: bytes | bytearray, rows: int = 0) -> pa.RecordBatch:
+        bounds = pa.array([0, len(text)], pa.int32()).buffers()[1]
+        texts = pa.StringArray.from_buffers(1, bounds, pa.py_buffer(text))
+        fields = {"kind": [kind], "dashboard": [owner], "text": texts, "rows": [rows]}
+        return pa.RecordBatch.from_pydict(fields)
 
-    def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Sequence[str]]]:
+    def by_owner(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
         for batch in batches:
-            lines, owners = batch["line"].to_numpy(False), pc.run_end_encode(batch["_owner"])
+            lines, owners = batch["line"].cast(pa.string()), pc.run_end_encode(batch["_owner"])
             ends = owners.run_ends.to_pylist()
             for owner, start, end in zip(owners.values.to_pylist(), [0, *ends], ends):
                 yield owner, lines[start:end]
 
-    def by_file(stretches: Iterator[Sequence[str]]) -> Iterator[tuple[list[str], int]]:
-        runs, rows = [], 0
+    def by_file(stretches: Iterator[pa.Array]) -> Iterator[tuple[bytearray, int]]:
+        text, rows, characters = bytearray(), 0, 0
         for lines in stretches:
             while len(lines):
                 fitting, lines = lines[: max_rows - rows], lines[max_rows - rows :]
-                runs.append(",".join(fitting))
+                run = pc.binary_join(pa.ListArray.from_arrays([0, len(fitting)], fitting), ",")
+                text += b"," if rows else head
+                text += memoryview(run[0].as_buffer())
                 rows += len(fitting)
-                if rows == max_rows or sum(map(len, runs)) >= max_characters:
-                    yield runs, rows
-                    runs, rows = [], 0
-        if runs:
-            yield runs, rows
+                characters += pc.utf8_length(run)[0].as_py()
+                if rows == max_rows or characters >= max_characters:
+                    yield text, rows
+                    text, rows, characters = bytearray(), 0, 0
+        if rows:
+            yield text, rows
 
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owner, stretches in groupby(by_owner(batches), itemgetter(0)):
             tally = []
-            for runs, rows in by_file(lines for _, lines in stretches):
+            for text, rows in by_file(lines for _, lines in stretches):
                 tally.append(str(rows))
-                yield record(_DOCUMENTS, owner, head + ",".join(runs) + tail, rows)
-            yield record(_TALLIES, owner, " ".join(tally))
+                text += tail
+                yield record(_DOCUMENTS, owner, text, rows)
+            yield record(_TALLIES, owner, " ".join(tally).encode())
 
     lines = ready.select("_owner", encoded.alias("line"))
     return lines.mapInArrow(wrap, "kind string, dashboard string, text string, rows long")

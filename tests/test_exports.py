@@ -1,7 +1,9 @@
 import json
+import tracemalloc
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from forgelens.jobs.reports import export_commit_report
@@ -106,3 +108,22 @@ def test_an_unknown_date_format_is_refused_before_writing(spark, tables, tmp_pat
     with pytest.raises(ValueError, match="unknown date format"):
         export_commit_report(spark, tables(**community()), tmp_path, date_format="julian")
     assert not list(tmp_path.iterdir())
+
+
+def test_a_task_holds_a_file_only_once(spark, report, monkeypatch):
+    def noting(rows, function, schema):
+        wrappers.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    rows, wrappers = spark.range(1), []
+    map_in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", noting)
+    report.write({"t": Export(rows)})
+    line = json.dumps([AWKWARD + "x" * 200], ensure_ascii=False)
+    batch = pa.RecordBatch.from_pylist([{"_owner": "all", "line": line}] * 1_000)
+    tracemalloc.start()
+    document, _ = wrappers[0](iter([batch] * 20))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert json.loads(document["text"][0].as_py())["values"] == [json.loads(line)] * 20_000
+    assert peak < 1.5 * document.nbytes
