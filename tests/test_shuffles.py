@@ -6,7 +6,7 @@ import pytest
 
 from forgelens.operators import bloom
 from forgelens.operators.comparison import outcomes
-from forgelens.operators.joins import KeySet
+from forgelens.operators.joins import KeySet, referring
 from forgelens.session import broadcast_room
 from forgelens.sinks import outbox
 from forgelens.sinks.bulk import Delivery
@@ -78,3 +78,13 @@ def test_a_backlog_is_sent_without_shuffling_the_stored_documents(spark, tmp_pat
     expected = {(str(number), "index"): 1 for number in range(owed)} | {("-1", "delete"): 1}
     assert row_counts(load.actions().select("doc_id", "action")) == expected
     assert shuffled.bytes < ROWS * 100
+
+
+@pytest.mark.parametrize("key", ["{}", "named_struct('origin', 1, 'local', {})"])
+def test_only_referring_rows_are_shuffled(spark, key):
+    rows = spark.range(ROWS).selectExpr("id", key.format("id div 2") + " AS parent")
+    parents = spark.range(500, 550).selectExpr(key.format("id"))
+    with shuffles(spark) as shuffled:
+        found = referring(rows, id=spark.range(100), parent=parents.union(parents)).collect()
+    assert sorted(row.id for row in found) == [*range(100), *range(1_000, 1_100)]
+    assert shuffled.most_rows < ROWS / 10
