@@ -52,6 +52,7 @@ def sync_commits(
     ``outcome``: ``inserted``, ``updated``, ``deleted`` or ``unchanged``.
     """
     source, store = open_source(spark, source).require(*COMMIT_TABLES), TableStore(spark, stored)
+    earlier = store.snapshot()
     with store.update(SyncedCommits.clusters) as update:
         options = commit_options(update, all_branches, keep_unaffiliated, dashboard)
         before = update.read("commits") if "commits" in update.tables else None
@@ -59,7 +60,8 @@ def sync_commits(
         family.sync(update, indexed=delivery is not None, max_loss=max_loss)
     if delivery:
         deliver_changes(store, [family], batches, delivery)
-    return outcomes(before, update.read("commits"), "id").select("row.*", "outcome")
+    touched = update.touched_since(earlier, "commits")
+    return outcomes(before, update.read("commits"), "id", touched).select("row.*", "outcome")
 
 
 def sync_review_events(
@@ -80,6 +82,7 @@ def sync_review_events(
     """
     source, store = open_source(spark, source).require(*REVIEW_TABLES), TableStore(spark, stored)
     retrieved_on = retrieval_time(source).selectExpr("string(retrieved_on)").first()[0]
+    earlier = store.snapshot()
     with store.update(SyncedReviews.clusters) as update:
         before = stored_events(update) if "review_events" in update.tables else None
         family = SyncedReviews(source, dashboard)
@@ -92,7 +95,8 @@ def sync_review_events(
         missing = F.col(f"{side}.missing")
         return F.when(missing == "", "events").when(missing != "", "rejects").alias(f"{side}_place")
 
-    compared = outcomes(before, stored_events(update), "id")
+    touched = update.touched_since(earlier, "review_events", "rejected_events")
+    compared = outcomes(before, stored_events(update), "id", touched)
     return compared.select("row.*", place("old"), place("new"), "outcome").drop("missing")
 
 

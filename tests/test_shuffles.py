@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from forgelens.jobs import sync
 from forgelens.operators import bloom
 from forgelens.operators.comparison import outcomes
 from forgelens.operators.joins import KeySet, referring
@@ -13,6 +14,7 @@ from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.store import TableStore
 from tests.support.compare import row_counts
 from tests.support.shuffles import shuffles
+from tests.support.tables import change, community, issue
 
 ROWS = 4_000
 
@@ -88,3 +90,13 @@ def test_only_referring_rows_are_shuffled(spark, key):
         found = referring(rows, id=spark.range(100), parent=parents.union(parents)).collect()
     assert sorted(row.id for row in found) == [*range(100), *range(1_000, 1_100)]
     assert shuffled.most_rows < ROWS / 10
+
+
+def test_a_sync_lists_untouched_events_without_shuffling_them(spark, tables, tmp_path):
+    votes = [change(number, 1, "Code-Review", "1", "2015-01-02") for number in range(ROWS)]
+    source = tables(**community(issues=[issue(1)], review_changes=votes))
+    sync.sync_review_events(spark, source, tmp_path)
+    listed = sync.sync_review_events(spark, source, tmp_path)
+    with shuffles(spark) as shuffled:
+        assert row_counts(listed.select("outcome")) == {("unchanged",): ROWS}
+    assert shuffled.most_rows == 0
