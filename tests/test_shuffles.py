@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from forgelens.incremental import journal
+from forgelens.incremental.digests import DigestTree, watch
 from forgelens.jobs import sync
 from forgelens.operators import bloom
 from forgelens.operators.comparison import outcomes
@@ -112,3 +113,12 @@ def test_rewinding_moves_only_the_journalled_documents(spark, tmp_path):
         rewound = row_counts(journal.as_of(update, span, {"repo": after}, "2015-01-15")["repo"])
     assert rewound == row_counts(before)
     assert shuffled.most_rows < ROWS / 10
+
+
+def test_unique_keys_are_digested_in_place_and_a_later_repeat_shows(spark, tmp_path):
+    tree, rows = DigestTree("test", large=("rows",)), repos(spark, -ROWS // 2, ROWS // 2)
+    with TableStore(spark, tmp_path).update(tree.clusters) as update, shuffles(spark) as shuffled:
+        tree.plant(update, {"rows": watch(rows, "repo_id")})
+    assert shuffled.most_rows < ROWS / 10
+    changes = tree.compare(update, {"rows": watch(rows.union(repos(spark, -7, -6)), "repo_id")})
+    assert row_counts(changes.listed()) == {("rows", -7, "edited"): 1}
