@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from forgelens.dashboards.single import Dashboard, run_dashboard
 from forgelens.functions.text import TextRules
+from forgelens.incremental.digests import row_hash
 from forgelens.operators.comparison import differences
 from forgelens.operators.frames import stack
+from forgelens.operators.joins import KeySet
 from forgelens.session import concurrently
 from forgelens.sinks.documents import DOCUMENT_TYPES
 from forgelens.sinks.store import TableStore, save_table
@@ -43,7 +45,13 @@ def audit_text_rules(
 
 
 def _compared(doc_type: str, exact: DataFrame, loose: DataFrame) -> DataFrame:
+    """Most documents agree. So their hashes are compared first, and only the others in full."""
     declared = DOCUMENT_TYPES[doc_type]
+    old = exact.select(declared.key, row_hash(exact).alias("old"))
+    new = loose.select(declared.key, row_hash(loose).alias("new"))
+    unequal = old.join(new, declared.key, "full").where("old IS DISTINCT FROM new")
+    suspects = KeySet.of(unequal.select(declared.key))
+    (exact, _), (loose, _) = suspects.split(exact), suspects.split(loose)
     changed = ", ".join(f"if(old.{n} <=> new.{n}, NULL, '{n}')" for n in declared.fields)
     return differences(exact, loose, declared.key).select(
         F.lit(doc_type).alias("doc_type"),

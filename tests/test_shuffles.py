@@ -10,6 +10,7 @@ from forgelens.jobs import sync
 from forgelens.operators import bloom
 from forgelens.operators.comparison import outcomes
 from forgelens.operators.joins import KeySet, referring
+from forgelens.quality import text_rules
 from forgelens.session import broadcast_room
 from forgelens.sinks import outbox
 from forgelens.sinks.bulk import Delivery
@@ -122,3 +123,15 @@ def test_unique_keys_are_digested_in_place_and_a_later_repeat_shows(spark, tmp_p
     assert shuffled.most_rows < ROWS / 10
     changes = tree.compare(update, {"rows": watch(rows.union(repos(spark, -7, -6)), "repo_id")})
     assert row_counts(changes.listed()) == {("rows", -7, "edited"): 1}
+
+
+def test_an_audit_shuffles_only_the_hashes_of_equal_documents(spark):
+    loose = repos(spark, -1, 1, "q").union(repos(spark, 2))
+    with shuffles(spark) as shuffled:
+        found = row_counts(text_rules._compared("repo", repos(spark), loose))
+    assert found == {
+        ("repo", -1, "only_loose", None, "q"): 1,
+        ("repo", 0, "changed", "project_name", "q"): 1,
+        ("repo", 1, "only_exact", None, None): 1,
+    }
+    assert shuffled.bytes < ROWS * 100
