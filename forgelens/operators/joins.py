@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forgelens.operators.bloom import with_possible_match
 from forgelens.operators.frames import column_names, stack
 from forgelens.session import SPLIT_SKEWED_JOINS, broadcast_room, set_if_unset
-from forgelens.workspace import Intermediate
+from forgelens.workspace import Intermediate, materialize
 
 
 def lookup(
@@ -42,6 +42,22 @@ def lookup(
     return rows.join(entries, matches, how).drop(*aliases.values())
 
 
+def split_by_demand(
+    entries: DataFrame, rows: DataFrame, on: str, room: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """The entries that the most ``rows`` refer to, up to ``room`` of them, and the rest, if any.
+
+    Entries that no row refers to are in neither. Only the distinct numbers of references are
+    collected, and n rows make fewer than the root of 2n of those.
+    """
+    wanted = materialize(entries.join(rows.groupBy(on).agg(F.count("*").alias("_demand")), on))
+    for demand, count in sorted(wanted.groupBy("_demand").count().collect(), reverse=True):
+        if (room := room - count) < 0:
+            fits = F.col("_demand") > demand
+            return wanted.where(fits).drop("_demand"), wanted.where(~fits).drop("_demand")
+    return wanted.drop("_demand"), None
+
+
 @dataclass(frozen=True)
 class KeySet:
     """Keys to seek in a larger table, whose other rows shouldn't be shuffled for that.

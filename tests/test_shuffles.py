@@ -10,11 +10,16 @@ from forgelens.jobs import sync
 from forgelens.operators import bloom
 from forgelens.operators.comparison import outcomes
 from forgelens.operators.joins import KeySet, referring
+from forgelens.plans.reviews import all_events, reviews
 from forgelens.quality import text_rules
 from forgelens.session import broadcast_room
 from forgelens.sinks import outbox
 from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.store import TableStore
+from forgelens.sources import open_source
+from forgelens.sources.bucketed import BucketedSource
+from forgelens.sources.schemas import REVIEW_TABLES
+from forgelens.workspace import materialize
 from tests.support.compare import row_counts
 from tests.support.shuffles import shuffles
 from tests.support.tables import change, community, issue
@@ -135,3 +140,25 @@ def test_an_audit_shuffles_only_the_hashes_of_equal_documents(spark):
         ("repo", 1, "only_exact", None, None): 1,
     }
     assert shuffled.bytes < ROWS * 100
+
+
+def test_the_events_of_a_busy_account_are_not_gathered(spark, tables, tmp_path, configure):
+    actors = [*range(100), None, *[7] * ROWS]
+    rows = community(
+        issues=[issue(number) for number in range(50)],
+        review_changes=[
+            change(number, number % 50, "Verified", "1", "2015-01-02", changed_by=actor)
+            for number, actor in enumerate(actors)
+        ],
+        people_uidentities=[{"people_id": n, "family": "scr", "uuid": f"p{n}"} for n in range(90)],
+    )
+    # In buckets the events meet their reviews in place, which leaves only the shuffle by account.
+    plain = open_source(spark, tables(**rows))
+    source = BucketedSource.copy_of(plain, tmp_path, buckets=2, names=REVIEW_TABLES)
+    built = materialize(reviews(source))
+    with shuffles(spark) as shuffled:
+        events = row_counts(all_events(source, built))
+    assert events.total() == ROWS + 90
+    assert shuffled.most_rows < ROWS / 10
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert events == row_counts(all_events(plain, built))
