@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgelens.operators.frames import literal_rows
 from forgelens.sinks import store as store_module
@@ -95,3 +96,15 @@ def test_dropped_partitions_vanish_and_then_free_their_files(store, pairs):
         update.drop_partitions(["b"])
     assert store.read("t").isEmpty()
     assert len(store.folder.unused_folders()) == 1
+
+
+def test_a_partitioned_write_is_dealt_to_smaller_tasks(spark, store, configure):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    configure({"spark.sql.adaptive.coalescePartitions.parallelismFirst": "false", size: "64m"})
+    spark.conf.unset(size)
+    rows = spark.range(200_000).selectExpr("id", "sha2(string(id), 512) AS value")
+    with store.update() as update:
+        update.route(rows.repartition("id"), F.lit("t"), {"t": rows.columns})
+    assert len(store.read("t").inputFiles()) > 1
+    assert store.read("t").count() == 200_000
+    assert spark.conf.get(size, None) is None
