@@ -80,3 +80,11 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
 def many_partitions(configure) -> None:
     """Keep small inputs spread over several partitions, as large ones are."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def default_writers(spark, configure) -> None:
+    """Like a session that is handed to the jobs, which sorts the rows of a partitioned write."""
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    configure({writers: "0"})
+    spark.conf.unset(writers)

@@ -10,10 +10,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Shuffled:
-    """The rows of the largest shuffle, and the bytes of all."""
+    """The rows of the largest shuffle, the bytes of all, and the memory for sorts and joins."""
 
     most_rows: int = 0
     bytes: int = 0
+    memory: int = 0
 
 
 @contextmanager
@@ -34,3 +35,4 @@ def shuffles(spark: SparkSession) -> Iterator[Shuffled]:
             stage = engine.statusStore().lastStageAttempt(number)
             measured.most_rows = max(measured.most_rows, stage.shuffleWriteRecords())
             measured.bytes += stage.shuffleWriteBytes()
+            measured.memory += stage.peakExecutionMemory()

@@ -1,13 +1,17 @@
 import pytest
 
+from forgelens.jobs.indexes import upload_indexes
 from forgelens.jobs.mirror import MirroredTarget
 from forgelens.operators.frames import literal_rows
 from forgelens.sinks import outbox
-from forgelens.sinks.bulk import Delivery
+from forgelens.sinks.bulk import Delivery, write_batches
 from forgelens.sinks.receipts import Progress, Upload
 from forgelens.sinks.store import TableStore
+from forgelens.workspace import intermediate_folder
 from tests.support.compare import by_key, row_counts
 from tests.support.senders import answering_sender, received, replay
+from tests.support.shuffles import shuffles
+from tests.support.tables import change, community, issue
 
 # Made up to look like the start of another action.
 TRICKY_NAME = 'é \r\n{"index":{"_id":"9"}}'
@@ -133,3 +137,24 @@ def test_an_upload_that_is_sent_twice_stores_less_than_its_text(spark, tmp_path,
     assert progress == Progress(2, accepted=3_000, refused=0, unsettled=0)
     stored = sum(file.stat().st_size for file in tmp_path.glob("**/part-*"))
     assert stored * 2 < sum(file.stat().st_size for file in inbox.iterdir())
+
+
+@pytest.mark.usefixtures("default_writers")
+def test_documents_of_several_types_are_batched_without_a_sort(spark, tmp_path):
+    actions = spark.range(100).selectExpr("string(id) text", "concat('type', id % 4) doc_type")
+    with shuffles(spark) as shuffled:
+        write_batches(actions, f"{tmp_path}/batches", 2)
+    assert shuffled.memory == 0
+    assert row_counts(spark.read.text(f"{tmp_path}/batches")) == row_counts(actions)
+
+
+def test_an_upload_leaves_no_intermediate_table(spark, tables, tmp_path_factory, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "80"})
+    votes = [change(1, 1, "Verified", "1", "2015-01-02")]
+    source = tables(**community(issues=[issue(1)], review_changes=votes))
+    output, inbox = map(tmp_path_factory.mktemp, ("upload", "inbox"))
+    before = intermediate_folder(spark).sizes("*").keys()
+    delivery = Delivery(answering_sender(inbox, lambda _: 201))
+    outcomes = upload_indexes(spark, source, str(output), delivery=delivery)
+    assert by_key(outcomes, "doc_type", "outcome") == {"repo": "accepted", "review": "accepted"}
+    assert intermediate_folder(spark).sizes("*").keys() == before
