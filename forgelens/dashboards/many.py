@@ -208,9 +208,10 @@ def build_dashboards(
             resumed |= {kind: part.stored(store.snapshot(), kind) for kind in part.family.doc_types}
         elif part.family is COMMITS:
             build.load(part, "repo", dashboard_repos)
-            build.load(part, "commit", partial(wide_commits, all_branches=True, since=since))
+            commits = partial(wide_commits, all_branches=True, since=since, sift=True)
+            build.load(part, "commit", commits)
         else:
-            build.load(part, "review", reviews)
+            build.load(part, "review", partial(reviews, sift=True))
             build.load(part, "event", partial(complete_events, review_rows=build.fresh["review"]))
     build.finish()
     none = literal_rows(store.spark, [], "target string")

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.times import ColumnLike, quotient
-from forgelens.operators.frames import column_names
-from forgelens.operators.joins import lookup
+from forgelens.operators.frames import column_names, stack
+from forgelens.operators.joins import KeySet, lookup
+from forgelens.session import broadcast_room
 
 BAND_BITS = 16
 
@@ -39,6 +40,32 @@ def first_per(
     return top_per(rows, by, order, 1, "_place").drop("_place")
 
 
+def first_copy_per(
+    rows: DataFrame,
+    by: Sequence[ColumnLike],
+    order: Sequence[ColumnLike],
+    originals: DataFrame | None,
+    joined_on: Sequence[str],
+) -> DataFrame:
+    """``first_per`` for wide rows of which few have copies. The others stay where they are.
+
+    ``rows`` came of joining ``originals``, which have the same groups, on the columns
+    ``joined_on``. A pass over the hashes of the originals finds the repeated groups now. The rows
+    of any other group agree in those columns, so the last join has already brought them together.
+    Without originals, or with few, all rows are shuffled.
+    """
+    room = broadcast_room(rows.sparkSession)
+    if originals is None or not room or originals.count() <= room:
+        return first_per(rows, by, order)
+    group = F.xxhash64(*by).alias("_group")
+    repeated = KeySet.of(originals.groupBy(group).count().where("count > 1").select("_group"))
+    copies, others = repeated.split(rows.select("*", group))
+    firsts = [first_per(copies, by, order), first_per(others, [*joined_on, *by], order)]
+    # A union keeps the idle aliases of its first branch only. With new ones on top, both branches
+    # are planned alike and share the shuffles of the joins.
+    return stack(first.toDF(*first.columns) for first in firsts).drop("_group")
+
+
 def exact_quantiles(
     histogram: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from forgelens.operators.joins import lookup, with_each
 from forgelens.operators.ordered import SortedRows
 from forgelens.operators.periods import join_periods, periods_in_use
 from forgelens.operators.ranges import Ranges
-from forgelens.operators.ranking import first_per
+from forgelens.operators.ranking import first_copy_per, first_per
 from forgelens.plans import identity
 from forgelens.plans.repos import with_repo
 from forgelens.plans.scope import DEFAULT_DASHBOARD, PerCommunity, Scope, tag_dashboard
@@ -141,16 +141,18 @@ def unique_commits(
     keep_unaffiliated: bool = False,
     dashboard: Scope = DEFAULT_DASHBOARD,
     line_counts: bool = False,
+    sift: bool = False,
 ) -> DataFrame:
     """One row per dashboard and hash, with author and employer but without repository details.
 
     Messages are cut to their excerpt at the scan. Both joins on the commit id come first and
     share one shuffle; one more finds author and employer, and a last one picks among copies.
+    With ``sift``, the repeated hashes are sought now, and only their rows take that last one.
     """
     source.require(*ATTRIBUTION_TABLES)
     log = _described(commit_log(source, since), source, dashboard)
     landed = log.join(commit_branches(source, all_branches), "id")
-    return _one_per_hash(landed, source, keep_unaffiliated, line_counts)
+    return _one_per_hash(landed, source, keep_unaffiliated, line_counts, log if sift else None)
 
 
 def _described(log: DataFrame, source: Source, dashboard: Scope) -> DataFrame:
@@ -170,7 +172,11 @@ def _described(log: DataFrame, source: Source, dashboard: Scope) -> DataFrame:
 
 
 def _one_per_hash(
-    landed: DataFrame, source: Source, keep_unaffiliated: bool, line_counts: bool
+    landed: DataFrame,
+    source: Source,
+    keep_unaffiliated: bool,
+    line_counts: bool,
+    log: DataFrame | None = None,
 ) -> DataFrame:
     if line_counts:
         lines = source.table("commits_lines").withColumnRenamed("commit_id", "id")
@@ -178,7 +184,7 @@ def _one_per_hash(
     candidates = with_author(landed, source, keep_unaffiliated)
     copies = [source.text_rules.key("hash"), "dashboard"]
     return (
-        first_per(candidates, copies, ["id", *employer_preference()])
+        first_copy_per(candidates, copies, ["id", *employer_preference()], log, ["id", "author_id"])
         .drop("author_id", "last_choice", "valid_from", "valid_to")
         .fillna(UNKNOWN_ORG)
     )
@@ -191,6 +197,7 @@ def wide_commits(
     since: Moment | None = None,
     keep_unaffiliated: bool = False,
     dashboard: Scope = DEFAULT_DASHBOARD,
+    sift: bool = False,
 ) -> DataFrame:
     """The full commit table: ``unique_commits`` with line counts, repository and project."""
     commits = unique_commits(
@@ -200,6 +207,7 @@ def wide_commits(
         keep_unaffiliated=keep_unaffiliated,
         dashboard=dashboard,
         line_counts=True,
+        sift=sift,
     )
     return with_repo(commits, source).selectExpr(*COMMIT_COLUMNS)
 

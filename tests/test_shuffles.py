@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgelens.incremental import journal
 from forgelens.incremental.digests import DigestTree, watch
@@ -10,6 +11,8 @@ from forgelens.jobs import sync
 from forgelens.operators import bloom
 from forgelens.operators.comparison import outcomes
 from forgelens.operators.joins import KeySet, referring
+from forgelens.operators.ranking import first_copy_per, first_per
+from forgelens.plans.commits import wide_commits
 from forgelens.plans.reviews import all_events, reviews
 from forgelens.quality import text_rules
 from forgelens.session import broadcast_room
@@ -162,3 +165,24 @@ def test_the_events_of_a_busy_account_are_not_gathered(spark, tables, tmp_path,
     assert shuffled.most_rows < ROWS / 10
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert events == row_counts(all_events(plain, built))
+
+
+def test_rows_without_a_copy_stay_where_their_join_left_them(spark):
+    columns = ("repo_id", "repo_name AS name", "nullif(repo_id % 3950, 7) AS number")
+    originals = repos(spark).selectExpr(*columns).withColumn("name", F.col("name").cast("string"))
+    rows = originals.join(spark.range(10, ROWS).toDF("repo_id"), "repo_id")
+    with shuffles(spark) as whole:
+        expected = row_counts(first_per(rows, "number", ["repo_id"]))
+    with shuffles(spark) as sifted:
+        found = row_counts(first_copy_per(rows, ["number"], ["repo_id"], originals, ["repo_id"]))
+    assert found == expected
+    assert sifted.bytes < 0.7 * whole.bytes
+
+
+@pytest.mark.parametrize("plan", [wide_commits, reviews])
+@pytest.mark.parametrize("rules", ["exact", "loose"])
+def test_sifting_keeps_the_same_copies(spark, odd_folder, plan, rules):
+    source = open_source(spark, odd_folder).comparing(rules)
+    persons = source.table("uidentities")
+    source = source.with_tables(uidentities=persons.union(persons))
+    assert row_counts(plan(source, sift=True)) == row_counts(plan(source))
