@@ -25,9 +25,9 @@ from forgelens.operators.frames import literal_rows, stack
 from forgelens.session import concurrently
 from forgelens.sinks.versions import VersionedFolder
 
-# A file ends at this many rows, or with the Arrow batch that takes it past this many characters.
+# A task holds a file in memory. It has at most this many rows and, if several, this many bytes.
 ROWS_PER_FILE = 100_000
-CHARACTERS_PER_FILE = 32 * 2**20
+BYTES_PER_FILE = 32 * 2**20
 
 # What an export that isn't split by dashboard is filed under.
 _UNDIVIDED = "all"
@@ -229,7 +229,7 @@ def _documents(ready: DataFrame, layout: ExportFormat) -> DataFrame:
     encoded = F.concat(F.lit(row_start), values, F.lit(layout.line_break(2) + "]"))
     head, _, tail = layout.empty_document(ready.columns[1:]).rpartition("[]")
     head, tail = (head + "[").encode(), (layout.line_break(1) + "]" + tail).encode()
-    max_rows, max_characters = layout.rows_per_file, CHARACTERS_PER_FILE
+    max_rows, max_bytes = layout.rows_per_file, BYTES_PER_FILE - len(tail) - 1
 
     def record(kind: str, owner: str, text: bytes | bytearray, rows: int = 0) -> pa.RecordBatch:
         bounds = pa.array([0, len(text)], pa.int32()).buffers()[1]
@@ -244,30 +244,30 @@ def _documents(ready: DataFrame, layout: ExportFormat) -> DataFrame:
             for owner, start, end in zip(owners.values.to_pylist(), [0, *ends], ends):
                 yield owner, lines[start:end]
 
-    def by_file(stretches: Iterator[pa.Array]) -> Iterator[tuple[bytearray, int]]:
-        text, rows, characters = bytearray(), 0, 0
+    def files(owner: str, stretches: Iterator[pa.Array]) -> Iterator[pa.RecordBatch]:
+        text, tally = bytearray(head), [0]
         for lines in stretches:
             while len(lines):
-                fitting, lines = lines[: max_rows - rows], lines[max_rows - rows :]
+                sizes = pc.binary_length(lines[: max_rows - tally[-1]]).to_numpy() + 1
+                count = int(sizes.cumsum().searchsorted(max_bytes - len(text), "right"))
+                if tally[-1] and not count:
+                    text += tail
+                    yield record(_DOCUMENTS, owner, text, tally[-1])
+                    text = bytearray(head)
+                    tally.append(0)
+                    continue
+                fitting, lines = lines[: count or 1], lines[count or 1 :]
                 run = pc.binary_join(pa.ListArray.from_arrays([0, len(fitting)], fitting), ",")
-                text += b"," if rows else head
+                text += b"," if tally[-1] else b""
                 text += memoryview(run[0].as_buffer())
-                rows += len(fitting)
-                characters += pc.utf8_length(run)[0].as_py()
-                if rows == max_rows or characters >= max_characters:
-                    yield text, rows
-                    text, rows, characters = bytearray(), 0, 0
-        if rows:
-            yield text, rows
+                tally[-1] += len(fitting)
+        text += tail
+        yield record(_DOCUMENTS, owner, text, tally[-1])
+        yield record(_TALLIES, owner, " ".join(map(str, tally)).encode())
 
     def wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for owner, stretches in groupby(by_owner(batches), itemgetter(0)):
-            tally = []
-            for text, rows in by_file(lines for _, lines in stretches):
-                tally.append(str(rows))
-                text += tail
-                yield record(_DOCUMENTS, owner, text, rows)
-            yield record(_TALLIES, owner, " ".join(tally).encode())
+            yield from files(owner, (lines for _, lines in stretches))
 
     lines = ready.select("_owner", encoded.alias("line"))
     return lines.mapInArrow(wrap, "kind string, dashboard string, text string, rows long")

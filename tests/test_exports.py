@@ -8,6 +8,7 @@ import pytest
 
 from forgelens.jobs.reports import export_commit_report
 from forgelens.operators.frames import literal_rows
+from forgelens.sinks import exports
 from forgelens.sinks.exports import Export, ExportFormat, Report
 from tests.support.compare import by_key
 from tests.support.tables import at, commit, community
@@ -127,3 +128,14 @@ def test_a_task_holds_a_file_only_once(spark, report, monkeypatch):
     tracemalloc.stop()
     assert json.loads(document["text"][0].as_py())["values"] == [json.loads(line)] * 20_000
     assert peak < 1.5 * document.nbytes
+
+
+def test_only_a_single_row_takes_a_file_past_its_size(spark, report, monkeypatch):
+    monkeypatch.setattr(exports, "BYTES_PER_FILE", 1_000)
+    rows = spark.range(0, 60, 1, 1).selectExpr("id", "repeat('🧪', if(id = 30, 500, 25)) AS text")
+    report.write({"t": Export(rows)})
+    files = [(len(text.encode()), json.loads(text)["values"]) for text in texts(report, "t")]
+    assert [values for size, values in files if size > 1_000] == [[[30, "🧪" * 500]]]
+    assert [tuple(row) for _, values in files for row in values] == rows.collect()
+    assert len(files) == 9
+    assert by_key(report.read("t"), "id", "position") == {n: n for n in range(60)}
