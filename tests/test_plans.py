@@ -84,3 +84,13 @@ def test_a_self_contained_step_leaves_only_its_result(spark):
     before = intermediate_folder(spark).sizes("*").keys()
     assert halve(spark.range(8), 2).count() == 2
     assert len(intermediate_folder(spark).sizes("*").keys() - before) == 1
+
+
+def test_issues_meet_their_extension_and_their_history_in_one_shuffle(source, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    issues = source.table("issues")
+    extended = issues.drop("url").join(materialize(issues.select("id", "url")), "id", "left")
+    built = reviews(source.with_tables(issues=extended))
+    planned = built._jdf.queryExecution().executedPlan().toString()
+    assert planned.count("Exchange hashpartitioning(id#") == 2
+    assert row_counts(built) == row_counts(reviews(source))
