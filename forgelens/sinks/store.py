@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from forgelens.operators.frames import column_names, literal_rows, stack
 from forgelens.operators.joins import KeySet
-from forgelens.session import freeing_shuffles, recommended
+from forgelens.session import OPEN_FILE_SETTINGS, freeing_shuffles, recommended
 from forgelens.sinks.versions import VersionedFolder
 from forgelens.sources import MissingTable, Source
 from forgelens.workspace import output_folder
@@ -24,8 +24,8 @@ from forgelens.workspace import output_folder
 MAX_LOADS = 12
 MAX_READ_OVERHEAD = 3
 
-# A partitioned write sorts each task's rows. Spark sizes tasks by their compressed input, and the
-# finished documents take over ten times that.
+# A write into many partitions sorts each task's rows. Spark sizes tasks by their compressed input,
+# and the finished documents take over ten times that.
 SORTED_WRITE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
 
 _DELETED = "_deleted"
@@ -260,7 +260,8 @@ class Update(Snapshot):
 
     def _save(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
         """Much of these tables is hexadecimal text, which the default codec can't shrink."""
-        spark, settings = rows.sparkSession, SORTED_WRITE_SETTINGS if partition_by else {}
+        spark = rows.sparkSession
+        settings = OPEN_FILE_SETTINGS | SORTED_WRITE_SETTINGS if partition_by else {}
         with freeing_shuffles(spark), recommended(spark, settings):
             rows.write.parquet(self._folder / folder, partitionBy=partition_by, compression="zstd")
 

@@ -158,3 +158,14 @@ def test_an_upload_leaves_no_intermediate_table(spark, tables, tmp_path_factory,
     outcomes = upload_indexes(spark, source, str(output), delivery=delivery)
     assert by_key(outcomes, "doc_type", "outcome") == {"repo": "accepted", "review": "accepted"}
     assert intermediate_folder(spark).sizes("*").keys() == before
+
+
+@pytest.mark.usefixtures("default_writers")
+def test_a_task_stores_its_receipts_as_they_come(spark, tmp_path, tmp_path_factory):
+    upload, inbox = Upload(spark, tmp_path), tmp_path_factory.mktemp("inbox")
+    upload.begin(repos(spark, 30), "main", Delivery())
+    sender = answering_sender(inbox, lambda number: (201, 400, 429)[int(number) % 3])
+    with shuffles(spark) as shuffled:
+        progress = upload.run(Delivery(sender))
+    assert progress == Progress(1, accepted=10, refused=10, unsettled=10)
+    assert shuffled.memory == 0
