@@ -24,9 +24,12 @@ from forgelens.workspace import output_folder
 MAX_LOADS = 12
 MAX_READ_OVERHEAD = 3
 
-# A write into many partitions sorts each task's rows. Spark sizes tasks by their compressed input,
-# and the finished documents take over ten times that.
-SORTED_WRITE_SETTINGS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+# A clustered write, or one into many partitions, sorts each task's rows. Spark sizes tasks by their
+# compressed input, from a shuffle or from files, and the finished rows take over ten times that.
+SORTED_WRITE_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
 
 _DELETED = "_deleted"
 
@@ -255,13 +258,15 @@ class Update(Snapshot):
         observed = rows.observe(observation, F.count("*").alias("rows"))
         if name in self._clusters:
             observed = observed.sortWithinPartitions(self._clusters[name])
-        self._save(observed, folder, table.partition_by)
+        self._save(observed, folder, table.partition_by, is_sorted=name in self._clusters)
         return _Load(folder, **observation.get)
 
-    def _save(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
+    def _save(
+        self, rows: DataFrame, folder: str, partition_by: str | None, is_sorted: bool = False
+    ) -> None:
         """Much of these tables is hexadecimal text, which the default codec can't shrink."""
         spark = rows.sparkSession
-        settings = OPEN_FILE_SETTINGS | SORTED_WRITE_SETTINGS if partition_by else {}
+        settings = OPEN_FILE_SETTINGS | SORTED_WRITE_SETTINGS if partition_by or is_sorted else {}
         with freeing_shuffles(spark), recommended(spark, settings):
             rows.write.parquet(self._folder / folder, partitionBy=partition_by, compression="zstd")
 

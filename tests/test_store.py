@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forgelens.operators.frames import literal_rows
+from forgelens.session import recommended
 from forgelens.sinks import store as store_module
 from forgelens.sinks.store import TableStore
 from forgelens.sources import MissingTable
@@ -108,3 +109,13 @@ def test_a_partitioned_write_is_dealt_to_smaller_tasks(spark, store, configure):
     assert len(store.read("t").inputFiles()) > 1
     assert store.read("t").count() == 200_000
     assert spark.conf.get(size, None) is None
+
+
+def test_a_clustered_write_sorts_a_large_scan_in_parts(spark, store, tmp_path_factory):
+    files = f"{tmp_path_factory.mktemp('source')}/rows"
+    spark.range(0, 200_000, 1, 4).selectExpr("id", "sha2(string(id), 512) v").write.parquet(files)
+    few_cores = {"spark.sql.files.minPartitionNum": "1"}
+    with recommended(spark, few_cores), store.update({"t": "v"}) as update:
+        update.replace("t", spark.read.parquet(files), key="id")
+    assert len(store.read("t").inputFiles()) > 1
+    assert store.read("t").count() == 200_000
