@@ -255,6 +255,8 @@ def _documents(ready: DataFrame, layout: ExportFormat) -> DataFrame:
                     yield record(_DOCUMENTS, owner, text, tally[-1])
                     text = bytearray(head)
                     tally.append(0)
+                    # The worker holds a batch until it gets the next, so this frees the file.
+                    yield record(_DOCUMENTS, owner, b"")[:0]
                     continue
                 fitting, lines = lines[: count or 1], lines[count or 1 :]
                 run = pc.binary_join(pa.ListArray.from_arrays([0, len(fitting)], fitting), ",")

@@ -139,3 +139,21 @@ def test_only_a_single_row_takes_a_file_past_its_size(spark, report, monkeypatch
     assert [tuple(row) for _, values in files for row in values] == rows.collect()
     assert len(files) == 9
     assert by_key(report.read("t"), "id", "position") == {n: n for n in range(60)}
+
+
+def test_a_task_lets_go_of_a_file_before_it_builds_the_next(spark, report, monkeypatch):
+    def noting(rows, function, schema):
+        wrappers.append(function)
+        return map_in_arrow(rows, function, schema)
+
+    rows, wrappers = spark.range(1), []
+    map_in_arrow = type(rows).mapInArrow
+    monkeypatch.setattr(type(rows), "mapInArrow", noting)
+    report.write({"t": Export(rows)}, ExportFormat(rows_per_file=20_000))
+    batch = pa.RecordBatch.from_pylist([{"_owner": "all", "line": json.dumps(["x" * 200])}] * 1_000)
+    tracemalloc.start()
+    sizes = [written.nbytes for written in wrappers[0](iter([batch] * 60))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes.count(max(sizes)) == 3
+    assert peak < 1.5 * max(sizes)
