@@ -14,6 +14,7 @@ from forgelens.operators.joins import KeySet, referring
 from forgelens.operators.ranking import first_copy_per, first_per
 from forgelens.plans.commits import wide_commits
 from forgelens.plans.reviews import all_events, reviews
+from forgelens.plans.scope import PerCommunity
 from forgelens.quality import text_rules
 from forgelens.session import broadcast_room
 from forgelens.sinks import outbox
@@ -21,6 +22,8 @@ from forgelens.sinks.bulk import Delivery
 from forgelens.sinks.store import TableStore
 from forgelens.sources import open_source
 from forgelens.sources.bucketed import BucketedSource
+from forgelens.sources.keys import with_local_keys
+from forgelens.sources.pool import PooledSource
 from forgelens.sources.schemas import REVIEW_TABLES
 from forgelens.workspace import materialize
 from tests.support.compare import row_counts
@@ -186,3 +189,23 @@ def test_sifting_keeps_the_same_copies(spark, odd_folder, plan, rules):
     persons = source.table("uidentities")
     source = source.with_tables(uidentities=persons.union(persons))
     assert row_counts(plan(source, sift=True)) == row_counts(plan(source))
+
+
+@pytest.mark.parametrize("pooled", [False, True])
+def test_the_events_of_other_communities_are_not_shuffled(spark, tables, configure, pooled):
+    names, owners = ["Alpha", "Beta", "Gamma"], [*[0, 1] * 20, None, *[2] * ROWS]
+    rows = community(
+        trackers=[{"id": n, "community": name} for n, name in enumerate(names)],
+        issues=[issue(n, tracker_id=n) for n in range(3)],
+        review_changes=[change(*ids, "Verified", "1", "2015-01-02") for ids in enumerate(owners)],
+    )
+    source, scope = open_source(spark, tables(**rows)), PerCommunity(("Alpha", "Beta"))
+    if pooled:
+        source = PooledSource({source: ["Alpha"], source.with_tables(): ["Beta"]})
+    built = materialize(reviews(source, scope))
+    with shuffles(spark) as shuffled:
+        events = row_counts(with_local_keys(all_events(source, built, scope)))
+    assert events.total() == 40
+    assert shuffled.most_rows < ROWS / 10
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert events == row_counts(with_local_keys(all_events(source, built, scope)))
