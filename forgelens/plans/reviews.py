@@ -1,6 +1,6 @@
 """Code reviews with their lifecycles, and the events within them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.changes import (
@@ -84,12 +84,16 @@ def retrieval_time(source: Source) -> DataFrame:
 
 
 def dashboard_trackers(source: Source, dashboard: Scope) -> DataFrame:
-    """The trackers of each dashboard, all with the latest retrieval time among them."""
+    """The trackers of each dashboard, all with the latest retrieval time among them.
+
+    Were that time joined on, the planner would overrate these few rows, and shuffle the issues by
+    tracker to meet them.
+    """
     trackers = _tagged_trackers(source, dashboard)
     if not isinstance(dashboard, PerCommunity):
         return trackers.withColumn("retrieved_on", retrieval_time(source).scalar())
-    latest = trackers.groupBy("dashboard").agg(F.max("retrieved_on").alias("retrieved_on"))
-    return lookup(trackers.drop("retrieved_on"), latest, "dashboard")
+    latest = F.max("retrieved_on").over(Window.partitionBy("dashboard"))
+    return trackers.where("dashboard IS NOT NULL").withColumn("retrieved_on", latest)
 
 
 def unique_reviews(

@@ -94,3 +94,8 @@ def test_issues_meet_their_extension_and_their_history_in_one_shuffle(source, co
     planned = built._jdf.queryExecution().executedPlan().toString()
     assert planned.count("Exchange hashpartitioning(id#") == 2
     assert row_counts(built) == row_counts(reviews(source))
+
+
+def test_the_issues_of_many_dashboards_are_not_gathered_by_tracker(source, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    assert "hashpartitioning(tracker_id#" not in final_plan(reviews(source, PerCommunity()))
