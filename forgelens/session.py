@@ -1,9 +1,11 @@
 """Spark sessions, and the little that the jobs ask of a session they are handed."""
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,6 +48,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# How many `recommended` blocks rely on each setting that one of them gave a session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -73,13 +79,23 @@ def set_if_unset(spark: SparkSession, key: str, value: str) -> bool:
 
 @contextmanager
 def recommended(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """``set_if_unset`` for the length of a block."""
-    changed = [key for key, value in settings.items() if set_if_unset(spark, key, value)]
+    """``set_if_unset`` for the length of a block, and of those that overlap it in other threads."""
+    with _holders_lock:
+        held = [
+            key
+            for key, value in settings.items()
+            if set_if_unset(spark, key, value) or _holders[spark, key]
+        ]
+        _holders.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in changed:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
