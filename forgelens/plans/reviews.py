@@ -214,9 +214,10 @@ def all_events(
     if quiet is None:
         return completed(parts, F.broadcast(busy))
     accounts = F.broadcast(busy.select("changed_by"))
+    # A task holds its share of the quiet accounts, and the far larger events only pass through.
     return stack(
         completed([events.join(accounts, "changed_by", how) for events in parts], own)
-        for how, own in (("semi", F.broadcast(busy)), ("anti", quiet))
+        for how, own in (("semi", F.broadcast(busy)), ("anti", quiet.hint("shuffle_hash")))
     )
 
 

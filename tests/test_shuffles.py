@@ -26,7 +26,7 @@ from forgelens.sources.keys import with_local_keys
 from forgelens.sources.pool import PooledSource
 from forgelens.sources.schemas import REVIEW_TABLES
 from forgelens.workspace import materialize
-from tests.support.compare import row_counts
+from tests.support.compare import final_plan, row_counts
 from tests.support.shuffles import shuffles
 from tests.support.tables import change, community, issue
 
@@ -209,3 +209,10 @@ def test_the_events_of_other_communities_are_not_shuffled(spark, tables, configu
     assert shuffled.most_rows < ROWS / 10
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert events == row_counts(with_local_keys(all_events(source, built, scope)))
+
+
+def test_no_task_sorts_the_events_of_quiet_accounts(spark, sample_folder):
+    source = open_source(spark, sample_folder)
+    plan = final_plan(all_events(source, materialize(reviews(source))))
+    assert "Exchange hashpartitioning(changed_by#" in plan
+    assert "Sort [changed_by#" not in plan
