@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forgelens.operators.joins import lookup
 from forgelens.operators.ranking import first_per
 from forgelens.plans.scope import Scope, tag_dashboard
+from forgelens.session import broadcast_room
 from forgelens.sources import Source
 
 REPO_COLUMNS = ("repo_id", "repo_name", "project_id", "project_name")
@@ -29,8 +30,14 @@ def dashboard_repos(source: Source, dashboard: Scope) -> DataFrame:
 
 
 def with_repo(commits: DataFrame, source: Source) -> DataFrame:
-    """Add repository name and project by ``repo_id``. An unknown repository leaves nulls."""
-    return lookup(commits, repos(source), "repo_id", "left")
+    """Add repository name and project by ``repo_id``. An unknown repository leaves nulls.
+
+    Spark judges a join's result by its size in memory, not in a file, and would shuffle the
+    finished commits for a list that it would broadcast as a table. So the list is counted.
+    """
+    listed, room = repos(source), broadcast_room(source.spark)
+    fits = room and source.table("repositories").count() <= room
+    return lookup(commits, F.broadcast(listed) if fits else listed, "repo_id", "left")
 
 
 def with_community(log: DataFrame, source: Source) -> DataFrame:

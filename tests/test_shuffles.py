@@ -13,6 +13,7 @@ from forgelens.operators.comparison import outcomes
 from forgelens.operators.joins import KeySet, referring
 from forgelens.operators.ranking import first_copy_per, first_per
 from forgelens.plans.commits import wide_commits
+from forgelens.plans.repos import with_repo
 from forgelens.plans.reviews import all_events, reviews
 from forgelens.plans.scope import PerCommunity
 from forgelens.quality import text_rules
@@ -216,3 +217,13 @@ def test_no_task_sorts_the_events_of_quiet_accounts(spark, sample_folder):
     plan = final_plan(all_events(source, materialize(reviews(source))))
     assert "Exchange hashpartitioning(changed_by#" in plan
     assert "Sort [changed_by#" not in plan
+
+
+def test_commits_get_their_repositories_in_place(spark, tables):
+    listed = [{"id": n, "name": f"repo {n}", "community": "Alpha"} for n in range(5)]
+    source = open_source(spark, tables(**community(repositories=listed)))
+    commits = spark.range(ROWS).selectExpr("id", "id % 8 AS repo_id")
+    with shuffles(spark) as shuffled:
+        names = Counter(row.repo_name for row in with_repo(commits, source).collect())
+    assert names == {f"repo {n}": ROWS / 8 for n in range(5)} | {None: 3 * ROWS / 8}
+    assert shuffled.most_rows < ROWS / 10
