@@ -63,17 +63,20 @@ def tables(spark, tmp_path_factory) -> Callable[..., Path]:
 
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
-    """Change runtime settings for one test."""
+    """Change runtime settings for one test. Those that were unset are unset again afterwards."""
     before = {}
 
     def change(changes: dict[str, str]) -> None:
         for key, value in changes.items():
-            before.setdefault(key, spark.conf.get(key))
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
